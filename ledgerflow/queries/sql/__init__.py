@@ -1,7 +1,11 @@
 """What the queries compute, stated independently in DuckDB SQL. The tests compare the two.
 
-`<name>.sql` states the query of that name over the tables of a data folder. It may use the
-definitions in `terms/`, each of which is a named subquery and may use the others in turn.
+`<name>.sql` states the query of that name over the tables of a data folder. To stay short it may use
+
+* the named subqueries in `terms/`;
+* the macros in `terms/macros.sql`, called with a column name or with nothing;
+* `{source_fields}` and `{typed_fields}` for those lists of columns, and
+  `{source_fields:f(@) AS @}` for an expression repeated with each column in place of `@`.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from ledgerflow.expenses import SOURCE_FIELDS, TYPED_NAMES
 _FOLDER = Path(__file__).parent
 _LISTS = {"source_fields": SOURCE_FIELDS, "typed_fields": TYPED_NAMES}
 _EACH = re.compile(r"\{(source_fields|typed_fields)(?::([^}]*))?\}")
+_MACRO = re.compile(r"CREATE MACRO (\w+)\(x?\) AS\s+(.*?);\n", re.DOTALL)
 
 
 def names() -> list[str]:
@@ -21,15 +26,20 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement.
-
-    `{source_fields}` and `{typed_fields}` in a file stand for those lists of columns, and
-    `{source_fields:f(@) AS @}` for an expression repeated with each column in place of `@`.
-    """
+    """The SQL for a query as one self-contained statement."""
     body = (_FOLDER / f"{name}.sql").read_text()
     terms = ",\n".join(f"{term} AS (\n{text})" for term, text in _terms_used(body, {}).items())
     text = f"WITH {terms}\nSELECT * FROM (\n{body})" if terms else body
-    return _EACH.sub(lambda each: ", ".join((each[2] or "@").replace("@", column) for column in _LISTS[each[1]]), text)
+    text = _EACH.sub(_repeat, text)
+    # A macro only uses those above it, so one pass from the bottom leaves none.
+    for macro, definition in reversed(_MACRO.findall((_FOLDER / "terms" / "macros.sql").read_text())):
+        calls = re.compile(rf"\b{macro}\((\w*)\)")
+        text = calls.sub(lambda call: "(" + re.sub(r"\bx\b", call[1], definition) + ")", text)
+    return text
+
+
+def _repeat(each: re.Match) -> str:
+    return ", ".join((each[2] or "@").replace("@", column) for column in _LISTS[each[1]])
 
 
 def _terms_used(text: str, found: dict[str, str]) -> dict[str, str]:
