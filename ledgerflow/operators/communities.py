@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.joins import Lookup, lookup, row_bytes
 from ledgerflow.storage import measure
 
+ONE_WAY_EVERY = 3
+
 
 def propagate_communities(edges: DataFrame, min_share: float = 0.05, max_sweeps: int = 12, settled: float = 0.05) -> DataFrame:
     """The `community` of every `left` node of a graph with one row per `left`, `right` and `weight`.
@@ -17,7 +19,7 @@ def propagate_communities(edges: DataFrame, min_share: float = 0.05, max_sweeps:
     the community that it reaches most often beyond chance. Left nodes are never paired with each
     other, and a sweep costs at most 1 / `min_share` rows per edge.
 
-    Sweeps end when no more than the share `settled` of the nodes move.
+    Sweeps end when no more than the share `settled` of the nodes want to move.
     """
     right_totals = edges.groupBy("right").agg(F.sum("weight").alias("right_total"))
     edges = lookup(edges, right_totals, ["right"])
@@ -42,12 +44,16 @@ def propagate_communities(edges: DataFrame, min_share: float = 0.05, max_sweeps:
         scored = Lookup(volumes, ["offer"], seen["n_bytes"]).join(options).withColumn("loss", F.round(chance - F.col("reach"), 6))
         best = scored.where("reach > 0").groupBy("left").agg(F.min(F.struct("loss", "offer"))["offer"].alias("offer"))
 
-        # Two lone nodes that choose each other would swap for ever, so at first only one may move.
-        moves = F.col("offer") < F.col("community") if sweep == 0 else F.col("offer") != F.col("community")
-        moved = nodes.join(best, "left", "left").withColumn("moved", F.coalesce(moves, F.lit(False)))
-        moved = moved.withColumn("community", F.when(F.col("moved"), F.col("offer")).otherwise(F.col("community")))
-        nodes, seen = measure(moved.drop("offer"), n=F.count("*"), n_bytes=state_bytes, n_moved=F.count_if("moved"))
-        nodes = nodes.drop("moved")
-        if sweep and seen["n_moved"] <= settled * seen["n"]:
+        # Groups that choose each other would swap for ever, so now and then only one may move.
+        moves = F.col("offer") < F.col("community") if sweep % ONE_WAY_EVERY == 0 else F.col("offer").isNotNull()
+        moved = nodes.join(best, "left", "left").select(
+            "left",
+            "strength",
+            F.when(moves, F.col("offer")).otherwise(F.col("community")).alias("community"),
+            (F.col("offer") != F.col("community")).alias("restless"),
+        )
+        nodes, seen = measure(moved, n=F.count("*"), n_bytes=state_bytes, n_restless=F.count_if("restless"))
+        nodes = nodes.drop("restless")
+        if seen["n_restless"] <= settled * seen["n"]:
             break
     return nodes.select("left", "community")

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.expenses import SOURCE_FIELDS
 from ledgerflow.plans import curated, publishing, raw
 from ledgerflow.sinks import AppendSink, KeyedSink, Label, Table, Topic
-from ledgerflow.sources.downloads import BulkSource
 from ledgerflow.sources.snapshots import Snapshots, StoredSnapshots, count_shapes
+from ledgerflow.storage import folder_name
 
 _FILES = "files"
 
@@ -25,16 +25,16 @@ class Destinations:
 
 
 def run_month(
-    run_id: str, downloads: DataFrame, destinations: Destinations, work: str, source: BulkSource | None = None
+    spark: SparkSession, run_id: str, land: Callable[[str], Snapshots], destinations: Destinations, work: str
 ) -> DataFrame:
-    """Load `downloads` into all destinations and return the run's ledger, one row per file.
+    """Load a month's files into all destinations and return the run's ledger, one row per file.
 
-    The files are landed and parsed once, into `<work>/<run_id>/`, where the reports, the rejects
-    and the ledger are kept too. Each step is recorded when it is done, so calling again with the
-    same `run_id` finishes what is left. A file that one destination refuses reaches the others.
+    `land` puts the files into the folder that it is given, as `Snapshots.land` does. They are landed
+    and parsed once, under `<work>/<run_id>/`, where the reports, the rejects and the ledger are kept
+    too. Each step is recorded when it is done, so calling again with the same `run_id` finishes what
+    is left. A file that one destination refuses still reaches the others.
     """
-    spark = downloads.sparkSession
-    folder = f"{work}/{quote(run_id, safe='').replace('%', '+')}"
+    folder = f"{work}/{folder_name(run_id)}"
     label = Label(f"monthly {run_id}")
     staged, report, ledger = (Table(spark, f"{folder}/{name}") for name in ("records", "curated_loads", "ledger"))
     if ledger.has(label):
@@ -43,7 +43,7 @@ def run_month(
     destinations.raw.create()
 
     if not staged.has(label):
-        landed = Snapshots.land(downloads, f"{folder}/landing", source)
+        landed = land(f"{folder}/landing")
         with staged.begin(label) as transaction:
             transaction.append(landed.files, _FILES)
             transaction.append(landed.records(SOURCE_FIELDS, own_fields=True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
 from ledgerflow.queries import tables
 from ledgerflow.sinks import Label
 from ledgerflow.sinks.exports import FOLDER_COLUMN, CsvExport
+from ledgerflow.sources.snapshots import Snapshots
 from ledgerflow.spec import Field, TableSpec, text_fields
 from ledgerflow.storage import scratch_path
 
@@ -78,7 +80,8 @@ def monthly_run(spark: SparkSession, data_dir: str, run_id: str = "monthly") ->
     destinations = monthly.Destinations(
         tables.new_table(spark, "curated", CURATED), tables.new_topic(spark), tables.new_keyed_table(spark, RAW)
     )
-    return monthly.run_month(run_id, tables.downloads(spark, data_dir), destinations, scratch_path(spark, "runs"))
+    land = partial(Snapshots.land, tables.downloads(spark, data_dir))
+    return monthly.run_month(spark, run_id, land, destinations, scratch_path(spark, "runs"))
 
 
 def upsert_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,11 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL for a query as one self-contained statement."""
-    body = (_FOLDER / f"{name}.sql").read_text()
+    return expand((_FOLDER / f"{name}.sql").read_text())
+
+
+def expand(body: str) -> str:
+    """Write out the terms, macros and column lists that `body` uses."""
     terms = ",\n".join(f"{term} AS (\n{text})" for term, text in _terms_used(body, {}).items())
     text = f"WITH {terms}\nSELECT * FROM (\n{body})" if terms else body
     text = _EACH.sub(_repeat, text)

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.keys import ROW_BITS
 from ledgerflow.sinks.tables import Label
-from ledgerflow.storage import Location
+from ledgerflow.storage import Location, folder_name
 
 ENVELOPE = (
     "msg_offset bigint, msg_partition bigint, topic string, msg_time timestamp, time_type int,"
@@ -74,8 +73,8 @@ class FolderTopic:
 
         Each writing task opens a partition of its own, so offsets need no coordination.
         """
-        name = f"{quote(label.writer, safe='')}-{label.number}" if label else uuid.uuid4().hex
-        target = self.location / f"publish-{name.replace('%', '+')}"
+        name = f"{folder_name(label.writer)}-{label.number}" if label else uuid.uuid4().hex
+        target = self.location / f"publish-{name}"
         if target.exists():
             return
         self.location.make_folder()

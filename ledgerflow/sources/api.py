@@ -32,6 +32,7 @@ from ledgerflow.storage import materialize
 
 OK = 200
 TOO_MANY_REQUESTS = 429
+RETRY_WAIT_SECONDS = 5.0
 FINISHED = ("complete", "loop")
 
 _PAGE = (Field("next"), Field("results", "array<string>"))
@@ -47,7 +48,7 @@ class ApiClient:
     base_url: str
     token: str | None = field(default=None, repr=False)
     user_agent: str = USER_AGENT
-    retry_wait_seconds: float = 5.0
+    retry_wait_seconds: float = RETRY_WAIT_SECONDS
     max_retries: int = 60
     opener: Opener = open_url
 

@@ -7,29 +7,26 @@ and `uri`, `n_bytes`, `sha256` and `error`, which is null for a file that was la
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from urllib.parse import quote
 from urllib.request import Request
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
-from ledgerflow.sources.files import map_files, resolve
+from ledgerflow.sources.files import CHUNK_BYTES, MANIFEST, fingerprint, map_files, resolve
 from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
 from ledgerflow.storage import Location, materialize
 
 DOWNLOADS = "file_id bigint, dataset string, table_name string, fetched_at timestamp, content binary"
 REMOTE_NAME = ("dataset", "table_name")
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
-CHUNK_BYTES = 1 << 20
 
-_LANDED = pa.schema([("uri", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())])
 _PATH_SEGMENT = r"^(?!\.\.?\z)[^/\x00]+\z"
 
 
@@ -56,6 +53,13 @@ class BulkSource:
             raise DownloadError(str(error)) from error
 
 
+def requested(spark: SparkSession, names: Sequence[tuple[str, str]]) -> DataFrame:
+    """Downloads of the named `(dataset, table_name)` that a `BulkSource` has yet to fetch."""
+    rows = [(number, *name) for number, name in enumerate(names, start=1)]
+    wanted = spark.createDataFrame(rows, "file_id bigint, dataset string, table_name string")
+    return wanted.withColumn("fetched_at", F.lit(datetime.now(UTC)))
+
+
 def mirror_path() -> Column:
     return F.concat("dataset", F.lit("/"), "table_name", F.lit(".csv.gz"))
 
@@ -95,13 +99,13 @@ def _land(downloads: DataFrame, folder: str, path: Column, source: BulkSource |
         def store_content(target: str | None, content: bytes | None) -> dict:
             return {"error": "download_failed"} if content is None else _store(target, [content])
 
-        return map_files(targets, store_content, ["target", "content"], _LANDED)
+        return map_files(targets, store_content, ["target", "content"], MANIFEST)
 
     def fetch(target: str | None, name: dict) -> dict:
         return _store(target, source.chunks(**name))
 
     requests = targets.withColumn("name", F.struct(*REMOTE_NAME))
-    return map_files(requests.repartition(spark.sparkContext.defaultParallelism), fetch, ["target", "name"], _LANDED)
+    return map_files(requests.repartition(spark.sparkContext.defaultParallelism), fetch, ["target", "name"], MANIFEST)
 
 
 def _store(target: str | None, chunks: Iterable[bytes]) -> dict:
@@ -120,10 +124,4 @@ def _store(target: str | None, chunks: Iterable[bytes]) -> dict:
         filesystem.delete_file(draft)
         return {"error": f"download_failed: {error}"}
     filesystem.move(draft, path)
-
-    digest, n_bytes = hashlib.sha256(), 0
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(CHUNK_BYTES):
-            digest.update(chunk)
-            n_bytes += len(chunk)
-    return {"uri": target, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+    return fingerprint(target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+CHUNK_BYTES = 1 << 20
+MANIFEST = pa.schema([("uri", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())])
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -22,6 +26,17 @@ def resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def fingerprint(uri: str) -> dict:
+    """The size and checksum of a file as it is stored."""
+    filesystem, path = resolve(uri)
+    digest, n_bytes = hashlib.sha256(), 0
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(CHUNK_BYTES):
+            digest.update(chunk)
+            n_bytes += len(chunk)
+    return {"uri": uri, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+
+
 def map_files(files: DataFrame, work: Callable[..., dict], inputs: Sequence[str], outputs: pa.Schema) -> DataFrame:
     """Call `work` with the `inputs` of each file and replace those columns by what it returns."""
     kept = [column for column in files.schema if column.name not in (*inputs, *outputs.names)]

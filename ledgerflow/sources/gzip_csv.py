@@ -19,10 +19,9 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 
-from ledgerflow.sources.files import resolve
+from ledgerflow.sources.files import CHUNK_BYTES, resolve
 
 BATCH_RECORDS = 8192
-READ_BYTES = 1 << 20
 INSPECTED = pa.schema(
     [("uri", pa.string()), ("error", pa.string()), ("header", pa.list_(pa.string())), ("text_bytes", pa.int64())]
 )
@@ -34,7 +33,7 @@ _OPEN_QUOTE = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|""
 @contextmanager
 def open_text(uri: str) -> Iterator[io.TextIOWrapper]:
     filesystem, path = resolve(uri)
-    with filesystem.open_input_stream(path, compression=None, buffer_size=READ_BYTES) as stream:
+    with filesystem.open_input_stream(path, compression=None, buffer_size=CHUNK_BYTES) as stream:
         yield io.TextIOWrapper(gzip.GzipFile(fileobj=stream, mode="rb"), encoding="utf-8", newline="")
 
 
@@ -51,7 +50,7 @@ def inspect_file(uri: str | None, error: str | None) -> dict:
     try:
         with open_text(uri) as text:
             header = next(split_records(text), None)
-            while text.read(READ_BYTES):
+            while text.read(CHUNK_BYTES):
                 pass
             found = {"header": header, "text_bytes": text.buffer.tell()} if header else {"error": "no_header"}
     except (gzip.BadGzipFile, zlib.error):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.keys import number_rows
 from ledgerflow.sources import gzip_csv
 from ledgerflow.sources.downloads import BulkSource, land_each
-from ledgerflow.sources.files import map_files
+from ledgerflow.sources.files import MANIFEST, fingerprint, map_files
 from ledgerflow.spec import quoted, text_fields, to_ddl
 from ledgerflow.storage import measure
 
@@ -50,13 +50,12 @@ class Snapshots:
     def at(cls, spark: SparkSession, location: str) -> Snapshots:
         """Check the `.csv.gz` files that already lie at `location`, numbered in path order."""
         reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv.gz", recursiveFileLookup="true")
-        listed = reader.load(location).selectExpr("path AS uri", "length AS n_bytes", "CAST(NULL AS STRING) AS error")
-        return cls.check(number_rows(listed, ["uri"], "file_id"))
+        listed = number_rows(reader.load(location).selectExpr("path AS uri"), ["uri"], "file_id")
+        return cls.check(map_files(_spread(listed), fingerprint, ["uri"], MANIFEST))
 
     @classmethod
     def check(cls, manifest: DataFrame) -> Snapshots:
-        spread = manifest.repartition(manifest.sparkSession.sparkContext.defaultParallelism, "file_id")
-        inspected = map_files(spread, gzip_csv.inspect_file, ["uri", "error"], gzip_csv.INSPECTED)
+        inspected = map_files(_spread(manifest), gzip_csv.inspect_file, ["uri", "error"], gzip_csv.INSPECTED)
         files, sizes = measure(inspected, total=F.sum("text_bytes"), largest=F.max("text_bytes"))
         return cls(files, sizes["total"] or 0, sizes["largest"] or 0)
 
@@ -88,6 +87,10 @@ class Snapshots:
         return records.selectExpr("file_id", "record_no", shape, *map(quoted, records.columns[3:]))
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -67,6 +68,11 @@ class Location:
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
 
+def folder_name(text: str) -> str:
+    """A name for `text` that is one path segment, is no pattern and differs from that of any other text."""
+    return quote(text, safe="").replace(".", "%2E").replace("%", "+")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a new path in this application's scratch folder, which goes when the JVM ends."""
     application = (spark.sparkContext.applicationId, _shared_folder(spark))
