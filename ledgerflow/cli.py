@@ -61,9 +61,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def monthly_run(spark: SparkSession, arguments: Arguments) -> int:
     """Feed the typed table, the topic and the raw table from one set of snapshots."""
     destinations = monthly.Destinations(
-        _typed_table(spark, arguments.curated), open_topic(spark, arguments.topic), open_keyed_table(spark, arguments.raw, RAW)
+        _typed_table(spark, arguments.curated),
+        open_topic(spark, arguments.topic),
+        open_keyed_table(spark, arguments.raw, RAW),
+    )
+    ledger = monthly.run_month(
+        spark, arguments.run_id, partial(_snapshots, spark, arguments), destinations, arguments.work
     )
-    ledger = monthly.run_month(spark, arguments.run_id, partial(_snapshots, spark, arguments), destinations, arguments.work)
     return _report(ledger.where(ledger.curated_status != curated.LOADED))
 
 
@@ -97,7 +101,9 @@ def publish(spark: SparkSession, arguments: Arguments) -> int:
     """Publish the records of snapshots to a topic."""
     snapshots, topic = _snapshots(spark, arguments), open_topic(spark, arguments.topic)
     if arguments.format == "json":
-        publishing.publish_json(snapshots.records(SOURCE_FIELDS), topic, SOURCE_FIELDS, ["file_id", "record_no"], _label(arguments))
+        publishing.publish_json(
+            snapshots.records(SOURCE_FIELDS), topic, SOURCE_FIELDS, ["file_id", "record_no"], _label(arguments)
+        )
     else:
         publishing.publish_snapshots(snapshots, topic, _run_table(spark, arguments, "rejects"), _label(arguments))
     return _report(snapshots.files.where("error IS NOT NULL"))
@@ -111,7 +117,9 @@ def mirror(spark: SparkSession, arguments: Arguments) -> int:
 
 def load_api(spark: SparkSession, arguments: Arguments) -> int:
     """Load the typed table from scans of the paged API."""
-    client = ApiClient(arguments.api_url, os.environ.get(API_TOKEN_VARIABLE), arguments.user_agent, arguments.retry_wait)
+    client = ApiClient(
+        arguments.api_url, os.environ.get(API_TOKEN_VARIABLE), arguments.user_agent, arguments.retry_wait
+    )
     scans, label = spark.read.parquet(arguments.scans), _label(arguments)
     responses, failed = _run_table(spark, arguments, "responses"), _run_table(spark, arguments, "failed_scans")
     if not responses.has(label):
@@ -150,7 +158,9 @@ def promote(spark: SparkSession, arguments: Arguments) -> None:
 
 def export_csv(spark: SparkSession, arguments: Arguments) -> None:
     """Write the typed table as gzip CSV, one folder per year."""
-    print(CsvExport(spark, arguments.target, CURATED.fields, "numano").write(_typed_table(spark, arguments.table).read()))
+    print(
+        CsvExport(spark, arguments.target, CURATED.fields, "numano").write(_typed_table(spark, arguments.table).read())
+    )
 
 
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
@@ -175,7 +185,10 @@ def watch(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.name in ARCHIVES:
         result = ARCHIVES[arguments.name](messages, arguments.folder, arguments.every)
     else:
-        result = STREAM_JOBS[arguments.name](spark, arguments.folder).run(messages, arguments.every)
+        job = STREAM_JOBS[arguments.name](spark, arguments.folder)
+        if arguments.compact:
+            job.compact()
+        result = job.run(messages, arguments.every)
     result.show()
 
 
@@ -218,7 +231,9 @@ def build_parser() -> argparse.ArgumentParser:
     reads_downloads(command(load_curated, "table", "work"))
     reads_downloads(command(load_new, "table", "work"))
     reads_downloads(command(load_raw, "table", "work"))
-    reads_downloads(command(publish, "topic", "work")).add_argument("--format", choices=["json", "pairs"], default="json")
+    reads_downloads(command(publish, "topic", "work")).add_argument(
+        "--format", choices=["json", "pairs"], default="json"
+    )
     reads_downloads(command(mirror, "target"), or_files=False)
 
     options = command(load_api, "scans", "api-url", "table", "work")
@@ -248,6 +263,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(watch, "topic", "folder")
     options.add_argument("name", choices=[*ARCHIVES, *STREAM_JOBS])
+    options.add_argument("--compact", action="store_true", help="first compact the monitor's tables")
     options.add_argument("--every", **every)
 
     options = command(query, "data")

@@ -78,7 +78,8 @@ def has_document() -> Column:
 
 def tax_id() -> Column:
     """The digits of the supplier's tax number, or null if it has none."""
-    return empty_to_null(F.regexp_replace("txtcnpjcpf", "[^0-9]+", ""))
+    text = F.col("txtcnpjcpf")
+    return F.when(text.rlike(r"^[0-9]+\z"), text).when(text.rlike("[0-9]"), F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def member() -> Column:

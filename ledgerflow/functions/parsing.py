@@ -13,6 +13,7 @@ from ledgerflow.spec import Field
 
 # Spark's casts accept more than these forms (NaN, `1d`, a bare year), so text is matched first.
 INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
+PLAIN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 TIME = (
     r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -56,23 +57,25 @@ def parse_money(text: Column | str, sql_type: str = MONEY) -> Column:
     The text goes straight to a decimal, so `1.005` is 1.01 and not the 1.00 that a float gives.
     """
     text = as_column(text)
-    has_exponent = text.contains("e") | text.contains("E")
     # The decimal cast fails on `0e50` and takes very long on `1e-99999999`; both are zero.
-    vanishes = has_exponent & (F.abs(text.try_cast("double")) < 1e-40)
-    number = F.when(vanishes, "0").otherwise(text)
-    return F.when(text.rlike(NUMBER), number).when(is_empty(text), "0").try_cast(sql_type)
+    number = F.when(F.abs(text.try_cast("double")) < 1e-40, "0").otherwise(text)
+    checked = F.when(text.rlike(PLAIN_NUMBER), text).when(is_empty(text), "0").when(text.rlike(NUMBER), number)
+    return checked.try_cast(sql_type)
 
 
 def parse_time(text: Column | str) -> Column:
     """An ISO date with optional time of day, as written: a zone is ignored. Empty is null."""
-    return empty_to_null(F.regexp_extract(text, TIME, 1)).try_cast("timestamp_ntz")
+    return F.when(as_column(text) != "", F.regexp_extract(text, TIME, 1)).try_cast("timestamp_ntz")
 
 
 def limit_text(text: Column | str, max_length: int) -> Column:
     """Text of at most `max_length` characters; an excess made only of spaces is cut."""
-    text = text_or_empty(text)
-    cut = F.when(F.char_length(F.rtrim(text)) <= max_length, F.substring(text, 1, max_length))
-    return F.when(F.octet_length(text) <= max_length, text).otherwise(cut)
+    text = as_column(text)
+    return (
+        F.when(text.isNull(), "")
+        .when(F.octet_length(text) <= max_length, text)
+        .when(F.char_length(F.rtrim(text)) <= max_length, F.substring(text, 1, max_length))
+    )
 
 
 def parse_field(text: Column | str, field: Field) -> Column:

@@ -43,19 +43,35 @@ def score_claims(export: DataFrame) -> DataFrame:
     scored = _with_amount_surprise(claims)
     habits = _learn_habits(claims)
     for aspect in HABITS:
-        scored = habits.join(scored.withColumn("habit", _habit(aspect)["habit"])).withColumnRenamed("surprise", aspect + "_surprise").drop("habit")
+        scored = (
+            habits.join(scored.withColumn("habit", _habit(aspect)["habit"]))
+            .withColumnRenamed("surprise", aspect + "_surprise")
+            .drop("habit")
+        )
 
     surprises = [F.round(f"{aspect}_surprise", 6).alias(f"{aspect}_surprise") for aspect in ASPECTS]
-    strongest = F.greatest(*[F.struct(F.col(f"{aspect}_surprise").alias("s"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS])
+    strongest = F.greatest(
+        *[F.struct(F.col(f"{aspect}_surprise").alias("s"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS]
+    )
     score = F.round(sum(F.col(f"{aspect}_surprise") for aspect in ASPECTS), 6)
-    results = scored.select("row_no", *surprises).select("*", score.alias("score"), strongest["aspect"].alias("main_reason"))
+    results = scored.select("row_no", *surprises).select(
+        "*", score.alias("score"), strongest["aspect"].alias("main_reason")
+    )
     ranked = number_rows(results, [F.desc("score"), "row_no"], "rank")
     return ranked.select("row_no", "rank", "score", "main_reason", *[f"{aspect}_surprise" for aspect in ASPECTS])
 
 
 def _claims(export: DataFrame) -> DataFrame:
     lag = month_number(accounting_month()) - month_number(parse_time("datemissao"))
-    parsed = derive(export, "row_no", category=category(), member=member(), tax_id=tax_id(), amount=parse_money("vlrliquido"), lag=lag)
+    parsed = derive(
+        export,
+        "row_no",
+        category=category(),
+        member=member(),
+        tax_id=tax_id(),
+        amount=parse_money("vlrliquido"),
+        lag=lag,
+    )
     lag, amount = F.col("lag"), F.col("amount")
     return parsed.withColumns(
         {

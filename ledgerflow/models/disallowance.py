@@ -32,18 +32,22 @@ CELL_PRIOR = 1e-3
 
 def score_disallowance(export: DataFrame, first_scored_month: date = date(2023, 1, 1)) -> DataFrame:
     """Learn from the months before `first_scored_month` and give every later claim a `probability`."""
-    claims = _claims(export)
     is_training = F.col("month") < F.lit(first_scored_month)
+    claims, seen = measure(_claims(export), n=F.count_if(is_training))
     typical = claims.where(is_training).groupBy("category").agg(F.avg("log_gross").alias("typical"))
     excess = F.coalesce(F.col("log_gross") - F.col("typical"), F.lit(0.0))
-    size = F.greatest(F.least(F.round(excess * 2), F.lit(4)), F.lit(-4)).cast("string")
-    claims, seen = measure(lookup(claims, typical, ["category"], "left").withColumn("size", size), n=F.count_if(is_training))
+    size = F.greatest(F.least(F.floor(excess * 2), F.lit(4)), F.lit(-4))
+    claims = lookup(claims, typical, ["category"], "left").withColumn("size", size)
     training, scored = claims.where(is_training), claims.where(~is_training)
     if not seen["n"]:
         return scored.select("row_no", "disallowed", F.lit(0.5).alias("probability"))
 
     label = F.col("disallowed")
-    cells = materialize(claims.groupBy(*FACTORS).agg(F.count_if(is_training & label).alias("n_yes"), F.count_if(is_training & ~label).alias("n_no")))
+    cells = materialize(
+        claims.groupBy(*FACTORS).agg(
+            F.count_if(is_training & label).alias("n_yes"), F.count_if(is_training & ~label).alias("n_no")
+        )
+    )
     odds = Lookup(_fit_cells(cells, seen["n"]), FACTORS)
 
     expected = 1 / (1 + F.exp(-F.col("log_odds")))
@@ -69,15 +73,24 @@ def _claims(export: DataFrame) -> DataFrame:
     ).where("month IS NOT NULL AND disallowed IS NOT NULL AND gross > 0")
     lag = month_number("month") - month_number("issued")
     lateness = F.when(lag > 2, "late").when(lag == 2, "slow").when(lag < 2, "prompt").otherwise("undated")
-    return parsed.withColumns({"lateness": lateness, "log_gross": F.log("gross")}).drop("gross", "issued")
+    return parsed.withColumns(
+        {"lateness": lateness, "log_gross": F.log(F.col("gross").cast("double"))}
+    ).drop("gross", "issued")
 
 
 def _fit_cells(cells: DataFrame, n_claims: int) -> DataFrame:
     """The fitted `log_odds` of every cell, also of those that have no training claims."""
-    hashed = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=HASHED_FEATURES).transform(cells)
-    outcomes = f"inline(array(struct(1D AS label, n_yes + {CELL_PRIOR}D AS weight), struct(0D AS label, n_no + {CELL_PRIOR}D AS weight)))"
-    regression = LogisticRegression(weightCol="weight", regParam=FACTOR_PRIOR / n_claims, standardization=False, maxIter=60, tol=1e-5)
-    model = regression.fit(hashed.where("n_yes + n_no > 0").selectExpr("features", outcomes))
+    hashed = FeatureHasher(
+        inputCols=FACTORS, categoricalCols=FACTORS, outputCol="features", numFeatures=HASHED_FEATURES
+    ).transform(cells)
+    outcomes = [
+        F.struct(F.lit(label).alias("label"), (F.col(count) + CELL_PRIOR).alias("weight"))
+        for label, count in ((1.0, "n_yes"), (0.0, "n_no"))
+    ]
+    regression = LogisticRegression(
+        weightCol="weight", regParam=FACTOR_PRIOR / n_claims, standardization=False, maxIter=60, tol=1e-4
+    )
+    model = regression.fit(hashed.where("n_yes + n_no > 0").select("features", F.inline(F.array(*outcomes))))
     # `model.transform` would ship the model's session to the tasks, which fails once it has observed metrics.
     effects = f"array({', '.join(f'{effect!r}D' for effect in model.coefficients.toArray().tolist())})"
     terms = f"zip_with(sparse.indices, sparse.values, (index, value) -> {effects}[index] * value)"

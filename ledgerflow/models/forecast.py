@@ -31,7 +31,11 @@ def forecast_year(export: DataFrame, year: int = 2023) -> DataFrame:
     claims = monthly_claims(export).where(F.col("month_no") < first + 12)
     amount, is_history = F.col("amount"), F.col("month_no") < first
     quartiles = F.percentile_approx(F.when(amount > 0, amount.cast("double")), [0.25, 0.75], 1000)
-    caps = claims.where(is_history).groupBy("category").agg((quartiles[1] * (quartiles[1] / quartiles[0]) ** CAP_SPREADS).alias("cap"))
+    caps = (
+        claims.where(is_history)
+        .groupBy("category")
+        .agg((quartiles[1] * (quartiles[1] / quartiles[0]) ** CAP_SPREADS).alias("cap"))
+    )
     capped = F.signum(amount) * F.least(F.abs(amount), "cap")
     months = materialize(
         lookup(claims, caps, ["category"]).groupBy("category", "month_no").agg(

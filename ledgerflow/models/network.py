@@ -56,7 +56,9 @@ def spending_circles(export: DataFrame, national_share: float = 0.5) -> DataFram
     member_rows = members.join(loyalty, "left", "left").selectExpr(
         "'member' AS kind", "left AS node", "coalesce(community, left) AS community", "n_claims", "inside_share"
     )
-    nodes = materialize(member_rows.union(homes.table.selectExpr("'supplier'", "right", "home", "n_claims", "inside_share")))
+    nodes = materialize(
+        member_rows.union(homes.table.selectExpr("'supplier'", "right", "home", "n_claims", "inside_share"))
+    )
 
     is_member = F.col("kind") == "member"
     circles = nodes.groupBy("community").agg(

@@ -33,9 +33,13 @@ def cluster_members(curated: DataFrame, k: int = 5, starts: int = 3) -> DataFram
         return f"aggregate(zip_with(profile, {centre}, (x, c) -> (x - c) * (x - c)), 0D, (total, d) -> total + d)"
 
     literals = [f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres] or ["array(0D)"]
-    choices = ", ".join(f"struct({squared_distance(centre)} AS squared, {number} AS number)" for number, centre in enumerate(literals))
+    choices = ", ".join(
+        f"struct({squared_distance(centre)} AS squared, {number} AS number)" for number, centre in enumerate(literals)
+    )
     assigned = materialize(members.selectExpr("*", f"array_min(array({choices})).number AS cluster_no"))
-    means = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("centre"))
+    means = assigned.groupBy("cluster_no").agg(
+        vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("centre")
+    )
     # There are `k` centres, each as long as one profile.
     joined = assigned.join(F.broadcast(means), "cluster_no")
     return joined.selectExpr(CARD, "n_expenses", "cluster_no", f"sqrt({squared_distance('centre')}) AS distance")
@@ -46,7 +50,8 @@ def _profiles(curated: DataFrame) -> DataFrame:
     counts = materialize(curated.where(f"{CARD} != 0 AND vlrliquido > 0").groupBy(CARD, "txtdescricao").count())
     categories = number_rows(counts.select("txtdescricao").distinct(), ["txtdescricao"], "place")
     members = lookup(counts, categories, ["txtdescricao"]).groupBy(CARD).agg(
-        F.sum("count").alias("n_expenses"), F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts")
+        F.sum("count").alias("n_expenses"),
+        F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
     )
     shares = f"transform(sequence(1L, {max(categories.count(), 1)}L), place -> coalesce(counts[place], 0) / n_expenses)"
     return members.selectExpr(CARD, "n_expenses", f"{shares} AS profile")

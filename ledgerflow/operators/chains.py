@@ -8,31 +8,35 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.joins import Lookup, row_bytes
 from ledgerflow.storage import measure
 
+# Broadcast links are cheap to follow several times in one stage; shuffled ones are followed once.
+BROADCAST_HOPS = 7
 
-def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Every `node` reached from each `start`, with its `position` in the chain, from 1.
 
-    `links` has at most one `next` per `node`. A chain ends at a node without a link, or before it
-    would repeat a node. Each step doubles the stride of the links, so a chain of a million pages
-    takes twenty joins and is never held by one task.
+def follow_chains(starts: DataFrame, links: Lookup) -> DataFrame:
+    """Every `node` reached from each distinct `start`, with its `position` in the chain, from 1.
+
+    `links` gives at most one `next` per `node`. A chain ends at a node without a link, or before it
+    would repeat a node. Each step at least doubles the stride of the links, so a chain of a million
+    pages takes at most twenty steps and is never held by one task.
     """
-    # A row is a visit (from a start, at a position) or a link (from a node, with a null position).
-    visits = starts.selectExpr("start AS origin", "start AS node", "1L AS position")
-    rows = visits.union(links.selectExpr("node AS origin", "next AS node", "CAST(NULL AS BIGINT) AS position"))
-    is_link = F.col("position").isNull()
+    visits = starts.selectExpr("start", "start AS node", "1L AS position")
     stride = 1
     while True:
-        link_bytes = F.sum(F.when(is_link, F.expr(row_bytes(rows))))
-        rows, seen = measure(rows, longest=F.max("position"), link_bytes=link_bytes)
-        visits = rows.where(~is_link)
-        if (seen["longest"] or 0) < stride or not seen["link_bytes"]:
-            return visits.withColumnRenamed("origin", "start")
-        strides = Lookup(rows.where(is_link).selectExpr("origin AS node", "node AS next"), ["node"], seen["link_bytes"])
-        moved = strides.join(rows).selectExpr("origin", "next AS node", f"position + {stride} AS position")
-        rows = (
-            visits.union(moved)
-            .groupBy("origin", "node", is_link.alias("is_link"))
-            .agg(F.min("position").alias("position"))
-            .drop("is_link")
+        # Links travel along with the visits, as rows without a position, and come out longer.
+        rows = visits.union(links.table.selectExpr("node AS start", "next AS node", "CAST(NULL AS BIGINT)"))
+        hops = BROADCAST_HOPS if links.is_broadcast else 1
+        for hop in range(hops):
+            rows = links.join(rows, "left").withColumnRenamed("node", f"node_{hop}").withColumnRenamed("next", "node")
+        path = F.array(*[f"node_{hop}" for hop in range(hops)], "node")
+        is_link = F.col("position").isNull()
+        reached = rows.select("start", "position", F.posexplode(path).alias("hop", "node"))
+        reached = reached.where(F.col("node").isNotNull() & (~is_link | (F.col("hop") == hops)))
+        earliest = reached.groupBy("start", "node", is_link.alias("is_link")).agg(
+            F.min(F.col("position") + F.col("hop").cast("bigint") * stride).alias("position")
         )
-        stride *= 2
+        link_bytes = F.sum(F.when(is_link, F.expr(row_bytes(earliest))))
+        rows, seen = measure(earliest.drop("is_link"), longest=F.max("position"), link_bytes=link_bytes)
+        visits, stride = rows.where(~is_link), stride * (hops + 1)
+        if (seen["longest"] or 0) < stride or not seen["link_bytes"]:
+            return visits
+        links = Lookup(rows.where(is_link).selectExpr("start AS node", "node AS next"), ["node"], seen["link_bytes"])

@@ -34,14 +34,16 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into each filter that it pushes down, which would parse
     the same text several times. It never pushes a filter below the generator that defines it.
+
+    Flatten a struct before adding the next such column: Spark 4.1 can fail to prune the fields of
+    a struct that passes through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def derive(rows: DataFrame, *keep: str, **values: Column) -> DataFrame:
     """Select the columns `keep` and the named `values`, each of which is computed once per row."""
-    computed = F.struct(*[value.alias(name) for name, value in values.items()])
-    return rows.select(*keep, F.inline(F.array(computed)))
+    return rows.select(*keep, F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
 def struct_of(names: Iterable[str]) -> Column:

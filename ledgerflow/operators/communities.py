@@ -11,7 +11,9 @@ from ledgerflow.storage import measure
 ONE_WAY_EVERY = 3
 
 
-def propagate_communities(edges: DataFrame, min_share: float = 0.05, max_sweeps: int = 12, settled: float = 0.05) -> DataFrame:
+def propagate_communities(
+    edges: DataFrame, min_share: float = 0.05, max_sweeps: int = 12, settled: float = 0.05
+) -> DataFrame:
     """The `community` of every `left` node of a graph with one row per `left`, `right` and `weight`.
 
     Each left node starts alone. In a sweep, every right node tells its neighbours how its other
@@ -30,7 +32,9 @@ def propagate_communities(edges: DataFrame, min_share: float = 0.05, max_sweeps:
 
     for sweep in range(max_sweeps if seen["n"] else 0):
         placed = Lookup(nodes, ["left"], seen["n_bytes"]).join(edges.where("weight < right_total"))
-        holdings = placed.groupBy("right", "right_total", F.col("community").alias("offer")).agg(F.sum("weight").alias("held"))
+        holdings = placed.groupBy(
+            "right", "right_total", F.col("community").alias("offer")
+        ).agg(F.sum("weight").alias("held"))
         offers = holdings.where(F.col("held") >= min_share * F.col("right_total")).drop("right_total")
         heard = Lookup(offers, ["right"], 2 * graph["n_bytes"]).join(placed)
 
@@ -41,7 +45,11 @@ def propagate_communities(edges: DataFrame, min_share: float = 0.05, max_sweeps:
         volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
         chance = F.col("strength") * (F.col("volume") - is_own * F.col("strength")) / graph["total"]
         # Rounded, so that the order in which partial sums arrive can't decide a tie.
-        scored = Lookup(volumes, ["offer"], seen["n_bytes"]).join(options).withColumn("loss", F.round(chance - F.col("reach"), 6))
+        scored = (
+            Lookup(volumes, ["offer"], seen["n_bytes"])
+            .join(options)
+            .withColumn("loss", F.round(chance - F.col("reach"), 6))
+        )
         best = scored.where("reach > 0").groupBy("left").agg(F.min(F.struct("loss", "offer"))["offer"].alias("offer"))
 
         # Groups that choose each other would swap for ever, so now and then only one may move.

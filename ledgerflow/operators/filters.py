@@ -25,8 +25,8 @@ def match_filters(rows: DataFrame, requests: DataFrame, names: Sequence[str], ke
     follows the number of shapes and of matches, never requests times rows.
     """
     known = f"array({', '.join(repr(name) for name in names)})"
-    conditions = f"""array_sort(array_distinct(transform(
-        coalesce(filters, array()), f -> struct(CAST(array_position({known}, f.field) - 1 AS INT) AS place, f.wanted))))"""
+    condition = f"struct(CAST(array_position({known}, f.field) - 1 AS INT) AS place, f.wanted)"
+    conditions = f"array_sort(array_distinct(transform(coalesce(filters, array()), f -> {condition})))"
     satisfiable = "forall(conditions, c -> coalesce(c.place >= 0 AND c.wanted IS NOT NULL, false))"
     others = [quoted(name) for name in requests.columns if name != "filters"]
     wanted = requests.selectExpr(*others, f"{conditions} AS conditions").where(satisfiable).selectExpr(
@@ -46,7 +46,9 @@ def match_filters(rows: DataFrame, requests: DataFrame, names: Sequence[str], ke
         f"named_struct('anchor', {place}, 'anchor_value', {values[place] if place != _EVERY_ROW else repr('')})"
         for place in seen["anchors"] or [_EVERY_ROW]
     ]
-    offered = rows.selectExpr(*map(quoted, keep), f"array({', '.join(values)}) AS _values", f"inline(array({', '.join(anchors)}))")
+    offered = rows.selectExpr(
+        *map(quoted, keep), f"array({', '.join(values)}) AS _values", f"inline(array({', '.join(anchors)}))"
+    )
     shapes = Lookup(wanted.select("anchor", "anchor_value", "shape").distinct(), ["anchor", "anchor_value"])
     keyed = shapes.join(offered).selectExpr(*map(quoted, keep), "shape", "transform(shape, p -> _values[p]) AS wanted")
     matches = Lookup(wanted.drop("anchor", "anchor_value"), ["shape", "wanted"]).join(keyed)

@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, seen = measure(links.distinct(), n=F.count("*"))
         if not seen["n"]:
             break
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(_draw("a", step), _draw("b", step)).alias("draw"))
+        ends = links.select(
+            F.explode(F.array("a", "b")).alias("node"), F.least(_draw("a", step), _draw("b", step)).alias("draw")
+        )
         move = Lookup(ends.groupBy("node").agg(F.min("draw")["node"].alias("component")), ["node"])
         moves.append(move)
         edges = move.join(links.selectExpr("a AS node", "b")).selectExpr("component AS a", "b AS node")
@@ -59,10 +61,14 @@ def bipartite_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2
     `tolerance` of c at every node proves the stated accuracy.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("inline(array(struct('left' AS side, left AS node), struct('right' AS side, right AS node)))", "weight")
+    ends = edges.selectExpr(
+        "inline(array(struct('left' AS side, left AS node), struct('right' AS side, right AS node)))", "weight"
+    )
     nodes = ends.groupBy("side", "node").agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
     size = F.expr(row_bytes(nodes))
-    nodes, seen = measure(nodes, n=F.count("*"), **{side: F.sum(F.when(F.col("side") == side, size)) for side in ("left", "right")})
+    nodes, seen = measure(
+        nodes, n=F.count("*"), **{side: F.sum(F.when(F.col("side") == side, size)) for side in ("left", "right")}
+    )
     if not seen["n"]:
         return nodes.withColumnRenamed("strength", "score")
     base = (1 - damping) / seen["n"]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.spec import quoted
@@ -12,7 +13,6 @@ from ledgerflow.storage import measure
 
 BROADCAST_SETTING = "spark.ledgerflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
-HOT_SHARE = 0.001
 _ROW_BYTES = 32
 _VALUE_BYTES = 16
 
@@ -35,21 +35,25 @@ def row_bytes(rows: DataFrame) -> str:
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each hot key of `rows` over many tasks.
 
-    One pass finds the keys on more than `HOT_SHARE` of the rows, of which there are at most
-    1 / `HOT_SHARE`. Only their rows in `table` are replicated. The salt is the input partition, so
-    that exact copies spread too and a retried task salts as it did before.
+    One pass counts the keys. A key with more rows than half a task's fair share is hot: it gets
+    as many salts as it has such shares, and its rows in `table` are replicated that often. The salt
+    is the input partition, so that exact copies spread too and a retried task salts as before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated rows")
     key_types = dict(rows.dtypes)
     key = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {key_types[name]})' for name in on)})"
-    hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot_keys:
+    n_shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = Observation()
+    counts = rows.groupBy(F.expr(key)).count().observe(counted, F.sum("count").alias("n_rows"))
+    largest = counts.orderBy(F.desc("count")).limit(n_shares).collect()
+    share = counted.get["n_rows"] / n_shares if largest else 0
+    hot = [f"{hashed}L, {math.ceil(n / share)}" for hashed, n in largest if n > max(share, 1)]
+    if not hot:
         return rows.join(table, list(on), how)
-    is_hot = f"{key} IN ({', '.join(map(str, hot_keys))})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
-    replicas = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
+    n_salts = f"coalesce(try_element_at(map({', '.join(hot)}), {key}), 1)"
+    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {n_salts}"))
+    replicas = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
     return salted.join(replicas, [*on, "_salt"], how).drop("_salt")
 
 
@@ -67,9 +71,10 @@ class Lookup:
         self.table = table
         self.on = list(on)
         self.n_bytes = n_bytes
+        self.is_broadcast = n_bytes < broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        if self.n_bytes < broadcast_limit(rows.sparkSession):
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
         return salted_join(rows, self.table, self.on, how)
 

@@ -60,10 +60,10 @@ def encode_pairs(message_id: Column | str, body: Column | str) -> Column:
 
 
 def split_pairs(text: Column) -> tuple[Column, Column]:
-    """The id and the body of `name:value` text; both null if the id never ends."""
-    end = F.nullif(F.instr(text, ID_END), F.lit(0))
-    start = len(ID_PREFIX) + 1
-    return F.substr(text, F.lit(start), end - start), F.substr(text, end + len(ID_END))
+    """The id and the body of `name:value` text; the body is null if the id never ends."""
+    head = F.substring_index(text, ID_END, 1)
+    body = F.when(text.contains(ID_END), F.substr(text, F.char_length(head) + len(ID_END) + 1))
+    return F.substr(head, F.lit(len(ID_PREFIX) + 1)), body
 
 
 def decode_json(messages: DataFrame, names: Sequence[str], key: Sequence[str] = ("id",)) -> DataFrame:
@@ -72,7 +72,7 @@ def decode_json(messages: DataFrame, names: Sequence[str], key: Sequence[str] =
     Reasons, the first that applies: `no_payload`, `not_utf8`, `key_value_text`,
     `not_json_object`, `no_id`.
     """
-    return flatten(_read_json(messages, names, key), "_json", names).drop("_text")
+    return _read_json(messages, names, key).drop("_text")
 
 
 def decode_pairs(messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -83,17 +83,15 @@ def decode_pairs(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     texts = with_costly_column(messages, "_text", payload_text())
     decoded = _read_pairs(texts.where(F.col("_text").startswith(ID_PREFIX)), names)
-    fields = [f"{value} AS {quoted(name)}" for name, value in _pair_values(names).items()]
+    fields = [f"get(_values, {place}) AS {quoted(name)}" for place, name in enumerate(names)]
     return decoded.selectExpr(*map(quoted, messages.columns), "_fault AS reason", *fields)
 
 
 def decode_any(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Read a topic that mixes JSON with `name:value` text, in one pass."""
-    decoded = _read_pairs(_read_json(messages, names, ["id"]), names)
-    fields = [
-        f"coalesce(_json.{quoted(name)}, {value}) AS {quoted(name)}"
-        for name, value in _pair_values(names).items()
-    ]
+    pairs = _read_pairs(with_costly_column(messages, "_text", payload_text()), names)
+    decoded = _read_json(pairs.select(*map(quoted, messages.columns), "_fault", "_values"), names, ["id"])
+    fields = [f"coalesce({quoted(name)}, get(_values, {place})) AS {quoted(name)}" for place, name in enumerate(names)]
     reason = "IF(reason = 'key_value_text', _fault, reason) AS reason"
     return decoded.selectExpr(*map(quoted, messages.columns), reason, *fields)
 
@@ -112,8 +110,8 @@ def restore_types(decoded: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
 def _read_json(messages: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
     text = F.col("_text")
-    # Raising a syntax error is the slowest thing the parser does, so plain text is kept from it.
-    record = parse_object(F.when(text.rlike(r"^\s*\{"), text), text_fields(names))
+    # Raising a syntax error is the slowest thing the parser does, so `name:value` text is kept from it.
+    record = parse_object(F.when(~text.startswith(ID_PREFIX), text), text_fields(names))
     parsed = with_costly_column(with_costly_column(messages, "_text", payload_text()), "_json", record)
     keyless = f"{missing_key_reason(key, '_json')} IS NOT NULL"
     reason = f"""CASE WHEN coalesce(length(msg_value), 0) = 0 THEN 'no_payload'
@@ -121,23 +119,29 @@ def _read_json(messages: DataFrame, names: Sequence[str], key: Sequence[str]) ->
                       WHEN startswith(_text, '{ID_PREFIX}') THEN 'key_value_text'
                       WHEN _json IS NULL THEN 'not_json_object'
                       WHEN {keyless} THEN 'no_id' END"""
-    return parsed.withColumn("reason", F.expr(reason))
+    return flatten(parsed.withColumn("reason", F.expr(reason)), "_json", names)
 
 
 def _read_pairs(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `_fault` and `_values`, the record's texts in the order of `names`, or null if it has a fault."""
     known = "|".join(re.escape(name) for name in names if name != "id")
-    text = F.col("_text")
-    message_id, body = split_pairs(F.when(text.startswith(ID_PREFIX), text))
-    parts = with_costly_column(texts, "_parts", F.struct(message_id.alias("id"), body.alias("body")))
-    message_id, body = F.col("_parts.id"), F.col("_parts.body")
-    found = F.regexp_extract_all(body, F.lit(f"(?:^|,)({known}):"), 1)
-    well_formed = F.coalesce((message_id != "") & body.rlike(f"^(?:{known}):"), F.lit(False))
-    repeats = F.size(F.array_distinct(found)) < F.size(found)
-    judged = with_costly_column(parts, "_fault", F.when(~well_formed, "malformed").when(repeats, "ambiguous"))
-    usable = F.when(F.col("_fault").isNull(), body)
-    return with_costly_column(judged, "_pairs", F.str_to_map(usable, F.lit(f",(?=(?:{known}):)"), F.lit(":")))
-
-
-def _pair_values(names: Sequence[str]) -> dict[str, str]:
-    values = {name: f"nullif(_pairs['{name}'], '{NULL_TEXT}')" for name in names}
-    return {**values, "id": "IF(_fault IS NULL, _parts.id, NULL)"}
+    message_id, body = split_pairs(F.when(F.col("_text").startswith(ID_PREFIX), F.col("_text")))
+    well_formed = (F.col("_id") != "") & F.col("_body").rlike(f"^(?:{known}):")
+    repeats = F.size(F.array_distinct("_names")) < F.size("_names")
+    places = ", ".join(f"array_position(_names, '{name}')" for name in names)
+    value = f"IF(i = {list(names).index('id')}, _id, nullif(get(_pieces, CAST(place AS INT)), '{NULL_TEXT}'))"
+    steps = {
+        "_id": message_id,
+        "_body": body,
+        # The first piece is null's text, which is what `array_position`'s 0 for an absent name picks.
+        "_pairs": F.when(well_formed, F.concat(F.lit(f"{NULL_TEXT},"), "_body")),
+        "_names": F.regexp_extract_all("_pairs", F.lit(f",({known}):"), 1),
+        "_pieces": F.split("_pairs", f",(?:{known}):"),
+        "_fault": F.when(F.col("_pairs").isNull(), "malformed").when(repeats, "ambiguous"),
+        "_places": F.expr(f"IF(_fault IS NULL, array({places}), NULL)"),
+        # A loop, because one expression per name makes a method too long for the JVM to compile.
+        "_values": F.expr(f"transform(_places, (place, i) -> {value})"),
+    }
+    for name, step in steps.items():
+        texts = with_costly_column(texts, name, step)
+    return texts

@@ -22,7 +22,9 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     shared by at most one name per letter of the alphabet, and one more.
     """
     rows = names.select(F.xxhash64("name").alias("name_id"), F.struct("name", *names.drop("name").columns).alias("row"))
-    cuts = rows.selectExpr("name_id", "CAST(row.name AS BINARY) AS text", "explode(sequence(0, 2 * length(row.name))) AS cut")
+    cuts = rows.selectExpr(
+        "name_id", "CAST(row.name AS BINARY) AS text", "explode(sequence(0, 2 * length(row.name))) AS cut"
+    )
     before, after = "substring(text, 1, CAST(cut div 2 AS INT))", "substring(text, CAST((cut + 1) div 2 AS INT) + 1)"
     patterns = cuts.selectExpr("name_id", f"xxhash64(cut div 2, {before}, {after}) AS pattern")
     candidates = (
@@ -57,7 +59,12 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_similarity: Fr
     weighted = lookup(memberships, popularity, ["item"])
     ranked = running_sum(weighted, ["owner"], [F.desc("n_owners"), "item"], {"rank": F.lit(1)})
     sized = ranked.selectExpr(
-        "owner", "item", "n_owners", "rank", "rank_total AS size", f"greatest({min_shared}, (rank_total * {p} + {q - 1}) div {q}) AS need"
+        "owner",
+        "item",
+        "n_owners",
+        "rank",
+        "rank_total AS size",
+        f"greatest({min_shared}, (rank_total * {p} + {q - 1}) div {q}) AS need",
     )
     prefixes = materialize(sized.where("rank >= need AND n_owners > 1"))
 
@@ -68,7 +75,9 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_similarity: Fr
         columns = [f"{column} AS {column}_{name}" for column in ("owner", "rank", "size", "need")]
         return prefixes.selectExpr("item", f"{lane} AS lane", *columns)
 
-    met = side("a", f"pmod(xxhash64(owner), {lanes})").join(side("b", f"explode(sequence(0L, {lanes} - 1))"), ["item", "lane"])
+    met = side("a", f"pmod(xxhash64(owner), {lanes})").join(
+        side("b", f"explode(sequence(0L, {lanes} - 1))"), ["item", "lane"]
+    )
     met = met.where("owner_a < owner_b AND least(size_a, size_b) >= greatest(need_a, need_b)")
     bounds = met.groupBy("owner_a", "owner_b", "size_a", "size_b").agg(
         F.expr("count(*) + min(least(rank_a, rank_b, greatest(need_a, need_b))) - 1").alias("at_most")

@@ -17,7 +17,6 @@ from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.keys import allot_ranges
 from ledgerflow.operators.validation import judge_types, take_typed
 from ledgerflow.sinks import AppendSink, Label, Table
-from ledgerflow.sinks.jdbc import JdbcTransaction
 from ledgerflow.sinks.tables import Transaction
 from ledgerflow.sources.snapshots import AnySnapshots, Snapshots
 from ledgerflow.spec import Field
@@ -43,10 +42,10 @@ def load_snapshots(
     if table.create().has(label):
         return
     typed = _type_records(snapshots, fields)
-    verdicts = materialize(_judge_files(snapshots.files, typed, fields))
     with table.begin(label) as transaction:
-        _append_loaded(transaction, verdicts, typed)
-        report.append(verdicts, label)
+        loads = _with_id_ranges(_judge_files(snapshots.files, typed, fields), transaction.last_id)
+        with report.appending(loads, label):
+            transaction.append(_numbered_rows(typed, loads))
 
 
 def load_new_snapshots(snapshots: Snapshots, table: Table, fields: Sequence[Field] = TYPED_FIELDS) -> None:
@@ -68,16 +67,9 @@ def stage_new_snapshots(transaction: Transaction, snapshots: Snapshots, fields:
         finished = (files.file_id == ledger.file_id) & files.sha256.eqNullSafe(ledger.sha256)
         snapshots = snapshots.narrow(files.join(ledger, finished, "left_anti"))
     typed = _type_records(snapshots, fields)
-    verdicts = materialize(_judge_files(snapshots.files, typed, fields).join(snapshots.files.select("file_id", "sha256"), "file_id"))
-
-    claims = verdicts.where(F.col("status") == LOADED).select("sha256", "file_id", F.lit(1).alias("turn"))
-    if ledger is not None:
-        claims = claims.union(ledger.where(F.col("status") == LOADED).select("sha256", "file_id", F.lit(0)))
-    owners = claims.groupBy("sha256").agg(F.min(F.struct("turn", "file_id")).alias("owner")).where("owner.turn = 1")
-    marked = verdicts.join(owners.select("owner.file_id", F.lit(True).alias("is_first")), "file_id", "left")
-    is_repeat = (F.col("status") == LOADED) & F.col("is_first").isNull()
-    loads = marked.withColumn("status", F.when(is_repeat, REPEAT).otherwise(F.col("status"))).drop("is_first")
-    _append_loaded(transaction, transaction.append(loads, LOADS), typed)
+    verdicts = _mark_repeats(materialize(_judge_files(snapshots.files, typed, fields)), ledger)
+    loads = transaction.append(_with_id_ranges(verdicts, transaction.last_id), LOADS)
+    transaction.append(_numbered_rows(typed, loads))
 
 
 def _type_records(snapshots: AnySnapshots, fields: Sequence[Field]) -> DataFrame:
@@ -86,30 +78,44 @@ def _type_records(snapshots: AnySnapshots, fields: Sequence[Field]) -> DataFrame
 
 
 def _judge_files(files: DataFrame, typed: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    faults = typed.where("bad_fields != ''").groupBy("file_id").agg(
-        F.min(F.struct("record_no", "bad_fields")).alias("fault")
-    )
-    counts = typed.groupBy("file_id").agg(F.count("*").alias("n_records"))
+    # Grouping by the faults as well keeps the aggregate over the records numeric.
+    kinds = typed.groupBy("file_id", "bad_fields").agg(F.count("*").alias("n"), F.min("record_no").alias("first"))
+    fault = F.when(F.col("bad_fields") != "", F.struct("first", "bad_fields"))
+    counts = kinds.groupBy("file_id").agg(F.sum("n").alias("n_records"), F.min(fault).alias("fault"))
     missing = F.array_except(F.lit([field.name for field in fields]), "header")
-    judged = files.join(counts, "file_id", "left").join(faults, "file_id", "left")
+    reasons = {
+        "unreadable": F.col("error"),
+        "missing_column": F.when(F.size(missing) > 0, F.array_join(missing, ",")),
+        "invalid_value": F.concat(F.lit("record "), "fault.first", F.lit(": "), "fault.bad_fields"),
+    }
+    status = F.coalesce(*[F.when(reason.isNotNull(), name) for name, reason in reasons.items()], F.lit(LOADED))
+    return files.join(counts, "file_id", "left").select(
+        "file_id",
+        "uri",
+        "sha256",
+        F.coalesce("n_records", F.lit(0)).alias("n_records"),
+        status.alias("status"),
+        F.coalesce(*reasons.values()).alias("reason"),
+    )
 
-    def verdict(status: str, reason):
-        return F.struct(F.lit(status).alias("status"), reason.alias("reason"))
 
-    first_fault = F.format_string("record %d: %s", "fault.record_no", "fault.bad_fields")
-    outcome = (
-        F.when(F.col("error").isNotNull(), verdict("unreadable", F.col("error")))
-        .when(F.size(missing) > 0, verdict("missing_column", F.array_join(missing, ",")))
-        .when(F.col("fault").isNotNull(), verdict("invalid_value", first_fault))
-        .otherwise(verdict(LOADED, F.lit(None).cast("string")))
-    )
-    return judged.select("file_id", "uri", F.coalesce("n_records", F.lit(0)).alias("n_records"), outcome.alias("outcome")).select(
-        "file_id", "uri", "n_records", "outcome.*"
-    )
+def _mark_repeats(verdicts: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Give the status `repeat` to good files whose content the ledger or a lower `file_id` has."""
+    is_good = F.col("status") == LOADED
+    firsts = verdicts.where(is_good).groupBy("sha256").agg(F.min("file_id").alias("file_id"))
+    if ledger is not None:
+        firsts = firsts.join(ledger.where(is_good), "sha256", "left_anti")
+    marked = verdicts.join(firsts.select("file_id", F.lit(True).alias("is_first")), "file_id", "left")
+    status = F.when(is_good & F.col("is_first").isNull(), REPEAT).otherwise(F.col("status"))
+    return marked.withColumn("status", status).drop("is_first")
+
+
+def _with_id_ranges(verdicts: DataFrame, last_id: int) -> DataFrame:
+    """Add `n_added` and `id_before`: a file's rows get the `n_added` ids that follow `id_before`."""
+    sized = verdicts.withColumn("n_added", F.when(F.col("status") == LOADED, F.col("n_records")).otherwise(0))
+    return allot_ranges(sized, ["file_id"], "n_added", "id_before", last_id)
 
 
-def _append_loaded(transaction: Transaction | JdbcTransaction, verdicts: DataFrame, typed: DataFrame) -> None:
-    loaded = verdicts.where(F.col("status") == LOADED).select("file_id", "n_records")
-    ranges = allot_ranges(loaded, ["file_id"], "n_records", "id_before", transaction.last_id)
-    rows = lookup(typed, ranges.select("file_id", "id_before"), ["file_id"])
-    transaction.append(rows.withColumn("id", F.col("id_before") + F.col("record_no")))
+def _numbered_rows(typed: DataFrame, loads: DataFrame) -> DataFrame:
+    rows = lookup(typed, loads.where("n_added > 0").select("file_id", "id_before"), ["file_id"])
+    return rows.withColumn("id", F.col("id_before") + F.col("record_no"))

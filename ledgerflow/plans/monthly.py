@@ -79,7 +79,7 @@ def _ledger(loads: DataFrame, records: DataFrame) -> DataFrame:
         "file_id",
         F.col("n_records").alias("records"),
         F.col("status").alias("curated_status"),
-        F.when(F.col("status") == curated.LOADED, F.col("n_records")).otherwise(0).alias("curated_rows"),
+        F.col("n_added").alias("curated_rows"),
         F.col("n_records").alias("messages"),
         (F.col("n_records") - too_long).alias("raw_rows"),
         too_long.alias("raw_rejected"),

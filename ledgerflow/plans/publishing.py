@@ -24,10 +24,10 @@ def publish_snapshots(
 
     Unreadable files go to `rejects`.
     """
-    rejects.append(unreadable_files(snapshots), label)
     message_id = random_uuid(secret or new_secret(), "file_id", "record_no")
     payload = encode_pairs(message_id, pairs_of_arrays("own_names", "own_values"))
-    topic.publish(snapshots.records([], own_fields=True).select(payload.alias("msg_value")), label)
+    with rejects.appending(unreadable_files(snapshots), label):
+        topic.publish(snapshots.records([], own_fields=True).select(payload.alias("msg_value")), label)
 
 
 def publish_json(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +32,12 @@ def load_snapshots(
 
 
 def upsert_rows(
-    rows: DataFrame, table: KeyedSink, rejects: Table, order: Sequence[str], label: Label | None = None
+    rows: DataFrame, table: KeyedSink, rejects: Table, order: str, label: Label | None = None
 ) -> None:
     """Write rows by key: this load wins over earlier ones, and within it the greatest `order`.
 
     Rows with a null or empty key go to `rejects`.
     """
     checked = require_key(rows, table.spec.key)
-    rejects.append(checked.rejected, label)
-    table.create().upsert(checked.accepted, label, order)
+    with rejects.appending(checked.rejected, label):
+        table.create().upsert(checked.accepted, label, order)

@@ -35,8 +35,8 @@ class InvalidRowError(ValueError):
 def curate(export: DataFrame, table: Table, rejects: Table, label: Label | None = None) -> None:
     """Append the rows of `export` that meet the typing rules, row by row."""
     checked = apply_types(export, TYPED_FIELDS)
-    rejects.append(checked.rejected, label)
-    table.create().append(checked.accepted, label)
+    with rejects.appending(checked.rejected, label):
+        table.create().append(checked.accepted, label)
 
 
 def append_export(export: DataFrame, table: AppendSink, label: Label | None = None) -> None:
@@ -59,11 +59,10 @@ def merge_export(export: DataFrame, table: Table, rejects: Table) -> None:
     """
     reason = F.when(~has_document(), "no_document").otherwise(type_reason())
     checked = split_by_reason(judge_types(export, TYPED_FIELDS).withColumn("reason", reason))
-    rejects.append(checked.rejected.drop("typed", "bad_fields"))
     keyed = checked.accepted.select("idedocumento", text_or_empty("numparcela").alias("numparcela"), "row_no", "typed")
     standing = last_per_key(keyed, DOCUMENT, ["row_no"])
 
-    with table.create().begin() as transaction:
+    with table.create().begin() as transaction, rejects.appending(checked.rejected.drop("typed", "bad_fields")):
         if transaction.n_folders():
             stored = transaction.read().select(*DOCUMENT, "id", struct_of(TYPED_NAMES).alias("before"))
             matched = materialize(standing.join(stored, list(DOCUMENT), "left"))
@@ -85,8 +84,7 @@ def replace_years(export: DataFrame, table: Table, rejects: Table, years: Sequen
         return
     concerned = export.where(F.coalesce(parse_integer("numano").isin(years), F.lit(True)))
     checked = apply_types(concerned, TYPED_FIELDS)
-    rejects.append(checked.rejected)
-    with table.create().begin() as transaction:
+    with table.create().begin() as transaction, rejects.appending(checked.rejected):
         transaction.retire(f"numano IN ({', '.join(map(str, years))})")
         rows = checked.accepted.select("row_no", *TYPED_NAMES)
         transaction.append(number_rows(rows, ["row_no"], after=transaction.last_id))
@@ -99,8 +97,7 @@ def promote_raw(raw: DataFrame, table: AppendSink, rejects: Table) -> DataFrame:
     expense, of the appended rows.
     """
     checked = apply_types(raw, TYPED_FIELDS)
-    rejects.append(checked.rejected)
-    with table.create().begin() as transaction:
+    with table.create().begin() as transaction, rejects.appending(checked.rejected):
         # One aggregate over both sides finds the new expenses; copies shrink before the shuffle.
         offered = checked.accepted.select(*TYPED_NAMES, F.col("id").alias("raw_id"))
         stored = table.read().select(*TYPED_NAMES, F.lit(None).cast("string").alias("raw_id"))
@@ -119,11 +116,10 @@ def load_api(walk: Walk, table: AppendSink, rejects: Table, failed_scans: Table,
     """
     if table.create().has(label):
         return
-    failed_scans.append(walk.failures(), label)
     place = ["scan_id", "page_no", "item_no"]
     records = walk.records(SOURCE_FIELDS, first_scan_only=True)
     distinct = records.groupBy(*SOURCE_FIELDS).agg(F.min(F.struct(*place)).alias("place"))
-    checked = apply_types(materialize(flatten(distinct, "place")), TYPED_FIELDS)
-    rejects.append(checked.rejected, label)
-    with table.begin(label) as transaction:
+    with failed_scans.appending(walk.failures(), label):
+        checked = apply_types(materialize(flatten(distinct, "place")), TYPED_FIELDS)
+    with table.begin(label) as transaction, rejects.appending(checked.rejected, label):
         transaction.append(number_rows(checked.accepted.select(*place, *TYPED_NAMES), place, after=transaction.last_id))

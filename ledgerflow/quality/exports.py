@@ -34,8 +34,12 @@ def profile_columns(export: DataFrame, names: Sequence[str] = SOURCE_FIELDS) ->
         F.max(F.when(filled, n)).alias("top_count"),
     )
     # An empty export still has a row per column.
-    fields = export.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(names))).alias("place", "field"))
-    return fields.join(profile, "place", "left").drop("place").fillna(0, ["n_null", "n_empty", "n_padded", "n_distinct"])
+    fields = export.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(list(names))).alias("place", "field")
+    )
+    return (
+        fields.join(profile, "place", "left").drop("place").fillna(0, ["n_null", "n_empty", "n_padded", "n_distinct"])
+    )
 
 
 def validation_report(export: DataFrame, fields: Sequence[Field] = TYPED_FIELDS) -> DataFrame:
@@ -44,7 +48,9 @@ def validation_report(export: DataFrame, fields: Sequence[Field] = TYPED_FIELDS)
     judged = export.select("row_no", F.posexplode(outcomes).alias("place", "outcome"))
     counts = judged.groupBy("place", "outcome").agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no"))
     # Fetching the examples afterwards keeps the aggregate numeric. There are at most five per field.
-    texts = export.select(F.col("row_no").alias("first_row_no"), F.array(*[quoted(field.name) for field in fields]).alias("texts"))
+    texts = export.select(
+        F.col("row_no").alias("first_row_no"), F.array(*[quoted(field.name) for field in fields]).alias("texts")
+    )
     return texts.join(F.broadcast(counts), "first_row_no").select(
         F.lit([field.name for field in fields])[F.col("place")].alias("field"),
         "outcome",
@@ -58,7 +64,9 @@ def amount_mismatches(export: DataFrame) -> DataFrame:
     """Claims whose net amount isn't the gross amount less what was disallowed."""
     sources = {"gross": "vlrdocumento", "disallowed": "vlrglosa", "net": "vlrliquido"}
     amounts = F.struct(*[parse_money(source).alias(name) for name, source in sources.items()])
-    claims = flatten(with_costly_column(export, "amounts", amounts).select("row_no", "idedocumento", "amounts"), "amounts")
+    claims = flatten(
+        with_costly_column(export, "amounts", amounts).select("row_no", "idedocumento", "amounts"), "amounts"
+    )
     difference = F.col("net") - (F.col("gross") - F.col("disallowed"))
     return claims.withColumn("difference", difference.cast(TOTAL)).where("difference != 0")
 

@@ -11,7 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.expenses import DOCUMENT, MESSAGE_ORDER_NAMES, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES, has_document, total
+from ledgerflow.expenses import (
+    DOCUMENT,
+    MESSAGE_ORDER_NAMES,
+    SOURCE_FIELDS,
+    TYPED_FIELDS,
+    TYPED_NAMES,
+    has_document,
+    total,
+)
 from ledgerflow.functions.parsing import text_or_empty
 from ledgerflow.operators.columns import differing_fields, struct_of
 from ledgerflow.operators.filters import match_filters
@@ -25,7 +33,9 @@ def compare_bags(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Dat
     """Per distinct row of `names`: `n_left`, `n_right` and `n_matched`, the lesser of the two."""
     columns = [quoted(name) for name in names]
     both = left.selectExpr(*columns, "true AS is_left").union(right.selectExpr(*columns, "false AS is_left"))
-    counts = both.groupBy(*columns).agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    counts = both.groupBy(*columns).agg(
+        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    )
     return counts.withColumn("n_matched", F.least("n_left", "n_right"))
 
 
@@ -34,7 +44,11 @@ def diff_exports(old: DataFrame, new: DataFrame) -> DataFrame:
 
     def documents(export: DataFrame, side: str) -> DataFrame:
         return export.where(has_document()).select(
-            "idedocumento", text_or_empty("numparcela").alias("numparcela"), F.lit(side).alias("side"), "row_no", struct_of(SOURCE_FIELDS).alias("claim")
+            "idedocumento",
+            text_or_empty("numparcela").alias("numparcela"),
+            F.lit(side).alias("side"),
+            "row_no",
+            struct_of(SOURCE_FIELDS).alias("claim"),
         )
 
     def standing(side: str):
@@ -45,7 +59,9 @@ def diff_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.where("NOT old <=> new").select(
         *DOCUMENT,
         change.alias("change_type"),
-        F.when(change == "changed", F.array_join(differing_fields("old", "new", SOURCE_FIELDS), ",")).alias("changed_fields"),
+        F.when(
+            change == "changed", F.array_join(differing_fields("old", "new", SOURCE_FIELDS), ",")
+        ).alias("changed_fields"),
         F.col("old.vlrliquido").alias("old_net"),
         F.col("new.vlrliquido").alias("new_net"),
     )

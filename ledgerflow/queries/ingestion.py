@@ -23,16 +23,16 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_gz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of all readable snapshots in columnar form, ragged ones flagged."""
     snapshots, records = tables.snapshots(spark, data_dir), tables.new_table(spark, "records")
-    tables.new_rejects(spark).append(unreadable_files(snapshots))
-    records.append(snapshots.records(SOURCE_FIELDS))
+    with tables.new_rejects(spark).appending(unreadable_files(snapshots)):
+        records.append(snapshots.records(SOURCE_FIELDS))
     return records.read().drop("surplus")
 
 
 def scan_rest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every API scan that ran to its end, by page and position."""
     walk = tables.api_walk(spark, data_dir)
-    tables.new_rejects(spark).append(walk.failures())
-    return walk.records(SOURCE_FIELDS)
+    with tables.new_rejects(spark).appending(walk.failures()):
+        return walk.records(SOURCE_FIELDS)
 
 
 def filter_at_source(spark: SparkSession, data_dir: str) -> DataFrame:

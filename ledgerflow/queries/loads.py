@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_NAMES, total
-from ledgerflow.operators.columns import derive
-from ledgerflow.operators.messages import payload_text, split_pairs
+from ledgerflow.operators.messages import split_pairs
 from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
 from ledgerflow.queries import tables
 from ledgerflow.sinks import Label
@@ -66,8 +65,8 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record of the snapshots as `name:value` text and list the topic's messages."""
     topic = tables.new_topic(spark)
     publishing.publish_snapshots(tables.snapshots(spark, data_dir), topic, tables.new_rejects(spark))
-    message_id, body = split_pairs(F.col("text"))
-    return derive(topic.read(), text=payload_text()).select(message_id.alias("message_id"), body.alias("body"))
+    message_id, body = split_pairs(F.col("msg_value").cast("string"))
+    return topic.read().select(message_id.alias("message_id"), body.alias("body"))
 
 
 def replay_snapshot(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
@@ -89,7 +88,7 @@ def upsert_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rejects = tables.new_keyed_table(spark, RAW_BY_DOCUMENT_NUMBER), tables.new_rejects(spark)
     for name, export in (("prior", tables.prior_export(spark, data_dir)), ("current", tables.export(spark, data_dir))):
         rows = export.withColumns({"id": F.col("idedocumento"), "from_load": F.lit(name)})
-        raw.upsert_rows(rows, table, rejects, ["row_no"], Label(name))
+        raw.upsert_rows(rows, table, rejects, "row_no", Label(name))
     return table.read()
 
 
@@ -98,14 +97,18 @@ def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table, quarantine = tables.new_table(spark, "curated", refresh.CURATED_ROWS), tables.new_rejects(spark)
     refresh.curate(tables.export(spark, data_dir), table, quarantine)
     accepted = table.read().selectExpr("row_no", "true AS accepted", "'' AS bad_fields", *TYPED_NAMES)
-    rejected = quarantine.read().selectExpr("row_no", "false AS accepted", "substring_index(reason, ':', -1) AS bad_fields")
+    rejected = quarantine.read().selectExpr(
+        "row_no", "false AS accepted", "substring_index(reason, ':', -1) AS bad_fields"
+    )
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def api_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty typed table from the paged API, each distinct record once."""
     table = tables.new_table(spark, "curated", refresh.CURATED_FROM_API)
-    refresh.load_api(tables.api_walk(spark, data_dir), table, tables.new_rejects(spark), tables.new_table(spark, "failed_scans"))
+    refresh.load_api(
+        tables.api_walk(spark, data_dir), table, tables.new_rejects(spark), tables.new_table(spark, "failed_scans")
+    )
     return table.read().select("id", "scan_id", *TYPED_NAMES)
 
 

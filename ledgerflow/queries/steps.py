@@ -91,13 +91,17 @@ def add_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the raw table as a `name:value` message."""
     payload = messages.encode_pairs("id", messages.pairs_of_columns(SOURCE_FIELDS))
-    return tables.read_table(spark, data_dir, "raw_expenses").select("id", messages.payload_text(payload).alias("message"))
+    return tables.read_table(spark, data_dir, "raw_expenses").select(
+        "id", messages.payload_text(payload).alias("message")
+    )
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the raw table as a JSON message."""
     payload = messages.encode_json(RAW.fields)
-    return tables.read_table(spark, data_dir, "raw_expenses").select("id", messages.payload_text(payload).alias("message"))
+    return tables.read_table(spark, data_dir, "raw_expenses").select(
+        "id", messages.payload_text(payload).alias("message")
+    )
 
 
 def decode_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,7 @@ def append_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export keyed by document number and list the rows that were refused, with the reason."""
     rows, rejects = tables.export(spark, data_dir).withColumn("id", F.col("idedocumento")), tables.new_rejects(spark)
-    raw.upsert_rows(rows, tables.new_keyed_table(spark, RAW_BY_ROW), rejects, ["row_no"])
+    raw.upsert_rows(rows, tables.new_keyed_table(spark, RAW_BY_ROW), rejects, "row_no")
     return rejects.read().select("row_no", "reason")
 
 
@@ -162,5 +166,7 @@ def sink_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty keyed table, then start again: the checkpoint leaves nothing to do."""
     table, checkpoint = tables.new_keyed_table(spark, RAW).create(), scratch_path(spark, "checkpoint")
     for _ in range(2):
-        for_each_batch(accepted_messages(tables.topic(spark, data_dir).stream(), SOURCE_FIELDS), checkpoint, table.upsert)
+        for_each_batch(
+            accepted_messages(tables.topic(spark, data_dir).stream(), SOURCE_FIELDS), checkpoint, table.upsert
+        )
     return table.read()

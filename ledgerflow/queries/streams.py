@@ -19,7 +19,13 @@ from ledgerflow.storage import scratch_path
 from ledgerflow.streaming import archive, consumers, documents, monitors, snapshots, spending
 from ledgerflow.streaming.runner import StreamJob
 
-_EVENT_VALUES = (Field("ts", "timestamp_ntz"), Field("user_id", "bigint"), Field("event_type"), Field("value", "double"), Field("props"))
+_EVENT_VALUES = (
+    Field("ts", "timestamp_ntz"),
+    Field("user_id", "bigint"),
+    Field("event_type"),
+    Field("value", "double"),
+    Field("props"),
+)
 EVENTS = TableSpec((Field("event_id", "bigint"), *_EVENT_VALUES), key=("event_id",), version=_EVENT_VALUES)
 
 
@@ -39,7 +45,9 @@ def stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_any_format_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `stream_to_raw`, for a topic that mixes JSON with `name:value` text."""
-    return _consume(spark, tables.topic(spark, data_dir), tables.stored_raw(spark, data_dir), consumers.json_or_pair_records)
+    return _consume(
+        spark, tables.topic(spark, data_dir), tables.stored_raw(spark, data_dir), consumers.json_or_pair_records
+    )
 
 
 def stream_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +62,9 @@ def snapshot_to_raw_via_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     The consumer stops after the first and takes up the second from its checkpoint.
     """
     export, topic = tables.export(spark, data_dir), tables.new_topic(spark)
-    table, rejects, checkpoint = tables.new_keyed_table(spark, RAW), tables.new_rejects(spark), scratch_path(spark, "checkpoint")
+    table, rejects, checkpoint = (
+        tables.new_keyed_table(spark, RAW), tables.new_rejects(spark), scratch_path(spark, "checkpoint")
+    )
     is_early = F.col("row_no") <= export.agg(F.percentile_approx("row_no", 0.5, 100)).first()[0]
     for delivery in (export.where(is_early), export.where(~is_early)):
         publishing.publish_json(delivery, topic, SOURCE_FIELDS, ["row_no"])
@@ -62,7 +72,9 @@ def snapshot_to_raw_via_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def load_other_table_by_spec(spark: SparkSession, data_dir: str, name: str = "events", spec: TableSpec = EVENTS) -> DataFrame:
+def load_other_table_by_spec(
+    spark: SparkSession, data_dir: str, name: str = "events", spec: TableSpec = EVENTS
+) -> DataFrame:
     """Publish, consume and upsert any table, given only its description."""
     topic = tables.new_topic(spark)
     publishing.publish_table(tables.read_table(spark, data_dir, name), topic, spec)
@@ -93,7 +105,9 @@ def scan_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the JSON consumer can't store, each with its cause."""
     letters = archive.keep_dead_letters(tables.topic(spark, data_dir).stream(), scratch_path(spark, "dead_letters"))
-    return letters.select("msg_partition", "msg_offset", "msg_time", "reason", F.length("msg_value").alias("value_bytes"))
+    return letters.select(
+        "msg_partition", "msg_offset", "msg_time", "reason", F.length("msg_value").alias("value_bytes")
+    )
 
 
 def stream_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:

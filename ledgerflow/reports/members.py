@@ -34,7 +34,9 @@ def party_history(export: DataFrame) -> DataFrame:
             "is_last": F.lead("month").over(in_time).isNull(),
         }
     )
-    spells = marked.withColumn("spell", F.count_if("starts").over(in_time)).groupBy("nudeputadoid", "spell", "party").agg(
+    spells = marked.withColumn("spell", F.count_if("starts").over(in_time)).groupBy(
+        "nudeputadoid", "spell", "party"
+    ).agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.count("*").cast("int").alias("n_months"),
@@ -94,7 +96,9 @@ def supplier_concentration(export: DataFrame) -> DataFrame:
         F.sum(paid * paid).alias("squares"),
     )
     # A supplier with one client names that client itself, so popular ones are never joined back.
-    suppliers = pairs.groupBy("tax_id").agg(F.count("*").alias("n"), F.min("member").alias("member"), F.sum("paid").alias("paid"))
+    suppliers = pairs.groupBy("tax_id").agg(
+        F.count("*").alias("n"), F.min("member").alias("member"), F.sum("paid").alias("paid")
+    )
     exclusive = suppliers.where("n = 1").groupBy("member").agg(F.sum("paid").cast("double").alias("exclusive"))
     whole = F.col("net_total").cast("double")
     return members.join(exclusive, "member", "left").select(

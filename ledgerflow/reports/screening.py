@@ -22,14 +22,22 @@ def duplicate_claims(export: DataFrame) -> DataFrame:
     receipt = ["tax_id", "invoice", "gross"]
     invoiced = export.where(has_document() & F.col("txtnumero").rlike("[0-9]"))
     claims = derive(
-        invoiced, "idedocumento", "row_no", tax_id=tax_id(), invoice=F.upper(F.trim("txtnumero")), gross=parse_money("vlrdocumento"), member=member()
+        invoiced,
+        "idedocumento",
+        "row_no",
+        tax_id=tax_id(),
+        invoice=F.upper(F.trim("txtnumero")),
+        gross=parse_money("vlrdocumento"),
+        member=member(),
     ).where("tax_id IS NOT NULL AND gross > 0")
     counts = claims.groupBy(*receipt).agg(
         F.countDistinct("idedocumento").alias("n_documents"),
         F.countDistinct("member").alias("n_members"),
         F.min("row_no").alias("first_row_no"),
     )
-    return counts.where("n_documents > 1").withColumn("excess", (F.col("gross") * (F.col("n_documents") - 1)).cast(TOTAL))
+    return counts.where("n_documents > 1").withColumn(
+        "excess", (F.col("gross") * (F.col("n_documents") - 1)).cast(TOTAL)
+    )
 
 
 def match_credits(export: DataFrame) -> DataFrame:
@@ -45,7 +53,9 @@ def match_credits(export: DataFrame) -> DataFrame:
         amount=parse_money("vlrliquido"),
     )
     credits = materialize(claims.where("amount < 0"))
-    purchases = lookup(claims.where("amount > 0").dropna(), credits.select(*ticket).dropna().distinct(), ticket, "left_semi")
+    purchases = lookup(
+        claims.where("amount > 0").dropna(), credits.select(*ticket).dropna().distinct(), ticket, "left_semi"
+    )
 
     # An as-of match: purchases and credits share one time line, with purchases first at equal times.
     timeline = purchases.unionByName(credits).withColumn("is_credit", F.col("amount") < 0)
@@ -67,21 +77,30 @@ def amount_outliers(curated: DataFrame, spreads: int = 3) -> DataFrame:
     quartiles = exact_quantiles(positive, group, "vlrliquido", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
     fences = quartiles.withColumn("fence", (F.col("q3") + spreads * (F.col("q3") - F.col("q1"))).cast(TOTAL))
     expenses = lookup(positive.select("id", *group, "nucarteiraparlamentar", "vlrliquido"), fences, group)
-    return expenses.where("vlrliquido > fence").select("id", *group, "nucarteiraparlamentar", "vlrliquido", "q1", "q3", "fence")
+    return expenses.where("vlrliquido > fence").select(
+        "id", *group, "nucarteiraparlamentar", "vlrliquido", "q1", "q3", "fence"
+    )
 
 
 def first_digit_test(curated: DataFrame) -> DataFrame:
     """Per member, how far the leading digits of the amounts are from the logarithmic first-digit law."""
     digits = range(1, 10)
     leading = "CAST(left(CAST(CAST(vlrliquido * 100 AS BIGINT) AS STRING), 1) AS INT) AS digit"
-    amounts = curated.where("nucarteiraparlamentar != 0 AND vlrliquido > 0").selectExpr("nucarteiraparlamentar", leading)
+    amounts = curated.where("nucarteiraparlamentar != 0 AND vlrliquido > 0").selectExpr(
+        "nucarteiraparlamentar", leading
+    )
     counts = amounts.groupBy("nucarteiraparlamentar").agg(
         F.count("*").alias("n_expenses"), *[F.expr(f"count_if(digit = {digit}) AS n_{digit}") for digit in digits]
     )
     expected = {digit: f"(n_expenses * {math.log10(1 + 1 / digit)!r}D)" for digit in digits}
     chi_square = " + ".join(f"pow(n_{digit} - {expected[digit]}, 2) / {expected[digit]}" for digit in digits)
     shortfalls = ", ".join(f"struct({expected[digit]} - n_{digit} AS shortfall, {digit} AS digit)" for digit in digits)
-    return counts.selectExpr("nucarteiraparlamentar", "n_expenses", f"{chi_square} AS chi_square", f"least({shortfalls}).digit AS excess_digit")
+    return counts.selectExpr(
+        "nucarteiraparlamentar",
+        "n_expenses",
+        f"{chi_square} AS chi_square",
+        f"least({shortfalls}).digit AS excess_digit",
+    )
 
 
 def audit_sample(curated: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
@@ -97,5 +116,10 @@ def audit_sample(curated: DataFrame, size: int = 25, seed: int = 0) -> DataFrame
     drawn = lots.withColumn("ticket", ticket).where(F.col("ticket") <= size)
     sizes = curated.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     return drawn.withColumn("draw_no", F.row_number().over(by_stratum.orderBy("id"))).join(sizes, stratum).select(
-        *stratum, "draw_no", "id", "vlrliquido", "stratum_size", (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight")
+        *stratum,
+        "draw_no",
+        "id",
+        "vlrliquido",
+        "stratum_size",
+        (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight"),
     )

@@ -39,10 +39,14 @@ def spend_rollup(curated: DataFrame, levels: Sequence[str] = ("numano", "sguf",
     )
 
     def path(depth):
-        return F.struct(depth.alias("depth"), *[F.when(depth > i, F.col(name)).alias(name) for i, name in enumerate(levels)])
+        return F.struct(
+            depth.alias("depth"), *[F.when(depth > i, F.col(name)).alias(name) for i, name in enumerate(levels)]
+        )
 
     depth = F.col("depth")
-    parents = groups.where(depth < len(levels)).select(path(depth).alias("parent"), F.col("net_total").alias("parent_total"))
+    parents = groups.where(depth < len(levels)).select(
+        path(depth).alias("parent"), F.col("net_total").alias("parent_total")
+    )
     joined = lookup(groups.withColumn("parent", path(depth - 1)), parents, ["parent"], "left")
     share = F.try_divide(F.col("net_total").cast("double"), F.col("parent_total").cast("double"))
     return joined.select("depth", *levels, "n_expenses", "n_members", "net_total", share.alias("parent_share"))
@@ -50,7 +54,9 @@ def spend_rollup(curated: DataFrame, levels: Sequence[str] = ("numano", "sguf",
 
 def monthly_claims(export: DataFrame) -> DataFrame:
     """`category`, month number `month_no` and net `amount` of the claims that have all three."""
-    return derive(export, category=category(), month_no=month_number(accounting_month()), amount=parse_money("vlrliquido")).dropna()
+    return derive(
+        export, category=category(), month_no=month_number(accounting_month()), amount=parse_money("vlrliquido")
+    ).dropna()
 
 
 def monthly_spend_trend(export: DataFrame) -> DataFrame:
@@ -76,10 +82,14 @@ def monthly_spend_trend(export: DataFrame) -> DataFrame:
 def route_legs(curated: DataFrame) -> DataFrame:
     """Traffic and cost per pair of places; a claim's amount is divided equally among its legs."""
     # Routes repeat a great deal, so each is split once per member and not once per claim.
-    trips = curated.where("vlrliquido > 0 AND contains(txttrecho, '/')").groupBy("txttrecho", known_card().alias("card"))
+    trips = curated.where("vlrliquido > 0 AND contains(txttrecho, '/')").groupBy(
+        "txttrecho", known_card().alias("card")
+    )
     trips = trips.agg(F.count("*").alias("n"), F.sum("vlrliquido").cast("double").alias("net"))
     stops = F.array_remove(F.transform(F.split("txttrecho", "/"), lambda stop: F.upper(F.trim(stop))), "")
-    hops = F.transform("stops", lambda stop, i: F.struct(stop.alias("origin"), F.get("stops", i + 1).alias("destination")))
+    hops = F.transform(
+        "stops", lambda stop, i: F.struct(stop.alias("origin"), F.get("stops", i + 1).alias("destination"))
+    )
     legs = F.filter(hops, lambda hop: hop["origin"] != hop["destination"])
     routes = derive(derive(trips, "card", "n", "net", stops=stops), "card", "n", "net", legs=legs)
     shares = routes.select("card", "n", F.try_divide("net", F.size("legs")).alias("share"), F.inline("legs"))
@@ -106,7 +116,11 @@ def filing_lag(export: DataFrame) -> DataFrame:
     """Per accounting year, how many claims were booked how many months after their issue."""
     dated = derive(export, booked=accounting_month(), issued=parse_time("datemissao")).dropna()
     lag = month_number("booked") - month_number("issued")
-    counts = dated.groupBy(F.year("booked").alias("numano"), lag.alias("lag_months")).agg(F.count("*").alias("n_claims"))
+    counts = dated.groupBy(F.year("booked").alias("numano"), lag.alias("lag_months")).agg(
+        F.count("*").alias("n_claims")
+    )
     # Four-digit years allow at most 120,000 different lags, which bounds this window.
     year = Window.partitionBy("numano")
-    return counts.withColumn("cumulative_share", F.sum("n_claims").over(year.orderBy("lag_months")) / F.sum("n_claims").over(year))
+    return counts.withColumn(
+        "cumulative_share", F.sum("n_claims").over(year.orderBy("lag_months")) / F.sum("n_claims").over(year)
+    )

@@ -51,8 +51,14 @@ def supplier_directory(export: DataFrame) -> DataFrame:
 def top_suppliers(export: DataFrame, places: int = 5) -> DataFrame:
     """The best-paid suppliers of each year and category, with their share of all positive totals."""
     market = ["numano", "category"]
-    claims = derive(export, numano=parse_integer("numano"), category=category(), tax_id=tax_id(), amount=parse_money("vlrliquido"))
-    sums = claims.dropna().groupBy(*market, "tax_id").agg(total("amount").alias("net_total"), F.count("*").alias("n_claims"))
+    claims = derive(
+        export, numano=parse_integer("numano"), category=category(), tax_id=tax_id(), amount=parse_money("vlrliquido")
+    )
+    sums = (
+        claims.dropna()
+        .groupBy(*market, "tax_id")
+        .agg(total("amount").alias("net_total"), F.count("*").alias("n_claims"))
+    )
     paid = materialize(sums.where("net_total > 0"))
     # Spark applies a limit on `row_number` in each task before the shuffle, so no market is gathered.
     place = F.row_number().over(Window.partitionBy(*market).orderBy(F.desc("net_total"), "tax_id"))
@@ -67,12 +73,16 @@ def similar_names(export: DataFrame, min_length: int = 8) -> DataFrame:
     spellings = export.groupBy("txtfornecedor").agg(F.count("*").alias("n"))
     names = spellings.groupBy(normalise_name("txtfornecedor").alias("name")).agg(F.sum("n").alias("n_claims"))
     pairs = one_edit_pairs(materialize(names.where(F.length("name") >= min_length)))
-    return pairs.selectExpr("a.name AS name_a", "b.name AS name_b", "a.n_claims AS n_claims_a", "b.n_claims AS n_claims_b")
+    return pairs.selectExpr(
+        "a.name AS name_a", "b.name AS name_b", "a.n_claims AS n_claims_a", "b.n_claims AS n_claims_b"
+    )
 
 
 def identity_groups(export: DataFrame) -> DataFrame:
     """Tax ids grouped by chains of shared names; a group is named by its first tax id."""
-    spellings = derive(export, "txtfornecedor", tax_id=tax_id()).where("tax_id IS NOT NULL").groupBy("tax_id", "txtfornecedor")
+    spellings = (
+        derive(export, "txtfornecedor", tax_id=tax_id()).where("tax_id IS NOT NULL").groupBy("tax_id", "txtfornecedor")
+    )
     billed = materialize(spellings.count().select("tax_id", normalise_name("txtfornecedor").alias("name"), "count"))
 
     # Linking the tax ids of a name to the first of them connects as much as linking all pairs.

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise every stream gets its own class loader and compiles all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -6,7 +6,7 @@ The session needs the connector and a catalog, for example
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,10 @@ class CassandraTable:
         stored = [quoted(column.name) for column in self.spec.stored_fields]
         with_version_columns(rows, self.spec).selectExpr(*stored).writeTo(self._name).append()
 
-    def upsert(self, rows: DataFrame, label: Label | None = None, order: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, label: Label | None = None, order: str | None = None) -> None:
         """Write each key's greatest version, unless a greater one is stored already."""
         key, version = list(self.spec.key), [column.name for column in self.spec.version]
-        latest = last_per_key(with_version_columns(rows, self.spec), key, [*version, *order])
+        latest = last_per_key(with_version_columns(rows, self.spec), key, [*version, order] if order else version)
         if version:
             stored = self.spark.table(self._name).select(*key, struct_of(version).alias("_stored"))
             rivals = stored.join(latest.select(*key, struct_of(version).alias("_incoming")), key)

@@ -63,7 +63,9 @@ class JdbcTable:
         if label is None:
             return False
         with self._connection() as connection:
-            return _number(connection, f"SELECT count(*) FROM {self._labels} WHERE writer = ? AND batch >= ?", *label) > 0
+            return _number(
+                connection, f"SELECT count(*) FROM {self._labels} WHERE writer = ? AND batch >= ?", *label
+            ) > 0
 
     def begin(self, label: Label | None = None) -> JdbcTransaction:
         return JdbcTransaction(self, label)
@@ -141,7 +143,9 @@ class JdbcTransaction:
 
     def append(self, rows: DataFrame) -> None:
         options = {**WRITE_DEFAULTS, **self._table._options, "dbtable": self._staging}
-        rows.selectExpr(*map(quoted, self._table.spec.names)).write.format("jdbc").options(**options).save(mode="append")
+        rows.selectExpr(
+            *map(quoted, self._table.spec.names)
+        ).write.format("jdbc").options(**options).save(mode="append")
 
     def _commit(self) -> None:
         table = self._table

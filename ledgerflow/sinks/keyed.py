@@ -6,10 +6,9 @@ table. Reading lets the changes override the settled rows, and `compact` folds t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.keys import last_per_key
@@ -64,21 +63,19 @@ class KeyedTable:
         self,
         rows: DataFrame,
         label: Label | None = None,
-        order: Sequence[str] = (),
+        order: str | None = None,
         delete: DataFrame | None = None,
     ) -> None:
         """Write whole rows by key, and in the same commit remove the keys in `delete`.
 
         The greatest version stands; among equal versions the later write, and within this write
-        the greatest `order`. A missing key fails the write: set such rows aside with `require_key`.
+        the greatest value of the integer column `order`. A missing key fails the write, so set
+        such rows aside with `require_key`.
         """
         if self.has(label):
             return
-        rows = with_version_columns(rows, self.spec)
-        if order:
-            rows = last_per_key(rows, self._key, [*(column.name for column in self.spec.version), *order])
         with self._table.begin(label) as transaction:
-            changes = self._stamp(rows, transaction.state.number, deleted=False)
+            changes = self._stamp(with_version_columns(rows, self.spec), transaction.state.number, order)
             if delete is not None:
                 changes = changes.unionByName(self._tombstones(transaction, delete), allowMissingColumns=True)
             self._append_changes(transaction, changes)
@@ -112,14 +109,14 @@ class KeyedTable:
         changed = changes.select(*self._key).distinct()
         if self.spec.version:
             rivals = settled.join(changed, self._key, "left_semi")
-            changes = changes.unionByName(self._stamp(rivals, 0, deleted=False))
+            changes = changes.unionByName(self._stamp(rivals, 0))
         return settled.join(changed, self._key, "left_anti").unionByName(self._standing(changes))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self._key, [*(column.name for column in self.spec.version), "_write"])
+        return last_per_key(changes, self._key, [*(column.name for column in self.spec.version), "_write", "_turn"])
 
     def _standing(self, changes: DataFrame) -> DataFrame:
-        return self._latest(changes).where("NOT _deleted").drop("_write", "_deleted")
+        return self._latest(changes).where("NOT _deleted").drop("_write", "_turn", "_deleted")
 
     def _tombstones(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
         # A deletion takes over the stored row's version, and wins over it as the later write.
@@ -132,8 +129,9 @@ class KeyedTable:
         if transaction.n_folders(CHANGES) > MAX_CHANGE_FOLDERS:
             transaction.overwrite(self._latest(transaction.read(CHANGES)), CHANGES)
 
-    def _stamp(self, rows: DataFrame, write: int, deleted: bool) -> DataFrame:
-        return rows.selectExpr(*map(quoted, self._stored), f"{write}L AS _write", f"{deleted} AS _deleted")
+    def _stamp(self, rows: DataFrame, write: int, order: str | None = None) -> DataFrame:
+        turn = f"CAST({quoted(order) if order else 'NULL'} AS BIGINT) AS _turn"
+        return rows.selectExpr(*map(quoted, self._stored), f"{write}L AS _write", turn, "false AS _deleted")
 
-    def _missing_key(self):
+    def _missing_key(self) -> Column:
         return F.expr(missing_key_reason(self._key))

@@ -16,10 +16,14 @@ import copy
 import json
 import uuid
 from collections import defaultdict
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any, NamedTuple, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,6 +102,14 @@ class Table:
             with self.begin(label) as transaction:
                 transaction.append(rows)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, label: Label | None = None) -> Iterator[None]:
+        """Append `rows` while the `with` block runs other Spark jobs; the block ends when both have."""
+        with ThreadPoolExecutor(1) as pool:
+            appended = pool.submit(inheritable_thread_target(self.spark)(self.append), rows, label)
+            yield
+            appended.result()
+
     def overwrite(self, rows: DataFrame, label: Label | None = None) -> None:
         if not self.has(label):
             with self.begin(label) as transaction:

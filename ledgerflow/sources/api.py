@@ -25,7 +25,7 @@ from ledgerflow.functions.json import STRICT, parse_object
 from ledgerflow.functions.parsing import empty_to_null, text_or_empty
 from ledgerflow.operators.chains import follow_chains
 from ledgerflow.operators.columns import flatten, with_costly_column
-from ledgerflow.operators.joins import Lookup, lookup
+from ledgerflow.operators.joins import Lookup, lookup, salted_join
 from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
 from ledgerflow.spec import Field, text_fields, to_ddl
 from ledgerflow.storage import materialize
@@ -152,9 +152,13 @@ class Walk:
         With `first_scan_only`, scans that repeat an earlier one give nothing.
         """
         finished = self._endings().where(F.col("outcome").isin(*FINISHED)).select("start")
-        starts = self._starts.groupBy("start").agg(F.min("scan_id").alias("scan_id")) if first_scan_only else self._starts
-        pages = self._visits.join(finished, "start", "left_semi").join(starts, "start")
-        bodies = pages.select("scan_id", "page_no", "response_id").join(self._responses, "response_id")
+        starts = (
+            self._starts.groupBy("start").agg(F.min("scan_id").alias("scan_id")) if first_scan_only else self._starts
+        )
+        pages = lookup(self._visits, starts.join(finished, "start", "left_semi"), ["start"])
+        # Many scans may repeat one, and then its pages are spread over the tasks that unpack them.
+        wanted = pages.select("scan_id", "page_no", "response_id").repartition("scan_id", "page_no")
+        bodies = salted_join(wanted, self._responses, ["response_id"])
         items = bodies.select("scan_id", "page_no", F.posexplode(parse_object("body", _PAGE)["results"]))
         record = F.from_json("col", to_ddl(text_fields(names)), STRICT)
         parsed = items.select("scan_id", "page_no", (F.col("pos") + 1).alias("item_no"), record.alias("record"))
@@ -184,7 +188,7 @@ def walk_scans(scans: DataFrame, responses: DataFrame, base_url: str) -> Walk:
     starts = scans.select("scan_id", first_url(base_url).alias("start"))
     answers = Lookup(_answers(responses), ["url"])
     links = answers.table.where("fault IS NULL AND next IS NOT NULL").selectExpr("url AS node", "next")
-    steps = follow_chains(starts.select("start").distinct(), links)
+    steps = follow_chains(starts.select("start").distinct(), Lookup(links, ["node"], answers.n_bytes))
     visits = answers.join(steps.selectExpr("start", "node AS url", "CAST(position AS INT) AS page_no"), "left")
     fault = F.when(F.col("n_throttled").isNull(), "no_response").otherwise(F.col("fault"))
     return Walk(starts, materialize(visits.withColumn("fault", fault)), responses.select("response_id", "body"))

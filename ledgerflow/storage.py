@@ -97,13 +97,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def write_parquet(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
     """Write `rows` to a new folder and return aggregates gathered during the same pass."""
-    if not metrics:
-        rows.write.parquet(path)
-        return {}
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, *named).write.parquet(path)
-    return observation.get
+    if metrics:
+        rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
+    # No reader looks for a `_SUCCESS` file: the path is only handed on once the write is done.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return observation.get if metrics else {}
 
 
 def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

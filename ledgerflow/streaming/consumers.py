@@ -60,8 +60,8 @@ def consume(
         # The two writes share one pass over the topic; only rejected rows need their payload.
         decoded = decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).persist()
         try:
-            rejects.append(decoded.where("reason IS NOT NULL").select(*batch.columns, "reason"), label)
-            table.upsert(decoded.where("reason IS NULL"), label)
+            with rejects.appending(decoded.where("reason IS NOT NULL").select(*batch.columns, "reason"), label):
+                table.upsert(decoded.where("reason IS NULL"), label)
         finally:
             decoded.unpersist()
 

@@ -36,7 +36,9 @@ class FirstDocuments(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         claims = accepted_messages(stream, [*DOCUMENT, "vlrliquido"]).where(has_document())
-        return claims.select("idedocumento", text_or_empty("numparcela").alias("numparcela"), *(f.name for f in self.FIRST))
+        return claims.select(
+            "idedocumento", text_or_empty("numparcela").alias("numparcela"), *(f.name for f in self.FIRST)
+        )
 
     def process(self, batch: DataFrame, label: Label) -> None:
         key = list(self.SEEN.key)
@@ -45,8 +47,12 @@ class FirstDocuments(StreamJob):
         known = self.seen.read(sightings).withColumn("is_known", F.lit(True))
         marked = sightings.join(known, key, "left")
 
-        arrived = marked.select(*DOCUMENT, "first", "n_messages", F.col("is_known").isNull().cast("bigint").alias("n_ids"))
-        stored = self.documents.read(sightings.select(*DOCUMENT).distinct()).select(*DOCUMENT, first, "n_messages", "n_ids")
+        arrived = marked.select(
+            *DOCUMENT, "first", "n_messages", F.col("is_known").isNull().cast("bigint").alias("n_ids")
+        )
+        stored = self.documents.read(sightings.select(*DOCUMENT).distinct()).select(
+            *DOCUMENT, first, "n_messages", "n_ids"
+        )
         merged = arrived.union(stored).groupBy(*DOCUMENT).agg(
             F.min("first").alias("first"), F.sum("n_messages").alias("n_messages"), F.sum("n_ids").alias("n_ids")
         )
@@ -93,7 +99,8 @@ class Corrections(StreamJob):
         # A late message also changes what the one after it is compared with.
         affected = paired.where(F.col("before").isNotNull() & (is_new | (F.col("before.batch") == label.number)))
         changes = ", ".join(
-            f"IF(before.{name} <=> {name}, NULL, named_struct('field', '{name}', 'old_value', before.{name}, 'new_value', {name}))"
+            f"IF(before.{name} <=> {name}, NULL,"
+            f" struct('{name}' AS field, before.{name} AS old_value, {name} AS new_value))"
             for name in SOURCE_FIELDS
         )
         self.log.upsert(affected.withColumn("changes", F.expr(f"array_compact(array({changes}))")), label)

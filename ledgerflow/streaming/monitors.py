@@ -125,7 +125,9 @@ class FrequentSuppliers(StreamJob):
         super().__init__(spark, folder)
         self.share = share
         self.n_counters = int(4 / share)
-        self.summary = Table(spark, f"{folder}/summary", TableSpec((Field("tax_id"), *_counters("n", "n_total", "n_lost"))))
+        self.summary = Table(
+            spark, f"{folder}/summary", TableSpec((Field("tax_id"), *_counters("n", "n_total", "n_lost")))
+        )
         self.summary.create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:

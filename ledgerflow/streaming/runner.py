@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.operators.messages import decode_json
-from ledgerflow.sinks import Label
+from ledgerflow.sinks import KeyedTable, Label, Table
 from ledgerflow.storage import Location
 
 
@@ -60,6 +60,12 @@ class StreamJob(ABC):
         for_each_batch(self.prepare(stream), self.checkpoint, self.process, every, self.output_mode)
         return self.result()
 
+    def compact(self) -> None:
+        """Compact the job's tables, which gain a folder with every batch. Call it between runs."""
+        for table in vars(self).values():
+            if isinstance(table, Table | KeyedTable):
+                table.compact()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose batches `process` receives."""
         return stream

@@ -9,6 +9,7 @@ from ledgerflow.expenses import SOURCE_FIELDS
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.sinks import Label, Table
+from ledgerflow.sinks.tables import Transaction
 from ledgerflow.sources.downloads import DOWNLOAD_ORDER, REMOTE_NAME
 from ledgerflow.sources.snapshots import Snapshots, unreadable_files
 from ledgerflow.spec import Field, TableSpec, text_fields
@@ -50,9 +51,10 @@ class LatestSnapshots(StreamJob):
         return records.select(*REMOTE_NAME, "record_no", "file_id", *SOURCE_FIELDS)
 
     def compact(self) -> None:
+        self.unreadable.compact()
         with self.records.begin() as transaction:
             transaction.overwrite(lookup(transaction.read(), self._standing(transaction), ["file_id"], "left_semi"))
 
-    def _standing(self, transaction) -> DataFrame:
+    def _standing(self, transaction: Transaction) -> DataFrame:
         transaction.declare(self.STANDING, StructType.fromDDL(self._STANDING_COLUMNS))
         return transaction.read(self.STANDING)

@@ -46,7 +46,9 @@ class SpendTotals(StreamJob):
         after = last_per_key(arrived.unionByName(before), ["id"], MESSAGE_ORDER_NAMES)
 
         def entries(claims: DataFrame, sign: int) -> DataFrame:
-            return claims.selectExpr("numano", "sgpartido", f"{sign}L", f"{sign} * vlrliquido", f"{sign} * vlrrestituicao")
+            return claims.selectExpr(
+                "numano", "sgpartido", f"{sign}L", f"{sign} * vlrliquido", f"{sign} * vlrrestituicao"
+            )
 
         ledger = self.totals.read().union(entries(after, 1)).union(entries(before, -1))
         totals = ledger.groupBy("numano", "sgpartido").agg(
@@ -73,7 +75,13 @@ class LimitAlerts(StreamJob):
     _GROUP_FIELDS = (Field("nudeputadoid"), Field("month", "date"))
     CLAIMS = TableSpec((Field("id"), *MESSAGE_ORDER, *_GROUP_FIELDS, Field("amount", MONEY)), key=("id",))
     ALERTS = TableSpec(
-        (*_GROUP_FIELDS, Field("id"), Field("msg_time", "timestamp"), Field("running_total", TOTAL), Field("n_claims", "bigint")),
+        (
+            *_GROUP_FIELDS,
+            Field("id"),
+            Field("msg_time", "timestamp"),
+            Field("running_total", TOTAL),
+            Field("n_claims", "bigint"),
+        ),
         key=GROUP,
     )
 
@@ -111,7 +119,9 @@ class LimitAlerts(StreamJob):
     def _first_excess(self, claims: DataFrame) -> DataFrame:
         sums = {"running_total": F.col("amount"), "n_claims": F.lit(1)}
         running = running_sum(claims, self.GROUP, MESSAGE_ORDER_NAMES, sums)
-        over = running.where(F.col("running_total") > self.limit).withColumn("running_total", F.col("running_total").cast(TOTAL))
+        over = running.where(F.col("running_total") > self.limit).withColumn(
+            "running_total", F.col("running_total").cast(TOTAL)
+        )
         return first_per_key(over.select(*self.ALERTS.names), self.GROUP, ["n_claims"])
 
 
@@ -121,19 +131,25 @@ class UnusualClaims(StreamJob):
     The thresholds are computed from `curated` when the folder is new, and a restart keeps them.
     """
 
-    SPEC = TableSpec((*MESSAGE_ORDER[1:], Field("id"), Field("category"), Field("amount", MONEY), Field("threshold", MONEY)))
+    SPEC = TableSpec(
+        (*MESSAGE_ORDER[1:], Field("id"), Field("category"), Field("amount", MONEY), Field("threshold", MONEY))
+    )
 
     def __init__(self, spark: SparkSession, folder: str, curated: DataFrame, quantile: Fraction = Fraction(99, 100)):
         super().__init__(spark, folder)
         self.flags = Table(spark, f"{folder}/flags", self.SPEC).create()
         amounts = curated.where("vlrliquido > 0").select(F.col("txtdescricao").alias("category"), "vlrliquido")
         thresholds = Table(spark, f"{folder}/thresholds")
-        thresholds.append(exact_quantiles(amounts, ["category"], "vlrliquido", {"threshold": quantile}), Label("thresholds"))
+        thresholds.append(
+            exact_quantiles(amounts, ["category"], "vlrliquido", {"threshold": quantile}), Label("thresholds")
+        )
         self.thresholds = Lookup(thresholds.read(), ["category"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         claims = accepted_messages(stream, ["txtdescricao", "vlrliquido"])
-        return claims.select("msg_partition", "msg_offset", "id", category().alias("category"), parse_money("vlrliquido").alias("amount"))
+        return claims.select(
+            "msg_partition", "msg_offset", "id", category().alias("category"), parse_money("vlrliquido").alias("amount")
+        )
 
     def process(self, batch: DataFrame, label: Label) -> None:
         self.flags.append(self.thresholds.join(batch).where("amount > threshold"), label)

@@ -39,7 +39,9 @@ def money(text: str | None) -> Decimal:
 def time(text: str | None) -> datetime | None:
     if not text:
         return None
-    form = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?(?:Z|[+-]\d\d:\d\d)?)?", text, re.ASCII)
+    form = re.fullmatch(
+        r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?(?:Z|[+-]\d\d:\d\d)?)?", text, re.ASCII
+    )
     if not form:
         raise ValueError(text)
     *parts, fraction = form.groups("0")

@@ -74,7 +74,11 @@ def query_runs(request, datasets) -> Iterator[dict]:
         session, folder = datasets[dataset]
         return QueryRun(folder, all_queries()[name](session, folder).toArrow())
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module and "run" in item.fixturenames]
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and "run" in item.fixturenames
+    ]
     with ThreadPoolExecutor(5) as pool:
         wanted = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
         yield {case: pool.submit(run, *case) for case in wanted}

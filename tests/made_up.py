@@ -222,7 +222,9 @@ def messages(rng: random.Random, n: int = 500) -> list[dict]:
                 "time_type": 0,
                 "msg_key": rng.choice([None, None, b""]),
                 "msg_value": payload(rng),
-                "headers": rng.choice([None, [], [{"key": "b", "value": None}, {"key": None, "value": b"x"}, {"key": "a"}]]),
+                "headers": rng.choice(
+                    [None, [], [{"key": "b", "value": None}, {"key": None, "value": b"x"}, {"key": "a"}]]
+                ),
             }
         )
     rng.shuffle(rows)

@@ -15,7 +15,10 @@ from ledgerflow.sources.downloads import BulkSource
 from tests import made_up
 from tests.fake_site import FakeSite
 
-CLAIMS = [{"idedocumento": str(number), "numano": year, "vlrliquido": "1.5"} for number, year in enumerate(["2022", "2023"], 1)]
+CLAIMS = [
+    {"idedocumento": str(number), "numano": year, "vlrliquido": "1.5"}
+    for number, year in enumerate(["2022", "2023"], 1)
+]
 BLANK = dict.fromkeys(SOURCE_FIELDS, "")
 SNAPSHOT = made_up.gzip_csv(made_up.snapshot([{**BLANK, **claim} for claim in CLAIMS]))
 
@@ -32,7 +35,9 @@ def command(spark, tmp_path):
 
 def test_a_month_is_loaded_once_per_run_id(command, spark, tmp_path):
     for _ in range(2):
-        assert command("monthly-run --run-id 2024-04 --files ~/files --curated ~/c --topic ~/t --raw ~/r --work ~/w") == 0
+        assert command(
+            "monthly-run --run-id 2024-04 --files ~/files --curated ~/c --topic ~/t --raw ~/r --work ~/w"
+        ) == 0
     sinks = Table(spark, f"{tmp_path}/c"), FolderTopic(spark, f"{tmp_path}/t"), KeyedTable(spark, f"{tmp_path}/r", RAW)
     assert [sink.read().count() for sink in sinks] == [2, 2, 2]
 
@@ -50,7 +55,9 @@ def test_records_go_from_a_site_through_a_topic_to_both_tables(command, spark, t
     monkeypatch.setattr(cli, "BulkSource", partial(BulkSource, opener=site))
     assert command("mirror --fetch https://files.example.invalid set/claims --target ~/mirror") == 0
     assert command("publish --files ~/mirror --topic ~/t --work ~/w") == 0
-    assert command("publish --fetch https://files.example.invalid set/claims --format pairs --topic ~/t --work ~/w") == 0
+    assert command(
+        "publish --fetch https://files.example.invalid set/claims --format pairs --topic ~/t --work ~/w"
+    ) == 0
     assert command("replay --export ~/export.parquet --topic ~/t --passes 2") == 0
     assert command("consume --topic ~/t --table ~/r --rejects ~/x --checkpoint ~/k --format any") == 0
     assert command("load-raw --files ~/files --table ~/r --work ~/w") == 0
@@ -59,7 +66,9 @@ def test_records_go_from_a_site_through_a_topic_to_both_tables(command, spark, t
     assert KeyedTable(spark, f"{tmp_path}/r", RAW).read().count() == 4
     assert command("promote --raw ~/r --table ~/c --rejects ~/y") == 0
     assert sorted(row.numano for row in Table(spark, f"{tmp_path}/c", CURATED).read().collect()) == [2022, 2023]
-    assert command("watch dead-letters --topic ~/t --folder ~/d") == command("watch totals --topic ~/t --folder ~/s") == 0
+    assert command("watch dead-letters --topic ~/t --folder ~/d") == command(
+        "watch totals --topic ~/t --folder ~/s"
+    ) == 0
     assert Table(spark, f"{tmp_path}/s/totals").read().count() == 2
 
 
@@ -69,7 +78,9 @@ def test_the_api_is_asked_once_per_run_id(command, spark, tmp_path, monkeypatch)
     scans = [{"scan_id": 1, "dataset": "set", "table_name": "table"}]
     pq.write_table(made_up.arrow_table("api_scans", scans), tmp_path / "scans.parquet")
     for _ in range(2):
-        assert command(f"load-api --scans ~/scans.parquet --api-url {RECORDED_API} --table ~/c --work ~/w --run-id 1") == 0
+        assert command(
+            f"load-api --scans ~/scans.parquet --api-url {RECORDED_API} --table ~/c --work ~/w --run-id 1"
+        ) == 0
     assert Table(spark, f"{tmp_path}/c").read().count() == 2 and len(site.requests()) == 1
 
 

@@ -75,15 +75,21 @@ def test_frequent_suppliers_are_found(run):
 
 @on("audit_sample")
 def test_the_sample_is_complete_weighted_and_unbiased(run):
-    strata, draws = grouped(table_rows(run.folder, "curated_expenses"), "numano", "sguf"), grouped(run.rows, "numano", "sguf")
+    strata, draws = (
+        grouped(table_rows(run.folder, "curated_expenses"), "numano", "sguf"), grouped(run.rows, "numano", "sguf")
+    )
     assert set(draws) == set(strata)
     places = []
     for key, stratum in strata.items():
-        amounts, drawn = {row["id"]: row["vlrliquido"] for row in stratum}, sorted(draws[key], key=lambda row: row["id"])
+        amounts, drawn = (
+            {row["id"]: row["vlrliquido"] for row in stratum}, sorted(draws[key], key=lambda row: row["id"])
+        )
         assert [row["draw_no"] for row in drawn] == list(range(1, min(len(stratum), 25) + 1))
         assert len({row["id"] for row in drawn}) == len(drawn)
         for row in drawn:
-            assert (row["vlrliquido"], row["stratum_size"], row["weight"]) == (amounts[row["id"]], len(stratum), len(stratum) / len(drawn))
+            assert (row["vlrliquido"], row["stratum_size"], row["weight"]) == (
+                amounts[row["id"]], len(stratum), len(stratum) / len(drawn)
+            )
             places.append((sorted(amounts).index(row["id"]) + 0.5) / len(stratum))
     assert not places or abs(mean(places) - 0.5) < 4 / (12 * len(places)) ** 0.5
 
@@ -97,7 +103,9 @@ def test_scores_solve_the_rank_equations(run):
     for edge in edges:
         weights[place["member", edge["member"]], place["supplier", edge["tax_id"]]] = edge["paid"]
     weights += weights.T
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15) / len(nodes))
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15) / len(nodes)
+    )
     assert sorted((row["kind"], row["node"]) for row in run.rows) == nodes
     for row in run.rows:
         index = place[row["kind"], row["node"]]
@@ -110,14 +118,18 @@ def test_scores_solve_the_rank_equations(run):
 def test_every_member_and_supplier_is_placed_once(run):
     edges = select(run, "SELECT member, tax_id FROM claims WHERE member IS NOT NULL AND tax_id IS NOT NULL")
     claims = Counter((True, edge["member"]) for edge in edges) + Counter((False, edge["tax_id"]) for edge in edges)
-    assert sorted(((row["kind"] == "member", row["node"]), row["n_claims"]) for row in run.rows) == sorted(claims.items())
+    assert sorted(
+        ((row["kind"] == "member", row["node"]), row["n_claims"]) for row in run.rows
+    ) == sorted(claims.items())
     for (community_id,), rows in grouped(run.rows, "community_id").items():
         members = [row["node"] for row in rows if row["kind"] == "member"]
         if community_id is None:
             assert {row["kind"] for row in rows} == {"national_supplier"}
         else:
             assert community_id == min(members)
-            assert {(row["community_members"], row["community_suppliers"]) for row in rows} == {(len(members), len(rows) - len(members))}
+            assert {(row["community_members"], row["community_suppliers"]) for row in rows} == {
+                (len(members), len(rows) - len(members))
+            }
 
 
 @on("member_communities", ["sample"])
@@ -132,9 +144,14 @@ def test_communities_hold_far_more_claims_than_chance_would(run):
 
 @on("predict_category")
 def test_every_claim_outside_training_gets_a_known_category(run):
-    claims = select(run, "SELECT row_no, category, coalesce(category <> '' AND year BETWEEN 1 AND 2022, false) AS trains FROM claims")
+    claims = select(
+        run,
+        "SELECT row_no, category, coalesce(category <> '' AND year BETWEEN 1 AND 2022, false) AS trains FROM claims",
+    )
     labels = {claim["category"] for claim in claims if claim["trains"]}
-    expected = [{"row_no": claim["row_no"], "actual": claim["category"] or None} for claim in claims if not claim["trains"]]
+    expected = [
+        {"row_no": claim["row_no"], "actual": claim["category"] or None} for claim in claims if not claim["trains"]
+    ]
     assert_same_rows([{"row_no": row["row_no"], "actual": row["actual"]} for row in run.rows], expected)
     assert all(row["predicted"] in labels and 0 <= row["confidence"] <= 1 for row in run.rows)
 
@@ -149,7 +166,11 @@ def test_categories_of_later_claims_are_mostly_right(run):
 
 @on("predict_disallowance")
 def test_every_later_claim_gets_a_probability(run):
-    later = select(run, "SELECT row_no, disallowed > 0 AS disallowed FROM claims WHERE year(month) >= 2023 AND gross > 0 AND claims.disallowed IS NOT NULL")
+    later = select(
+        run,
+        """SELECT row_no, disallowed > 0 AS disallowed FROM claims
+           WHERE year(month) >= 2023 AND gross > 0 AND claims.disallowed IS NOT NULL""",
+    )
     assert_same_rows([{"row_no": row["row_no"], "disallowed": row["disallowed"]} for row in run.rows], later)
     assert all(0 <= row["probability"] <= 1 for row in run.rows)
 
@@ -190,12 +211,21 @@ def test_the_forecast_beats_last_years_figures(run):
 
 @on("cluster_member_profiles")
 def test_members_sit_with_their_nearest_centre(run, dataset):
-    members = grouped(select(run, "SELECT * FROM positive_amounts WHERE nucarteiraparlamentar <> 0"), "nucarteiraparlamentar")
-    assert sorted((row["nucarteiraparlamentar"], row["n_expenses"]) for row in run.rows) == sorted((card, len(rows)) for (card,), rows in members.items())
+    members = grouped(
+        select(run, "SELECT * FROM positive_amounts WHERE nucarteiraparlamentar <> 0"), "nucarteiraparlamentar"
+    )
+    assert sorted((row["nucarteiraparlamentar"], row["n_expenses"]) for row in run.rows) == sorted(
+        (card, len(rows)) for (card,), rows in members.items()
+    )
     if not members:
         return
     categories = sorted({row["txtdescricao"] for rows in members.values() for row in rows})
-    profiles = np.array([[mean(e["txtdescricao"] == c for e in members[row["nucarteiraparlamentar"],]) for c in categories] for row in run.rows])
+    profiles = np.array(
+        [
+            [mean(e["txtdescricao"] == c for e in members[row["nucarteiraparlamentar"],]) for c in categories]
+            for row in run.rows
+        ]
+    )
     clusters = np.array([row["cluster_no"] for row in run.rows])
     assert set(clusters) == set(range(5))
     centres = np.array([profiles[clusters == number].mean(axis=0) for number in range(5)])
@@ -209,7 +239,9 @@ def test_members_sit_with_their_nearest_centre(run, dataset):
 
 @on("score_claim_anomalies")
 def test_all_claims_are_ranked_by_score(run):
-    assert sorted(row["row_no"] for row in run.rows) == sorted(row["row_no"] for row in table_rows(run.folder, "expense_rows"))
+    assert sorted(row["row_no"] for row in run.rows) == sorted(
+        row["row_no"] for row in table_rows(run.folder, "expense_rows")
+    )
     ordered = sorted(run.rows, key=lambda row: (-row["score"], row["row_no"]))
     assert [row["rank"] for row in ordered] == list(range(1, len(ordered) + 1))
     for row in run.rows:

@@ -61,7 +61,9 @@ def test_pairs_start_only_at_known_names(spark):
     ]
     decoded = rows_of(messages.decode_pairs(payloads(spark, values), NAMES).drop("msg_value"))
     assert [row["reason"] for row in decoded] == [None, "ambiguous", "malformed", "malformed", "malformed"]
-    assert decoded[0] == {"reason": None, "id": "a,b", "sguf": None, "txtdescricao": None, "txttrecho": "x,y:z,\nid:1, sguf:no"}
+    assert decoded[0] == {
+        "reason": None, "id": "a,b", "sguf": None, "txtdescricao": None, "txttrecho": "x,y:z,\nid:1, sguf:no"
+    }
     assert all(row[name] is None for row in decoded[1:] for name in NAMES)
 
 
@@ -87,11 +89,19 @@ def test_damaged_json_is_accepted_exactly_when_python_reads_it(spark, values, cu
     whole = '{"id": "a"}'
     texts = [whole[:cut] + damage + whole[cut:] for damage in values]
     decoded = rows_of(messages.decode_json(payloads(spark, texts), NAMES))
-    assert [(text, row["reason"] is None) for text, row in zip(texts, decoded)] == [(text, is_accepted(text)) for text in texts]
+    assert [(text, row["reason"] is None) for text, row in zip(texts, decoded)] == [
+        (text, is_accepted(text)) for text in texts
+    ]
 
 
 def test_typed_values_survive_json_in_any_zone(harsh_spark):
-    fields = [Field("id", "bigint"), Field("at", "timestamp"), Field("day", "date"), Field("blob", "binary"), Field("ok", "boolean")]
+    fields = [
+        Field("id", "bigint"),
+        Field("at", "timestamp"),
+        Field("day", "date"),
+        Field("blob", "binary"),
+        Field("ok", "boolean"),
+    ]
     # In São Paulo the clocks showed 23:30 twice that night.
     values = [(1, datetime(2019, 2, 17, hour, 30, tzinfo=UTC), date(1999, 1, 2), b"\x00\xff", True) for hour in (1, 2)]
     rows = harsh_spark.createDataFrame([*values, (2, None, None, b"", None)], to_ddl(fields))
@@ -103,7 +113,9 @@ def test_typed_values_survive_json_in_any_zone(harsh_spark):
 
 def test_ids_depend_on_secret_and_row_but_not_on_partitioning(spark):
     def ids(secret, partitions):
-        return dict(spark.range(2000).repartition(partitions).select("id", random_uuid(secret, "id", F.lit(1))).collect())
+        return dict(
+            spark.range(2000).repartition(partitions).select("id", random_uuid(secret, "id", F.lit(1))).collect()
+        )
 
     first, other = ids("one", 1), ids("two", 1)
     assert first == ids("one", 7)

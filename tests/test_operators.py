@@ -14,7 +14,7 @@ from ledgerflow.operators.chains import follow_chains
 from ledgerflow.operators.columns import conform, derive
 from ledgerflow.operators.communities import propagate_communities
 from ledgerflow.operators.graphs import connected_components
-from ledgerflow.operators.joins import lookup, salted_join
+from ledgerflow.operators.joins import Lookup, lookup, salted_join
 from ledgerflow.operators.keys import allot_ranges, last_per_key, number_rows
 from ledgerflow.operators.ordered import SLICE, integer_block, previous_max, running_sum, slice_by_range
 from ledgerflow.operators.quantiles import exact_quantiles
@@ -29,7 +29,9 @@ def skewed():
     """Rows of `group`, unique `place` and `value`; one group has half of them and one is null."""
     rng = random.Random(3)
     places = rng.sample(range(-400_000, 400_000), 600)
-    return [(rng.choice(["hot"] * 4 + ["a", "b", "c", None]), place, rng.choice([None, *range(-5, 20)])) for place in places]
+    return [
+        (rng.choice(["hot"] * 4 + ["a", "b", "c", None]), place, rng.choice([None, *range(-5, 20)])) for place in places
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -60,17 +62,23 @@ def test_a_hot_group_is_cut_into_several_slices(skewed_rows):
 
 def test_rows_are_numbered_without_gaps_in_the_given_order(skewed, skewed_rows):
     numbered = number_rows(skewed_rows, [F.desc("place")], after=1 << 40).select("place", "id").collect()
-    assert dict(numbered) == {place: n for n, place in enumerate(sorted((p for _, p, _ in skewed), reverse=True), (1 << 40) + 1)}
+    assert dict(numbered) == {
+        place: n for n, place in enumerate(sorted((p for _, p, _ in skewed), reverse=True), (1 << 40) + 1)
+    }
 
 
 def test_batches_get_adjoining_ranges(harsh_spark):
     sizes = {batch: batch % 4 for batch in range(50)}
-    ranges = allot_ranges(harsh_spark.createDataFrame(list(sizes.items()), "batch int, n bigint"), ["batch"], "n", "before", 7)
+    ranges = allot_ranges(
+        harsh_spark.createDataFrame(list(sizes.items()), "batch int, n bigint"), ["batch"], "n", "before", 7
+    )
     assert dict(ranges.select("batch", "before").collect()) == {b: 7 + sum(sizes[e] for e in range(b)) for b in sizes}
 
 
 def test_the_last_row_per_key_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([("a", None, "old"), ("a", 1, None), ("b", None, "only")], "key string, turn int, text string")
+    rows = spark.createDataFrame(
+        [("a", None, "old"), ("a", 1, None), ("b", None, "only")], "key string, turn int, text string"
+    )
     assert sorted(map(tuple, last_per_key(rows, ["key"], ["turn"]).collect())) == [("a", 1, None), ("b", None, "only")]
 
 
@@ -94,19 +102,27 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, harsh_spark):
 
 def test_quantiles_are_values_at_exact_positions(harsh_spark):
     rng = random.Random(4)
-    groups = {n: sorted(Decimal(rng.choice([500, rng.randrange(10**7)])) / 100 for _ in range(n)) for n in (1, 2, 4, 5, 100, 101)}
-    rows = harsh_spark.createDataFrame([(n, a) for n, amounts in groups.items() for a in amounts], "size int, amount decimal(8,2)")
+    groups = {
+        n: sorted(Decimal(rng.choice([500, rng.randrange(10**7)])) / 100 for _ in range(n))
+        for n in (1, 2, 4, 5, 100, 101)
+    }
+    rows = harsh_spark.createDataFrame(
+        [(n, a) for n, amounts in groups.items() for a in amounts], "size int, amount decimal(8,2)"
+    )
     fractions = {"low": Fraction(1, 4), "high": Fraction(99, 100)}
     for row in exact_quantiles(rows, ["size"], "amount", fractions).collect():
-        assert [row[name] for name in fractions] == [groups[row["size"]][-(-row["size"] * p // 1) - 1] for p in fractions.values()]
+        assert [row[name] for name in fractions] == [
+            groups[row["size"]][-(-row["size"] * p // 1) - 1] for p in fractions.values()
+        ]
 
 
-def test_chains_end_at_their_last_node_or_before_a_repeat(spark):
+@pytest.mark.parametrize("session", ["spark", "harsh_spark"])
+def test_chains_end_at_their_last_node_or_before_a_repeat(request, session):
     links = {node: node + 1 for node in range(300)} | {300: 120, 400: 400, 500: 501, 600: 290}
     starts = [0, 250, 400, 500, 600, 700]
-    found = follow_chains(
-        spark.createDataFrame([(start,) for start in starts], "start int"), spark.createDataFrame(list(links.items()), "node int, next int")
-    )
+    session = request.getfixturevalue(session)
+    table = Lookup(session.createDataFrame(list(links.items()), "node int, next int"), ["node"])
+    found = follow_chains(session.createDataFrame([(start,) for start in starts], "start int"), table)
     expected = []
     for start in starts:
         chain = [start]
@@ -132,7 +148,9 @@ def test_planted_communities_are_found(spark):
         for _ in range(60):
             circle = member // 15 if rng.random() < 0.85 else rng.randrange(4)
             edges[f"m{member}", f"s{circle}-{rng.randrange(40)}"] += 1
-    found = propagate_communities(spark.createDataFrame([(*ends, n) for ends, n in edges.items()], "left string, right string, weight bigint"))
+    found = propagate_communities(
+        spark.createDataFrame([(*ends, n) for ends, n in edges.items()], "left string, right string, weight bigint")
+    )
     circles = defaultdict(set)
     for member, community in found.collect():
         circles[community].add(int(member[1:]))
@@ -146,17 +164,26 @@ def test_all_pairs_one_edit_apart_are_found_once(spark):
             return sum(x != y for x, y in zip(a, b)) == 1
         return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
 
-    names = ["".join(letters) for n in range(1, 6) for letters in itertools.product("AB", repeat=n)] + ["A" * 3000, "A" * 2999 + "B"]
+    names = [
+        "".join(letters) for n in range(1, 6) for letters in itertools.product("AB", repeat=n)
+    ] + ["A" * 3000, "A" * 2999 + "B"]
     pairs = similarity.one_edit_pairs(spark.createDataFrame([(name,) for name in names], "name string"))
-    assert sorted(map(tuple, pairs.select("a.name", "b.name").collect())) == [p for p in itertools.combinations(sorted(names), 2) if one_apart(*p)]
+    assert sorted(map(tuple, pairs.select("a.name", "b.name").collect())) == [
+        p for p in itertools.combinations(sorted(names), 2) if one_apart(*p)
+    ]
 
 
 @pytest.mark.parametrize(("min_shared", "min_similarity"), [(10, Fraction(3, 20)), (1, Fraction(1, 2))])
 def test_all_overlapping_sets_are_found_once(harsh_spark, monkeypatch, min_shared, min_similarity):
     monkeypatch.setattr(similarity, "OWNERS_PER_TASK", 7)
     rng = random.Random(6)
-    sets = {owner: set(rng.sample(range(12), 9)) | set(rng.sample(range(200), rng.choice([0, 3, 30, 120]))) for owner in range(70)}
-    rows = harsh_spark.createDataFrame([(owner, item) for owner, items in sets.items() for item in items], "owner int, item int")
+    sets = {
+        owner: set(rng.sample(range(12), 9)) | set(rng.sample(range(200), rng.choice([0, 3, 30, 120])))
+        for owner in range(70)
+    }
+    rows = harsh_spark.createDataFrame(
+        [(owner, item) for owner, items in sets.items() for item in items], "owner int, item int"
+    )
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in itertools.combinations(sets.items(), 2)

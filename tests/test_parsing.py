@@ -59,7 +59,9 @@ def test_named_cases(request, session, field):
 
 
 def test_outcomes_tell_why_a_value_is_refused(spark):
-    assert evaluate(spark, ["", "1", "2147483648", "1.0"], outcome("x", INTEGER)) == ["defaulted", "valid", "out_of_range", "malformed"]
+    assert evaluate(spark, ["", "1", "2147483648", "1.0"], outcome("x", INTEGER)) == [
+        "defaulted", "valid", "out_of_range", "malformed"
+    ]
     assert evaluate(spark, ["1e7", "NaN"], outcome("x", MONEY)) == ["out_of_range", "malformed"]
     assert evaluate(spark, [None, "2019-02-30"], outcome("x", TIME)) == ["defaulted", "malformed"]
     assert evaluate(spark, ["AB ", "ABC"], outcome("x", STATE)) == ["valid", "too_long"]

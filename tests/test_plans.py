@@ -44,10 +44,14 @@ def test_every_file_is_reported_with_its_cause(spark, given, snapshots):
     curated.load_snapshots(snapshots, table, report)
     loads = {row["file_id"]: row for row in rows_of(report.read())}
     files = brute_force.files(given)
-    assert {file_id: row["status"] for file_id, row in loads.items()} == {file.file_id: file.load()[0] for file in files}
+    assert {file_id: row["status"] for file_id, row in loads.items()} == {
+        file.file_id: file.load()[0] for file in files
+    }
     reasons = {row["status"]: row["reason"] for row in loads.values()}
     assert reasons["missing_column"] == "vlrrestituicao" and reasons["invalid_value"].startswith("record ")
-    assert sorted(row.id for row in table.read().collect()) == list(range(1, sum(len(file.load()[1]) for file in files) + 1))
+    assert sorted(row.id for row in table.read().collect()) == list(
+        range(1, sum(len(file.load()[1]) for file in files) + 1)
+    )
 
 
 def test_snapshots_load_into_a_database(spark, datasets):
@@ -81,7 +85,9 @@ def test_the_raw_load_keeps_what_it_refuses(spark, snapshots, rejects):
 def test_a_restarted_month_finishes_only_what_is_left(spark, given, tmp_path):
     def destinations():
         return monthly.Destinations(
-            Table(spark, f"{tmp_path}/curated", CURATED), FolderTopic(spark, f"{tmp_path}/topic"), KeyedTable(spark, f"{tmp_path}/raw", RAW)
+            Table(spark, f"{tmp_path}/curated", CURATED),
+            FolderTopic(spark, f"{tmp_path}/topic"),
+            KeyedTable(spark, f"{tmp_path}/raw", RAW),
         )
 
     def fail(*arguments):
@@ -103,7 +109,10 @@ def test_the_quarantine_keeps_the_original_text(spark, given, export, rejects):
     table = tables.new_table(spark, "curated", refresh.CURATED_ROWS)
     refresh.curate(export, table, rejects)
     accepted = {row.row_no for row in table.read().collect()}
-    assert_same_rows(rows_of(rejects.read().drop("reason")), [r for r in table_rows(given, "expense_rows") if r["row_no"] not in accepted])
+    assert_same_rows(
+        rows_of(rejects.read().drop("reason")),
+        [r for r in table_rows(given, "expense_rows") if r["row_no"] not in accepted],
+    )
 
 
 def test_one_invalid_row_refuses_a_whole_append(spark, export):
@@ -124,7 +133,10 @@ def test_merging_the_same_export_again_keeps_every_row(spark, export, rejects):
 
 @pytest.mark.parametrize(
     "job",
-    [lambda export, table, rejects: refresh.replace_years(export, table, rejects, [2023]), lambda _, table, __: cleanup.rewrite_without_copies(table)],
+    [
+        lambda export, table, rejects: refresh.replace_years(export, table, rejects, [2023]),
+        lambda _, table, __: cleanup.rewrite_without_copies(table),
+    ],
     ids=["replace_years", "rewrite_without_copies"],
 )
 def test_a_failed_rewrite_leaves_the_old_rows(spark, given, export, rejects, monkeypatch, job):

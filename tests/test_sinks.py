@@ -67,7 +67,9 @@ def test_a_write_that_fails_in_its_last_partition_leaves_nothing(spark, reopen):
 
 
 def test_only_a_label_makes_a_repeat_harmless(spark, reopen):
-    for first, label in ((1, Label("it's one", 2)), (11, Label("it's one", 2)), (21, Label("it's one", 1)), (31, None), (41, None)):
+    for first, label in (
+        (1, Label("it's one", 2)), (11, Label("it's one", 2)), (21, Label("it's one", 1)), (31, None), (41, None)
+    ):
         reopen().append(numbered(spark, first, first + 1), label)
     assert [number for number, _ in contents(reopen().read())] == [1, 2, 31, 32, 41, 42]
 
@@ -91,7 +93,9 @@ def test_a_database_takes_typed_values_and_drops_rows_staged_twice(harsh_spark):
 
 def test_retired_rows_vanish_but_keep_their_ids_taken(spark, tmp_path):
     numbered(spark, 1, 9).write.parquet(str(tmp_path / "given"))
-    table = Table(spark, str(tmp_path / "table"), NUMBERED).adopt(str(tmp_path / "given")).adopt(str(tmp_path / "given"))
+    table = (
+        Table(spark, str(tmp_path / "table"), NUMBERED).adopt(str(tmp_path / "given")).adopt(str(tmp_path / "given"))
+    )
     before = table.read()
     with table.begin() as transaction:
         transaction.retire("id > 2")
@@ -114,7 +118,7 @@ def test_other_columns_are_refused(spark, tmp_path):
 def test_a_later_write_replaces_the_whole_row(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "space" / "table"), PLAIN).create()
     table.insert(texts(spark, ("a", "first", 9), ("b", "stays", 9)))
-    table.upsert(texts(spark, ("a", None, 2), ("a", "beaten", 1), ("c", "new", 1)), order=["turn"])
+    table.upsert(texts(spark, ("a", None, 2), ("a", "beaten", 1), ("c", "new", 1)), order="turn")
     expected = [("a", None), ("b", "stays"), ("c", "new")]
     assert contents(table.create().read()) == expected
     table.compact()
@@ -161,7 +165,9 @@ def test_kafka_is_read_from_the_start_with_headers(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/claims?kafka.security.protocol=SSL")
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
     assert isinstance(topic, KafkaTopic)
-    assert topic.read_options == {**shared, "subscribe": "claims", "startingOffsets": "earliest", "includeHeaders": "true"}
+    assert topic.read_options == {
+        **shared, "subscribe": "claims", "startingOffsets": "earliest", "includeHeaders": "true"
+    }
     assert topic.write_options == {**shared, "topic": "claims", "kafka.max.block.ms": "5000", "kafka.acks": "all"}
     from_kafka = spark.createDataFrame(
         [(None, b"v", "claims", 1, 2, datetime(2024, 1, 1, tzinfo=UTC), 0, None)],
@@ -175,13 +181,17 @@ def test_cassandra_is_sent_only_rows_that_are_not_outdated(spark, tmp_path, monk
     table = open_keyed_table(spark, "cassandra:store.claims.raw", VERSIONED)
     assert isinstance(table, CassandraTable)
     assert table.create_statements() == [
-        "CREATE NAMESPACE IF NOT EXISTS `store`.`claims` WITH DBPROPERTIES ('class' = 'SimpleStrategy', 'replication_factor' = '1')",
-        "CREATE TABLE IF NOT EXISTS `store`.`claims`.`raw` (`id` string, `text` string, `turn` int) USING cassandra PARTITIONED BY (`id`)",
+        "CREATE NAMESPACE IF NOT EXISTS `store`.`claims`"
+        " WITH DBPROPERTIES ('class' = 'SimpleStrategy', 'replication_factor' = '1')",
+        "CREATE TABLE IF NOT EXISTS `store`.`claims`.`raw` (`id` string, `text` string, `turn` int)"
+        " USING cassandra PARTITIONED BY (`id`)",
     ]
     texts(spark, ("a", "stored", 5), ("b", "stored", 1)).createOrReplaceTempView("stored_claims")
     sent = []
     monkeypatch.setattr(CassandraTable, "insert", lambda self, rows: sent.extend(contents(rows)))
-    CassandraTable(spark, "stored_claims", VERSIONED).upsert(texts(spark, ("a", "late", 4), ("b", "x", 2), ("b", "y", 3), ("c", "z", 0)))
+    CassandraTable(spark, "stored_claims", VERSIONED).upsert(
+        texts(spark, ("a", "late", 4), ("b", "x", 2), ("b", "y", 3), ("c", "z", 0))
+    )
     assert sent == [("b", "y", 3), ("c", "z", 0)]
 
 

@@ -116,7 +116,13 @@ def test_the_newest_readable_download_stands(run):
     readable = sorted((f for f in files(run.folder) if f.header), key=lambda f: (f.download["fetched_at"], f.file_id))
     standing = {(file.download["dataset"], file.download["table_name"]): file for file in readable}
     expected = [
-        {"dataset": dataset, "table_name": name, "record_no": number, "file_id": file.file_id, **file.source_fields(record)}
+        {
+            "dataset": dataset,
+            "table_name": name,
+            "record_no": number,
+            "file_id": file.file_id,
+            **file.source_fields(record),
+        }
         for (dataset, name), file in standing.items()
         for number, record in enumerate(file.records, start=1)
     ]

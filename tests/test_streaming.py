@@ -115,7 +115,13 @@ def test_the_consumer_stores_each_message_and_reject_once(spark, given, tmp_path
     topic, rejects = FolderTopic(spark, str(tmp_path / "topic")), Table(spark, str(tmp_path / "rejects"))
     table = KeyedTable(spark, str(tmp_path / "raw"), RAW).adopt(f"{given}/raw_expenses.parquet")
     rows, checkpoint = table_rows(given, "topic_messages"), str(tmp_path / "checkpoint")
-    run_in_pieces(tmp_path / "topic", "topic_messages", rows, checkpoint, lambda: consumers.consume(topic, table, rejects, checkpoint))
+    run_in_pieces(
+        tmp_path / "topic",
+        "topic_messages",
+        rows,
+        checkpoint,
+        lambda: consumers.consume(topic, table, rejects, checkpoint),
+    )
     assert_same_table(table.read().toArrow(), stated_result(given, "stream_to_raw"))
     sent = {(row["msg_partition"], row["msg_offset"]): row for row in rows}
     letters = stated_result(given, "stream_dead_letters").to_pylist()
@@ -132,11 +138,15 @@ def test_a_new_checkpoint_is_not_mistaken_for_the_old_one(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == ["a", "b"]
 
 
-@pytest.mark.parametrize(("keep", "name"), [(archive.archive_messages, "scan_topic"), (archive.keep_dead_letters, "stream_dead_letters")])
+@pytest.mark.parametrize(
+    ("keep", "name"), [(archive.archive_messages, "scan_topic"), (archive.keep_dead_letters, "stream_dead_letters")]
+)
 def test_archives_hold_each_message_once(spark, given, tmp_path, keep, name):
     topic, folder = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "job")
     rows = table_rows(given, "topic_messages")
-    kept = run_in_pieces(tmp_path / "topic", "topic_messages", rows, f"{folder}/checkpoint", lambda: keep(topic.stream(), folder))
+    kept = run_in_pieces(
+        tmp_path / "topic", "topic_messages", rows, f"{folder}/checkpoint", lambda: keep(topic.stream(), folder)
+    )
     position = ["msg_partition", "msg_offset"]
     assert_same_rows(rows_of(kept.select(*position)), stated_result(given, name).select(position).to_pylist())
     assert any(Path(folder, "messages").glob("msg_day=2024-04-01")) == (name == "scan_topic")
@@ -145,7 +155,9 @@ def test_archives_hold_each_message_once(spark, given, tmp_path, keep, name):
 def test_downloads_may_arrive_in_any_order(spark, given, tmp_path):
     job, source = LatestSnapshots(spark, str(tmp_path / "job")), tmp_path / "arrivals"
     rows = table_rows(given, "snapshot_files")
-    result = run_in_pieces(source, "snapshot_files", rows, job.checkpoint, lambda: job.run(stream_parquet(spark, str(source), DOWNLOADS)))
+    result = run_in_pieces(
+        source, "snapshot_files", rows, job.checkpoint, lambda: job.run(stream_parquet(spark, str(source), DOWNLOADS))
+    )
     at_once = rows_of(streams.stream_snapshot_files(spark, given))
     assert_same_rows(rows_of(result), at_once)
     assert job.unreadable.read().count() == 6
@@ -155,7 +167,14 @@ def test_downloads_may_arrive_in_any_order(spark, given, tmp_path):
 
 def message(offset: int, value: str, minutes: float = 0) -> dict:
     moment = made_up.START + timedelta(minutes=minutes)
-    return {"msg_offset": offset, "msg_partition": 0, "topic": "t", "msg_time": moment, "time_type": 0, "msg_value": value.encode()}
+    return {
+        "msg_offset": offset,
+        "msg_partition": 0,
+        "topic": "t",
+        "msg_time": moment,
+        "time_type": 0,
+        "msg_value": value.encode(),
+    }
 
 
 def test_a_late_credit_takes_an_alert_back(spark, tmp_path):
@@ -174,7 +193,9 @@ def test_the_supplier_summary_stays_small_and_within_its_bounds(spark, tmp_path)
     rows = [message(offset, f'{{"id": "a", "txtcnpjcpf": "{tax_id}"}}') for offset, tax_id in enumerate(suppliers)]
     job = monitors.FrequentSuppliers(spark, str(tmp_path / "job"), Fraction(1, 10))
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    found = run_in_pieces(tmp_path / "topic", "topic_messages", rows, job.checkpoint, lambda: job.run(topic.stream())).collect()
+    found = run_in_pieces(
+        tmp_path / "topic", "topic_messages", rows, job.checkpoint, lambda: job.run(topic.stream())
+    ).collect()
     assert job.summary.read().count() <= job.n_counters + 1
     assert {row.tax_id for row in found} == {"1", "2"}
     assert all(row.n_total == 600 and 0 < suppliers.count(row.tax_id) - row.n_estimate <= 15 for row in found)
