@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.spec import quoted
+from ledgerflow.spec import literal, quoted
 
 
 def conform(rows: DataFrame, names: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
@@ -52,5 +52,5 @@ def struct_of(names: Iterable[str]) -> Column:
 
 def differing_fields(old: str, new: str, names: Iterable[str]) -> Column:
     """The sorted names of the fields in which two struct columns differ; null equals null."""
-    tests = [f"IF({old}.{quoted(name)} <=> {new}.{quoted(name)}, NULL, '{name}')" for name in sorted(names)]
+    tests = [f"IF({old}.{quoted(name)} <=> {new}.{quoted(name)}, NULL, {literal(name)})" for name in sorted(names)]
     return F.expr(f"array_compact(array({', '.join(tests)}))")

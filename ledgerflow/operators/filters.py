@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.spec import quoted
+from ledgerflow.spec import literal, quoted
 from ledgerflow.storage import measure
 
 _EVERY_ROW = -1
@@ -24,7 +24,7 @@ def match_filters(rows: DataFrame, requests: DataFrame, names: Sequence[str], ke
     first field it satisfies for some request, then joined on all of the shape's values. Work thus
     follows the number of shapes and of matches, never requests times rows.
     """
-    known = f"array({', '.join(repr(name) for name in names)})"
+    known = f"array({', '.join(map(literal, names))})"
     condition = f"struct(CAST(array_position({known}, f.field) - 1 AS INT) AS place, f.wanted)"
     conditions = f"array_sort(array_distinct(transform(coalesce(filters, array()), f -> {condition})))"
     satisfiable = "forall(conditions, c -> coalesce(c.place >= 0 AND c.wanted IS NOT NULL, false))"
@@ -43,7 +43,7 @@ def match_filters(rows: DataFrame, requests: DataFrame, names: Sequence[str], ke
     # Columns that no request names are not read.
     values = [quoted(name) if place in seen["places"] else "CAST(NULL AS STRING)" for place, name in enumerate(names)]
     anchors = [
-        f"named_struct('anchor', {place}, 'anchor_value', {values[place] if place != _EVERY_ROW else repr('')})"
+        f"named_struct('anchor', {place}, 'anchor_value', {values[place] if place != _EVERY_ROW else literal('')})"
         for place in seen["anchors"] or [_EVERY_ROW]
     ]
     offered = rows.selectExpr(

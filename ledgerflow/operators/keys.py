@@ -8,12 +8,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ordered import SLICE, slice_by_range
+from ledgerflow.operators.ordered import PLACE, ROW_BITS, place_in_order
 from ledgerflow.spec import quoted
-from ledgerflow.storage import materialize
 
-# `monotonically_increasing_id` keeps the partition above this many bits and the row below.
-ROW_BITS = 33
+_RANGE = f"CAST(shiftright({PLACE}, {ROW_BITS}) AS INT)"
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,7 +28,7 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     # Spark applies the limit in each task before the shuffle (WindowGroupLimit), so a hot key sends
     # one row per task. On wide rows this is a third faster than `max_by`, which packs each row.
     place = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order or [F.lit(0)]))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_rank", place).where("_rank = 1").drop("_rank")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "id", after: int = 0) -> DataFrame:
@@ -39,12 +37,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "id"
     Rows are sorted into ranges, each range is numbered in its own task and then shifted by the
     sizes of the ranges before it. `order` should identify a row.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()))
-    sliced = stored.withColumn(SLICE, F.expr(f"CAST(shiftright(_place, {ROW_BITS}) AS INT)"))
-    within = F.col("_place").bitwiseAND((1 << ROW_BITS) - 1) + 1
-    number = _slice_offsets(sliced, F.lit(1), after) + within
-    return sliced.withColumn(name, number).drop("_place", SLICE)
+    placed = place_in_order(rows, order)
+    within = F.col(PLACE).bitwiseAND((1 << ROW_BITS) - 1) + 1
+    return placed.withColumn(name, _range_offsets(placed, F.lit(1), after) + within).drop(PLACE)
 
 
 def allot_ranges(
@@ -54,14 +49,14 @@ def allot_ranges(
 
     Rows that know their place in a batch can then be numbered by addition, without a sort.
     """
-    sliced = slice_by_range(batches, order)
-    earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = place_in_order(batches, order)
+    earlier = Window.partitionBy(F.expr(_RANGE)).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.sum(size).over(earlier), F.lit(0))
-    return sliced.withColumn(name, _slice_offsets(sliced, F.col(size), after) + within).drop(SLICE)
+    return placed.withColumn(name, _range_offsets(placed, F.col(size), after) + within).drop(PLACE)
 
 
-def _slice_offsets(sliced: DataFrame, size: Column, after: int) -> Column:
-    """`after` plus the sizes of all earlier slices. Collects one number per shuffle partition."""
-    sizes = dict(sliced.groupBy(SLICE).agg(F.sum(size)).collect())
+def _range_offsets(placed: DataFrame, size: Column, after: int) -> Column:
+    """`after` plus the sizes of all earlier ranges. Collects one number per shuffle partition."""
+    sizes = dict(placed.groupBy(F.expr(_RANGE)).agg(F.sum(size)).collect())
     offsets = accumulate((sizes.get(index) or 0 for index in range(max(sizes, default=0))), initial=after)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_RANGE}]")

@@ -16,7 +16,7 @@ from ledgerflow.functions.json import from_text, parse_object, to_text
 from ledgerflow.functions.parsing import as_column
 from ledgerflow.operators.columns import flatten, struct_of, with_costly_column
 from ledgerflow.operators.validation import missing_key_reason
-from ledgerflow.spec import Field, quoted, text_fields
+from ledgerflow.spec import Field, literal, quoted, text_fields
 
 # The `name:value` format: `id:<id>, name:value,name:value`, unescaped, with null written `None`.
 ID_PREFIX = "id:"
@@ -41,7 +41,7 @@ def encode_json(fields: Iterable[Field]) -> Column:
 
 def pairs_of_columns(names: Iterable[str]) -> Column:
     """The `name:value` body of the text columns `names`."""
-    pairs = [f"concat('{name}:', coalesce({quoted(name)}, '{NULL_TEXT}'))" for name in names]
+    pairs = [f"concat({literal(name + ':')}, coalesce({quoted(name)}, '{NULL_TEXT}'))" for name in names]
     return F.expr(f"concat_ws(',', {', '.join(pairs)})")
 
 
@@ -109,6 +109,8 @@ def restore_types(decoded: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
 
 def _read_json(messages: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
+    if taken := set(names) & {*messages.columns, "reason"}:
+        raise ValueError(f"fields can't share a name with the envelope: {sorted(taken)}")
     text = F.col("_text")
     # Raising a syntax error is the slowest thing the parser does, so `name:value` text is kept from it.
     record = parse_object(F.when(~text.startswith(ID_PREFIX), text), text_fields(names))
@@ -128,7 +130,7 @@ def _read_pairs(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     message_id, body = split_pairs(F.when(F.col("_text").startswith(ID_PREFIX), F.col("_text")))
     well_formed = (F.col("_id") != "") & F.col("_body").rlike(f"^(?:{known}):")
     repeats = F.size(F.array_distinct("_names")) < F.size("_names")
-    places = ", ".join(f"array_position(_names, '{name}')" for name in names)
+    places = ", ".join(f"array_position(_names, {literal(name)})" for name in names)
     value = f"IF(i = {list(names).index('id')}, _id, nullif(get(_pieces, CAST(place AS INT)), '{NULL_TEXT}'))"
     steps = {
         "_id": message_id,

@@ -4,9 +4,9 @@ A plain window sends a whole group to one task. Here a group is cut into consecu
 window runs inside each block, and a second one, over one summary row per block, carries the
 earlier blocks forward.
 
-By default the blocks are sampled ranges of the sort order, which suits any distribution. A caller
-that can name bounded blocks itself, such as ranges of a unique integer, passes `block` and saves
-the sampling pass and the stored copy.
+By default the rows are sorted across the cluster and cut into blocks of equal size, which suits any
+distribution. A caller that can name bounded blocks itself, such as ranges of a unique integer,
+passes `block` and saves that sort and its stored copy.
 """
 
 from __future__ import annotations
@@ -19,18 +19,25 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.columns import struct_of
 from ledgerflow.storage import materialize
 
-SLICE = "_slice"
-_BLOCK_BITS = 16
+PLACE = "_place"
+# `monotonically_increasing_id` keeps the partition above this many bits and the row below.
+ROW_BITS = 33
+BLOCK_BITS = 14
+_BLOCK = "_block"
 
 
-def slice_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `SLICE`, the number of the row's range of `order`. Stored, as ranges are sampled."""
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+def place_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `PLACE`, which ascends with `order`: the row's sorted range, and below `ROW_BITS` its place there.
+
+    The result is stored, because the ranges come from a sample and would differ if computed again.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumn(PLACE, F.monotonically_increasing_id()))
 
 
 def integer_block(value: Column) -> Column:
-    """Blocks of at most 65,536 rows for an order by integers that are unique in their group."""
-    return F.shiftright(value.cast("bigint"), _BLOCK_BITS)
+    """Blocks of at most 2^`BLOCK_BITS` rows, for an order by integers that are unique in their group."""
+    return F.shiftright(value.cast("bigint"), BLOCK_BITS)
 
 
 def running_sum(
@@ -74,14 +81,15 @@ def _scan(
     merge: Callable[[Column, Column], Column],
     frame_end: int,
 ) -> DataFrame:
-    blocks = slice_by_range(rows, [*group, *order]) if block is None else rows.withColumn(SLICE, block)
+    if block is None:
+        rows, order, block = place_in_order(rows, [*group, *order]), [PLACE], integer_block(F.col(PLACE))
     # As a struct, a group with null in it still joins with itself.
-    blocks = blocks.withColumn("_group", struct_of(group))
-    place = ["_group", SLICE]
+    blocks = rows.withColumns({"_group": struct_of(group), _BLOCK: block})
+    place = ["_group", _BLOCK]
 
     summaries = blocks.groupBy(*place).agg(*[aggregate(value).alias(name) for name, value in values.items()])
     whole_group = Window.partitionBy("_group")
-    earlier_blocks = whole_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = whole_group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
         *place,
         *[aggregate(name).over(earlier_blocks).alias(f"_carried_{name}") for name in values],
@@ -93,4 +101,4 @@ def _scan(
     merged = local.join(carried, place).withColumns(
         {name: merge(F.col(f"_carried_{name}"), F.col(name)) for name in values}
     )
-    return merged.drop(*place, *[f"_carried_{name}" for name in values])
+    return merged.drop(*place, PLACE, *[f"_carried_{name}" for name in values])

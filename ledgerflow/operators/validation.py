@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import is_empty, parse_field
 from ledgerflow.operators.columns import flatten, with_costly_column
-from ledgerflow.spec import Field, quoted
+from ledgerflow.spec import Field, literal, quoted
 
 
 class Checked(NamedTuple):
@@ -49,7 +49,7 @@ def judge_types(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     fields = list(fields)
     values = [parse_field(quoted(field.name), field).alias(field.name) for field in fields]
     faults = [
-        f"IF(typed.{quoted(name)} IS NULL AND {quoted(name)} != '', '{name}', NULL)"
+        f"IF(typed.{quoted(name)} IS NULL AND {quoted(name)} != '', {literal(name)}, NULL)"
         for name in sorted(field.name for field in fields)
     ]
     typed = with_costly_column(rows, "typed", F.struct(*values))

@@ -22,9 +22,9 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def rewrite_without_copies(table: Table) -> DataFrame:
     """Rewrite a typed table. The old rows stay in place until the new ones are complete."""
     with table.begin() as transaction:
-        kept = materialize(collapse_copies(transaction.read()))
-        transaction.overwrite(kept)
-    return kept
+        kept = collapse_copies(transaction.read())
+        transaction.clear()
+        return transaction.append(kept, notes=["n_copies"]).select(*kept.columns)
 
 
 def delete_copies(table: KeyedTable) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.identifiers import new_secret, random_uuid
 from ledgerflow.operators.validation import require_key
 from ledgerflow.sinks import KeyedSink, Label, Table
-from ledgerflow.sources.snapshots import AnySnapshots, Snapshots, unreadable_files
-from ledgerflow.storage import materialize
+from ledgerflow.sources.snapshots import AnySnapshots, unreadable_files
 
 
 def load_snapshots(
@@ -20,15 +19,12 @@ def load_snapshots(
     Unreadable files and records with more fields than their header go to `rejects`. A run that may
     be restarted passes the same `secret` again, and its records get the same ids.
     """
-    if table.create().has(label):
-        return
+    table.create()
     records = snapshots.records([name for name in table.spec.names if name != "id"])
-    if isinstance(snapshots, Snapshots):
-        records = materialize(records)
     too_long = records.where("shape = 'long'").drop("shape").withColumn("reason", F.lit("too_many_fields"))
-    rejects.append(too_long.unionByName(unreadable_files(snapshots), allowMissingColumns=True), label)
     new_id = random_uuid(secret or new_secret(), "file_id", "record_no")
-    table.insert(records.where("shape != 'long'").withColumn("id", new_id), label)
+    with rejects.appending(too_long.unionByName(unreadable_files(snapshots), allowMissingColumns=True), label):
+        table.insert(records.where("shape != 'long'").withColumn("id", new_id), label)
 
 
 def upsert_rows(

@@ -42,11 +42,9 @@ class CsvExport:
             *[format_field(quoted(field.name), field).alias(field.name) for field in self.fields],
         )
         draft = self.location / f"_draft-{uuid.uuid4().hex}"
-        # Rebalancing gives few, well-sized files per folder and still splits a dominant folder.
-        writer = text.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN)
-        writer.options(
-            **CSV_DIALECT, emptyValue="", compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE
-        ).csv(draft.uri)
+        # No shuffle by folder: one year may hold a third of the rows.
+        options = {**CSV_DIALECT, "emptyValue": "", "compression": "gzip", "maxRecordsPerFile": RECORDS_PER_FILE}
+        text.write.partitionBy(FOLDER_COLUMN).options(**options).csv(draft.uri)
         target = self._folder(self._last_number() + 1)
         draft.rename_to(target)
         return target.uri

@@ -16,7 +16,7 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -204,14 +204,19 @@ class Transaction:
         ]
         return reduce(lambda a, b: a.union(b), scans) if scans else reader.parquet()
 
-    def append(self, rows: DataFrame, part: str = ROWS, forbid: Column | None = None) -> DataFrame:
-        """Add rows and return them as stored. Fails if `forbid` isn't null for one of them."""
+    def append(
+        self, rows: DataFrame, part: str = ROWS, forbid: Column | None = None, notes: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows and return them as stored. Fails if `forbid` isn't null for one of them.
+
+        The columns `notes` are stored and returned too, but readers of the table don't see them.
+        """
         if part == ROWS and self._table.spec:
             self.declare(ROWS, self._table._declared_schema())
         self.declare(part, rows.schema)
         schema = self.schema(part)
-        rows = rows.selectExpr(*map(quoted, schema.names))
-        if _types(rows.schema) != _types(schema):
+        rows = rows.selectExpr(*map(quoted, [*schema.names, *notes]))
+        if _types(rows.schema)[: len(schema)] != _types(schema):
             raise TypeError(f"expected {schema.simpleString()}, got {rows.schema.simpleString()}")
 
         metrics = {"n_rows": F.count("*"), **self._identity_metric(part)}
@@ -223,13 +228,13 @@ class Transaction:
             raise ValueError(f"{self._table.location.uri} refuses the rows: {seen['fault']}")
         if seen["n_rows"]:
             self._list(part, path, seen)
-        return rows.sparkSession.read.schema(schema).parquet(self._uri(path))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._uri(path))
 
     def overwrite(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         self.clear(part)
         return self.append(rows, part)
 
-    def clear(self, part: str) -> None:
+    def clear(self, part: str = ROWS) -> None:
         self.state.folders[part] = []
 
     def retire(self, condition: str) -> None:

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators.keys import ROW_BITS
+from ledgerflow.operators.ordered import ROW_BITS
 from ledgerflow.sinks.tables import Label
+from ledgerflow.spec import literal
 from ledgerflow.storage import Location, folder_name
 
 ENVELOPE = (
@@ -82,7 +83,7 @@ class FolderTopic:
         messages = payloads.selectExpr("msg_value", "monotonically_increasing_id() AS place").selectExpr(
             f"place & {(1 << ROW_BITS) - 1}L AS msg_offset",
             f"{first_partition}L + shiftright(place, {ROW_BITS}) AS msg_partition",
-            f"{self.name!r} AS topic",
+            f"{literal(self.name)} AS topic",
             "current_timestamp() AS msg_time",
             "0 AS time_type",
             "CAST(NULL AS BINARY) AS msg_key",
@@ -97,8 +98,6 @@ class FolderTopic:
         return self.spark.read.schema(ENVELOPE).options(**self._options).parquet(self.location.uri)
 
     def stream(self) -> DataFrame:
-        if not self.location.exists():
-            self.location.make_folder()
         return stream_parquet(self.spark, self.location.uri, ENVELOPE, **self._options)
 
 

@@ -77,7 +77,7 @@ def mirror_latest(downloads: DataFrame, folder: str, source: BulkSource | None =
     """Keep the newest download of each remote table as `<dataset>/<table_name>.csv.gz`.
 
     Returns the manifest of those files and of the failed downloads, which replace nothing.
-    `n_downloads` counts the candidates for a name. Older downloads are neither shuffled nor written.
+    `n_downloads` counts the candidates for a name. Older downloads are never written.
     """
     has_content = F.col("content").isNotNull() if source is None else F.lit(True)
     newest = (

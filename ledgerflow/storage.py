@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Location:
@@ -81,7 +85,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         root.make_folder()
         root._fs.deleteOnExit(root._path)
         _scratch_roots[application] = root.uri
-    return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_scope.get() or _scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a stream must after each batch."""
+    folder = Location(spark, scratch_path(spark, "scope"))
+    token = _scratch_scope.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        folder._fs.delete(folder._path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

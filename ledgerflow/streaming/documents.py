@@ -90,8 +90,9 @@ class Corrections(StreamJob):
             return
         history = self.history.read()
         is_new = F.col("batch") == label.number
-        touched = history.select("id").join(history.where(is_new).select("id").distinct(), "id", "left_semi")
-        resent = touched.groupBy("id").count().where("count > 1").select("id")
+        # Spark applies the join below the count when the batch's ids are few enough to broadcast.
+        counts = history.groupBy("id").count().where("count > 1")
+        resent = counts.join(history.where(is_new).select("id").distinct(), "id", "left_semi").select("id")
         version = struct_of([*MESSAGE_ORDER_NAMES, "batch", *SOURCE_FIELDS])
         messages = lookup(history, resent, ["id"], "left_semi")
         paired = previous_max(messages, ["id"], MESSAGE_ORDER_NAMES, {"before": version})

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.operators.messages import decode_json
 from ledgerflow.sinks import KeyedTable, Label, Table
-from ledgerflow.storage import Location
+from ledgerflow.storage import Location, scratch_scope
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
@@ -35,7 +35,8 @@ def for_each_batch(
     metadata = Location(stream.sparkSession, checkpoint) / "metadata"
 
     def labelled(batch: DataFrame, number: int) -> None:
-        process(batch, Label(f"stream {json.loads(metadata.read_text())['id']}", number))
+        with scratch_scope(batch.sparkSession):
+            process(batch, Label(f"stream {json.loads(metadata.read_text())['id']}", number))
 
     run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(labelled), checkpoint, every)
 

@@ -16,7 +16,7 @@ from ledgerflow.operators.communities import propagate_communities
 from ledgerflow.operators.graphs import connected_components
 from ledgerflow.operators.joins import Lookup, lookup, salted_join
 from ledgerflow.operators.keys import allot_ranges, last_per_key, number_rows
-from ledgerflow.operators.ordered import SLICE, integer_block, previous_max, running_sum, slice_by_range
+from ledgerflow.operators.ordered import PLACE, integer_block, place_in_order, previous_max, running_sum
 from ledgerflow.operators.quantiles import exact_quantiles
 
 
@@ -56,8 +56,9 @@ def test_running_aggregates_carry_across_blocks(skewed, skewed_rows, own_blocks)
         assert row.top == max(earlier_values(skewed, row.group, row.place), default=None)
 
 
-def test_a_hot_group_is_cut_into_several_slices(skewed_rows):
-    assert slice_by_range(skewed_rows, ["group", "place"]).where("group = 'hot'").select(SLICE).distinct().count() > 1
+def test_a_hot_group_is_cut_into_several_blocks(skewed_rows):
+    placed = place_in_order(skewed_rows, ["group", "place"]).where("group = 'hot'")
+    assert placed.select(integer_block(F.col(PLACE))).distinct().count() > 1
 
 
 def test_rows_are_numbered_without_gaps_in_the_given_order(skewed, skewed_rows):

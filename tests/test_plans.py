@@ -142,8 +142,8 @@ def test_merging_the_same_export_again_keeps_every_row(spark, export, rejects):
 def test_a_failed_rewrite_leaves_the_old_rows(spark, given, export, rejects, monkeypatch, job):
     table, append = tables.stored_curated(spark, given), Transaction.append
 
-    def append_then_fail(transaction, rows, *arguments):
-        stored = append(transaction, rows, *arguments)
+    def append_then_fail(transaction, rows, *arguments, **options):
+        stored = append(transaction, rows, *arguments, **options)
         if "reason" not in rows.columns:
             raise OSError("away")
         return stored
