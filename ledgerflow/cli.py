@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS
 from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
+from ledgerflow.plans.runs import Run
 from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
-from ledgerflow.sinks import AppendSink, KeyedTable, Label, Table, open_keyed_table, open_table, open_topic
+from ledgerflow.sinks import AppendSink, KeyedTable, Table, open_keyed_table, open_table, open_topic
 from ledgerflow.sinks.exports import CsvExport
-from ledgerflow.sources.api import RETRY_WAIT_SECONDS, ApiClient, fetch_responses, walk_scans
+from ledgerflow.sources.api import RETRY_WAIT_SECONDS, ApiClient, fetch_responses
 from ledgerflow.sources.downloads import BulkSource, mirror_latest, requested
 from ledgerflow.sources.http import USER_AGENT
+from ledgerflow.sources.pages import walk_scans
 from ledgerflow.sources.snapshots import Snapshots
-from ledgerflow.spec import TableSpec
-from ledgerflow.storage import folder_name
 from ledgerflow.streaming import archive, consumers, documents, monitors, spending
 
 API_TOKEN_VARIABLE = "LEDGERFLOW_API_TOKEN"
@@ -65,26 +65,21 @@ def monthly_run(spark: SparkSession, arguments: Arguments) -> int:
         open_topic(spark, arguments.topic),
         open_keyed_table(spark, arguments.raw, RAW),
     )
-    ledger = monthly.run_month(
-        spark, arguments.run_id, partial(_snapshots, spark, arguments), destinations, arguments.work
-    )
+    ledger = monthly.run_month(_run(spark, arguments), partial(_land, spark, arguments), destinations)
     return _report(ledger.where(ledger.curated_status != curated.LOADED))
 
 
 def load_curated(spark: SparkSession, arguments: Arguments) -> int:
     """Append snapshots to the typed table, each file all or nothing."""
-    report = _run_table(spark, arguments, "loads")
-    table = _typed_table(spark, arguments.table)
-    if not table.create().has(_label(arguments)):
-        curated.load_snapshots(_snapshots(spark, arguments), table, report, _label(arguments))
-    loads = report.read()
+    run, table = _run(spark, arguments), _typed_table(spark, arguments.table)
+    run.step("load", lambda: curated.load_snapshots(_snapshots(run, arguments), table, run.table("loads"), run.label))
+    loads = run.table("loads").read()
     return _report(loads.where(loads.status != curated.LOADED))
 
 
 def load_new(spark: SparkSession, arguments: Arguments) -> int:
     """Append the snapshots whose content the typed table doesn't have yet."""
-    table = Table(spark, arguments.table, CURATED)
-    snapshots = _snapshots(spark, arguments)
+    snapshots, table = _snapshots(_run(spark, arguments), arguments), Table(spark, arguments.table, CURATED)
     curated.load_new_snapshots(snapshots, table)
     loads = table.read(curated.LOADS).join(snapshots.files, ["file_id", "uri"], "left_semi")
     return _report(loads.where(~loads.status.isin(curated.LOADED, curated.REPEAT)))
@@ -92,21 +87,18 @@ def load_new(spark: SparkSession, arguments: Arguments) -> int:
 
 def load_raw(spark: SparkSession, arguments: Arguments) -> int:
     """Store the records of snapshots as text in the raw table, each under a new id."""
-    snapshots, table = _snapshots(spark, arguments), open_keyed_table(spark, arguments.table, RAW)
-    raw.load_snapshots(snapshots, table, _run_table(spark, arguments, "rejects"), _label(arguments))
-    return _report(snapshots.files.where("error IS NOT NULL"))
+    run, table = _run(spark, arguments), open_keyed_table(spark, arguments.table, RAW)
+    rejects = run.table("rejects")
+    run.step("load", lambda: raw.load_snapshots(_snapshots(run, arguments), table, rejects, run.label, run.secret))
+    return _report(rejects.read().where("record_no IS NULL").select("file_id", "uri", "reason"))
 
 
 def publish(spark: SparkSession, arguments: Arguments) -> int:
     """Publish the records of snapshots to a topic."""
-    snapshots, topic = _snapshots(spark, arguments), open_topic(spark, arguments.topic)
-    if arguments.format == "json":
-        publishing.publish_json(
-            snapshots.records(SOURCE_FIELDS), topic, SOURCE_FIELDS, ["file_id", "record_no"], _label(arguments)
-        )
-    else:
-        publishing.publish_snapshots(snapshots, topic, _run_table(spark, arguments, "rejects"), _label(arguments))
-    return _report(snapshots.files.where("error IS NOT NULL"))
+    run, topic = _run(spark, arguments), open_topic(spark, arguments.topic)
+    send = publishing.publish_snapshots_as_json if arguments.format == "json" else publishing.publish_snapshots
+    run.step("send", lambda: send(_snapshots(run, arguments), topic, run.table("rejects"), run.label, run.secret))
+    return _report(run.table("rejects").read())
 
 
 def mirror(spark: SparkSession, arguments: Arguments) -> int:
@@ -120,12 +112,17 @@ def load_api(spark: SparkSession, arguments: Arguments) -> int:
     client = ApiClient(
         arguments.api_url, os.environ.get(API_TOKEN_VARIABLE), arguments.user_agent, arguments.retry_wait
     )
-    scans, label = spark.read.parquet(arguments.scans), _label(arguments)
-    responses, failed = _run_table(spark, arguments, "responses"), _run_table(spark, arguments, "failed_scans")
-    if not responses.has(label):
-        responses.append(fetch_responses(scans, client, arguments.connections), label)
-    walk = walk_scans(scans, responses.read(), client.base_url)
-    refresh.load_api(walk, _typed_table(spark, arguments.table), _run_table(spark, arguments, "rejects"), failed, label)
+    run, scans, table = (
+        _run(spark, arguments), spark.read.parquet(arguments.scans), _typed_table(spark, arguments.table)
+    )
+    responses, failed = run.table("responses"), run.table("failed_scans")
+    run.step("fetch", lambda: responses.append(fetch_responses(scans, client, arguments.connections), run.label))
+
+    def load() -> None:
+        walk = walk_scans(scans, responses.read(), client.base_url)
+        refresh.load_api(walk, table, run.table("rejects"), failed, run.label)
+
+    run.step("load", load)
     return _report(failed.read())
 
 
@@ -279,28 +276,24 @@ def _downloads(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, Bu
     return requested(spark, [name.partition("/")[::2] for name in names]), BulkSource(url)
 
 
-def _snapshots(spark: SparkSession, arguments: Arguments, folder: str | None = None) -> Snapshots:
+def _land(spark: SparkSession, arguments: Arguments, folder: str) -> Snapshots:
     if arguments.files:
         return Snapshots.at(spark, arguments.files)
     downloads, source = _downloads(spark, arguments)
-    return Snapshots.land(downloads, folder or f"{_run_folder(arguments)}/landing", source)
+    return Snapshots.land(downloads, folder, source)
 
 
-def _typed_table(spark: SparkSession, location: str, spec: TableSpec = CURATED) -> AppendSink:
-    credentials = {option: os.environ[name] for option, name in JDBC_VARIABLES.items() if name in os.environ}
-    return open_table(spark, location, spec, **credentials)
-
+def _snapshots(run: Run, arguments: Arguments) -> Snapshots:
+    return _land(run.spark, arguments, f"{run.folder}/landing")
 
-def _label(arguments: Arguments) -> Label:
-    return Label(f"{arguments.command} {arguments.run_id}")
 
-
-def _run_folder(arguments: Arguments) -> str:
-    return f"{arguments.work}/{folder_name(arguments.run_id)}"
+def _typed_table(spark: SparkSession, location: str) -> AppendSink:
+    credentials = {option: os.environ[name] for option, name in JDBC_VARIABLES.items() if name in os.environ}
+    return open_table(spark, location, CURATED, **credentials)
 
 
-def _run_table(spark: SparkSession, arguments: Arguments, name: str) -> Table:
-    return Table(spark, f"{_run_folder(arguments)}/{arguments.command}-{name}")
+def _run(spark: SparkSession, arguments: Arguments) -> Run:
+    return Run(spark, arguments.work, arguments.command, arguments.run_id)
 
 
 def _report(refused: DataFrame) -> int:

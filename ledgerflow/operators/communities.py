@@ -5,63 +5,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import Lookup, lookup, row_bytes
+from ledgerflow.operators.joins import Lookup, lookup, repeated_lookup, row_bytes
 from ledgerflow.storage import measure
 
+MIN_STAKE = 0.05
 ONE_WAY_EVERY = 3
 
 
-def propagate_communities(
-    edges: DataFrame, min_share: float = 0.05, max_sweeps: int = 12, settled: float = 0.05
-) -> DataFrame:
+def propagate_communities(edges: DataFrame, max_sweeps: int = 12, settled: float = 0.05) -> DataFrame:
     """The `community` of every `left` node of a graph with one row per `left`, `right` and `weight`.
 
-    Each left node starts alone. In a sweep, every right node tells its neighbours how its other
-    weight divides among the communities that hold at least `min_share` of it. A left node then joins
-    the community that it reaches most often beyond chance. Left nodes are never paired with each
-    other, and a sweep costs at most 1 / `min_share` rows per edge.
+    Each left node starts alone. In a sweep, every right node tells its neighbours which communities
+    have a stake in it, and each left node joins the community that it reaches most often beyond
+    chance. Left nodes are never paired with each other, so a sweep's cost is linear in the edges.
 
     Sweeps end when no more than the share `settled` of the nodes want to move.
     """
-    right_totals = edges.groupBy("right").agg(F.sum("weight").alias("right_total"))
-    edges = lookup(edges, right_totals, ["right"])
-    edges, graph = measure(edges, total=F.sum("weight"), n_bytes=F.expr(f"sum({row_bytes(edges)})"))
+    edges = lookup(edges, edges.groupBy("right").agg(F.sum("weight").alias("right_total")), ["right"])
+    edges, graph = measure(edges, weight=F.sum("weight"), n_bytes=F.expr(f"sum({row_bytes(edges)})"))
     nodes = edges.groupBy("left").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("left"))
-    state_bytes = F.expr(f"sum({row_bytes(nodes)})")
-    nodes, seen = measure(nodes, n=F.count("*"), n_bytes=state_bytes)
+    nodes, start = measure(nodes, n=F.count("*"), longest=F.max(F.expr(row_bytes(nodes))))
+    if not start["n"]:
+        return nodes.select("left", "community")
+    node_bytes = start["n"] * start["longest"]
 
-    for sweep in range(max_sweeps if seen["n"] else 0):
-        placed = Lookup(nodes, ["left"], seen["n_bytes"]).join(edges.where("weight < right_total"))
-        holdings = placed.groupBy(
-            "right", "right_total", F.col("community").alias("offer")
-        ).agg(F.sum("weight").alias("held"))
-        offers = holdings.where(F.col("held") >= min_share * F.col("right_total")).drop("right_total")
-        heard = Lookup(offers, ["right"], 2 * graph["n_bytes"]).join(placed)
+    with repeated_lookup(edges.where("weight < right_total"), ["left"], node_bytes) as place:
+        for sweep in range(max_sweeps):
+            placed = place(nodes)
+            heard = Lookup(_stakes(placed), ["right"], 2 * graph["n_bytes"]).join(placed)
+            volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
+            best = _best_offers(heard, Lookup(volumes, ["offer"], node_bytes), graph["weight"])
 
-        # A node's own weight is no argument for staying where it is.
-        is_own = (F.col("offer") == F.col("community")).cast("int")
-        reach = F.col("weight") * (F.col("held") - is_own * F.col("weight")) / (F.col("right_total") - F.col("weight"))
-        options = heard.groupBy("left", "strength", "community", "offer").agg(F.sum(reach).alias("reach"))
-        volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
-        chance = F.col("strength") * (F.col("volume") - is_own * F.col("strength")) / graph["total"]
-        # Rounded, so that the order in which partial sums arrive can't decide a tie.
-        scored = (
-            Lookup(volumes, ["offer"], seen["n_bytes"])
-            .join(options)
-            .withColumn("loss", F.round(chance - F.col("reach"), 6))
-        )
-        best = scored.where("reach > 0").groupBy("left").agg(F.min(F.struct("loss", "offer"))["offer"].alias("offer"))
-
-        # Groups that choose each other would swap for ever, so now and then only one may move.
-        moves = F.col("offer") < F.col("community") if sweep % ONE_WAY_EVERY == 0 else F.col("offer").isNotNull()
-        moved = nodes.join(best, "left", "left").select(
-            "left",
-            "strength",
-            F.when(moves, F.col("offer")).otherwise(F.col("community")).alias("community"),
-            (F.col("offer") != F.col("community")).alias("restless"),
-        )
-        nodes, seen = measure(moved, n=F.count("*"), n_bytes=state_bytes, n_restless=F.count_if("restless"))
-        nodes = nodes.drop("restless")
-        if seen["n_restless"] <= settled * seen["n"]:
-            break
+            # Groups that choose each other would swap for ever, so now and then only one may move.
+            offer, community = F.col("offer"), F.col("community")
+            moves = offer < community if sweep % ONE_WAY_EVERY == 0 else offer.isNotNull()
+            moved = nodes.join(best, "left", "left").select(
+                "left",
+                "strength",
+                F.when(moves, offer).otherwise(community).alias("community"),
+                (offer != community).alias("restless"),
+            )
+            nodes, seen = measure(moved, n_restless=F.count_if("restless"))
+            nodes = nodes.drop("restless")
+            if seen["n_restless"] <= settled * start["n"]:
+                break
     return nodes.select("left", "community")
+
+
+def _stakes(placed: DataFrame) -> DataFrame:
+    """Per right node, the communities that bring it `MIN_STAKE` of its weight, or else the one that brings most."""
+    by_community = placed.groupBy("right", "right_total", F.col("community").alias("offer"))
+    holdings = by_community.agg(F.sum("weight").alias("held"))
+    leaders = holdings.groupBy("right", "right_total").agg(
+        F.min(F.struct(-F.col("held"), "offer"))["offer"].alias("offer"), F.max("held").alias("held")
+    )
+    is_stake = F.col("held") >= MIN_STAKE * F.col("right_total")
+    return holdings.where(is_stake).union(leaders.where(~is_stake)).drop("right_total")
+
+
+def _best_offers(heard: DataFrame, volumes: Lookup, total_weight: int) -> DataFrame:
+    """Per left node, the community where a walk of two steps ends most often, less what chance would give."""
+    # A node's own weight is no argument for staying where it is.
+    is_own = (F.col("offer") == F.col("community")).cast("int")
+    weight, strength = F.col("weight"), F.col("strength")
+    reach = weight * (F.col("held") - is_own * weight) / (F.col("right_total") - weight)
+    options = heard.groupBy("left", "strength", "community", "offer").agg(F.sum(reach).alias("reach"))
+    chance = strength / total_weight * (F.col("volume") - is_own * strength)
+    # Rounded, so that the order in which partial sums arrive can't decide a tie.
+    scored = volumes.join(options.where("reach > 0")).withColumn("loss", F.round(chance - F.col("reach"), 6))
+    return scored.groupBy("left").agg(F.min(F.struct("loss", "offer"))["offer"].alias("offer"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import Lookup, row_bytes
+from ledgerflow.operators.joins import Lookup, repeated_lookup, row_bytes
 from ledgerflow.storage import materialize, measure
 
 MAX_SWEEPS = 200
+SIDES = ("left", "right")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,60 +52,73 @@ def _draw(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
 
 
-def bipartite_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
+def bipartite_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """PageRank of an undirected graph with one row per edge: `left`, `right` and a positive `weight`.
 
     Returns `side`, `node`, `n_neighbours` and `score`, each score within a relative `tolerance` of
     the exact one.
 
-    Right scores follow from left ones, so only those are iterated: x = Gx + c, where G has its
-    eigenvalues between 0 and `damping` squared. Chebyshev's recurrence over that range needs about
-    a quarter of the sweeps of plain iteration. As G has no negative entry, a residual within
-    `tolerance` of c at every node proves the stated accuracy.
+    Right scores follow from left ones, so only those are iterated, and with Chebyshev acceleration:
+    about eight sweeps where plain iteration needs thirty.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr(
-        "inline(array(struct('left' AS side, left AS node), struct('right' AS side, right AS node)))", "weight"
-    )
-    nodes = ends.groupBy("side", "node").agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
-    size = F.expr(row_bytes(nodes))
-    nodes, seen = measure(
-        nodes, n=F.count("*"), **{side: F.sum(F.when(F.col("side") == side, size)) for side in ("left", "right")}
-    )
+    ends = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in SIDES])
+    nodes = edges.select(F.inline(ends), "weight").groupBy("side", "node").agg(*_degree())
+    sizes = {side: F.sum(F.when(F.col("side") == side, F.expr(row_bytes(nodes)))) for side in SIDES}
+    nodes, seen = measure(nodes, n=F.count("*"), **sizes)
     if not seen["n"]:
         return nodes.withColumnRenamed("strength", "score")
     base = (1 - damping) / seen["n"]
 
-    def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
-        """The scores of side `target` that follow from those of side `source`."""
-        rates = Lookup(scores.selectExpr(f"node AS {source}", "score / strength AS rate"), [source], seen[source])
-        return rates.join(edges).groupBy(F.col(target).alias("node")).agg(
-            F.count("*").alias("n_neighbours"),
-            F.sum("weight").alias("strength"),
-            (base + damping * F.sum(F.col("weight") * F.col("rate"))).alias("score"),
+    with ExitStack() as stack:
+        joins = {side: stack.enter_context(repeated_lookup(edges, [side], seen[side])) for side in SIDES}
+
+        def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
+            """The scores of side `target` that follow from those of side `source`."""
+            flows = joins[source](scores.selectExpr(f"node AS {source}", "score / strength AS rate"))
+            score = base + damping * F.sum(F.col("weight") * F.col("rate"))
+            return flows.groupBy(F.col(target).alias("node")).agg(*_degree(), score.alias("score"))
+
+        left = _fixed_point(
+            lambda scores: spread(spread(scores, "left", "right"), "right", "left"),
+            spread(nodes.where("side = 'right'").withColumn("score", F.lit(base)), "right", "left"),
+            damping**2,
+            tolerance,
         )
+        right = materialize(spread(left, "left", "right"))
+    columns = ["node", "n_neighbours", "score"]
+    return left.selectExpr("'left' AS side", *columns).union(right.selectExpr("'right' AS side", *columns))
+
+
+def _degree() -> list[Column]:
+    return [F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")]
 
-    constant = spread(nodes.where("side = 'right'").withColumn("score", F.lit(base)), "right", "left")
-    start = F.col("score") / (1 - damping**2)
-    state = materialize(constant.withColumns({"constant": F.col("score"), "score": start, "step": F.lit(0.0)}))
-
-    centre, radius = 1 - damping**2 / 2, damping**2 / 2
-    ratio = radius / centre
-    for sweep in range(MAX_SWEEPS):
-        target = spread(spread(state, "left", "right"), "right", "left").selectExpr("node", "score AS target")
-        residual = F.col("target") - F.col("score")
-        if sweep == 0:
-            step = residual / centre
-        else:
-            ratio, before = 1 / (2 * centre / radius - ratio), ratio
-            step = ratio * before * F.col("step") + 2 * ratio / radius * residual
-        moved = state.join(target, "node").withColumns({"step": step, "error": F.abs(residual) / F.col("constant")})
-        state, seen_now = measure(moved.withColumn("score", F.col("score") + F.col("step")), error=F.max("error"))
-        if seen_now["error"] <= tolerance:
-            # `target` is one plain sweep from the scores that were just proven, and closer still.
-            left = state.withColumn("score", F.col("target"))
-            columns = ["node", "n_neighbours", "score"]
-            right = spread(left, "left", "right").selectExpr("'right' AS side", *columns)
-            return left.selectExpr("'left' AS side", *columns).union(right)
-        state = state.drop("target", "error")
+
+def _fixed_point(
+    sweep: Callable[[DataFrame], DataFrame], constant: DataFrame, contraction: float, tolerance: float
+) -> DataFrame:
+    """Solve x = `sweep`(x) = Gx + `constant` for the `score` of each `node`, by Chebyshev's recurrence.
+
+    G has no negative entry and its eigenvalues lie between 0 and `contraction`. A residual within
+    `tolerance` of the constant at every node then proves that relative accuracy for every score.
+    """
+    score = F.col("score")
+    state = materialize(
+        constant.withColumns({"constant": score, "score": score / (1 - contraction), "step": F.lit(0.0)})
+    )
+    centre, radius = 1 - contraction / 2, contraction / 2
+    residual = F.col("swept") - score
+    ratio, step = radius / centre, residual / centre
+    for _ in range(MAX_SWEEPS):
+        compared = state.join(sweep(state).selectExpr("node", "score AS swept"), "node")
+        moved = compared.withColumns(
+            {"score": score + step, "step": step, "error": F.abs(residual) / F.col("constant")}
+        )
+        state, seen = measure(moved, error=F.max("error"))
+        if seen["error"] <= tolerance:
+            # One plain sweep from the scores that were just proven is closer still.
+            return state.withColumn("score", F.col("swept"))
+        state = state.drop("swept", "error")
+        ratio, before = 1 / (2 * centre / radius - ratio), ratio
+        step = ratio * before * F.col("step") + 2 * ratio / radius * residual
     raise ArithmeticError(f"no convergence in {MAX_SWEEPS} sweeps")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,29 +33,38 @@ def row_bytes(rows: DataFrame) -> str:
     return " + ".join(sizes)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that spreads each hot key of `rows` over many tasks.
+class Salting:
+    """How to spread each hot key of `rows` over many tasks in a shuffle join.
 
     One pass counts the keys. A key with more rows than half a task's fair share is hot: it gets
-    as many salts as it has such shares, and its rows in `table` are replicated that often. The salt
-    is the input partition, so that exact copies spread too and a retried task salts as before.
+    as many salts as it has such shares, and the other side's rows are replicated that often. The
+    salt is the input partition, so that exact copies spread too and a retried task salts as before.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the replicated rows")
-    key_types = dict(rows.dtypes)
-    key = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {key_types[name]})' for name in on)})"
-    n_shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = Observation()
-    counts = rows.groupBy(F.expr(key)).count().observe(counted, F.sum("count").alias("n_rows"))
-    largest = counts.orderBy(F.desc("count")).limit(n_shares).collect()
-    share = counted.get["n_rows"] / n_shares if largest else 0
-    hot = [f"{hashed}L, {math.ceil(n / share)}" for hashed, n in largest if n > max(share, 1)]
-    if not hot:
-        return rows.join(table, list(on), how)
-    n_salts = f"coalesce(try_element_at(map({', '.join(hot)}), {key}), 1)"
-    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {n_salts}"))
-    replicas = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
-    return salted.join(replicas, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        key_types = dict(rows.dtypes)
+        key = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {key_types[name]})' for name in on)})"
+        n_shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counted = Observation()
+        counts = rows.groupBy(F.expr(key)).count().observe(counted, F.sum("count").alias("n_rows"))
+        largest = counts.orderBy(F.desc("count")).limit(n_shares).collect()
+        share = counted.get["n_rows"] / n_shares if largest else 0
+        hot = [f"{hashed}L, {math.ceil(n / share)}" for hashed, n in largest if n > max(share, 1)]
+
+        self._n_salts = f"coalesce(try_element_at(map({', '.join(hot)}), {key}), 1)" if hot else None
+        self.on = [*on, "_salt"] if hot else list(on)
+        self.rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {self._n_salts}")) if hot else rows
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would repeat the replicated rows")
+        if self._n_salts:
+            table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {self._n_salts} - 1))"))
+        return self.rows.join(table, self.on, how).drop("_salt")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    return Salting(rows, on).join(table, how)
 
 
 class Lookup:
@@ -81,3 +91,23 @@ class Lookup:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     return Lookup(table, on).join(rows, how)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: Sequence[str], n_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same `rows` to one table after another, each of at most `n_bytes`.
+
+    If those are too large to broadcast, `rows` are salted, partitioned and cached once, so that an
+    iteration shuffles only its table.
+    """
+    if n_bytes < broadcast_limit(rows.sparkSession):
+        yield lambda table: Lookup(table, on, n_bytes).join(rows)
+        return
+    salting = Salting(rows, on)
+    salting.rows = salting.rows.repartition(*salting.on).sortWithinPartitions(*salting.on).persist()
+    try:
+        # Spark only knows how a cached table is partitioned once it has been computed.
+        salting.rows.count()
+        yield salting.join
+    finally:
+        salting.rows.unpersist()

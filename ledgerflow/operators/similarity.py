@@ -27,8 +27,10 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     )
     before, after = "substring(text, 1, CAST(cut div 2 AS INT))", "substring(text, CAST((cut + 1) div 2 AS INT) + 1)"
     patterns = cuts.selectExpr("name_id", f"xxhash64(cut div 2, {before}, {after}) AS pattern")
+    # Spark's size estimate ignores how `explode` multiplies rows, and might broadcast the patterns.
     candidates = (
         patterns.withColumnRenamed("name_id", "id_a")
+        .hint("merge")
         .join(patterns.withColumnRenamed("name_id", "id_b"), "pattern")
         .where("id_a < id_b")
         .select("id_a", "id_b")

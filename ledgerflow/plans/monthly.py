@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.expenses import SOURCE_FIELDS
 from ledgerflow.plans import curated, publishing, raw
-from ledgerflow.sinks import AppendSink, KeyedSink, Label, Table, Topic
+from ledgerflow.plans.runs import Run
+from ledgerflow.sinks import AppendSink, KeyedSink, Topic
 from ledgerflow.sources.snapshots import Snapshots, StoredSnapshots, count_shapes
-from ledgerflow.storage import folder_name
 
 _FILES = "files"
 
@@ -24,52 +24,35 @@ class Destinations:
     raw: KeyedSink
 
 
-def run_month(
-    spark: SparkSession, run_id: str, land: Callable[[str], Snapshots], destinations: Destinations, work: str
-) -> DataFrame:
+def run_month(run: Run, land: Callable[[str], Snapshots], destinations: Destinations) -> DataFrame:
     """Load a month's files into all destinations and return the run's ledger, one row per file.
 
     `land` puts the files into the folder that it is given, as `Snapshots.land` does. They are landed
-    and parsed once, under `<work>/<run_id>/`, where the reports, the rejects and the ledger are kept
-    too. Each step is recorded when it is done, so calling again with the same `run_id` finishes what
-    is left. A file that one destination refuses still reaches the others.
+    and parsed once, in the run's folder, where the reports, the rejects and the ledger are kept too.
+    Calling again with the same run finishes what is left. A file that one destination refuses still
+    reaches the others.
     """
-    folder = f"{work}/{folder_name(run_id)}"
-    label = Label(f"monthly {run_id}")
-    staged, report, ledger = (Table(spark, f"{folder}/{name}") for name in ("records", "curated_loads", "ledger"))
-    if ledger.has(label):
-        return ledger.read()
+    staged, report, ledger = run.table("records"), run.table("curated_loads"), run.table("ledger")
     destinations.curated.create()
     destinations.raw.create()
-
-    if not staged.has(label):
-        landed = land(f"{folder}/landing")
-        with staged.begin(label) as transaction:
+    if not staged.has(run.label):
+        landed = land(f"{run.folder}/landing")
+        with staged.begin(run.label) as transaction:
             transaction.append(landed.files, _FILES)
             transaction.append(landed.records(SOURCE_FIELDS, own_fields=True))
     snapshots = StoredSnapshots(staged.read(_FILES), staged.read())
-    # The staged table's random id outlives a restart, so records keep the ids they were given.
-    secret = staged.head().table_id
 
     def publish() -> None:
-        rejects = Table(spark, f"{folder}/topic_rejects")
-        publishing.publish_snapshots(snapshots, destinations.topic, rejects, label, f"{secret} topic")
+        rejects = run.table("topic_rejects")
+        publishing.publish_snapshots(snapshots, destinations.topic, rejects, run.label, f"{run.secret} topic")
 
     def load_raw() -> None:
-        rejects = Table(spark, f"{folder}/raw_rejects")
-        raw.load_snapshots(snapshots, destinations.raw, rejects, label, f"{secret} raw")
-
-    steps = {
-        "curated": lambda: curated.load_snapshots(snapshots, destinations.curated, report, label),
-        "topic": publish,
-        "raw": load_raw,
-    }
-    for name, step in steps.items():
-        if not staged.has(Label(name)):
-            step()
-            staged.begin(Label(name)).commit()
+        raw.load_snapshots(snapshots, destinations.raw, run.table("raw_rejects"), run.label, f"{run.secret} raw")
 
-    ledger.append(_ledger(report.read(), staged.read()), label)
+    run.step("curated", lambda: curated.load_snapshots(snapshots, destinations.curated, report, run.label))
+    run.step("topic", publish)
+    run.step("raw", load_raw)
+    ledger.append(_ledger(report.read(), snapshots.stored), run.label)
     return ledger.read()
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.expenses import SOURCE_FIELDS
 from ledgerflow.functions.identifiers import new_secret, random_uuid
 from ledgerflow.operators.messages import encode_json, encode_pairs, pairs_of_arrays, pairs_of_columns
 from ledgerflow.sinks import Label, Table, Topic
@@ -30,15 +31,28 @@ def publish_snapshots(
         topic.publish(snapshots.records([], own_fields=True).select(payload.alias("msg_value")), label)
 
 
+def publish_snapshots_as_json(
+    snapshots: AnySnapshots, topic: Topic, rejects: Table, label: Label | None = None, secret: str | None = None
+) -> None:
+    """Like `publish_snapshots`, but as JSON objects of the source fields, which no value can break."""
+    with rejects.appending(unreadable_files(snapshots), label):
+        publish_json(snapshots.records(SOURCE_FIELDS), topic, SOURCE_FIELDS, ["file_id", "record_no"], label, secret)
+
+
 def publish_json(
-    rows: DataFrame, topic: Topic, names: Sequence[str], row_key: Sequence[str], label: Label | None = None
+    rows: DataFrame,
+    topic: Topic,
+    names: Sequence[str],
+    row_key: Sequence[str],
+    label: Label | None = None,
+    secret: str | None = None,
 ) -> None:
     """Publish the text columns `names` as JSON objects, each with a new random `id`.
 
     `row_key` identifies a row. Ids are given here and never by the consumer, so that a message
     which is delivered twice is stored once.
     """
-    identified = rows.withColumn("id", random_uuid(new_secret(), *row_key))
+    identified = rows.withColumn("id", random_uuid(secret or new_secret(), *row_key))
     publish_table(identified, topic, TableSpec(text_fields(["id", *names])), label)
 
 

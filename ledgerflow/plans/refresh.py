@@ -17,7 +17,7 @@ from ledgerflow.operators.columns import flatten, struct_of
 from ledgerflow.operators.keys import last_per_key, number_rows
 from ledgerflow.operators.validation import apply_types, judge_types, split_by_reason, take_typed, type_reason
 from ledgerflow.sinks import AppendSink, Label, Table
-from ledgerflow.sources.api import Walk
+from ledgerflow.sources.pages import Walk
 from ledgerflow.spec import Field, TableSpec, text_fields
 from ledgerflow.storage import materialize
 

@@ -25,7 +25,7 @@ from ledgerflow.operators.columns import differing_fields, struct_of
 from ledgerflow.operators.filters import match_filters
 from ledgerflow.operators.messages import decode_json
 from ledgerflow.operators.validation import apply_types
-from ledgerflow.sources.api import FINISHED, Walk
+from ledgerflow.sources.pages import Walk
 from ledgerflow.spec import quoted
 
 
@@ -103,7 +103,7 @@ def topic_against_raw(messages: DataFrame, raw: DataFrame) -> DataFrame:
 
 def api_against_export(walk: Walk, scans: DataFrame, export: DataFrame) -> DataFrame:
     """Per finished scan, how its records match the export's rows for the same filters; null counts as empty."""
-    finished = walk.audit().where(F.col("outcome").isin(*FINISHED)).select("scan_id")
+    finished = walk.finished().select("scan_id")
     requests = scans.select("scan_id", "filters").join(finished, "scan_id", "left_semi")
     exported = match_filters(export, requests, SOURCE_FIELDS, SOURCE_FIELDS)
     bags = compare_bags(walk.records(SOURCE_FIELDS).fillna(""), exported.fillna(""), ["scan_id", *SOURCE_FIELDS])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_NAMES, total
 from ledgerflow.operators.messages import split_pairs
 from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
+from ledgerflow.plans.runs import Run
 from ledgerflow.queries import tables
 from ledgerflow.sinks import Label
 from ledgerflow.sinks.exports import FOLDER_COLUMN, CsvExport
@@ -74,13 +75,13 @@ def replay_snapshot(spark: SparkSession, data_dir: str, passes: int = 3) -> Data
     return publishing.replay(tables.export(spark, data_dir), tables.new_topic(spark), SOURCE_FIELDS, ["row_no"], passes)
 
 
-def monthly_run(spark: SparkSession, data_dir: str, run_id: str = "monthly") -> DataFrame:
+def monthly_run(spark: SparkSession, data_dir: str, run_id: str = "first") -> DataFrame:
     """Feed the typed table, the topic and the raw table from the same downloads; return the ledger."""
     destinations = monthly.Destinations(
         tables.new_table(spark, "curated", CURATED), tables.new_topic(spark), tables.new_keyed_table(spark, RAW)
     )
     land = partial(Snapshots.land, tables.downloads(spark, data_dir))
-    return monthly.run_month(spark, run_id, land, destinations, scratch_path(spark, "runs"))
+    return monthly.run_month(Run(spark, scratch_path(spark, "runs"), "monthly-run", run_id), land, destinations)
 
 
 def upsert_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

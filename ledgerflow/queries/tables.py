@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.expenses import CURATED, RAW
 from ledgerflow.sinks import FolderTopic, KeyedTable, Table
-from ledgerflow.sources.api import Walk, walk_scans
+from ledgerflow.sources.pages import Walk, walk_scans
 from ledgerflow.sources.snapshots import Snapshots
 from ledgerflow.spec import TableSpec
 from ledgerflow.storage import scratch_path

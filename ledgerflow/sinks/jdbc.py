@@ -96,10 +96,7 @@ class JdbcTable:
                 name = name.lower()
             schema, _, table = name.rpartition(".")
             pattern = table.replace("_", metadata.getSearchStringEscape() + "_")
-            return any(
-                metadata.getTables(None, schema or connection.getSchema(), candidate, None).next()
-                for candidate in (pattern, table)
-            )
+            return metadata.getTables(None, schema or connection.getSchema(), pattern, None).next()
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:

@@ -17,7 +17,6 @@ from ledgerflow.sinks.tables import ROWS, Label, Table, Transaction
 from ledgerflow.spec import TableSpec, quoted
 
 CHANGES = "changes"
-MAX_CHANGE_FOLDERS = 24
 
 
 def with_version_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -57,7 +56,7 @@ class KeyedTable:
         """Add rows whose keys are distinct and new, such as fresh UUIDs. Nothing is ever merged."""
         if not self.has(label):
             with self._table.begin(label) as transaction:
-                transaction.append(with_version_columns(rows, self.spec), forbid=self._missing_key())
+                self._insert(transaction, rows)
 
     def upsert(
         self,
@@ -65,8 +64,9 @@ class KeyedTable:
         label: Label | None = None,
         order: str | None = None,
         delete: DataFrame | None = None,
+        insert: DataFrame | None = None,
     ) -> None:
-        """Write whole rows by key, and in the same commit remove the keys in `delete`.
+        """Write whole rows by key, and in the same commit `delete` some keys and `insert` new ones.
 
         The greatest version stands; among equal versions the later write, and within this write
         the greatest value of the integer column `order`. A missing key fails the write, so set
@@ -78,7 +78,9 @@ class KeyedTable:
             changes = self._stamp(with_version_columns(rows, self.spec), transaction.state.number, order)
             if delete is not None:
                 changes = changes.unionByName(self._tombstones(transaction, delete), allowMissingColumns=True)
-            self._append_changes(transaction, changes)
+            transaction.append(changes, CHANGES, forbid=self._missing_key())
+            if insert is not None:
+                self._insert(transaction, insert)
 
     def delete(self, keys: DataFrame, label: Label | None = None) -> None:
         self.upsert(self.read().limit(0), label, delete=keys)
@@ -94,6 +96,9 @@ class KeyedTable:
             transaction.overwrite(self._current(transaction).hint("rebalance"))
             transaction.clear(CHANGES)
 
+    def _insert(self, transaction: Transaction, rows: DataFrame) -> None:
+        transaction.append(with_version_columns(rows, self.spec), forbid=self._missing_key())
+
     def _current(self, transaction: Transaction, keys: DataFrame | None = None) -> DataFrame:
         def read(part: str) -> DataFrame:
             rows = transaction.read(part)
@@ -112,11 +117,9 @@ class KeyedTable:
             changes = changes.unionByName(self._stamp(rivals, 0))
         return settled.join(changed, self._key, "left_anti").unionByName(self._standing(changes))
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self._key, [*(column.name for column in self.spec.version), "_write", "_turn"])
-
     def _standing(self, changes: DataFrame) -> DataFrame:
-        return self._latest(changes).where("NOT _deleted").drop("_write", "_turn", "_deleted")
+        latest = last_per_key(changes, self._key, [*(column.name for column in self.spec.version), "_write", "_turn"])
+        return latest.where("NOT _deleted").drop("_write", "_turn", "_deleted")
 
     def _tombstones(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
         # A deletion takes over the stored row's version, and wins over it as the later write.
@@ -124,11 +127,6 @@ class KeyedTable:
         kept = dict.fromkeys([*self._key, *(column.name for column in self.spec.version)])
         return doomed.selectExpr(*map(quoted, kept), f"{transaction.state.number}L AS _write", "true AS _deleted")
 
-    def _append_changes(self, transaction: Transaction, changes: DataFrame) -> None:
-        transaction.append(changes, CHANGES, forbid=self._missing_key())
-        if transaction.n_folders(CHANGES) > MAX_CHANGE_FOLDERS:
-            transaction.overwrite(self._latest(transaction.read(CHANGES)), CHANGES)
-
     def _stamp(self, rows: DataFrame, write: int, order: str | None = None) -> DataFrame:
         turn = f"CAST({quoted(order) if order else 'NULL'} AS BIGINT) AS _turn"
         return rows.selectExpr(*map(quoted, self._stored), f"{write}L AS _write", turn, "false AS _deleted")

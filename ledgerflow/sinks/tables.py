@@ -32,6 +32,8 @@ from ledgerflow.spec import TableSpec, quoted, to_ddl
 from ledgerflow.storage import Location, write_parquet
 
 ROWS = "rows"
+SMALL_FOLDER_ROWS = 1_000_000
+MAX_SMALL_FOLDERS = 24
 
 
 class Label(NamedTuple):
@@ -228,6 +230,7 @@ class Transaction:
             raise ValueError(f"{self._table.location.uri} refuses the rows: {seen['fault']}")
         if seen["n_rows"]:
             self._list(part, path, seen)
+            self._merge_small_folders(part)
         return rows.sparkSession.read.schema(rows.schema).parquet(self._uri(path))
 
     def overwrite(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
@@ -248,11 +251,21 @@ class Transaction:
         rows = self._table.spark.read.schema(self.schema(ROWS)).parquet(uri)
         self._list(ROWS, uri, rows.agg(*metrics).first().asDict() if metrics else {})
 
+    def _merge_small_folders(self, part: str) -> None:
+        """Keep a stream, which adds a folder with every batch, from leaving thousands of them."""
+        folders = self.state.folders[part]
+        small = [folder for folder in folders if folder["is_small"] and not folder["retired"]]
+        if len(small) > MAX_SMALL_FOLDERS:
+            self.state.folders[part] = [folder for folder in folders if folder not in small]
+            reader = self._table.spark.read.schema(self.schema(part))
+            self.append(reader.parquet(*[self._uri(folder["path"]) for folder in small]).hint("rebalance"), part)
+
     def _identity_metric(self, part: str) -> dict[str, Column]:
         return {"last_id": F.max(self._identity)} if self._identity and part == ROWS else {}
 
     def _list(self, part: str, path: str, seen: dict[str, Any]) -> None:
-        self.state.folders.setdefault(part, []).append({"path": path, "retired": []})
+        is_small = seen.get("n_rows", SMALL_FOLDER_ROWS) < SMALL_FOLDER_ROWS
+        self.state.folders.setdefault(part, []).append({"path": path, "is_small": is_small, "retired": []})
         ids = [value for value in (self.state.last_id, seen.get("last_id")) if value is not None]
         self.state.last_id = max(ids, default=None)
 

@@ -1,8 +1,8 @@
-"""Scans of the paged REST API.
+"""Requests to the paged REST API.
 
 A scan is a row with `scan_id`, `dataset`, `table_name` and `filters`, a list of `field` and
 `wanted`. Reading has two steps. `fetch_responses` makes the requests on executors and stores
-every response. `walk_scans` turns such a log, fresh or archived, into records with joins, so the
+every response. `pages.walk_scans` turns such a log, fresh or archived, into records with joins, so the
 API is asked once however often the result is used or recomputed.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from urllib.error import HTTPError
@@ -21,21 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json import STRICT, parse_object
-from ledgerflow.functions.parsing import empty_to_null, text_or_empty
-from ledgerflow.operators.chains import follow_chains
-from ledgerflow.operators.columns import flatten, with_costly_column
-from ledgerflow.operators.joins import Lookup, lookup, salted_join
+from ledgerflow.functions.parsing import text_or_empty
 from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
-from ledgerflow.spec import Field, text_fields, to_ddl
 from ledgerflow.storage import materialize
 
 OK = 200
 TOO_MANY_REQUESTS = 429
 RETRY_WAIT_SECONDS = 5.0
-FINISHED = ("complete", "loop")
 
-_PAGE = (Field("next"), Field("results", "array<string>"))
 _RESPONSES = pa.schema(
     [("url", pa.string()), ("requested_at", pa.timestamp("us", "UTC")), ("status", pa.int32()), ("body", pa.string())]
 )
@@ -126,89 +119,3 @@ def fetch_responses(scans: DataFrame, client: ApiClient, connections: int = 8) -
     starts = scans.select(first_url(client.base_url).alias("url")).distinct().repartition(connections, "url")
     log = starts.mapInArrow(fetch, "url string, requested_at timestamp, status int, body string")
     return materialize(log.select(F.monotonically_increasing_id().alias("response_id"), "*"))
-
-
-@dataclass(frozen=True)
-class Walk:
-    """The scans followed through a log of responses."""
-
-    _starts: DataFrame
-    _visits: DataFrame
-    _responses: DataFrame
-
-    def audit(self) -> DataFrame:
-        """Per scan: `outcome`, `n_pages`, `n_records`, `n_throttled` and, if it failed, `resume_url`.
-
-        Outcomes: `complete`, `loop`, `no_response`, `throttled`, `http_error`, `bad_body`.
-        """
-        return lookup(self._starts, self._endings(), ["start"]).drop("start")
-
-    def failures(self) -> DataFrame:
-        return self.audit().where(~F.col("outcome").isin(*FINISHED))
-
-    def records(self, names: Sequence[str], first_scan_only: bool = False) -> DataFrame:
-        """The results of the scans that finished: `scan_id`, `page_no`, `item_no` and the fields `names`.
-
-        With `first_scan_only`, scans that repeat an earlier one give nothing.
-        """
-        finished = self._endings().where(F.col("outcome").isin(*FINISHED)).select("start")
-        starts = (
-            self._starts.groupBy("start").agg(F.min("scan_id").alias("scan_id")) if first_scan_only else self._starts
-        )
-        pages = lookup(self._visits, starts.join(finished, "start", "left_semi"), ["start"])
-        # Many scans may repeat one, and then its pages are spread over the tasks that unpack them.
-        wanted = pages.select("scan_id", "page_no", "response_id").repartition("scan_id", "page_no")
-        bodies = salted_join(wanted, self._responses, ["response_id"])
-        items = bodies.select("scan_id", "page_no", F.posexplode(parse_object("body", _PAGE)["results"]))
-        record = F.from_json("col", to_ddl(text_fields(names)), STRICT)
-        parsed = items.select("scan_id", "page_no", (F.col("pos") + 1).alias("item_no"), record.alias("record"))
-        return flatten(parsed, "record")
-
-    def _endings(self) -> DataFrame:
-        good = F.col("fault").isNull()
-        totals = self._visits.groupBy("start").agg(
-            F.max_by(F.struct("url", "fault", "next"), "page_no").alias("last"),
-            F.count_if(good).cast("int").alias("n_pages"),
-            F.coalesce(F.sum(F.when(good, F.col("n_results"))), F.lit(0)).alias("n_records"),
-            F.coalesce(F.sum("n_throttled"), F.lit(0)).alias("n_throttled"),
-        )
-        ending = F.when(F.col("last.next").isNull(), "complete").otherwise("loop")
-        return totals.select(
-            "start",
-            F.coalesce("last.fault", ending).alias("outcome"),
-            "n_pages",
-            "n_records",
-            "n_throttled",
-            F.when(F.col("last.fault").isNotNull(), F.col("last.url")).alias("resume_url"),
-        )
-
-
-def walk_scans(scans: DataFrame, responses: DataFrame, base_url: str) -> Walk:
-    """Follow each scan along `next` until it ends, fails or comes back to one of its own pages."""
-    starts = scans.select("scan_id", first_url(base_url).alias("start"))
-    answers = Lookup(_answers(responses), ["url"])
-    links = answers.table.where("fault IS NULL AND next IS NOT NULL").selectExpr("url AS node", "next")
-    steps = follow_chains(starts.select("start").distinct(), Lookup(links, ["node"], answers.n_bytes))
-    visits = answers.join(steps.selectExpr("start", "node AS url", "CAST(position AS INT) AS page_no"), "left")
-    fault = F.when(F.col("n_throttled").isNull(), "no_response").otherwise(F.col("fault"))
-    return Walk(starts, materialize(visits.withColumn("fault", fault)), responses.select("response_id", "body"))
-
-
-def _answers(responses: DataFrame) -> DataFrame:
-    """Per url, what its first response other than a 429 says. Bodies stay out of the shuffle."""
-    status = F.col("status")
-    pages = with_costly_column(responses, "page", parse_object(F.when(status == OK, F.col("body")), _PAGE))
-    answer = F.struct(
-        "response_id",
-        F.when(status != OK, "http_error").when(F.col("page.results").isNull(), "bad_body").alias("fault"),
-        empty_to_null("page.next").alias("next"),
-        F.array_size("page.results").alias("n_results"),
-    )
-    answered = pages.where(status != TOO_MANY_REQUESTS).groupBy("url").agg(F.min(answer).alias("answer"))
-    answered = Lookup(flatten(answered, "answer"), ["url"])
-
-    waits = responses.where(status == TOO_MANY_REQUESTS).select("url", F.col("response_id").alias("wait_id"))
-    waits = answered.join(waits, "left").where("response_id IS NULL OR wait_id < response_id")
-    both = answered.table.join(waits.groupBy("url").agg(F.count("*").alias("n_throttled")), "url", "full")
-    fault = F.when(F.col("response_id").isNull(), "throttled").otherwise(F.col("fault"))
-    return both.withColumn("fault", fault).fillna({"n_throttled": 0})

@@ -75,7 +75,7 @@ class Snapshots:
         """
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         share = min(max(self.total_bytes // cores, MIN_TASK_BYTES), TASK_BYTES)
-        n_tasks = max(math.ceil(self.total_bytes / share), 1)
+        n_tasks = max(math.ceil(self.total_bytes / TASK_BYTES), cores)
         readable = self.files.where("error IS NULL").select("file_id", "uri", "header", "text_bytes")
         is_large = F.col("text_bytes") > share
 

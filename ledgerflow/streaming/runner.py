@@ -62,7 +62,7 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """Compact the job's tables, which gain a folder with every batch. Call it between runs."""
+        """Fold the pending changes of the job's tables in, which speeds up reading. Call it between runs."""
         for table in vars(self).values():
             if isinstance(table, Table | KeyedTable):
                 table.compact()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.expenses import MESSAGE_ORDER, MESSAGE_ORDER_NAMES, TOTAL, accounting_month, category, member, total
 from ledgerflow.functions.parsing import MONEY, parse_money
+from ledgerflow.operators.columns import struct_of
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.operators.keys import first_per_key, last_per_key
 from ledgerflow.operators.ordered import running_sum
@@ -103,15 +104,22 @@ class LimitAlerts(StreamJob):
     def process(self, batch: DataFrame, label: Label) -> None:
         arrived = materialize(first_per_key(batch, ["id"], MESSAGE_ORDER_NAMES))
         before = self.claims.read(arrived)
-        after = first_per_key(arrived.unionByName(before), ["id"], MESSAGE_ORDER_NAMES)
         # The alerts come first: on a repeat they must still see the months of displaced messages.
         if not self.alerts.has(label):
-            months = Lookup(arrived.unionByName(before).select(*self.GROUP).dropna().distinct(), self.GROUP)
-            claims = self.claims.read().join(arrived, "id", "left_anti").unionByName(after).dropna()
+            rivals = arrived.unionByName(before)
+            months = Lookup(rivals.select(*self.GROUP).dropna().distinct(), self.GROUP)
+            firsts = first_per_key(rivals, ["id"], MESSAGE_ORDER_NAMES)
+            claims = self.claims.read().join(arrived, "id", "left_anti").unionByName(firsts).dropna()
             alerts = materialize(self._first_excess(months.join(claims, "left_semi")))
             withdrawn = self.alerts.read(months.table).join(alerts, list(self.GROUP), "left_anti")
             self.alerts.upsert(alerts, label, delete=withdrawn)
-        self.claims.upsert(after, label)
+
+        # Nearly all ids are new. Inserted apart, they never have to be merged when the claims are read.
+        turn = struct_of(MESSAGE_ORDER_NAMES)
+        compared = arrived.join(before.select("id", turn.alias("stored_turn")), "id", "left")
+        self.claims.upsert(
+            compared.where(turn < F.col("stored_turn")), label, insert=compared.where("stored_turn IS NULL")
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

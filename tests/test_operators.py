@@ -14,7 +14,7 @@ from ledgerflow.operators.chains import follow_chains
 from ledgerflow.operators.columns import conform, derive
 from ledgerflow.operators.communities import propagate_communities
 from ledgerflow.operators.graphs import connected_components
-from ledgerflow.operators.joins import Lookup, lookup, salted_join
+from ledgerflow.operators.joins import Lookup, lookup, repeated_lookup, salted_join
 from ledgerflow.operators.keys import allot_ranges, last_per_key, number_rows
 from ledgerflow.operators.ordered import PLACE, integer_block, place_in_order, previous_max, running_sum
 from ledgerflow.operators.quantiles import exact_quantiles
@@ -96,6 +96,14 @@ def test_salting_spreads_exact_copies(harsh_spark):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
 
 
+def test_repeated_joins_shuffle_the_rows_only_once(harsh_spark, skewed_rows):
+    table = harsh_spark.createDataFrame([("hot", 1), ("a", 2)], "group string, extra int")
+    with repeated_lookup(skewed_rows, ["group"], n_bytes=100) as join:
+        joined = join(table)
+        assert "InMemoryTableScan" in plan_of(joined) and plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert sorted(joined.collect(), key=str) == sorted(skewed_rows.join(table, "group").collect(), key=str)
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, harsh_spark):
     for session, is_broadcast in ((spark, True), (harsh_spark, False)):
         assert ("Broadcast" in plan_of(lookup(session.range(100), session.range(10), ["id"]))) == is_broadcast
@@ -158,6 +166,12 @@ def test_planted_communities_are_found(spark):
     assert sorted(circles.values(), key=min) == [set(range(first, first + 15)) for first in range(0, 60, 15)]
 
 
+def test_communities_form_where_no_member_has_a_stake_alone(spark):
+    edges = [(member, 10 * (member // 40) + supplier, 1) for member in range(80) for supplier in range(3)]
+    found = propagate_communities(spark.createDataFrame(edges, "left int, right int, weight bigint"))
+    assert dict(found.collect()) == {member: member // 40 * 40 for member in range(80)}
+
+
 def test_all_pairs_one_edit_apart_are_found_once(spark):
     def one_apart(a, b):
         shorter, longer = sorted((a, b), key=len)

@@ -10,6 +10,7 @@ from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_NAMES
 from ledgerflow.operators.columns import conform
 from ledgerflow.operators.validation import apply_types
 from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
+from ledgerflow.plans.runs import Run
 from ledgerflow.queries import tables
 from ledgerflow.sinks import FolderTopic, JdbcTable, KeyedTable, Table
 from ledgerflow.sinks.exports import CsvExport
@@ -93,13 +94,15 @@ def test_a_restarted_month_finishes_only_what_is_left(spark, given, tmp_path):
     def fail(*arguments):
         raise OSError("away")
 
+    run = partial(Run, spark, str(tmp_path), "monthly", "2024/04")
+    assert run().secret == run().secret
     land = partial(Snapshots.land, tables.downloads(spark, given))
     broken = destinations()
     broken.raw.insert = fail
     with pytest.raises(OSError, match="away"):
-        monthly.run_month(spark, "2024/04", land, broken, str(tmp_path))
+        monthly.run_month(run(), land, broken)
     for _ in range(2):
-        ledger = rows_of(monthly.run_month(spark, "2024/04", fail, destinations(), str(tmp_path)))
+        ledger = rows_of(monthly.run_month(run(), fail, destinations()))
     held = destinations()
     for column, sink in (("curated_rows", held.curated), ("messages", held.topic), ("raw_rows", held.raw)):
         assert sink.read().count() == sum(row[column] for row in ledger) > 0

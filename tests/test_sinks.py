@@ -16,10 +16,10 @@ from ledgerflow.sinks import (
     KeyedTable,
     Label,
     Table,
-    keyed,
     open_keyed_table,
     open_table,
     open_topic,
+    tables,
 )
 from ledgerflow.sinks.exports import CsvExport
 from ledgerflow.sinks.tables import ConcurrentWriteError
@@ -107,6 +107,15 @@ def test_retired_rows_vanish_but_keep_their_ids_taken(spark, tmp_path):
     assert len(table.unlisted_folders()) == 1 and before.count() == 9
 
 
+def test_many_small_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), NUMBERED)
+    for number in range(1, 10):
+        table.append(numbered(spark, number, number), Label("stream", number))
+    assert contents(Table(spark, str(tmp_path)).read()) == [(number, "XA") for number in range(1, 10)]
+    assert table.begin().n_folders() <= 3
+
+
 def test_other_columns_are_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path), NUMBERED).create()
     with pytest.raises(ValueError, match="other columns"):
@@ -128,7 +137,7 @@ def test_a_later_write_replaces_the_whole_row(spark, tmp_path):
 
 @pytest.mark.parametrize("compacts", [False, True])
 def test_the_greatest_version_stands_whenever_it_was_written(spark, tmp_path, monkeypatch, compacts):
-    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
     table = KeyedTable(spark, str(tmp_path), VERSIONED).create()
     table.insert(texts(spark, ("a", "unversioned", None), ("b", "unversioned", None)).drop("turn"))
     table.upsert(texts(spark, ("a", "newest", 5), ("c", "doomed", 5)))
