@@ -53,6 +53,7 @@ TYPED_FIELDS = (
     Field("nucarteiraparlamentar", "int"),
     Field("txttrecho", max_length=127),
 )
+CATEGORY = next(field for field in TYPED_FIELDS if field.name == "txtdescricao")
 TYPED_NAMES = tuple(field.name for field in TYPED_FIELDS)
 
 # Messages are ordered by the sender's clock, then by their place in the topic.

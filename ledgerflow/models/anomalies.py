@@ -9,26 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.expenses import accounting_month, category, member, tax_id
+from ledgerflow.expenses import CATEGORY, accounting_month, member, tax_id
 from ledgerflow.functions.dates import month_number
-from ledgerflow.functions.parsing import parse_money, parse_time
+from ledgerflow.functions.parsing import parse_field, parse_money, parse_time
 from ledgerflow.operators.columns import derive
 from ledgerflow.operators.joins import Lookup, lookup
 from ledgerflow.operators.keys import number_rows
 from ledgerflow.storage import materialize
 
-# Per aspect: the columns that give the context, and the column that is more or less usual in it.
+# Per aspect: the column that gives the context, and the column that is more or less usual in it.
 HABITS = {
-    "supplier": (["tax_id"], "category"),
-    "timing": ([], "lag"),
-    "member": (["member"], "category"),
-    "form": (["category"], "form"),
+    "supplier": ("tax_id", "category"),
+    "timing": ("is_credit", "lag"),
+    "member": ("member", "category"),
+    "form": ("category", "form"),
 }
 ASPECTS = ["amount", *HABITS]
 NORMAL_IQR = 1.349
 MIN_SPREAD = 0.25
-# Amounts are taken to follow Student's t on a log scale, so that one aspect can't drown the rest.
-TAIL_FREEDOM = 12
+# Log amounts are taken to follow Student's t with this many degrees of freedom.
+TAIL_FREEDOM = 30
 
 
 def score_claims(export: DataFrame) -> DataFrame:
@@ -37,73 +37,79 @@ def score_claims(export: DataFrame) -> DataFrame:
     Aspects: `amount`, far from the category's usual size; `supplier`, a category that this supplier
     seldom bills; `timing`, booked unusually long after or before its issue; `member`, a category
     that this member seldom claims; `form`, a sign, an unreadable amount or a missing tax id that is
-    rare in the category.
+    rare in the category. An aspect whose fields are missing adds nothing, so that gaps in the data
+    don't crowd out odd claims.
     """
     claims = materialize(_claims(export))
-    scored = _with_amount_surprise(claims)
     habits = _learn_habits(claims)
+    scored = _with_amount_surprise(claims)
     for aspect in HABITS:
-        scored = (
-            habits.join(scored.withColumn("habit", _habit(aspect)["habit"]))
-            .withColumnRenamed("surprise", aspect + "_surprise")
-            .drop("habit")
-        )
+        matched = habits.join(scored.withColumn("habit", _habit(aspect)["habit"]), "left")
+        scored = matched.withColumnRenamed("surprise", f"{aspect}_surprise").drop("habit")
 
-    surprises = [F.round(f"{aspect}_surprise", 6).alias(f"{aspect}_surprise") for aspect in ASPECTS]
+    surprises = {aspect: F.round(F.coalesce(f"{aspect}_surprise", F.lit(0.0)), 6) for aspect in ASPECTS}
     strongest = F.greatest(
-        *[F.struct(F.col(f"{aspect}_surprise").alias("s"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS]
+        *[F.struct(value.alias("nats"), F.lit(name).alias("name")) for name, value in surprises.items()]
     )
-    score = F.round(sum(F.col(f"{aspect}_surprise") for aspect in ASPECTS), 6)
-    results = scored.select("row_no", *surprises).select(
-        "*", score.alias("score"), strongest["aspect"].alias("main_reason")
+    results = scored.select(
+        "row_no",
+        F.round(sum(surprises.values()), 6).alias("score"),
+        strongest["name"].alias("main_reason"),
+        *[value.alias(f"{aspect}_surprise") for aspect, value in surprises.items()],
     )
-    ranked = number_rows(results, [F.desc("score"), "row_no"], "rank")
-    return ranked.select("row_no", "rank", "score", "main_reason", *[f"{aspect}_surprise" for aspect in ASPECTS])
+    return number_rows(results, [F.desc("score"), "row_no"], "rank").select("row_no", "rank", *results.columns[1:])
 
 
 def _claims(export: DataFrame) -> DataFrame:
-    lag = month_number(accounting_month()) - month_number(parse_time("datemissao"))
     parsed = derive(
         export,
         "row_no",
-        category=category(),
+        category=F.nullif(parse_field(CATEGORY.name, CATEGORY), F.lit("")),
         member=member(),
         tax_id=tax_id(),
-        amount=parse_money("vlrliquido"),
-        lag=lag,
+        net=parse_money("vlrliquido").cast("double"),
+        months=month_number(accounting_month()) - month_number(parse_time("datemissao")),
+    )
+    months, net = F.col("months"), F.col("net")
+    return parsed.select(
+        "row_no",
+        "category",
+        "member",
+        "tax_id",
+        F.coalesce(net < 0, F.lit(False)).alias("is_credit"),
+        (F.signum(months) * F.ceil(F.log2(F.abs(months) + 1))).cast("int").alias("lag"),
+        F.concat_ws(" ", F.signum(net).cast("string"), F.col("tax_id").isNull().cast("string")).alias("form"),
+        F.when(net != 0, F.log(F.abs(net))).alias("log_amount"),
     )
-    lag, amount = F.col("lag"), F.col("amount")
-    return parsed.withColumns(
-        {
-            "lag": (F.signum(lag) * F.ceil(F.log2(F.abs(lag) + 1))).cast("int"),
-            "form": F.concat_ws(" ", F.signum(amount).cast("string"), F.col("tax_id").isNull().cast("string")),
-            "log_amount": F.when(amount != 0, F.log(F.abs(amount))),
-        }
-    ).drop("amount")
 
 
 def _with_amount_surprise(claims: DataFrame) -> DataFrame:
-    quartiles = claims.groupBy("category").agg(F.percentile_approx("log_amount", [0.25, 0.5, 0.75]).alias("q"))
+    """Claims without a category are measured against each other."""
+    claims = claims.withColumn("peers", F.coalesce("category", F.lit("")))
+    quartiles = claims.groupBy("peers").agg(F.percentile_approx("log_amount", [0.25, 0.5, 0.75]).alias("q"))
     spread = F.greatest((F.col("q")[2] - F.col("q")[0]) / NORMAL_IQR, F.lit(MIN_SPREAD))
-    usual = quartiles.select("category", F.col("q")[1].alias("median"), spread.alias("spread"))
+    usual = quartiles.select("peers", F.col("q")[1].alias("median"), spread.alias("spread"))
     z = (F.col("log_amount") - F.col("median")) / F.col("spread")
     # An amount that is too low costs the public nothing, and counts half as far out.
     z = F.when(z < 0, z / 2).otherwise(z)
     surprise = (TAIL_FREEDOM + 1) / 2 * F.log1p(z * z / TAIL_FREEDOM)
-    return lookup(claims, usual, ["category"]).withColumn("amount_surprise", F.coalesce(surprise, F.lit(0.0)))
+    return lookup(claims, usual, ["peers"]).withColumn("amount_surprise", surprise)
 
 
 def _habit(aspect: str) -> Column:
-    context, value = HABITS[aspect]
-    context_key = F.xxhash64(F.lit(aspect), *context)
-    return F.struct(context_key.alias("context"), F.xxhash64(context_key, value).alias("habit"))
+    """Hashes of an aspect's context and of its value there; null if the claim lacks either."""
+    context, value = map(F.col, HABITS[aspect])
+    context_key = F.xxhash64(F.lit(aspect), context)
+    keys = F.struct(context_key.alias("context"), F.xxhash64(context_key, value).alias("habit"))
+    return F.when(context.isNotNull() & value.isNotNull(), keys)
 
 
 def _learn_habits(claims: DataFrame) -> Lookup:
-    """Per value in a context, its surprise above the context's entropy; 0 if it is below."""
-    counts = materialize(claims.select(F.inline(F.array(*map(_habit, HABITS)))).groupBy("context", "habit").count())
+    """The values whose surprise in their context is above that context's entropy, and by how much."""
+    seen = claims.select(F.inline(F.array(*map(_habit, HABITS)))).dropna()
+    counts = materialize(seen.groupBy("context", "habit").count())
     n = F.col("count")
     # -log(n / N) minus the entropy is the context's mean of log n, less the value's own log n.
     contexts = counts.groupBy("context").agg((F.sum(n * F.log(n)) / F.sum(n)).alias("usual"))
-    surprise = F.greatest(F.col("usual") - F.log(n), F.lit(0.0))
-    return Lookup(lookup(counts, contexts, ["context"]).select("habit", surprise.alias("surprise")), ["habit"])
+    surprises = lookup(counts, contexts, ["context"]).select("habit", (F.col("usual") - F.log(n)).alias("surprise"))
+    return Lookup(surprises.where("surprise > 0"), ["habit"])
