@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS
-from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
+from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, recovery, refresh
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
@@ -176,6 +176,11 @@ def consume(spark: SparkSession, arguments: Arguments) -> None:
     consumers.consume(open_topic(spark, arguments.topic), table, rejects, arguments.checkpoint, decode, arguments.every)
 
 
+def readmit(spark: SparkSession, arguments: Arguments) -> None:
+    """Upsert a consumer's rejected messages that are claims in Latin-1 or in name:value text."""
+    recovery.readmit_messages(Table(spark, arguments.rejects).read(), open_keyed_table(spark, arguments.table, RAW))
+
+
 def watch(spark: SparkSession, arguments: Arguments) -> None:
     """Run a monitor or an archive on a topic, resuming from its folder."""
     messages = open_topic(spark, arguments.topic).stream()
@@ -258,6 +263,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--format", choices=list(CONSUMERS), default="json")
     options.add_argument("--every", **every)
 
+    command(readmit, "rejects", "table")
+
     options = command(watch, "topic", "folder")
     options.add_argument("name", choices=[*ARCHIVES, *STREAM_JOBS])
     options.add_argument("--compact", action="store_true", help="first compact the monitor's tables")

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_NAMES, total
+from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES, total
 from ledgerflow.operators.messages import split_pairs
-from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, refresh
+from ledgerflow.operators.validation import apply_types
+from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, recovery, refresh
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import tables
 from ledgerflow.sinks import Label
@@ -104,6 +105,13 @@ def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def readmit_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the invalid rows of the export that only use local forms, such as `12,50` or `04/03/2021`."""
+    table = tables.new_table(spark, "readmitted", refresh.CURATED_ROWS.with_fields(Field("repaired_fields")))
+    recovery.readmit_rows(apply_types(tables.export(spark, data_dir), TYPED_FIELDS).rejected, table)
+    return table.read()
+
+
 def api_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty typed table from the paged API, each distinct record once."""
     table = tables.new_table(spark, "curated", refresh.CURATED_FROM_API)

@@ -38,3 +38,7 @@ CREATE MACRO has_document() AS coalesce(idedocumento, '') NOT IN ('', '0');
 CREATE MACRO plain_name() AS regexp_replace(upper(strip_accents(txtfornecedor)), '[^A-Z0-9]', '', 'g');
 CREATE MACRO total(x) AS CAST(coalesce(sum(x), 0) AS DECIMAL(18, 2));
 CREATE MACRO json_type_of(x) AS CASE WHEN json_valid(x) THEN json_type(x) END;
+CREATE MACRO whole_again(x) AS if(regexp_full_match(x, '\d+\.0+'), split_part(x, '.', 1), x);
+CREATE MACRO number_again(x) AS
+  CASE WHEN regexp_full_match(x, '(R\$ ?)?-?\d+(\.\d{3})?,\d\d?') THEN replace(replace(ltrim(x, 'R$ '), '.', ''), ',', '.')
+       WHEN regexp_full_match(x, 'R\$ ?-?\d+(\.\d\d?)?') THEN ltrim(x, 'R$ ') ELSE x END;

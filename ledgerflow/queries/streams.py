@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.expenses import RAW, SOURCE_FIELDS
 from ledgerflow.operators.messages import decode_pairs
-from ledgerflow.plans import publishing
+from ledgerflow.plans import publishing, recovery
 from ledgerflow.queries import tables
 from ledgerflow.sinks import KeyedTable, Topic
 from ledgerflow.sinks.topics import stream_parquet
@@ -110,6 +110,14 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def readmit_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic as JSON, then add the rejected messages that are claims in Latin-1 or `name:value` text."""
+    table, rejects = tables.stored_raw(spark, data_dir), tables.new_rejects(spark)
+    consumers.consume(tables.topic(spark, data_dir), table, rejects, scratch_path(spark, "checkpoint"))
+    recovery.readmit_messages(rejects.read(), table)
+    return table.read()
+
+
 def stream_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up downloads as they arrive and keep the newest readable version of each remote table."""
     arrivals = stream_parquet(spark, tables.table_path(data_dir, "snapshot_files"), DOWNLOADS)

@@ -113,7 +113,9 @@ class KeyedTable:
         # Only the settled rows that have a change are merged; the rest pass straight through.
         changed = changes.select(*self._key).distinct()
         if self.spec.version:
-            rivals = settled.join(changed, self._key, "left_semi")
+            # A row without a version loses to any change, and Parquet's statistics skip files of those.
+            versioned = settled.where(" OR ".join(f"{quoted(column.name)} IS NOT NULL" for column in self.spec.version))
+            rivals = versioned.join(changed, self._key, "left_semi")
             changes = changes.unionByName(self._stamp(rivals, 0))
         return settled.join(changed, self._key, "left_anti").unionByName(self._standing(changes))
 

@@ -29,7 +29,9 @@ KAFKA_TO_ENVELOPE = (
     "value AS msg_value",
     "headers",
 )
-KAFKA_READ = {"startingOffsets": "earliest", "includeHeaders": "true"}
+# A long backlog is worked off in batches of these sizes, so that a failure repeats only one of them.
+KAFKA_READ = {"startingOffsets": "earliest", "includeHeaders": "true", "maxOffsetsPerTrigger": "500000000"}
+FOLDER_BATCH = {"maxBytesPerTrigger": str(512 << 30)}
 KAFKA_WRITE = {"kafka.max.block.ms": "5000", "kafka.acks": "all"}
 _PARTITIONS_PER_PUBLISH = 1_000_000
 
@@ -107,4 +109,5 @@ def stream_parquet(spark: SparkSession, location: str, schema: str, **options: s
     folder, _, name = source.uri.rpartition("/")
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{folder}/{{{name}}}" if source.is_file() else source.uri
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    bound = {} if "maxFilesPerTrigger" in options else FOLDER_BATCH
+    return spark.readStream.schema(schema).options(**{**bound, **options}).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import json
 import re
 import zlib
 from datetime import datetime
@@ -70,6 +71,25 @@ def tax_id(row: dict) -> str:
     return re.sub("[^0-9]", "", row["txtcnpjcpf"] or "")
 
 
+def decode_message(payload: bytes) -> dict | None:
+    """The `id` and source fields of a JSON or `name:value` message in UTF-8 or Latin-1, if it has an id."""
+    try:
+        text = payload.decode()
+    except UnicodeDecodeError:
+        text = payload.decode("latin-1")
+    if text.startswith("id:"):
+        message_id, _, body = text[3:].partition(", ")
+        lead, *pieces = re.split(f",({'|'.join(SOURCE_FIELDS)}):", "," + body)
+        record = {name: None if value == "None" else value for name, value in zip(pieces[::2], pieces[1::2])}
+        record = {**record, "id": message_id} if not lead and 2 * len(record) == len(pieces) else None
+    else:
+        record = or_none(json.loads, text)
+    if not isinstance(record, dict) or record.get("id") in (None, ""):
+        return None
+    values = {name: record.get(name) for name in ("id", *SOURCE_FIELDS)}
+    return {name: value if isinstance(value, str | None) else json.dumps(value) for name, value in values.items()}
+
+
 class File(NamedTuple):
     download: dict
     header: list[str] | None

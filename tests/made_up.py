@@ -87,7 +87,7 @@ SCHEMAS = {
 NOTES = ["None", 'say "hi", twice', "back\\", "two\nlines", "cr\r\nlf", " padded ", "🙂", "a,sguf:b", "é" * 200]
 ROUTES = ["", "A/B", " a / b /A/B", "A/A", "A//C/", "C", 'Q"/\\', "line\r\nbreak/B"]
 AMOUNTS = ["10", "10.00", "0.07", "1.005", "2500", "5000", "5000.005", "-10", "-2500", "0", "", " 4e3 ", ".5", "5."]
-BAD_AMOUNTS = ["12,50", "NaN", " ", "999999.995", "1e7", "R$ 5", "1d"]
+BAD_AMOUNTS = ["12,50", "NaN", " ", "999999.995", "1e7", "R$ 5", "1d", "R$1.234,5", "-1,234", "R$ 1.234"]
 TIMES = ["2018-11-04", "2023-01-31T23:59:59Z", "2023-02-01 00:00:00.25", "2022-12-05T10:00:00-03:00", "0202-03-04", ""]
 USUAL = {
     "numano": ["2021", "2022", "2023", "2023", " 2024 ", "+2022", ""],
@@ -112,7 +112,9 @@ USUAL = {
 }
 BROKEN = {
     "numano": ["2021.0", "2147483648", "1_000", "٢٠٢١"],
-    "datemissao": ["2019", "2019-02-30", "04/03/2021", "2021-03-04T24:00:00", "2021-03-04Z", "2021-03-04\n"],
+    "datemissao": [
+        "2019", "2019-02-30", "04/03/2021", "31/02/2021", "2021-03-04T24:00:00", "2021-03-04Z", "2021-03-04\n"
+    ],
     "sguf": ["XAX", " XA"],
     "txttrecho": ["x" * 128],
     "vlrliquido": BAD_AMOUNTS,

@@ -59,7 +59,9 @@ def test_records_go_from_a_site_through_a_topic_to_both_tables(command, spark, t
         "publish --fetch https://files.example.invalid set/claims --format pairs --topic ~/t --work ~/w"
     ) == 0
     assert command("replay --export ~/export.parquet --topic ~/t --passes 2") == 0
-    assert command("consume --topic ~/t --table ~/r --rejects ~/x --checkpoint ~/k --format any") == 0
+    assert command("consume --topic ~/t --table ~/r --rejects ~/x --checkpoint ~/k") == 0
+    assert KeyedTable(spark, f"{tmp_path}/r", RAW).read().count() == 2
+    assert command("readmit --rejects ~/x --table ~/r") == 0
     assert command("load-raw --files ~/files --table ~/r --work ~/w") == 0
     assert KeyedTable(spark, f"{tmp_path}/r", RAW).read().count() == 10
     assert command("maintain --raw ~/r --drop-copies") == 0

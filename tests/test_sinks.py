@@ -175,7 +175,11 @@ def test_kafka_is_read_from_the_start_with_headers(spark):
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
     assert isinstance(topic, KafkaTopic)
     assert topic.read_options == {
-        **shared, "subscribe": "claims", "startingOffsets": "earliest", "includeHeaders": "true"
+        **shared,
+        "subscribe": "claims",
+        "startingOffsets": "earliest",
+        "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "500000000",
     }
     assert topic.write_options == {**shared, "topic": "claims", "kafka.max.block.ms": "5000", "kafka.acks": "all"}
     from_kafka = spark.createDataFrame(

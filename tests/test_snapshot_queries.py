@@ -1,9 +1,11 @@
-"""Queries that unpack files or draw random ids, against brute-force versions."""
+"""Queries that unpack files, change encodings or draw random ids, against brute-force versions."""
+
+from operator import itemgetter
 
 import pytest
 
-from ledgerflow.expenses import SOURCE_FIELDS
-from tests.brute_force import UUID4, files
+from ledgerflow.expenses import MESSAGE_ORDER_NAMES, SOURCE_FIELDS
+from tests.brute_force import UUID4, decode_message, files
 from tests.support import assert_same_rows, table_rows
 
 pytestmark = pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
@@ -145,6 +147,15 @@ def test_every_value_survives_the_topic(run):
     assert_same_rows(without_new_ids(run.rows, "id"), sent)
 
 
+@on("readmit_dead_letters")
+def test_readmitted_messages_take_their_place_in_message_order(run):
+    latest = {row["id"]: row for row in table_rows(run.folder, "raw_expenses")}
+    for message in sorted(table_rows(run.folder, "topic_messages"), key=itemgetter(*MESSAGE_ORDER_NAMES)):
+        if record := decode_message(message["msg_value"] or b""):
+            latest[record["id"]] = record
+    assert_same_rows(run.rows, latest.values())
+
+
 @on("add_uuid")
 def test_every_row_gets_its_own_uuid(run):
     expected = [{"row_no": row["row_no"]} for row in table_rows(run.folder, "expense_rows")]

@@ -129,6 +129,13 @@ def test_the_consumer_stores_each_message_and_reject_once(spark, given, tmp_path
     assert Counter((row["msg_value"], row["reason"]) for row in rows_of(rejects.read())) == Counter(expected)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, given, tmp_path):
+    topic = FolderTopic(spark, f"{given}/topic_messages.parquet", options={"maxBytesPerTrigger": "1"})
+    job = spending.SpendTotals(spark, str(tmp_path))
+    assert_same_table(job.run(topic.stream()).toArrow(), stated_result(given, "stream_spend_totals"))
+    assert list(job.totals.head().labels.values()) == [2]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_the_old_one(spark, tmp_path):
     table, rejects = KeyedTable(spark, str(tmp_path / "raw"), RAW), Table(spark, str(tmp_path / "rejects"))
     for name in ("a", "b"):
