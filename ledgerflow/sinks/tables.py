@@ -196,15 +196,19 @@ class Transaction:
         return len(self.state.folders.get(part, []))
 
     def read(self, part: str = ROWS) -> DataFrame:
-        reader = self._table.spark.read.schema(self.schema(part))
+        schema = self.schema(part)
+        if not self.n_folders(part):
+            nulls = [f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in _types(schema)]
+            return self._table.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self._table.spark.read.schema(schema)
         paths_by_filter = defaultdict(list)
-        for folder in self.state.folders.get(part, []):
+        for folder in self.state.folders[part]:
             paths_by_filter[tuple(folder["retired"])].append(self._uri(folder["path"]))
         scans = [
             reduce(lambda rows, gone: rows.where(f"({gone}) IS NOT TRUE"), retired, reader.parquet(*paths))
             for retired, paths in paths_by_filter.items()
         ]
-        return reduce(lambda a, b: a.union(b), scans) if scans else reader.parquet()
+        return reduce(lambda a, b: a.union(b), scans)
 
     def append(
         self, rows: DataFrame, part: str = ROWS, forbid: Column | None = None, notes: Sequence[str] = ()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.functions.dates import utc_date
 from ledgerflow.operators.messages import decode_json
 from ledgerflow.storage import Location
-from ledgerflow.streaming.runner import run_stream
+from ledgerflow.streaming.runner import start_stream
 
 
 def archive_messages(messages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -23,5 +23,5 @@ def keep_dead_letters(messages: DataFrame, folder: str, every: str | None = None
 def _append(stream: DataFrame, folder: str, every: str | None, *partition_by: str) -> DataFrame:
     output = Location(stream.sparkSession, f"{folder}/messages")
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", output.uri)
-    run_stream(writer, f"{folder}/checkpoint", every)
+    start_stream(writer, f"{folder}/checkpoint", every).awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(output.uri)

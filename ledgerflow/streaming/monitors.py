@@ -15,6 +15,9 @@ from ledgerflow.spec import Field, TableSpec
 from ledgerflow.storage import measure
 from ledgerflow.streaming.runner import StreamJob, accepted_messages
 
+# Counters grow with time and not with the messages, which each task sums before the shuffle.
+COUNTER_PARTITIONS = 8
+
 
 def _volume() -> list[Column]:
     n_bytes = F.sum(F.coalesce(F.length("msg_value"), F.lit(0)))
@@ -32,7 +35,7 @@ class IngestWindows(StreamJob):
     window: about a hundred thousand rows a year.
     """
 
-    output_mode = "update"
+    state_partitions = COUNTER_PARTITIONS
     SPEC = TableSpec(
         (Field("window_start", "timestamp"), *_counters("n_messages", "n_bytes", "n_accepted", "n_rejected")),
         key=("window_start",),
@@ -65,7 +68,7 @@ class PublishRuns(StreamJob):
     shrinks to a few rows before any shuffle.
     """
 
-    output_mode = "update"
+    state_partitions = COUNTER_PARTITIONS
     SPEC = TableSpec(
         (
             *_counters("msg_partition", "slot"),

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.operators.messages import decode_json
 from ledgerflow.sinks import KeyedTable, Label, Table
 from ledgerflow.storage import Location, scratch_scope
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
+
+def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Process what has arrived since the checkpoint; with `every`, such as `1 minute`, keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -25,20 +30,38 @@ def for_each_batch(
     checkpoint: str,
     process: Callable[[DataFrame, Label], None],
     every: str | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Call `process` for each batch with a label that is the same when the batch is repeated.
 
     The label holds the stream's id from the checkpoint. A stream that starts afresh numbers its
     batches from 0 again, and must not be taken for the old one.
+
+    For a stream that aggregates, pass `state_partitions`; its batches are then the changed groups.
     """
-    metadata = Location(stream.sparkSession, checkpoint) / "metadata"
+    spark = stream.sparkSession
+    metadata = Location(spark, checkpoint) / "metadata"
 
     def labelled(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
             process(batch, Label(f"stream {json.loads(metadata.read_text())['id']}", number))
 
-    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(labelled), checkpoint, every)
+    writer = stream.writeStream.outputMode("update" if state_partitions else "append").foreachBatch(labelled)
+    with _shuffle_partitions(spark, state_partitions):
+        query = start_stream(writer, checkpoint, every)
+    query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and keeps one state store per partition."""
+    with _starting:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(n or before))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def accepted_messages(messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -49,7 +72,8 @@ def accepted_messages(messages: DataFrame, names: Sequence[str]) -> DataFrame:
 class StreamJob(ABC):
     """A stream that keeps its checkpoint, its state and its output together under one folder."""
 
-    output_mode = "append"
+    # Set by jobs whose `prepare` aggregates.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -58,7 +82,7 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Consume `stream` from the checkpoint on and return the result so far."""
-        for_each_batch(self.prepare(stream), self.checkpoint, self.process, every, self.output_mode)
+        for_each_batch(self.prepare(stream), self.checkpoint, self.process, every, self.state_partitions)
         return self.result()
 
     def compact(self) -> None:
