@@ -32,7 +32,7 @@ def upsert_rows(
 ) -> None:
     """Write rows by key: this load wins over earlier ones, and within it the greatest `order`.
 
-    Rows with a null or empty key go to `rejects`.
+    In a table with a version, that decides first. Rows with a null or empty key go to `rejects`.
     """
     checked = require_key(rows, table.spec.key)
     with rejects.appending(checked.rejected, label):

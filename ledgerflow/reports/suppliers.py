@@ -72,7 +72,8 @@ def similar_names(export: DataFrame, min_length: int = 8) -> DataFrame:
     """Pairs of normalised supplier names that differ by a single typing slip."""
     spellings = export.groupBy("txtfornecedor").agg(F.count("*").alias("n"))
     names = spellings.groupBy(normalise_name("txtfornecedor").alias("name")).agg(F.sum("n").alias("n_claims"))
-    pairs = one_edit_pairs(materialize(names.where(F.length("name") >= min_length)))
+    # Filtered only once stored, or Spark would push the filter down and normalise every row's name.
+    pairs = one_edit_pairs(materialize(names).where(F.length("name") >= min_length))
     return pairs.selectExpr(
         "a.name AS name_a", "b.name AS name_b", "a.n_claims AS n_claims_a", "b.n_claims AS n_claims_b"
     )

@@ -53,7 +53,7 @@ class KeyedTable:
         return self._table.unlisted_folders()
 
     def insert(self, rows: DataFrame, label: Label | None = None) -> None:
-        """Add rows whose keys are distinct and new, such as fresh UUIDs. Nothing is ever merged."""
+        """Add rows with distinct keys that the table never held, such as fresh UUIDs. Nothing is ever merged."""
         if not self.has(label):
             with self._table.begin(label) as transaction:
                 self._insert(transaction, rows)

@@ -110,18 +110,33 @@ def bind_records(
             "is_short": pa.array(widths < len(header)),
             "surplus": pa.array(surplus, lists.type),
         }
-        for name in names:
-            columns[name] = _take(lists, [positions[name]]) if name in positions else pa.nulls(len(rows), pa.string())
+        # One gather for all columns; an absent name gets a position that no record reaches.
+        bound = _take(lists, np.array([positions.get(name, widths.max()) for name in names], np.int64)[:, None])
+        columns.update({name: bound.slice(place * len(rows), len(rows)) for place, name in enumerate(names)})
         if own_fields:
             starts = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(positions))
             columns["own_names"] = pa.repeat(pa.scalar(list(positions), lists.type), len(rows))
-            columns["own_values"] = pa.ListArray.from_arrays(starts, _take(lists, list(positions.values())))
+            values = _take(lists, np.array(list(positions.values()))[:, None], order="F")
+            columns["own_values"] = pa.ListArray.from_arrays(starts, values)
         yield pa.record_batch(columns)
         first += len(rows)
 
 
-def _take(lists: pa.ListArray, positions: list[int]) -> pa.Array:
-    """The fields at `positions` of every record, record by record; null beyond a record's end."""
+def _take(lists: pa.ListArray, positions: np.ndarray, order: str = "C") -> pa.Array:
+    """Each record's fields at a column vector of `positions`, null beyond its end; order `F` is record by record."""
     offsets = lists.offsets.to_numpy()
-    places = offsets[:-1, None] + np.array(positions)
-    return lists.values.take(pa.array(places.ravel(), mask=(places >= offsets[1:, None]).ravel()))
+    places = offsets[:-1] + positions
+    return lists.values.take(pa.array(places.ravel(order), mask=(places >= offsets[1:]).ravel(order)))
+
+
+def join_small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer, fuller batches: each costs as much to hand to the JVM as a small file does to parse."""
+    waiting, n_records = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_records += batch.num_rows
+        if n_records >= BATCH_RECORDS:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting, n_records = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -120,7 +120,7 @@ def _parse(pieces: DataFrame, names: Sequence[str], own_fields: bool) -> DataFra
         columns.append(to_ddl(text_fields(names)))
     if own_fields:
         columns.append("own_names array<string>, own_values array<string>")
-    return pieces.mapInArrow(parse, ", ".join(columns))
+    return pieces.mapInArrow(lambda batches: gzip_csv.join_small(parse(batches)), ", ".join(columns))
 
 
 @dataclass(frozen=True)

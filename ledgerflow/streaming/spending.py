@@ -127,9 +127,8 @@ class LimitAlerts(StreamJob):
     def _first_excess(self, claims: DataFrame) -> DataFrame:
         sums = {"running_total": F.col("amount"), "n_claims": F.lit(1)}
         running = running_sum(claims, self.GROUP, MESSAGE_ORDER_NAMES, sums)
-        over = running.where(F.col("running_total") > self.limit).withColumn(
-            "running_total", F.col("running_total").cast(TOTAL)
-        )
+        so_far = F.col("running_total")
+        over = running.where(so_far > self.limit).withColumn("running_total", so_far.cast(TOTAL))
         return first_per_key(over.select(*self.ALERTS.names), self.GROUP, ["n_claims"])
 
 
