@@ -39,6 +39,7 @@ class BulkSource:
     """A site that serves `<base_url>/<dataset>/<table_name>.csv.gz`. It is sent no credentials."""
 
     base_url: str
+    connections: int = 16
     opener: Opener = open_url
 
     def chunks(self, dataset: str, table_name: str) -> Iterator[bytes]:
@@ -105,7 +106,7 @@ def _land(downloads: DataFrame, folder: str, path: Column, source: BulkSource |
         return _store(target, source.chunks(**name))
 
     requests = targets.withColumn("name", F.struct(*REMOTE_NAME))
-    return map_files(requests.repartition(spark.sparkContext.defaultParallelism), fetch, ["target", "name"], MANIFEST)
+    return map_files(requests.repartition(source.connections), fetch, ["target", "name"], MANIFEST)
 
 
 def _store(target: str | None, chunks: Iterable[bytes]) -> dict:

@@ -20,6 +20,7 @@ from ledgerflow.spec import quoted, text_fields, to_ddl
 from ledgerflow.storage import measure
 
 TASK_BYTES = 128 << 20
+GZIP_TASK_BYTES = 32 << 20
 MIN_TASK_BYTES = 2 << 20
 BLOCK_CHARACTERS = 1 << 20
 
@@ -50,12 +51,16 @@ class Snapshots:
     def at(cls, spark: SparkSession, location: str) -> Snapshots:
         """Check the `.csv.gz` files that already lie at `location`, numbered in path order."""
         reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv.gz", recursiveFileLookup="true")
-        listed = number_rows(reader.load(location).selectExpr("path AS uri"), ["uri"], "file_id")
-        return cls.check(map_files(_spread(listed), fingerprint, ["uri"], MANIFEST))
+        listed, size = measure(reader.load(location).selectExpr("path AS uri", "length"), total=F.sum("length"))
+        numbered = _spread(number_rows(listed.select("uri"), ["uri"], "file_id"), size["total"], GZIP_TASK_BYTES)
+        return cls.check(map_files(numbered, fingerprint, ["uri"], MANIFEST))
 
     @classmethod
     def check(cls, manifest: DataFrame) -> Snapshots:
-        inspected = map_files(_spread(manifest), gzip_csv.inspect_file, ["uri", "error"], gzip_csv.INSPECTED)
+        """Read each file of a manifest to its end."""
+        manifest, size = measure(manifest, total=F.sum("n_bytes"))
+        spread = _spread(manifest, size["total"], GZIP_TASK_BYTES)
+        inspected = map_files(spread, gzip_csv.inspect_file, ["uri", "error"], gzip_csv.INSPECTED)
         files, sizes = measure(inspected, total=F.sum("text_bytes"), largest=F.max("text_bytes"))
         return cls(files, sizes["total"] or 0, sizes["largest"] or 0)
 
@@ -75,20 +80,25 @@ class Snapshots:
         """
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         share = min(max(self.total_bytes // cores, MIN_TASK_BYTES), TASK_BYTES)
-        n_tasks = max(math.ceil(self.total_bytes / TASK_BYTES), cores)
         readable = self.files.where("error IS NULL").select("file_id", "uri", "header", "text_bytes")
         is_large = F.col("text_bytes") > share
 
-        records = _parse(readable.where(~is_large).repartition(n_tasks, "file_id"), names, own_fields)
+        records = _parse(_spread(readable.where(~is_large), self.total_bytes), names, own_fields)
         if self.largest_bytes > share:
-            blocks = readable.where(is_large).repartition(n_tasks, "file_id").mapInArrow(_cut, _BLOCKS)
-            records = records.union(_parse(blocks.repartition(n_tasks, "file_id", "first"), names, own_fields))
+            blocks = _spread(readable.where(is_large), self.total_bytes).mapInArrow(_cut, _BLOCKS)
+            records = records.union(
+                _parse(_spread(blocks, self.total_bytes, by=("file_id", "first")), names, own_fields)
+            )
         shape = "CASE WHEN is_short THEN 'short' WHEN surplus IS NOT NULL THEN 'long' ELSE 'ok' END AS shape"
         return records.selectExpr("file_id", "record_no", shape, *map(quoted, records.columns[3:]))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+def _spread(
+    pieces: DataFrame, n_bytes: int | None, task_bytes: int = TASK_BYTES, by: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """Partition by the bytes that the rows stand for. Spark would go by the rows' own, tiny size."""
+    n_tasks = max(math.ceil((n_bytes or 0) / task_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
+    return pieces.repartition(n_tasks, *by)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
