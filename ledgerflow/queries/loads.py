@@ -73,7 +73,8 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_snapshot(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
     """Backfill a topic with the whole export, several times over, and list the messages sent."""
-    return publishing.replay(tables.export(spark, data_dir), tables.new_topic(spark), SOURCE_FIELDS, ["row_no"], passes)
+    export = tables.on_all_cores(tables.export(spark, data_dir))
+    return publishing.replay(export, tables.new_topic(spark), SOURCE_FIELDS, ["row_no"], passes)
 
 
 def monthly_run(spark: SparkSession, data_dir: str, run_id: str = "first") -> DataFrame:

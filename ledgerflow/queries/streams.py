@@ -67,7 +67,7 @@ def snapshot_to_raw_via_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_early = F.col("row_no") <= export.agg(F.percentile_approx("row_no", 0.5, 100)).first()[0]
     for delivery in (export.where(is_early), export.where(~is_early)):
-        publishing.publish_json(delivery, topic, SOURCE_FIELDS, ["row_no"])
+        publishing.publish_json(tables.on_all_cores(delivery), topic, SOURCE_FIELDS, ["row_no"])
         consumers.consume(topic, table, rejects, checkpoint)
     return table.read()
 
@@ -77,7 +77,7 @@ def load_other_table_by_spec(
 ) -> DataFrame:
     """Publish, consume and upsert any table, given only its description."""
     topic = tables.new_topic(spark)
-    publishing.publish_table(tables.read_table(spark, data_dir, name), topic, spec)
+    publishing.publish_table(tables.on_all_cores(tables.read_table(spark, data_dir, name)), topic, spec)
     return _consume(spark, topic, tables.new_keyed_table(spark, spec), consumers.json_records)
 
 

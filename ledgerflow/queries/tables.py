@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table that has fewer splits than there are cores, for work that costs more than a shuffle.
+
+    The tasks that publish to a folder topic also decide how many can consume it.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def export(spark: SparkSession, data_dir: str) -> DataFrame:
     """This month's export: `row_no` and the source fields as text."""
     return read_table(spark, data_dir, "expense_rows")

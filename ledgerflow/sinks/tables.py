@@ -124,7 +124,7 @@ class Table:
                 transaction.overwrite(transaction.read(part).hint("rebalance"), part)
 
     def unlisted_folders(self) -> list[str]:
-        """Data folders that the table no longer lists, for a retention policy to remove."""
+        """Data folders that the table doesn't list. They can be removed while nothing reads or writes it."""
         listed = {folder["path"] for folders in self.head().folders.values() for folder in folders}
         data = self.location / "data"
         names = data.names() if data.exists() else []
@@ -162,6 +162,8 @@ class Transaction:
     """Changes to one state of a table, invisible until `commit`; a `with` block commits on success."""
 
     def __init__(self, table: Table, base: Commit, label: Label | None):
+        if base.has(label):
+            raise ConcurrentWriteError(f"{table.location.uri} already has {label}")
         self._table = table
         self._identity = table.spec.identity if table.spec else None
         self.state = copy.deepcopy(base)

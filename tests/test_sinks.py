@@ -116,6 +116,13 @@ def test_many_small_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     assert table.begin().n_folders() <= 3
 
 
+def test_a_label_is_never_committed_twice(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NUMBERED)
+    table.begin(Label("load")).commit()
+    with pytest.raises(ConcurrentWriteError):
+        table.begin(Label("load"))
+
+
 def test_other_columns_are_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path), NUMBERED).create()
     with pytest.raises(ValueError, match="other columns"):
