@@ -14,6 +14,7 @@ from ledgerflow.storage import measure
 
 BROADCAST_SETTING = "spark.ledgerflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+SALTS_PER_SHARE = 4
 _ROW_BYTES = 32
 _VALUE_BYTES = 16
 
@@ -37,8 +38,8 @@ class Salting:
     """How to spread each hot key of `rows` over many tasks in a shuffle join.
 
     One pass counts the keys. A key with more rows than half a task's fair share is hot: it gets
-    as many salts as it has such shares, and the other side's rows are replicated that often. The
-    salt is the input partition, so that exact copies spread too and a retried task salts as before.
+    a few salts for each such share, and the other side's rows are replicated that often. The salt
+    is the input partition, so that exact copies spread too and a retried task salts as before.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -49,7 +50,7 @@ class Salting:
         counts = rows.groupBy(F.expr(key)).count().observe(counted, F.sum("count").alias("n_rows"))
         largest = counts.orderBy(F.desc("count")).limit(n_shares).collect()
         share = counted.get["n_rows"] / n_shares if largest else 0
-        hot = [f"{hashed}L, {math.ceil(n / share)}" for hashed, n in largest if n > max(share, 1)]
+        hot = [f"{hashed}L, {math.ceil(SALTS_PER_SHARE * n / share)}" for hashed, n in largest if n > max(share, 1)]
 
         self._n_salts = f"coalesce(try_element_at(map({', '.join(hot)}), {key}), 1)" if hot else None
         self.on = [*on, "_salt"] if hot else list(on)

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise every stream gets its own class loader and compiles all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Keeps generated code from one streaming batch or graph sweep to the next; the default is 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -15,6 +15,11 @@ from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
 from tests import made_up
 
+LOCAL = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
 # What a large cluster does to a plan, and settings that the library must not depend on.
 HARSH = {
     BROADCAST_SETTING: "0",
@@ -28,8 +33,7 @@ HARSH = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    session = build_session("ledgerflow-tests", "local[*]", settings)
+    session = build_session("ledgerflow-tests", "local[*]", LOCAL)
     session.sparkContext.setLogLevel("OFF")
     return session
 
