@@ -54,3 +54,11 @@ def differing_fields(old: str, new: str, names: Iterable[str]) -> Column:
     """The sorted names of the fields in which two struct columns differ; null equals null."""
     tests = [f"IF({old}.{quoted(name)} <=> {new}.{quoted(name)}, NULL, {literal(name)})" for name in sorted(names)]
     return F.expr(f"array_compact(array({', '.join(tests)}))")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until it clashes with no column of `rows` in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.columns import unused_name
 from ledgerflow.spec import quoted
 from ledgerflow.storage import measure
 
@@ -39,7 +41,8 @@ class Salting:
 
     One pass counts the keys. A key with more rows than half a task's fair share is hot: it gets
     a few salts for each such share, and the other side's rows are replicated that often. The salt
-    is the input partition, so that exact copies spread too and a retried task salts as before.
+    is a hash of the row and its input partition: a key that arrives in one partition is split,
+    exact copies spread over the partitions that hold them, and a retried task salts as before.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -53,15 +56,22 @@ class Salting:
         hot = [f"{hashed}L, {math.ceil(SALTS_PER_SHARE * n / share)}" for hashed, n in largest if n > max(share, 1)]
 
         self._n_salts = f"coalesce(try_element_at(map({', '.join(hot)}), {key}), 1)" if hot else None
-        self.on = [*on, "_salt"] if hot else list(on)
-        self.rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {self._n_salts}")) if hot else rows
+        self._salt = unused_name(rows, "_salt")
+        self.on = [*on, self._salt] if hot else list(on)
+        self.rows = rows.withColumn(self._salt, self._salt_of(rows)) if hot else rows
+
+    def _salt_of(self, rows: DataFrame) -> Column:
+        hashable = [quoted(name) for name, sql_type in rows.dtypes if not re.search("map<|variant", sql_type)]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
+        n_salts = F.expr(self._n_salts)
+        return F.when(n_salts > 1, F.pmod(draw, n_salts).cast("int")).otherwise(0)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the replicated rows")
         if self._n_salts:
-            table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {self._n_salts} - 1))"))
-        return self.rows.join(table, self.on, how).drop("_salt")
+            table = table.withColumn(self._salt, F.expr(f"explode(sequence(0, {self._n_salts} - 1))"))
+        return self.rows.join(table, self.on, how).drop(self._salt)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

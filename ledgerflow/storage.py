@@ -1,12 +1,11 @@
 """Locations in shared storage, and scratch space for intermediate tables.
 
 Intermediate results are written under `spark.checkpoint.dir`, so a lost executor costs a few
-tasks and never the work of earlier steps.
+tasks and never the work of earlier steps. Where that is unset, the session's warehouse serves.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -47,13 +46,16 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Make this small file appear whole; raise `FileExistsError` if it is already there."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
@@ -105,10 +107,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_one_machine = context.master.partition("[")[0] == "local"
+    if warehouse.startswith(("file:", "/")) and not is_one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def write_parquet(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:

@@ -32,8 +32,12 @@ HARSH = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("ledgerflow-tests", "local[*]", LOCAL)
+def spark(tmp_path_factory) -> SparkSession:
+    folders = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("ledgerflow-tests", "local[*]", {**LOCAL, **folders})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -46,16 +50,27 @@ def harsh_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The folder of sample tables. Tests that need it are skipped unless `TEST_DATA_DIR` is set."""
+    return _sample_folder() or pytest.skip("TEST_DATA_DIR is not set")
+
+
+def _sample_folder() -> str | None:
+    data_dir = os.environ.get("TEST_DATA_DIR")
+    return str(Path(data_dir, "sf0.01")) if data_dir else None
+
+
 class Dataset(NamedTuple):
     session: SparkSession
-    folder: str
+    folder: str | None
 
 
 @pytest.fixture(scope="session")
 def datasets(spark, harsh_spark, tmp_path_factory) -> dict[str, Dataset]:
     awkward = made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables(), n_files=3)
     return {
-        "sample": Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))),
+        "sample": Dataset(spark, _sample_folder()),
         "awkward": Dataset(harsh_spark, awkward),
         "empty": Dataset(spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
@@ -85,11 +100,13 @@ def query_runs(request, datasets) -> Iterator[dict]:
     ]
     with ThreadPoolExecutor(5) as pool:
         wanted = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
-        yield {case: pool.submit(run, *case) for case in wanted}
+        yield {case: pool.submit(run, *case) for case in wanted if datasets[case[1]].folder}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def run(query_runs, query: str, dataset: str) -> QueryRun:
     """The result of the test's `query` on its `dataset`."""
+    if (query, dataset) not in query_runs:
+        pytest.skip("TEST_DATA_DIR is not set")
     return query_runs[query, dataset].result()

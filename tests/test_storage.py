@@ -16,9 +16,15 @@ def test_scratch_lies_under_the_checkpoint_folder(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def folder(master: str, warehouse: str) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": warehouse}
+        return storage._shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+    assert folder("yarn", "hdfs://lake/warehouse") == "hdfs://lake/warehouse"
+    assert folder("local[2]", "file:/home/warehouse") == "file:/home/warehouse"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage._shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder("yarn", "file:/home/warehouse")
 
 
 def test_a_scope_removes_only_its_own_tables(spark):
