@@ -108,8 +108,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    is_one_machine = context.master.partition("[")[0] == "local"
-    if warehouse.startswith(("file:", "/")) and not is_one_machine:
+    if warehouse.startswith(("file:", "/")) and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return warehouse
 
