@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_duplicates, language, quality, sharding, simhash
+from ledgerflow.llm import exact_duplicates, language, lines, mixing, pieces, quality, sharding, simhash, warc
 from ledgerflow.llm.texts import whole_text
 from ledgerflow.queries.tables import read_table
-from ledgerflow.storage import scratch_path
+from ledgerflow.storage import materialize, scratch_path
 
 N_SHARDS = 40
 # What a shard spends on a record beside its text.
 RECORD_OVERHEAD_BYTES = 16
+# Large sources are damped, English makes up half, and rare topics are lifted a little.
+MIX_MARGINS = (
+    mixing.Margin("source", power=0.5),
+    mixing.Margin("lang", {"en": 0.5}, power=0.7),
+    mixing.Margin("topic", power=0.9),
+)
+MIX_BUDGET_SHARE = 0.6
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +39,23 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.find_near_copies(documents(spark, data_dir), shingle_words=4, max_distance=4)
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, storing a repeated payload once, and describe each as it is read back."""
+    files = warc.write_warc(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = warc.read_warc(files).withColumns(digests).drop("payload", "fields", "http_headers")
+    return warc.resolve_revisits(materialize(records), list(digests)).select(
+        "page_id", *digests, "record_type", "refers_to", "url"
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a mixture with target weights by source, language and topic, and its draw."""
+    described = mixing.describe(documents(spark, data_dir))
+    described = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return mixing.draw(described, mixing.calibrate(described, MIX_MARGINS, MIX_BUDGET_SHARE))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from white space."""
     return exact_duplicates.find_copies(documents(spark, data_dir))
@@ -42,6 +66,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(documents(spark, data_dir))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of three lines or fifty words that occurred earlier in the corpus."""
+    return lines.drop_repeated_runs(documents(spark, data_dir).select("doc_id", "text"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents in random order to shards of equal row counts, and list what they hold."""
     shards = sharding.write_shards(documents(spark, data_dir), scratch_path(spark, "shards"), N_SHARDS)
@@ -54,3 +83,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = pieces.encode_texts(documents(spark, data_dir), pieces.Tokenizer.load(spark))
+    return encoded.select("doc_id", "n_tokens", "round_trip", "ids")
