@@ -47,8 +47,8 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: i
     """Delete from `text` each run of lines that began earlier, in a smaller `doc_id` or in the same text.
 
     A run counts if it has `min_lines` lines or `min_words` words. Lines end at `\\n` and are equal if their
-    words are; blank lines are skipped in matching and go only from inside a run. The first occurrence of
-    any line always stays. Adds `n_lines_removed` and `removed_runs`, as `first` and `last` line from 0.
+    words are; blank lines are skipped in matching and go with the line before them. The first occurrence
+    of any line always stays. Adds `n_lines_removed` and `removed_runs`, as `first` and `last` line from 0.
 
     Every row is returned, with empty text if nothing is left; null text stays null. Rows with the same id
     and text are one document, and other rows that share an id are ordered by a hash of their text.
@@ -121,15 +121,16 @@ def _later_windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
 
 
 def _hash_lines(text: bytes, min_lines: int, min_words: int) -> tuple:
-    numbers, words, digests = [], [], []
-    for number, line in enumerate(text.split(b"\n")):
+    """Of each line with words its number, word count and digest; the numbers end with the count of all lines."""
+    lines, numbers, words, digests = text.split(b"\n"), [], [], []
+    for number, line in enumerate(lines):
         if parts := line.split():
             numbers.append(number)
             words.append(len(parts))
             digests.append(xxh3_128_digest(b" ".join(parts)))
     selected = sorted({place for _, _, place in winnow(digests, words, min_lines, min_words)})
     fingerprints = [(place, int.from_bytes(digests[place][:8], signed=True)) for place in selected]
-    return numbers, words, b"".join(digests), fingerprints
+    return [*numbers, len(lines)], words, b"".join(digests), fingerprints
 
 
 def _extend(doc: dict, min_lines: int, min_words: int) -> Iterator[dict]:
@@ -139,7 +140,8 @@ def _extend(doc: dict, min_lines: int, min_words: int) -> Iterator[dict]:
     for first, last, place in winnow(digests, doc["words"], min_lines, min_words):
         if place in seeds:
             run = xxh3_128_digest(b"".join(digests[first : last + 1]))
-            yield dict(zip(_EXTENSION.names, (doc["doc_id"], doc["variant"], numbers[first], numbers[last], run)))
+            lines = numbers[first], numbers[last + 1] - 1
+            yield dict(zip(_EXTENSION.names, (doc["doc_id"], doc["variant"], *lines, run)))
 
 
 def _variant() -> Column:
