@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.texts import WORD, keep_documents, whole_text
 from ledgerflow.operators.columns import derive
 from ledgerflow.operators.joins import lookup
+from ledgerflow.spec import quoted
 from ledgerflow.storage import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -135,14 +136,20 @@ def thresholds(
     sketch of a wider one: its last column is dropped, and so on up to the whole corpus.
     """
     sketches = materialize(merge_sketches(sketches, by))
-    chosen = _fences(sketches, by, rules, reach)
+    chosen = _quartiles(sketches, by)
     for depth in reversed(range(len(by))):
-        wider = _fences(merge_sketches(sketches, by[:depth]), by[:depth], rules, reach)
-        wider = wider.select(_key(by[:depth]), F.struct("n_docs", "fences").alias("wider"))
-        joined = lookup(chosen.withColumn("group", _key(by[:depth])), wider, ["group"])
-        own = F.when(F.col("n_docs") >= min_docs, F.struct("n_docs", "fences")).otherwise(F.col("wider"))
-        chosen = joined.select(*by, own.alias("own")).select(*by, "own.*")
-    return chosen
+        key = _key(["rule", *by[:depth]])
+        wider = _quartiles(merge_sketches(sketches, by[:depth]), by[:depth]).select(key, F.col("own").alias("wider"))
+        own = F.when(F.col("own.n_docs") >= min_docs, F.col("own")).otherwise(F.col("wider"))
+        chosen = lookup(chosen.select("*", key), wider, ["group"]).select(*by, "rule", own.alias("own"))
+
+    def fence(rule: Rule) -> Column:
+        lower, upper = (F.max(F.when(F.col("rule") == rule.name, F.col("own")[end])) for end in ("lower", "upper"))
+        margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
+        low, high = F.when(F.lit(rule.below), lower - margin), F.when(F.lit(rule.above), upper + margin)
+        return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
+
+    return chosen.groupBy(*by).agg(F.struct(*map(fence, rules)).alias("fences"))
 
 
 def judge_documents(
@@ -157,8 +164,10 @@ def judge_documents(
     A document is kept if it passes the base rules and lies within or on every fence of its group. Null
     in a column of `by` is a value like any other. Repeated rows are measured and counted each time.
     """
+    if not by:
+        raise ValueError("thresholds need at least one column to group by")
     keys = [f"key_{place}" for place in range(len(by))]
-    named = docs.select("doc_id", "text", *[docs[name].alias(key) for name, key in zip(by, keys)])
+    named = docs.select("doc_id", "text", *[F.col(quoted(name)).alias(key) for name, key in zip(by, keys)])
     measured = materialize(measure_texts(named, "doc_id", *keys))
     fences = thresholds(sketch(measured, keys, rules), keys, rules, reach, min_docs).select(_key(keys), "fences")
     joined = lookup(measured.withColumn("group", _key(keys)), fences, ["group"], "left")
@@ -179,30 +188,24 @@ def keep_good_documents(docs: DataFrame, by: Sequence[str] = ("lang", "source"),
     return keep_documents(docs, judge_documents(docs, by, **options))
 
 
-def _fences(sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule], reach: float) -> DataFrame:
-    """Per group its `n_docs` and `fences`. The window runs over the bins of one sketch."""
+def _quartiles(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and rule, `own`: its `n_docs` and quartiles. The window runs over the bins of one sketch."""
     one_sketch = Window.partitionBy(*by, "rule")
     ranked = sketches.withColumns(
         {"rank": F.sum("n").over(one_sketch.orderBy("bin")), "n_docs": F.sum("n").over(one_sketch)}
     )
 
-    def quantile(rule: Rule, share: float) -> Column:
-        reached = (F.col("rule") == rule.name) & (F.col("rank") >= share * F.col("n_docs"))
-        found = F.min(F.when(reached, F.col("bin")))
+    def quantile(share: float) -> Column:
+        found = F.min(F.when(F.col("rank") >= share * F.col("n_docs"), F.col("bin")))
         return F.when(found == _ZERO_BIN, 0.0).otherwise(2 * F.pow(F.lit(_GAMMA), found) / (1 + _GAMMA))
 
-    def fence(rule: Rule) -> Column:
-        lower, upper = quantile(rule, 0.25), quantile(rule, 0.75)
-        margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
-        low, high = F.when(F.lit(rule.below), lower - margin), F.when(F.lit(rule.above), upper + margin)
-        return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
-
-    return ranked.groupBy(*by).agg(F.max("n_docs").alias("n_docs"), F.struct(*map(fence, rules)).alias("fences"))
+    own = F.struct(F.max("n_docs").alias("n_docs"), quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
+    return ranked.groupBy(*by, "rule").agg(own.alias("own"))
 
 
 def _key(names: Sequence[str]) -> Column:
-    """A join key in which null equals null, and which exists for no columns too."""
-    return F.struct(F.lit(len(names)).alias("depth"), *names).alias("group")
+    """A join key in which null equals null."""
+    return F.struct(*names).alias("group")
 
 
 def _bin(value: Column) -> Column:
