@@ -1,7 +1,8 @@
 """Parquet tables with a primary key.
 
 An upsert only appends its rows as pending changes, so its cost follows the batch and not the
-table. Reading lets the changes override the settled rows, and `compact` folds them in.
+table. Reading lets the changes override the settled rows. Once they pass a share of the table, the
+upsert folds them in, so reads stay cheap and each row is rewritten a bounded number of times on average.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from ledgerflow.sinks.tables import ROWS, Label, Table, Transaction
 from ledgerflow.spec import TableSpec, quoted
 
 CHANGES = "changes"
+FOLD_SHARE = 0.25
+# Fewer changes than this are cheaper to merge on every read than to fold in.
+FOLD_ROWS = 250_000
 
 
 def with_version_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -28,10 +32,11 @@ def with_version_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 class KeyedTable:
     """A table at `location` that holds one row per `spec.key`. Its parent folder is its namespace."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, fold_rows: int = FOLD_ROWS):
         if not spec.key:
             raise ValueError("a keyed table needs a key")
         self.spec = spec
+        self._fold_rows = fold_rows
         self._table = Table(spark, location, spec)
         self._key = list(spec.key)
         self._stored = [column.name for column in spec.stored_fields]
@@ -56,17 +61,12 @@ class KeyedTable:
         """Add rows with distinct keys that the table never held, such as fresh UUIDs. Nothing is ever merged."""
         if not self.has(label):
             with self._table.begin(label) as transaction:
-                self._insert(transaction, rows)
+                transaction.append(with_version_columns(rows, self.spec), forbid=self._missing_key())
 
     def upsert(
-        self,
-        rows: DataFrame,
-        label: Label | None = None,
-        order: str | None = None,
-        delete: DataFrame | None = None,
-        insert: DataFrame | None = None,
+        self, rows: DataFrame, label: Label | None = None, order: str | None = None, delete: DataFrame | None = None
     ) -> None:
-        """Write whole rows by key, and in the same commit `delete` some keys and `insert` new ones.
+        """Write whole rows by key, and in the same commit `delete` some keys.
 
         The greatest version stands; among equal versions the later write, and within this write
         the greatest value of the integer column `order`. A missing key fails the write, so set
@@ -79,8 +79,9 @@ class KeyedTable:
             if delete is not None:
                 changes = changes.unionByName(self._tombstones(transaction, delete), allowMissingColumns=True)
             transaction.append(changes, CHANGES, forbid=self._missing_key())
-            if insert is not None:
-                self._insert(transaction, insert)
+        pending = transaction.n_rows(CHANGES)
+        if pending >= self._fold_rows and pending >= FOLD_SHARE * transaction.n_rows(ROWS):
+            self.compact()
 
     def delete(self, keys: DataFrame, label: Label | None = None) -> None:
         self.upsert(self.read().limit(0), label, delete=keys)
@@ -96,9 +97,6 @@ class KeyedTable:
             transaction.overwrite(self._current(transaction).hint("rebalance"))
             transaction.clear(CHANGES)
 
-    def _insert(self, transaction: Transaction, rows: DataFrame) -> None:
-        transaction.append(with_version_columns(rows, self.spec), forbid=self._missing_key())
-
     def _current(self, transaction: Transaction, keys: DataFrame | None = None) -> DataFrame:
         def read(part: str) -> DataFrame:
             rows = transaction.read(part)

@@ -72,12 +72,12 @@ class Table:
         self._seen = Commit()
 
     def create(self) -> Self:
-        """Create the table if it is absent; an existing one keeps its rows."""
+        """Create the table if it is absent; an existing one keeps its rows, and columns that were added to it."""
         transaction = self.begin()
         if ROWS not in transaction.state.schemas:
             transaction.declare(ROWS, self._declared_schema())
             transaction.commit()
-        elif _types(transaction.schema(ROWS)) != _types(self._declared_schema()):
+        elif _types(transaction.schema(ROWS)[: len(declared := self._declared_schema())]) != _types(declared):
             raise ValueError(f"{self.location.uri} exists with other columns")
         return self
 
@@ -197,6 +197,11 @@ class Transaction:
     def n_folders(self, part: str = ROWS) -> int:
         return len(self.state.folders.get(part, []))
 
+    def n_rows(self, part: str = ROWS) -> int:
+        """The rows stored in a part, retired ones included. Only adopted files have to be counted."""
+        counts = [folder.get("n_rows") for folder in self.state.folders.get(part, [])]
+        return self.read(part).count() if None in counts else sum(counts)
+
     def read(self, part: str = ROWS) -> DataFrame:
         schema = self.schema(part)
         if not self.n_folders(part):
@@ -221,6 +226,9 @@ class Transaction:
         """
         if part == ROWS and self._table.spec:
             self.declare(ROWS, self._table._declared_schema())
+            further = self.schema(ROWS)[len(self._table.spec.stored_fields) :]
+            if absent := [column for column in further if column.name not in rows.columns]:
+                rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
         self.declare(part, rows.schema)
         schema = self.schema(part)
         rows = rows.selectExpr(*map(quoted, [*schema.names, *notes]))
@@ -243,6 +251,11 @@ class Transaction:
         self.clear(part)
         return self.append(rows, part)
 
+    def redefine(self, rows: DataFrame) -> None:
+        """Replace the rows by ones with further columns, which later appends may leave out."""
+        self.state.schemas[ROWS] = rows.schema.toNullable().jsonValue()
+        self.overwrite(rows)
+
     def clear(self, part: str = ROWS) -> None:
         self.state.folders[part] = []
 
@@ -260,7 +273,8 @@ class Transaction:
     def _merge_small_folders(self, part: str) -> None:
         """Keep a stream, which adds a folder with every batch, from leaving thousands of them."""
         folders = self.state.folders[part]
-        small = [folder for folder in folders if folder["is_small"] and not folder["retired"]]
+        whole = [folder for folder in folders if not folder["retired"]]
+        small = [folder for folder in whole if folder.get("n_rows", SMALL_FOLDER_ROWS) < SMALL_FOLDER_ROWS]
         if len(small) > MAX_SMALL_FOLDERS:
             self.state.folders[part] = [folder for folder in folders if folder not in small]
             reader = self._table.spark.read.schema(self.schema(part))
@@ -270,8 +284,8 @@ class Transaction:
         return {"last_id": F.max(self._identity)} if self._identity and part == ROWS else {}
 
     def _list(self, part: str, path: str, seen: dict[str, Any]) -> None:
-        is_small = seen.get("n_rows", SMALL_FOLDER_ROWS) < SMALL_FOLDER_ROWS
-        self.state.folders.setdefault(part, []).append({"path": path, "is_small": is_small, "retired": []})
+        size = {"n_rows": seen["n_rows"]} if "n_rows" in seen else {}
+        self.state.folders.setdefault(part, []).append({"path": path, **size, "retired": []})
         ids = [value for value in (self.state.last_id, seen.get("last_id")) if value is not None]
         self.state.last_id = max(ids, default=None)
 

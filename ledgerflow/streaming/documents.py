@@ -1,71 +1,48 @@
 """Streams about resent claims: one row per document, and a log of corrections.
 
-A message may arrive any time after its turn and still takes its place in message order. State is
-therefore kept in tables, without a watermark, and a batch touches only the rows of its own keys.
+A message may arrive any time after its turn and still takes its place in message order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.expenses import DOCUMENT, MESSAGE_ORDER, MESSAGE_ORDER_NAMES, SOURCE_FIELDS, has_document
 from ledgerflow.functions.parsing import text_or_empty
 from ledgerflow.operators.columns import flatten, struct_of
-from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.ordered import previous_max
-from ledgerflow.sinks import KeyedTable, Label, Table
 from ledgerflow.spec import Field, TableSpec, text_fields
-from ledgerflow.storage import materialize
-from ledgerflow.streaming.runner import StreamJob, accepted_messages
+from ledgerflow.streaming.runner import AggregatingJob, accepted_messages
 
 
-class FirstDocuments(StreamJob):
+class FirstDocuments(AggregatingJob):
     """Each document once, from its first message, with how often and under how many ids it came."""
 
     FIRST = (*MESSAGE_ORDER, *text_fields(["id", "vlrliquido"]))
     SPEC = TableSpec(
         (*text_fields(DOCUMENT), *FIRST, Field("n_messages", "bigint"), Field("n_ids", "bigint")), key=DOCUMENT
     )
-    SEEN = TableSpec(text_fields([*DOCUMENT, "id"]), key=(*DOCUMENT, "id"))
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.documents = KeyedTable(spark, f"{folder}/documents", self.SPEC).create()
-        self.seen = KeyedTable(spark, f"{folder}/seen_ids", self.SEEN).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         claims = accepted_messages(stream, [*DOCUMENT, "vlrliquido"]).where(has_document())
-        return claims.select(
-            "idedocumento", text_or_empty("numparcela").alias("numparcela"), *(f.name for f in self.FIRST)
-        )
-
-    def process(self, batch: DataFrame, label: Label) -> None:
-        key = list(self.SEEN.key)
-        first = struct_of(field.name for field in self.FIRST).alias("first")
-        sightings = materialize(batch.groupBy(*key).agg(F.min(first).alias("first"), F.count("*").alias("n_messages")))
-        known = self.seen.read(sightings).withColumn("is_known", F.lit(True))
-        marked = sightings.join(known, key, "left")
-
-        arrived = marked.select(
-            *DOCUMENT, "first", "n_messages", F.col("is_known").isNull().cast("bigint").alias("n_ids")
-        )
-        stored = self.documents.read(sightings.select(*DOCUMENT).distinct()).select(
-            *DOCUMENT, first, "n_messages", "n_ids"
-        )
-        merged = arrived.union(stored).groupBy(*DOCUMENT).agg(
-            F.min("first").alias("first"), F.sum("n_messages").alias("n_messages"), F.sum("n_ids").alias("n_ids")
+        claims = claims.withColumn("numparcela", text_or_empty("numparcela"))
+        messages = claims.select(*DOCUMENT, struct_of(field.name for field in self.FIRST).alias("first"))
+        # A document's ids are remembered one by one, so that no row of state grows with them.
+        new_ids = claims.select(*DOCUMENT, "id").dropDuplicates()
+        counted = messages.unionByName(new_ids, allowMissingColumns=True).groupBy(*DOCUMENT).agg(
+            F.min("first").alias("first"), F.count("first").alias("n_messages"), F.count("id").alias("n_ids")
         )
-        # The documents come first: on a repeat they must still see which ids were new.
-        self.documents.upsert(flatten(merged, "first"), label)
-        self.seen.insert(marked.where("is_known IS NULL"), label)
+        return flatten(counted, "first")
 
     def result(self) -> DataFrame:
-        return self.documents.read().select(*DOCUMENT, "id", "msg_time", "vlrliquido", "n_messages", "n_ids")
+        return self.table.read().select(*DOCUMENT, "id", "msg_time", "vlrliquido", "n_messages", "n_ids")
 
 
-class Corrections(StreamJob):
-    """The fields in which each message differs from the one before it under the same id."""
+class Corrections(AggregatingJob):
+    """The fields in which each message differs from the one before it under the same id.
+
+    A late message can fall between any two, so an id's state is all its versions, and must fit in a task.
+    """
 
     SPEC = TableSpec(
         (
@@ -76,36 +53,22 @@ class Corrections(StreamJob):
         key=MESSAGE_ORDER_NAMES[1:],
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.history = Table(spark, f"{folder}/history")
-        self.log = KeyedTable(spark, f"{folder}/log", self.SPEC).create()
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted_messages(stream, SOURCE_FIELDS).select("id", *MESSAGE_ORDER_NAMES, *SOURCE_FIELDS)
-
-    def process(self, batch: DataFrame, label: Label) -> None:
-        self.history.append(batch.withColumn("batch", F.lit(label.number).cast("bigint")), label)
-        if self.log.has(label):
-            return
-        history = self.history.read()
-        is_new = F.col("batch") == label.number
-        # Spark applies the join below the count when the batch's ids are few enough to broadcast.
-        counts = history.groupBy("id").count().where("count > 1")
-        resent = counts.join(history.where(is_new).select("id").distinct(), "id", "left_semi").select("id")
-        version = struct_of([*MESSAGE_ORDER_NAMES, "batch", *SOURCE_FIELDS])
-        messages = lookup(history, resent, ["id"], "left_semi")
-        paired = previous_max(messages, ["id"], MESSAGE_ORDER_NAMES, {"before": version})
-
-        # A late message also changes what the one after it is compared with.
-        affected = paired.where(F.col("before").isNotNull() & (is_new | (F.col("before.batch") == label.number)))
+        version = struct_of([*MESSAGE_ORDER_NAMES, *SOURCE_FIELDS])
+        histories = accepted_messages(stream, SOURCE_FIELDS).groupBy("id").agg(F.collect_set(version).alias("versions"))
+        ordered = histories.where("size(versions) > 1").selectExpr("id", "sort_array(versions) AS versions")
+        paired = ordered.selectExpr(
+            "id", "inline(transform(slice(versions, 2, size(versions)), (after, at) -> struct(versions[at] AS before, after)))"
+        )
         changes = ", ".join(
-            f"IF(before.{name} <=> {name}, NULL,"
-            f" struct('{name}' AS field, before.{name} AS old_value, {name} AS new_value))"
+            f"IF(before.{name} <=> after.{name}, NULL,"
+            f" struct('{name}' AS field, before.{name} AS old_value, after.{name} AS new_value))"
             for name in SOURCE_FIELDS
         )
-        self.log.upsert(affected.withColumn("changes", F.expr(f"array_compact(array({changes}))")), label)
+        return paired.selectExpr(
+            "after.msg_partition", "after.msg_offset", "id", f"array_compact(array({changes})) AS changes"
+        )
 
     def result(self) -> DataFrame:
-        log = self.log.read().select(*self.SPEC.key, "id", F.inline("changes"))
+        log = self.table.read().select(*self.SPEC.key, "id", F.inline("changes"))
         return log.select(*self.SPEC.key, "field", "id", "old_value", "new_value")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.expenses import tax_id
 from ledgerflow.operators.messages import decode_json
-from ledgerflow.sinks import KeyedTable, Label, Table
+from ledgerflow.sinks import Label, Table
 from ledgerflow.spec import Field, TableSpec
 from ledgerflow.storage import measure
-from ledgerflow.streaming.runner import StreamJob, accepted_messages
+from ledgerflow.streaming.runner import AggregatingJob, StreamJob, accepted_messages
 
 # Counters grow with time and not with the messages, which each task sums before the shuffle.
 COUNTER_PARTITIONS = 8
@@ -28,14 +28,14 @@ def _counters(*names: str) -> list[Field]:
     return [Field(name, "bigint") for name in names]
 
 
-class IngestWindows(StreamJob):
+class IngestWindows(AggregatingJob):
     """Messages, bytes and rejects per window of `msg_time`, written as they change.
 
     There is no watermark, so a message counts however late it is. The state is one small row per
     window: about a hundred thousand rows a year.
     """
 
-    state_partitions = COUNTER_PARTITIONS
+    state_partitions, state_on_disk = COUNTER_PARTITIONS, False
     SPEC = TableSpec(
         (Field("window_start", "timestamp"), *_counters("n_messages", "n_bytes", "n_accepted", "n_rejected")),
         key=("window_start",),
@@ -44,7 +44,6 @@ class IngestWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, length: str = "5 minutes"):
         super().__init__(spark, folder)
         self.length = length
-        self.windows = KeyedTable(spark, f"{folder}/windows", self.SPEC).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         accepted = F.col("reason").isNull()
@@ -53,14 +52,8 @@ class IngestWindows(StreamJob):
         )
         return counts.withColumn("window_start", F.col("window.start"))
 
-    def process(self, batch: DataFrame, label: Label) -> None:
-        _store_updates(batch, self.windows, label)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
 
-class PublishRuns(StreamJob):
+class PublishRuns(AggregatingJob):
     """Bursts of messages in each partition: a pause of more than `gap` ends a run.
 
     The stream keeps one row per partition and slot of length `gap`. A slot never spans two runs, so
@@ -68,7 +61,7 @@ class PublishRuns(StreamJob):
     shrinks to a few rows before any shuffle.
     """
 
-    state_partitions = COUNTER_PARTITIONS
+    state_partitions, state_on_disk = COUNTER_PARTITIONS, False
     SPEC = TableSpec(
         (
             *_counters("msg_partition", "slot"),
@@ -82,7 +75,6 @@ class PublishRuns(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
         self.gap_micros = gap // timedelta(microseconds=1)
-        self.slots = KeyedTable(spark, f"{folder}/slots", self.SPEC).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         micros = F.unix_micros("msg_time")
@@ -91,13 +83,10 @@ class PublishRuns(StreamJob):
             F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"), *_volume()
         )
 
-    def process(self, batch: DataFrame, label: Label) -> None:
-        _store_updates(batch, self.slots, label)
-
     def result(self) -> DataFrame:
         in_time = Window.partitionBy("msg_partition").orderBy("slot")
         pause = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_time))
-        marked = self.slots.read().withColumn("starts_run", F.coalesce(pause > self.gap_micros, F.lit(True)))
+        marked = self.table.read().withColumn("starts_run", F.coalesce(pause > self.gap_micros, F.lit(True)))
         runs = marked.withColumn("run", F.count_if("starts_run").over(in_time)).groupBy("msg_partition", "run")
         return runs.agg(
             F.min("first_time").alias("first_time"),
@@ -107,14 +96,6 @@ class PublishRuns(StreamJob):
         ).drop("run")
 
 
-def _store_updates(batch: DataFrame, table: KeyedTable, label: Label) -> None:
-    if table.has(label):
-        # Spark commits the aggregate's state only when the batch is computed, also on a repeat.
-        batch.write.format("noop").save(mode="append")
-    else:
-        table.upsert(batch, label)
-
-
 class FrequentSuppliers(StreamJob):
     """Suppliers on at least `share` of the messages, from a summary of fixed size.
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import json
-import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.operators.messages import decode_json
 from ledgerflow.sinks import KeyedTable, Label, Table
+from ledgerflow.spec import TableSpec
 from ledgerflow.storage import Location, scratch_scope
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+# State that grows with the ids seen lies on disk, and each batch checkpoints only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -30,14 +33,14 @@ def for_each_batch(
     checkpoint: str,
     process: Callable[[DataFrame, Label], None],
     every: str | None = None,
-    state_partitions: int | None = None,
+    state_settings: Mapping[str, str] | None = None,
 ) -> None:
     """Call `process` for each batch with a label that is the same when the batch is repeated.
 
     The label holds the stream's id from the checkpoint. A stream that starts afresh numbers its
     batches from 0 again, and must not be taken for the old one.
 
-    For a stream that aggregates, pass `state_partitions`; its batches are then the changed groups.
+    For a stream that aggregates, pass `state_settings`; its batches are then the changed groups.
     """
     spark = stream.sparkSession
     metadata = Location(spark, checkpoint) / "metadata"
@@ -46,22 +49,23 @@ def for_each_batch(
         with scratch_scope(batch.sparkSession):
             process(batch, Label(f"stream {json.loads(metadata.read_text())['id']}", number))
 
-    writer = stream.writeStream.outputMode("update" if state_partitions else "append").foreachBatch(labelled)
-    with _shuffle_partitions(spark, state_partitions):
-        query = start_stream(writer, checkpoint, every)
-    query.awaitTermination()
+    writer = _with_settings(stream, state_settings).writeStream.outputMode("update") if state_settings else stream.writeStream
+    start_stream(writer.foreachBatch(labelled), checkpoint, every).awaitTermination()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and keeps one state store per partition."""
-    with _starting:
-        before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, str(n or before))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own, so that no other query is planned with its settings."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def accepted_messages(messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -73,7 +77,7 @@ class StreamJob(ABC):
     """A stream that keeps its checkpoint, its state and its output together under one folder."""
 
     # Set by jobs whose `prepare` aggregates.
-    state_partitions: int | None = None
+    state_settings: Mapping[str, str] | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -82,7 +86,7 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Consume `stream` from the checkpoint on and return the result so far."""
-        for_each_batch(self.prepare(stream), self.checkpoint, self.process, every, self.state_partitions)
+        for_each_batch(self.prepare(stream), self.checkpoint, self.process, every, self.state_settings)
         return self.result()
 
     def compact(self) -> None:
@@ -102,3 +106,35 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as stored."""
+
+
+class AggregatingJob(StreamJob):
+    """A stream that aggregates in Spark's state store and upserts the groups that a batch changed.
+
+    A batch therefore costs what it holds, however much was seen before. There is no watermark: a message
+    counts however late it is. The number of state stores is fixed when the checkpoint is made; it is one
+    per core unless `state_partitions` is set before the first run.
+    """
+
+    SPEC: TableSpec
+    state_partitions: int | None = None
+    state_on_disk = True
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/groups", self.SPEC).create()
+
+    @property
+    def state_settings(self) -> Mapping[str, str]:
+        n_stores = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.shuffle.partitions": str(n_stores), **(_STATE_ON_DISK if self.state_on_disk else {})}
+
+    def process(self, batch: DataFrame, label: Label) -> None:
+        if self.table.has(label):
+            # Spark commits the aggregate's state only when the batch is computed, also on a repeat.
+            batch.write.format("noop").save(mode="append")
+        else:
+            self.table.upsert(batch, label)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -12,72 +12,56 @@ from ledgerflow.expenses import MESSAGE_ORDER, MESSAGE_ORDER_NAMES, TOTAL, accou
 from ledgerflow.functions.parsing import MONEY, parse_money
 from ledgerflow.operators.columns import struct_of
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.operators.keys import first_per_key, last_per_key
-from ledgerflow.operators.ordered import running_sum
 from ledgerflow.operators.quantiles import exact_quantiles
-from ledgerflow.sinks import KeyedTable, Label, Table
+from ledgerflow.sinks import Label, Table
 from ledgerflow.spec import Field, TableSpec
-from ledgerflow.storage import materialize
 from ledgerflow.streaming.consumers import typed_claims
-from ledgerflow.streaming.runner import StreamJob, accepted_messages
+from ledgerflow.streaming.runner import AggregatingJob, StreamJob, accepted_messages
+from ledgerflow.streaming.state import standing_changes
 
 
-class SpendTotals(StreamJob):
+class SpendTotals(AggregatingJob):
     """Totals per year and party in which a correction takes back the version that it replaces."""
 
-    GROUP = (Field("numano", "int"), Field("sgpartido"))
-    CLAIMS = TableSpec(
-        (Field("id"), *GROUP, Field("vlrliquido", MONEY), Field("vlrrestituicao", MONEY)),
-        key=("id",),
-        version=MESSAGE_ORDER,
+    GROUP = ("numano", "sgpartido")
+    SPEC = TableSpec(
+        (
+            Field("numano", "int"),
+            Field("sgpartido"),
+            Field("n_expenses", "bigint"),
+            Field("net_total", TOTAL),
+            Field("refund_total", TOTAL),
+        ),
+        key=GROUP,
     )
-    TOTALS = TableSpec((*GROUP, Field("n_expenses", "bigint"), Field("net_total", TOTAL), Field("refund_total", TOTAL)))
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.claims = KeyedTable(spark, f"{folder}/claims", self.CLAIMS).create()
-        self.totals = Table(spark, f"{folder}/totals", self.TOTALS).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_claims(stream).where("reason IS NULL").select(*self.CLAIMS.names, *MESSAGE_ORDER_NAMES)
-
-    def process(self, batch: DataFrame, label: Label) -> None:
-        arrived = materialize(last_per_key(batch, ["id"], MESSAGE_ORDER_NAMES))
-        before = self.claims.read(arrived, with_version=True)
-        after = last_per_key(arrived.unionByName(before), ["id"], MESSAGE_ORDER_NAMES)
-
-        def entries(claims: DataFrame, sign: int) -> DataFrame:
-            return claims.selectExpr(
-                "numano", "sgpartido", f"{sign}L", f"{sign} * vlrliquido", f"{sign} * vlrrestituicao"
-            )
-
-        ledger = self.totals.read().union(entries(after, 1)).union(entries(before, -1))
-        totals = ledger.groupBy("numano", "sgpartido").agg(
-            F.sum("n_expenses").alias("n_expenses"),
-            total("net_total").alias("net_total"),
-            total("refund_total").alias("refund_total"),
+        valid = typed_claims(stream).where("reason IS NULL")
+        claims = valid.select("id", *MESSAGE_ORDER_NAMES, *self.GROUP, "vlrliquido", "vlrrestituicao")
+        sign = F.col("sign")
+        return standing_changes(claims, max).groupBy(*self.GROUP).agg(
+            F.sum(sign).alias("n_expenses"),
+            total(sign * F.col("vlrliquido")).alias("net_total"),
+            total(sign * F.col("vlrrestituicao")).alias("refund_total"),
         )
-        # The totals come first: on a repeat they must still see the claims as they were before.
-        self.totals.overwrite(totals.where("n_expenses > 0"), label)
-        self.claims.upsert(arrived, label)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.table.read().where("n_expenses > 0")
 
 
-class LimitAlerts(StreamJob):
+class LimitAlerts(AggregatingJob):
     """One alert per member and month, for the message that first takes their total over `limit`.
 
-    Only an id's first message counts. A late message can move an alert or, as a credit, take it
-    back, so each batch adds up the months that it touches again.
+    Only an id's first message counts. A late message can move an alert or, as a credit, take it back.
+    So the state of a member's month is its claims, which must fit in a task, and a batch adds up the
+    months that it touches again.
     """
 
     GROUP = ("nudeputadoid", "month")
-    _GROUP_FIELDS = (Field("nudeputadoid"), Field("month", "date"))
-    CLAIMS = TableSpec((Field("id"), *MESSAGE_ORDER, *_GROUP_FIELDS, Field("amount", MONEY)), key=("id",))
-    ALERTS = TableSpec(
+    SPEC = TableSpec(
         (
-            *_GROUP_FIELDS,
+            Field("nudeputadoid"),
+            Field("month", "date"),
             Field("id"),
             Field("msg_time", "timestamp"),
             Field("running_total", TOTAL),
@@ -89,47 +73,32 @@ class LimitAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit: Decimal = Decimal("5000.00")):
         super().__init__(spark, folder)
         self.limit = limit
-        self.claims = KeyedTable(spark, f"{folder}/claims", self.CLAIMS).create()
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.ALERTS).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted_messages(stream, ["nudeputadoid", "numano", "nummes", "vlrliquido"]).select(
+        claims = accepted_messages(stream, ["nudeputadoid", "numano", "nummes", "vlrliquido"]).select(
             "id",
             *MESSAGE_ORDER_NAMES,
             member().alias("nudeputadoid"),
             accounting_month().alias("month"),
             parse_money("vlrliquido").alias("amount"),
         )
-
-    def process(self, batch: DataFrame, label: Label) -> None:
-        arrived = materialize(first_per_key(batch, ["id"], MESSAGE_ORDER_NAMES))
-        before = self.claims.read(arrived)
-        # The alerts come first: on a repeat they must still see the months of displaced messages.
-        if not self.alerts.has(label):
-            rivals = arrived.unionByName(before)
-            months = Lookup(rivals.select(*self.GROUP).dropna().distinct(), self.GROUP)
-            firsts = first_per_key(rivals, ["id"], MESSAGE_ORDER_NAMES)
-            claims = self.claims.read().join(arrived, "id", "left_anti").unionByName(firsts).dropna()
-            alerts = materialize(self._first_excess(months.join(claims, "left_semi")))
-            withdrawn = self.alerts.read(months.table).join(alerts, list(self.GROUP), "left_anti")
-            self.alerts.upsert(alerts, label, delete=withdrawn)
-
-        # Nearly all ids are new. Inserted apart, they never have to be merged when the claims are read.
-        turn = struct_of(MESSAGE_ORDER_NAMES)
-        compared = arrived.join(before.select("id", turn.alias("stored_turn")), "id", "left")
-        self.claims.upsert(
-            compared.where(turn < F.col("stored_turn")), label, insert=compared.where("stored_turn IS NULL")
+        claim = struct_of([*MESSAGE_ORDER_NAMES, "id", "amount"])
+        months = standing_changes(claims, min).dropna().groupBy(*self.GROUP).agg(
+            F.collect_list(F.when(F.col("sign") > 0, claim)).alias("counted"),
+            F.collect_list(F.when(F.col("sign") < 0, claim)).alias("displaced"),
         )
+        so_far = f"struct<id:string, msg_time:timestamp, running_total:{TOTAL}, n_claims:bigint>"
+        added = "struct(claim.id, claim.msg_time, so_far.running_total + claim.amount, so_far.n_claims + 1)"
+        alert = f"""aggregate(
+            sort_array(filter(counted, claim -> NOT array_contains(displaced, claim))),
+            CAST(struct(NULL, NULL, 0, 0) AS {so_far}),
+            (so_far, claim) -> IF(so_far.n_claims > 0 AND so_far.running_total > {self.limit}, so_far, CAST({added} AS {so_far}))
+        )"""
+        return months.selectExpr(*self.GROUP, f"inline(array({alert}))")
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _first_excess(self, claims: DataFrame) -> DataFrame:
-        sums = {"running_total": F.col("amount"), "n_claims": F.lit(1)}
-        running = running_sum(claims, self.GROUP, MESSAGE_ORDER_NAMES, sums)
-        so_far = F.col("running_total")
-        over = running.where(so_far > self.limit).withColumn("running_total", so_far.cast(TOTAL))
-        return first_per_key(over.select(*self.ALERTS.names), self.GROUP, ["n_claims"])
+        """A month that stays within the limit is stored too, with its whole total, and left out here."""
+        return self.table.read().where((F.col("n_claims") > 0) & (F.col("running_total") > self.limit))
 
 
 class UnusualClaims(StreamJob):

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, the order of arrival and the crashes."""
 
+import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -13,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 from ledgerflow.expenses import RAW
 from ledgerflow.queries import streams
 from ledgerflow.sinks import FolderTopic, KeyedTable, Table
+from ledgerflow.sinks.keyed import CHANGES
 from ledgerflow.sinks.topics import stream_parquet
 from ledgerflow.sources.downloads import DOWNLOADS
-from ledgerflow.streaming import archive, consumers, documents, monitors, spending
+from ledgerflow.streaming import archive, consumers, documents, monitors, runner, spending
 from ledgerflow.streaming.snapshots import LatestSnapshots
 from tests import made_up
 from tests.support import assert_same_rows, assert_same_table, rows_of, stated_result, table_rows
@@ -29,6 +31,7 @@ JOBS = {
     "stream_limit_alerts": spending.LimitAlerts,
     "stream_unusual_claims": spending.UnusualClaims,
 }
+KEYED_JOBS = ["stream_spend_totals", "stream_limit_alerts", "stream_dedupe_documents", "stream_corrections"]
 
 
 def deliver(folder: Path, table: str, rows: list[dict]) -> None:
@@ -90,22 +93,14 @@ def test_batches_late_messages_and_repeats_change_nothing(piecewise, given, name
     assert_same_table(piecewise[name].result(), stated_result(given, name))
 
 
-@pytest.mark.parametrize(
-    ("name", "table", "method"),
-    [
-        ("stream_spend_totals", "claims", "upsert"),
-        ("stream_limit_alerts", "claims", "upsert"),
-        ("stream_dedupe_documents", "seen", "insert"),
-        ("stream_corrections", "log", "upsert"),
-    ],
-)
-def test_a_crash_between_a_batchs_two_writes_does_no_harm(spark, given, tmp_path, name, table, method):
+@pytest.mark.parametrize("name", KEYED_JOBS)
+def test_a_crash_before_a_batch_is_stored_does_no_harm(spark, given, tmp_path, name):
     rows, topic = table_rows(given, "topic_messages"), FolderTopic(spark, str(tmp_path / "topic"))
     job = JOBS[name](spark, str(tmp_path / "job"))
     deliver(tmp_path / "topic", "topic_messages", rows[::2])
     job.run(topic.stream())
     deliver(tmp_path / "topic", "topic_messages", rows[1::2])
-    fail_once(getattr(job, table), method)
+    fail_once(job.table, "upsert")
     with pytest.raises(StreamingQueryException, match="storage is away"):
         job.run(topic.stream())
     assert_same_table(job.run(topic.stream()).toArrow(), stated_result(given, name))
@@ -133,7 +128,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, given, tmp_path):
     topic = FolderTopic(spark, f"{given}/topic_messages.parquet", options={"maxBytesPerTrigger": "1"})
     job = spending.SpendTotals(spark, str(tmp_path))
     assert_same_table(job.run(topic.stream()).toArrow(), stated_result(given, "stream_spend_totals"))
-    assert list(job.totals.head().labels.values()) == [2]
+    assert len(list(Path(job.checkpoint, "commits").glob("[0-9]*"))) == 3
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_the_old_one(spark, tmp_path):
@@ -184,6 +179,34 @@ def message(offset: int, value: str, minutes: float = 0) -> dict:
     }
 
 
+@pytest.mark.parametrize("name", KEYED_JOBS)
+def test_a_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path, monkeypatch, name):
+    def claim(n: int) -> str:
+        fields = {"idedocumento": n, "nudeputadoid": n, "numano": 1900 + n, "nummes": 1, "vlrliquido": 9000}
+        return json.dumps({"id": f"claim {n}", **fields})
+
+    queries, start = [], runner.start_stream
+    monkeypatch.setattr(runner, "start_stream", lambda *arguments: queries.append(start(*arguments)) or queries[-1])
+    job, topic = JOBS[name](spark, str(tmp_path / "job")), FolderTopic(spark, str(tmp_path / "topic"))
+    partitions, job.state_partitions = spark.conf.get("spark.sql.shuffle.partitions"), 2
+    for batch in ([message(n, claim(n)) for n in range(1, 150)], [message(150, claim(150))]):
+        deliver(tmp_path / "topic", "topic_messages", batch)
+        job.run(topic.stream())
+    stores = queries[-1].lastProgress.stateOperators
+    assert {(store.numRowsTotal, store.numRowsUpdated, store.numShufflePartitions) for store in stores} == {(150, 1, 2)}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_a_consumer_folds_its_changes_in_by_itself(spark, tmp_path):
+    table, topic = KeyedTable(spark, str(tmp_path / "raw"), RAW, fold_rows=2), FolderTopic(spark, str(tmp_path / "topic"))
+    pending = []
+    for ids in (range(20), range(2), range(1, 4)):
+        deliver(tmp_path / "topic", "topic_messages", [message(n, f'{{"id": {n}}}', len(pending)) for n in ids])
+        consumers.consume(topic, table, Table(spark, str(tmp_path / "rejects")), str(tmp_path / "checkpoint"))
+        pending.append(Table(spark, str(tmp_path / "raw")).begin().n_rows(CHANGES))
+    assert pending == [0, 2, 0] and table.read().count() == 20
+
+
 def test_a_late_credit_takes_an_alert_back(spark, tmp_path):
     def claim(name, amount):
         return f'{{"id": "{name}", "nudeputadoid": "1", "numano": "2024", "nummes": "3", "vlrliquido": "{amount}"}}'
