@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,23 +13,57 @@ from ledgerflow.spec import Field, to_ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_end_of_document"
+# Text that no sender can know, and so none can forge.
+_MARK = secrets.token_hex(12)
+_MAY_HAVE_FLOAT = r'"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
+# From the last match, everything up to the next number outside of strings, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
 
 
 def parse_object(text: Column | str, fields: Iterable[Field]) -> Column:
     """A struct of `fields` if `text` is exactly one JSON object, else null.
 
     `from_json` stops at the end of the first value and can't tell `{}` from a syntax error. The
-    text is therefore read as the first element of a list that a marker must close.
+    text is therefore read as the first element of a list that a secret marker must close.
+
+    A number in a text field keeps its digits. Elements of a list field are for `parse_element`.
     """
-    schema = f"array<struct<{to_ddl([*fields, Field(_SEAL)])}>>"
-    sealed = F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_SEAL}":""}}]'))
-    elements = F.from_json(sealed, schema, STRICT)
-    # The list is passed through a lambda so that it is parsed once, not once per use.
-    checked = F.transform(
-        F.array(elements),
-        lambda items: F.when((F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull(), F.get(items, 0)),
-    )
-    return checked[0]
+    fields = list(fields)
+
+    def parse(whole: Column) -> Column:
+        # Spark would read 12345678.90 as a double and print 1.23456789E7, so numbers travel as marked strings.
+        marked = F.regexp_replace(whole, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+        exact = F.when(whole.rlike(_MAY_HAVE_FLOAT), marked).otherwise(whole)
+        sealed = F.concat(F.lit("["), exact, F.lit(f',{{"{_SEAL}":"{_MARK}"}}]'))
+        return _let(F.from_json(sealed, f"array<struct<{to_ddl([*fields, Field(_SEAL)])}>>", STRICT), unseal)
+
+    def unseal(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _MARK), F.get(items, 0).dropFields(_SEAL))
+
+    return _let(_let(as_column(text), parse), lambda record: _unmarked(record, fields))
+
+
+def parse_element(text: Column | str, fields: Iterable[Field]) -> Column:
+    """A struct of `fields` from an element of a list that `parse_object` has read."""
+    fields = list(fields)
+    return _let(F.from_json(text, to_ddl(fields), STRICT), lambda record: _unmarked(record, fields))
+
+
+def _unmarked(record: Column, fields: list[Field]) -> Column:
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+?){_MARK}"?', "$1")
+
+    values = [(plain(record[field.name]) if field.type == "string" else record[field.name]) for field in fields]
+    has_mark = F.concat_ws("", *(record[field.name] for field in fields if field.type == "string")).contains(_MARK)
+    return F.when(has_mark, F.struct(*(value.alias(field.name) for value, field in zip(values, fields)))).otherwise(record)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass `value` through a lambda, so that it is computed once and not once per use."""
+    return F.transform(F.array(value), use)[0]
 
 
 def to_text(value: Column | str, field: Field) -> Column:

@@ -23,6 +23,8 @@ LOCAL_FORMS = {
     ],
     "timestamp_ntz": [(r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")],
 }
+# Control bytes that Latin-1 text doesn't hold, and the beginnings of UTF-8 characters.
+_NOT_LATIN_1 = r"[\x80-\x9f]|[\xc2-\xf4][\xa0-\xbf]"
 
 
 def in_standard_form(field: Field) -> Column:
@@ -45,9 +47,11 @@ def readmit_rows(
 def readmit_messages(rejects: DataFrame, table: KeyedSink, label: Label | None = None) -> None:
     """Upsert the rejected messages that are good claims in Latin-1 or in `name:value` text.
 
-    Each keeps its place in message order, so it never replaces a later version of its claim.
+    Each keeps its place in message order, so it never replaces a later version of its claim. Bytes that
+    look like damaged UTF-8 are not taken for Latin-1, and stay rejected.
     """
-    from_latin_1 = F.encode(F.decode("msg_value", "ISO-8859-1"), "UTF-8")
+    text = F.decode("msg_value", "ISO-8859-1")
+    from_latin_1 = F.when(~text.rlike(_NOT_LATIN_1), F.encode(text, "UTF-8"))
     payload = F.when(F.col("reason") == "not_utf8", from_latin_1).otherwise(F.col("msg_value"))
     messages = rejects.where(F.col("reason").isin("not_utf8", "key_value_text")).withColumn("msg_value", payload)
     table.create().upsert(decode_any(messages.drop("reason"), table.spec.names).where("reason IS NULL"), label)

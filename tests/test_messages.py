@@ -8,8 +8,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerflow.expenses import RAW
 from ledgerflow.functions.identifiers import random_uuid
+from ledgerflow.functions.json import parse_element, parse_object
 from ledgerflow.operators import messages
+from ledgerflow.plans import recovery
+from ledgerflow.sinks import KeyedTable
 from ledgerflow.spec import Field, text_fields, to_ddl
 from tests.brute_force import UUID4
 from tests.support import rows_of
@@ -121,3 +125,29 @@ def test_ids_depend_on_secret_and_row_but_not_on_partitioning(spark):
     assert first == ids("one", 7)
     assert len({*first.values(), *other.values()}) == 4000
     assert all(UUID4.fullmatch(value) for value in first.values())
+
+
+def test_a_payload_cannot_close_the_list_it_is_read_in(spark):
+    # Made-up attacks on the parser, and numbers that only look valid once they are quoted.
+    forged = ['{"id":"a"},{"_end_of_document":""}] junk', '{"id":"a"}] junk', '{"id":01.5}', '{"id":1.5,2.5:1}', '{"id":1.}']
+    texts = spark.createDataFrame([(text,) for text in forged], "text string")
+    assert texts.select(parse_object("text", text_fields(["id"]))).collect() == [(None,)] * len(forged)
+
+
+def test_numbers_keep_their_digits(spark):
+    fields = text_fields("abcde")
+    record = '{"a": 12345678.90, "b":0.00010,"c":"x\\": 1.50 ", "d":{"n":[1e2,-0]}, "e":true}'
+    texts = spark.createDataFrame([(record, f'{{"results": [{record}]}}')], "record string, page string")
+    element = parse_object("page", [Field("results", "array<string>")])["results"][0]
+    expected = ("12345678.90", "0.00010", 'x": 1.50 ', '{"n":[1e2,-0]}', "true")
+    assert texts.select(parse_object("record", fields), parse_element(element, fields)).first() == (expected, expected)
+
+
+def test_damaged_utf8_is_not_readmitted_as_latin_1(spark, tmp_path):
+    # Made-up messages: one in Latin-1, and two in UTF-8 with a damaged byte.
+    payloads = ['{"id":"a","sguf":"SÃO"}'.encode("latin-1"), '{"id":"b","sguf":"é?"}'.encode().replace(b"?", b"\xff")]
+    payloads.append(b'{"id":"c","sguf":"\x83"}')
+    rejects = spark.createDataFrame([(payload, "not_utf8") for payload in payloads], "msg_value binary, reason string")
+    table = KeyedTable(spark, str(tmp_path), RAW)
+    recovery.readmit_messages(rejects, table)
+    assert table.read().select("id", "sguf").collect() == [("a", "SÃO")]
