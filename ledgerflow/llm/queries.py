@@ -43,10 +43,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, storing a repeated payload once, and describe each as it is read back."""
     files = warc.write_warc(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
     digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    records = warc.read_warc(files).withColumns(digests).drop("payload", "fields", "http_headers")
-    return warc.resolve_revisits(materialize(records), list(digests)).select(
-        "page_id", *digests, "record_type", "refers_to", "url"
-    )
+    records = warc.read_warc(files).withColumns(digests).drop("payload", "fields", "http_headers", "url")
+    resolved = warc.resolve_revisits(materialize(records), list(digests))
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

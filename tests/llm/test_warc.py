@@ -87,4 +87,4 @@ def test_an_empty_table_and_a_used_folder(spark, tmp_path):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = run_sql(warc.PAGE_RECORDS_SQL, pages=pq.read_table(f"{sample_dir}/pages.parquet"))
-    assert_same_rows(rows_of(queries.warc_round_trip(spark, sample_dir).drop("url")), expected)
+    assert_same_rows(rows_of(queries.warc_round_trip(spark, sample_dir)), expected)
