@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.identifiers import new_secret, random_uuid
 from ledgerflow.operators.validation import require_key
 from ledgerflow.sinks import KeyedSink, Label, Table
-from ledgerflow.sources.snapshots import AnySnapshots, unreadable_files
+from ledgerflow.sources.snapshots import AnySnapshots, Snapshots, unreadable_files
+from ledgerflow.storage import materialize
 
 
 def load_snapshots(
@@ -21,6 +22,8 @@ def load_snapshots(
     """
     table.create()
     records = snapshots.records([name for name in table.spec.names if name != "id"])
+    # Both writes below read the records, and the files should be parsed only once.
+    records = materialize(records) if isinstance(snapshots, Snapshots) else records
     too_long = records.where("shape = 'long'").drop("shape").withColumn("reason", F.lit("too_many_fields"))
     new_id = random_uuid(secret or new_secret(), "file_id", "record_no")
     with rejects.appending(too_long.unionByName(unreadable_files(snapshots), allowMissingColumns=True), label):

@@ -7,6 +7,7 @@ and `uri`, `n_bytes`, `sha256` and `error`, which is null for a file that was la
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
-from ledgerflow.sources.files import CHUNK_BYTES, MANIFEST, fingerprint, map_files, resolve
+from ledgerflow.sources.files import CHUNK_BYTES, MANIFEST, map_files, resolve
 from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
 from ledgerflow.storage import Location, materialize
 
@@ -117,12 +118,14 @@ def _store(target: str | None, chunks: Iterable[bytes]) -> dict:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(folder)
+    digest, n_bytes = hashlib.sha256(), 0
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
-                stream.write(chunk)
+                n_bytes += stream.write(chunk)
+                digest.update(chunk)
     except DownloadError as error:
         filesystem.delete_file(draft)
         return {"error": f"download_failed: {error}"}
     filesystem.move(draft, path)
-    return fingerprint(target)
+    return {"uri": target, "n_bytes": n_bytes, "sha256": digest.hexdigest()}

@@ -1,7 +1,8 @@
 """The part of reading a gzip CSV file that runs in a task, streaming in bounded memory.
 
 Spark's own CSV reader binds all files to one header, reads an empty and a missing field alike,
-has no record numbers and fails the job on a cut-off file. Loads depend on all four.
+has no record numbers and fails the job on a cut-off file. Loads depend on all four. Arrow's parser
+is used instead, a chunk at a time; only records with too few or too many fields become Python lists.
 """
 
 from __future__ import annotations
@@ -9,25 +10,31 @@ from __future__ import annotations
 import csv
 import gzip
 import io
-import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
+from typing import NamedTuple, TextIO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 
 from ledgerflow.sources.files import CHUNK_BYTES, resolve
 
 BATCH_RECORDS = 8192
+CHUNK_CHARACTERS = 4 << 20
 INSPECTED = pa.schema(
     [("uri", pa.string()), ("error", pa.string()), ("header", pa.list_(pa.string())), ("text_bytes", pa.int64())]
 )
 
-# A line that ends inside a quoted field: whole fields, then an opening quote that isn't closed.
-_OPEN_QUOTE = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\Z')
+
+class Records(NamedTuple):
+    """Records by their `numbers`, with one column per header field, null where a record is too short."""
+
+    numbers: np.ndarray
+    columns: list[pa.Array]
+    surplus: pa.Array
 
 
 @contextmanager
@@ -62,71 +69,75 @@ def inspect_file(uri: str | None, error: str | None) -> dict:
     return {"uri": uri, **found}
 
 
-def cut_into_blocks(lines: Iterable[str], block_characters: int) -> Iterator[tuple[int, str]]:
-    """Runs of whole records after the header, each with the number of its first record.
-
-    Only lines with a quote are looked into, so this is several times faster than parsing.
-    """
-    block, size, first = [], 0, 1
-    for record in islice(_record_texts(lines), 1, None):
-        block.append(record)
-        size += len(record)
-        if size >= block_characters:
-            yield first, "".join(block)
-            block, size, first = [], 0, first + len(block)
-    if block:
-        yield first, "".join(block)
-
-
-def _record_texts(lines: Iterable[str]) -> Iterator[str]:
-    pending: list[str] = []
-    for line in lines:
-        if pending:
-            pending.append(line)
-            if '"' in line and not _OPEN_QUOTE.match('"' + line):
-                yield "".join(pending)
-                pending = []
-        elif '"' in line and _OPEN_QUOTE.match(line):
-            pending = [line]
-        elif line[0] not in "\r\n":
-            yield line
-    if pending:
-        yield "".join(pending)
+def read_records(text: TextIO, width: int, chunk_characters: int = CHUNK_CHARACTERS) -> Iterator[Records]:
+    """The records after the header, which has `width` fields, numbered from 1 and in no particular order."""
+    # A chunk can end inside a quoted field. This closes it or else is a record of its own, and either way
+    # makes a last record that is too long. The parser then hands back its text, to start the next chunk.
+    stopper = 'x"' + "," * width
+    first, unfinished = 0, ""
+    while lines := text.read(max(chunk_characters, len(unfinished))) + text.readline():
+        ending = stopper if lines.endswith(("\n", "\r")) else "\n" + stopper
+        regular, ragged = _parse(unfinished + lines + ending, width)
+        n_records, last = ragged.popitem()
+        unfinished = "" if last == stopper else last.removesuffix(ending)
+
+        numbers = first + np.delete(np.arange(n_records), list(ragged))
+        skipped = np.count_nonzero(numbers == 0)
+        columns = [column.combine_chunks()[skipped:] for column in regular.columns]
+        yield Records(numbers[skipped:], columns, pa.nulls(len(columns[0]), pa.list_(pa.string())))
+        if odd := {first + place: record for place, record in ragged.items() if first + place}:
+            yield _ragged_records(odd, width)
+        first += n_records
+    if unfinished and first:
+        yield _ragged_records({first: unfinished}, width)
+
+
+def _parse(chunk: str, width: int) -> tuple[pa.Table, dict[int, str]]:
+    """The records with `width` fields, and the text of the others by their place from 0."""
+    ragged, names = {}, [str(place) for place in range(width)]
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.number - 1] = row.text
+        return "skip"
+
+    # The blank line keeps Arrow from dropping a U+FEFF that begins a field.
+    data = pa.py_buffer(f"\n{chunk}".encode())
+    regular = arrow_csv.read_csv(
+        data,
+        arrow_csv.ReadOptions(use_threads=False, block_size=data.size + 1, column_names=names),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    return regular, ragged
+
+
+def _ragged_records(texts: dict[int, str], width: int) -> Records:
+    rows = list(split_records(texts.values()))
+    fitted = zip(*(row[:width] + [None] * (width - len(row)) for row in rows))
+    surplus = pa.array([row[width:] or None for row in rows], pa.list_(pa.string()))
+    return Records(np.array(list(texts), np.int64), [pa.array(column, pa.string()) for column in fitted], surplus)
 
 
 def bind_records(
-    records: Iterator[list[str]], file_id: int, first: int, header: list[str], names: Sequence[str], own_fields: bool
-) -> Iterator[pa.RecordBatch]:
-    """Batches with one column per name, null where the header or the record lacks the field."""
+    records: Records, file_id: int, header: list[str], names: Sequence[str], own_fields: bool
+) -> pa.RecordBatch:
+    """A batch with one column per name, null where the header or the record lacks the field."""
+    n_records = len(records.numbers)
     # Of columns with the same name, the last one counts.
-    positions = {name: position for position, name in enumerate(header)}
-    while rows := list(islice(records, BATCH_RECORDS)):
-        lists = pa.array(rows, pa.list_(pa.string()))
-        widths = np.diff(lists.offsets.to_numpy())
-        surplus = [row[len(header) :] or None for row in rows] if widths.max() > len(header) else [None] * len(rows)
-        columns = {
-            "file_id": pa.array(np.full(len(rows), file_id, np.int64)),
-            "record_no": pa.array(np.arange(first, first + len(rows), dtype=np.int64)),
-            "is_short": pa.array(widths < len(header)),
-            "surplus": pa.array(surplus, lists.type),
-        }
-        # One gather for all columns; an absent name gets a position that no record reaches.
-        bound = _take(lists, np.array([positions.get(name, widths.max()) for name in names], np.int64)[:, None])
-        columns.update({name: bound.slice(place * len(rows), len(rows)) for place, name in enumerate(names)})
-        if own_fields:
-            starts = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(positions))
-            columns["own_names"] = pa.repeat(pa.scalar(list(positions), lists.type), len(rows))
-            values = _take(lists, np.array(list(positions.values()))[:, None], order="F")
-            columns["own_values"] = pa.ListArray.from_arrays(starts, values)
-        yield pa.record_batch(columns)
-        first += len(rows)
-
-
-def _take(lists: pa.ListArray, positions: np.ndarray, order: str = "C") -> pa.Array:
-    """Each record's fields at a column vector of `positions`, null beyond its end; order `F` is record by record."""
-    offsets = lists.offsets.to_numpy()
-    places = offsets[:-1] + positions
-    return lists.values.take(pa.array(places.ravel(order), mask=(places >= offsets[1:]).ravel(order)))
+    by_name = dict(zip(header, records.columns))
+    columns = {
+        "file_id": np.full(n_records, file_id, np.int64),
+        "record_no": records.numbers,
+        "is_short": records.columns[-1].is_null(),
+        "surplus": records.surplus,
+        **{name: by_name[name] if name in by_name else pa.nulls(n_records, pa.string()) for name in names},
+    }
+    if own_fields:
+        by_record = np.arange(len(by_name) * n_records).reshape(len(by_name), n_records).T.ravel()
+        starts = np.arange(n_records + 1, dtype=np.int32) * len(by_name)
+        columns["own_names"] = pa.repeat(pa.scalar(list(by_name), pa.list_(pa.string())), n_records)
+        columns["own_values"] = pa.ListArray.from_arrays(starts, pa.concat_arrays(by_name.values()).take(by_record))
+    return pa.record_batch(columns)
 
 
 def join_small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

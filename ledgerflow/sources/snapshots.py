@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +20,6 @@ from ledgerflow.storage import measure
 TASK_BYTES = 128 << 20
 GZIP_TASK_BYTES = 32 << 20
 MIN_TASK_BYTES = 2 << 20
-BLOCK_CHARACTERS = 1 << 20
-
-_BLOCKS = "file_id bigint, header array<string>, first bigint, text string"
-_BLOCKS_ARROW = pa.schema(
-    [("file_id", pa.int64()), ("header", pa.list_(pa.string())), ("first", pa.int64()), ("text", pa.string())]
-)
 
 
 @dataclass(frozen=True)
@@ -75,8 +67,8 @@ class Snapshots:
         `surplus`, the fields beyond the header. With `own_fields`, the arrays `own_names` and
         `own_values` hold all of the record's fields in the order of its own header.
 
-        Gzip can't be split. A file larger than one task's share is therefore only unpacked by its
-        task, and its text is shuffled in blocks of whole records to be parsed everywhere.
+        Gzip can't be split. The records of a file larger than one task's share are therefore shuffled,
+        so that everything after the parsing runs everywhere.
         """
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         share = min(max(self.total_bytes // cores, MIN_TASK_BYTES), TASK_BYTES)
@@ -85,10 +77,8 @@ class Snapshots:
 
         records = _parse(_spread(readable.where(~is_large), self.total_bytes), names, own_fields)
         if self.largest_bytes > share:
-            blocks = _spread(readable.where(is_large), self.total_bytes).mapInArrow(_cut, _BLOCKS)
-            records = records.union(
-                _parse(_spread(blocks, self.total_bytes, by=("file_id", "first")), names, own_fields)
-            )
+            large = _parse(_spread(readable.where(is_large), self.total_bytes), names, own_fields)
+            records = records.union(_spread(large, self.total_bytes, by=("file_id", "record_no")))
         shape = "CASE WHEN is_short THEN 'short' WHEN surplus IS NOT NULL THEN 'long' ELSE 'ok' END AS shape"
         return records.selectExpr("file_id", "record_no", shape, *map(quoted, records.columns[3:]))
 
@@ -101,36 +91,21 @@ def _spread(
     return pieces.repartition(n_tasks, *by)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            with gzip_csv.open_text(file["uri"]) as lines:
-                for first, text in gzip_csv.cut_into_blocks(lines, BLOCK_CHARACTERS):
-                    yield pa.RecordBatch.from_pylist([{**file, "first": first, "text": text}], _BLOCKS_ARROW)
-
-
-def _parse(pieces: DataFrame, names: Sequence[str], own_fields: bool) -> DataFrame:
-    """Parse whole files, given by `uri`, or blocks, given by `text`."""
+def _parse(files: DataFrame, names: Sequence[str], own_fields: bool) -> DataFrame:
     names = list(names)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                file_id, header = piece["file_id"], piece["header"]
-                if "text" in piece:
-                    records = gzip_csv.split_records(io.StringIO(piece["text"], newline=""))
-                    yield from gzip_csv.bind_records(records, file_id, piece["first"], header, names, own_fields)
-                else:
-                    with gzip_csv.open_text(piece["uri"]) as lines:
-                        records = islice(gzip_csv.split_records(lines), 1, None)
-                        yield from gzip_csv.bind_records(records, file_id, 1, header, names, own_fields)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with gzip_csv.open_text(file["uri"]) as text:
+                for records in gzip_csv.read_records(text, len(file["header"])):
+                    yield gzip_csv.bind_records(records, file["file_id"], file["header"], names, own_fields)
 
     columns = ["file_id bigint, record_no bigint, is_short boolean, surplus array<string>"]
     if names:
         columns.append(to_ddl(text_fields(names)))
     if own_fields:
         columns.append("own_names array<string>, own_values array<string>")
-    return pieces.mapInArrow(lambda batches: gzip_csv.join_small(parse(batches)), ", ".join(columns))
+    return files.mapInArrow(lambda batches: gzip_csv.join_small(parse(batches)), ", ".join(columns))
 
 
 @dataclass(frozen=True)
