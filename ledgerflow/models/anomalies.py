@@ -23,8 +23,13 @@ HABITS = {
     "timing": ("is_credit", "lag"),
     "member": ("member", "category"),
     "form": ("category", "form"),
+    "rarity": ("category", "tax_id"),
 }
-ASPECTS = ["amount", *HABITS]
+ASPECTS = ["amount", "supplier", "timing", "member", "form"]
+# Many honest suppliers are small, so being rare counts less than billing an unusual category.
+RARITY_WEIGHT = 0.5
+# A member has a level of their own in a category from this many claims on.
+MIN_OWN_CLAIMS = 8
 NORMAL_IQR = 1.349
 MIN_SPREAD = 0.25
 # Log amounts are taken to follow Student's t with this many degrees of freedom.
@@ -34,8 +39,9 @@ TAIL_FREEDOM = 30
 def score_claims(export: DataFrame) -> DataFrame:
     """Every claim with its `score`, its `rank` from 1 for the most unusual, and a surprise per aspect.
 
-    Aspects: `amount`, far from the category's usual size; `supplier`, a category that this supplier
-    seldom bills; `timing`, booked unusually long after or before its issue; `member`, a category
+    Aspects: `amount`, far from the usual size in the category, or from the member's own there;
+    `supplier`, a category that this supplier seldom bills, or a supplier that is rare in the category;
+    `timing`, booked unusually long after or before its issue; `member`, a category
     that this member seldom claims; `form`, a sign, an unreadable amount or a missing tax id that is
     rare in the category. An aspect whose fields are missing adds nothing, so that gaps in the data
     don't crowd out odd claims.
@@ -46,6 +52,7 @@ def score_claims(export: DataFrame) -> DataFrame:
     for aspect in HABITS:
         matched = habits.join(scored.withColumn("habit", _habit(aspect)["habit"]), "left")
         scored = matched.withColumnRenamed("surprise", f"{aspect}_surprise").drop("habit")
+    scored = scored.withColumn("supplier_surprise", F.greatest("supplier_surprise", RARITY_WEIGHT * F.col("rarity_surprise")))
 
     surprises = {aspect: F.round(F.coalesce(f"{aspect}_surprise", F.lit(0.0)), 6) for aspect in ASPECTS}
     strongest = F.greatest(
@@ -89,11 +96,19 @@ def _with_amount_surprise(claims: DataFrame) -> DataFrame:
     quartiles = claims.groupBy("peers").agg(F.percentile_approx("log_amount", [0.25, 0.5, 0.75]).alias("q"))
     spread = F.greatest((F.col("q")[2] - F.col("q")[0]) / NORMAL_IQR, F.lit(MIN_SPREAD))
     usual = quartiles.select("peers", F.col("q")[1].alias("median"), spread.alias("spread"))
-    z = (F.col("log_amount") - F.col("median")) / F.col("spread")
-    # An amount that is too low costs the public nothing, and counts half as far out.
-    z = F.when(z < 0, z / 2).otherwise(z)
-    surprise = (TAIL_FREEDOM + 1) / 2 * F.log1p(z * z / TAIL_FREEDOM)
-    return lookup(claims, usual, ["peers"]).withColumn("amount_surprise", surprise)
+    own = claims.groupBy("peers", "member").agg(
+        F.percentile_approx("log_amount", 0.5).alias("own_median"), F.count("log_amount").alias("n")
+    )
+    own = own.where(f"member IS NOT NULL AND n >= {MIN_OWN_CLAIMS}").drop("n")
+
+    def surprise(level: str) -> Column:
+        z = (F.col("log_amount") - F.col(level)) / F.col("spread")
+        # An amount that is too low costs the public nothing, and counts half as far out.
+        z = F.when(z < 0, z / 2).otherwise(z)
+        return (TAIL_FREEDOM + 1) / 2 * F.log1p(z * z / TAIL_FREEDOM)
+
+    compared = lookup(lookup(claims, usual, ["peers"]), own, ["peers", "member"], "left")
+    return compared.withColumn("amount_surprise", F.greatest(surprise("median"), surprise("own_median")))
 
 
 def _habit(aspect: str) -> Column:

@@ -7,10 +7,11 @@ on claims. Each member then gets an offset, shrunk towards zero, for how their o
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,6 @@ from ledgerflow.operators.joins import Lookup, lookup
 from ledgerflow.storage import materialize, measure
 
 FACTORS = ["category", "receipt", "lateness", "supplier", "size"]
-HASHED_FEATURES = 1 << 11
 # Inverse variances of the normal priors on a factor's effect and on a member's, in log-odds.
 FACTOR_PRIOR = 1.0
 MEMBER_PRIOR = 4.0
@@ -80,9 +80,9 @@ def _claims(export: DataFrame) -> DataFrame:
 
 def _fit_cells(cells: DataFrame, n_claims: int) -> DataFrame:
     """The fitted `log_odds` of every cell, also of those that have no training claims."""
-    hashed = FeatureHasher(
-        inputCols=FACTORS, categoricalCols=FACTORS, outputCol="features", numFeatures=HASHED_FEATURES
-    ).transform(cells)
+    levels = cells.withColumn("levels", F.array(*[F.concat_ws("=", F.lit(name), name) for name in FACTORS]))
+    # Every level gets a feature of its own, however many there are.
+    indexed = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1).fit(levels).transform(levels)
     outcomes = [
         F.struct(F.lit(label).alias("label"), (F.col(count) + CELL_PRIOR).alias("weight"))
         for label, count in ((1.0, "n_yes"), (0.0, "n_no"))
@@ -90,9 +90,9 @@ def _fit_cells(cells: DataFrame, n_claims: int) -> DataFrame:
     regression = LogisticRegression(
         weightCol="weight", regParam=FACTOR_PRIOR / n_claims, standardization=False, maxIter=60, tol=1e-4
     )
-    model = regression.fit(hashed.where("n_yes + n_no > 0").select("features", F.inline(F.array(*outcomes))))
+    model = regression.fit(indexed.where("n_yes + n_no > 0").select("features", F.inline(F.array(*outcomes))))
     # `model.transform` would ship the model's session to the tasks, which fails once it has observed metrics.
-    effects = f"array({', '.join(f'{effect!r}D' for effect in model.coefficients.toArray().tolist())})"
+    effects = f"from_json('{json.dumps(model.coefficients.toArray().tolist())}', 'array<double>')"
     terms = f"zip_with(sparse.indices, sparse.values, (index, value) -> {effects}[index] * value)"
     log_odds = f"aggregate({terms}, {model.intercept!r}D, (total, term) -> total + term) AS log_odds"
-    return hashed.withColumn("sparse", F.unwrap_udt("features")).selectExpr(*FACTORS, log_odds)
+    return indexed.withColumn("sparse", F.unwrap_udt("features")).selectExpr(*FACTORS, log_odds)

@@ -2,12 +2,14 @@
 
 Last year's figure is a poor guide, because one month of one category is a small sample and a
 single huge claim dominates it. Here extreme claims are capped, a category's level is averaged over
-several years, and season and growth are learned once from all categories together.
+its whole life with older months counting less, and season and growth are learned from all categories
+together. Each category is only compared with itself, so a new one doesn't pass for growth.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,71 +19,79 @@ from ledgerflow.operators.joins import lookup
 from ledgerflow.reports.spending import monthly_claims
 from ledgerflow.storage import materialize
 
-HISTORY_MONTHS = 48
-# A claim is capped this many interquartile ranges above the upper quartile, on a log scale.
-CAP_SPREADS = 1.5
 # Pseudo-claims per calendar month that pull a thinly observed season towards flat.
 SEASON_PRIOR = 20.0
-MAX_YEARLY_GROWTH = 1.25
 
 
-def forecast_year(export: DataFrame, year: int = 2023) -> DataFrame:
-    """Per category with history and month of `year`: `actual`, `year_earlier` and `forecast`."""
+def forecast_year(
+    export: DataFrame,
+    year: int = 2023,
+    half_life_months: float = 36.0,
+    cap_spreads: float = 1.5,
+    max_yearly_growth: float = 1.25,
+) -> DataFrame:
+    """Per category with history and month of `year`: `actual`, `year_earlier` and `forecast`.
+
+    All earlier months count, half as much for every `half_life_months` of age; a month in which the export
+    has no claim at all is taken as not covered by it. For the forecast, a claim counts up to `cap_spreads`
+    interquartile ranges above its category's upper quartile, on a log scale. Spend is assumed to grow or
+    shrink by at most the factor `max_yearly_growth`.
+    """
     first = year * 12
     claims = monthly_claims(export).where(F.col("month_no") < first + 12)
-    amount, is_history = F.col("amount"), F.col("month_no") < first
+    amount, month_no = F.col("amount"), F.col("month_no")
+    is_history = month_no < first
     quartiles = F.percentile_approx(F.when(amount > 0, amount.cast("double")), [0.25, 0.75], 1000)
-    caps = (
-        claims.where(is_history)
-        .groupBy("category")
-        .agg((quartiles[1] * (quartiles[1] / quartiles[0]) ** CAP_SPREADS).alias("cap"))
+    known = claims.where(is_history).groupBy("category").agg(
+        (quartiles[1] * (quartiles[1] / quartiles[0]) ** cap_spreads).alias("cap"), F.min("month_no").alias("start")
     )
     capped = F.signum(amount) * F.least(F.abs(amount), "cap")
     months = materialize(
-        lookup(claims, caps, ["category"]).groupBy("category", "month_no").agg(
+        lookup(claims, known, ["category"]).groupBy("category", "start", "month_no").agg(
             F.sum(amount).alias("net"), F.sum(capped).alias("capped"), F.count("*").alias("n")
         )
     )
+    exposures, coming = _calendar(months.where(is_history), first, half_life_months, max_yearly_growth)
 
-    in_window = F.col("month_no").between(first - HISTORY_MONTHS, first - 1)
-    pooled = months.where(in_window).groupBy("month_no").agg(F.sum("n"), F.sum("capped")).collect()
-    weights = _month_weights(pooled, first)
-
-    def spend(month_no: int):
-        return F.expr(f"CAST(coalesce(sum(IF(month_no = {month_no}, net, NULL)), 0) AS {TOTAL})")
+    def spend(number: int):
+        return F.expr(f"CAST(coalesce(sum(IF(month_no = {number}, net, NULL)), 0) AS {TOTAL})")
 
-    level = F.coalesce(F.sum(F.when(in_window, F.col("capped"))), F.lit(0.0))
+    weighted = F.when(is_history, F.col("capped") * F.pow(0.5, (first - month_no) / half_life_months))
+    level = F.coalesce(F.try_divide(F.sum(weighted), F.max("exposure")), F.lit(0.0))
     rows = [
         F.struct(
             F.lit(first + ahead).alias("month_no"),
             spend(first + ahead).alias("actual"),
             spend(first + ahead - 12).alias("year_earlier"),
-            (level * weight).alias("forecast"),
+            (level * factor).alias("forecast"),
         )
-        for ahead, weight in enumerate(weights)
+        for ahead, factor in enumerate(coming)
     ]
-    forecasts = months.groupBy("category").agg(F.array(*rows).alias("rows")).select("category", F.inline("rows"))
-    return forecasts.select("category", month_start("month_no").alias("month"), "actual", "year_earlier", "forecast")
-
-
-def _month_weights(pooled: list[tuple[int, int, float]], first: int) -> list[float]:
-    """Each coming month's spend as a share of the history's, from at most `HISTORY_MONTHS` pooled totals."""
-    if not pooled:
-        return [0.0] * 12
-    past = np.arange(min(month_no for month_no, _, _ in pooled), first)
-    counts, spend = np.zeros(len(past)), np.zeros(len(past))
-    for month_no, n, capped in pooled:
-        counts[month_no - past[0]], spend[month_no - past[0]] = n, capped
-
-    occurrences = np.bincount(past % 12, minlength=12)
-    season = (np.bincount(past % 12, counts, 12) + SEASON_PRIOR) / (occurrences * counts.mean() + SEASON_PRIOR)
-    growth = 1.0
-    years = spend[len(past) % 12 :].reshape(-1, 12).sum(axis=1)
-    if len(years) > 1 and years.min() > 0:
-        slope = np.polyfit(np.arange(len(years)), np.log(years), 1)[0]
-        growth = float(np.clip(np.exp(slope), 1 / MAX_YEARLY_GROWTH, MAX_YEARLY_GROWTH))
-
-    def exposure(month_nos: np.ndarray) -> np.ndarray:
-        return season[month_nos % 12] * growth ** ((month_nos - first) / 12)
-
-    return (exposure(np.arange(first, first + 12)) / exposure(past).sum()).tolist()
+    # Accounting months span two centuries, so there are at most 2,400 exposures.
+    forecasts = months.join(F.broadcast(exposures), "start").groupBy("category").agg(F.array(*rows).alias("rows"))
+    return forecasts.select("category", F.inline("rows")).select(
+        "category", month_start("month_no").alias("month"), "actual", "year_earlier", "forecast"
+    )
+
+
+def _calendar(history: DataFrame, first: int, half_life: float, max_growth: float) -> tuple[DataFrame, list[float]]:
+    """The weighted `exposure` of a category with each `start`, and the factor of each coming month."""
+    is_repeat = F.col("month_no") >= F.col("start") + 12
+    pooled = history.groupBy("month_no").agg(F.sum("n"), F.sum("capped"), F.sum(F.when(is_repeat, F.col("capped"))))
+    past, counts, spend, repeat_spend = np.nan_to_num(np.array(sorted(pooled.collect()), float)).reshape(-1, 4).T
+    past = past.astype(np.int64)
+    weights = 0.5 ** ((first - past) / half_life)
+
+    by_start = dict(history.groupBy("start").agg(F.sum("n")).collect())
+    rates = np.array([by_start.get(month, 0) for month in past.tolist()]) / np.arange(len(past), 0, -1)
+    seen, expected = (np.bincount(past % 12, values, 12) + SEASON_PRIOR for values in (counts, np.cumsum(rates)))
+
+    _, later, earlier = np.intersect1d(past, past + 12, return_indices=True)
+    after, before = weights[later] @ repeat_spend[later], weights[later] @ spend[earlier]
+    growth = np.clip(after / before, 1 / max_growth, max_growth) if min(after, before) > 0 else 1.0
+
+    def factor(month_nos: np.ndarray) -> np.ndarray:
+        return (seen / expected)[month_nos % 12] * growth ** ((month_nos - first) / 12)
+
+    exposures = pa.table({"start": past, "exposure": np.cumsum((weights * factor(past))[::-1])[::-1].copy()})
+    return history.sparkSession.createDataFrame(exposures), factor(np.arange(first, first + 12)).tolist()

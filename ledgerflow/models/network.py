@@ -13,9 +13,6 @@ from ledgerflow.operators.joins import Lookup, lookup
 from ledgerflow.reports.members import payments
 from ledgerflow.storage import materialize
 
-# With fewer members than this, a supplier that most of them use may well be local.
-MIN_NATIONAL_CLIENTS = 10
-
 
 def payment_rank(export: DataFrame) -> DataFrame:
     """PageRank `score` of every member and supplier, with edges weighted by the amounts paid."""
@@ -35,7 +32,7 @@ def spending_circles(export: DataFrame, national_share: float = 0.5) -> DataFram
     claims = derive(export, left=member(), right=tax_id()).dropna()
     edges = materialize(claims.groupBy("left", "right").agg(F.count("*").alias("weight")))
     members = materialize(edges.groupBy("left").agg(F.sum("weight").alias("n_claims")))
-    most_clients = max(national_share * members.count(), MIN_NATIONAL_CLIENTS)
+    most_clients = national_share * members.count()
     suppliers = edges.groupBy("right").agg(F.count("*").alias("n_clients"), F.sum("weight").alias("n_claims"))
     national = Lookup(suppliers.where(F.col("n_clients") > most_clients), ["right"])
     local = national.join(edges, "left_anti")

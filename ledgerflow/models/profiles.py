@@ -1,16 +1,21 @@
-"""Spending styles: members clustered by the mix of categories that they claim."""
+"""Spending styles: members clustered by the mix of categories that they claim.
+
+A profile is sparse: it costs as much as the categories that its member uses, however many there are.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.keys import number_rows
-from ledgerflow.storage import materialize
+from ledgerflow.storage import materialize, measure
 
 CARD = "nucarteiraparlamentar"
 MAX_ITERATIONS = 300
@@ -22,42 +27,58 @@ def cluster_members(curated: DataFrame, k: int = 5, starts: int = 3) -> DataFram
 
     k-means is run to convergence from several `starts`, and the tightest result is kept.
     """
-    members = materialize(_profiles(curated))
-    distinct = members.select("profile").distinct().limit(k + 1).collect()
-    if len(distinct) <= k:
-        centres = sorted(row.profile for row in distinct)
-    else:
-        centres = _fit_centres(members.select(array_to_vector("profile").alias("features")), k, starts)
-
-    def squared_distance(centre: str) -> str:
-        return f"aggregate(zip_with(profile, {centre}, (x, c) -> (x - c) * (x - c)), 0D, (total, d) -> total + d)"
-
-    literals = [f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres] or ["array(0D)"]
-    choices = ", ".join(
-        f"struct({squared_distance(centre)} AS squared, {number} AS number)" for number, centre in enumerate(literals)
-    )
-    assigned = materialize(members.selectExpr("*", f"array_min(array({choices})).number AS cluster_no"))
-    means = assigned.groupBy("cluster_no").agg(
-        vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("centre")
+    members, seen = measure(_profiles(curated), last=F.max(F.array_max("profile.place")))
+    distinct = members.select("profile").distinct()
+    if distinct.limit(k + 1).count() <= k:
+        numbered = lookup(members, number_rows(distinct, ["profile"], "number", after=-1), ["profile"])
+        return numbered.selectExpr(CARD, "n_expenses", "int(number) AS cluster_no", "0D AS distance")
+
+    shares = members.select(CARD, "n_expenses", F.inline("profile"))
+    assigned = _nearest(shares, _fit_centres(_vectors(members, seen["last"] + 1), k, starts))
+    placed = materialize(shares.join(assigned, CARD))
+    sizes = placed.groupBy("cluster_no").agg(F.countDistinct(CARD).alias("n_members"))
+    totals = placed.groupBy("cluster_no", "place").agg(F.sum("share").alias("total"))
+    # `sizes` and `norms` have `k` rows.
+    means = totals.join(F.broadcast(sizes), "cluster_no").selectExpr("cluster_no", "place", "total / n_members AS mean")
+    norms = means.groupBy("cluster_no").agg(F.expr("sum(mean * mean) AS norm"), F.count("*").alias("n_places"))
+    compared = lookup(placed, means, ["cluster_no", "place"]).groupBy(CARD, "n_expenses", "cluster_no").agg(
+        F.expr("sum(pow(share - mean, 2)) AS inside"), F.expr("sum(mean * mean) AS covered"), F.count("*").alias("n")
     )
-    # There are `k` centres, each as long as one profile.
-    joined = assigned.join(F.broadcast(means), "cluster_no")
-    return joined.selectExpr(CARD, "n_expenses", "cluster_no", f"sqrt({squared_distance('centre')}) AS distance")
+    # In the categories that the member lacks, the difference is the mean itself.
+    distance = "sqrt(inside + IF(n = n_places, 0, greatest(norm - covered, 0))) AS distance"
+    return compared.join(F.broadcast(norms), "cluster_no").selectExpr(CARD, "n_expenses", "cluster_no", distance)
 
 
 def _profiles(curated: DataFrame) -> DataFrame:
-    """Per member, the share of their positive claims in each category, as an array."""
+    """Per member, the `share` of their positive claims in each category that they use, by its `place`."""
     counts = materialize(curated.where(f"{CARD} != 0 AND vlrliquido > 0").groupBy(CARD, "txtdescricao").count())
-    categories = number_rows(counts.select("txtdescricao").distinct(), ["txtdescricao"], "place")
+    categories = number_rows(counts.select("txtdescricao").distinct(), ["txtdescricao"], "place", after=-1)
     members = lookup(counts, categories, ["txtdescricao"]).groupBy(CARD).agg(
-        F.sum("count").alias("n_expenses"),
-        F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
+        F.sum("count").alias("n_expenses"), F.sort_array(F.collect_list(F.struct("place", "count"))).alias("counts")
     )
-    shares = f"transform(sequence(1L, {max(categories.count(), 1)}L), place -> coalesce(counts[place], 0) / n_expenses)"
+    shares = "transform(counts, used -> struct(used.place AS place, used.count / n_expenses AS share))"
     return members.selectExpr(CARD, "n_expenses", f"{shares} AS profile")
 
 
-def _fit_centres(points: DataFrame, k: int, starts: int) -> list[list[float]]:
+def _vectors(members: DataFrame, size: int) -> DataFrame:
+    """Profiles as MLlib's sparse vectors. No SQL function builds one, but JSON can be read into its fields."""
+    fields = f"named_struct('type', 0, 'size', {size}, 'indices', profile.place, 'values', profile.share)"
+    as_json = F.expr(f"to_json(named_struct('features', {fields}))")
+    return members.select(F.from_json(as_json, StructType([StructField("features", VectorUDT())])).alias("row")).select("row.*")
+
+
+def _nearest(shares: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each member's `cluster_no`: the centre c with the least |c|² - 2 c·profile."""
+    table = pa.table({"place": np.arange(centres.shape[1]), **{f"c{n}": centre for n, centre in enumerate(centres)}})
+    joined = lookup(shares, shares.sparkSession.createDataFrame(table), ["place"])
+    choices = [
+        F.struct(F.round(float(centre @ centre) - 2 * F.sum(F.col("share") * F.col(f"c{n}")), 14), F.lit(n).alias("n"))
+        for n, centre in enumerate(centres)
+    ]
+    return joined.groupBy(CARD).agg(F.array_min(F.array(*choices))["n"].alias("cluster_no"))
+
+
+def _fit_centres(points: DataFrame, k: int, starts: int) -> np.ndarray:
     points = points.persist()
     try:
         full = []
@@ -72,4 +93,4 @@ def _fit_centres(points: DataFrame, k: int, starts: int) -> list[list[float]]:
         points.unpersist()
     if not full:
         raise ArithmeticError(f"no start gave {k} clusters that all have members")
-    return min(full)[1]
+    return np.array(min(full)[1])

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import Lookup, lookup, repeated_lookup, row_bytes
 from ledgerflow.storage import measure
 
-MIN_STAKE = 0.05
 ONE_WAY_EVERY = 3
 
 
-def propagate_communities(edges: DataFrame, max_sweeps: int = 12, settled: float = 0.05) -> DataFrame:
+def propagate_communities(
+    edges: DataFrame, min_stake: float = 0.05, tolerance: float = 1e-3, max_sweeps: int = 200
+) -> DataFrame:
     """The `community` of every `left` node of a graph with one row per `left`, `right` and `weight`.
 
     Each left node starts alone. In a sweep, every right node tells its neighbours which communities
     have a stake in it, and each left node joins the community that it reaches most often beyond
     chance. Left nodes are never paired with each other, so a sweep's cost is linear in the edges.
 
-    Sweeps end when no more than the share `settled` of the nodes want to move.
+    A right node names the communities that bring it the share `min_stake` of its weight, or else the
+    one that brings most. That narrows only the moves that are tried: with 0, which tries all, the first
+    sweep would pair all clients of a supplier. Modularity is measured on every edge.
+
+    Sweeps end when nobody wants to move, or when `ONE_WAY_EVERY` in a row fail to raise the modularity
+    by `tolerance`; the best labels met are returned. Still rising after `max_sweeps` is an error.
     """
     edges = lookup(edges, edges.groupBy("right").agg(F.sum("weight").alias("right_total")), ["right"])
     edges, graph = measure(edges, weight=F.sum("weight"), n_bytes=F.expr(f"sum({row_bytes(edges)})"))
@@ -29,11 +37,21 @@ def propagate_communities(edges: DataFrame, max_sweeps: int = 12, settled: float
         return nodes.select("left", "community")
     node_bytes = start["n"] * start["longest"]
 
+    best_nodes, best_modularity, n_stalled = nodes, -math.inf, 0
     with repeated_lookup(edges.where("weight < right_total"), ["left"], node_bytes) as place:
         for sweep in range(max_sweeps):
             placed = place(nodes)
-            heard = Lookup(_stakes(placed), ["right"], 2 * graph["n_bytes"]).join(placed)
+            holdings, inside = measure(_holdings(placed), total=F.expr("sum(pow(held, 2) / right_total)"))
             volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
+            by_chance = volumes.agg(F.expr("sum(pow(volume, 2))")).first()[0] / graph["weight"]
+            modularity = round(((inside["total"] or 0) - by_chance) / graph["weight"], 9)
+            n_stalled = 0 if modularity > best_modularity + tolerance else n_stalled + 1
+            if modularity > best_modularity:
+                best_nodes, best_modularity = nodes, modularity
+            if n_stalled == ONE_WAY_EVERY:
+                return best_nodes.select("left", "community")
+
+            heard = Lookup(_stakes(holdings, min_stake), ["right"], 2 * graph["n_bytes"]).join(placed)
             best = _best_offers(heard, Lookup(volumes, ["offer"], node_bytes), graph["weight"])
 
             # Groups that choose each other would swap for ever, so now and then only one may move.
@@ -47,19 +65,22 @@ def propagate_communities(edges: DataFrame, max_sweeps: int = 12, settled: float
             )
             nodes, seen = measure(moved, n_restless=F.count_if("restless"))
             nodes = nodes.drop("restless")
-            if seen["n_restless"] <= settled * start["n"]:
-                break
-    return nodes.select("left", "community")
+            if not seen["n_restless"]:
+                return best_nodes.select("left", "community")
+    raise ArithmeticError(f"modularity is still rising after {max_sweeps} sweeps")
+
+
+def _holdings(placed: DataFrame) -> DataFrame:
+    """The weight that each community brings to each right node."""
+    return placed.groupBy("right", "right_total", F.col("community").alias("offer")).agg(F.sum("weight").alias("held"))
 
 
-def _stakes(placed: DataFrame) -> DataFrame:
-    """Per right node, the communities that bring it `MIN_STAKE` of its weight, or else the one that brings most."""
-    by_community = placed.groupBy("right", "right_total", F.col("community").alias("offer"))
-    holdings = by_community.agg(F.sum("weight").alias("held"))
+def _stakes(holdings: DataFrame, min_stake: float) -> DataFrame:
+    """Per right node, the communities that bring it `min_stake` of its weight, or else the one that brings most."""
     leaders = holdings.groupBy("right", "right_total").agg(
         F.min(F.struct(-F.col("held"), "offer"))["offer"].alias("offer"), F.max("held").alias("held")
     )
-    is_stake = F.col("held") >= MIN_STAKE * F.col("right_total")
+    is_stake = F.col("held") >= min_stake * F.col("right_total")
     return holdings.where(is_stake).union(leaders.where(~is_stake)).drop("right_total")
 
 

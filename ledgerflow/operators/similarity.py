@@ -12,6 +12,7 @@ from ledgerflow.operators.ordered import running_sum
 from ledgerflow.storage import materialize
 
 OWNERS_PER_TASK = 1000
+ITEMS_PER_TASK = 1000
 
 
 def one_edit_pairs(names: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_similarity: Fr
     memberships = materialize(memberships)
     popularity = memberships.groupBy("item").agg(F.count("*").alias("n_owners"))
     weighted = lookup(memberships, popularity, ["item"])
-    ranked = running_sum(weighted, ["owner"], [F.desc("n_owners"), "item"], {"rank": F.lit(1)})
+    ranked = materialize(running_sum(weighted, ["owner"], [F.desc("n_owners"), "item"], {"rank": F.lit(1)}))
     sized = ranked.selectExpr(
         "owner",
         "item",
@@ -68,7 +69,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_similarity: Fr
         "rank_total AS size",
         f"greatest({min_shared}, (rank_total * {p} + {q - 1}) div {q}) AS need",
     )
-    prefixes = materialize(sized.where("rank >= need AND n_owners > 1"))
+    prefixes = sized.where("rank >= need AND n_owners > 1")
 
     # An item with many owners is split into lanes, so that no task pairs all of them.
     lanes = f"((n_owners + {OWNERS_PER_TASK - 1}) div {OWNERS_PER_TASK})"
@@ -88,9 +89,16 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_similarity: Fr
     def suffices(n_shared: str) -> str:
         return f"{n_shared} >= {min_shared} AND {n_shared} * {q} >= (size_a + size_b - {n_shared}) * {p}"
 
-    candidates = bounds.where(suffices("at_most"))
-    shared = candidates.join(memberships.withColumnRenamed("owner", "owner_a"), "owner_a").join(
-        memberships.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"], "left_semi"
+    # A candidate is checked against the items of its smaller set, and a large set is split into lanes too.
+    candidates = bounds.where(suffices("at_most")).selectExpr(
+        "*",
+        "IF(size_a <= size_b, owner_a, owner_b) AS owner",
+        "IF(size_a <= size_b, owner_b, owner_a) AS partner",
+        f"explode(sequence(0L, (least(size_a, size_b) - 1) div {ITEMS_PER_TASK})) AS lane",
+    )
+    items = sized.where("n_owners > 1").selectExpr("owner", "item", f"(rank - 1) div {ITEMS_PER_TASK} AS lane")
+    shared = candidates.join(items, ["owner", "lane"]).join(
+        memberships.withColumnRenamed("owner", "partner"), ["partner", "item"], "left_semi"
     )
     counted = shared.groupBy("owner_a", "owner_b", "size_a", "size_b").agg(F.count("*").alias("n_shared"))
     return counted.where(suffices("n_shared")).selectExpr(

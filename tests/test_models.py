@@ -87,6 +87,49 @@ def test_one_huge_claim_does_not_move_the_forecast(spark, export):
     assert year_total(export.union(export_of(spark, [huge]))) == pytest.approx(year_total(export), rel=0.05)
 
 
+def monthly(category, amount, years, months=range(1, 13)):
+    return [
+        {"row_no": 0, "numano": str(year), "nummes": str(month), "txtdescricao": category, "vlrliquido": str(amount)}
+        for year in years
+        for month in months
+    ]
+
+
+def mean_forecasts(spark, rows):
+    return dict(forecast.forecast_year(export_of(spark, rows)).groupBy("category").avg("forecast").collect())
+
+
+def test_a_new_category_is_forecast_at_its_level_and_is_not_growth(spark):
+    rows = monthly("FLAT", 100, range(2015, 2023)) + monthly("NEW", 100, [2022], range(7, 13))
+    assert mean_forecasts(spark, rows) == pytest.approx({"FLAT": 100, "NEW": 100}, rel=0.01)
+
+
+def test_old_history_counts(spark):
+    rows = monthly("FLAT", 100, range(2010, 2023)) + monthly("ENDED", 100, range(2010, 2018))
+    assert 1 < mean_forecasts(spark, rows)["ENDED"] < 50
+
+
+def test_a_one_off_supplier_and_a_leap_from_a_members_own_level_are_odd(spark):
+    meals = next(row for row in ordinary_claims() if row["txtdescricao"] == "MEALS")
+    thrifty = [{**meals, "row_no": 1000 + n, "nudeputadoid": "thrifty", "vlrliquido": "20"} for n in range(10)]
+    planted = [{"txtcnpjcpf": "555"}, {"nudeputadoid": "thrifty"}, {}]
+    odd = [{**meals, "vlrliquido": "60", **change, "row_no": -n} for n, change in enumerate(planted, start=1)]
+    scored = anomalies.score_claims(export_of(spark, [*ordinary_claims(), *thrifty, *odd])).where("row_no < 0")
+    ordinary, leap, one_off = scored.orderBy("row_no").collect()
+    assert one_off.supplier_surprise > ordinary.supplier_surprise + 1
+    assert leap.amount_surprise > ordinary.amount_surprise + 1
+
+
+def test_a_hundred_thousand_categories_are_clustered(spark):
+    curated = spark.range(200_000).selectExpr(
+        "int(1 + id % 200) AS nucarteiraparlamentar",
+        "IF(id < 100000, string(id), concat('style', id % 5)) AS txtdescricao",
+        "1 AS vlrliquido",
+    )
+    styles = profiles.cluster_members(curated, starts=1).groupBy("cluster_no", F.expr("nucarteiraparlamentar % 5"))
+    assert [row["count"] for row in styles.count().collect()] == [40] * 5
+
+
 def test_planted_oddities_rank_first_for_the_right_reason(spark):
     rows = ordinary_claims()
     meals = next(row for row in rows if row["txtdescricao"] == "MEALS")
