@@ -23,10 +23,12 @@ from ledgerflow.expenses import (
 from ledgerflow.functions.parsing import text_or_empty
 from ledgerflow.operators.columns import differing_fields, struct_of
 from ledgerflow.operators.filters import match_filters
+from ledgerflow.operators.joins import Lookup, lookup
 from ledgerflow.operators.messages import decode_json
 from ledgerflow.operators.validation import apply_types
 from ledgerflow.sources.pages import Walk
 from ledgerflow.spec import quoted
+from ledgerflow.storage import materialize
 
 
 def compare_bags(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -103,14 +105,21 @@ def topic_against_raw(messages: DataFrame, raw: DataFrame) -> DataFrame:
 
 def api_against_export(walk: Walk, scans: DataFrame, export: DataFrame) -> DataFrame:
     """Per finished scan, how its records match the export's rows for the same filters; null counts as empty."""
-    finished = walk.finished().select("scan_id")
-    requests = scans.select("scan_id", "filters").join(finished, "scan_id", "left_semi")
-    exported = match_filters(export, requests, SOURCE_FIELDS, SOURCE_FIELDS)
-    bags = compare_bags(walk.records(SOURCE_FIELDS).fillna(""), exported.fillna(""), ["scan_id", *SOURCE_FIELDS])
+    request = struct_of(["dataset", "table_name", "filters"]).alias("request")
+    finished = materialize(scans.select("scan_id", request).join(walk.finished(), "scan_id", "left_semi"))
+    # Scans with equal filters are compared once.
+    firsts = Lookup(finished.groupBy("request").agg(F.min("scan_id").alias("first_id")), ["request"])
+    requests = firsts.table.selectExpr("first_id AS scan_id", "request.filters")
+    # A record is shuffled as one digest and not as 29 columns.
+    record = F.unhex(F.sha2(F.to_json(F.array(*map(text_or_empty, SOURCE_FIELDS))), 256)).alias("record")
+    exported = match_filters(export.withColumn("record", record), requests, SOURCE_FIELDS, ["record"])
+    fetched = walk.only(requests).records(SOURCE_FIELDS).select("scan_id", record)
+    bags = compare_bags(fetched, exported, ["scan_id", "record"])
     matched = F.col("n_matched")
     counts = bags.groupBy("scan_id").agg(
         F.sum(matched).alias("n_matched"),
         F.sum(F.col("n_left") - matched).alias("n_only_api"),
         F.sum(F.col("n_right") - matched).alias("n_only_export"),
     )
-    return finished.join(counts, "scan_id", "left").fillna(0)
+    repeated = lookup(firsts.join(finished), counts.withColumnRenamed("scan_id", "first_id"), ["first_id"], "left")
+    return repeated.drop("first_id", "request").fillna(0)

@@ -13,6 +13,7 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import count, islice
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request
@@ -20,6 +21,7 @@ from urllib.request import Request
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.functions.parsing import text_or_empty
 from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
@@ -29,61 +31,89 @@ OK = 200
 TOO_MANY_REQUESTS = 429
 RETRY_WAIT_SECONDS = 5.0
 
-_RESPONSES = pa.schema(
-    [("url", pa.string()), ("requested_at", pa.timestamp("us", "UTC")), ("status", pa.int32()), ("body", pa.string())]
+_LOG = pa.schema(
+    [
+        ("scan_id", pa.int64()),
+        ("request_no", pa.int32()),
+        ("page_no", pa.int32()),
+        ("url", pa.string()),
+        ("requested_at", pa.timestamp("us", "UTC")),
+        ("status", pa.int32()),
+        ("body", pa.string()),
+        ("user_agent", pa.string()),
+        ("token_sent", pa.bool_()),
+        ("failure", pa.string()),
+    ]
 )
+_REQUESTS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
 class ApiClient:
-    """How to call the API. The token goes only to the host of `base_url`."""
+    """How to call the API. The token goes only to the host of `base_url`.
+
+    Throttling is waited out for as long as it lasts, unless `max_retries` is given.
+    """
 
     base_url: str
     token: str | None = field(default=None, repr=False)
     user_agent: str = USER_AGENT
     retry_wait_seconds: float = RETRY_WAIT_SECONDS
-    max_retries: int = 60
+    max_retries: int | None = None
     opener: Opener = open_url
 
     def scan(self, url: str | None) -> Iterator[dict]:
-        """Every response met while following `next` from `url`. Only throttling is retried."""
-        visited = set()
+        """Every request made while following `next` from `url`, with its response. Only throttling is retried."""
+        visited, numbers = set(), count(1)
         while url and url not in visited:
             visited.add(url)
-            for attempt in range(self.max_retries + 1):
-                if attempt:
-                    time.sleep(self.retry_wait_seconds)
-                if (response := self._get(url)) is None:
-                    return
-                yield response
-                if response["status"] != TOO_MANY_REQUESTS:
+            for attempt in count():
+                response = self._get(url)
+                yield {"request_no": next(numbers), "page_no": len(visited), **response}
+                if response["status"] != TOO_MANY_REQUESTS or attempt == self.max_retries:
                     break
+                time.sleep(self.retry_wait_seconds)
             url = _next_url(response)
 
-    def _get(self, url: str) -> dict | None:
-        """One response, or None if the server gave none."""
-        sent = {"url": url, "requested_at": datetime.now(UTC)}
+    def _get(self, url: str) -> dict:
+        """What was sent and what came back; `status` is None if the server gave no answer."""
+        scheme, host = urlsplit(self.base_url)[:2]
+        token_sent = bool(self.token) and url.startswith(f"{scheme}://{host}/")
+        sent = {"url": url, "requested_at": datetime.now(UTC), "user_agent": self.user_agent, "token_sent": token_sent}
         try:
             request = Request(url, headers={"User-Agent": self.user_agent})
-            if self.token and urlsplit(url)[:2] == urlsplit(self.base_url)[:2]:
+            if token_sent:
                 request.add_unredirected_header("Authorization", f"Token {self.token}")
-            with self.opener(request) as response:
-                return {**sent, "status": getattr(response, "status", OK), "body": response.read().decode()}
-        except HTTPError as error:
-            return {**sent, "status": error.code}
-        except UnicodeDecodeError:
-            return {**sent, "status": OK}
+            try:
+                response = self.opener(request)
+            except HTTPError as error:
+                response = error
+            with response:
+                return {**sent, "status": getattr(response, "status", OK), "body": _text(response.read())}
         except NETWORK_ERRORS:
-            return None
+            return {**sent, "status": None, "body": None}
 
 
-def _next_url(response: dict) -> str | None:
+def _text(content: bytes | None) -> str | None:
     try:
-        page = json.loads(response["body"]) if response["status"] == OK else None
-    except (KeyError, ValueError):
+        return None if content is None else content.decode()
+    except UnicodeDecodeError:
         return None
-    is_good = isinstance(page, dict) and isinstance(page.get("results"), list)
-    return page["next"] if is_good and isinstance(page.get("next"), str) else None
+
+
+def _page(response: dict) -> dict | None:
+    """The body of a good page: a JSON object with a list of `results`."""
+    try:
+        # `int` refuses NaN and Infinity, which are no JSON.
+        page = json.loads(response["body"] or "", parse_constant=int) if response["status"] == OK else None
+    except (ValueError, RecursionError):
+        return None
+    return page if isinstance(page, dict) and isinstance(page.get("results"), list) else None
+
+
+def _next_url(response: dict) -> str | None:
+    following = (_page(response) or {}).get("next")
+    return following if isinstance(following, str) else None
 
 
 def first_url(base_url: str) -> Column:
@@ -103,19 +133,36 @@ def first_url(base_url: str) -> Column:
     return F.concat(path, F.concat_ws("&", pairs, F.lit("page=1")))
 
 
-def fetch_responses(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
-    """Run the scans over at most `connections` at a time and return the stored log of responses.
+def request_scans(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
+    """Run the scans over at most `connections` at a time: one row per request, to be stored at once.
 
-    A scan's pages can only be requested one after another, so split a large table into scans by
-    filter, say one per year. Scans with equal filters are requested once.
+    A row says what was sent, but never the token, and what came back. `failure` is set in the last row of a
+    scan that didn't end on a good page. A scan's pages can only be requested one after another, so split a
+    large table into scans by filter, say one per year.
     """
 
+    def requests_of(scan: dict) -> Iterator[dict]:
+        last = None
+        for request in client.scan(scan["url"]):
+            if last:
+                yield last
+            last = {"scan_id": scan["scan_id"], **request}
+        failure = {None: "no_response", TOO_MANY_REQUESTS: "throttled", OK: "bad_body"}.get(last["status"], "http_error")
+        yield {**last, "failure": None if _page(last) else failure}
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url in batch.column("url").to_pylist():
-                for response in client.scan(url):
-                    yield pa.RecordBatch.from_pylist([response], _RESPONSES)
-
-    starts = scans.select(first_url(client.base_url).alias("url")).distinct().repartition(connections, "url")
-    log = starts.mapInArrow(fetch, "url string, requested_at timestamp, status int, body string")
-    return materialize(log.select(F.monotonically_increasing_id().alias("response_id"), "*"))
+        requests = (request for batch in batches for scan in batch.to_pylist() for request in requests_of(scan))
+        while rows := list(islice(requests, _REQUESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, _LOG)
+
+    starts = scans.select("scan_id", first_url(client.base_url).alias("url")).repartition(connections, "scan_id")
+    return starts.mapInArrow(fetch, from_arrow_schema(_LOG))
+
+
+def fetch_responses(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
+    """The stored responses that `pages.walk_scans` needs. Scans with equal filters are requested once."""
+    distinct = scans.withColumn("start", first_url(client.base_url)).dropDuplicates(["start"])
+    answered = request_scans(distinct, client, connections).where("status IS NOT NULL")
+    return materialize(
+        answered.select(F.monotonically_increasing_id().alias("response_id"), "url", "requested_at", "status", "body")
+    )

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json import STRICT, parse_object
+from ledgerflow.functions.json import parse_element, parse_object
 from ledgerflow.functions.parsing import empty_to_null
 from ledgerflow.operators.chains import follow_chains
 from ledgerflow.operators.columns import flatten, with_costly_column
 from ledgerflow.operators.joins import Lookup, lookup, salted_join
 from ledgerflow.sources.api import OK, TOO_MANY_REQUESTS, first_url
-from ledgerflow.spec import Field, text_fields, to_ddl
+from ledgerflow.spec import Field, text_fields
 from ledgerflow.storage import materialize
 
 FINISHED = ("complete", "loop")
@@ -27,7 +27,7 @@ class Walk:
 
     _scans: DataFrame
     _visits: DataFrame
-    _bodies: DataFrame
+    _pages: DataFrame
 
     def audit(self) -> DataFrame:
         """Per scan: `outcome`, `n_pages`, `n_records`, `n_throttled` and, if it failed, `resume_url`.
@@ -36,6 +36,10 @@ class Walk:
         """
         return self._scans.drop("start")
 
+    def only(self, scans: DataFrame) -> Walk:
+        """The walk of the scans whose `scan_id` is among those given."""
+        return replace(self, _scans=self._scans.join(scans.select("scan_id"), "scan_id", "left_semi"))
+
     def finished(self) -> DataFrame:
         return self.audit().where(F.col("outcome").isin(*FINISHED))
 
@@ -50,11 +54,15 @@ class Walk:
         scans = self._scans.where(F.col("outcome").isin(*FINISHED)).select("start", "scan_id")
         if first_scan_only:
             scans = scans.groupBy("start").agg(F.min("scan_id").alias("scan_id"))
-        pages = lookup(self._visits, scans, ["start"]).select("scan_id", "page_no", "response_id")
-        # Many scans may repeat one, and then its pages are spread over the tasks that unpack them.
-        bodies = salted_join(pages.repartition("scan_id", "page_no"), self._bodies, ["response_id"])
-        items = bodies.select("scan_id", "page_no", F.posexplode(parse_object("body", _PAGE)["results"]))
-        record = F.from_json("col", to_ddl(text_fields(names)), STRICT)
+        wanted = lookup(self._visits, scans, ["start"]).select("scan_id", "page_no", "response_id")
+        reads = Lookup(wanted, ["response_id"])
+        if reads.is_broadcast:
+            pages = reads.join(self._pages)
+        else:
+            # Many scans may repeat one, and then its pages are spread over the tasks that unpack them.
+            pages = salted_join(reads.table, self._pages, ["response_id"])
+        items = pages.select("scan_id", "page_no", F.posexplode("results"))
+        record = parse_element("col", text_fields(names))
         parsed = items.select("scan_id", "page_no", (F.col("pos") + 1).alias("item_no"), record.alias("record"))
         return flatten(parsed, "record")
 
@@ -62,7 +70,8 @@ class Walk:
 def walk_scans(scans: DataFrame, responses: DataFrame, base_url: str) -> Walk:
     """Follow each scan along `next` until it ends, fails or comes back to one of its own pages."""
     starts = scans.select("scan_id", first_url(base_url).alias("start"))
-    answers = Lookup(_answers(responses), ["url"])
+    pages = materialize(_parse_pages(responses))
+    answers = Lookup(_answers(pages), ["url"])
     links = answers.table.where("fault IS NULL AND next IS NOT NULL").selectExpr("url AS node", "next")
     steps = follow_chains(starts.select("start").distinct(), Lookup(links, ["node"], answers.n_bytes))
     visits = answers.join(steps.selectExpr("start", "node AS url", "CAST(position AS INT) AS page_no"), "left")
@@ -70,7 +79,7 @@ def walk_scans(scans: DataFrame, responses: DataFrame, base_url: str) -> Walk:
     if not answers.is_broadcast:
         visits = materialize(visits)
     audited = lookup(starts, _endings(visits), ["start"])
-    return Walk(audited, visits, responses.select("response_id", "body"))
+    return Walk(audited, visits, pages.select("response_id", "results"))
 
 
 def _endings(visits: DataFrame) -> DataFrame:
@@ -93,17 +102,26 @@ def _endings(visits: DataFrame) -> DataFrame:
     )
 
 
+def _parse_pages(responses: DataFrame) -> DataFrame:
+    """Each response with its body parsed, which happens only here, spread over all cores if the log is small."""
+    spark, is_ok = responses.sparkSession, F.col("status") == OK
+    bodies = responses.select("response_id", "url", "status", F.when(is_ok, F.col("body")).alias("body"))
+    if bodies.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        bodies = bodies.repartition(spark.sparkContext.defaultParallelism, "response_id")
+    pages = flatten(with_costly_column(bodies, "page", parse_object("body", _PAGE)).drop("body"), "page")
+    return pages.withColumn("n_results", F.array_size("results"))
+
+
 def _answers(responses: DataFrame) -> DataFrame:
-    """Per url, what its first response other than a 429 says. Bodies stay out of the shuffle."""
+    """Per url, what its first response other than a 429 says. Results stay out of the shuffle."""
     status = F.col("status")
-    pages = with_costly_column(responses, "page", parse_object(F.when(status == OK, F.col("body")), _PAGE))
     answer = F.struct(
         "response_id",
-        F.when(status != OK, "http_error").when(F.col("page.results").isNull(), "bad_body").alias("fault"),
-        empty_to_null("page.next").alias("next"),
-        F.array_size("page.results").alias("n_results"),
+        F.when(status != OK, "http_error").when(F.col("n_results").isNull(), "bad_body").alias("fault"),
+        empty_to_null("next").alias("next"),
+        "n_results",
     )
-    answered = pages.where(status != TOO_MANY_REQUESTS).groupBy("url").agg(F.min(answer).alias("answer"))
+    answered = responses.where(status != TOO_MANY_REQUESTS).groupBy("url").agg(F.min(answer).alias("answer"))
     answered = Lookup(flatten(answered, "answer"), ["url"])
 
     waits = responses.where(status == TOO_MANY_REQUESTS).select("url", F.col("response_id").alias("wait_id"))
