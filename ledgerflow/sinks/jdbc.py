@@ -155,6 +155,9 @@ class JdbcTransaction:
                 _execute(connection, f"INSERT INTO {table._labels} VALUES (?, ?)", *self._label)
             # A task that was retried after its own commit has staged its rows twice, ids and all.
             _execute(connection, f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {self._staging}")
+            # Explicit ids don't advance the database's own counter, which other writers rely on.
+            identity = f'ALTER TABLE {table.name} ALTER COLUMN "{table.spec.identity}"'
+            _execute(connection, f"{identity} RESTART WITH {table._last_id(connection) + 1}")
 
 
 def _prepare(connection: Any, sql: str, parameters: tuple) -> Any:

@@ -55,9 +55,9 @@ def test_every_file_is_reported_with_its_cause(spark, given, snapshots):
     )
 
 
-def test_snapshots_load_into_a_database(spark, datasets):
+def test_snapshots_load_into_a_database(spark, sample_dir):
     # The sample files, because this database counts an emoji of the awkward ones as two characters.
-    folder, table = datasets["sample"].folder, JdbcTable(spark, in_process_database(), "claims", CURATED)
+    folder, table = sample_dir, JdbcTable(spark, in_process_database(), "claims", CURATED)
     curated.load_snapshots(tables.snapshots(spark, folder), table, tables.new_table(spark, "report"))
     added = [row for file in brute_force.files(folder) for row in file.load()[1]]
     assert_same_rows(rows_of(table.read()), [{"id": number, **row} for number, row in enumerate(added, start=1)])

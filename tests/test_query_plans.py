@@ -23,9 +23,9 @@ COLUMNS_READ = {
 
 
 @pytest.fixture
-def plan_of(datasets, capsys):
+def plan_of(spark, sample_dir, capsys):
     def explain(name):
-        all_queries()[name](*datasets["sample"]).explain("formatted")
+        all_queries()[name](spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain

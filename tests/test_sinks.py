@@ -91,6 +91,15 @@ def test_a_database_takes_typed_values_and_drops_rows_staged_twice(harsh_spark):
     assert contents(table.read()) == values
 
 
+def test_the_database_numbers_its_own_inserts_after_a_load(spark):
+    table = JdbcTable(spark, in_process_database(), "claims", TableSpec((Field("id", "bigint"), Field("n", "int")), identity="id"))
+    with table.create().begin() as transaction:
+        transaction.append(spark.createDataFrame([(1, 0), (2, 0)], "id bigint, n int"))
+    with table._connection() as connection:
+        connection.createStatement().executeUpdate('INSERT INTO claims ("n") VALUES (7)')
+    assert contents(table.read()) == [(1, 0), (2, 0), (3, 7)]
+
+
 def test_retired_rows_vanish_but_keep_their_ids_taken(spark, tmp_path):
     numbered(spark, 1, 9).write.parquet(str(tmp_path / "given"))
     table = (
