@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS
-from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, recovery, refresh
+from ledgerflow.plans import backfill, cleanup, curated, fetching, mart, monthly, publishing, raw, recovery, refresh
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
@@ -109,9 +109,7 @@ def mirror(spark: SparkSession, arguments: Arguments) -> int:
 
 def load_api(spark: SparkSession, arguments: Arguments) -> int:
     """Load the typed table from scans of the paged API."""
-    client = ApiClient(
-        arguments.api_url, os.environ.get(API_TOKEN_VARIABLE), arguments.user_agent, arguments.retry_wait
-    )
+    client = _api_client(arguments)
     run, scans, table = (
         _run(spark, arguments), spark.read.parquet(arguments.scans), _typed_table(spark, arguments.table)
     )
@@ -160,6 +158,25 @@ def export_csv(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
+def fetch_api(spark: SparkSession, arguments: Arguments) -> int:
+    """Request scans of the paged API and store a log of every request and response."""
+    run, log = _run(spark, arguments), Table(spark, arguments.log)
+    scans, failed = spark.read.parquet(arguments.scans), run.table("failed_scans")
+    fetching.log_scans(scans, _api_client(arguments), log, failed, arguments.connections, run.label)
+    return _report(failed.read())
+
+
+def backfill_columns(spark: SparkSession, arguments: Arguments) -> None:
+    """Add source fields to a typed table folder and fill them from this month's export or last month's."""
+    exports = {"current": spark.read.parquet(arguments.export), "prior": spark.read.parquet(arguments.prior_export)}
+    backfill.backfill_columns(Table(spark, arguments.table, CURATED), exports, arguments.columns)
+
+
+def load_mart(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the facts of the star schema by an export, and extend its dimensions."""
+    mart.load_export(spark.read.parquet(arguments.export), Table(spark, arguments.mart))
+
+
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
     """Compact a table folder and list the data folders that it no longer needs."""
     table = KeyedTable(spark, arguments.raw, RAW) if arguments.raw else Table(spark, arguments.table)
@@ -238,10 +255,14 @@ def build_parser() -> argparse.ArgumentParser:
     )
     reads_downloads(command(mirror, "target"), or_files=False)
 
-    options = command(load_api, "scans", "api-url", "table", "work")
-    options.add_argument("--user-agent", default=USER_AGENT)
-    options.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds after a 429")
-    options.add_argument("--connections", type=int, default=8)
+    for options in (
+        command(load_api, "scans", "api-url", "table", "work"),
+        command(fetch_api, "scans", "api-url", "log", "work"),
+    ):
+        options.add_argument("--user-agent", default=USER_AGENT)
+        options.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds after a 429")
+        options.add_argument("--max-retries", type=int, help="give up after so many 429s in a row; by default never")
+        options.add_argument("--connections", type=int, default=8)
 
     budget = command(replay, "export", "topic").add_mutually_exclusive_group()
     budget.add_argument("--passes", type=int)
@@ -251,6 +272,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(replace_years, "export", "table", "rejects").add_argument("--years", type=int, nargs="+", required=True)
     command(promote, "raw", "table", "rejects")
     command(export_csv, "table", "target")
+    command(load_mart, "export", "mart")
+    options = command(backfill_columns, "table", "export", "prior-export")
+    options.add_argument("--columns", nargs="+", choices=SOURCE_FIELDS, default=backfill.DROPPED_FIELDS)
 
     options = command(maintain)
     target = options.add_mutually_exclusive_group(required=True)
@@ -294,6 +318,11 @@ def _snapshots(run: Run, arguments: Arguments) -> Snapshots:
     return _land(run.spark, arguments, f"{run.folder}/landing")
 
 
+def _api_client(arguments: Arguments) -> ApiClient:
+    token = os.environ.get(API_TOKEN_VARIABLE)
+    return ApiClient(arguments.api_url, token, arguments.user_agent, arguments.retry_wait, arguments.max_retries)
+
+
 def _typed_table(spark: SparkSession, location: str) -> AppendSink:
     credentials = {option: os.environ[name] for option, name in JDBC_VARIABLES.items() if name in os.environ}
     return open_table(spark, location, CURATED, **credentials)

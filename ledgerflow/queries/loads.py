@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES, total
 from ledgerflow.operators.messages import split_pairs
 from ledgerflow.operators.validation import apply_types
-from ledgerflow.plans import cleanup, curated, monthly, publishing, raw, recovery, refresh
+from ledgerflow.plans import backfill, cleanup, curated, mart, monthly, publishing, raw, recovery, refresh
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import tables
 from ledgerflow.sinks import Label
@@ -160,3 +160,19 @@ def export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export = CsvExport(spark, scratch_path(spark, "export"), CURATED.fields, folder_by="numano")
     export.write(tables.curated(spark, data_dir))
     return export.read().selectExpr("CAST(id AS BIGINT) AS id", f"{FOLDER_COLUMN} AS folder_year", *TYPED_NAMES)
+
+
+def backfill_curated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the document, month, member and supplier to the typed table, where the exports leave no doubt."""
+    table = tables.stored_curated(spark, data_dir)
+    exports = {"current": tables.export(spark, data_dir), "prior": tables.prior_export(spark, data_dir)}
+    backfill.backfill_columns(table, exports)
+    return table.read().select("id", "fill_status", *TYPED_NAMES, *backfill.DROPPED_FIELDS)
+
+
+def build_expense_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load last month's export and then this month's into a star schema whose keys stay the same."""
+    star = tables.new_table(spark, "mart")
+    for export in (tables.prior_export(spark, data_dir), tables.export(spark, data_dir)):
+        mart.load_export(export, star)
+    return mart.read_claims(star)

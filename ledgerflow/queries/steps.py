@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerflow.operators.keys import number_rows
 from ledgerflow.operators.validation import apply_types
 from ledgerflow.plans import publishing, raw, refresh
 from ledgerflow.queries import tables
+from ledgerflow.sinks.catalog import CatalogTable
 from ledgerflow.spec import TableSpec, text_fields
 from ledgerflow.storage import scratch_path
 from ledgerflow.streaming.runner import accepted_messages, for_each_batch
@@ -122,18 +125,20 @@ def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.flatten(parsed.select(*POSITION, "record"), "record", names)
 
 
-def ensure_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the typed table, fill it, and create it again: its rows stay."""
-    table = tables.new_table(spark, "curated", CURATED).create()
-    table.append(tables.curated(spark, data_dir))
+def _ensured(spark: SparkSession, name: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    table = CatalogTable(spark, f"expenses_{uuid.uuid4().hex}", name, spec, scratch_path(spark, "namespace"))
+    table.create().append(rows)
     return table.create().read()
 
 
+def ensure_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed table in Spark's catalog, fill it, and create it again: its rows stay."""
+    return _ensured(spark, "curated", CURATED, tables.curated(spark, data_dir))
+
+
 def ensure_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the namespace and the raw table, fill it, and create both again: its rows stay."""
-    table = tables.new_keyed_table(spark, RAW).create()
-    table.insert(tables.read_table(spark, data_dir, "raw_expenses"))
-    return table.create().read()
+    """Create the namespace and the raw table in Spark's catalog, fill it, and create both again: its rows stay."""
+    return _ensured(spark, "raw", RAW, tables.read_table(spark, data_dir, "raw_expenses"))
 
 
 def append_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
