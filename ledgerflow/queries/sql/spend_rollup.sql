@@ -1,7 +1,7 @@
 WITH totals AS (
   SELECT CAST(3 - grouping(numano) - grouping(sguf) - grouping(txtdescricao) AS INTEGER) AS depth, numano, sguf, txtdescricao,
          count(*) AS n_expenses, count(DISTINCT nullif(nucarteiraparlamentar, 0)) AS n_members, total(vlrliquido) AS net_total
-  FROM curated_expenses GROUP BY ROLLUP (numano, sguf, txtdescricao) HAVING count(*) > 0
+  FROM curated_expenses GROUP BY ROLLUP (numano, sguf, txtdescricao)
 )
 SELECT child.*, CAST(child.net_total AS DOUBLE) / nullif(parent.net_total, 0) AS parent_share
 FROM totals AS child LEFT JOIN totals AS parent

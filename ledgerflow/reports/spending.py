@@ -29,14 +29,15 @@ def spend_rollup(curated: DataFrame, levels: Sequence[str] = ("numano", "sguf",
     per_member = curated.groupBy(*levels, known_card().alias("card")).agg(
         F.count("*").alias("n"), F.sum("vlrliquido").alias("net")
     )
-    groups = materialize(
-        per_member.rollup(*levels).agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("n").alias("n_expenses"),
-            F.countDistinct("card").alias("n_members"),
-            total("net").alias("net_total"),
-        )
+    # A row that counts nothing gives an empty table its total too.
+    nothing = curated.sparkSession.range(1).select(F.lit(0).alias("n"))
+    rolled = per_member.unionByName(nothing, allowMissingColumns=True).rollup(*levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.sum("n").alias("n_expenses"),
+        F.countDistinct("card").alias("n_members"),
+        total("net").alias("net_total"),
     )
+    groups = materialize(rolled.where("n_expenses > 0 OR depth = 0"))
 
     def path(depth):
         return F.struct(
