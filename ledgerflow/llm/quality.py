@@ -184,7 +184,7 @@ def judge_documents(
 
 
 def keep_good_documents(docs: DataFrame, by: Sequence[str] = ("lang", "source"), **options) -> DataFrame:
-    """The rows of `docs` that `judge_documents` keeps."""
+    """The rows of `docs` that `judge_documents` keeps, each once. A row without id can't be named, and stays."""
     return keep_documents(docs, judge_documents(docs, by, **options))
 
 

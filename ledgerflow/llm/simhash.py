@@ -21,6 +21,7 @@ from ledgerflow.llm.texts import chunked_udf, keep_documents, whole_text
 from ledgerflow.llm.vantage_tree import Leaf, Split, build_tree, leaves_of, reach
 from ledgerflow.operators.graphs import connected_components
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.union_find import roots, unite
 from ledgerflow.storage import materialize, measure
 
 SHINGLE_WORDS = 4
@@ -122,7 +123,7 @@ def _search(nodes: DataFrame, n_nodes: int, max_distance: int, shard_size: int |
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     parcels = nodes.mapInArrow(route, "shard int, visits boolean, points binary, spent binary")
-    by_shard = parcels.repartition(len(free_bits), "shard").sortWithinPartitions("shard", "visits")
+    by_shard = parcels.repartitionById(len(free_bits), "shard").sortWithinPartitions("shard", "visits")
     return by_shard.mapInArrow(link, "a long, b long")
 
 
@@ -167,10 +168,10 @@ def _link_shard(
             for asking, found in _matches(tree, members, members, None, max_distance):
                 asking, found = asking[asking < found], found[asking < found]
                 if spanning:
-                    _unite(leaders, asking, found)
+                    unite(leaders, asking, found)
                 else:
                     yield members[asking], members[found]
-            leaders = _roots(leaders, np.arange(len(members)))
+            leaders = roots(leaders, np.arange(len(members)))
             follows = leaders != np.arange(len(members))
             yield members[follows], members[leaders[follows]]
             continue
@@ -209,21 +210,5 @@ def _matches(
                 yield asking[hits // len(leaf.members)], leaf.members[hits % len(leaf.members)]
 
 
-def _unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the sets of each `a` and `b` in a union-find forest whose roots are their sets' least places."""
-    while len(a):
-        a, b = _roots(leaders, a), _roots(leaders, b)
-        a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-        np.minimum.at(leaders, b, a)
-
-
-def _roots(leaders: np.ndarray, places: np.ndarray) -> np.ndarray:
-    roots = leaders[places]
-    while ((above := leaders[roots]) != roots).any():
-        roots = above
-    leaders[places] = roots
-    return roots
-
-
 def _points(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *(part.view(np.uint64) for part in parts)])
