@@ -83,8 +83,9 @@ def read_records(text: TextIO, width: int, chunk_characters: int = CHUNK_CHARACT
 
         numbers = first + np.delete(np.arange(n_records), list(ragged))
         skipped = np.count_nonzero(numbers == 0)
-        columns = [column.combine_chunks()[skipped:] for column in regular.columns]
-        yield Records(numbers[skipped:], columns, pa.nulls(len(columns[0]), pa.list_(pa.string())))
+        if len(numbers) > skipped:
+            columns = [column.combine_chunks()[skipped:] for column in regular.columns]
+            yield Records(numbers[skipped:], columns, pa.nulls(len(columns[0]), pa.list_(pa.string())))
         if odd := {first + place: record for place, record in ragged.items() if first + place}:
             yield _ragged_records(odd, width)
         first += n_records
