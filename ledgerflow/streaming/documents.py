@@ -19,6 +19,7 @@ class FirstDocuments(AggregatingJob):
     """Each document once, from its first message, with how often and under how many ids it came."""
 
     FIRST = (*MESSAGE_ORDER, *text_fields(["id", "vlrliquido"]))
+    TABLE = "documents"
     SPEC = TableSpec(
         (*text_fields(DOCUMENT), *FIRST, Field("n_messages", "bigint"), Field("n_ids", "bigint")), key=DOCUMENT
     )
@@ -44,6 +45,7 @@ class Corrections(AggregatingJob):
     A late message can fall between any two, so an id's state is all its versions, and must fit in a task.
     """
 
+    TABLE = "log"
     SPEC = TableSpec(
         (
             *MESSAGE_ORDER[1:],
@@ -57,9 +59,8 @@ class Corrections(AggregatingJob):
         version = struct_of([*MESSAGE_ORDER_NAMES, *SOURCE_FIELDS])
         histories = accepted_messages(stream, SOURCE_FIELDS).groupBy("id").agg(F.collect_set(version).alias("versions"))
         ordered = histories.where("size(versions) > 1").selectExpr("id", "sort_array(versions) AS versions")
-        paired = ordered.selectExpr(
-            "id", "inline(transform(slice(versions, 2, size(versions)), (after, at) -> struct(versions[at] AS before, after)))"
-        )
+        pairs = "transform(slice(versions, 2, size(versions)), (after, at) -> struct(versions[at] AS before, after))"
+        paired = ordered.selectExpr("id", f"inline({pairs})")
         changes = ", ".join(
             f"IF(before.{name} <=> after.{name}, NULL,"
             f" struct('{name}' AS field, before.{name} AS old_value, after.{name} AS new_value))"

@@ -36,6 +36,7 @@ class IngestWindows(AggregatingJob):
     """
 
     state_partitions, state_on_disk = COUNTER_PARTITIONS, False
+    TABLE = "windows"
     SPEC = TableSpec(
         (Field("window_start", "timestamp"), *_counters("n_messages", "n_bytes", "n_accepted", "n_rejected")),
         key=("window_start",),
@@ -62,6 +63,7 @@ class PublishRuns(AggregatingJob):
     """
 
     state_partitions, state_on_disk = COUNTER_PARTITIONS, False
+    TABLE = "slots"
     SPEC = TableSpec(
         (
             *_counters("msg_partition", "slot"),

@@ -16,8 +16,9 @@ from ledgerflow.spec import TableSpec
 from ledgerflow.storage import Location, scratch_scope
 
 # State that grows with the ids seen lies on disk, and each batch checkpoints only what it changed.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -49,7 +50,8 @@ def for_each_batch(
         with scratch_scope(batch.sparkSession):
             process(batch, Label(f"stream {json.loads(metadata.read_text())['id']}", number))
 
-    writer = _with_settings(stream, state_settings).writeStream.outputMode("update") if state_settings else stream.writeStream
+    stream = _with_settings(stream, state_settings) if state_settings else stream
+    writer = stream.writeStream.outputMode("update" if state_settings else "append")
     start_stream(writer.foreachBatch(labelled), checkpoint, every).awaitTermination()
 
 
@@ -116,13 +118,14 @@ class AggregatingJob(StreamJob):
     per core unless `state_partitions` is set before the first run.
     """
 
+    TABLE: str
     SPEC: TableSpec
     state_partitions: int | None = None
     state_on_disk = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/groups", self.SPEC).create()
+        self.table = KeyedTable(spark, f"{folder}/{self.TABLE}", self.SPEC).create()
 
     @property
     def state_settings(self) -> Mapping[str, str]:

@@ -24,6 +24,7 @@ class SpendTotals(AggregatingJob):
     """Totals per year and party in which a correction takes back the version that it replaces."""
 
     GROUP = ("numano", "sgpartido")
+    TABLE = "totals"
     SPEC = TableSpec(
         (
             Field("numano", "int"),
@@ -58,6 +59,7 @@ class LimitAlerts(AggregatingJob):
     """
 
     GROUP = ("nudeputadoid", "month")
+    TABLE = "alerts"
     SPEC = TableSpec(
         (
             Field("nudeputadoid"),
@@ -92,7 +94,8 @@ class LimitAlerts(AggregatingJob):
         alert = f"""aggregate(
             sort_array(filter(counted, claim -> NOT array_contains(displaced, claim))),
             CAST(struct(NULL, NULL, 0, 0) AS {so_far}),
-            (so_far, claim) -> IF(so_far.n_claims > 0 AND so_far.running_total > {self.limit}, so_far, CAST({added} AS {so_far}))
+            (so_far, claim) -> IF(so_far.n_claims > 0 AND so_far.running_total > {self.limit},
+                                  so_far, CAST({added} AS {so_far}))
         )"""
         return months.selectExpr(*self.GROUP, f"inline(array({alert}))")
 

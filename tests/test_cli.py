@@ -12,6 +12,7 @@ from ledgerflow.queries.tables import RECORDED_API
 from ledgerflow.sinks import FolderTopic, KeyedTable, Table
 from ledgerflow.sources.api import ApiClient
 from ledgerflow.sources.downloads import BulkSource
+from ledgerflow.streaming.spending import SpendTotals
 from tests import made_up
 from tests.fake_site import FakeSite
 
@@ -71,7 +72,7 @@ def test_records_go_from_a_site_through_a_topic_to_both_tables(command, spark, t
     assert command("watch dead-letters --topic ~/t --folder ~/d") == command(
         "watch totals --topic ~/t --folder ~/s"
     ) == 0
-    assert Table(spark, f"{tmp_path}/s/totals").read().count() == 2
+    assert SpendTotals(spark, f"{tmp_path}/s").result().count() == 2
 
 
 def test_the_api_is_asked_once_per_run_id(command, spark, tmp_path, monkeypatch):

@@ -198,8 +198,8 @@ def test_a_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path, monkeyp
 
 
 def test_a_consumer_folds_its_changes_in_by_itself(spark, tmp_path):
-    table, topic = KeyedTable(spark, str(tmp_path / "raw"), RAW, fold_rows=2), FolderTopic(spark, str(tmp_path / "topic"))
-    pending = []
+    table = KeyedTable(spark, str(tmp_path / "raw"), RAW, fold_rows=2)
+    topic, pending = FolderTopic(spark, str(tmp_path / "topic")), []
     for ids in (range(20), range(2), range(1, 4)):
         deliver(tmp_path / "topic", "topic_messages", [message(n, f'{{"id": {n}}}', len(pending)) for n in ids])
         consumers.consume(topic, table, Table(spark, str(tmp_path / "rejects")), str(tmp_path / "checkpoint"))
