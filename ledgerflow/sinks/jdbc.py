@@ -148,16 +148,20 @@ class JdbcTransaction:
         table = self._table
         columns = ", ".join(f'"{name}"' for name in table.spec.names)
         with table._connection() as connection:
+            # A task that was retried after its own commit has staged its rows twice, ids and all. That is
+            # rare, so it is looked for before the lock is taken, and only then paid for under it.
+            identity = f'"{table.spec.identity}"'
+            n_repeats = _number(connection, f"SELECT COUNT(*) - COUNT(DISTINCT {identity}) FROM {self._staging}")
+            staged = f"SELECT {'DISTINCT ' if n_repeats else ''}{columns} FROM {self._staging}"
             _execute(connection, f"LOCK TABLE {table.name} IN EXCLUSIVE MODE")
             if table._last_id(connection) != self.last_id:
                 raise ConcurrentWriteError(table.name)
             if self._label:
                 _execute(connection, f"INSERT INTO {table._labels} VALUES (?, ?)", *self._label)
-            # A task that was retried after its own commit has staged its rows twice, ids and all.
-            _execute(connection, f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {self._staging}")
+            _execute(connection, f"INSERT INTO {table.name} ({columns}) {staged}")
             # Explicit ids don't advance the database's own counter, which other writers rely on.
-            identity = f'ALTER TABLE {table.name} ALTER COLUMN "{table.spec.identity}"'
-            _execute(connection, f"{identity} RESTART WITH {table._last_id(connection) + 1}")
+            next_id = table._last_id(connection) + 1
+            _execute(connection, f"ALTER TABLE {table.name} ALTER COLUMN {identity} RESTART WITH {next_id}")
 
 
 def _prepare(connection: Any, sql: str, parameters: tuple) -> Any:

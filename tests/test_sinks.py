@@ -92,7 +92,8 @@ def test_a_database_takes_typed_values_and_drops_rows_staged_twice(harsh_spark):
 
 
 def test_the_database_numbers_its_own_inserts_after_a_load(spark):
-    table = JdbcTable(spark, in_process_database(), "claims", TableSpec((Field("id", "bigint"), Field("n", "int")), identity="id"))
+    spec = TableSpec((Field("id", "bigint"), Field("n", "int")), identity="id")
+    table = JdbcTable(spark, in_process_database(), "claims", spec)
     with table.create().begin() as transaction:
         transaction.append(spark.createDataFrame([(1, 0), (2, 0)], "id bigint, n int"))
     with table._connection() as connection:
