@@ -143,7 +143,7 @@ def _goals(cells: DataFrame, margins: Sequence[Margin], budget: float) -> tuple[
     exploded = cells.select(F.posexplode("cell").alias("dimension", "value"), "tokens")
     values = materialize(exploded.groupBy("dimension", "value").agg(F.sum("tokens").cast("double").alias("tokens")))
     tokens = F.col("tokens")
-    listed = [[F.when(F.col("value") == value, float(share)) for value, share in each.shares.items()] for each in margins]
+    listed = [[F.when(F.col("value") == key, float(share)) for key, share in each.shares.items()] for each in margins]
     share = by_dimension([F.coalesce(*cases, F.lit(None).cast("double")) for cases in listed])
     natural = F.when(share.isNull(), F.pow(tokens, by_dimension([float(each.power) for each in margins])))
     rest = [max(0.0, round(1.0 - sum(each.shares.values()), 9)) for each in margins]

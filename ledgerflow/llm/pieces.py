@@ -224,9 +224,9 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     encoding = chunked_udf(work, "ids array<int>, round_trip boolean", CHUNK_BYTES)
     result = unused_name(docs, "_encoded")
-    ids, round_trip = F.col(result)["ids"], F.col(result)["round_trip"]
-    encoded = docs.withColumn(result, encoding(F.make_valid_utf8(whole_text())))
-    return encoded.withColumns({"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}).drop(result)
+    ids = F.col(result)["ids"]
+    added = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": F.col(result)["round_trip"]}
+    return docs.withColumn(result, encoding(F.make_valid_utf8(whole_text()))).withColumns(added).drop(result)
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

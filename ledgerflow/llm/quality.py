@@ -36,12 +36,14 @@ _ZERO_BIN = math.floor(math.log(_LEAST_VALUE, _GAMMA))
 BASE_MEASURES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
     FROM placed
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1

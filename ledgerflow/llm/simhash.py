@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerflow.llm.texts import chunked_udf, keep_documents, whole_text
+from ledgerflow.llm.texts import chunked_udf, keep_documents, rows_of, whole_text
 from ledgerflow.llm.vantage_tree import Leaf, Split, build_tree, leaves_of, reach
 from ledgerflow.operators.graphs import connected_components
 from ledgerflow.operators.joins import lookup
@@ -117,8 +117,7 @@ def _search(nodes: DataFrame, n_nodes: int, max_distance: int, shard_size: int |
             yield from _route(top, points[start : start + QUERY_BLOCK], max_distance)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-        for number, of_shard in groupby(parcels, lambda parcel: parcel["shard"]):
+        for number, of_shard in groupby(rows_of(batches), lambda parcel: parcel["shard"]):
             for a, b in _link_shard(of_shard, free_bits[number], max_distance, spanning):
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 

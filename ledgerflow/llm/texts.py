@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,13 @@ def chunked_udf(
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, with only a few of them held as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 64):
+            yield from batch[start : start + 64].to_pylist()
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import new_folder, open_file, split_into_blocks, spread, task_file
 from ledgerflow.llm.pieces import CHUNK_BYTES, Tokenizer
-from ledgerflow.llm.texts import chunk_bounds, value_sizes, whole_text
+from ledgerflow.llm.texts import chunk_bounds, rows_of, value_sizes, whole_text
 from ledgerflow.operators.ordered import integer_block, previous_max, running_sum
 from ledgerflow.storage import materialize, measure
 
@@ -45,8 +45,9 @@ def write_token_files(
                 encoded = tokenizer.encode(chunk["text"])
                 ids = encoded.values.to_numpy().astype(dtype)
                 stream.write(np.insert(ids, encoded.offsets.to_numpy()[1:], separator).tobytes())
-                ordinals = np.arange(written, written := written + len(chunk))
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "uri": pa.repeat(uri, len(chunk)), "ordinal": ordinals})
+                places = {"uri": pa.repeat(uri, len(chunk)), "ordinal": written + np.arange(len(chunk))}
+                yield pa.record_batch({"doc_id": chunk["doc_id"], **places})
+                written += len(chunk)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     # In a fixed order, every attempt of a task writes the same bytes.
@@ -72,7 +73,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
         raise ValueError(f"{seen['cut_off']} ends in the middle of an id of {width} bytes")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
+        for block in rows_of(batches):
             with open_file(block["uri"]) as file:
                 ids = np.frombuffer(file.read_at(block["stop"] - block["start"], block["start"]), dtype)
             ends = np.flatnonzero(ids == separator) + block["start"] // width
@@ -82,8 +83,9 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
             yield pa.record_batch({name: [value] for name, value in row.items()})
 
     blocks = spread(split_into_blocks(files, block_tokens * width), seen["n_bytes"] or 0)
-    scanned = blocks.mapInArrow(scan, "uri string, block long, ends array<long>, is_open boolean").where("size(ends) > 0")
-    scanned = materialize(scanned.withColumns({"n_ends": F.size("ends"), "last_end": F.array_max("ends")}))
+    scanned = blocks.mapInArrow(scan, "uri string, block long, ends array<long>, is_open boolean")
+    summed = scanned.withColumns({"n_ends": F.size("ends"), "last_end": F.array_max("ends")})
+    scanned = materialize(summed.where("n_ends > 0"))
 
     summaries, group = scanned.select("uri", "block", "n_ends", "last_end"), integer_block(F.col("block"))
     counted = running_sum(summaries, ["uri"], ["block"], {"n_so_far": F.col("n_ends")}, group)

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.llm import warc_format
 from ledgerflow.llm.blocks import new_folder, open_file, split_into_blocks, spread, task_file
-from ledgerflow.llm.texts import whole_text
+from ledgerflow.llm.texts import rows_of, whole_text
 from ledgerflow.operators.joins import lookup
 from ledgerflow.storage import materialize, measure
 
@@ -51,7 +51,8 @@ RECORD = pa.schema(
 PAGE_RECORDS_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 marked AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
@@ -87,7 +88,7 @@ def write_warc(
     planned = lookup(rows, originals.drop("least_id"), ["sha256"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (page for batch in batches for at in range(0, len(batch), 64) for page in batch[at : at + 64].to_pylist())
+        pages = rows_of(batches)
         if (first := next(pages, None)) is None:
             return
         with task_file(folder, ".warc.gz" if compress else ".warc") as (uri, stream):
@@ -171,7 +172,7 @@ def _archive(uri: str, start: int, stop: int) -> Iterator[tuple[warc_format.Read
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each offset that looks like a record, its `successor`, and the `exit` where its chain leaves the block."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
+    for block in rows_of(batches):
         start, stop = block["start"], block["stop"]
         with _archive(block["uri"], start, stop + len(warc_format.PLAIN_MAGIC)) as (read, compressed):
             magic = warc_format.GZIP_MAGIC if compressed else warc_format.PLAIN_MAGIC
@@ -206,7 +207,7 @@ def _reachable_entries(candidates: DataFrame, max_blocks: int) -> DataFrame:
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+    for entry in rows_of(batches):
         offset, rows, held = entry["offset"], [], 0
         with _archive(entry["uri"], offset, entry["exit"]) as (read, compressed):
             while offset < entry["exit"]:

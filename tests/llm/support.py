@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.pieces import DEFAULT_MODEL
 
-DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
-)
+DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 # Syllables of invented languages; `xx` and `yy` share a script.
 SYLLABLES = {
     "xx": ["ta", "ke", "mi", "no", "ru", "sha", "wi", "an"],
@@ -25,7 +23,7 @@ SYLLABLES = {
     "zz": ["да", "ко", "ми", "ны", "ру", "шё"],
 }
 # Names that the operators use for their own results and steps.
-CLASHING = ["kept", "score", "words", "node", "row", "bucket", "draw", "cell", "_cell", "_salt", "_lines", "group", "a.b`c"]
+CLASHING = "kept score words node row bucket draw cell _cell _salt _lines group a.b`c".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "xx", line_words: int = 12) -> str:

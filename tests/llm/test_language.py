@@ -72,7 +72,7 @@ def test_odd_rows(spark, model):
     assert {row["doc_id"] for row in found if (row["lang_pred"], row["spans"]) == ("und", [])} == {1, 2, 3, 4}
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert {(row["doc_id"], row["lang"], row["score"]) for row in rows_of(kept)} >= {(7, "xx", "mine"), (None, "xx", "mine")}
+    assert set(kept.select("doc_id", "lang", "score").collect()) >= {(7, "xx", "mine"), (None, "xx", "mine")}
     assert not {row["doc_id"] for row in rows_of(kept)} & {1, 2, 3, 4}
 
 

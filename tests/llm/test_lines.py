@@ -1,9 +1,9 @@
 """Winnowing deletes exactly the lines that a search over all runs deletes."""
 
 import random
+from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.lines import drop_repeated_runs, winnow
@@ -59,7 +59,7 @@ def test_odd_rows(spark):
     found = drop_repeated_runs(docs)
     assert found.columns == [*docs.columns, "n_lines_removed", "removed_runs"]
     expected = [(doc_id, "" if doc_id == 8 else text, "mine") for doc_id, text, _, _ in odd_rows()]
-    assert sorted(map(tuple, found.select("doc_id", "text", F.col("_lines")).collect()), key=str) == sorted(expected, key=str)
+    assert Counter(map(tuple, found.select("doc_id", "text", "_lines").collect())) == Counter(expected)
 
 
 def test_an_empty_table(spark):
@@ -68,4 +68,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
-    assert dict(queries.line_dedup(spark, sample_dir).select("doc_id", "text").collect()) == without_repeats(texts, 3, 50)
+    found = queries.line_dedup(spark, sample_dir).select("doc_id", "text")
+    assert dict(found.collect()) == without_repeats(texts, 3, 50)

@@ -20,7 +20,8 @@ def with_symbols(seed: int, per_word: int) -> str:
 def test_measures_match_sql(spark):
     rng = random.Random(0)
     rows = [(number, row[1]) for number, row in enumerate(odd_rows())]
-    rows += [(100 + n, "".join(rng.choices(["a ", "b\n", "a\n", "<&> ", " \n"], [9, 1, 1, 1, 1], k=n))) for n in range(120)]
+    parts = ["a "] * 9 + ["b\n", "a\n", "<&> ", " \n"]
+    rows += [(100 + n, "".join(rng.choices(parts, k=n))) for n in range(120)]
     rows += [(300, "x " * 8), (301, "x " * 9), (302, "1 2 3 4 5 6 7 8 - 1 2 3 4 5 6 7 8 9"), (303, "a\r\na\na\r\n")]
     measured = quality.measure_texts(with_clashing_columns(documents(spark, rows)), "doc_id").select(BASE_COLUMNS)
     assert_same_rows(rows_of(measured), run_sql(quality.BASE_MEASURES_SQL, documents=document_table(rows)))
@@ -28,7 +29,9 @@ def test_measures_match_sql(spark):
 
 def test_merged_sketches_give_quartiles_within_the_error(spark):
     rule = quality.Rule("size", ("size", "one"), least_spread=0, below=True, above=True)
-    measured = spark.range(2000).selectExpr("id % 7 AS part", "pow(1.003, id) AS size", "1 AS one", "false AS base_failed")
+    measured = spark.range(2000).selectExpr(
+        "id % 7 AS part", "pow(1.003, id) AS size", "1 AS one", "false AS base_failed"
+    )
     merged = quality.merge_sketches(quality.sketch(measured, ["part"], [rule]), [])
     assert_same_rows(rows_of(merged), rows_of(quality.sketch(measured, [], [rule])))
     fence = quality.thresholds(merged, [], [rule], reach=0).first()["fences"]["size"]

@@ -32,7 +32,8 @@ def test_odd_pages_come_back_whole(harsh_spark, tmp_path, compress):
     shared, limit = prose(0, 300), "é" * 500
     rows = [(n, f"https://example.org/{n}", shared if n % 3 == 0 else prose(n, 40)) for n in range(30)]
     rows += [(40, None, None), (41, "", ""), (42, "a b\r\nContent-Length: 0", QUOTED.decode() * 40 + "\r\n\r\n")]
-    rows += [(43, "u" * 9000, prose(1, 20_000)), (44, "u", limit), (45, "u", limit), (46, "u", limit[1:]), (47, "u", limit[1:])]
+    rows += [(43, "u" * 9000, prose(1, 20_000)), (44, "u", limit), (45, "u", limit)]
+    rows += [(46, "u", limit[1:]), (47, "u", limit[1:])]
     rows += [rows[3], rows[27], (None, "u", shared)]
     pages = with_clashing_columns(harsh_spark.createDataFrame(page_table(rows)).repartition(2))
     files = warc.write_warc(pages, str(tmp_path / "with space"), compress)
