@@ -15,6 +15,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_end_of_document"
 # Text that no sender can know, and so none can forge.
 _MARK = secrets.token_hex(12)
+_MARKED_NUMBER = f'"?{_MARK}([-+.0-9eE]+?){_MARK}"?'
 _MAY_HAVE_FLOAT = r'"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
 # From the last match, everything up to the next number outside of strings, and that number.
 _NEXT_NUMBER = (
@@ -53,12 +54,12 @@ def parse_element(text: Column | str, fields: Iterable[Field]) -> Column:
 
 
 def _unmarked(record: Column, fields: list[Field]) -> Column:
-    def plain(value: Column) -> Column:
-        return F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+?){_MARK}"?', "$1")
+    def plain(field: Field) -> Column:
+        value = record[field.name]
+        return F.regexp_replace(value, _MARKED_NUMBER, "$1") if field.type == "string" else value
 
-    values = [(plain(record[field.name]) if field.type == "string" else record[field.name]) for field in fields]
     has_mark = F.concat_ws("", *(record[field.name] for field in fields if field.type == "string")).contains(_MARK)
-    return F.when(has_mark, F.struct(*(value.alias(field.name) for value, field in zip(values, fields)))).otherwise(record)
+    return F.when(has_mark, F.struct(*(plain(field).alias(field.name) for field in fields))).otherwise(record)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

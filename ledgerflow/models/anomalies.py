@@ -52,7 +52,8 @@ def score_claims(export: DataFrame) -> DataFrame:
     for aspect in HABITS:
         matched = habits.join(scored.withColumn("habit", _habit(aspect)["habit"]), "left")
         scored = matched.withColumnRenamed("surprise", f"{aspect}_surprise").drop("habit")
-    scored = scored.withColumn("supplier_surprise", F.greatest("supplier_surprise", RARITY_WEIGHT * F.col("rarity_surprise")))
+    rarity = RARITY_WEIGHT * F.col("rarity_surprise")
+    scored = scored.withColumn("supplier_surprise", F.greatest("supplier_surprise", rarity))
 
     surprises = {aspect: F.round(F.coalesce(f"{aspect}_surprise", F.lit(0.0)), 6) for aspect in ASPECTS}
     strongest = F.greatest(

@@ -82,7 +82,8 @@ def _fit_cells(cells: DataFrame, n_claims: int) -> DataFrame:
     """The fitted `log_odds` of every cell, also of those that have no training claims."""
     levels = cells.withColumn("levels", F.array(*[F.concat_ws("=", F.lit(name), name) for name in FACTORS]))
     # Every level gets a feature of its own, however many there are.
-    indexed = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1).fit(levels).transform(levels)
+    indexer = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
+    indexed = indexer.fit(levels).transform(levels)
     outcomes = [
         F.struct(F.lit(label).alias("label"), (F.col(count) + CELL_PRIOR).alias("weight"))
         for label, count in ((1.0, "n_yes"), (0.0, "n_no"))

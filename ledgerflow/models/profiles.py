@@ -64,7 +64,8 @@ def _vectors(members: DataFrame, size: int) -> DataFrame:
     """Profiles as MLlib's sparse vectors. No SQL function builds one, but JSON can be read into its fields."""
     fields = f"named_struct('type', 0, 'size', {size}, 'indices', profile.place, 'values', profile.share)"
     as_json = F.expr(f"to_json(named_struct('features', {fields}))")
-    return members.select(F.from_json(as_json, StructType([StructField("features", VectorUDT())])).alias("row")).select("row.*")
+    row = F.from_json(as_json, StructType([StructField("features", VectorUDT())]))
+    return members.select(row["features"].alias("features"))
 
 
 def _nearest(shares: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -34,11 +34,8 @@ def backfill_columns(table: Table, exports: Mapping[str, DataFrame], names: Sequ
     with table.begin() as transaction:
         stored = transaction.read().drop("fill_status", *names)
         matched = lookup(stored.withColumn("typed", struct_of(TYPED_NAMES)), _fills(exports, names), ["typed"], "left")
-        transaction.redefine(
-            matched.select(
-                *map(quoted, stored.columns), F.coalesce("fill_status", F.lit("unmatched")).alias("fill_status"), "added.*"
-            )
-        )
+        status = F.coalesce("fill_status", F.lit("unmatched")).alias("fill_status")
+        transaction.redefine(matched.select(*map(quoted, stored.columns), status, "added.*"))
 
 
 def _fills(exports: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:

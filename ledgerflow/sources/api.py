@@ -45,6 +45,7 @@ _LOG = pa.schema(
         ("failure", pa.string()),
     ]
 )
+_FAILURES = {None: "no_response", TOO_MANY_REQUESTS: "throttled", OK: "bad_body"}
 _REQUESTS_PER_BATCH = 64
 
 
@@ -147,8 +148,7 @@ def request_scans(scans: DataFrame, client: ApiClient, connections: int = 8) ->
             if last:
                 yield last
             last = {"scan_id": scan["scan_id"], **request}
-        failure = {None: "no_response", TOO_MANY_REQUESTS: "throttled", OK: "bad_body"}.get(last["status"], "http_error")
-        yield {**last, "failure": None if _page(last) else failure}
+        yield {**last, "failure": None if _page(last) else _FAILURES.get(last["status"], "http_error")}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         requests = (request for batch in batches for scan in batch.to_pylist() for request in requests_of(scan))

@@ -129,7 +129,8 @@ def test_ids_depend_on_secret_and_row_but_not_on_partitioning(spark):
 
 def test_a_payload_cannot_close_the_list_it_is_read_in(spark):
     # Made-up attacks on the parser, and numbers that only look valid once they are quoted.
-    forged = ['{"id":"a"},{"_end_of_document":""}] junk', '{"id":"a"}] junk', '{"id":01.5}', '{"id":1.5,2.5:1}', '{"id":1.}']
+    forged = ['{"id":"a"},{"_end_of_document":""}] junk', '{"id":"a"}] junk']
+    forged += ['{"id":01.5}', '{"id":1.5,2.5:1}', '{"id":1.}']
     texts = spark.createDataFrame([(text,) for text in forged], "text string")
     assert texts.select(parse_object("text", text_fields(["id"]))).collect() == [(None,)] * len(forged)
 

@@ -33,7 +33,8 @@ def curated(names: str, *rows: tuple) -> list[dict]:
 
 def message(partition: int, offset: int, seconds: float, **fields: str | None) -> dict:
     moment, value = made_up.START + timedelta(seconds=seconds), json.dumps(fields).encode()
-    return {"msg_partition": partition, "msg_offset": offset, "msg_time": moment, "topic": "t", "time_type": 0, "msg_value": value}
+    place = {"topic": "t", "msg_partition": partition, "msg_offset": offset}
+    return {**place, "msg_time": moment, "time_type": 0, "msg_value": value}
 
 
 def chi_square(digits: list[int]) -> float:
@@ -134,7 +135,11 @@ case(
 )
 case(
     "top_members_by_year",
-    [*[(2020, card, card, D(1), 1, None) for card in range(1, 11)], (2021, 1, 11, D(3), 2, 11), (2023, 1, 1, D(-2), 1, None)],
+    [
+        *[(2020, card, card, D(1), 1, None) for card in range(1, 11)],
+        (2021, 1, 11, D(3), 2, 11),
+        (2023, 1, 1, D(-2), 1, None),
+    ],
     curated_expenses=curated(
         "numano nucarteiraparlamentar vlrliquido vlrrestituicao",
         *[(2020, card, D(1)) for card in range(11, 0, -1)],
@@ -183,7 +188,8 @@ case(
     ],
     expense_rows=export(
         "txtcnpjcpf vlrliquido",
-        *[(text, "1") for text in ("11.222.333/0001-81", "11222333000181", "11222333000182", "00000000001", "123", None)],
+        *[(text, "1") for text in ("11.222.333/0001-81", "11222333000181", "11222333000182")],
+        *[(text, "1") for text in ("00000000001", "123", None)],
         ("none", "1,5"),
     ),
 )
@@ -203,18 +209,31 @@ case(
     [(2021, -1, 1, 0.25), (2021, 1, 2, 0.75), (2021, 24, 1, 1.0)],
     expense_rows=export(
         "numano nummes datemissao",
-        *[("2021", "1", issued) for issued in ("2021-02-01", "2020-12-31T23:00:00-03:00", "2020-12-01", "2019-01-31", "")],
+        *[("2021", "1", issued) for issued in ("2021-02-01", "2020-12-31T23:00:00-03:00", "2020-12-01")],
+        *[("2021", "1", issued) for issued in ("2019-01-31", "")],
         ("2021", "13", "2021-01-01"),
     ),
 )
 case(
     "snapshot_diff",
-    [("2", "", "changed", "sguf,vlrliquido", "1", "1.0"), ("3", "", "removed", None, "5", None), ("3", "1", "added", None, None, "5")],
+    [
+        ("2", "", "changed", "sguf,vlrliquido", "1", "1.0"),
+        ("3", "", "removed", None, "5", None),
+        ("3", "1", "added", None, None, "5"),
+    ],
     prior_expense_rows=export(
-        "idedocumento numparcela vlrliquido sguf", ("1", None, "8"), ("2", "", "1", None), ("3", "", "5"), ("0", "", "9")
+        "idedocumento numparcela vlrliquido sguf",
+        ("1", None, "8"),
+        ("2", "", "1", None),
+        ("3", "", "5"),
+        ("0", "", "9"),
     ),
     expense_rows=export(
-        "idedocumento numparcela vlrliquido sguf", ("1", None, "7"), ("1", None, "8"), ("2", "", "1.0", ""), ("3", "1", "5")
+        "idedocumento numparcela vlrliquido sguf",
+        ("1", None, "7"),
+        ("1", None, "8"),
+        ("2", "", "1.0", ""),
+        ("3", "1", "5"),
     ),
 )
 case(
@@ -229,7 +248,9 @@ case(
     "reconcile_snapshot_curated",
     [(2021, 1, 1, 1, 1, D(10), D(11)), (0, 0, 0, 1, 0, D(0), D(0)), (2021, 2, 0, 0, 1, D(0), D(3))],
     expense_rows=export(
-        "numano nucarteiraparlamentar vlrliquido", ("2021", "1", "5"), ("2021", "1", "5.004"), ("2021", "1", "6,0"), ("", "", "")
+        "numano nucarteiraparlamentar vlrliquido",
+        *[("2021", "1", amount) for amount in ("5", "5.004", "6,0")],
+        ("", "", ""),
     ),
     curated_expenses=curated("nucarteiraparlamentar vlrliquido", (1, D(5)), (1, D(6)), (2, D(3))),
 )

@@ -33,9 +33,10 @@ def test_a_catalog_table_keeps_its_rows_and_its_lengths(spark, tmp_path):
 def test_a_backfill_never_guesses_and_later_loads_go_on(spark, tmp_path):
     table = Table(spark, str(tmp_path), CURATED)
     refresh.append_export(export_of(spark, "vlrliquido", *[(amount,) for amount in "11234"]), table)
+    names = "vlrliquido nummes"
     exports = {
-        "current": export_of(spark, "vlrliquido nummes", ("1", "5"), ("1.00", "5"), ("2", ""), ("2", None), ("3,0", "6")),
-        "prior": export_of(spark, "vlrliquido nummes", ("1", "9"), ("2", "9"), ("3", "7")),
+        "current": export_of(spark, names, ("1", "5"), ("1.00", "5"), ("2", ""), ("2", None), ("3,0", "6")),
+        "prior": export_of(spark, names, ("1", "9"), ("2", "9"), ("3", "7")),
     }
     for _ in range(2):
         backfill.backfill_columns(table, exports, ["nummes"])
@@ -61,6 +62,7 @@ def test_keys_stay_through_repeated_and_failed_loads(spark, tmp_path):
         mart.load_export(second.selectExpr("*", "raise_error('lost') AS note"), star)
 
     assert_same_rows(rows_of(mart.read_claims(star)), claims)
-    assert sorted(star.read("members").collect()) == [(0, None, None), (1, "k", "Kept"), (2, "m", "B"), (3, "z", "Gone"), (4, "a", None)]
+    members = [(0, None, None), (1, "k", "Kept"), (2, "m", "B"), (3, "z", "Gone"), (4, "a", None)]
+    assert sorted(star.read("members").collect()) == members
     assert {row["row_no"]: row["member_key"] for row in claims} == {1: 2, 2: 2, 3: 1, 4: 4, 5: 0}
     assert [(row.row_no, row.reason) for row in star.read(mart.REJECTS).collect()] == [(6, "invalid_value:vlrliquido")]
