@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import Lookup, repeated_lookup, row_bytes
+from ledgerflow.operators.joins import Lookup, broadcast_limit, repeated_lookup, row_bytes
+from ledgerflow.operators.union_find import roots, unite
 from ledgerflow.storage import materialize, measure
 
 MAX_SWEEPS = 200
@@ -21,13 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz et al., "In-database connected component analysis",
     2020). Every node moves to its neighbour with the least hash and the edges follow. The graph
-    shrinks by a constant factor in each step, however long its chains are.
+    shrinks by a constant factor in each step, however long its chains are. Once what is left is small
+    enough to be broadcast, and so fits any task, one task finishes it and saves the last steps.
     """
     moves: list[Lookup] = []
     for step in count():
         links = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, seen = measure(links.distinct(), n=F.count("*"))
-        if not seen["n"]:
+        links, seen = measure(links.distinct(), n_bytes=F.expr(f"sum({row_bytes(links)})"))
+        if not seen["n_bytes"]:
+            break
+        if seen["n_bytes"] < broadcast_limit(edges.sparkSession):
+            rest = links.toDF("node", "component")
+            moves.append(Lookup(rest.coalesce(1).mapInArrow(_finish, rest.schema), ["node"]))
             break
         ends = links.select(
             F.explode(F.array("a", "b")).alias("node"), F.least(_draw("a", step), _draw("b", step)).alias("draw")
@@ -48,6 +56,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return later.table
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays([chunk for column in links.columns for chunk in column.chunks]).dictionary_encode()
+    nodes, leaders = ends.dictionary, np.arange(len(ends.dictionary))
+    unite(leaders, *np.split(ends.indices.to_numpy(), 2))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots(leaders, np.arange(len(nodes))))})
+
+
 def _draw(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
 

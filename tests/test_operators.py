@@ -14,7 +14,7 @@ from ledgerflow.operators.chains import follow_chains
 from ledgerflow.operators.columns import conform, derive
 from ledgerflow.operators.communities import propagate_communities
 from ledgerflow.operators.graphs import connected_components
-from ledgerflow.operators.joins import Lookup, lookup, repeated_lookup, salted_join
+from ledgerflow.operators.joins import BROADCAST_SETTING, Lookup, lookup, repeated_lookup, salted_join
 from ledgerflow.operators.keys import allot_ranges, last_per_key, number_rows
 from ledgerflow.operators.ordered import PLACE, integer_block, place_in_order, previous_max, running_sum
 from ledgerflow.operators.quantiles import exact_quantiles
@@ -141,7 +141,10 @@ def test_chains_end_at_their_last_node_or_before_a_repeat(request, session):
     assert sorted(map(tuple, found.select("start", "node", "position").collect())) == sorted(expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("task_bytes", [0, 10_000, 1 << 20])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, task_bytes):
+    spark = spark.newSession()
+    spark.conf.set(BROADCAST_SETTING, str(task_bytes))
     parts = [range(400), range(1000, 1200), range(2000, 2002)]
     edges = [*itertools.pairwise(parts[0]), *[(1000, node) for node in parts[1]], (2001, 2000), (2000, 2001)]
     components = defaultdict(set)
@@ -172,6 +175,25 @@ def test_communities_form_where_no_member_has_a_stake_alone(spark):
     assert dict(found.collect()) == {member: member // 40 * 40 for member in range(80)}
 
 
+def test_unsettled_communities_are_never_returned(spark):
+    edges = spark.range(40).selectExpr("id div 2 AS left", "(id + 1) div 2 AS right", "1L AS weight")
+    with pytest.raises(ArithmeticError, match="still rising"):
+        propagate_communities(edges, max_sweeps=2)
+
+
+def test_giant_sets_are_compared_in_lanes(harsh_spark):
+    giants = harsh_spark.range(9000).selectExpr("id % 2 AS owner", "id div 2 + id % 2 * 500 AS item")
+    memberships = giants.union(harsh_spark.range(9).selectExpr("2L", "id"))
+    (pair,) = similarity.overlapping_sets(memberships, 5, Fraction(1, 2)).collect()
+    assert pair == (0, 1, 4000, 0.8)
+
+
+def test_a_hot_key_in_one_partition_is_split(harsh_spark):
+    rows = harsh_spark.range(0, 3000, 1, 1).selectExpr("0L AS key", "id")
+    joined = salted_join(rows, harsh_spark.range(5).selectExpr("id AS key"), ["key"])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_all_pairs_one_edit_apart_are_found_once(spark):
     def one_apart(a, b):
         shorter, longer = sorted((a, b), key=len)
