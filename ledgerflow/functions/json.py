@@ -34,32 +34,38 @@ def parse_object(text: Column | str, fields: Iterable[Field]) -> Column:
     """
     fields = list(fields)
 
-    def parse(whole: Column) -> Column:
+    def mark(whole: Column) -> Column:
         # Spark would read 12345678.90 as a double and print 1.23456789E7, so numbers travel as marked strings.
         marked = F.regexp_replace(whole, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-        exact = F.when(whole.rlike(_MAY_HAVE_FLOAT), marked).otherwise(whole)
-        sealed = F.concat(F.lit("["), exact, F.lit(f',{{"{_SEAL}":"{_MARK}"}}]'))
-        return _let(F.from_json(sealed, f"array<struct<{to_ddl([*fields, Field(_SEAL)])}>>", STRICT), unseal)
+        return F.when(whole.rlike(_MAY_HAVE_FLOAT), marked).otherwise(whole)
+
+    def parse(marked: Column) -> Column:
+        sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":"{_MARK}"}}]'))
+        items = F.from_json(sealed, f"array<struct<{to_ddl([*fields, Field(_SEAL)])}>>", STRICT)
+        return _unmarked(_let(items, unseal), marked, fields)
 
     def unseal(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _MARK), F.get(items, 0).dropFields(_SEAL))
 
-    return _let(_let(as_column(text), parse), lambda record: _unmarked(record, fields))
+    return _let(_let(as_column(text), mark), parse)
 
 
 def parse_element(text: Column | str, fields: Iterable[Field]) -> Column:
     """A struct of `fields` from an element of a list that `parse_object` has read."""
     fields = list(fields)
-    return _let(F.from_json(text, to_ddl(fields), STRICT), lambda record: _unmarked(record, fields))
+    return _unmarked(F.from_json(text, to_ddl(fields), STRICT), as_column(text), fields)
+
 
+def _unmarked(parsed: Column, text: Column, fields: list[Field]) -> Column:
+    def restore(record: Column) -> Column:
+        def plain(field: Field) -> Column:
+            value = record[field.name]
+            return F.regexp_replace(value, _MARKED_NUMBER, "$1") if field.type == "string" else value
 
-def _unmarked(record: Column, fields: list[Field]) -> Column:
-    def plain(field: Field) -> Column:
-        value = record[field.name]
-        return F.regexp_replace(value, _MARKED_NUMBER, "$1") if field.type == "string" else value
+        restored = F.struct(*(plain(field).alias(field.name) for field in fields))
+        return F.when(text.contains(_MARK) & record.isNotNull(), restored).otherwise(record)
 
-    has_mark = F.concat_ws("", *(record[field.name] for field in fields if field.type == "string")).contains(_MARK)
-    return F.when(has_mark, F.struct(*(plain(field).alias(field.name) for field in fields))).otherwise(record)
+    return _let(parsed, restore)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
