@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import is_empty, parse_field
-from ledgerflow.operators.columns import flatten, with_costly_column
+from ledgerflow.operators.columns import flatten, struct_of, with_costly_column
 from ledgerflow.spec import Field, literal, quoted
+from ledgerflow.storage import materialize
 
 
 class Checked(NamedTuple):
@@ -25,6 +26,17 @@ def split_by_reason(rows: DataFrame) -> Checked:
     return Checked(rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL"))
 
 
+def store_by_reason(rows: DataFrame, accepted: Sequence[str], rejected: Sequence[str]) -> Checked:
+    """Like `split_by_reason`, but `rows` are computed only once, into scratch Parquet.
+
+    Each part holds just the columns named for it, so the text of a good row is never written.
+    """
+    is_good = F.col("reason").isNull()
+    parts = F.when(is_good, struct_of(accepted)), F.when(~is_good, struct_of([*rejected, "reason"]))
+    stored = materialize(rows.select(*parts).toDF(*Checked._fields))
+    return Checked(*(stored.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in Checked._fields))
+
+
 def missing_key_reason(key: Sequence[str], struct: str | None = None) -> str:
     """SQL giving `null_key` or `empty_key` for a row that a primary key can't hold, else null.
 
@@ -71,3 +83,10 @@ def apply_types(rows: DataFrame, fields: Iterable[Field]) -> Checked:
     judged = judge_types(rows, fields).withColumn("reason", type_reason()).drop("bad_fields")
     accepted, rejected = split_by_reason(judged)
     return Checked(take_typed(accepted), rejected.drop("typed"))
+
+
+def type_once(rows: DataFrame, fields: Iterable[Field], keep: Sequence[str]) -> Checked:
+    """`apply_types` in one pass, for a job that needs both parts. Good rows have `keep` and the typed fields."""
+    judged = judge_types(rows, fields).withColumn("reason", type_reason())
+    accepted, rejected = store_by_reason(judged, [*keep, "typed"], [name for name in rows.columns if name != "reason"])
+    return Checked(flatten(accepted, "typed"), rejected)

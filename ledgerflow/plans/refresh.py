@@ -1,7 +1,7 @@
 """Ways to bring the typed table up to date from rows of text, setting bad rows aside.
 
-Every job writes its rejected rows, with their original text and a `reason`, to `rejects`, and
-changes the typed table in one commit.
+Every job reads and types its input once, writes the rejected rows, with their original text and a
+`reason`, to `rejects`, and changes the typed table in one commit.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from ledgerflow.expenses import CURATED, DOCUMENT, SOURCE_FIELDS, TYPED_FIELDS,
 from ledgerflow.functions.parsing import parse_integer, text_or_empty
 from ledgerflow.operators.columns import flatten, struct_of
 from ledgerflow.operators.keys import last_per_key, number_rows
-from ledgerflow.operators.validation import apply_types, judge_types, split_by_reason, take_typed, type_reason
+from ledgerflow.operators.validation import judge_types, store_by_reason, take_typed, type_once, type_reason
 from ledgerflow.sinks import AppendSink, Label, Table
 from ledgerflow.sources.pages import Walk
 from ledgerflow.spec import Field, TableSpec, text_fields
@@ -34,9 +34,12 @@ class InvalidRowError(ValueError):
 
 def curate(export: DataFrame, table: Table, rejects: Table, label: Label | None = None) -> None:
     """Append the rows of `export` that meet the typing rules, row by row."""
-    checked = apply_types(export, TYPED_FIELDS)
+    if table.create().has(label) and rejects.has(label):
+        return
+    untyped = [name for name in table.read().columns if name in export.columns and name not in TYPED_NAMES]
+    checked = type_once(export, TYPED_FIELDS, untyped)
     with rejects.appending(checked.rejected, label):
-        table.create().append(checked.accepted, label)
+        table.append(checked.accepted, label)
 
 
 def append_export(export: DataFrame, table: AppendSink, label: Label | None = None) -> None:
@@ -58,11 +61,12 @@ def merge_export(export: DataFrame, table: Table, rejects: Table) -> None:
     export order, and absent ones are deleted. `merge_action` tells what this merge did to a row.
     """
     reason = F.when(~has_document(), "no_document").otherwise(type_reason())
-    checked = split_by_reason(judge_types(export, TYPED_FIELDS).withColumn("reason", reason))
+    judged = judge_types(export, TYPED_FIELDS).withColumn("reason", reason)
+    checked = store_by_reason(judged, [*DOCUMENT, "row_no", "typed"], export.drop("reason").columns)
     keyed = checked.accepted.select("idedocumento", text_or_empty("numparcela").alias("numparcela"), "row_no", "typed")
     standing = last_per_key(keyed, DOCUMENT, ["row_no"])
 
-    with table.create().begin() as transaction, rejects.appending(checked.rejected.drop("typed", "bad_fields")):
+    with table.create().begin() as transaction, rejects.appending(checked.rejected):
         if transaction.n_folders():
             stored = transaction.read().select(*DOCUMENT, "id", struct_of(TYPED_NAMES).alias("before"))
             matched = materialize(standing.join(stored, list(DOCUMENT), "left"))
@@ -83,11 +87,10 @@ def replace_years(export: DataFrame, table: Table, rejects: Table, years: Sequen
     if not years:
         return
     concerned = export.where(F.coalesce(parse_integer("numano").isin(years), F.lit(True)))
-    checked = apply_types(concerned, TYPED_FIELDS)
+    checked = type_once(concerned, TYPED_FIELDS, ["row_no"])
     with table.create().begin() as transaction, rejects.appending(checked.rejected):
         transaction.retire(f"numano IN ({', '.join(map(str, years))})")
-        rows = checked.accepted.select("row_no", *TYPED_NAMES)
-        transaction.append(number_rows(rows, ["row_no"], after=transaction.last_id))
+        transaction.append(number_rows(checked.accepted, ["row_no"], after=transaction.last_id))
 
 
 def promote_raw(raw: DataFrame, table: AppendSink, rejects: Table) -> DataFrame:
@@ -96,7 +99,7 @@ def promote_raw(raw: DataFrame, table: AppendSink, rejects: Table) -> DataFrame:
     An expense is its nine typed values. Returns `id` and `raw_id`, the least raw id that gives the
     expense, of the appended rows.
     """
-    checked = apply_types(raw, TYPED_FIELDS)
+    checked = type_once(raw, TYPED_FIELDS, ["id"])
     with table.create().begin() as transaction, rejects.appending(checked.rejected):
         # One aggregate over both sides finds the new expenses; copies shrink before the shuffle.
         offered = checked.accepted.select(*TYPED_NAMES, F.col("id").alias("raw_id"))
@@ -120,6 +123,6 @@ def load_api(walk: Walk, table: AppendSink, rejects: Table, failed_scans: Table,
     records = walk.records(SOURCE_FIELDS, first_scan_only=True)
     distinct = records.groupBy(*SOURCE_FIELDS).agg(F.min(F.struct(*place)).alias("place"))
     with failed_scans.appending(walk.failures(), label):
-        checked = apply_types(materialize(flatten(distinct, "place")), TYPED_FIELDS)
+        checked = type_once(flatten(distinct, "place"), TYPED_FIELDS, place)
     with table.begin(label) as transaction, rejects.appending(checked.rejected, label):
-        transaction.append(number_rows(checked.accepted.select(*place, *TYPED_NAMES), place, after=transaction.last_id))
+        transaction.append(number_rows(checked.accepted, place, after=transaction.last_id))

@@ -188,3 +188,28 @@ def test_a_time_budget_ends_only_between_passes(spark, export):
     topic, seconds = tables.new_topic(spark), count(0, 25)
     assert publishing.replay_for(export, topic, TYPED_NAMES, ["row_no"], clock=lambda: next(seconds)) == 3
     assert topic.read().select("msg_value").distinct().count() == 3 * export.count()
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (refresh.curate, refresh.CURATED_ROWS),
+        (refresh.merge_export, refresh.CURATED_DOCUMENTS),
+        (partial(refresh.replace_years, years=range(2019, 2025)), CURATED),
+    ],
+    ids=["curate", "merge", "replace_years"],
+)
+def test_a_refresh_reads_its_export_once(spark, given, tmp_path, job, spec):
+    export, n_read = tables.export(spark, given), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    table, rejects = Table(spark, str(tmp_path / "typed"), spec), Table(spark, str(tmp_path / "rejects"))
+    job(export.mapInArrow(counted, export.schema), table, rejects)
+    assert n_read.value == export.count()
+    assert table.read().count() and rejects.read().count()
+    assert rejects.read().columns == [*export.columns, "reason"]
+    assert rejects.read().drop("reason").exceptAll(export).isEmpty()
