@@ -22,6 +22,7 @@ def keep_dead_letters(messages: DataFrame, folder: str, every: str | None = None
 
 def _append(stream: DataFrame, folder: str, every: str | None, *partition_by: str) -> DataFrame:
     output = Location(stream.sparkSession, f"{folder}/messages")
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", output.uri)
-    start_stream(writer, f"{folder}/checkpoint", every).awaitTermination()
+    # Files of even size: a day that many tasks read is brought together, and a large day is split.
+    writer = stream.hint("rebalance", *partition_by).writeStream.format("parquet").partitionBy(*partition_by)
+    start_stream(writer.option("path", output.uri), f"{folder}/checkpoint", every).awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(output.uri)

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, the order of arrival and the crashes."""
 
 import json
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -154,6 +155,21 @@ def test_archives_hold_each_message_once(spark, given, tmp_path, keep, name):
     assert any(Path(folder, "messages").glob("msg_day=2024-04-01")) == (name == "scan_topic")
 
 
+def test_a_day_of_the_archive_has_files_by_its_size_and_not_by_the_tasks_that_read_it(spark, tmp_path):
+    session, rng = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    for first in range(0, 8000, 1000):
+        late = [message(first + days, "{}", minutes=-days * 24 * 60) for days in (1, 2, 3)]
+        busy = [message(first + number, rng.randbytes(500).hex()) for number in range(4, 200)]
+        deliver(tmp_path / "topic", "topic_messages", late + busy)
+    kept = archive.archive_messages(FolderTopic(session, str(tmp_path / "topic")).stream(), str(tmp_path / "job"))
+    days = sorted((tmp_path / "job" / "messages").glob("msg_day=*"))
+    *n_late_files, n_busy_files = (len(list(day.glob("*.parquet"))) for day in days)
+    assert kept.count() == 8 * 199 and n_late_files == [1, 1, 1] and n_busy_files > 1
+
+
 def test_downloads_may_arrive_in_any_order(spark, given, tmp_path):
     job, source = LatestSnapshots(spark, str(tmp_path / "job")), tmp_path / "arrivals"
     rows = table_rows(given, "snapshot_files")
