@@ -1,8 +1,8 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding.
 
-Texts are cut wherever no piece could span the cut, and each distinct word of a chunk is encoded once.
-Words of equal length form a matrix that advances one character per step: substring hashes probe the
-sorted keys of the pieces, and a maximum over the pieces that end there stores a backpointer.
+Texts are cut wherever no piece could span the cut, and a word is searched only if its worker hasn't met
+it lately. Words of equal length form a matrix that advances one character per step: substring hashes probe
+the sorted keys of the pieces, and a maximum over the pieces that end there stores a backpointer.
 
 A unigram model scores a path by its pieces. A BPE model has merge priorities and no such scores, but a
 sequence is the BPE encoding exactly if each two neighbours are the encoding of their joined text
@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 import os
 import re
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +25,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from ledgerflow.llm.texts import chunked_udf, code_points, distinct_slices, offsets_of, ranges, whole_text
+from ledgerflow.llm.texts import chunked_udf, code_points, distinct_slices, offsets_of, whole_text
 from ledgerflow.operators.columns import unused_name
 from ledgerflow.storage import Location
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_BYTES = 4 << 20
 LATTICE_POSITIONS = 1 << 17
-MAX_REMEMBERED_PAIRS = 1 << 19
+MAX_REMEMBERED_CHARACTERS = 1 << 22
 # How far an unknown character scores below the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 NO_PIECE = -1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BIGRAM_BITS = 22
+_PAIR_BITS = 21
+
+
+class _Words(NamedTuple):
+    """Distinct words, as `codes` cut at `bounds`, and their `ids` cut at `offsets`."""
+
+    codes: np.ndarray = np.empty(0, np.uint32)
+    bounds: np.ndarray = np.zeros(1, np.int64)
+    ids: np.ndarray = np.empty(0, np.int32)
+    offsets: np.ndarray = np.zeros(1, np.int64)
+
+    def take(self, places: np.ndarray) -> _Words:
+        return _Words(*_slices(self.codes, self.bounds, places), *_slices(self.ids, self.offsets, places))
 
 
 class Tokenizer:
-    """A model's lookup tables. They are some megabytes, whatever the corpus, and travel with the tasks."""
+    """A model's lookup tables, of some megabytes whatever the corpus, and a bounded memory of words.
+
+    Jobs broadcast it, so that a worker keeps that memory from task to task. The ids never depend on it.
+    """
 
     def __init__(self, model: PieceModel):
         self.model = model
@@ -55,7 +73,7 @@ class Tokenizer:
         # The last entry serves `NO_PIECE`.
         self._scores = np.array([*(0.0 if model.is_bpe else score for score in model.scores), -np.inf])
         self._scores[self._unknown] = 0.0 if model.is_bpe else min(self._priority.values()) - UNKNOWN_PENALTY
-        self._pairs: dict[int, float] = {}
+        self._known = _Words()
 
         # Every prefix of a piece has a key, so that a probe stops as soon as no piece can follow.
         hashes = {"": 0}
@@ -87,9 +105,7 @@ class Tokenizer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        kinds, distinct, bounds = distinct_slices(codes, cuts)
-        ids, starts, counts = self._encode_words(distinct, bounds)
-        ids, offsets = ids[ranges(starts[kinds], counts[kinds])], offsets_of(counts[kinds])
+        ids, offsets = self._recall_or_encode(codes, cuts)
         offsets = offsets[np.searchsorted(cuts, text_offsets)]
         if self._byte_ids is None:
             ids, offsets = self._fuse_unknown(ids, offsets)
@@ -109,8 +125,23 @@ class Tokenizer:
             text = re.sub(" +", " ", text.lstrip(" ")).rstrip(" " + SPACE_MARK)
         return (" " + text if text and self.model.adds_leading_space else text).replace(" ", SPACE_MARK)
 
-    def _encode_words(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all words, and for each word where its ids start and how many they are."""
+    def _recall_or_encode(self, codes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between `cuts` and their offsets. A full memory keeps only the words that recur here."""
+        known, n_known = self._known, len(self._known.bounds) - 1
+        # Distinct slices are numbered as they first occur, so the known words keep their places.
+        kinds, distinct, bounds = distinct_slices(
+            np.append(known.codes, codes), np.append(known.bounds[:-1], cuts + len(known.codes))
+        )
+        kinds, (ids, offsets) = kinds[n_known:], self._encode_words(distinct, bounds[n_known:])
+        offsets = np.append(known.offsets[:-1], offsets + len(known.ids))
+        words = kept = _Words(distinct, bounds, np.append(known.ids, ids), offsets)
+        if len(words.codes) > MAX_REMEMBERED_CHARACTERS:
+            kept = words.take(np.flatnonzero(np.bincount(kinds) > 1))
+        self._known = kept if len(kept.codes) <= MAX_REMEMBERED_CHARACTERS else _Words()
+        return _slices(words.ids, words.offsets, kinds)
+
+    def _encode_words(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between `bounds`, word after word, and their offsets."""
         lengths = np.diff(bounds)
         order = np.argsort(lengths, kind="stable")
         parts, counts = [np.empty(0, np.int32)], np.zeros(len(lengths), np.int64)
@@ -120,9 +151,7 @@ class Tokenizer:
                 matrix = codes[np.arange(length)[:, None] + bounds[words]]
                 ids, counts[words] = self._read_back(self._viterbi(matrix), matrix)
                 parts.append(ids)
-        starts = np.empty_like(counts)
-        starts[order] = offsets_of(counts[order])[:-1]
-        return np.concatenate(parts), starts, counts
+        return _slices(np.concatenate(parts), offsets_of(counts[order]), np.argsort(order))
 
     def _lattice(self, matrix: np.ndarray) -> np.ndarray:
         """By piece length descending, end position and word: the piece that ends there, if any."""
@@ -160,18 +189,24 @@ class Tokenizer:
         return last[longest:]
 
     def _transitions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """0 where BPE can put `right` after `left` and minus infinity elsewhere; each pair is worked out once."""
-        if len(self._pairs) > MAX_REMEMBERED_PAIRS:
-            self._pairs.clear()
-        pairs, places = left.astype(np.int64) << 32 | right, slice(None)
-        if len(pairs) > 64:
-            pairs, places = np.unique(pairs, return_inverse=True)
-        pairs = pairs.tolist()
-        for pair in pairs:
-            if pair not in self._pairs:
-                pieces = [self.model.pieces[each] for each in divmod(pair, 1 << 32) if each != self._unknown]
-                self._pairs[pair] = 0.0 if self._merge("".join(pieces)) == pieces else -math.inf
-        return np.array([self._pairs[pair] for pair in pairs])[places]
+        """0 where BPE can put `right` after `left` and minus infinity elsewhere."""
+        pairs = left.astype(np.int64) << 32 | right
+        slots = pairs.view(np.uint64) * np.uint64(_HASH_BASE) >> np.uint64(64 - _PAIR_BITS)
+        verdicts = self._verdicts[slots]
+        if (is_new := verdicts >> 1 != pairs).any():
+            new, places = np.unique(pairs[is_new], return_inverse=True)
+            found = new << 1 | np.array([self._can_follow(*divmod(pair, 1 << 32)) for pair in new.tolist()])
+            verdicts[is_new] = self._verdicts[slots[is_new]] = found[places]
+        return np.where(verdicts & 1, 0.0, -np.inf)
+
+    @cached_property
+    def _verdicts(self) -> np.ndarray:
+        """By hash, the pair of ids last judged there, followed by one bit that is set if it can occur."""
+        return np.full(1 << _PAIR_BITS, -1, np.int64)
+
+    def _can_follow(self, left: int, right: int) -> bool:
+        pieces = [self.model.pieces[each] for each in (left, right) if each != self._unknown]
+        return self._merge("".join(pieces)) == pieces
 
     def _merge(self, text: str) -> list[str]:
         """BPE of the few characters of two pieces: the best merge first, and of equal ones the leftmost."""
@@ -217,10 +252,11 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null text has no ids and decodes to empty text. A text that holds the model's space mark itself, U+2581,
     decodes with a space there. Each row is encoded on its own, so repeated rows get the same ids.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def work(texts: pa.Array) -> pa.Array:
-        ids = tokenizer.encode(texts)
-        return pa.StructArray.from_arrays([ids, pc.equal(tokenizer.decode(ids), texts)], ["ids", "round_trip"])
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(shared.value.decode(ids), texts)], ["ids", "round_trip"])
 
     encoding = chunked_udf(work, "ids array<int>, round_trip boolean", CHUNK_BYTES)
     result = unused_name(docs, "_encoded")
@@ -231,13 +267,20 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the `text` of the column `ids`; a null list gives empty text."""
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def work(id_lists: pa.Array) -> pa.Array:
-        return tokenizer.decode(id_lists)
+        return shared.value.decode(id_lists)
 
     return rows.withColumn("text", chunked_udf(work, "string", CHUNK_BYTES // 4)(F.col("ids")))
 
 
+def _slices(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of `values` cut at `offsets`, the slices at `places` one after another, and their offsets."""
+    taken = pa.LargeListArray.from_arrays(offsets, values).take(places)
+    return taken.values.to_numpy(), taken.offsets.to_numpy()
+
+
 def _bigram_slots(codes: np.ndarray) -> np.ndarray:
     """A hash of each character and the next."""
     return (codes[:-1] * np.uint32(40503) + codes[1:]) & np.uint32((1 << _BIGRAM_BITS) - 1)

@@ -33,7 +33,7 @@ def write_token_files(
     """
     if max(separator, len(tokenizer.model.pieces) - 1) > np.iinfo(dtype).max:
         raise ValueError(f"the ids don't fit into {dtype}")
-    folder = new_folder(docs.sparkSession, folder)
+    folder, shared = new_folder(docs.sparkSession, folder), docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (batch[a:b] for batch in batches for a, b in chunk_bounds(value_sizes(batch["text"]), CHUNK_BYTES))
@@ -42,7 +42,7 @@ def write_token_files(
         with task_file(folder, ".bin") as (uri, stream):
             written = 0
             for chunk in chain([first], chunks):
-                encoded = tokenizer.encode(chunk["text"])
+                encoded = shared.value.encode(chunk["text"])
                 ids = encoded.values.to_numpy().astype(dtype)
                 stream.write(np.insert(ids, encoded.offsets.to_numpy()[1:], separator).tobytes())
                 places = {"uri": pa.repeat(uri, len(chunk)), "ordinal": written + np.arange(len(chunk))}
