@@ -30,15 +30,15 @@ from ledgerflow.operators.columns import unused_name
 from ledgerflow.storage import Location
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 LATTICE_POSITIONS = 1 << 17
-MAX_REMEMBERED_CHARACTERS = 1 << 22
+MAX_REMEMBERED_CHARACTERS = 1 << 21
 # How far an unknown character scores below the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 NO_PIECE = -1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BIGRAM_BITS = 22
-_PAIR_BITS = 21
+_PAIR_BITS = 20
 
 
 class _Words(NamedTuple):
