@@ -12,21 +12,22 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import lookup, row_bytes
+from ledgerflow.operators.joins import Lookup, lookup, row_bytes
 from ledgerflow.operators.ordered import integer_block, running_sum
 from ledgerflow.spec import quoted
-from ledgerflow.storage import measure
+from ledgerflow.storage import materialize, measure
 
 BUCKET_BYTES = 32 << 20
+COPIES_PER_BLOCK = 1000
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Add `shard` and `slot`, the row's place in its shard from 0; shards differ by one row at most.
 
     The order depends on the rows and the arguments, and not on how `docs` is partitioned, so a retried
-    task makes the same one. Every row is placed, also repeated ones and those without id. Equal texts
-    scatter like any others; only rows that are equal in every column share a bucket. A task needs a few
-    times `bucket_bytes` of memory, and `docs` is read twice.
+    task makes the same one. Every row is placed, also those without id. Equal texts and repeated rows
+    scatter like any others, however many there are. A task needs a few times `bucket_bytes` of memory.
+    `docs` is read twice, and once more if it has repeated rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -39,11 +40,17 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
     n_buckets = max(n_shards, -(-(seen["size"] or 0) // bucket_bytes))
     bucket = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
 
+    rows = docs.select(draw, F.struct(*map(quoted, docs.columns)).alias("row"))
+    repeated = Lookup(draws.groupBy("draw").count().where("count > 1").select("draw"), ["draw"])
+    if repeated.n_bytes:
+        copies = materialize(_with_own_draws(repeated.join(rows, "left_semi")))
+        rows = repeated.join(rows, "left_anti").union(copies)
+        draws = repeated.join(draws.select("draw"), "left_anti").union(copies.select("draw"))
+
     counts = draws.groupBy(bucket).count()
     ends = running_sum(counts, [], ["bucket"], {"end": F.col("count")}, integer_block(F.col("bucket")))
     offsets = ends.select("bucket", (F.col("end") - F.col("count")).alias("offset"))
-    rows = docs.select(draw, F.struct(*map(quoted, docs.columns)).alias("row")).select("*", bucket)
-    scattered = lookup(rows, offsets, ["bucket"]).repartitionById(n_buckets, "bucket")
+    scattered = lookup(rows.select("*", bucket), offsets, ["bucket"]).repartitionById(n_buckets, "bucket")
 
     # `shuffle` is Fisher-Yates, seeded by `seed` plus the task's number, which here is the bucket.
     in_draw_order = F.array_sort(F.collect_list(F.struct("draw", "row")), _by_draw)
@@ -62,6 +69,20 @@ def write_shards(
     return docs.sparkSession.read.schema(placed.schema).parquet(folder).select(*map(quoted, placed.columns))
 
 
+def _with_own_draws(rows: DataFrame) -> DataFrame:
+    """The same rows, each copy with a draw of its own: copies are counted, then made again in numbered blocks."""
+    # The digest tells apart rows whose draws collide or that differ only in columns that can't be hashed.
+    counted = rows.groupBy("draw", F.sha2(F.to_json("row"), 256).alias("digest")).agg(
+        F.first("row").alias("row"), F.count("*").alias("n")
+    )
+    blocks = counted.selectExpr("*", f"explode(sequence(0L, n - 1, {COPIES_PER_BLOCK}L)) AS start")
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = blocks.repartition(n_tasks, "digest", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {COPIES_PER_BLOCK}, n) - 1)) AS copy"
+    )
+    return copies.select(F.xxhash64("draw", "digest", "copy").alias("draw"), "row")
+
+
 def _by_draw(a: Column, b: Column) -> Column:
     return F.when(a["draw"] < b["draw"], -1).when(a["draw"] > b["draw"], 1).otherwise(0)
 

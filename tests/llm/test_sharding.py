@@ -59,3 +59,20 @@ def test_the_query_on_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
     expected = {doc_id: (len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()}
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in found} == expected
+
+
+def test_a_row_repeated_in_a_third_of_the_table_is_spread_over_all_buckets(spark):
+    doc_id = "IF(id % 3 = 0, 0, id)"
+    docs = spark.range(7500).selectExpr(f"{doc_id} AS doc_id", f"concat('text ', {doc_id}) AS text")
+    placed = shuffle_into_shards(docs, 10).collect()
+    assert Counter(row.doc_id for row in placed) == Counter(row.doc_id for row in docs.collect())
+    assert {(row.shard, row.slot) for row in placed} == {(shard, slot) for shard in range(10) for slot in range(750)}
+    copies = Counter(row.shard for row in placed if row.doc_id == 0)
+    assert all(190 < copies[shard] < 310 for shard in range(10))
+    assert sorted(shuffle_into_shards(docs.repartition(3), 10).collect()) == sorted(placed)
+
+
+def test_rows_that_differ_only_in_a_map_keep_their_own(spark):
+    docs = spark.range(60).selectExpr("1L AS doc_id", "'same' AS text", "map('n', id % 20) AS tags")
+    placed = shuffle_into_shards(docs, 4).collect()
+    assert Counter(row.tags["n"] for row in placed) == dict.fromkeys(range(20), 3)
