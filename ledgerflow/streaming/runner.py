@@ -62,7 +62,8 @@ def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # `conf.set` refuses core settings, such as `spark.checkpoint.dir`, that a builder may put on a session.
+            session._jconf.setConfString(key, value)
     stream.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
