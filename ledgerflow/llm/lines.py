@@ -8,6 +8,9 @@ Positions whose fingerprint repeats are extended both ways to the windows that s
 extensions are grouped, never paired: a passage in a million documents costs a million rows, and it is
 found even if the fingerprint's first holder has other lines around it. Overlapping windows then chain
 into the whole run.
+
+A run shorter than a window, such as one line of boilerplate, need not hold a fingerprint. Those are
+found by counting the digest of every line that is too short to be a window by itself.
 """
 
 from __future__ import annotations
@@ -27,13 +30,12 @@ from ledgerflow.storage import materialize
 
 MIN_LINES = 3
 MIN_WORDS = 50
-_DIGEST_BYTES = 16
 _FINGERPRINT = pa.struct([("place", pa.int32()), ("hash", pa.int64())])
 _HASHED_LINES = pa.struct(
     [
         ("numbers", pa.list_(pa.int32())),
         ("words", pa.list_(pa.int32())),
-        ("digests", pa.binary()),
+        ("digests", pa.list_(pa.binary())),
         ("fingerprints", pa.list_(_FINGERPRINT)),
     ]
 )
@@ -43,6 +45,16 @@ _EXTENSION = pa.schema(
 _DOCUMENT = ["doc_id", "variant"]
 
 
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Delete from `text` every line that occurred earlier, in a smaller `doc_id` or in the same text.
+
+    Lines are compared and rows returned as in `drop_repeated_runs`, but no run is too short to count.
+    """
+    hashed = _hashed(docs, MIN_LINES, MIN_WORDS)
+    runs = _matched_windows(hashed, MIN_LINES, MIN_WORDS).unionByName(_short_lines(hashed, MIN_WORDS))
+    return _delete(docs, _later(runs))
+
+
 def drop_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete from `text` each run of lines that began earlier, in a smaller `doc_id` or in the same text.
 
@@ -53,8 +65,11 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: i
     Every row is returned, with empty text if nothing is left; null text stays null. Rows with the same id
     and text are one document, and other rows that share an id are ordered by a hash of their text.
     """
+    return _delete(docs, _later(_matched_windows(_hashed(docs, min_lines, min_words), min_lines, min_words)))
+
+
+def _delete(docs: DataFrame, later: DataFrame) -> DataFrame:
     lines, variant, owner = (unused_name(docs, name) for name in ("_lines", "_variant", "_owner"))
-    later = _later_windows(docs, min_lines, min_words)
     numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
     removed = later.groupBy(F.col("doc_id").alias(owner), F.col("variant").alias(variant)).agg(numbers.alias(lines))
     keyed = docs.withColumns({owner: F.col("doc_id").cast("long"), variant: _variant()})
@@ -90,34 +105,48 @@ def winnow(
         yield first, last, min(range(last, first - 1, -1), key=digests.__getitem__)
 
 
-def _later_windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """The document and the `first` and `last` line of each window that is not the earliest with its content."""
+def _hashed(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Each document's line digests and fingerprints, stored so that its text is hashed once."""
 
     def hash_lines(texts: pa.Array) -> pa.Array:
         return pa.array([_hash_lines(text, min_lines, min_words) for text in texts.to_pylist()], _HASHED_LINES)
 
+    hashing = chunked_udf(hash_lines, from_arrow_type(_HASHED_LINES), 1 << 20)
+    hashed = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), _variant().alias("variant"), hashing(whole_text().cast("binary")).alias("lines")
+    )
+    return materialize(hashed.select(*_DOCUMENT, "lines.*"))
+
+
+def _matched_windows(hashed: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The document, `first` and `last` line and digest `run` of each window whose fingerprint repeats."""
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 found = [row for doc in batch[at : at + 256].to_pylist() for row in _extend(doc, min_lines, min_words)]
                 yield pa.RecordBatch.from_pylist(found, _EXTENSION)
 
-    hashing = chunked_udf(hash_lines, from_arrow_type(_HASHED_LINES), 1 << 20)
-    hashed = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), _variant().alias("variant"), hashing(whole_text().cast("binary")).alias("lines")
-    )
-    hashed = materialize(hashed.select(*_DOCUMENT, "lines.*"))
-
     positions = hashed.select(*_DOCUMENT, F.inline("fingerprints"))
     repeated = positions.groupBy("hash").count().where("count > 1").select("hash")
     matched = lookup(positions, repeated, ["hash"], "left_semi")
     seeds = matched.groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("seeds"))
     seeded = lookup(hashed.drop("fingerprints"), seeds, _DOCUMENT)
-    windows = materialize(seeded.mapInArrow(extend, from_arrow_schema(_EXTENSION)))
+    return materialize(seeded.mapInArrow(extend, from_arrow_schema(_EXTENSION)))
+
+
+def _short_lines(hashed: DataFrame, min_words: int) -> DataFrame:
+    """Each line of under `min_words` words as a run of its own. A longer line is a window already."""
+    line = "struct(numbers[at] AS first, numbers[at + 1] - 1 AS last, run, words[at] AS n_words)"
+    lines = hashed.selectExpr(*_DOCUMENT, f"inline(transform(digests, (run, at) -> {line}))")
+    return lines.where(F.col("n_words") < min_words).drop("n_words")
+
 
+def _later(runs: DataFrame) -> DataFrame:
+    """Those of the `runs` that are not the earliest with their content."""
     position = F.struct(*_DOCUMENT, "first")
-    earliest = windows.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    return lookup(windows, earliest.drop("n"), ["run"]).where(position > F.col("earliest"))
+    earliest = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    return lookup(runs, earliest.drop("n"), ["run"]).where(position > F.col("earliest"))
 
 
 def _hash_lines(text: bytes, min_lines: int, min_words: int) -> tuple:
@@ -130,13 +159,12 @@ def _hash_lines(text: bytes, min_lines: int, min_words: int) -> tuple:
             digests.append(xxh3_128_digest(b" ".join(parts)))
     selected = sorted({place for _, _, place in winnow(digests, words, min_lines, min_words)})
     fingerprints = [(place, int.from_bytes(digests[place][:8], signed=True)) for place in selected]
-    return [*numbers, len(lines)], words, b"".join(digests), fingerprints
+    return [*numbers, len(lines)], words, digests, fingerprints
 
 
 def _extend(doc: dict, min_lines: int, min_words: int) -> Iterator[dict]:
     """The windows around the document's matched fingerprints, each with a digest of all its lines."""
-    digests = [doc["digests"][at : at + _DIGEST_BYTES] for at in range(0, len(doc["digests"]), _DIGEST_BYTES)]
-    seeds, numbers = set(doc["seeds"]), doc["numbers"]
+    digests, seeds, numbers = doc["digests"], set(doc["seeds"]), doc["numbers"]
     for first, last, place in winnow(digests, doc["words"], min_lines, min_words):
         if place in seeds:
             run = xxh3_128_digest(b"".join(digests[first : last + 1]))

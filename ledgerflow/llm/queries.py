@@ -66,8 +66,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines or fifty words that occurred earlier in the corpus."""
-    return lines.drop_repeated_runs(documents(spark, data_dir).select("doc_id", "text"))
+    """Each document without the lines that occurred earlier in the corpus."""
+    return lines.drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

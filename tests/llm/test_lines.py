@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from ledgerflow.llm import queries
-from ledgerflow.llm.lines import drop_repeated_runs, winnow
+from ledgerflow.llm.lines import drop_repeated_lines, drop_repeated_runs, winnow
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of, table_rows
 
@@ -48,15 +48,32 @@ def test_a_run_is_found_although_its_lines_first_occurred_apart(spark):
     assert (found[3]["n_lines_removed"], found[3]["removed_runs"]) == (5, [{"first": 1, "last": 5}])
 
 
+def test_the_query_keeps_one_copy_of_a_boilerplate_line(spark, tmp_path):
+    texts = {n: f"title {n}\nall rights reserved\nbody {n}" for n in range(200)}
+    copies = {200: "title 7", 201: "again\nonce\nagain"}
+    documents(spark, (texts | copies).items()).write.parquet(str(tmp_path / "documents.parquet"))
+    found = dict(queries.line_dedup(spark, str(tmp_path)).select("doc_id", "text").collect())
+    assert found == {n: f"title {n}\nbody {n}" for n in texts} | {0: texts[0], 200: "", 201: "again\nonce"}
+
+
+def test_every_later_line_goes_whatever_its_length(harsh_spark):
+    rng = random.Random(0)
+    lines = ["a", " a\r", "b b", "c " * 49, "d " * 50, "e " * 51, "", "  "]
+    texts = {n: "\n".join(rng.choices([*lines, f"own {n}", f"own {n + 1}"], k=rng.randint(0, 9))) for n in range(150)}
+    found = drop_repeated_lines(documents(harsh_spark, texts.items()))
+    assert dict(found.select("doc_id", "text").collect()) == without_repeats(texts, 1, 1)
+
+
 def test_winnowing_selects_a_fraction_of_the_lines():
     digests = [random.Random(n).randbytes(16) for n in range(5000)]
     selected = {place for _, _, place in winnow(digests, [1] * 5000, 7, 1000)}
     assert len(selected) / 5000 == pytest.approx(2 / (7 + 1), abs=0.02)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("drop", [drop_repeated_runs, drop_repeated_lines])
+def test_odd_rows(spark, drop):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    found = drop_repeated_runs(docs)
+    found = drop(docs)
     assert found.columns == [*docs.columns, "n_lines_removed", "removed_runs"]
     expected = [(doc_id, "" if doc_id == 8 else text, "mine") for doc_id, text, _, _ in odd_rows()]
     assert Counter(map(tuple, found.select("doc_id", "text", "_lines").collect())) == Counter(expected)
@@ -64,9 +81,10 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert cleaned(spark, {}) == {}
+    assert drop_repeated_lines(documents(spark, [])).isEmpty()
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     found = queries.line_dedup(spark, sample_dir).select("doc_id", "text")
-    assert dict(found.collect()) == without_repeats(texts, 3, 50)
+    assert dict(found.collect()) == without_repeats(texts, 1, 1)
