@@ -20,14 +20,15 @@ def propagate_communities(
 
     Each left node starts alone. In a sweep, every right node tells its neighbours which communities
     have a stake in it, and each left node joins the community that it reaches most often beyond
-    chance. Left nodes are never paired with each other, so a sweep's cost is linear in the edges.
+    chance. Its own community is always among the choices. Modularity is measured on every edge.
 
-    A right node names the communities that bring it the share `min_stake` of its weight, or else the
-    one that brings most. That narrows only the moves that are tried: with 0, which tries all, the first
-    sweep would pair all clients of a supplier. Modularity is measured on every edge.
+    While everybody is alone, naming all communities would pair all clients of a supplier. So at first a
+    right node names those that bring it the share `min_stake` of its weight, or else the one that brings
+    most, which is linear in the edges. Once that has settled, sweeps go on with every community that is
+    left, and each edge costs as many rows as its right node has communities.
 
-    Sweeps end when nobody wants to move, or when `ONE_WAY_EVERY` in a row fail to raise the modularity
-    by `tolerance`; the best labels met are returned. Still rising after `max_sweeps` is an error.
+    Either phase ends when nobody wants to move, or when `ONE_WAY_EVERY` sweeps in a row fail to raise the
+    modularity by `tolerance`; the best labels met are kept. Still rising after `max_sweeps` is an error.
     """
     edges = lookup(edges, edges.groupBy("right").agg(F.sum("weight").alias("right_total")), ["right"])
     edges, graph = measure(edges, weight=F.sum("weight"), n_bytes=F.expr(f"sum({row_bytes(edges)})"))
@@ -37,37 +38,45 @@ def propagate_communities(
         return nodes.select("left", "community")
     node_bytes = start["n"] * start["longest"]
 
-    best_nodes, best_modularity, n_stalled = nodes, -math.inf, 0
     with repeated_lookup(edges.where("weight < right_total"), ["left"], node_bytes) as place:
-        for sweep in range(max_sweeps):
-            placed = place(nodes)
-            holdings, inside = measure(_holdings(placed), total=F.expr("sum(pow(held, 2) / right_total)"))
-            volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
-            by_chance = volumes.agg(F.expr("sum(pow(volume, 2))")).first()[0] / graph["weight"]
-            modularity = round(((inside["total"] or 0) - by_chance) / graph["weight"], 9)
-            n_stalled = 0 if modularity > best_modularity + tolerance else n_stalled + 1
-            if modularity > best_modularity:
-                best_nodes, best_modularity = nodes, modularity
-            if n_stalled == ONE_WAY_EVERY:
-                return best_nodes.select("left", "community")
-
-            heard = Lookup(_stakes(holdings, min_stake), ["right"], 2 * graph["n_bytes"]).join(placed)
-            best = _best_offers(heard, Lookup(volumes, ["offer"], node_bytes), graph["weight"])
-
-            # Groups that choose each other would swap for ever, so now and then only one may move.
-            offer, community = F.col("offer"), F.col("community")
-            moves = offer < community if sweep % ONE_WAY_EVERY == 0 else offer.isNotNull()
-            moved = nodes.join(best, "left", "left").select(
-                "left",
-                "strength",
-                F.when(moves, offer).otherwise(community).alias("community"),
-                (offer != community).alias("restless"),
-            )
-            nodes, seen = measure(moved, n_restless=F.count_if("restless"))
-            nodes = nodes.drop("restless")
-            if not seen["n_restless"]:
-                return best_nodes.select("left", "community")
-    raise ArithmeticError(f"modularity is still rising after {max_sweeps} sweeps")
+        sweeps = iter(range(max_sweeps))
+
+        def settle(nodes: DataFrame, stake: float) -> DataFrame:
+            """The best labels met in sweeps from `nodes` on, with offers narrowed by `stake`."""
+            best_nodes, best_modularity, n_stalled = nodes, -math.inf, 0
+            for sweep in sweeps:
+                placed = place(nodes)
+                holdings, inside = measure(_holdings(placed), total=F.expr("sum(pow(held, 2) / right_total)"))
+                volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
+                by_chance = volumes.agg(F.expr("sum(pow(volume, 2))")).first()[0] / graph["weight"]
+                modularity = round(((inside["total"] or 0) - by_chance) / graph["weight"], 9)
+                n_stalled = 0 if modularity > best_modularity + tolerance else n_stalled + 1
+                if modularity > best_modularity:
+                    best_nodes, best_modularity = nodes, modularity
+                if n_stalled == ONE_WAY_EVERY:
+                    return best_nodes
+
+                heard = _heard(placed, holdings, stake, 2 * graph["n_bytes"])
+                best = _best_offers(heard, Lookup(volumes, ["offer"], node_bytes), graph["weight"])
+
+                # Groups that choose each other would swap for ever, so now and then only one may move.
+                offer, community = F.col("offer"), F.col("community")
+                moves = offer < community if sweep % ONE_WAY_EVERY == 0 else offer.isNotNull()
+                moved = nodes.join(best, "left", "left").select(
+                    "left",
+                    "strength",
+                    F.when(moves, offer).otherwise(community).alias("community"),
+                    (offer != community).alias("restless"),
+                )
+                nodes, seen = measure(moved, n_restless=F.count_if("restless"))
+                nodes = nodes.drop("restless")
+                if not seen["n_restless"]:
+                    return best_nodes
+            raise ArithmeticError(f"modularity is still rising after {max_sweeps} sweeps")
+
+        if min_stake:
+            nodes = settle(nodes, min_stake)
+        return settle(nodes, 0).select("left", "community")
 
 
 def _holdings(placed: DataFrame) -> DataFrame:
@@ -75,6 +84,16 @@ def _holdings(placed: DataFrame) -> DataFrame:
     return placed.groupBy("right", "right_total", F.col("community").alias("offer")).agg(F.sum("weight").alias("held"))
 
 
+def _heard(placed: DataFrame, holdings: DataFrame, min_stake: float, n_bytes: int) -> DataFrame:
+    """Each edge with its left node's own community and with the others that its right node names."""
+    held = holdings.drop("right_total")
+    if not min_stake:
+        return Lookup(held, ["right"], n_bytes).join(placed)
+    own = Lookup(held, ["right", "offer"], n_bytes).join(placed.withColumn("offer", F.col("community")))
+    named = Lookup(_stakes(holdings, min_stake), ["right"], n_bytes).join(placed)
+    return named.where("offer != community").unionByName(own)
+
+
 def _stakes(holdings: DataFrame, min_stake: float) -> DataFrame:
     """Per right node, the communities that bring it `min_stake` of its weight, or else the one that brings most."""
     leaders = holdings.groupBy("right", "right_total").agg(
@@ -92,6 +111,7 @@ def _best_offers(heard: DataFrame, volumes: Lookup, total_weight: int) -> DataFr
     reach = weight * (F.col("held") - is_own * weight) / (F.col("right_total") - weight)
     options = heard.groupBy("left", "strength", "community", "offer").agg(F.sum(reach).alias("reach"))
     chance = strength / total_weight * (F.col("volume") - is_own * strength)
+    options = options.where("reach > 0 OR offer = community")
     # Rounded, so that the order in which partial sums arrive can't decide a tie.
-    scored = volumes.join(options.where("reach > 0")).withColumn("loss", F.round(chance - F.col("reach"), 6))
+    scored = volumes.join(options).withColumn("loss", F.round(chance - F.col("reach"), 6))
     return scored.groupBy("left").agg(F.min(F.struct("loss", "offer"))["offer"].alias("offer"))

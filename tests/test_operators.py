@@ -175,6 +175,16 @@ def test_communities_form_where_no_member_has_a_stake_alone(spark):
     assert dict(found.collect()) == {member: member // 40 * 40 for member in range(80)}
 
 
+def test_a_member_joins_its_best_community_although_that_has_a_small_stake(harsh_spark):
+    large = [(member, supplier, n) for member in range(10) for supplier, n in (("hub", 100), ("large", 1000))]
+    small = [(member, supplier, 5) for member in range(100, 104) for supplier in ("hub", "small")]
+    edges = harsh_spark.createDataFrame([*large, *small, (200, "hub", 1)], "left int, right string, weight bigint")
+    circles = defaultdict(set)
+    for member, community in propagate_communities(edges).collect():
+        circles[community].add(member)
+    assert sorted(circles.values(), key=min) == [set(range(10)), {100, 101, 102, 103, 200}]
+
+
 def test_unsettled_communities_are_never_returned(spark):
     edges = spark.range(40).selectExpr("id div 2 AS left", "(id + 1) div 2 AS right", "1L AS weight")
     with pytest.raises(ArithmeticError, match="still rising"):
