@@ -133,3 +133,19 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, An
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch Parquet and return them with their lineage cut."""
     return measure(rows)[0]
+
+
+class Generations:
+    """Scratch tables of an iteration. Storing one removes the one before, so at most two exist at a time."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = Location(spark, scratch_path(spark, "generation"))
+        write_parquet(rows, folder.uri)
+        if self._latest:
+            self._latest._fs.delete(self._latest._path, True)
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder.uri)
