@@ -1,12 +1,26 @@
-"""Each text operator as a function of `(spark, data_dir)`, on the whole `documents` or `pages` table."""
+"""Each text operator as a function of `(spark, data_dir)`, on the whole table that it is meant for."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_duplicates, language, lines, mixing, pieces, quality, sharding, simhash, warc
+from ledgerflow.llm import (
+    exact_duplicates,
+    filter_audit,
+    language,
+    lines,
+    mixing,
+    personal_data,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    vector_codes,
+    warc,
+)
 from ledgerflow.llm.texts import whole_text
+from ledgerflow.operators.joins import lookup
 from ledgerflow.queries.tables import read_table
 from ledgerflow.storage import materialize, scratch_path
 
@@ -88,3 +102,39 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     encoded = pieces.encode_texts(documents(spark, data_dir), pieces.Tokenizer.load(spark))
     return encoded.select("doc_id", "n_tokens", "round_trip", "ids")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the four base kinds, and all spans with scores."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [recognizer.kind for recognizer in personal_data.BASE]
+    return personal_data.find_personal_data(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.array_join(F.col("findings.score").cast("array<string>"), ",").alias("scores"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters keeps and removes at each step of each of their 120 orders."""
+    marks = filter_audit.label_marks(read_table(spark, data_dir, "labels"))
+    audit = filter_audit.audit_orders(filter_audit.apply_filters(documents(spark, data_dir)), marks=marks)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def vector_code_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with the error of the vector and of all vectors of its label."""
+    codes, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    # As a struct, the null label joins with itself.
+    codes = codes.withColumn("label", F.struct("label"))
+    joined = lookup(codes, codes.groupBy("label").agg(F.sum("error").alias("label_error")), ["label"])
+    digest = F.lit(codebooks.sha256).alias("codebooks_sha256")
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
