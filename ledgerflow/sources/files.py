@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,17 +28,55 @@ def resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def open_input(uri: str) -> pa.NativeFile:
+    filesystem, path = resolve(uri)
+    return filesystem.open_input_file(path)
+
+
+def open_output(uri: str) -> pa.NativeFile:
+    filesystem, path = resolve(uri)
+    filesystem.create_dir(posixpath.dirname(path))
+    return filesystem.open_output_stream(path, compression=None)
+
+
+def read_chunks(uri: str) -> Iterator[bytes]:
+    with open_input(uri) as stream:
+        while chunk := stream.read(CHUNK_BYTES):
+            yield chunk
+
+
 def fingerprint(uri: str) -> dict:
     """The size and checksum of a file as it is stored."""
-    filesystem, path = resolve(uri)
     digest, n_bytes = hashlib.sha256(), 0
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(CHUNK_BYTES):
-            digest.update(chunk)
-            n_bytes += len(chunk)
+    for chunk in read_chunks(uri):
+        digest.update(chunk)
+        n_bytes += len(chunk)
     return {"uri": uri, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
+def store_verified(uri: str, chunks: Iterable[bytes]) -> dict:
+    """Write a draft, read it back, and move it over `uri`; return the `fingerprint` of what was read.
+
+    No reader sees half a file, and a file that is cut short or damaged on its way replaces nothing.
+    """
+    draft, sent = f"{posixpath.dirname(uri)}/.{uuid.uuid4().hex}.draft", hashlib.sha256()
+    filesystem, draft_path = resolve(draft)
+    stream = open_output(draft)
+    try:
+        with stream:
+            for chunk in chunks:
+                stream.write(chunk)
+                sent.update(chunk)
+        stored = fingerprint(draft)
+        if stored["sha256"] != sent.hexdigest():
+            raise OSError(f"{uri} was damaged while it was stored")
+    except Exception:
+        filesystem.delete_file(draft_path)
+        raise
+    filesystem.move(draft_path, resolve(uri)[1])
+    return {**stored, "uri": uri}
+
+
 def map_files(files: DataFrame, work: Callable[..., dict], inputs: Sequence[str], outputs: pa.Schema) -> DataFrame:
     """Call `work` with the `inputs` of each file and replace those columns by what it returns."""
     kept = [column for column in files.schema if column.name not in (*inputs, *outputs.names)]

@@ -1,8 +1,8 @@
-"""The part of reading a gzip CSV file that runs in a task, streaming in bounded memory.
+"""The parts of reading a gzip CSV file that run in a task, each on one block at a time.
 
 Spark's own CSV reader binds all files to one header, reads an empty and a missing field alike,
 has no record numbers and fails the job on a cut-off file. Loads depend on all four. Arrow's parser
-is used instead, a chunk at a time; only records with too few or too many fields become Python lists.
+is used instead; only records with too few or too many fields become Python lists.
 """
 
 from __future__ import annotations
@@ -11,21 +11,32 @@ import csv
 import gzip
 import io
 import sys
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple, TextIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
-from ledgerflow.sources.files import CHUNK_BYTES, resolve
+from ledgerflow.sources import quotes
+from ledgerflow.sources.files import open_input, open_output
 
 BATCH_RECORDS = 8192
-CHUNK_CHARACTERS = 4 << 20
-INSPECTED = pa.schema(
-    [("uri", pa.string()), ("error", pa.string()), ("header", pa.list_(pa.string())), ("text_bytes", pa.int64())]
+# Each block is a frame of its own, so reading can begin at any of them and go on into the next.
+BLOCK_CODEC = "lz4"
+_BLOCK = pa.struct(dict.fromkeys(["stored_at", "text_at", "n_bytes"], pa.int64()))
+INFLATED = pa.schema(
+    {
+        "uri": pa.string(),
+        "error": pa.string(),
+        "header": pa.list_(pa.string()),
+        "text_uri": pa.string(),
+        "text_bytes": pa.int64(),
+        "blocks": pa.list_(_BLOCK),
+    }
 )
 
 
@@ -37,11 +48,56 @@ class Records(NamedTuple):
     surplus: pa.Array
 
 
+def inflate(uri: str | None, error: str | None, folder: str, block_bytes: int) -> dict:
+    """Store a file's text under `folder` in blocks, and return them with its header, or why it is unreadable."""
+    if error is not None:
+        return {"uri": uri, "error": error}
+    # Every attempt of a task writes a file of its own.
+    text_uri, blocks, text_bytes = f"{folder}/{uuid.uuid4().hex}.{BLOCK_CODEC}", [], 0
+    try:
+        with open_input(uri) as packed, open_output(text_uri) as stored:
+            for block in cut_at_line_ends(gzip.GzipFile(fileobj=packed, mode="rb"), block_bytes):
+                block.decode("utf-8")
+                blocks.append({"stored_at": stored.tell(), "text_at": text_bytes, "n_bytes": len(block)})
+                stored.write(pa.compress(block, BLOCK_CODEC))
+                text_bytes += len(block)
+    except (gzip.BadGzipFile, zlib.error):
+        return {"uri": uri, "error": "not_gzip"}
+    except EOFError:
+        return {"uri": uri, "error": "cut_off"}
+    except UnicodeDecodeError:
+        return {"uri": uri, "error": "not_utf8"}
+    with _open_text(text_uri, 0) as text:
+        header = next(split_records(io.TextIOWrapper(text, encoding="utf-8", newline="")), None)
+    if header is None:
+        return {"uri": uri, "error": "no_header"}
+    return {"uri": uri, "header": header, "text_uri": text_uri, "text_bytes": text_bytes, "blocks": blocks}
+
+
+def cut_at_line_ends(text: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+    """Blocks of about `block_bytes` that begin with a line, and so with a whole character."""
+    rest = b""
+    while more := text.read(max(block_bytes, len(rest))):
+        rest += more
+        end = max(rest.rfind(b"\n"), rest.rfind(b"\r")) + 1
+        if end and len(rest) >= block_bytes:
+            yield rest[:end]
+            rest = rest[end:]
+    if rest:
+        yield rest
+
+
+def read_text(text_uri: str, stored_at: int, n_bytes: int, skip: int = 0) -> bytes:
+    """Inflated text from `skip` bytes into the block that is `stored_at`."""
+    with _open_text(text_uri, stored_at) as text:
+        return text.read(skip + n_bytes)[skip:]
+
+
 @contextmanager
-def open_text(uri: str) -> Iterator[io.TextIOWrapper]:
-    filesystem, path = resolve(uri)
-    with filesystem.open_input_stream(path, compression=None, buffer_size=CHUNK_BYTES) as stream:
-        yield io.TextIOWrapper(gzip.GzipFile(fileobj=stream, mode="rb"), encoding="utf-8", newline="")
+def _open_text(text_uri: str, stored_at: int) -> Iterator[pa.NativeFile]:
+    with open_input(text_uri) as stored:
+        stored.seek(stored_at)
+        yield pa.CompressedInputStream(stored, BLOCK_CODEC)
 
 
 def split_records(lines: Iterable[str]) -> Iterator[list[str]]:
@@ -50,50 +106,22 @@ def split_records(lines: Iterable[str]) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines))
 
 
-def inspect_file(uri: str | None, error: str | None) -> dict:
-    """Read a file to its end and return its header and size, or why it is unreadable."""
-    if error is not None:
-        return {"uri": uri, "error": error}
-    try:
-        with open_text(uri) as text:
-            header = next(split_records(text), None)
-            while text.read(CHUNK_BYTES):
-                pass
-            found = {"header": header, "text_bytes": text.buffer.tell()} if header else {"error": "no_header"}
-    except (gzip.BadGzipFile, zlib.error):
-        found = {"error": "not_gzip"}
-    except EOFError:
-        found = {"error": "cut_off"}
-    except UnicodeDecodeError:
-        found = {"error": "not_utf8"}
-    return {"uri": uri, **found}
-
-
-def read_records(text: TextIO, width: int, chunk_characters: int = CHUNK_CHARACTERS) -> Iterator[Records]:
-    """The records after the header, which has `width` fields, numbered from 1 and in no particular order."""
-    # A chunk can end inside a quoted field. This closes it or else is a record of its own, and either way
-    # makes a last record that is too long. The parser then hands back its text, to start the next chunk.
-    stopper = 'x"' + "," * width
-    first, unfinished = 0, ""
-    while lines := text.read(max(chunk_characters, len(unfinished))) + text.readline():
-        ending = stopper if lines.endswith(("\n", "\r")) else "\n" + stopper
-        regular, ragged = _parse(unfinished + lines + ending, width)
-        n_records, last = ragged.popitem()
-        unfinished = "" if last == stopper else last.removesuffix(ending)
-
-        numbers = first + np.delete(np.arange(n_records), list(ragged))
-        skipped = np.count_nonzero(numbers == 0)
-        if len(numbers) > skipped:
-            columns = [column.combine_chunks()[skipped:] for column in regular.columns]
-            yield Records(numbers[skipped:], columns, pa.nulls(len(columns[0]), pa.list_(pa.string())))
-        if odd := {first + place: record for place, record in ragged.items() if first + place}:
-            yield _ragged_records(odd, width)
-        first += n_records
-    if unfinished and first:
-        yield _ragged_records({first: unfinished}, width)
-
-
-def _parse(chunk: str, width: int) -> tuple[pa.Table, dict[int, str]]:
+def read_records(text: bytes, width: int, first: int) -> Iterator[Records]:
+    """Whole records, numbered from `first`, in no particular order. Number 0 is the header, and is left out."""
+    if quotes.summarize(text).outside.ends_inside:
+        # The end of a file closes a field that was left open.
+        text += b'"'
+    regular, ragged = _parse(text, width)
+    numbers = first + np.delete(np.arange(len(regular) + len(ragged)), list(ragged))
+    skipped = np.count_nonzero(numbers == 0)
+    if len(numbers) > skipped:
+        columns = [column.combine_chunks()[skipped:] for column in regular.columns]
+        yield Records(numbers[skipped:], columns, pa.nulls(len(columns[0]), pa.list_(pa.string())))
+    if odd := {first + place: record for place, record in ragged.items() if first + place}:
+        yield _ragged_records(odd, width)
+
+
+def _parse(text: bytes, width: int) -> tuple[pa.Table, dict[int, str]]:
     """The records with `width` fields, and the text of the others by their place from 0."""
     ragged, names = {}, [str(place) for place in range(width)]
 
@@ -102,7 +130,7 @@ def _parse(chunk: str, width: int) -> tuple[pa.Table, dict[int, str]]:
         return "skip"
 
     # The blank line keeps Arrow from dropping a U+FEFF that begins a field.
-    data = pa.py_buffer(f"\n{chunk}".encode())
+    data = pa.py_buffer(b"\n" + text + b"\n")
     regular = arrow_csv.read_csv(
         data,
         arrow_csv.ReadOptions(use_threads=False, block_size=data.size + 1, column_names=names),

@@ -1,38 +1,45 @@
-"""Gzip CSV snapshots as DataFrames: one row per file, and one row per record."""
+"""Gzip CSV snapshots as DataFrames: one row per file, and one row per record.
+
+Gzip can only be read from its start. So one task inflates a file, once, into blocks in shared storage, which
+also proves it complete. Everything after that works on blocks, and one large file keeps the cluster as busy
+as many small ones. Only the blocks' addresses are shuffled.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.keys import number_rows
-from ledgerflow.sources import gzip_csv
+from ledgerflow.sources import gzip_csv, quotes
 from ledgerflow.sources.downloads import BulkSource, land_each
 from ledgerflow.sources.files import MANIFEST, fingerprint, map_files
 from ledgerflow.spec import quoted, text_fields, to_ddl
-from ledgerflow.storage import measure
+from ledgerflow.storage import measure, scratch_path
 
 TASK_BYTES = 128 << 20
 GZIP_TASK_BYTES = 32 << 20
-MIN_TASK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
+_TEXT = ("text_uri", "stored_at", "n_bytes")
 
 
 @dataclass(frozen=True)
 class Snapshots:
     """Files that were checked to their last byte, so that each gives all its records or none.
 
-    `files` is the manifest with `header` and `text_bytes` added. Its `error` is null for a readable
-    file: complete gzip holding UTF-8 CSV with a header.
+    `files` is the manifest with the columns of `gzip_csv.INFLATED` added. Its `error` is null for a
+    readable file: complete gzip holding UTF-8 CSV with a header.
     """
 
     files: DataFrame
     total_bytes: int
-    largest_bytes: int
+    most_blocks: int
 
     @classmethod
     def land(cls, downloads: DataFrame, folder: str, source: BulkSource | None = None) -> Snapshots:
@@ -40,21 +47,22 @@ class Snapshots:
         return cls.check(land_each(downloads, folder, source))
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Snapshots:
+    def at(cls, spark: SparkSession, location: str, block_bytes: int = BLOCK_BYTES) -> Snapshots:
         """Check the `.csv.gz` files that already lie at `location`, numbered in path order."""
         reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv.gz", recursiveFileLookup="true")
         listed, size = measure(reader.load(location).selectExpr("path AS uri", "length"), total=F.sum("length"))
         numbered = _spread(number_rows(listed.select("uri"), ["uri"], "file_id"), size["total"], GZIP_TASK_BYTES)
-        return cls.check(map_files(numbered, fingerprint, ["uri"], MANIFEST))
+        return cls.check(map_files(numbered, fingerprint, ["uri"], MANIFEST), block_bytes)
 
     @classmethod
-    def check(cls, manifest: DataFrame) -> Snapshots:
-        """Read each file of a manifest to its end."""
+    def check(cls, manifest: DataFrame, block_bytes: int = BLOCK_BYTES) -> Snapshots:
+        """Inflate each file of a manifest into scratch space."""
         manifest, size = measure(manifest, total=F.sum("n_bytes"))
+        inflate = partial(gzip_csv.inflate, folder=scratch_path(manifest.sparkSession, "text"), block_bytes=block_bytes)
         spread = _spread(manifest, size["total"], GZIP_TASK_BYTES)
-        inspected = map_files(spread, gzip_csv.inspect_file, ["uri", "error"], gzip_csv.INSPECTED)
-        files, sizes = measure(inspected, total=F.sum("text_bytes"), largest=F.max("text_bytes"))
-        return cls(files, sizes["total"] or 0, sizes["largest"] or 0)
+        inflated = map_files(spread, inflate, ["uri", "error"], gzip_csv.INFLATED)
+        files, sizes = measure(inflated, total=F.sum("text_bytes"), most=F.max(F.array_size("blocks")))
+        return cls(files, sizes["total"] or 0, sizes["most"] or 0)
 
     def narrow(self, files: DataFrame) -> Snapshots:
         """Snapshots of some rows of `files`. The sizes stay, as bounds."""
@@ -66,46 +74,49 @@ class Snapshots:
         Further columns: `file_id`; `record_no`, from 1; `shape`, one of `ok`, `short` and `long`;
         `surplus`, the fields beyond the header. With `own_fields`, the arrays `own_names` and
         `own_values` hold all of the record's fields in the order of its own header.
-
-        Gzip can't be split. The records of a file larger than one task's share are therefore shuffled,
-        so that everything after the parsing runs everywhere.
         """
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        share = min(max(self.total_bytes // cores, MIN_TASK_BYTES), TASK_BYTES)
-        readable = self.files.where("error IS NULL").select("file_id", "uri", "header", "text_bytes")
-        is_large = F.col("text_bytes") > share
-
-        records = _parse(_spread(readable.where(~is_large), self.total_bytes), names, own_fields)
-        if self.largest_bytes > share:
-            large = _parse(_spread(readable.where(is_large), self.total_bytes), names, own_fields)
-            records = records.union(_spread(large, self.total_bytes, by=("file_id", "record_no")))
+        records = _parse(_spread(self._pieces(), self.total_bytes), names, own_fields)
         shape = "CASE WHEN is_short THEN 'short' WHEN surplus IS NOT NULL THEN 'long' ELSE 'ok' END AS shape"
         return records.selectExpr("file_id", "record_no", shape, *map(quoted, records.columns[3:]))
 
+    def _pieces(self) -> DataFrame:
+        """Stretches of text that hold whole records. A file of one block is such a stretch as it is."""
+        readable = self.files.where("error IS NULL")
+        blocks = readable.select("file_id", "header", "text_uri", "text_bytes", F.inline("blocks"))
+        is_whole_file = F.col("n_bytes") == F.col("text_bytes")
+        pieces = blocks.where(is_whole_file).selectExpr("*", "0L AS skip", "0L AS first_record")
+        if self.most_blocks > 1:
+            addressed = _spread(blocks.where(~is_whole_file), self.total_bytes).withColumn("text", F.struct(*_TEXT))
+            summaries = map_files(addressed, _summarize, ["text"], quotes.SUMMARY)
+            pieces = pieces.unionByName(quotes.whole_records(summaries, ["file_id", "text_uri"]))
+        return pieces.select("file_id", "header", "first_record", F.struct(*_TEXT, "skip").alias("text"))
+
 
-def _spread(
-    pieces: DataFrame, n_bytes: int | None, task_bytes: int = TASK_BYTES, by: Sequence[str] = ("file_id",)
-) -> DataFrame:
+def _spread(pieces: DataFrame, n_bytes: int | None, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Partition by the bytes that the rows stand for. Spark would go by the rows' own, tiny size."""
     n_tasks = max(math.ceil((n_bytes or 0) / task_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
-    return pieces.repartition(n_tasks, *by)
+    return pieces.repartition(n_tasks)
+
+
+def _summarize(text: dict) -> dict:
+    return quotes.summarize(gzip_csv.read_text(**text))._asdict()
 
 
-def _parse(files: DataFrame, names: Sequence[str], own_fields: bool) -> DataFrame:
+def _parse(pieces: DataFrame, names: Sequence[str], own_fields: bool) -> DataFrame:
     names = list(names)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with gzip_csv.open_text(file["uri"]) as text:
-                for records in gzip_csv.read_records(text, len(file["header"])):
-                    yield gzip_csv.bind_records(records, file["file_id"], file["header"], names, own_fields)
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            text, header = gzip_csv.read_text(**piece["text"]), piece["header"]
+            for records in gzip_csv.read_records(text, len(header), piece["first_record"]):
+                yield gzip_csv.bind_records(records, piece["file_id"], header, names, own_fields)
 
     columns = ["file_id bigint, record_no bigint, is_short boolean, surplus array<string>"]
     if names:
         columns.append(to_ddl(text_fields(names)))
     if own_fields:
         columns.append("own_names array<string>, own_values array<string>")
-    return files.mapInArrow(lambda batches: gzip_csv.join_small(parse(batches)), ", ".join(columns))
+    return pieces.mapInArrow(lambda batches: gzip_csv.join_small(parse(batches)), ", ".join(columns))
 
 
 @dataclass(frozen=True)
