@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.columns import unused_name
 from ledgerflow.operators.ordered import PLACE, ROW_BITS, place_in_order
 from ledgerflow.spec import quoted
 
@@ -28,7 +29,8 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     # Spark applies the limit in each task before the shuffle (WindowGroupLimit), so a hot key sends
     # one row per task. On wide rows this is a third faster than `max_by`, which packs each row.
     place = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order or [F.lit(0)]))
-    return rows.withColumn("_rank", place).where("_rank = 1").drop("_rank")
+    rank = unused_name(rows, "_rank")
+    return rows.withColumn(rank, place).where(f"{rank} = 1").drop(rank)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "id", after: int = 0) -> DataFrame:

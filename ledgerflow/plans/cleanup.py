@@ -28,8 +28,8 @@ def rewrite_without_copies(table: Table) -> DataFrame:
 
 
 def delete_copies(table: KeyedTable) -> DataFrame:
-    """Delete the other copies from a keyed table, which writes only their keys."""
+    """Delete the other copies from a keyed table."""
     rows = table.read()
     kept = materialize(collapse_copies(rows))
-    table.delete(materialize(rows.select("id").join(kept, "id", "left_anti")))
+    table.delete(rows.select("id").join(kept, "id", "left_anti"))
     return kept

@@ -47,11 +47,10 @@ def append_export(export: DataFrame, table: AppendSink, label: Label | None = No
     if table.create().has(label):
         return
     typed = take_typed(judge_types(export.select("row_no", *TYPED_NAMES), TYPED_FIELDS))
+    if fault := typed.where("bad_fields != ''").agg(F.min(F.struct("row_no", "bad_fields"))).first()[0]:
+        raise InvalidRowError(f"row {fault.row_no} has invalid values in {fault.bad_fields}")
     with table.begin(label) as transaction:
-        numbered = number_rows(typed, ["row_no"], after=transaction.last_id)
-        if fault := numbered.where("bad_fields != ''").agg(F.min(F.struct("row_no", "bad_fields"))).first()[0]:
-            raise InvalidRowError(f"row {fault.row_no} has invalid values in {fault.bad_fields}")
-        transaction.append(numbered)
+        transaction.append(number_rows(typed.drop("bad_fields"), ["row_no"], after=transaction.last_id))
 
 
 def merge_export(export: DataFrame, table: Table, rejects: Table) -> None:
@@ -81,7 +80,8 @@ def merge_export(export: DataFrame, table: Table, rejects: Table) -> None:
 def replace_years(export: DataFrame, table: Table, rejects: Table, years: Sequence[int]) -> None:
     """Replace the rows of the accounting `years` by those of `export`, under ids never used before.
 
-    Other years are neither read nor rewritten. Rows whose year is unreadable count as rejects too.
+    The first reload partitions the table by year. From then on, other years are neither read nor rewritten.
+    Rows whose year is unreadable count as rejects too.
     """
     years = [int(year) for year in years]
     if not years:
@@ -89,8 +89,9 @@ def replace_years(export: DataFrame, table: Table, rejects: Table, years: Sequen
     concerned = export.where(F.coalesce(parse_integer("numano").isin(years), F.lit(True)))
     checked = type_once(concerned, TYPED_FIELDS, ["row_no"])
     with table.create().begin() as transaction, rejects.appending(checked.rejected):
-        transaction.retire(f"numano IN ({', '.join(map(str, years))})")
-        transaction.append(number_rows(checked.accepted, ["row_no"], after=transaction.last_id))
+        staying = transaction.take_out("numano", years).where(F.coalesce(~F.col("numano").isin(years), F.lit(True)))
+        added = number_rows(checked.accepted, ["row_no"], after=transaction.last_id)
+        transaction.append(staying.unionByName(added, allowMissingColumns=True))
 
 
 def promote_raw(raw: DataFrame, table: AppendSink, rejects: Table) -> DataFrame:

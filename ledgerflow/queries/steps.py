@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES
+from ledgerflow.expenses import RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES
 from ledgerflow.functions import parsing
 from ledgerflow.functions.identifiers import new_secret, random_uuid
 from ledgerflow.functions.json import parse_object
@@ -16,7 +14,6 @@ from ledgerflow.operators.keys import number_rows
 from ledgerflow.operators.validation import apply_types
 from ledgerflow.plans import publishing, raw, refresh
 from ledgerflow.queries import tables
-from ledgerflow.sinks.catalog import CatalogTable
 from ledgerflow.spec import TableSpec, text_fields
 from ledgerflow.storage import scratch_path
 from ledgerflow.streaming.runner import accepted_messages, for_each_batch
@@ -125,20 +122,16 @@ def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.flatten(parsed.select(*POSITION, "record"), "record", names)
 
 
-def _ensured(spark: SparkSession, name: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    table = CatalogTable(spark, f"expenses_{uuid.uuid4().hex}", name, spec, scratch_path(spark, "namespace"))
-    table.create().append(rows)
-    return table.create().read()
-
-
 def ensure_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed table in Spark's catalog, fill it, and create it again: its rows stay."""
-    return _ensured(spark, "curated", CURATED, tables.curated(spark, data_dir))
+    return tables.named_curated(spark, data_dir).create().read()
 
 
 def ensure_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the namespace and the raw table in Spark's catalog, fill it, and create both again: its rows stay."""
-    return _ensured(spark, "raw", RAW, tables.read_table(spark, data_dir, "raw_expenses"))
+    """Create the raw table in Spark's catalog and fill it, then do both again: it holds each id once."""
+    table = tables.named_raw(spark, data_dir).create()
+    table.upsert(tables.read_table(spark, data_dir, "raw_expenses"))
+    return table.read()
 
 
 def append_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +162,7 @@ def publish_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty keyed table, then start again: the checkpoint leaves nothing to do."""
-    table, checkpoint = tables.new_keyed_table(spark, RAW).create(), scratch_path(spark, "checkpoint")
+    table, checkpoint = tables.new_named_keyed_table(spark, RAW).create(), scratch_path(spark, "checkpoint")
     for _ in range(2):
         for_each_batch(
             accepted_messages(tables.topic(spark, data_dir).stream(), SOURCE_FIELDS), checkpoint, table.upsert

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.expenses import CURATED, RAW
-from ledgerflow.sinks import FolderTopic, KeyedTable, Table
+from ledgerflow.sinks import CatalogKeyedTable, CatalogTable, FolderTopic, KeyedTable, Table
 from ledgerflow.sources.pages import Walk, walk_scans
 from ledgerflow.sources.snapshots import Snapshots
 from ledgerflow.spec import TableSpec
@@ -73,6 +75,28 @@ def stored_raw(spark: SparkSession, data_dir: str) -> KeyedTable:
     return new_keyed_table(spark, RAW).adopt(table_path(data_dir, "raw_expenses"))
 
 
+def named_curated(spark: SparkSession, data_dir: str) -> CatalogTable:
+    """A typed table in the catalog, filled with the stored rows."""
+    table = CatalogTable(spark, new_namespace(), "typed_claims", CURATED, scratch_path(spark, "namespace")).create()
+    table.append(curated(spark, data_dir))
+    return table
+
+
+def named_raw(spark: SparkSession, data_dir: str) -> CatalogKeyedTable:
+    """A raw table in the catalog, filled with the stored rows."""
+    table = new_named_keyed_table(spark, RAW).create()
+    table.upsert(read_table(spark, data_dir, "raw_expenses"))
+    return table
+
+
+def new_namespace() -> str:
+    return f"expenses_{uuid.uuid4().hex}"
+
+
+def new_named_keyed_table(spark: SparkSession, spec: TableSpec) -> CatalogKeyedTable:
+    return CatalogKeyedTable(spark, new_namespace(), "raw_claims", spec, scratch_path(spark, "namespace"))
+
+
 def new_table(spark: SparkSession, purpose: str, spec: TableSpec | None = None) -> Table:
     return Table(spark, scratch_path(spark, purpose), spec)
 

@@ -7,19 +7,22 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import SparkSession
 
 from ledgerflow.sinks.cassandra import CassandraTable
+from ledgerflow.sinks.catalog import CatalogKeyedTable, CatalogTable
 from ledgerflow.sinks.jdbc import JdbcTable
 from ledgerflow.sinks.keyed import KeyedTable
 from ledgerflow.sinks.tables import Label, Table
 from ledgerflow.sinks.topics import FolderTopic, KafkaTopic
 from ledgerflow.spec import TableSpec
 
-AppendSink = Table | JdbcTable
-KeyedSink = KeyedTable | CassandraTable
+AppendSink = Table | CatalogTable | JdbcTable
+KeyedSink = KeyedTable | CatalogKeyedTable | CassandraTable
 Topic = FolderTopic | KafkaTopic
 
 __all__ = [
     "AppendSink",
     "CassandraTable",
+    "CatalogKeyedTable",
+    "CatalogTable",
     "FolderTopic",
     "JdbcTable",
     "KafkaTopic",
@@ -35,7 +38,9 @@ __all__ = [
 
 
 def open_table(spark: SparkSession, location: str, spec: TableSpec, **jdbc_options: str) -> AppendSink:
-    """`jdbc:<url>#<table>` is a database table; anything else is a folder."""
+    """`catalog:<namespace>.<table>` is a table of Spark's, `jdbc:<url>#<table>` of a database; else a folder."""
+    if location.startswith("catalog:"):
+        return CatalogTable(spark, *_catalog_name(location), spec)
     if location.startswith("jdbc:"):
         url, separator, name = location.rpartition("#")
         if not separator:
@@ -45,7 +50,9 @@ def open_table(spark: SparkSession, location: str, spec: TableSpec, **jdbc_optio
 
 
 def open_keyed_table(spark: SparkSession, location: str, spec: TableSpec) -> KeyedSink:
-    """`cassandra:<catalog>.<keyspace>.<table>` is a Cassandra table; anything else is a folder."""
+    """`catalog:<namespace>.<table>`, `cassandra:<catalog>.<keyspace>.<table>`, or else a folder."""
+    if location.startswith("catalog:"):
+        return CatalogKeyedTable(spark, *_catalog_name(location), spec)
     if location.startswith("cassandra:"):
         return CassandraTable(spark, location.removeprefix("cassandra:"), spec)
     return KeyedTable(spark, location, spec)
@@ -57,3 +64,10 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
         parts = urlsplit(location)
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
     return FolderTopic(spark, location)
+
+
+def _catalog_name(location: str) -> tuple[str, str]:
+    namespace, _, name = location.removeprefix("catalog:").partition(".")
+    if not namespace or not name:
+        raise ValueError("a catalog location is catalog:<namespace>.<table>")
+    return namespace, name

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.columns import struct_of
 from ledgerflow.operators.keys import last_per_key
-from ledgerflow.sinks.keyed import with_version_columns
+from ledgerflow.sinks.keyed import shown, with_version_columns
 from ledgerflow.sinks.tables import Label
 from ledgerflow.spec import TableSpec, quoted, to_ddl
 
@@ -52,8 +52,8 @@ class CassandraTable:
         """Always false: Cassandra has no commit to record a label in."""
         return False
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self._name).selectExpr(*map(quoted, self.spec.names))
+    def read(self, with_version: bool = False) -> DataFrame:
+        return shown(self.spark.table(self._name), self.spec, with_version)
 
     def insert(self, rows: DataFrame, label: Label | None = None) -> None:
         stored = [quoted(column.name) for column in self.spec.stored_fields]

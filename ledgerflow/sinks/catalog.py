@@ -1,36 +1,255 @@
-"""Tables in Spark's own catalog, for users who query them by name."""
+"""Tables in Spark's own catalog, which loads write to and anyone can query by name.
+
+Both kinds are partitioned, and a reader sees only the partitions that the catalog lists. A write fills a
+staging table like the target, so Spark checks types and lengths and lays out the buckets. `ALTER TABLE` then
+hands the finished folders to the target. A write that fails or is killed before that shows nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import json
+import math
+import uuid
+from typing import Any, Self
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.sinks.keyed import Upsert, bucket_sql, default_buckets, shown
+from ledgerflow.sinks.tables import ConcurrentWriteError, Label
 from ledgerflow.spec import Field, TableSpec, literal, quoted
+from ledgerflow.storage import Location
+
+DEFAULT_SLICES = 64
+# Lies beside a load's files, where readers ignore it, and so is published together with them.
+_RECEIPT = "_receipt.json"
+_SLICES, _LAST_WRITE = "ledgerflow.slices", "ledgerflow.last_write"
 
 
-class CatalogTable:
-    """The Parquet table `namespace.name`. Spark enforces the lengths of its text columns on every insert."""
+class _NamedTable:
+    """The Parquet table `namespace.name`. A namespace that has to be made is put at `location`, if given."""
+
+    PARTITION: str
 
     def __init__(self, spark: SparkSession, namespace: str, name: str, spec: TableSpec, location: str | None = None):
         self.spark = spark
         self.spec = spec
         self.name = f"{quoted(namespace)}.{quoted(name)}"
-        self._namespace = quoted(namespace) + (f" LOCATION {literal(location)}" if location else "")
+        self._namespace, self._location = quoted(namespace), location
 
-    def create(self) -> CatalogTable:
+    def create(self) -> Self:
         """Create the namespace and the table if they are absent; an existing table keeps its rows."""
-        columns = ", ".join(map(_column, self.spec.fields))
-        key = f" TBLPROPERTIES ('primary_key' = {literal(','.join(self.spec.key))})" if self.spec.key else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet{key}")
-        if self.read().dtypes != [(field.name, field.type) for field in self.spec.fields]:
+        fields = (*self.spec.stored_fields, Field(self.PARTITION, "int"))
+        if not self.spark.catalog.tableExists(self.name):
+            place = f" LOCATION {literal(self._location)}" if self._location else ""
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}{place}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column, fields))})"
+                f" USING parquet PARTITIONED BY ({self.PARTITION}) {self._layout()}"
+            )
+        if self.spark.table(self.name).dtypes != [(field.name, field.type) for field in fields]:
             raise ValueError(f"{self.name} exists with other columns")
         return self
 
+    def read(self, with_version: bool = False) -> DataFrame:
+        return shown(self.spark.table(self.name), self.spec, with_version)
+
+    def _layout(self) -> str:
+        return ""
+
+    def _describe(self, partition: int | None = None) -> dict[str, Any]:
+        which = "" if partition is None else self._partition_sql(partition)
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {which} AS JSON").collect()[0][0])
+
+    def _partitions(self) -> set[int]:
+        return {int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _partition_sql(self, partition: int) -> str:
+        return f"PARTITION ({self.PARTITION} = {partition})"
+
+    def _new_folder(self) -> Location:
+        return Location(self.spark, self._describe()["location"]) / f"write-{uuid.uuid4().hex}"
+
+    def _partition_folder(self, folder: Location, partition: int) -> Location:
+        """Where `_stage` puts a partition; one without rows is an empty folder."""
+        found = folder / f"{self.PARTITION}={partition}"
+        found.make_folder()
+        return found
+
+    def _stage(self, rows: DataFrame, partition: Column, folder: Location, **metrics: Column) -> dict[str, Any]:
+        """Write rows under `folder` as this table would hold them, and return aggregates of them."""
+        staging, seen = f"{self._namespace}.staging_{uuid.uuid4().hex}", Observation()
+        rows = shown(rows, self.spec, with_version=True).withColumn(self.PARTITION, partition)
+        self.spark.sql(f"CREATE TABLE {staging} LIKE {self.name} LOCATION {literal(folder.uri)}")
+        try:
+            rows.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]).write.insertInto(staging)
+        finally:
+            # A table with a location of its own is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {staging}")
+        return seen.get
+
+
+class CatalogTable(_NamedTable):
+    """A table that loads append to, each as one partition `load_no`. Loads must be its only writer."""
+
+    PARTITION = "load_no"
+
+    def has(self, label: Label | None) -> bool:
+        return label is not None and self._last_load()[1]["labels"].get(label.writer, -1) >= label.number
+
+    def begin(self, label: Label | None = None) -> CatalogLoad:
+        return CatalogLoad(self, label)
+
+    def append(self, rows: DataFrame, label: Label | None = None) -> None:
+        if not self.has(label):
+            with self.begin(label) as load:
+                load.append(rows)
+
+    def _last_load(self) -> tuple[int, dict[str, Any]]:
+        """Its number and its receipt, which has the largest id and the labels of all loads so far."""
+        number = max(self._partitions(), default=0)
+        if not number:
+            return 0, {"last_id": None, "labels": {}}
+        return number, json.loads((Location(self.spark, self._describe(number)["location"]) / _RECEIPT).read_text())
+
+
+class CatalogLoad:
+    """Rows staged for a `CatalogTable`. A `with` block publishes them on success, with one `ADD PARTITION`."""
+
+    def __init__(self, table: CatalogTable, label: Label | None):
+        self._table, self._folder = table, table._new_folder()
+        last_number, self._receipt = table._last_load()
+        self._number = last_number + 1
+        if label:
+            if self._receipt["labels"].get(label.writer, -1) >= label.number:
+                raise ConcurrentWriteError(f"{table.name} already has {label}")
+            self._receipt["labels"][label.writer] = label.number
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is None:
+            self._publish()
+
+    @property
+    def last_id(self) -> int:
+        return self._receipt["last_id"] or 0
+
     def append(self, rows: DataFrame) -> None:
-        rows.select(*map(quoted, self.spec.names)).write.insertInto(self.name)
+        """Stage rows, whose ids must all be larger than those before."""
+        table, before = self._table, self._receipt["last_id"]
+        ids = F.col(quoted(table.spec.identity)) if table.spec.identity else F.lit(None).cast("long")
+        seen = table._stage(rows, F.lit(self._number), self._folder, first=F.min(ids), last=F.max(ids))
+        if seen["last"] is not None:
+            if before is not None and seen["first"] <= before:
+                raise ValueError(f"{table.name} has ids up to {before}, and can't take {seen['first']}")
+            self._receipt["last_id"] = seen["last"]
+
+    def _publish(self) -> None:
+        table = self._table
+        folder = table._partition_folder(self._folder, self._number)
+        (folder / _RECEIPT).create_text(json.dumps(self._receipt))
+        partition = table._partition_sql(self._number)
+        try:
+            table.spark.sql(f"ALTER TABLE {table.name} ADD {partition} LOCATION {literal(folder.uri)}")
+        except AnalysisException as error:
+            if error.getCondition() == "PARTITIONS_ALREADY_EXIST":
+                raise ConcurrentWriteError(table.name) from error
+            raise
+
+
+class CatalogKeyedTable(_NamedTable):
+    """A table of one row per `spec.key`, bucketed by it, so that no join on the key shuffles the stored rows.
+
+    Its `n_buckets` are dealt over partitions `key_slice`, at most `max_slices` of them; both numbers are fixed
+    when it is created. A write replaces the slices that it touches, one after another. A reader may meet some
+    old and some new, but never a key twice or half a row, and a write that stopped there can be repeated.
+    """
+
+    PARTITION = "key_slice"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        name: str,
+        spec: TableSpec,
+        location: str | None = None,
+        n_buckets: int | None = None,
+        max_slices: int = DEFAULT_SLICES,
+    ):
+        if not spec.key:
+            raise ValueError("a keyed table needs a key")
+        super().__init__(spark, namespace, name, spec, location)
+        self._n_buckets, self._max_slices = n_buckets or default_buckets(spark), max_slices
+
+    def has(self, label: Label | None) -> bool:
+        return label is not None and int(self._properties().get(_label_property(label), -1)) >= label.number
+
+    def insert(self, rows: DataFrame, label: Label | None = None) -> None:
+        """The same as `upsert`: this table takes nobody's word that keys are new."""
+        self.upsert(rows, label)
+
+    def upsert(
+        self, rows: DataFrame, label: Label | None = None, order: str | None = None, delete: DataFrame | None = None
+    ) -> None:
+        """Apply an `Upsert`. A null or empty key fails all of it, so set such rows aside with `require_key`."""
+        if self.has(label):
+            return
+        described, held, folder = self._describe(), self._partitions(), self._new_folder()
+        n_buckets, before = int(described["num_buckets"]), described["table_properties"]
+        write, key_slice = Upsert(self.spec, rows, order, delete), bucket_sql(self.spec, int(before[_SLICES]))
+        if replaced := sorted(held.intersection(write.touched(key_slice))) if held else []:
+            stored = rows.sparkSession.table(self.name).where(F.col(self.PARTITION).isin(replaced))
+            result = write.applied_to(stored.drop(self.PARTITION), n_buckets)
+        else:
+            result = write.alone(n_buckets)
+        seen = self._stage(
+            result, F.expr(key_slice), folder, fault=F.max(write.fault), slices=F.collect_set(self.PARTITION)
+        )
+        if seen["fault"] is not None:
+            raise ValueError(f"{self.name} refuses the rows: {seen['fault']}")
+        if self._properties()[_LAST_WRITE] != before[_LAST_WRITE]:
+            raise ConcurrentWriteError(self.name)
+        self._publish(folder, sorted(set(seen["slices"]) - held), replaced, label)
+
+    def delete(self, keys: DataFrame, label: Label | None = None) -> None:
+        self.upsert(self.read().limit(0), label, delete=keys)
+
+    def _publish(self, folder: Location, added: list[int], replaced: list[int], label: Label | None) -> None:
+        def alter(change: str) -> None:
+            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+        def place(key_slice: int) -> str:
+            return f"LOCATION {literal(self._partition_folder(folder, key_slice).uri)}"
+
+        alter(f"SET TBLPROPERTIES ('{_LAST_WRITE}' = '{uuid.uuid4().hex}')")
+        if added:
+            alter("ADD " + " ".join(f"{self._partition_sql(key_slice)} {place(key_slice)}" for key_slice in added))
+        for key_slice in replaced:
+            alter(f"{self._partition_sql(key_slice)} SET {place(key_slice)}")
+        if label:
+            alter(f"SET TBLPROPERTIES ('{_label_property(label)}' = '{label.number}')")
+
+    def _properties(self) -> dict[str, str]:
+        return self._describe()["table_properties"]
+
+    def _layout(self) -> str:
+        key = ", ".join(map(quoted, self.spec.key))
+        # If the slices divide the buckets, each bucket lies in one slice.
+        n_slices = max(math.gcd(self._n_buckets, n) for n in range(1, self._max_slices + 1))
+        return (
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._n_buckets} BUCKETS"
+            f" TBLPROPERTIES ('{_SLICES}' = '{n_slices}', '{_LAST_WRITE}' = 'none')"
+        )
+
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+def _label_property(label: Label) -> str:
+    """A digest, because Spark hides properties whose names look like secrets or addresses."""
+    return f"ledgerflow.label.{hashlib.sha256(label.writer.encode()).hexdigest()[:32]}"
 
 
 def _column(field: Field) -> str:

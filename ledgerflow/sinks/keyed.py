@@ -1,8 +1,9 @@
 """Parquet tables with a primary key.
 
-An upsert only appends its rows as pending changes, so its cost follows the batch and not the
-table. Reading lets the changes override the settled rows. Once they pass a share of the table, the
-upsert folds them in, so reads stay cheap and each row is rewritten a bounded number of times on average.
+Rows lie in buckets by the hash of their key. A write finds the buckets that it touches, anti-joins their
+rows with its own keys, adds its rows and publishes the new buckets. What is stored is therefore always
+one row per key, and reading is a plain scan. A write costs the buckets that it touches: give a large table
+many, and write to it in few, large batches.
 """
 
 from __future__ import annotations
@@ -14,13 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.operators.validation import missing_key_reason
-from ledgerflow.sinks.tables import ROWS, Label, Table, Transaction
+from ledgerflow.sinks.tables import Label, Table
 from ledgerflow.spec import TableSpec, quoted
-
-CHANGES = "changes"
-FOLD_SHARE = 0.25
-# Fewer changes than this are cheaper to merge on every read than to fold in.
-FOLD_ROWS = 250_000
+from ledgerflow.storage import measure
 
 
 def with_version_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -29,17 +26,82 @@ def with_version_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr("*", *[f"CAST(NULL AS {column.type}) AS {quoted(column.name)}" for column in absent])
 
 
+def shown(stored: DataFrame, spec: TableSpec, with_version: bool = False) -> DataFrame:
+    return stored.selectExpr(*[quoted(field.name) for field in (spec.stored_fields if with_version else spec.fields)])
+
+
+def default_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_sql(spec: TableSpec, n_buckets: int) -> str:
+    """A row's bucket, as Spark's bucketed tables and `repartition` number it too."""
+    return f"pmod(hash({', '.join(map(quoted, spec.key))}), {n_buckets})"
+
+
+class Upsert:
+    """One write to a keyed table: the keys `delete` go, whatever their version, and then `rows` are written.
+
+    A row replaces the whole row of its key. The greatest version stands; among equal versions the later
+    write, and within this write the greatest value of the integer column `order`.
+    """
+
+    def __init__(self, spec: TableSpec, rows: DataFrame, order: str | None = None, delete: DataFrame | None = None):
+        self._spec, self._key, self._deletes = spec, list(spec.key), delete is not None
+        # A key's hash depends on its type.
+        key = {field.name: F.col(quoted(field.name)).cast(field.type) for field in spec.fields if field.name in spec.key}
+        turn = f"CAST({quoted(order) if order else 'NULL'} AS BIGINT) AS _turn"
+        stored = [quoted(field.name) for field in spec.stored_fields]
+        self._changes = with_version_columns(rows, spec).withColumns(key).selectExpr(*stored, turn, "true AS _is_new")
+        if self._deletes:
+            doomed = delete.select(*[value.alias(name) for name, value in key.items()])
+            self._changes = self._changes.unionByName(doomed, allowMissingColumns=True)
+
+    @property
+    def fault(self) -> Column:
+        """Why a row can't be stored under its key, or null."""
+        return F.expr(missing_key_reason(self._key))
+
+    def touched(self, bucket: str) -> list[int]:
+        """The values of the SQL `bucket` that the write has keys in. This computes the write's rows, once."""
+        self._changes, seen = measure(self._changes, buckets=F.collect_set(F.expr(bucket)))
+        return list(seen["buckets"])
+
+    def alone(self, n_buckets: int) -> DataFrame:
+        """The rows that the write leaves in an empty table."""
+        return self._standing(self._changes.where("_is_new"), n_buckets)
+
+    def applied_to(self, stored: DataFrame, n_buckets: int) -> DataFrame:
+        """What the write makes of `stored`. Rows of other keys pass straight through."""
+        offered = self._changes.where("_is_new")
+        keys = self._changes.select(*map(quoted, self._key)).distinct()
+        if self._spec.version:
+            # A row without a version loses to any write, and Parquet's statistics skip files of those.
+            versioned = " OR ".join(f"{quoted(column.name)} IS NOT NULL" for column in self._spec.version)
+            rivals = stored.where(versioned).join(keys, self._key, "left_semi")
+            if self._deletes:
+                rivals = rivals.join(self._changes.where("_is_new IS NULL").distinct(), self._key, "left_anti")
+            offered = offered.unionByName(rivals, allowMissingColumns=True)
+        return stored.join(keys, self._key, "left_anti").unionByName(self._standing(offered, n_buckets))
+
+    def _standing(self, offered: DataFrame, n_buckets: int) -> DataFrame:
+        latest = last_per_key(offered, self._key, [*(column.name for column in self._spec.version), "_is_new", "_turn"])
+        return latest.drop("_is_new", "_turn").repartition(n_buckets, *map(quoted, self._key))
+
+
 class KeyedTable:
-    """A table at `location` that holds one row per `spec.key`. Its parent folder is its namespace."""
+    """A table at `location` that holds one row per `spec.key`. Its parent folder is its namespace.
+
+    It has `n_buckets`, by default as many as the session has shuffle partitions. A write with another number
+    than the last one rewrites the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, fold_rows: int = FOLD_ROWS):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, n_buckets: int | None = None):
         if not spec.key:
             raise ValueError("a keyed table needs a key")
         self.spec = spec
-        self._fold_rows = fold_rows
+        self.n_buckets = n_buckets or default_buckets(spark)
         self._table = Table(spark, location, spec)
-        self._key = list(spec.key)
-        self._stored = [column.name for column in spec.stored_fields]
 
     def create(self) -> Self:
         """Create the namespace and the table if they are absent; an existing table keeps its rows."""
@@ -47,7 +109,7 @@ class KeyedTable:
         return self
 
     def adopt(self, parquet: str) -> Self:
-        """Start from existing Parquet files, whose keys must be unique, without copying them."""
+        """Start from existing Parquet files, whose keys must be unique. The first upsert copies them."""
         self._table.adopt(parquet)
         return self
 
@@ -57,79 +119,35 @@ class KeyedTable:
     def unlisted_folders(self) -> list[str]:
         return self._table.unlisted_folders()
 
+    def read(self, with_version: bool = False) -> DataFrame:
+        return shown(self._table.read(), self.spec, with_version)
+
     def insert(self, rows: DataFrame, label: Label | None = None) -> None:
-        """Add rows with distinct keys that the table never held, such as fresh UUIDs. Nothing is ever merged."""
+        """Add rows with distinct keys that the table never held, such as fresh UUIDs. Nothing is rewritten."""
         if not self.has(label):
             with self._table.begin(label) as transaction:
-                transaction.append(with_version_columns(rows, self.spec), forbid=self._missing_key())
+                rows = with_version_columns(rows, self.spec)
+                placed = self._by_bucket(rows) if transaction.state.partition_by else rows
+                transaction.append(placed, forbid=F.expr(missing_key_reason(self.spec.key)))
 
     def upsert(
         self, rows: DataFrame, label: Label | None = None, order: str | None = None, delete: DataFrame | None = None
     ) -> None:
-        """Write whole rows by key, and in the same commit `delete` some keys.
-
-        The greatest version stands; among equal versions the later write, and within this write
-        the greatest value of the integer column `order`. A missing key fails the write, so set
-        such rows aside with `require_key`.
-        """
+        """Apply an `Upsert` in one commit. A missing key fails it, so set such rows aside with `require_key`."""
         if self.has(label):
             return
+        write, bucket = Upsert(self.spec, rows, order, delete), bucket_sql(self.spec, self.n_buckets)
         with self._table.begin(label) as transaction:
-            changes = self._stamp(with_version_columns(rows, self.spec), transaction.state.number, order)
-            if delete is not None:
-                changes = changes.unionByName(self._tombstones(transaction, delete), allowMissingColumns=True)
-            transaction.append(changes, CHANGES, forbid=self._missing_key())
-        pending = transaction.n_rows(CHANGES)
-        if pending >= self._fold_rows and pending >= FOLD_SHARE * transaction.n_rows(ROWS):
-            self.compact()
+            if transaction.n_folders():
+                is_bucketed = transaction.state.partition_by == bucket
+                stored = transaction.take_out(bucket, write.touched(bucket))
+                result = write.applied_to(stored if is_bucketed else self._by_bucket(stored), self.n_buckets)
+            else:
+                transaction.state.partition_by, result = bucket, write.alone(self.n_buckets)
+            transaction.append(result, forbid=write.fault)
 
     def delete(self, keys: DataFrame, label: Label | None = None) -> None:
         self.upsert(self.read().limit(0), label, delete=keys)
 
-    def read(self, keys: DataFrame | None = None, with_version: bool = False) -> DataFrame:
-        """The table, or only its rows for the distinct `keys`, which are picked before any merging."""
-        names = self._stored if with_version else self.spec.names
-        return self._current(self._table.begin(), keys).selectExpr(*map(quoted, names))
-
-    def compact(self) -> None:
-        """Fold the pending changes into the settled rows, after which reading needs no shuffle."""
-        with self._table.begin() as transaction:
-            transaction.overwrite(self._current(transaction).hint("rebalance"))
-            transaction.clear(CHANGES)
-
-    def _current(self, transaction: Transaction, keys: DataFrame | None = None) -> DataFrame:
-        def read(part: str) -> DataFrame:
-            rows = transaction.read(part)
-            return rows if keys is None else rows.join(keys.select(*self._key), self._key, "left_semi")
-
-        settled = read(ROWS)
-        if not transaction.n_folders(CHANGES):
-            return settled
-        changes = read(CHANGES)
-        if not transaction.n_folders(ROWS):
-            return self._standing(changes)
-        # Only the settled rows that have a change are merged; the rest pass straight through.
-        changed = changes.select(*self._key).distinct()
-        if self.spec.version:
-            # A row without a version loses to any change, and Parquet's statistics skip files of those.
-            versioned = settled.where(" OR ".join(f"{quoted(column.name)} IS NOT NULL" for column in self.spec.version))
-            rivals = versioned.join(changed, self._key, "left_semi")
-            changes = changes.unionByName(self._stamp(rivals, 0))
-        return settled.join(changed, self._key, "left_anti").unionByName(self._standing(changes))
-
-    def _standing(self, changes: DataFrame) -> DataFrame:
-        latest = last_per_key(changes, self._key, [*(column.name for column in self.spec.version), "_write", "_turn"])
-        return latest.where("NOT _deleted").drop("_write", "_turn", "_deleted")
-
-    def _tombstones(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
-        # A deletion takes over the stored row's version, and wins over it as the later write.
-        doomed = self._current(transaction, keys) if self.spec.version else keys
-        kept = dict.fromkeys([*self._key, *(column.name for column in self.spec.version)])
-        return doomed.selectExpr(*map(quoted, kept), f"{transaction.state.number}L AS _write", "true AS _deleted")
-
-    def _stamp(self, rows: DataFrame, write: int, order: str | None = None) -> DataFrame:
-        turn = f"CAST({quoted(order) if order else 'NULL'} AS BIGINT) AS _turn"
-        return rows.selectExpr(*map(quoted, self._stored), f"{write}L AS _write", turn, "false AS _deleted")
-
-    def _missing_key(self) -> Column:
-        return F.expr(missing_key_reason(self._key))
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n_buckets, *map(quoted, self.spec.key))

@@ -7,7 +7,8 @@ reads, and one small JSON file then lists the folders that make up the table:
     <table>/_commits/<number>.json
 
 Readers follow the highest number. A failed write leaves an unlisted folder and no visible row.
-Nothing is overwritten or removed, so a reader is never disturbed by a writer.
+Nothing is overwritten or removed, so a reader is never disturbed by a writer. The listed folders hold
+exactly the table's rows: reading is a plain scan, and changing rows means writing their partition again.
 """
 
 from __future__ import annotations
@@ -15,13 +16,11 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
-from typing import Any, NamedTuple, Self
+from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +31,7 @@ from ledgerflow.spec import TableSpec, quoted, to_ddl
 from ledgerflow.storage import Location, write_parquet
 
 ROWS = "rows"
-SMALL_FOLDER_ROWS = 1_000_000
-MAX_SMALL_FOLDERS = 24
+_PARTITION = "_partition"
 
 
 class Label(NamedTuple):
@@ -57,6 +55,11 @@ class Commit:
     labels: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[dict]] = field(default_factory=dict)
+    partition_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.folders.get("changes") or any(folder.get("retired") for folder in self.folders.get(ROWS, [])):
+            raise ValueError("this table has changes that only ledgerflow 0.1 can apply; run its `maintain` first")
 
     def has(self, label: Label | None) -> bool:
         return label is not None and self.labels.get(label.writer, -1) >= label.number
@@ -109,26 +112,28 @@ class Table:
         """Append `rows` while the `with` block runs other Spark jobs; the block ends when both have."""
         with ThreadPoolExecutor(1) as pool:
             appended = pool.submit(inheritable_thread_target(self.spark)(self.append), rows, label)
-            yield
-            appended.result()
+            try:
+                yield
+            finally:
+                appended.result()
 
     def overwrite(self, rows: DataFrame, label: Label | None = None) -> None:
         if not self.has(label):
             with self.begin(label) as transaction:
                 transaction.overwrite(rows)
 
-    def compact(self) -> None:
-        """Rewrite each part into one folder, without its retired rows."""
-        with self.begin() as transaction:
-            for part in list(transaction.state.folders):
-                transaction.overwrite(transaction.read(part).hint("rebalance"), part)
-
     def unlisted_folders(self) -> list[str]:
         """Data folders that the table doesn't list. They can be removed while nothing reads or writes it."""
         listed = {folder["path"] for folders in self.head().folders.values() for folder in folders}
-        data = self.location / "data"
-        names = data.names() if data.exists() else []
-        return [f"{data.uri}/{name}" for name in names if f"data/{name}" not in listed]
+        partly_listed = {"data", *(path.rpartition("/")[0] for path in listed)}
+
+        def unlisted(path: str) -> list[str]:
+            if path in partly_listed:
+                names = [name for name in (self.location / path).names() if not name.startswith(".")]
+                return [found for name in names for found in unlisted(f"{path}/{name}")]
+            return [] if path in listed else [f"{self.location.uri}/{path}"]
+
+        return unlisted("data") if (self.location / "data").exists() else []
 
     def head(self) -> Commit:
         """The latest commit. Numbers are consecutive, so a few probes find it without a listing."""
@@ -197,25 +202,23 @@ class Transaction:
     def n_folders(self, part: str = ROWS) -> int:
         return len(self.state.folders.get(part, []))
 
-    def n_rows(self, part: str = ROWS) -> int:
-        """The rows stored in a part, retired ones included. Only adopted files have to be counted."""
-        counts = [folder.get("n_rows") for folder in self.state.folders.get(part, [])]
-        return self.read(part).count() if None in counts else sum(counts)
-
     def read(self, part: str = ROWS) -> DataFrame:
-        schema = self.schema(part)
-        if not self.n_folders(part):
-            nulls = [f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in _types(schema)]
-            return self._table.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self._table.spark.read.schema(schema)
-        paths_by_filter = defaultdict(list)
-        for folder in self.state.folders[part]:
-            paths_by_filter[tuple(folder["retired"])].append(self._uri(folder["path"]))
-        scans = [
-            reduce(lambda rows, gone: rows.where(f"({gone}) IS NOT TRUE"), retired, reader.parquet(*paths))
-            for retired, paths in paths_by_filter.items()
-        ]
-        return reduce(lambda a, b: a.union(b), scans)
+        return self._scan(self.state.folders.get(part, []), self.schema(part))
+
+    def take_out(self, partition_by: str, partitions: Collection[int]) -> DataFrame:
+        """Remove some partitions and return their rows, for the caller to append those that should stay.
+
+        `partition_by` is integer SQL, and from now on each of its values is written to a folder of its own.
+        Rows that were stored without it are all taken out too, which thus happens only once.
+        """
+        wanted, folders = set(map(str, partitions)), self.state.folders.get(ROWS, [])
+        if self.state.partition_by == partition_by:
+            self.state.folders[ROWS] = [folder for folder in folders if folder["partition"] not in wanted]
+            folders = [folder for folder in folders if folder["partition"] in wanted]
+        else:
+            self.clear()
+        self.state.partition_by = partition_by
+        return self._scan(folders, self.schema(ROWS))
 
     def append(
         self, rows: DataFrame, part: str = ROWS, forbid: Column | None = None, notes: Sequence[str] = ()
@@ -238,14 +241,14 @@ class Transaction:
         metrics = {"n_rows": F.count("*"), **self._identity_metric(part)}
         if forbid is not None:
             metrics["fault"] = F.max(forbid)
-        path = f"data/{uuid.uuid4().hex}"
-        seen = write_parquet(rows, self._uri(path), **metrics)
+        path, partition_by = f"data/{uuid.uuid4().hex}", self.state.partition_by if part == ROWS else None
+        marked = rows.withColumn(_PARTITION, F.expr(partition_by)) if partition_by else rows
+        seen = write_parquet(marked, self._uri(path), [_PARTITION] if partition_by else [], **metrics)
         if seen.get("fault") is not None:
             raise ValueError(f"{self._table.location.uri} refuses the rows: {seen['fault']}")
-        if seen["n_rows"]:
-            self._list(part, path, seen)
-            self._merge_small_folders(part)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._uri(path))
+        folders = self._partitions_in(path) if partition_by else [{"path": path}] if seen["n_rows"] else []
+        self._list(part, folders, seen.get("last_id"))
+        return self._scan(folders, rows.schema)
 
     def overwrite(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         self.clear(part)
@@ -259,34 +262,29 @@ class Transaction:
     def clear(self, part: str = ROWS) -> None:
         self.state.folders[part] = []
 
-    def retire(self, condition: str) -> None:
-        """Delete the stored rows that meet a SQL condition, by filtering their folders on read."""
-        for folder in self.state.folders.get(ROWS, []):
-            if condition not in folder["retired"]:
-                folder["retired"].append(condition)
-
     def adopt(self, uri: str) -> None:
         metrics = [metric.alias(name) for name, metric in self._identity_metric(ROWS).items()]
         rows = self._table.spark.read.schema(self.schema(ROWS)).parquet(uri)
-        self._list(ROWS, uri, rows.agg(*metrics).first().asDict() if metrics else {})
-
-    def _merge_small_folders(self, part: str) -> None:
-        """Keep a stream, which adds a folder with every batch, from leaving thousands of them."""
-        folders = self.state.folders[part]
-        whole = [folder for folder in folders if not folder["retired"]]
-        small = [folder for folder in whole if folder.get("n_rows", SMALL_FOLDER_ROWS) < SMALL_FOLDER_ROWS]
-        if len(small) > MAX_SMALL_FOLDERS:
-            self.state.folders[part] = [folder for folder in folders if folder not in small]
-            reader = self._table.spark.read.schema(self.schema(part))
-            self.append(reader.parquet(*[self._uri(folder["path"]) for folder in small]).hint("rebalance"), part)
+        self.state.partition_by = None
+        self._list(ROWS, [{"path": uri}], rows.agg(*metrics).first()[0] if metrics else None)
+
+    def _scan(self, folders: list[dict], schema: StructType) -> DataFrame:
+        spark = self._table.spark
+        if not folders:
+            nulls = [f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in _types(schema)]
+            return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.read.schema(schema).parquet(*[self._uri(folder["path"]) for folder in folders])
+
+    def _partitions_in(self, path: str) -> list[dict]:
+        names = [name for name in (self._table.location / path).names() if name.startswith(f"{_PARTITION}=")]
+        return [{"path": f"{path}/{name}", "partition": name.partition("=")[2]} for name in names]
 
     def _identity_metric(self, part: str) -> dict[str, Column]:
         return {"last_id": F.max(self._identity)} if self._identity and part == ROWS else {}
 
-    def _list(self, part: str, path: str, seen: dict[str, Any]) -> None:
-        size = {"n_rows": seen["n_rows"]} if "n_rows" in seen else {}
-        self.state.folders.setdefault(part, []).append({"path": path, **size, "retired": []})
-        ids = [value for value in (self.state.last_id, seen.get("last_id")) if value is not None]
+    def _list(self, part: str, folders: list[dict], last_id: int | None) -> None:
+        self.state.folders.setdefault(part, []).extend(folders)
+        ids = [value for value in (self.state.last_id, last_id) if value is not None]
         self.state.last_id = max(ids, default=None)
 
     def _uri(self, path: str) -> str:

@@ -7,7 +7,7 @@ tasks and never the work of earlier steps. Where that is unset, the session's wa
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -113,13 +113,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return warehouse
 
 
-def write_parquet(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column) -> dict[str, Any]:
     """Write `rows` to a new folder and return aggregates gathered during the same pass."""
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
     # No reader looks for a `_SUCCESS` file: the path is only handed on once the write is done.
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path, partitionBy=partition_by)
     return observation.get if metrics else {}
 
 

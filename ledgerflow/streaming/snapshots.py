@@ -20,7 +20,7 @@ class LatestSnapshots(StreamJob):
     """The records of each remote table's newest readable download, whatever the order of arrival.
 
     New records and the list of standing files are committed together. That list hides the records
-    of replaced files, so replacing a table rewrites no other; `compact` drops the hidden ones.
+    of replaced files, so replacing a table rewrites no other; `drop_replaced` frees their space.
     """
 
     SPEC = TableSpec((Field("file_id", "bigint"), Field("record_no", "bigint"), *text_fields(SOURCE_FIELDS)))
@@ -50,8 +50,7 @@ class LatestSnapshots(StreamJob):
         records = lookup(transaction.read(), self._standing(transaction), ["file_id"])
         return records.select(*REMOTE_NAME, "record_no", "file_id", *SOURCE_FIELDS)
 
-    def compact(self) -> None:
-        self.unreadable.compact()
+    def drop_replaced(self) -> None:
         with self.records.begin() as transaction:
             transaction.overwrite(lookup(transaction.read(), self._standing(transaction), ["file_id"], "left_semi"))
 

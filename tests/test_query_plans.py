@@ -45,10 +45,15 @@ def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(vlrliquido,0.00\)", plan_of("first_digit_test"))
 
 
-@pytest.mark.parametrize("name", ["audit_sample", "top_suppliers", "upsert_keyed"])
+@pytest.mark.parametrize("name", ["audit_sample", "top_suppliers"])
 def test_limits_per_group_apply_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["upsert_keyed", "replace_curated_years"])
+def test_reading_a_changed_table_is_a_plain_scan(plan_of, name):
+    assert not re.search("Exchange|Join|Window|Filter ", plan_of(name))
+
+
 def test_a_message_is_parsed_once(plan_of):
     assert plan_of("reconcile_topic_raw").count("from_json") == 1

@@ -8,21 +8,20 @@ from pathlib import Path
 
 import pytest
 
+from ledgerflow.queries.tables import new_namespace
 from ledgerflow.sinks import (
     CassandraTable,
     FolderTopic,
     JdbcTable,
     KafkaTopic,
-    KeyedTable,
     Label,
     Table,
     open_keyed_table,
     open_table,
     open_topic,
-    tables,
 )
 from ledgerflow.sinks.exports import CsvExport
-from ledgerflow.sinks.tables import ConcurrentWriteError
+from ledgerflow.sinks.tables import Commit, ConcurrentWriteError
 from ledgerflow.sinks.topics import ENVELOPE, KAFKA_TO_ENVELOPE
 from ledgerflow.spec import Field, TableSpec, to_ddl
 from tests.support import in_process_database
@@ -44,11 +43,15 @@ def texts(spark, *rows):
     return spark.createDataFrame(list(rows), "id string, text string, turn int")
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "catalog", "database"])
 def reopen(request, spark, tmp_path):
     """Opens the same typed table afresh, as another process would."""
-    location = str(tmp_path / "table") if request.param == "folder" else f"{in_process_database()}#claims"
-    return lambda: open_table(spark, location, NUMBERED).create()
+    locations = {
+        "folder": str(tmp_path / "table"),
+        "catalog": f"catalog:{new_namespace()}.claims",
+        "database": f"{in_process_database()}#claims",
+    }
+    return lambda: open_table(spark, locations[request.param], NUMBERED).create()
 
 
 def test_creating_again_keeps_rows_and_ids_continue(spark, reopen):
@@ -101,29 +104,27 @@ def test_the_database_numbers_its_own_inserts_after_a_load(spark):
     assert contents(table.read()) == [(1, 0), (2, 0), (3, 7)]
 
 
-def test_retired_rows_vanish_but_keep_their_ids_taken(spark, tmp_path):
+def test_rows_taken_out_vanish_but_keep_their_ids_taken(spark, tmp_path):
     numbered(spark, 1, 9).write.parquet(str(tmp_path / "given"))
     table = (
         Table(spark, str(tmp_path / "table"), NUMBERED).adopt(str(tmp_path / "given")).adopt(str(tmp_path / "given"))
     )
+    with table.begin() as transaction:
+        transaction.append(transaction.take_out("id div 3", []))
     before = table.read()
+    assert table.unlisted_folders() == []
     with table.begin() as transaction:
-        transaction.retire("id > 2")
+        assert transaction.take_out("id div 3", [1, 2, 3]).count() == 7
         transaction.append(numbered(spark, transaction.last_id + 1, transaction.last_id + 1))
     assert [number for number, _ in contents(table.read())] == [1, 2, 10]
-    assert table.unlisted_folders() == []
-    table.compact()
-    assert [number for number, _ in contents(table.read())] == [1, 2, 10]
-    assert len(table.unlisted_folders()) == 1 and before.count() == 9
+    assert len(table.unlisted_folders()) == 3 and before.count() == 9
+    assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1
 
 
-def test_many_small_appends_leave_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 3)
-    table = Table(spark, str(tmp_path), NUMBERED)
-    for number in range(1, 10):
-        table.append(numbered(spark, number, number), Label("stream", number))
-    assert contents(Table(spark, str(tmp_path)).read()) == [(number, "XA") for number in range(1, 10)]
-    assert table.begin().n_folders() <= 3
+def test_a_table_with_unapplied_changes_is_not_misread():
+    for folders in ({"changes": [{"path": "data/a"}]}, {"rows": [{"path": "data/a", "retired": ["id > 2"]}]}):
+        with pytest.raises(ValueError, match="maintain"):
+            Commit(folders=folders)
 
 
 def test_a_label_is_never_committed_twice(spark, tmp_path):
@@ -141,40 +142,6 @@ def test_other_columns_are_refused(spark, tmp_path):
         table.append(numbered(spark, 1, 2, "1"))
 
 
-def test_a_later_write_replaces_the_whole_row(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "space" / "table"), PLAIN).create()
-    table.insert(texts(spark, ("a", "first", 9), ("b", "stays", 9)))
-    table.upsert(texts(spark, ("a", None, 2), ("a", "beaten", 1), ("c", "new", 1)), order="turn")
-    expected = [("a", None), ("b", "stays"), ("c", "new")]
-    assert contents(table.create().read()) == expected
-    table.compact()
-    assert contents(table.read()) == expected
-    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("compacts", [False, True])
-def test_the_greatest_version_stands_whenever_it_was_written(spark, tmp_path, monkeypatch, compacts):
-    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
-    table = KeyedTable(spark, str(tmp_path), VERSIONED).create()
-    table.insert(texts(spark, ("a", "unversioned", None), ("b", "unversioned", None)).drop("turn"))
-    table.upsert(texts(spark, ("a", "newest", 5), ("c", "doomed", 5)))
-    if compacts:
-        table.compact()
-    table.upsert(texts(spark, ("a", "late", 4), ("b", "versioned", 0)))
-    table.delete(texts(spark, ("c", None, None), ("absent", None, None)))
-    table.upsert(texts(spark, ("c", "late", 4)))
-    assert contents(table.read()) == [("a", "newest"), ("b", "versioned")]
-    assert contents(table.read(texts(spark, ("a", None, None)), with_version=True)) == [("a", "newest", 5)]
-
-
-@pytest.mark.parametrize("key", [None, ""])
-def test_a_missing_key_fails_the_whole_write(spark, tmp_path, key):
-    table = KeyedTable(spark, str(tmp_path), PLAIN).create()
-    with pytest.raises(ValueError, match="_key"):
-        table.upsert(texts(spark, ("a", "good", 1), (key, "keyless", 1)))
-    assert table.read().count() == 0
-
-
 def test_a_folder_topic_numbers_its_messages_and_publishes_whole(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     payloads = spark.range(40, numPartitions=4).selectExpr("CAST(CAST(id AS STRING) AS BINARY) AS msg_value")

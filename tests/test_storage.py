@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerflow import storage
-from ledgerflow.storage import Location, folder_name, materialize, scratch_path, scratch_scope
+from ledgerflow.storage import Generations, Location, folder_name, materialize, scratch_path, scratch_scope
 
 
 def test_scratch_lies_under_the_checkpoint_folder(spark):
@@ -47,3 +47,11 @@ def test_folder_names_are_plain_and_distinct():
     names = [folder_name(text) for text in ("..", "a/b", "a%2Fb", "a+2Fb", "a*{b}", "2024-04")]
     assert len(set(names)) == len(names) and names[-1] == "2024-04"
     assert not any(character in name for name in names for character in "./%*{}")
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    generations = Generations()
+    first = generations.store(spark.range(3))
+    files = first.inputFiles()
+    assert sorted(generations.store(first.selectExpr("id + 1 AS id")).collect()) == [(1,), (2,), (3,)]
+    assert not any(Location(spark, file).exists() for file in files)
