@@ -5,14 +5,17 @@ A message may arrive any time after its turn and still takes its place in messag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.expenses import DOCUMENT, MESSAGE_ORDER, MESSAGE_ORDER_NAMES, SOURCE_FIELDS, has_document
 from ledgerflow.functions.parsing import text_or_empty
 from ledgerflow.operators.columns import flatten, struct_of
+from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.ordered import previous_max
+from ledgerflow.sinks import Label, Table
 from ledgerflow.spec import Field, TableSpec, text_fields
-from ledgerflow.streaming.runner import AggregatingJob, accepted_messages
+from ledgerflow.streaming.runner import AggregatingJob, accepted_messages, commit_state
 
 
 class FirstDocuments(AggregatingJob):
@@ -42,7 +45,8 @@ class FirstDocuments(AggregatingJob):
 class Corrections(AggregatingJob):
     """The fields in which each message differs from the one before it under the same id.
 
-    A late message can fall between any two, so an id's state is all its versions, and must fit in a task.
+    A late message can fall between any two, so all versions are kept, as rows of a table; the state only knows
+    which offsets were seen. A batch lines up the versions of its resent ids, in blocks that many tasks share.
     """
 
     TABLE = "log"
@@ -55,12 +59,30 @@ class Corrections(AggregatingJob):
         key=MESSAGE_ORDER_NAMES[1:],
     )
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.versions = Table(spark, f"{folder}/versions")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        version = struct_of([*MESSAGE_ORDER_NAMES, *SOURCE_FIELDS])
-        histories = accepted_messages(stream, SOURCE_FIELDS).groupBy("id").agg(F.collect_set(version).alias("versions"))
-        ordered = histories.where("size(versions) > 1").selectExpr("id", "sort_array(versions) AS versions")
-        pairs = "transform(slice(versions, 2, size(versions)), (after, at) -> struct(versions[at] AS before, after))"
-        paired = ordered.selectExpr("id", f"inline({pairs})")
+        claims = accepted_messages(stream, SOURCE_FIELDS).select("id", *MESSAGE_ORDER_NAMES, *SOURCE_FIELDS)
+        return claims.dropDuplicates(list(self.SPEC.key))
+
+    def process(self, batch: DataFrame, label: Label) -> None:
+        if self.versions.has(label):
+            commit_state(batch)
+        self.versions.append(batch.selectExpr("*", f"{label.number}L AS batch"), label)
+        if not self.table.has(label):
+            self.table.upsert(self._changed_entries(label.number), label)
+
+    def _changed_entries(self, batch: int) -> DataFrame:
+        """The log's rows for a batch's messages, and for those that now follow one of them."""
+        versions = self.versions.read()
+        arrived = versions.where(F.col("batch") == batch).select("id").distinct()
+        resent = lookup(versions.select("id"), arrived, ["id"]).groupBy("id").count().where("count > 1").select("id")
+        version = struct_of([*MESSAGE_ORDER_NAMES, "batch", *SOURCE_FIELDS]).alias("after")
+        histories = lookup(versions, resent, ["id"]).select("id", *MESSAGE_ORDER_NAMES, version)
+        paired = previous_max(histories, ["id"], MESSAGE_ORDER_NAMES, {"before": F.col("after")})
+        paired = paired.where(f"before IS NOT NULL AND {batch} IN (before.batch, after.batch)")
         changes = ", ".join(
             f"IF(before.{name} <=> after.{name}, NULL,"
             f" struct('{name}' AS field, before.{name} AS old_value, after.{name} AS new_value))"

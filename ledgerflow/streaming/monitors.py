@@ -36,7 +36,7 @@ class IngestWindows(AggregatingJob):
     """
 
     state_partitions, state_on_disk = COUNTER_PARTITIONS, False
-    TABLE = "windows"
+    TABLE, N_BUCKETS = "windows", 1
     SPEC = TableSpec(
         (Field("window_start", "timestamp"), *_counters("n_messages", "n_bytes", "n_accepted", "n_rejected")),
         key=("window_start",),
@@ -63,7 +63,7 @@ class PublishRuns(AggregatingJob):
     """
 
     state_partitions, state_on_disk = COUNTER_PARTITIONS, False
-    TABLE = "slots"
+    TABLE, N_BUCKETS = "slots", COUNTER_PARTITIONS
     SPEC = TableSpec(
         (
             *_counters("msg_partition", "slot"),

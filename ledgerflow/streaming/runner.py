@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.operators.messages import decode_json
-from ledgerflow.sinks import KeyedTable, Label, Table
+from ledgerflow.sinks import KeyedTable, Label
 from ledgerflow.spec import TableSpec
 from ledgerflow.storage import Location, scratch_scope
 
@@ -71,6 +71,11 @@ def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def commit_state(batch: DataFrame) -> None:
+    """For a batch that is repeated: Spark commits a stream's state only when the batch is computed."""
+    batch.write.format("noop").save(mode="append")
+
+
 def accepted_messages(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """The JSON messages that have an id, with `id` and only the fields `names` decoded."""
     return decode_json(messages, ["id", *names]).where("reason IS NULL")
@@ -92,12 +97,6 @@ class StreamJob(ABC):
         for_each_batch(self.prepare(stream), self.checkpoint, self.process, every, self.state_settings)
         return self.result()
 
-    def compact(self) -> None:
-        """Fold the pending changes of the job's tables in, which speeds up reading. Call it between runs."""
-        for table in vars(self).values():
-            if isinstance(table, Table | KeyedTable):
-                table.compact()
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose batches `process` receives."""
         return stream
@@ -114,29 +113,29 @@ class StreamJob(ABC):
 class AggregatingJob(StreamJob):
     """A stream that aggregates in Spark's state store and upserts the groups that a batch changed.
 
-    A batch therefore costs what it holds, however much was seen before. There is no watermark: a message
-    counts however late it is. The number of state stores is fixed when the checkpoint is made; it is one
-    per core unless `state_partitions` is set before the first run.
+    There is no watermark: a message counts however late it is. The number of state stores is fixed when the
+    checkpoint is made; it is the session's shuffle partitions unless `state_partitions` is set before the first run.
     """
 
     TABLE: str
     SPEC: TableSpec
+    # For a table that stays small, however many messages there are.
+    N_BUCKETS: int | None = None
     state_partitions: int | None = None
     state_on_disk = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/{self.TABLE}", self.SPEC).create()
+        self.table = KeyedTable(spark, f"{folder}/{self.TABLE}", self.SPEC, self.N_BUCKETS).create()
 
     @property
     def state_settings(self) -> Mapping[str, str]:
-        n_stores = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        n_stores = self.state_partitions or self.spark.conf.get("spark.sql.shuffle.partitions")
         return {"spark.sql.shuffle.partitions": str(n_stores), **(_STATE_ON_DISK if self.state_on_disk else {})}
 
     def process(self, batch: DataFrame, label: Label) -> None:
         if self.table.has(label):
-            # Spark commits the aggregate's state only when the batch is computed, also on a repeat.
-            batch.write.format("noop").save(mode="append")
+            commit_state(batch)
         else:
             self.table.upsert(batch, label)
 

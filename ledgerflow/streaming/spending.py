@@ -5,26 +5,27 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.expenses import MESSAGE_ORDER, MESSAGE_ORDER_NAMES, TOTAL, accounting_month, category, member, total
 from ledgerflow.functions.parsing import MONEY, parse_money
-from ledgerflow.operators.columns import struct_of
 from ledgerflow.operators.joins import Lookup
+from ledgerflow.operators.keys import first_per_key
+from ledgerflow.operators.ordered import running_sum
 from ledgerflow.operators.quantiles import exact_quantiles
 from ledgerflow.sinks import Label, Table
 from ledgerflow.spec import Field, TableSpec
 from ledgerflow.streaming.consumers import typed_claims
-from ledgerflow.streaming.runner import AggregatingJob, StreamJob, accepted_messages
-from ledgerflow.streaming.state import standing_changes
+from ledgerflow.streaming.runner import StreamJob, accepted_messages
+from ledgerflow.streaming.state import StandingJob
 
 
-class SpendTotals(AggregatingJob):
+class SpendTotals(StandingJob):
     """Totals per year and party in which a correction takes back the version that it replaces."""
 
     GROUP = ("numano", "sgpartido")
-    TABLE = "totals"
+    TABLE, N_BUCKETS = "totals", 1
     SPEC = TableSpec(
         (
             Field("numano", "int"),
@@ -36,26 +37,31 @@ class SpendTotals(AggregatingJob):
         key=GROUP,
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def claims(self, stream: DataFrame) -> DataFrame:
         valid = typed_claims(stream).where("reason IS NULL")
-        claims = valid.select("id", *MESSAGE_ORDER_NAMES, *self.GROUP, "vlrliquido", "vlrrestituicao")
-        sign = F.col("sign")
-        return standing_changes(claims, max).groupBy(*self.GROUP).agg(
-            F.sum(sign).alias("n_expenses"),
-            total(sign * F.col("vlrliquido")).alias("net_total"),
-            total(sign * F.col("vlrrestituicao")).alias("refund_total"),
+        return valid.select("id", *MESSAGE_ORDER_NAMES, *self.GROUP, "vlrliquido", "vlrrestituicao")
+
+    def pick(self, message: Column) -> Column:
+        return F.max(message)
+
+    def update(self, changes: DataFrame, ledger: DataFrame, label: Label) -> None:
+        signed = changes.selectExpr(*self.GROUP, "sign", "sign * vlrliquido", "sign * vlrrestituicao")
+        totals = self.table.read().union(signed).groupBy(*self.GROUP).agg(
+            F.sum("n_expenses").alias("n_expenses"),
+            total("net_total").alias("net_total"),
+            total("refund_total").alias("refund_total"),
         )
+        self.table.upsert(totals, label)
 
     def result(self) -> DataFrame:
         return self.table.read().where("n_expenses > 0")
 
 
-class LimitAlerts(AggregatingJob):
+class LimitAlerts(StandingJob):
     """One alert per member and month, for the message that first takes their total over `limit`.
 
     Only an id's first message counts. A late message can move an alert or, as a credit, take it back.
-    So the state of a member's month is its claims, which must fit in a task, and a batch adds up the
-    months that it touches again.
+    So a batch adds up the months that it touches again, from the ledger, in blocks that many tasks share.
     """
 
     GROUP = ("nudeputadoid", "month")
@@ -76,32 +82,27 @@ class LimitAlerts(AggregatingJob):
         super().__init__(spark, folder)
         self.limit = limit
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        claims = accepted_messages(stream, ["nudeputadoid", "numano", "nummes", "vlrliquido"]).select(
+    def claims(self, stream: DataFrame) -> DataFrame:
+        return accepted_messages(stream, ["nudeputadoid", "numano", "nummes", "vlrliquido"]).select(
             "id",
             *MESSAGE_ORDER_NAMES,
             member().alias("nudeputadoid"),
             accounting_month().alias("month"),
             parse_money("vlrliquido").alias("amount"),
         )
-        claim = struct_of([*MESSAGE_ORDER_NAMES, "id", "amount"])
-        months = standing_changes(claims, min).dropna().groupBy(*self.GROUP).agg(
-            F.collect_list(F.when(F.col("sign") > 0, claim)).alias("counted"),
-            F.collect_list(F.when(F.col("sign") < 0, claim)).alias("displaced"),
-        )
-        so_far = f"struct<id:string, msg_time:timestamp, running_total:{TOTAL}, n_claims:bigint>"
-        added = "struct(claim.id, claim.msg_time, so_far.running_total + claim.amount, so_far.n_claims + 1)"
-        alert = f"""aggregate(
-            sort_array(filter(counted, claim -> NOT array_contains(displaced, claim))),
-            CAST(struct(NULL, NULL, 0, 0) AS {so_far}),
-            (so_far, claim) -> IF(so_far.n_claims > 0 AND so_far.running_total > {self.limit},
-                                  so_far, CAST({added} AS {so_far}))
-        )"""
-        return months.selectExpr(*self.GROUP, f"inline(array({alert}))")
 
-    def result(self) -> DataFrame:
-        """A month that stays within the limit is stored too, with its whole total, and left out here."""
-        return self.table.read().where((F.col("n_claims") > 0) & (F.col("running_total") > self.limit))
+    def pick(self, message: Column) -> Column:
+        return F.min(message)
+
+    def update(self, changes: DataFrame, ledger: DataFrame, label: Label) -> None:
+        months = Lookup(changes.select(*self.GROUP).dropna().distinct(), self.GROUP)
+        entries = months.join(ledger.dropna(), "left_semi").groupBy(*self.GROUP, *MESSAGE_ORDER_NAMES, "id", "amount")
+        counted = entries.agg(F.sum("sign").alias("sign")).where("sign > 0")
+        sums = {"running_total": F.col("amount"), "n_claims": F.col("sign")}
+        over = running_sum(counted, self.GROUP, MESSAGE_ORDER_NAMES, sums).where(F.col("running_total") > self.limit)
+        alerts = first_per_key(over, self.GROUP, MESSAGE_ORDER_NAMES)
+        alerts = alerts.withColumn("running_total", F.col("running_total").cast(TOTAL))
+        self.table.upsert(alerts, label, delete=months.table)
 
 
 class UnusualClaims(StreamJob):

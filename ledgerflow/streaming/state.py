@@ -1,41 +1,68 @@
-"""Which message of each id stands, remembered in Spark's state store."""
+"""Streams in which one message of each id counts, and a late one can displace it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from abc import abstractmethod
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerflow.operators.columns import struct_of
+from ledgerflow.expenses import MESSAGE_ORDER_NAMES
+from ledgerflow.operators.columns import flatten, struct_of
+from ledgerflow.sinks import Label, Table
+from ledgerflow.storage import materialize
+from ledgerflow.streaming.runner import AggregatingJob, commit_state
 
-_LOSSLESS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", "timeZone": "UTC"}
-_TURN_DIGITS = 3 * 16
 
+class StandingJob(AggregatingJob):
+    """The state is one row per id, its standing message, which each task picks before the shuffle.
 
-def standing_changes(messages: DataFrame, pick: Callable[[Iterable[str]], str]) -> DataFrame:
-    """A stream of the rows that come to stand for their `id`, with `sign` 1, and of those they displace, with -1.
-
-    `pick` is `min` for the first in message order to stand, or `max` for the last. The state is one row per
-    id however often it is sent, and a batch reads only the state of its own ids.
+    A ledger has an entry with `sign` 1 for each message that came to stand, and with -1 for the one that it
+    displaced. That one is found by joining the ledger to the batch's ids that had come before, which are few.
     """
-    # With the sign bit flipped, hexadecimal numbers sort as text in their own order.
-    order = [F.unix_micros("msg_time"), F.col("msg_partition"), F.col("msg_offset")]
-    turn = [F.lpad(F.hex(part.cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0") for part in order]
-    entries = messages.select("id", F.concat(*turn, F.to_json(struct_of(messages.columns), _LOSSLESS)).alias("entry"))
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(state.get) if state.exists else []
-        standing = pick([*before, *(pick(frame["entry"]) for frame in frames)])
-        if [standing] != before:
-            state.update((standing,))
-            yield pd.DataFrame({"change": [f"+{standing}", *(f"-{entry}" for entry in before)]})
-
-    changes = entries.groupBy("id").applyInPandasWithState(
-        update, "change string", "entry string", "append", GroupStateTimeout.NoTimeout
-    )
-    row = F.from_json(F.substr("change", F.lit(2 + _TURN_DIGITS)), messages.schema, _LOSSLESS)
-    sign = F.when(F.col("change").startswith("+"), 1).otherwise(-1)
-    return changes.select(sign.alias("sign"), F.inline(F.array(row)))
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.ledger = Table(spark, f"{folder}/ledger")
+
+    @abstractmethod
+    def claims(self, stream: DataFrame) -> DataFrame:
+        """The messages that can count: their `id`, their place in message order, and what the job needs."""
+
+    @abstractmethod
+    def pick(self, message: Column) -> Column:
+        """`min` for an id's first message to stand, or `max` for its last."""
+
+    @abstractmethod
+    def update(self, changes: DataFrame, ledger: DataFrame, label: Label) -> None:
+        """Write the job's table under `label`, given a batch's entries and all entries so far."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        claims = self.claims(stream)
+        message = struct_of(dict.fromkeys([*MESSAGE_ORDER_NAMES, *claims.drop("id").columns]))
+        # The time is the same for a whole batch, also when that is repeated.
+        timed = claims.withColumn("batch_time", F.current_timestamp())
+        came_before = F.min("batch_time") < F.max("batch_time")
+        return timed.groupBy("id").agg(self.pick(message).alias("message"), came_before.alias("came_before"))
+
+    def process(self, batch: DataFrame, label: Label) -> None:
+        if self.ledger.has(label):
+            commit_state(batch)
+        else:
+            self._enter(batch, label)
+        if not self.table.has(label):
+            ledger = flatten(self.ledger.read(), "message")
+            self.update(ledger.where(F.col("batch") == label.number), ledger, label)
+
+    def _enter(self, batch: DataFrame, label: Label) -> None:
+        def entries(messages: DataFrame, sign: int) -> DataFrame:
+            return messages.selectExpr("id", "message", f"{sign} AS sign", f"{label.number}L AS batch")
+
+        with self.ledger.begin(label) as transaction:
+            if transaction.n_folders():
+                batch = materialize(batch)
+                earlier = transaction.read().join(batch.where("came_before"), "id", "left_semi")
+                displaced = earlier.groupBy("id").agg(self.pick(F.col("message")).alias("message"))
+                transaction.append(entries(batch, 1).union(entries(displaced, -1)))
+            else:
+                transaction.append(entries(batch, 1))

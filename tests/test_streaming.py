@@ -15,7 +15,6 @@ from pyspark.errors import StreamingQueryException
 from ledgerflow.expenses import RAW
 from ledgerflow.queries import streams
 from ledgerflow.sinks import FolderTopic, KeyedTable, Table
-from ledgerflow.sinks.keyed import CHANGES
 from ledgerflow.sinks.topics import stream_parquet
 from ledgerflow.sources.downloads import DOWNLOADS
 from ledgerflow.streaming import archive, consumers, documents, monitors, runner, spending
@@ -179,7 +178,7 @@ def test_downloads_may_arrive_in_any_order(spark, given, tmp_path):
     at_once = rows_of(streams.stream_snapshot_files(spark, given))
     assert_same_rows(rows_of(result), at_once)
     assert job.unreadable.read().count() == 6
-    job.compact()
+    job.drop_replaced()
     assert job.records.read().count() == job.result().count() == len(at_once)
 
 
@@ -213,14 +212,19 @@ def test_a_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path, monkeyp
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
-def test_a_consumer_folds_its_changes_in_by_itself(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "raw"), RAW, fold_rows=2)
-    topic, pending = FolderTopic(spark, str(tmp_path / "topic")), []
-    for ids in (range(20), range(2), range(1, 4)):
-        deliver(tmp_path / "topic", "topic_messages", [message(n, f'{{"id": {n}}}', len(pending)) for n in ids])
-        consumers.consume(topic, table, Table(spark, str(tmp_path / "rejects")), str(tmp_path / "checkpoint"))
-        pending.append(Table(spark, str(tmp_path / "raw")).begin().n_rows(CHANGES))
-    assert pending == [0, 2, 0] and table.read().count() == 20
+@pytest.mark.parametrize("name", ["stream_spend_totals", "stream_limit_alerts", "stream_corrections"])
+def test_no_row_of_state_grows_with_a_hot_id_or_month(spark, tmp_path, name):
+    def claim(n: int) -> str:
+        fields = {"nudeputadoid": 1, "numano": 2024, "nummes": 1, "vlrliquido": n % 50}
+        return json.dumps({"id": "hot" if n % 3 == 0 else f"claim {n}", **fields})
+
+    rows = [message(n, claim(n), minutes=n * 7 % 101) for n in range(1500)]
+    folder = made_up.write_tables(tmp_path, {"topic_messages": rows}, n_files=2)
+    topic = FolderTopic(spark, f"{folder}/topic_messages.parquet", options={"maxFilesPerTrigger": "1"})
+    job = JOBS[name](spark, str(tmp_path / "job"))
+    assert_same_table(job.run(topic.stream()).toArrow(), stated_result(folder, name))
+    state = spark.read.format("statestore").load(job.checkpoint)
+    assert state.selectExpr("max(length(to_json(struct(*))))").first()[0] < 600
 
 
 def test_a_late_credit_takes_an_alert_back(spark, tmp_path):
