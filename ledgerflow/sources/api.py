@@ -9,13 +9,14 @@ API is asked once however often the result is used or recomputed.
 from __future__ import annotations
 
 import json
+import math
 import time
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import count, islice
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit
 from urllib.request import Request
 
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.functions.parsing import text_or_empty
-from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
-from ledgerflow.storage import materialize
+from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url, url_quoted
+from ledgerflow.sources.page_ranges import FIRST_PAGE, read_page_ranges
+from ledgerflow.storage import materialize, measure
 
 OK = 200
 TOO_MANY_REQUESTS = 429
 RETRY_WAIT_SECONDS = 5.0
+RANGES_PER_CONNECTION = 4
 
 _LOG = pa.schema(
     [
@@ -53,7 +56,8 @@ _REQUESTS_PER_BATCH = 64
 class ApiClient:
     """How to call the API. The token goes only to the host of `base_url`.
 
-    Throttling is waited out for as long as it lasts, unless `max_retries` is given.
+    Throttling is waited out for as long as it lasts, unless `max_retries` is given. With `resolve_links`,
+    a relative `next` link is requested under `base_url`; the log still has it as it was given.
     """
 
     base_url: str
@@ -62,11 +66,15 @@ class ApiClient:
     retry_wait_seconds: float = RETRY_WAIT_SECONDS
     max_retries: int | None = None
     opener: Opener = open_url
+    resolve_links: bool = False
 
-    def scan(self, url: str | None) -> Iterator[dict]:
-        """Every request made while following `next` from `url`, with its response. Only throttling is retried."""
+    def scan(self, url: str | None, stop_at: Collection[str] = ()) -> Iterator[dict]:
+        """Every request made while following `next` from `url` up to any of `stop_at`, with its response.
+
+        Only throttling is retried.
+        """
         visited, numbers = set(), count(1)
-        while url and url not in visited:
+        while url and url not in visited and url not in stop_at:
             visited.add(url)
             for attempt in count():
                 response = self._get(url)
@@ -79,12 +87,13 @@ class ApiClient:
     def _get(self, url: str) -> dict:
         """What was sent and what came back; `status` is None if the server gave no answer."""
         scheme, host = urlsplit(self.base_url)[:2]
-        token_sent = bool(self.token) and url.startswith(f"{scheme}://{host}/")
-        sent = {"url": url, "requested_at": datetime.now(UTC), "user_agent": self.user_agent, "token_sent": token_sent}
+        sent = {"url": url, "requested_at": datetime.now(UTC), "user_agent": self.user_agent, "token_sent": False}
         try:
-            request = Request(url, headers={"User-Agent": self.user_agent})
-            if token_sent:
+            target = urljoin(self.base_url, url) if self.resolve_links else url
+            request = Request(target, headers={"User-Agent": self.user_agent})
+            if self.token and target.startswith(f"{scheme}://{host}/"):
                 request.add_unredirected_header("Authorization", f"Token {self.token}")
+                sent["token_sent"] = True
             try:
                 response = self.opener(request)
             except HTTPError as error:
@@ -119,27 +128,18 @@ def _next_url(response: dict) -> str | None:
 
 def first_url(base_url: str) -> Column:
     """Where a scan starts. Only this request carries the filters; `next` links are used as given."""
-
-    def encoded(text: Column) -> Column:
-        # `url_encode` is made for forms, and treats three characters unlike a URL does.
-        text = F.url_encode(text_or_empty(text))
-        for form, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
-            text = F.replace(text, F.lit(form), F.lit(plain))
-        return text
-
     pairs = F.transform(
-        "filters", lambda pair: F.concat(text_or_empty(pair["field"]), F.lit("="), encoded(pair["wanted"]))
+        "filters", lambda pair: F.concat(text_or_empty(pair["field"]), F.lit("="), url_quoted(pair["wanted"]))
     )
     path = F.concat_ws("/", F.lit(base_url.rstrip("/")), F.lit("dataset"), "dataset", "table_name", F.lit("data/?"))
-    return F.concat(path, F.concat_ws("&", pairs, F.lit("page=1")))
+    return F.concat(path, F.concat_ws("&", pairs, F.lit(FIRST_PAGE)))
 
 
 def request_scans(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
     """Run the scans over at most `connections` at a time: one row per request, to be stored at once.
 
     A row says what was sent, but never the token, and what came back. `failure` is set in the last row of a
-    scan that didn't end on a good page. A scan's pages can only be requested one after another, so split a
-    large table into scans by filter, say one per year.
+    scan that didn't end on a good page. One task follows a scan from its first page to its last.
     """
 
     def requests_of(scan: dict) -> Iterator[dict]:
@@ -151,18 +151,40 @@ def request_scans(scans: DataFrame, client: ApiClient, connections: int = 8) ->
         yield {**last, "failure": None if _page(last) else _FAILURES.get(last["status"], "http_error")}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests = (request for batch in batches for scan in batch.to_pylist() for request in requests_of(scan))
-        while rows := list(islice(requests, _REQUESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, _LOG)
+        return _logged(request for batch in batches for scan in batch.to_pylist() for request in requests_of(scan))
 
     starts = scans.select("scan_id", first_url(client.base_url).alias("url")).repartition(connections, "scan_id")
     return starts.mapInArrow(fetch, from_arrow_schema(_LOG))
 
 
 def fetch_responses(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
-    """The stored responses that `pages.walk_scans` needs. Scans with equal filters are requested once."""
-    distinct = scans.withColumn("start", first_url(client.base_url)).dropDuplicates(["start"])
-    answered = request_scans(distinct, client, connections).where("status IS NOT NULL")
-    return materialize(
-        answered.select(F.monotonically_increasing_id().alias("response_id"), "url", "requested_at", "status", "body")
-    )
+    """The stored responses that `pages.walk_scans` needs. Scans with equal filters are requested once.
+
+    If `scans` have `n_pages`, such as the count of their last audit, those too long for one connection's share
+    are read in ranges of pages by several tasks. The count is only a hint and changes no record.
+    """
+    hint = F.col("n_pages") if "n_pages" in scans.columns else F.lit(1)
+    starts = scans.withColumns({"start": first_url(client.base_url), "n_pages": F.greatest(hint, F.lit(1))})
+    distinct, size = measure(starts.dropDuplicates(["start"]), total=F.sum("n_pages"))
+    range_pages = math.ceil((size["total"] or 1) / (RANGES_PER_CONNECTION * connections))
+    is_long = F.col("n_pages") > range_pages
+
+    def follow(url: str, stop_at: Collection[str]) -> Iterator[pa.RecordBatch]:
+        return _logged(client.scan(url, stop_at))
+
+    responses = _stored_answers(request_scans(distinct.where(~is_long), client, connections), 0)
+    # Fewer scans than there are ranges can be longer than one.
+    if long_scans := dict(distinct.where(is_long).select("start", "n_pages").collect()):
+        ranges = read_page_ranges(scans.sparkSession, follow, from_arrow_schema(_LOG), long_scans, range_pages)
+        responses = responses.union(_stored_answers(ranges.coalesce(connections), 1))
+    return responses
+
+
+def _stored_answers(log: DataFrame, parity: int) -> DataFrame:
+    response_id = (2 * F.monotonically_increasing_id() + parity).alias("response_id")
+    return materialize(log.where("status IS NOT NULL").select(response_id, "url", "requested_at", "status", "body"))
+
+
+def _logged(requests: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while rows := list(islice(requests, _REQUESTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, _LOG)

@@ -7,6 +7,11 @@ from http.client import HTTPException
 from typing import BinaryIO
 from urllib.request import Request, urlopen
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgerflow.functions.parsing import text_or_empty
+
 Opener = Callable[[Request], BinaryIO]
 
 USER_AGENT = "ledgerflow/0.1"
@@ -19,3 +24,12 @@ def open_url(request: Request) -> BinaryIO:
     if request.type not in ("http", "https"):
         raise ValueError(f"not an HTTP URL: {request.full_url}")
     return urlopen(request, timeout=TIMEOUT_SECONDS)
+
+
+def url_quoted(text: Column | str) -> Column:
+    """Text as one segment or value of a URL; null is empty."""
+    # `url_encode` is made for forms, and treats three characters unlike a URL does.
+    text = F.url_encode(text_or_empty(text))
+    for form, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        text = F.replace(text, F.lit(form), F.lit(plain))
+    return text
