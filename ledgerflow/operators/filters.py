@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import Lookup
+from ledgerflow.operators.pruning import any_of, wanted_values
 from ledgerflow.spec import literal, quoted
 from ledgerflow.storage import measure
 
@@ -23,6 +24,9 @@ def match_filters(rows: DataFrame, requests: DataFrame, names: Sequence[str], ke
     Requests are grouped by shape, the fields they name. A row is first paired with the shapes whose
     first field it satisfies for some request, then joined on all of the shape's values. Work thus
     follows the number of shapes and of matches, never requests times rows.
+
+    The values wanted of the first fields, and of any field that all requests name, are pushed to the
+    scan of `rows`. If that is sorted or partitioned by such a field, the rest of it is not read.
     """
     known = f"array({', '.join(map(literal, names))})"
     condition = f"struct(CAST(array_position({known}, f.field) - 1 AS INT) AS place, f.wanted)"
@@ -36,20 +40,42 @@ def match_filters(rows: DataFrame, requests: DataFrame, names: Sequence[str], ke
         f"coalesce(get(conditions, 0).place, {_EVERY_ROW}) AS anchor",
         "coalesce(get(conditions, 0).wanted, '') AS anchor_value",
     )
-    # Each of these sets has at most one entry per field.
-    in_use = [F.expr(f"max(IF(array_contains(shape, {place}), {place}, NULL))") for place in range(len(names))]
-    wanted, seen = measure(wanted, places=F.array_compact(F.array(*in_use)), anchors=F.collect_set("anchor"))
+    wanted, seen = measure(
+        wanted,
+        in_some=_places_named("bool_or", len(names)),
+        in_all=_places_named("bool_and", len(names)),
+        anchors=F.collect_set("anchor"),
+    )
+    tests = _value_tests(wanted, names, {*seen["anchors"], *seen["in_all"]} - {_EVERY_ROW})
+    rows = rows.where(any_of([tests[place] for place in sorted(seen["anchors"])]))
+    for place in seen["in_all"]:
+        rows = rows.where(tests[place])
 
     # Columns that no request names are not read.
-    values = [quoted(name) if place in seen["places"] else "CAST(NULL AS STRING)" for place, name in enumerate(names)]
-    anchors = [
-        f"named_struct('anchor', {place}, 'anchor_value', {values[place] if place != _EVERY_ROW else literal('')})"
-        for place in seen["anchors"] or [_EVERY_ROW]
-    ]
-    offered = rows.selectExpr(
-        *map(quoted, keep), f"array({', '.join(values)}) AS _values", f"inline(array({', '.join(anchors)}))"
-    )
+    values = [quoted(name) if place in seen["in_some"] else "CAST(NULL AS STRING)" for place, name in enumerate(names)]
+
+    def offer(place: int) -> Column:
+        value = values[place] if place != _EVERY_ROW else literal("")
+        return F.when(tests[place], F.expr(f"named_struct('anchor', {place}, 'anchor_value', {value})"))
+
+    offers = F.array(*map(offer, seen["anchors"] or [_EVERY_ROW]))
+    offered = rows.select(*map(quoted, keep), F.expr(f"array({', '.join(values)}) AS _values"), F.inline(offers))
+    offered = offered.where("anchor IS NOT NULL")
     shapes = Lookup(wanted.select("anchor", "anchor_value", "shape").distinct(), ["anchor", "anchor_value"])
     keyed = shapes.join(offered).selectExpr(*map(quoted, keep), "shape", "transform(shape, p -> _values[p]) AS wanted")
     matches = Lookup(wanted.drop("anchor", "anchor_value"), ["shape", "wanted"]).join(keyed)
     return matches.selectExpr(*others, *map(quoted, keep))
+
+
+def _places_named(aggregate: str, n_fields: int) -> Column:
+    """The fields that some or all requests name, by their places."""
+    named = [f"IF({aggregate}(array_contains(shape, {place})), {place}, NULL)" for place in range(n_fields)]
+    return F.expr(f"array_compact(array({', '.join(named)}))")
+
+
+def _value_tests(wanted: DataFrame, names: Sequence[str], places: set[int]) -> dict[int, Column]:
+    """For each of `places`, a test that a row passes if some request wants its value there."""
+    asked = wanted.selectExpr("inline(arrays_zip(shape, wanted)) AS (place, value)").where(F.col("place").isin(places))
+    field = F.expr(f"array({', '.join(map(literal, names))})[place] AS field")
+    by_name = wanted_values(asked.select(field, "value"))
+    return {_EVERY_ROW: F.lit(True), **{place: by_name[names[place]] for place in places}}
