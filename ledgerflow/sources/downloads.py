@@ -2,26 +2,23 @@
 
 A download is a row of `DOWNLOADS`. If the rows have no `content` column, a `BulkSource` fetches
 the bytes and streams them to storage. Landing returns a manifest: the download's other columns,
-and `uri`, `n_bytes`, `sha256` and `error`, which is null for a file that was landed.
+and `uri`, `n_bytes`, `sha256` and `error`, which is null for a file that was landed. Size and
+checksum are those of the stored file, read back.
 """
 
 from __future__ import annotations
 
-import hashlib
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote
-from urllib.request import Request
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup
-from ledgerflow.sources.files import CHUNK_BYTES, MANIFEST, map_files, resolve
-from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url
+from ledgerflow.sources.files import MANIFEST, map_files, store_verified
+from ledgerflow.sources.http import Opener, open_url, url_quoted
+from ledgerflow.sources.transfers import PART_BYTES, Fetcher, fetch_files
 from ledgerflow.storage import Location, materialize
 
 DOWNLOADS = "file_id bigint, dataset string, table_name string, fetched_at timestamp, content binary"
@@ -31,28 +28,21 @@ DOWNLOAD_ORDER = ("fetched_at", "file_id")
 _PATH_SEGMENT = r"^(?!\.\.?\z)[^/\x00]+\z"
 
 
-class DownloadError(Exception):
-    """The remote side failed, as opposed to the storage that is written to."""
-
-
 @dataclass(frozen=True)
 class BulkSource:
-    """A site that serves `<base_url>/<dataset>/<table_name>.csv.gz`. It is sent no credentials."""
+    """A site that serves `<base_url>/<dataset>/<table_name>.csv.gz`. It is sent no credentials.
+
+    Files of more than `part_bytes` are fetched in ranges. Landing them in the same folder again after a
+    cut requests only the ranges that are missing.
+    """
 
     base_url: str
     connections: int = 16
     opener: Opener = open_url
+    part_bytes: int = PART_BYTES
 
-    def chunks(self, dataset: str, table_name: str) -> Iterator[bytes]:
-        url = f"{self.base_url.rstrip('/')}/{quote(dataset)}/{quote(table_name)}.csv.gz"
-        try:
-            with self.opener(Request(url, headers={"User-Agent": USER_AGENT})) as response:
-                while chunk := response.read(CHUNK_BYTES):
-                    yield chunk
-                if getattr(response, "length", None):
-                    raise DownloadError("the connection closed early")
-        except NETWORK_ERRORS as error:
-            raise DownloadError(str(error)) from error
+    def url(self) -> Column:
+        return F.format_string("%s/%s/%s.csv.gz", F.lit(self.base_url.rstrip("/")), *map(url_quoted, REMOTE_NAME))
 
 
 def requested(spark: SparkSession, names: Sequence[tuple[str, str]]) -> DataFrame:
@@ -93,39 +83,16 @@ def mirror_latest(downloads: DataFrame, folder: str, source: BulkSource | None =
 
 
 def _land(downloads: DataFrame, folder: str, path: Column, source: BulkSource | None) -> DataFrame:
-    spark = downloads.sparkSession
+    root = Location(downloads.sparkSession, folder).uri
     safe = F.col("dataset").rlike(_PATH_SEGMENT) & F.col("table_name").rlike(_PATH_SEGMENT)
-    targets = downloads.withColumn("target", F.when(safe, F.concat(F.lit(Location(spark, folder).uri + "/"), path)))
+    targets = downloads.withColumn("target", F.when(safe, F.concat(F.lit(f"{root}/"), path)))
     if source is None:
+        return map_files(targets, _store, ["target", "content"], MANIFEST)
+    fetcher = Fetcher(source.opener, source.part_bytes)
+    return fetch_files(targets.withColumn("url", source.url()), root, fetcher, source.connections)
+
 
-        def store_content(target: str | None, content: bytes | None) -> dict:
-            return {"error": "download_failed"} if content is None else _store(target, [content])
-
-        return map_files(targets, store_content, ["target", "content"], MANIFEST)
-
-    def fetch(target: str | None, name: dict) -> dict:
-        return _store(target, source.chunks(**name))
-
-    requests = targets.withColumn("name", F.struct(*REMOTE_NAME))
-    return map_files(requests.repartition(source.connections), fetch, ["target", "name"], MANIFEST)
-
-
-def _store(target: str | None, chunks: Iterable[bytes]) -> dict:
-    """Write a draft and move it over the target, so that no reader or retry sees half a file."""
-    if target is None:
-        return {"error": "unsafe_name"}
-    filesystem, path = resolve(target)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    filesystem.create_dir(folder)
-    digest, n_bytes = hashlib.sha256(), 0
-    try:
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            for chunk in chunks:
-                n_bytes += stream.write(chunk)
-                digest.update(chunk)
-    except DownloadError as error:
-        filesystem.delete_file(draft)
-        return {"error": f"download_failed: {error}"}
-    filesystem.move(draft, path)
-    return {"uri": target, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+def _store(target: str | None, content: bytes | None) -> dict:
+    if content is None:
+        return {"error": "download_failed"}
+    return {"error": "unsafe_name"} if target is None else store_verified(target, [content])

@@ -39,3 +39,29 @@ class FakeSite:
     def requests(self, url: str | None = None) -> list[dict]:
         notes = [json.loads(path.read_text()) for path in self.folder.glob("*.request")]
         return [note for note in notes if url in (None, note["url"])]
+
+
+class _Response(io.BytesIO):
+    def __init__(self, body: bytes, headers: dict[str, str]):
+        super().__init__(body)
+        self.headers = headers
+
+
+@dataclass(frozen=True)
+class FakeFileSite(FakeSite):
+    """Also serves byte ranges of its answers' `version`. Those that begin at one of `cuts` break off halfway."""
+
+    version: str = '"1"'
+    cuts: tuple[int, ...] = ()
+
+    def __call__(self, request: Request) -> io.BytesIO:
+        body = super().__call__(request).read()
+        if request.get_header("If-range") != self.version:
+            headers = {"Accept-Ranges": "bytes", "ETag": self.version, "Content-Length": str(len(body))}
+            return _Response(body[: len(body) // 2] if 0 in self.cuts else body, headers)
+        first, last = map(int, request.get_header("Range").removeprefix("bytes=").split("-"))
+        stop = (first + last) // 2 if first in self.cuts else last + 1
+        return _Response(body[first:stop], {"Content-Range": f"bytes {first}-{last}/{len(body)}"})
+
+    def ranges(self) -> list[str]:
+        return sorted(note["headers"]["Range"] for note in self.requests() if "Range" in note["headers"])
