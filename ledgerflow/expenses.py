@@ -66,6 +66,11 @@ MESSAGE_ORDER_NAMES = tuple(field.name for field in MESSAGE_ORDER)
 
 CURATED = TableSpec((Field("id", "bigint"), *TYPED_FIELDS), identity="id")
 RAW = TableSpec(text_fields(["id", *SOURCE_FIELDS]), key=("id",), version=MESSAGE_ORDER)
+# An export as text, under the length limits of the typed table.
+_LIMITED = {field.name: field for field in TYPED_FIELDS if field.max_length}
+EXPORT = TableSpec(
+    (Field("row_no", "bigint"), *(_LIMITED.get(name, Field(name)) for name in SOURCE_FIELDS)), key=("row_no",)
+)
 
 # A document is one instalment of one numbered receipt.
 DOCUMENT = ("idedocumento", "numparcela")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.identifiers import new_secret, random_uuid
 from ledgerflow.operators.validation import require_key
+from ledgerflow.plans.delivery import skipping_refused
 from ledgerflow.sinks import KeyedSink, Label, Table
 from ledgerflow.sources.snapshots import AnySnapshots, Snapshots, unreadable_files
 from ledgerflow.storage import materialize
@@ -17,17 +18,23 @@ def load_snapshots(
 ) -> None:
     """Store every record as it is, under a new random `id`.
 
-    Unreadable files and records with more fields than their header go to `rejects`. A run that may
-    be restarted passes the same `secret` again, and its records get the same ids.
+    Unreadable files, records with more fields than their header and any that the table refuses go to
+    `rejects`. A run that may be restarted passes the same `secret` again, and its records get the same ids.
     """
     table.create()
     records = snapshots.records([name for name in table.spec.names if name != "id"])
     # Both writes below read the records, and the files should be parsed only once.
     records = materialize(records) if isinstance(snapshots, Snapshots) else records
     too_long = records.where("shape = 'long'").drop("shape").withColumn("reason", F.lit("too_many_fields"))
+    known_faults = too_long.unionByName(unreadable_files(snapshots), allowMissingColumns=True)
     new_id = random_uuid(secret or new_secret(), "file_id", "record_no")
-    with rejects.appending(too_long.unionByName(unreadable_files(snapshots), allowMissingColumns=True), label):
-        table.insert(records.where("shape != 'long'").withColumn("id", new_id), label)
+    rows = records.where("shape != 'long'").withColumn("id", new_id)
+
+    def keep(refused: DataFrame, label: Label | None) -> None:
+        rejects.append(refused.withColumn("uri", F.lit(None).cast("string")), label)
+
+    with skipping_refused(rows, table, keep, label), rejects.appending(known_faults, label):
+        table.insert(rows, label)
 
 
 def upsert_rows(
@@ -35,8 +42,12 @@ def upsert_rows(
 ) -> None:
     """Write rows by key: this load wins over earlier ones, and within it the greatest `order`.
 
-    In a table with a version, that decides first. Rows with a null or empty key go to `rejects`.
+    In a table with a version, that decides first. Rows with a null or empty key go to `rejects`, and so
+    does any row that the table refuses, with the table's own reason.
     """
-    checked = require_key(rows, table.spec.key)
-    with rejects.appending(checked.rejected, label):
-        table.create().upsert(checked.accepted, label, order)
+    checked = require_key(rows, table.create().spec.key)
+    with (
+        skipping_refused(checked.accepted, table, rejects.append, label, order),
+        rejects.appending(checked.rejected, label),
+    ):
+        table.upsert(checked.accepted, label, order)

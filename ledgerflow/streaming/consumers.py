@@ -1,7 +1,7 @@
 """Consumers that keep a keyed table up to date from a topic.
 
 The table's version decides between the messages of a key, so batch boundaries, late messages and
-repeated batches don't change the outcome, and storing a batch needs no shuffle.
+repeated batches don't change the outcome.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.expenses import MESSAGE_ORDER, TYPED_FIELDS, TYPED_NAMES
 from ledgerflow.operators.messages import decode_any, decode_json, restore_types
 from ledgerflow.operators.validation import judge_types, take_typed, type_reason
+from ledgerflow.plans.delivery import skipping_refused
 from ledgerflow.sinks import KeyedSink, Label, Table, Topic
 from ledgerflow.spec import Field, TableSpec
 from ledgerflow.streaming.runner import for_each_batch
@@ -59,9 +60,18 @@ def consume(
         decoded = decode(batch, table.spec)
         # The two writes share one pass over the topic; only rejected rows need their payload.
         decoded = decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).persist()
+        accepted, rejected = decoded.where("reason IS NULL"), decoded.where("reason IS NOT NULL")
+
+        def keep(refused: DataFrame, label: Label | None) -> None:
+            position = ["msg_partition", "msg_offset"]
+            rejects.append(batch.join(refused.select(*position, "reason").distinct(), position), label)
+
         try:
-            with rejects.appending(decoded.where("reason IS NOT NULL").select(*batch.columns, "reason"), label):
-                table.upsert(decoded.where("reason IS NULL"), label)
+            with (
+                skipping_refused(accepted, table, keep, label),
+                rejects.appending(rejected.select(*batch.columns, "reason"), label),
+            ):
+                table.upsert(accepted, label)
         finally:
             decoded.unpersist()
 
