@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.arrays import let
 from ledgerflow.functions.parsing import as_column
 from ledgerflow.spec import Field, to_ddl
 
@@ -16,7 +17,8 @@ _SEAL = "_end_of_document"
 # Text that no sender can know, and so none can forge.
 _MARK = secrets.token_hex(12)
 _MARKED_NUMBER = f'"?{_MARK}([-+.0-9eE]+?){_MARK}"?'
-_MAY_HAVE_FLOAT = r'"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
+# Every number that the parser wouldn't give back as it was written, in a field or in a list.
+_MAY_CHANGE = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})'
 # From the last match, everything up to the next number outside of strings, and that number.
 _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -30,24 +32,26 @@ def parse_object(text: Column | str, fields: Iterable[Field]) -> Column:
     `from_json` stops at the end of the first value and can't tell `{}` from a syntax error. The
     text is therefore read as the first element of a list that a secret marker must close.
 
-    A number in a text field keeps its digits. Elements of a list field are for `parse_element`.
+    A number in a text field keeps its digits at any depth, whatever else the object holds. VARIANT would not
+    do: it reads `1.50` as `1.5`, sorts keys, refuses repeated ones and ignores what follows the object.
+    Elements of a list field are for `parse_element`.
     """
     fields = list(fields)
 
     def mark(whole: Column) -> Column:
         # Spark would read 12345678.90 as a double and print 1.23456789E7, so numbers travel as marked strings.
         marked = F.regexp_replace(whole, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-        return F.when(whole.rlike(_MAY_HAVE_FLOAT), marked).otherwise(whole)
+        return F.when(whole.rlike(_MAY_CHANGE), marked).otherwise(whole)
 
     def parse(marked: Column) -> Column:
         sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":"{_MARK}"}}]'))
         items = F.from_json(sealed, f"array<struct<{to_ddl([*fields, Field(_SEAL)])}>>", STRICT)
-        return _unmarked(_let(items, unseal), marked, fields)
+        return _unmarked(let(items, unseal), marked, fields)
 
     def unseal(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _MARK), F.get(items, 0).dropFields(_SEAL))
 
-    return _let(_let(as_column(text), mark), parse)
+    return let(let(as_column(text), mark), parse)
 
 
 def parse_element(text: Column | str, fields: Iterable[Field]) -> Column:
@@ -65,12 +69,7 @@ def _unmarked(parsed: Column, text: Column, fields: list[Field]) -> Column:
         restored = F.struct(*(plain(field).alias(field.name) for field in fields))
         return F.when(text.contains(_MARK) & record.isNotNull(), restored).otherwise(record)
 
-    return _let(parsed, restore)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Pass `value` through a lambda, so that it is computed once and not once per use."""
-    return F.transform(F.array(value), use)[0]
+    return let(parsed, restore)
 
 
 def to_text(value: Column | str, field: Field) -> Column:

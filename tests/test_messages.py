@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
@@ -144,6 +145,16 @@ def test_numbers_keep_their_digits(spark):
     assert texts.select(parse_object("record", fields), parse_element(element, fields)).first() == (expected, expected)
 
 
+def test_the_text_of_a_value_never_depends_on_the_other_fields(spark):
+    numbers = ["12345678.90", "0.00010", "-0", "-0.0", "1E+2", "7", "9" * 19, "1" * 1200]
+    values = [form % number for number in numbers for form in ("%s", "[%s]", "[1,%s]", '[["a",%s]]', '{"n":%s}')]
+    others = ["", ',"b":1.5', ',"b":[2e3]', ',"b":"x\\":1.5"']
+    cases = product(values, others, (",", " ,\n"))
+    texts = [(f'{{"a":{value.replace(",", comma)}{other}}}',) for value, other, comma in cases]
+    parsed = spark.createDataFrame(texts, "text string").select(parse_object("text", text_fields("a"))["a"])
+    assert [text for (text,) in parsed.collect()] == [value for value in values for _ in range(2 * len(others))]
+
+
 def test_damaged_utf8_is_not_readmitted_as_latin_1(spark, tmp_path):
     # Made-up messages: one in Latin-1, and two in UTF-8 with a damaged byte.
     payloads = ['{"id":"a","sguf":"SÃO"}'.encode("latin-1"), '{"id":"b","sguf":"é?"}'.encode().replace(b"?", b"\xff")]
