@@ -1,12 +1,14 @@
 """Topics: Kafka, or a folder of Parquet files with the same envelope.
 
-Both take a DataFrame with a binary `msg_value` column and give messages in the shape of `ENVELOPE`.
+Both take a DataFrame with a binary `msg_value`, and optionally `msg_key` and `headers`. They give messages
+in the shape of `ENVELOPE`.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +47,14 @@ class KafkaTopic:
         self.read_options = {**KAFKA_READ, "subscribe": name, **shared}
         self.write_options = {**KAFKA_WRITE, "topic": name, **shared}
 
+    def create(self) -> Self:
+        """Nothing to do: Kafka topics are made by the brokers or their administrators."""
+        return self
+
     def publish(self, payloads: DataFrame, label: Label | None = None) -> None:
         """Send each payload at least once; the job fails if the brokers don't acknowledge one."""
-        payloads.selectExpr("msg_value AS value").write.format("kafka").options(**self.write_options).save()
+        messages = _with_key_and_headers(payloads).toDF("key", "value", "headers")
+        messages.write.format("kafka").options(**self.write_options).save()
 
     def read(self) -> DataFrame:
         return self.spark.read.format("kafka").options(**self.read_options).load().selectExpr(*KAFKA_TO_ENVELOPE)
@@ -71,6 +78,12 @@ class FolderTopic:
         self.name = name
         self._options = {"recursiveFileLookup": "true", **(options or {})}
 
+    def create(self) -> Self:
+        """Create the topic if it is absent."""
+        if not self.location.exists():
+            self.location.make_folder()
+        return self
+
     def publish(self, payloads: DataFrame, label: Label | None = None) -> None:
         """Make all payloads appear together, or none. Repeating a labelled publish does nothing.
 
@@ -82,15 +95,15 @@ class FolderTopic:
             return
         self.location.make_folder()
         first_partition = _PARTITIONS_PER_PUBLISH * sum(n.startswith("publish-") for n in self.location.names())
-        messages = payloads.selectExpr("msg_value", "monotonically_increasing_id() AS place").selectExpr(
+        messages = _with_key_and_headers(payloads).selectExpr("*", "monotonically_increasing_id() AS place").selectExpr(
             f"place & {(1 << ROW_BITS) - 1}L AS msg_offset",
             f"{first_partition}L + shiftright(place, {ROW_BITS}) AS msg_partition",
             f"{literal(self.name)} AS topic",
             "current_timestamp() AS msg_time",
             "0 AS time_type",
-            "CAST(NULL AS BINARY) AS msg_key",
+            "msg_key",
             "msg_value",
-            "CAST(NULL AS ARRAY<STRUCT<key: STRING, value: BINARY>>) AS headers",
+            "headers",
         )
         draft = self.location / f"_draft-{uuid.uuid4().hex}"
         messages.write.parquet(draft.uri)
@@ -103,6 +116,14 @@ class FolderTopic:
         return stream_parquet(self.spark, self.location.uri, ENVELOPE, **self._options)
 
 
+def _with_key_and_headers(payloads: DataFrame) -> DataFrame:
+    types = {"msg_key": "binary", "msg_value": "binary", "headers": "array<struct<key: string, value: binary>>"}
+    given = {"msg_value", *payloads.columns}
+    return payloads.selectExpr(
+        *[f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}" for name, sql_type in types.items()]
+    )
+
+
 def stream_parquet(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
     """Stream the Parquet files at `location` as they appear, the oldest first."""
     source = Location(spark, location)
