@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a person or a scheduler to call.
 
-A table is a folder, `jdbc:<url>#<table>` or `cassandra:<catalog>.<keyspace>.<table>`. A topic is a
-folder or `kafka://<servers>/<topic>`. Credentials are read from the environment.
+A table is a folder, `catalog:<namespace>.<table>`, `jdbc:<url>#<table>` or `cassandra:<catalog>.<keyspace>.<table>`.
+A topic is a folder or `kafka://<servers>/<topic>`. Credentials are read from the environment.
 """
 
 from __future__ import annotations
@@ -14,12 +14,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS
-from ledgerflow.plans import backfill, cleanup, curated, fetching, mart, monthly, publishing, raw, recovery, refresh
+from ledgerflow.expenses import CURATED, EXPORT, RAW, SOURCE_FIELDS
+from ledgerflow.plans import (
+    backfill,
+    cleanup,
+    curated,
+    delivery,
+    fetching,
+    mart,
+    migration,
+    monthly,
+    publishing,
+    raw,
+    recovery,
+    refresh,
+    replication,
+)
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
 from ledgerflow.sinks import AppendSink, KeyedTable, Table, open_keyed_table, open_table, open_topic
+from ledgerflow.sinks.destinations import DatabaseDestination, FolderDestination
 from ledgerflow.sinks.exports import CsvExport
 from ledgerflow.sources.api import RETRY_WAIT_SECONDS, ApiClient, fetch_responses
 from ledgerflow.sources.downloads import BulkSource, mirror_latest, requested
@@ -30,6 +45,7 @@ from ledgerflow.streaming import archive, consumers, documents, monitors, spendi
 
 API_TOKEN_VARIABLE = "LEDGERFLOW_API_TOKEN"
 JDBC_VARIABLES = {"user": "LEDGERFLOW_JDBC_USER", "password": "LEDGERFLOW_JDBC_PASSWORD"}
+DATABASE_VARIABLE = "LEDGERFLOW_DATABASE"
 SOME_INPUT_REFUSED = 3
 
 CONSUMERS = {
@@ -177,12 +193,46 @@ def load_mart(spark: SparkSession, arguments: Arguments) -> None:
     mart.load_export(spark.read.parquet(arguments.export), Table(spark, arguments.mart))
 
 
+def migrate(spark: SparkSession, arguments: Arguments) -> int:
+    """Move the typed and the raw table into a catalog namespace with a view of both, and load them there."""
+    catalog, run = migration.ClaimsCatalog(spark, arguments.namespace).create(), _run(spark, arguments)
+    old_raw = open_keyed_table(spark, arguments.raw, RAW)
+    catalog.copy_in(_typed_table(spark, arguments.curated).read(), old_raw.read(with_version=True))
+    loads, topic = run.table("loads"), open_topic(spark, arguments.topic)
+    run.step("load", lambda: curated.load_snapshots(_snapshots(run, arguments), catalog.typed, loads, run.label))
+    consumers.consume(topic, catalog.raw, run.table("rejects"), arguments.checkpoint)
+    return _report(loads.read().where(f"status != '{curated.LOADED}'"))
+
+
+def deliver(spark: SparkSession, arguments: Arguments) -> None:
+    """Write an export to an outside table, and keep the rows that it refuses with its reasons."""
+    if arguments.module:
+        destination = DatabaseDestination(arguments.module, os.environ[DATABASE_VARIABLE], arguments.destination, EXPORT)
+    else:
+        destination = FolderDestination(spark, arguments.destination, EXPORT, arguments.max_row_bytes)
+    rejects = Table(spark, arguments.rejects)
+    delivery.deliver(spark.read.parquet(arguments.export), destination, rejects, arguments.connections)
+
+
+def publish_changes(spark: SparkSession, arguments: Arguments) -> None:
+    """Send the documents that an export adds, changes or withdraws to a topic, as keyed messages."""
+    topic = open_topic(spark, arguments.topic)
+    replication.publish_changes(spark.read.parquet(arguments.export), topic, Table(spark, arguments.rejects))
+
+
+def replicate(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply a topic of changed documents to a replica, resuming from the checkpoint."""
+    topic, replica = open_topic(spark, arguments.topic), open_keyed_table(spark, arguments.replica, replication.REPLICA)
+    replication.apply_changes(topic, replica, Table(spark, arguments.rejects), arguments.checkpoint, arguments.every)
+
+
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
-    """Compact a table folder and list the data folders that it no longer needs."""
+    """List the data folders that a table folder no longer needs."""
     table = KeyedTable(spark, arguments.raw, RAW) if arguments.raw else Table(spark, arguments.table)
     if arguments.drop_copies:
         (cleanup.delete_copies if arguments.raw else cleanup.rewrite_without_copies)(table)
-    table.compact()
+    elif arguments.rewrite and arguments.table:
+        table.overwrite(table.read().hint("rebalance"))
     print(*table.unlisted_folders(), sep="\n")
 
 
@@ -204,10 +254,7 @@ def watch(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.name in ARCHIVES:
         result = ARCHIVES[arguments.name](messages, arguments.folder, arguments.every)
     else:
-        job = STREAM_JOBS[arguments.name](spark, arguments.folder)
-        if arguments.compact:
-            job.compact()
-        result = job.run(messages, arguments.every)
+        result = STREAM_JOBS[arguments.name](spark, arguments.folder).run(messages, arguments.every)
     result.show()
 
 
@@ -247,6 +294,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     reads_downloads(command(monthly_run, "curated", "topic", "raw", "work"))
+    reads_downloads(command(migrate, "namespace", "curated", "raw", "topic", "checkpoint", "work"))
     reads_downloads(command(load_curated, "table", "work"))
     reads_downloads(command(load_new, "table", "work"))
     reads_downloads(command(load_raw, "table", "work"))
@@ -263,6 +311,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds after a 429")
         options.add_argument("--max-retries", type=int, help="give up after so many 429s in a row; by default never")
         options.add_argument("--connections", type=int, default=8)
+        options.add_argument("--resolve-links", action="store_true", help="follow relative links under --api-url")
 
     budget = command(replay, "export", "topic").add_mutually_exclusive_group()
     budget.add_argument("--passes", type=int)
@@ -276,22 +325,29 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(backfill_columns, "table", "export", "prior-export")
     options.add_argument("--columns", nargs="+", choices=SOURCE_FIELDS, default=backfill.DROPPED_FIELDS)
 
+    options = command(deliver, "export", "destination", "rejects")
+    options.add_argument("--module", help=f"the DB-API module that reaches the database at ${DATABASE_VARIABLE}")
+    options.add_argument("--max-row-bytes", type=int, default=1024, help="for a folder that stands in for a table")
+    options.add_argument("--connections", type=int)
+
     options = command(maintain)
     target = options.add_mutually_exclusive_group(required=True)
     target.add_argument("--table")
     target.add_argument("--raw")
     options.add_argument("--drop-copies", action="store_true", help="first keep only the least id of equal rows")
+    options.add_argument("--rewrite", action="store_true", help="first copy a --table into files of even size")
 
     every = {"help": "keep running, with a batch at this interval, such as '1 minute'"}
     options = command(consume, "topic", "table", "rejects", "checkpoint")
     options.add_argument("--format", choices=list(CONSUMERS), default="json")
     options.add_argument("--every", **every)
 
+    command(publish_changes, "export", "topic", "rejects")
+    command(replicate, "topic", "replica", "rejects", "checkpoint").add_argument("--every", **every)
     command(readmit, "rejects", "table")
 
     options = command(watch, "topic", "folder")
     options.add_argument("name", choices=[*ARCHIVES, *STREAM_JOBS])
-    options.add_argument("--compact", action="store_true", help="first compact the monitor's tables")
     options.add_argument("--every", **every)
 
     options = command(query, "data")
@@ -320,7 +376,8 @@ def _snapshots(run: Run, arguments: Arguments) -> Snapshots:
 
 def _api_client(arguments: Arguments) -> ApiClient:
     token = os.environ.get(API_TOKEN_VARIABLE)
-    return ApiClient(arguments.api_url, token, arguments.user_agent, arguments.retry_wait, arguments.max_retries)
+    manners = arguments.user_agent, arguments.retry_wait, arguments.max_retries
+    return ApiClient(arguments.api_url, token, *manners, resolve_links=arguments.resolve_links)
 
 
 def _typed_table(spark: SparkSession, location: str) -> AppendSink:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.spec import Field
+from ledgerflow.spec import Field, literal, quoted
 
 # Spark's casts accept more than these forms (NaN, `1d`, a bare year), so text is matched first.
 INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
@@ -93,6 +93,25 @@ def parse_field(text: Column | str, field: Field) -> Column:
     raise ValueError(f"no typing rule for {field.name} {field.type}")
 
 
+def parse_field_sql(field: Field) -> str:
+    """`parse_field` of the text column of that name as SQL, which is all that a stored view can hold."""
+    text = quoted(field.name)
+    zero_if_empty = f"WHEN coalesce({text}, '') = '' THEN '0'"
+    if field.type == "string":
+        whole, most = f"coalesce({text}, '')", field.max_length
+        return whole if most is None else f"IF(char_length(rtrim({whole})) <= {most}, left({whole}, {most}), NULL)"
+    if field.type in ("int", "bigint"):
+        checked = f"CASE {zero_if_empty} WHEN {text} RLIKE {literal(INTEGER)} THEN {text} END"
+    elif field.type.startswith("decimal"):
+        number = f"IF(abs(try_cast({text} AS DOUBLE)) < 1e-40, '0', {text})"
+        checked = f"CASE {zero_if_empty} WHEN {text} RLIKE {literal(NUMBER)} THEN {number} END"
+    elif field.type == "timestamp_ntz":
+        checked = f"regexp_extract({text}, {literal(TIME)}, 1)"
+    else:
+        raise ValueError(f"no typing rule in SQL for {field.name} {field.type}")
+    return f"try_cast({checked} AS {field.type})"
+
+
 def outcome(text: Column | str, field: Field) -> Column:
     """How the rule of `field` judges a value.
 

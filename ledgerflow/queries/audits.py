@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.quality import exports, feeds, reconciliation
+from ledgerflow.expenses import SOURCE_FIELDS
+from ledgerflow.quality import dependencies, exports, feeds, reconciliation
 from ledgerflow.queries import tables
 
 
@@ -13,6 +14,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.profile_columns(tables.export(spark, data_dir))
 
 
+def discover_field_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each source field determines each other one."""
+    return dependencies.field_dependencies(tables.export(spark, data_dir), SOURCE_FIELDS, "row_no")
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which values of the typed fields a load would default or refuse, and why."""
     return exports.validation_report(tables.export(spark, data_dir))

@@ -8,17 +8,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES, total
+from ledgerflow.expenses import CURATED, EXPORT, RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES, total
 from ledgerflow.operators.messages import split_pairs
 from ledgerflow.operators.validation import apply_types
-from ledgerflow.plans import backfill, cleanup, curated, mart, monthly, publishing, raw, recovery, refresh
+from ledgerflow.plans import (
+    backfill,
+    cleanup,
+    curated,
+    delivery,
+    mart,
+    migration,
+    monthly,
+    publishing,
+    raw,
+    recovery,
+    refresh,
+)
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import tables
 from ledgerflow.sinks import Label
+from ledgerflow.sinks.destinations import FolderDestination
 from ledgerflow.sinks.exports import FOLDER_COLUMN, CsvExport
 from ledgerflow.sources.snapshots import Snapshots
 from ledgerflow.spec import Field, TableSpec, text_fields
 from ledgerflow.storage import scratch_path
+from ledgerflow.streaming.consumers import consume
 
 RAW_BY_DOCUMENT_NUMBER = TableSpec(
     (*text_fields(["id", "from_load"]), Field("row_no", "bigint"), *text_fields(SOURCE_FIELDS)), key=("id",)
@@ -27,7 +41,7 @@ RAW_BY_DOCUMENT_NUMBER = TableSpec(
 
 def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each snapshot to the typed table, all or nothing, under ids that continue."""
-    table = tables.stored_curated(spark, data_dir)
+    table = tables.named_curated(spark, data_dir)
     curated.load_snapshots(tables.snapshots(spark, data_dir), table, tables.new_table(spark, "load_report"))
     return table.read()
 
@@ -176,3 +190,21 @@ def build_expense_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     for export in (tables.prior_export(spark, data_dir), tables.export(spark, data_dir)):
         mart.load_export(export, star)
     return mart.read_claims(star)
+
+
+def migrate_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the typed and the raw table into the catalog, load both there, and read their view by name."""
+    catalog = migration.ClaimsCatalog(spark, tables.new_namespace(), scratch_path(spark, "namespace")).create()
+    catalog.copy_in(tables.curated(spark, data_dir), tables.read_table(spark, data_dir, "raw_expenses"))
+    curated.load_snapshots(tables.snapshots(spark, data_dir), catalog.typed, tables.new_table(spark, "load_report"))
+    consume(tables.topic(spark, data_dir), catalog.raw, tables.new_rejects(spark), scratch_path(spark, "checkpoint"))
+    return spark.table(catalog.view)
+
+
+def deliver_to_strict_sink(spark: SparkSession, data_dir: str, max_row_bytes: int = 1024) -> DataFrame:
+    """Deliver the export to a table that refuses some rows; each is stored, or kept with the table's reason."""
+    destination = FolderDestination(spark, scratch_path(spark, "destination"), EXPORT, max_row_bytes)
+    rejects = tables.new_rejects(spark)
+    delivery.deliver(tables.on_all_cores(tables.export(spark, data_dir)), destination, rejects)
+    both = destination.read(spark).unionByName(rejects.read(), allowMissingColumns=True)
+    return both.selectExpr("row_no", "reason IS NULL AS stored", "reason", *SOURCE_FIELDS)

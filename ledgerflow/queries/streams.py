@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.expenses import RAW, SOURCE_FIELDS
 from ledgerflow.operators.messages import decode_pairs
-from ledgerflow.plans import publishing, recovery
+from ledgerflow.plans import publishing, recovery, replication
 from ledgerflow.queries import tables
 from ledgerflow.sinks import KeyedTable, Topic
 from ledgerflow.sinks.topics import stream_parquet
@@ -81,6 +81,20 @@ def load_other_table_by_spec(
     return _consume(spark, topic, tables.new_keyed_table(spark, spec), consumers.json_records)
 
 
+def replicate_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send last month's documents and then this month's changes to a replica; list every document ever sent."""
+    topic, replica = tables.new_topic(spark), tables.new_keyed_table(spark, replication.REPLICA)
+    keyless, unusable, checkpoint = tables.new_rejects(spark), tables.new_rejects(spark), scratch_path(spark, "stream")
+    for export in (tables.prior_export(spark, data_dir), tables.export(spark, data_dir)):
+        replication.publish_changes(export, topic, keyless)
+        replication.apply_changes(topic, replica, unusable, checkpoint)
+    sent = replication.with_document_and_run(topic.read()).groupBy(*replication.KEY).agg(
+        F.count("*").alias("n_messages"), F.max("run").alias("last_run")
+    )
+    both = sent.join(replica.read(), list(replication.KEY), "left")
+    return both.selectExpr(*sent.columns, "idedocumento IS NOT NULL AS in_replica", *SOURCE_FIELDS)
+
+
 def decode_kv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records of the messages that were written as `name:value` text."""
     decoded = decode_pairs(tables.topic(spark, data_dir).read(), RAW.names)

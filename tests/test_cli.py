@@ -98,3 +98,23 @@ def test_an_export_refreshes_a_table_that_is_then_handed_on(command, spark, tmp_
 def test_a_query_writes_its_result(command, datasets, tmp_path):
     assert command(f"query profile_columns --data {datasets['awkward'].folder} --output ~/out") == 0
     assert pq.read_table(tmp_path / "out").num_rows == 29
+
+
+def test_tables_move_into_the_catalog_and_are_loaded_there(command, spark):
+    assert command("monthly-run --run-id 1 --files ~/files --curated ~/c --topic ~/old --raw ~/r --work ~/w") == 0
+    assert command("publish --files ~/files --topic ~/t --work ~/w") == 0
+    for _ in range(2):
+        sources = "--curated ~/c --raw ~/r --files ~/files --topic ~/t"
+        assert command(f"migrate --namespace moved {sources} --checkpoint ~/k --work ~/w --run-id 1") == 0
+    assert command("load-curated --files ~/files --table catalog:moved.typed_claims --work ~/w") == 0
+    assert command("load-raw --files ~/files --table catalog:moved.raw_claims --work ~/w") == 0
+    assert dict(spark.table("moved.claims").groupBy("stored_in").count().collect()) == {"typed": 6, "raw": 6}
+
+
+def test_an_export_is_delivered_and_replicated(command, spark, tmp_path):
+    assert command("deliver --export ~/export.parquet --destination ~/d --rejects ~/x --max-row-bytes 7") == 0
+    assert command("maintain --table ~/x --rewrite") == 0
+    assert [row.reason for row in Table(spark, f"{tmp_path}/x").read().collect()] == ["too_large"] * 2
+    assert command("publish-changes --export ~/export.parquet --topic ~/t --rejects ~/y") == 0
+    assert command("replicate --topic ~/t --replica catalog:copies.documents --rejects ~/z --checkpoint ~/k") == 0
+    assert spark.table("copies.documents").count() == 2

@@ -5,8 +5,9 @@ from operator import itemgetter
 import pytest
 
 from ledgerflow.expenses import MESSAGE_ORDER_NAMES, SOURCE_FIELDS
+from ledgerflow.queries import sql
 from tests.brute_force import UUID4, decode_message, files
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, run_sql, table_rows
 
 pytestmark = pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 
@@ -160,3 +161,14 @@ def test_readmitted_messages_take_their_place_in_message_order(run):
 def test_every_row_gets_its_own_uuid(run):
     expected = [{"row_no": row["row_no"]} for row in table_rows(run.folder, "expense_rows")]
     assert_same_rows(without_new_ids(run.rows, "id"), expected)
+
+
+@on("migrate_to_catalog")
+def test_the_view_shows_both_tables_after_their_loads(run):
+    stored = table_rows(run.folder, "curated_expenses")
+    added = [row for file in files(run.folder) for row in file.load()[1]]
+    first = max((row["id"] for row in stored), default=0) + 1
+    typed = stored + [{"id": number, **row} for number, row in enumerate(added, start=first)]
+    raw = run_sql(run.folder, sql.expand("SELECT * FROM raw_claims_typed")).to_pylist()
+    expected = [{**row, "stored_in": "typed", "id": str(row["id"]), "is_valid": True} for row in typed]
+    assert_same_rows(run.rows, expected + [{**row, "stored_in": "raw"} for row in raw])
