@@ -2,6 +2,7 @@
 
 One pass measures every text. Each measure is then sketched per language and source, a document is
 held against the fences of its own group, and so a source of code isn't judged by the symbols of prose.
+Both the place and the width of every fence come from the sketches; no rule has a cutoff of its own.
 
 The sketch is a histogram with logarithmic bins (Masson et al., "DDSketch", 2019). Its quantiles are
 within `RELATIVE_ERROR`, it doesn't depend on row order, and sketches merge by adding their counts.
@@ -10,12 +11,13 @@ within `RELATIVE_ERROR`, it doesn't depend on row order, and sketches merge by a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.arrays import let
 from ledgerflow.llm.texts import WORD, keep_documents, whole_text
 from ledgerflow.operators.columns import derive
 from ledgerflow.operators.joins import lookup
@@ -27,6 +29,15 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+# A group's tails begin at this share from either end.
+TAIL = 0.2
+# A tail that begins beyond this multiple or fraction of the median is another kind of text, and counts from there.
+TAIL_FACTOR = 4.0
+REACH = 4.0
+# A group of so many documents is judged half by its own sketch and half by that of the wider group.
+PRIOR_DOCS = 50
+# A count may be off by so many standard deviations through chance alone, which matters in short texts.
+CHANCE_DEVIATIONS = 2.0
 RELATIVE_ERROR = 0.01
 _GAMMA = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 # Smaller values share the bin of zero. It keeps a sketch to some hundred bins.
@@ -59,37 +70,45 @@ FROM texts LEFT JOIN covered USING (doc_id)
 
 @dataclass(frozen=True)
 class Rule:
-    """Fails a document whose `ratio` lies too far `below` or `above` the quartiles of its group.
+    """Fails a document whose `count` for each `per` is `below` or `above` its group's fence by more than chance.
 
-    Distance is counted in interquartile ranges, or in `least_spread` if that is more: most texts have
-    no symbol at all, and a range of zero would make one symbol an outlier.
+    The count comes in steps of about `unit`. Sketches add half a step to it: most texts have no symbol at
+    all, which shows that symbols are rarer than one per text, and not that one symbol is an outlier.
     """
 
     name: str
-    ratio: tuple[str, str]
-    least_spread: float
+    count: str
+    per: str
     below: bool = False
     above: bool = False
+    unit: int = 1
 
     @property
-    def value(self) -> Column:
-        return F.try_divide(*self.ratio)
+    def sketched(self) -> Column:
+        return F.try_divide(F.col(self.count) + self.unit / 2, self.per)
+
+    def fails(self, fence: Column) -> Column:
+        count, per = F.col(self.count), F.col(self.per)
+        chance = CHANCE_DEVIATIONS * F.sqrt(count * self.unit)
+        return (count + chance < fence["low"] * per) | (count - chance > fence["high"] * per)
 
 
 RULES = (
-    Rule("word_length", ("word_chars", "n_words"), 0.8, below=True, above=True),
-    Rule("symbols", ("n_symbols", "n_words"), 0.03, above=True),
-    Rule("letters", ("n_letters", "word_chars"), 0.08, below=True),
-    Rule("duplicate_lines", ("n_dup_lines", "n_lines"), 0.12, above=True),
-    Rule("repeated_words", ("n_repeat_words", "n_words"), 0.09, above=True),
+    Rule("word_length", "word_chars", "n_words", below=True, above=True),
+    Rule("symbols", "n_symbols", "n_words", above=True),
+    # Digits and punctuation come several at a time, as in a year or an address.
+    Rule("non_letters", "n_others", "word_chars", above=True, unit=4),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", above=True),
+    Rule("repeated_words", "n_repeat_words", "n_words", above=True, unit=REPEAT_WINDOW),
 )
 
 
 def measure_texts(docs: DataFrame, *keep: str) -> DataFrame:
-    """The columns `keep`, the `BASE_MEASURES`, `n_lines`, `n_letters` and `base_failed`.
+    """The columns `keep`, the `BASE_MEASURES`, `n_lines`, `n_others` and `base_failed`.
 
     `n_dup_lines` counts lines with a word that equal an earlier line. `n_repeat_words` counts the words
-    in windows of eight that occur twice or more. Null text has no words, and so fails.
+    in windows of eight that occur twice or more, and `n_others` the characters of words that are neither letters
+    nor symbols. Null text has no words, and so fails.
     """
     parts = derive(
         docs.select(*keep, whole_text().alias("text")),
@@ -105,21 +124,17 @@ def measure_texts(docs: DataFrame, *keep: str) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_others": F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D\p{L}\p{M}]")),
+        "n_others": F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D\p{L}\p{M}" + SYMBOL[1:])),
     }
     measured = derive(parts, *keep, **{name: count.cast("long") for name, count in counts.items()})
     n_words = F.col("n_words")
-    return measured.withColumns(
-        {
-            "n_letters": F.col("word_chars") - F.col("n_others"),
-            "base_failed": (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words),
-        }
-    ).drop("n_others")
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
+    return measured.withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
 
 
 def sketch(measured: DataFrame, by: Sequence[str], rules: Sequence[Rule] = RULES) -> DataFrame:
     """The number `n` of documents per group, `rule` and `bin`, leaving out those that fail the base rules."""
-    bins = [F.struct(F.lit(rule.name).alias("rule"), _bin(rule.value).alias("bin")) for rule in rules]
+    bins = [F.struct(F.lit(rule.name).alias("rule"), _bin(rule.sketched).alias("bin")) for rule in rules]
     binned = measured.where("NOT base_failed").select(*by, F.inline(F.array(*bins)))
     return binned.groupBy(*by, "rule", "bin").agg(F.count("*").alias("n"))
 
@@ -130,40 +145,48 @@ def merge_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def thresholds(
-    sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule] = RULES, reach: float = 3.0, min_docs: int = 50
+    sketches: DataFrame,
+    by: Sequence[str],
+    rules: Sequence[Rule] = RULES,
+    reach: float = REACH,
+    prior_docs: int = PRIOR_DOCS,
+    tail_factor: float = TAIL_FACTOR,
 ) -> DataFrame:
     """Per group of `by`, the struct `fences` with the `low` and `high` end of each rule.
 
-    They lie `reach` spreads outside the quartiles. A group of fewer than `min_docs` uses the merged
-    sketch of a wider one: its last column is dropped, and so on up to the whole corpus.
+    A fence lies beyond the quantile at which its `TAIL` begins, by `reach` times that quantile's distance from
+    the median. A group's sketch is first merged with that of the group without its last column, thinned to
+    `prior_docs` documents, and so on up to the whole corpus. Its own say thus grows with every document.
     """
     sketches = materialize(merge_sketches(sketches, by))
-    chosen = _quartiles(sketches, by)
-    for depth in reversed(range(len(by))):
-        key = _key(["rule", *by[:depth]])
-        wider = _quartiles(merge_sketches(sketches, by[:depth]), by[:depth]).select(key, F.col("own").alias("wider"))
-        own = F.when(F.col("own.n_docs") >= min_docs, F.col("own")).otherwise(F.col("wider"))
-        chosen = lookup(chosen.select("*", key), wider, ["group"]).select(*by, "rule", own.alias("own"))
+    blended = merge_sketches(sketches, [])
+    for depth in range(1, len(by) + 1):
+        group, wider = by[:depth], by[: depth - 1]
+        own = merge_sketches(sketches, group)
+        borrowers = own.select(*group, "rule", _key(["rule", *wider])).distinct()
+        borrowed = lookup(borrowers, _thinned(blended, wider, prior_docs), ["group"])
+        blended = merge_sketches(own.unionByName(borrowed.select(*group, "rule", F.inline("bins"))), group)
 
     def fence(rule: Rule) -> Column:
-        lower, upper = (F.max(F.when(F.col("rule") == rule.name, F.col("own")[end])) for end in ("lower", "upper"))
-        margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
-        low, high = F.when(F.lit(rule.below), lower - margin), F.when(F.lit(rule.above), upper + margin)
+        lower, median, upper = (F.max(F.when(F.col("rule") == rule.name, F.col("quantiles")[at])) for at in range(3))
+        lower, upper = F.greatest(lower, median / tail_factor), F.least(upper, median * tail_factor)
+        low = F.when(F.lit(rule.below), lower - reach * (median - lower))
+        high = F.when(F.lit(rule.above), upper + reach * (upper - median))
         return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
 
-    return chosen.groupBy(*by).agg(F.struct(*map(fence, rules)).alias("fences"))
+    return _quantiles(blended, by).groupBy(*by).agg(F.struct(*map(fence, rules)).alias("fences"))
 
 
 def judge_documents(
     docs: DataFrame,
     by: Sequence[str] = ("lang", "source"),
     rules: Sequence[Rule] = RULES,
-    reach: float = 3.0,
-    min_docs: int = 50,
+    reach: float = REACH,
+    prior_docs: int = PRIOR_DOCS,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the measures, `base_failed`, `kept` and `failed_rules`.
 
-    A document is kept if it passes the base rules and lies within or on every fence of its group. Null
+    A document is kept if it passes the base rules and no rule fails it; a value on a fence passes. Null
     in a column of `by` is a value like any other. Repeated rows are measured and counted each time.
     """
     if not by:
@@ -171,17 +194,14 @@ def judge_documents(
     keys = [f"key_{place}" for place in range(len(by))]
     named = docs.select("doc_id", "text", *[F.col(quoted(name)).alias(key) for name, key in zip(by, keys)])
     measured = materialize(measure_texts(named, "doc_id", *keys))
-    fences = thresholds(sketch(measured, keys, rules), keys, rules, reach, min_docs).select(_key(keys), "fences")
+    fences = thresholds(sketch(measured, keys, rules), keys, rules, reach, prior_docs).select(_key(keys), "fences")
     joined = lookup(measured.withColumn("group", _key(keys)), fences, ["group"], "left")
 
-    def verdict(rule: Rule) -> Column:
-        fence = F.col("fences")[rule.name]
-        return F.when((rule.value < fence["low"]) | (rule.value > fence["high"]), rule.name)
-
-    judged = joined.withColumn("failed_rules", F.array_compact(F.array(*map(verdict, rules))))
+    verdicts = [F.when(rule.fails(F.col("fences")[rule.name]), rule.name) for rule in rules]
+    judged = joined.withColumn("failed_rules", F.array_compact(F.array(*verdicts)))
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
     return judged.select(
-        "doc_id", *BASE_MEASURES, "base_failed", kept.alias("kept"), "failed_rules", "n_lines", "n_letters"
+        "doc_id", *BASE_MEASURES, "base_failed", kept.alias("kept"), "failed_rules", "n_lines", "n_others"
     )
 
 
@@ -190,19 +210,33 @@ def keep_good_documents(docs: DataFrame, by: Sequence[str] = ("lang", "source"),
     return keep_documents(docs, judge_documents(docs, by, **options))
 
 
-def _quartiles(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and rule, `own`: its `n_docs` and quartiles. The window runs over the bins of one sketch."""
+def _ranked(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the documents up to each bin as `rank`, and the sketch's `n_docs`. A window holds one sketch's bins."""
     one_sketch = Window.partitionBy(*by, "rule")
-    ranked = sketches.withColumns(
+    return sketches.withColumns(
         {"rank": F.sum("n").over(one_sketch.orderBy("bin")), "n_docs": F.sum("n").over(one_sketch)}
     )
 
+
+def _thinned(sketches: DataFrame, by: Sequence[str], most_docs: int) -> DataFrame:
+    """Per `group` of rule and `by`, the `bins` of at most `most_docs` of its documents, evenly spaced by rank."""
+
+    def kept_up_to(rank: str) -> Column:
+        return F.expr(f"(2 * ({rank}) * least(n_docs, {most_docs}) + n_docs) div (2 * n_docs)")
+
+    thinned = _ranked(sketches, by).withColumn("n", kept_up_to("rank") - kept_up_to("rank - n")).where("n > 0")
+    return thinned.groupBy(_key(["rule", *by])).agg(F.collect_list(F.struct("bin", "n")).alias("bins"))
+
+
+def _quantiles(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and rule, the `quantiles` at the lower tail, the median and the upper tail."""
+
     def quantile(share: float) -> Column:
         found = F.min(F.when(F.col("rank") >= share * F.col("n_docs"), F.col("bin")))
         return F.when(found == _ZERO_BIN, 0.0).otherwise(2 * F.pow(F.lit(_GAMMA), found) / (1 + _GAMMA))
 
-    own = F.struct(F.max("n_docs").alias("n_docs"), quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
-    return ranked.groupBy(*by, "rule").agg(own.alias("own"))
+    quantiles = F.array(*map(quantile, (TAIL, 0.5, 1 - TAIL)))
+    return _ranked(sketches, by).groupBy(*by, "rule").agg(quantiles.alias("quantiles"))
 
 
 def _key(names: Sequence[str]) -> Column:
@@ -218,7 +252,7 @@ def _repeated_words(words: Column) -> Column:
     """The words covered by repeated windows. Only texts with a repeated window hash are sorted by text."""
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
     starts = F.sequence(F.lit(1), n_windows)
-    hashes = _let(
+    hashes = let(
         F.transform(words, lambda word: F.xxhash64(word)),
         lambda hashed: F.transform(starts, lambda start: F.xxhash64(F.slice(hashed, start, REPEAT_WINDOW))),
     )
@@ -238,10 +272,5 @@ def _repeated_words(words: Column) -> Column:
         gaps = F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
+    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once; written into a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]

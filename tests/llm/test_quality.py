@@ -1,6 +1,8 @@
 """Quality measures against SQL, and thresholds that follow each language and source."""
 
+import math
 import random
+from functools import cache
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from tests.llm.support import document_table, documents, odd_rows, prose, run_sq
 from tests.support import assert_same_rows, rows_of, table_rows
 
 BASE_COLUMNS = ["doc_id", *quality.BASE_MEASURES, "base_failed"]
+SIZE = quality.Rule("size", "size", "one", below=True, above=True, unit=0)
 
 
 def with_symbols(seed: int, per_word: int) -> str:
@@ -27,18 +30,31 @@ def test_measures_match_sql(spark):
     assert_same_rows(rows_of(measured), run_sql(quality.BASE_MEASURES_SQL, documents=document_table(rows)))
 
 
-def test_merged_sketches_give_quartiles_within_the_error(spark):
-    rule = quality.Rule("size", ("size", "one"), least_spread=0, below=True, above=True)
+def test_merged_sketches_give_quantiles_within_the_error(spark):
+    rule = SIZE
     measured = spark.range(2000).selectExpr(
         "id % 7 AS part", "pow(1.003, id) AS size", "1 AS one", "false AS base_failed"
     )
     merged = quality.merge_sketches(quality.sketch(measured, ["part"], [rule]), [])
     assert_same_rows(rows_of(merged), rows_of(quality.sketch(measured, [], [rule])))
-    fence = quality.thresholds(merged, [], [rule], reach=0).first()["fences"]["size"]
-    exact = np.quantile(1.003 ** np.arange(2000), [0.25, 0.75], method="inverted_cdf")
+    fence = quality.thresholds(merged, [], [rule], reach=0, tail_factor=math.inf).first()["fences"]["size"]
+    exact = np.quantile(1.003 ** np.arange(2000), [quality.TAIL, 1 - quality.TAIL], method="inverted_cdf")
     assert list(fence) == pytest.approx(exact, rel=quality.RELATIVE_ERROR)
 
 
+def test_sources_with_equal_quartiles_but_other_tails_get_other_fences(spark):
+    size = "10 + id % 100 / 10 + IF(id >= 1000 AND id % 100 >= 76, 30, 0) AS size"
+    measured = spark.range(2000).selectExpr("id >= 1000 AS is_wide", size, "1 AS one", "false AS base_failed")
+    fences = quality.thresholds(quality.sketch(measured, ["is_wide"], [SIZE]), ["is_wide"], [SIZE])
+    narrow, wide = (row.fences.size for row in fences.orderBy("is_wide").collect())
+    assert narrow.low == wide.low and 20 < narrow.high < 48 < wide.high
+
+
+def test_a_value_on_a_fence_passes(spark):
+    sizes = spark.range(1, 6).selectExpr("id AS size", "1 AS one", "named_struct('low', 2, 'high', 4) AS fence")
+    assert [row.size for row in sizes.where(SIZE.fails(sizes.fence)).collect()] == [1, 5]
+
+
 def test_each_source_has_its_own_fences_and_small_ones_borrow(harsh_spark):
     rows = [(n, with_symbols(n, 0), "xx", None) for n in range(200)]
     rows += [(1000 + n, with_symbols(n, 1), "xx", "code") for n in range(60)]
@@ -70,3 +86,26 @@ def test_the_query_on_the_sample(spark, sample_dir):
     labels = [row for row in table_rows(sample_dir, "labels") if row["doc_id"] in is_kept]
     assert np.mean([is_kept[row["doc_id"]] for row in labels if row["quality"]]) > 0.99
     assert np.mean([is_kept[row["doc_id"]] for row in labels if not row["quality"]]) < 0.1
+
+
+def test_the_verdicts_equal_those_of_plain_python(spark, sample_dir):
+    groups = {row["doc_id"]: (row["lang"], row["source"]) for row in table_rows(sample_dir, "documents")}
+    judged = rows_of(queries.quality_rules(spark, sample_dir))
+
+    @cache
+    def values(rule, group):
+        members = [row for row in judged if groups[row["doc_id"]][: len(group)] == group and not row["base_failed"]]
+        ratios = [(row[rule.count] + rule.unit / 2) / row[rule.per] for row in members]
+        binned = [0.99 * (101 / 99) ** math.ceil(math.log(ratio, 101 / 99)) * (ratio >= 1e-4) for ratio in ratios]
+        wider = values(rule, group[:-1]) if group else []
+        n_borrowed = min(len(wider), 50)
+        return sorted(binned + [wider[math.ceil((n + 0.5) * len(wider) / n_borrowed) - 1] for n in range(n_borrowed)])
+
+    def fails(row, rule):
+        usual = np.quantile(values(rule, groups[row["doc_id"]]), [0.2, 0.5, 0.8], method="inverted_cdf")
+        lower, median, upper = usual.clip(usual[1] / 4, usual[1] * 4) * row[rule.per]
+        count, chance = row[rule.count], 2 * math.sqrt(row[rule.count] * rule.unit)
+        return (rule.below and count + chance < 5 * lower - 4 * median) or count - chance > 5 * upper - 4 * median
+
+    for row in judged:
+        assert row["kept"] == (not row["base_failed"] and not any(fails(row, rule) for rule in quality.RULES))
