@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +57,28 @@ class Margin:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Each `cell` with its `tokens` and `probability`; `gap` is the share of the budget that misses a margin."""
+    """Each `cell` with its `tokens` and `probability`.
+
+    `goals` are the tokens to draw of each value, after those that run out have handed their shortfall to the
+    others. `gap` is the share of the budget that misses those goals; `shares` compares with the request itself.
+    """
 
     margins: Sequence[Margin]
     cells: DataFrame
     budget: float
     gap: float
+    goals: DataFrame | None = None
+
+    def shares(self) -> DataFrame:
+        """Per `column` of a margin and `value` with tokens, the `requested` share and the `expected` one."""
+        if self.goals is None:
+            raise ValueError("nothing is drawn, so there are no shares")
+        drawn = self.cells.selectExpr("posexplode(cell) AS (dimension, value)", "tokens * probability AS drawn")
+        total = drawn.where("dimension = 0").agg(F.sum("drawn")).first()[0]
+        column = F.lit([margin.column for margin in self.margins])[F.col("dimension")].alias("column")
+        both = drawn.unionByName(self.goals, allowMissingColumns=True).groupBy(column, "value")
+        expected = F.try_divide(F.sum("drawn"), F.lit(total))
+        return both.agg(F.sum("requested").alias("requested"), expected.alias("expected"))
 
 
 def describe(docs: DataFrame, topics: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
@@ -80,14 +97,16 @@ def calibrate(
     margins: Sequence[Margin],
     budget_share: float,
     tolerance: float = 1e-4,
-    max_sweeps: int = 500,
+    max_sweeps: int | None = None,
     local_cells: int = LOCAL_CELLS,
 ) -> Mixture:
     """Probabilities with which `budget_share` of all `n_tokens` is expected to be drawn, meeting every margin.
 
     Null or negative `n_tokens` count as 0. The budget shrinks if shares of 0 leave too few tokens. Margins
     can contradict each other, as when a source has only one language: then the first margin has the last
-    word, `gap` stays above `tolerance` and a warning is logged.
+    word, `gap` stays above `tolerance` and a warning is logged. So is one if a value has too few tokens.
+
+    Raking goes on until it settles or stalls. If it has done neither after `max_sweeps`, that is an error.
     """
     if not margins or not 0 < budget_share <= 1:
         raise ValueError("at least one margin and a budget_share above 0 and up to 1 are needed")
@@ -101,7 +120,9 @@ def calibrate(
     gap = _rake(lambda dimension: table.adjust(dimension) / budget, len(margins), tolerance, max_sweeps)
     if gap > tolerance:
         _log.warning("the margins can't all be met: %.2f%% of the token budget is misplaced", 100 * gap)
-    return Mixture(margins, table.probabilities(), budget, gap)
+    if short := goals.where(F.col("requested") - F.col("goal") / budget > tolerance).count():
+        _log.warning("%d values have too few tokens for their shares; see `Mixture.shares`", short)
+    return Mixture(margins, table.probabilities(), budget, gap, goals)
 
 
 def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -131,7 +152,7 @@ def _cell(margins: Sequence[Margin]) -> Column:
 
 
 def _goals(cells: DataFrame, margins: Sequence[Margin], budget: float) -> tuple[DataFrame, float]:
-    """The tokens to draw of each `dimension` and `value`, and their total, which is the same in each dimension."""
+    """Each `dimension` and `value` with its `requested` share and `goal` in tokens, and a dimension's total."""
 
     def by_dimension(values: Sequence) -> Column:
         return F.array(*map(F.lit, values))[F.col("dimension")]
@@ -158,17 +179,19 @@ def _goals(cells: DataFrame, margins: Sequence[Margin], budget: float) -> tuple[
         taken, open_weights = totals(F.when(is_short, tokens), F.when(~is_short, weight))
         raised = [(budget - spent) / left if left else 0.0 for spent, left in zip(taken, open_weights)]
         previous, levels = levels, [new if new > old * (1 + 1e-9) else old for old, new in zip(levels, raised)]
-    return values.select("dimension", "value", F.least(tokens, by_dimension(levels) * weight).alias("goal")), budget
+    goal, requested = F.least(tokens, by_dimension(levels) * weight), F.try_divide(weight, by_dimension(weights))
+    return values.select("dimension", "value", goal.alias("goal"), requested.alias("requested")), budget
 
 
-def _rake(adjust: Callable[[int], float], n_margins: int, tolerance: float, max_sweeps: int) -> float:
+def _rake(adjust: Callable[[int], float], n_margins: int, tolerance: float, max_sweeps: int | None) -> float:
     """Adjust to each margin in turn until none is off or nothing moves, and return the gap that remains."""
     gap = float("inf")
-    for _ in range(max_sweeps):
+    for sweep in count(1):
         previous, gap = gap, max(adjust(dimension) for dimension in reversed(range(n_margins)))
-        if gap <= tolerance or abs(previous - gap) < tolerance * 1e-4:
-            break
-    return gap
+        if gap <= tolerance or abs(previous - gap) <= tolerance * 1e-4:
+            return gap
+        if sweep == max_sweeps:
+            raise ArithmeticError(f"raking is still {gap:.2%} off and moving after {sweep} sweeps")
 
 
 class _LocalCells:

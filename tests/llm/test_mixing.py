@@ -61,11 +61,33 @@ def test_margins_that_contradict_are_reported_and_the_first_holds(corpus, caplog
 
 def test_raking_by_joins_gives_the_same_probabilities(corpus):
     margins = [Margin("source", power=0.5), Margin("lang", {"xx": 0.5})]
-    local, joined = (calibrate(corpus, margins, 0.3, max_sweeps=2, local_cells=limit) for limit in (100, 0))
+    local, joined = (calibrate(corpus, margins, 0.3, tolerance=0.02, local_cells=limit) for limit in (100, 0))
     expected = {tuple(cell): probability for cell, _, probability in local.cells.collect()}
     assert {tuple(cell): probability for cell, _, probability in joined.cells.collect()} == pytest.approx(expected)
 
 
+def test_probabilities_equal_those_of_plain_raking(corpus):
+    wanted = {"source": {"hot": 0.5, "mid": 0.3, None: 0.2}, "lang": {"xx": 0.6, "yy": 0.4}}
+    tokens = {(source, lang): n for source, lang, n in corpus.groupBy(*wanted).sum("n_tokens").collect()}
+    drawn, budget = dict(tokens), 0.1 * sum(tokens.values())
+    for _ in range(200):
+        for side, targets in enumerate(wanted.values()):
+            held = {value: sum(n for cell, n in drawn.items() if cell[side] == value) for value in targets}
+            drawn = {cell: n * budget * targets[cell[side]] / held[cell[side]] for cell, n in drawn.items()}
+    margins = [Margin("source", {"hot": 0.5, "mid": 0.3}), Margin("lang", {"xx": 0.6})]
+    found = {tuple(cell): n * rate for cell, n, rate in calibrate(corpus, margins, 0.1, 1e-9).cells.collect()}
+    assert found == pytest.approx(drawn)
+    with pytest.raises(ArithmeticError, match="after 2 sweeps"):
+        calibrate(corpus, margins, 0.1, max_sweeps=2)
+
+
+def test_a_share_that_cannot_be_met_is_reported(corpus, caplog):
+    mixture = calibrate(corpus, [Margin("source", {"mid": 0.9})], 0.6)
+    found = mixture.shares().where("column = 'source' AND value = 'mid'").first()
+    assert (found.requested, found.expected) == pytest.approx((0.9, 0.5), abs=0.01)
+    assert "too few tokens" in caplog.text
+
+
 def test_topics_and_tokens(spark):
     texts = [None, "MIT License, with a secret", "mail\tme@example.org ", "plain"]
     found = mixing.describe(documents(spark, enumerate(texts))).select("doc_id", "topic", "n_tokens").collect()
