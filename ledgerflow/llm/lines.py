@@ -10,12 +10,13 @@ found even if the fingerprint's first holder has other lines around it. Overlapp
 into the whole run.
 
 A run shorter than a window, such as one line of boilerplate, need not hold a fingerprint. Those are
-found by counting the digest of every line that is too short to be a window by itself.
+found afterwards, by counting the digests of the short lines that the runs have left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from ledgerflow.llm.texts import chunked_udf, whole_text
 from ledgerflow.operators.columns import unused_name
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import Lookup, lookup
 from ledgerflow.storage import materialize
 
 MIN_LINES = 3
@@ -48,11 +49,20 @@ _DOCUMENT = ["doc_id", "variant"]
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Delete from `text` every line that occurred earlier, in a smaller `doc_id` or in the same text.
 
-    Lines are compared and rows returned as in `drop_repeated_runs`, but no run is too short to count.
+    Lines are compared and rows returned as in `drop_repeated_runs`, but no run is too short to count. Of
+    `n_lines_removed`, `n_in_runs` went with the runs that winnowing found and `n_alone` were counted after that.
     """
     hashed = _hashed(docs, MIN_LINES, MIN_WORDS)
-    runs = _matched_windows(hashed, MIN_LINES, MIN_WORDS).unionByName(_short_lines(hashed, MIN_WORDS))
-    return _delete(docs, _later(runs))
+    in_runs = Lookup(_line_numbers(_later(_matched_windows(hashed, MIN_LINES, MIN_WORDS))), _DOCUMENT)
+    alone = _line_numbers(_later(_runs_of(in_runs.join(hashed.drop("fingerprints"), "left"), _short_lines_left)))
+    both = in_runs.table.selectExpr("*", "size(removed) AS n_in_runs", "0 AS n_alone").union(
+        alone.selectExpr("*", "0", "size(removed)")
+    )
+    removed = both.groupBy(*_DOCUMENT).agg(
+        F.sort_array(F.flatten(F.collect_list("removed"))).alias("removed"),
+        *[F.max(name).alias(name) for name in ("n_in_runs", "n_alone")],
+    )
+    return _delete(docs, removed)
 
 
 def drop_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -65,17 +75,25 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: i
     Every row is returned, with empty text if nothing is left; null text stays null. Rows with the same id
     and text are one document, and other rows that share an id are ordered by a hash of their text.
     """
-    return _delete(docs, _later(_matched_windows(_hashed(docs, min_lines, min_words), min_lines, min_words)))
+    windows = _matched_windows(_hashed(docs, min_lines, min_words), min_lines, min_words)
+    return _delete(docs, _line_numbers(_later(windows)))
+
+
+def _line_numbers(runs: DataFrame) -> DataFrame:
+    """Per document, the sorted numbers of the lines that its `runs` cover, as `removed`."""
+    numbers = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))))
+    return runs.groupBy(*_DOCUMENT).agg(numbers.alias("removed"))
 
 
-def _delete(docs: DataFrame, later: DataFrame) -> DataFrame:
+def _delete(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """Further columns of `removed` are counts, and are passed on with 0 for the other documents."""
     lines, variant, owner = (unused_name(docs, name) for name in ("_lines", "_variant", "_owner"))
-    numbers = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
-    removed = later.groupBy(F.col("doc_id").alias(owner), F.col("variant").alias(variant)).agg(numbers.alias(lines))
+    counts = removed.drop(*_DOCUMENT, "removed").columns
     keyed = docs.withColumns({owner: F.col("doc_id").cast("long"), variant: _variant()})
-    joined = lookup(keyed, removed, [owner, variant], "left")
+    verdicts = removed.select(*_DOCUMENT, F.struct("removed", *counts)).toDF(owner, variant, lines)
+    joined = lookup(keyed, verdicts, [owner, variant], "left")
 
-    gone = F.coalesce(F.col(lines), F.array().cast("array<int>"))
+    gone = F.coalesce(F.col(lines)["removed"], F.array().cast("array<int>"))
     return joined.withColumns(
         {
             "text": F.when(F.col(lines).isNull(), F.col("text")).otherwise(_without(F.col("text"), gone)),
@@ -83,6 +101,7 @@ def _delete(docs: DataFrame, later: DataFrame) -> DataFrame:
             "removed_runs": F.zip_with(
                 _run_edges(gone, -1), _run_edges(gone, 1), lambda a, b: F.struct(a.alias("first"), b.alias("last"))
             ),
+            **{name: F.coalesce(F.col(lines)[name], F.lit(0)) for name in counts},
         }
     ).drop(lines, variant, owner)
 
@@ -120,26 +139,24 @@ def _hashed(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
 def _matched_windows(hashed: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The document, `first` and `last` line and digest `run` of each window whose fingerprint repeats."""
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                found = [row for doc in batch[at : at + 256].to_pylist() for row in _extend(doc, min_lines, min_words)]
-                yield pa.RecordBatch.from_pylist(found, _EXTENSION)
-
     positions = hashed.select(*_DOCUMENT, F.inline("fingerprints"))
     repeated = positions.groupBy("hash").count().where("count > 1").select("hash")
     matched = lookup(positions, repeated, ["hash"], "left_semi")
     seeds = matched.groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("seeds"))
     seeded = lookup(hashed.drop("fingerprints"), seeds, _DOCUMENT)
-    return materialize(seeded.mapInArrow(extend, from_arrow_schema(_EXTENSION)))
+    return _runs_of(seeded, partial(_extend, min_lines=min_lines, min_words=min_words))
+
 
+def _runs_of(hashed: DataFrame, find: Callable[[dict], Iterator[dict]]) -> DataFrame:
+    """The stored runs that `find` gives for each hashed document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                found = [row for doc in batch[at : at + 256].to_pylist() for row in find(doc)]
+                yield pa.RecordBatch.from_pylist(found, _EXTENSION)
 
-def _short_lines(hashed: DataFrame, min_words: int) -> DataFrame:
-    """Each line of under `min_words` words as a run of its own. A longer line is a window already."""
-    line = "struct(numbers[at] AS first, numbers[at + 1] - 1 AS last, run, words[at] AS n_words)"
-    lines = hashed.selectExpr(*_DOCUMENT, f"inline(transform(digests, (run, at) -> {line}))")
-    return lines.where(F.col("n_words") < min_words).drop("n_words")
+    return materialize(hashed.mapInArrow(run, from_arrow_schema(_EXTENSION)))
 
 
 def _later(runs: DataFrame) -> DataFrame:
@@ -172,6 +189,14 @@ def _extend(doc: dict, min_lines: int, min_words: int) -> Iterator[dict]:
             yield dict(zip(_EXTENSION.names, (doc["doc_id"], doc["variant"], *lines, run)))
 
 
+def _short_lines_left(doc: dict) -> Iterator[dict]:
+    """Each line that isn't `removed`, as a run of its own, unless it is long enough to be a window already."""
+    numbers, removed = doc["numbers"], set(doc["removed"] or ())
+    for first, following, n_words, digest in zip(numbers, numbers[1:], doc["words"], doc["digests"]):
+        if n_words < MIN_WORDS and first not in removed:
+            yield dict(zip(_EXTENSION.names, (doc["doc_id"], doc["variant"], first, following - 1, digest)))
+
+
 def _variant() -> Column:
     return F.xxhash64(whole_text())
 

@@ -64,6 +64,14 @@ def test_every_later_line_goes_whatever_its_length(harsh_spark):
     assert dict(found.select("doc_id", "text").collect()) == without_repeats(texts, 1, 1)
 
 
+def test_winnowing_takes_the_runs_and_the_count_what_they_leave(spark):
+    rows = [(1, "a\nb\nc\nfooter"), (2, "a\nb\nc\nown\nfooter"), (3, "shared\nleft"), (3, "shared\nright")]
+    result = drop_repeated_lines(documents(spark, rows))
+    found = sorted(result.select("doc_id", "n_in_runs", "n_alone", "text").collect())
+    assert found[:2] == [(1, 0, 0, rows[0][1]), (2, 3, 1, "own")]
+    assert [(row.n_alone, "shared" in row.text) for row in found[2:]] == [(0, True), (1, False)]
+
+
 def test_winnowing_selects_a_fraction_of_the_lines():
     digests = [random.Random(n).randbytes(16) for n in range(5000)]
     selected = {place for _, _, place in winnow(digests, [1] * 5000, 7, 1000)}
@@ -74,7 +82,8 @@ def test_winnowing_selects_a_fraction_of_the_lines():
 def test_odd_rows(spark, drop):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = drop(docs)
-    assert found.columns == [*docs.columns, "n_lines_removed", "removed_runs"]
+    steps = ["n_in_runs", "n_alone"] if drop is drop_repeated_lines else []
+    assert found.columns == [*docs.columns, "n_lines_removed", "removed_runs", *steps]
     expected = [(doc_id, "" if doc_id == 8 else text, "mine") for doc_id, text, _, _ in odd_rows()]
     assert Counter(map(tuple, found.select("doc_id", "text", "_lines").collect())) == Counter(expected)
 
