@@ -90,6 +90,8 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> Tokenizer:
         """Read a `.model` file from anywhere that Spark can read; by default one in `$TOKENIZER_DIR`."""
+        if not path and not os.environ.get("TOKENIZER_DIR"):
+            raise FileNotFoundError(f"name a model, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL}")
         path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
         return cls(PieceModel.parse(Location(spark, path).read_bytes()))
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from ledgerflow.operators.columns import unused_name
 from ledgerflow.operators.joins import Lookup
+from ledgerflow.operators.keys import first_per_key
 from ledgerflow.spec import quoted
 from ledgerflow.storage import measure
 
@@ -104,8 +106,8 @@ def distinct_slices(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, given one row of `doc_id` and `kept` for each of them.
 
-    Rows that share an id stay if any of them is kept, and those with the same text too stay once.
-    Only the ids that go or repeat are joined, so with few of them the texts are not shuffled.
+    Rows that share an id stay if any of them is kept, and of those with the same text too, the one whose
+    JSON text is least. Only the ids that go or repeat are joined, so with few of them the texts are not shuffled.
     """
     per_id = verdicts.where("doc_id IS NOT NULL").groupBy("doc_id")
     notable = per_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1")
@@ -113,5 +115,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rest = Lookup(notable.select("doc_id"), ["doc_id"]).join(docs, "left_anti")
     if seen["n_repeated"]:
         repeated = Lookup(notable.where("kept").select("doc_id"), ["doc_id"]).join(docs, "left_semi")
-        rest = rest.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+        content = unused_name(docs, "_content")
+        first = first_per_key(repeated.withColumn(content, F.to_json(F.struct("*"))), ["doc_id", "text"], [content])
+        rest = rest.unionByName(first.drop(content))
     return rest.select(*map(quoted, docs.columns))

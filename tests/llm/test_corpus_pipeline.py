@@ -1,6 +1,7 @@
 """The stages in sequence: each one's decisions take effect, and clean documents pass the filters."""
 
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -29,6 +30,22 @@ def test_each_stage_drops_what_it_should(spark):
     assert {row["doc_id"]: row["ids"] for row in stages["sentencepiece"]} == expected
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_of_rows_with_one_id_and_text_the_least_stays_and_null_text_is_empty(spark, stage):
+    rows = [(1, None, None, None), (2, "", "xx", "a"), (5, "same", "yy", "a"), (5, "same", "xx", "b")]
+    for given in (rows, rows[::-1]):
+        kept = stage(spark, documents(spark, given), "").select("doc_id", "text", "lang", "source")
+        assert sorted(kept.collect()) == [rows[0], rows[3]]
+
+
+def test_a_missing_model_or_missing_labels_are_named(spark, monkeypatch, caplog):
+    assert corpus_pipeline.identify_language(spark, documents(spark, [(1, "text")]), "").count() == 0
+    assert "none can be identified" in caplog.text
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "unread")
+
+
 def test_an_empty_table(spark, tmp_path):
     model_path()
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
