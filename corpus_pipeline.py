@@ -6,6 +6,8 @@ so a lost executor never repeats an earlier one. All but the last return the col
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import exact_duplicates, language, mixing, pieces, simhash
@@ -16,9 +18,13 @@ from ledgerflow.storage import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that have a `lang`, and give every document the language found in its text.
 
-    Texts that are null, have no letter or have no prevailing language go; so do all if none has a `lang`.
+    Texts that are null, have no letter or have no prevailing language go; so do all, with a warning, if none
+    has a `lang`. Repeated rows are each judged and kept.
     """
-    return language.keep_identified(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if not model.languages:
+        logging.getLogger(__name__).warning("no document has both a lang and a letter, so none can be identified")
+    return language.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,12 +33,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by SimHashes of four-word shingles at most four bits apart, keep the smallest `doc_id`."""
+    """Of texts linked by SimHashes of four-word shingles at most four bits apart, keep the smallest `doc_id`.
+
+    Null and empty texts share the fingerprint zero, and a repeated row stays once.
+    """
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target weights by source, language and topic; null is a source or language of its own."""
+    """Sample to the target weights by source, language and topic; null is a source or language of its own.
+
+    Null text has no tokens, and repeated rows stay or go together.
+    """
     return mixing.mix(docs, MIX_MARGINS, MIX_BUDGET_SHARE)
 
 
@@ -53,6 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table of a data folder; an empty table gives no rows."""
+    # A missing model should stop the run now, and not after four stages.
+    pieces.Tokenizer.load(spark)
     docs = documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
