@@ -28,8 +28,8 @@ HABITS = {
 ASPECTS = ["amount", "supplier", "timing", "member", "form"]
 # Many honest suppliers are small, so being rare counts less than billing an unusual category.
 RARITY_WEIGHT = 0.5
-# A member has a level of their own in a category from this many claims on.
-MIN_OWN_CLAIMS = 8
+# In a member's own level in a category, the category's level counts as this many claims.
+PRIOR_CLAIMS = 4
 NORMAL_IQR = 1.349
 MIN_SPREAD = 0.25
 # Log amounts are taken to follow Student's t with this many degrees of freedom.
@@ -100,16 +100,16 @@ def _with_amount_surprise(claims: DataFrame) -> DataFrame:
     own = claims.groupBy("peers", "member").agg(
         F.percentile_approx("log_amount", 0.5).alias("own_median"), F.count("log_amount").alias("n")
     )
-    own = own.where(f"member IS NOT NULL AND n >= {MIN_OWN_CLAIMS}").drop("n")
+    own_level = (F.col("n") * F.col("own_median") + PRIOR_CLAIMS * F.col("median")) / (F.col("n") + PRIOR_CLAIMS)
 
-    def surprise(level: str) -> Column:
-        z = (F.col("log_amount") - F.col(level)) / F.col("spread")
+    def surprise(level: Column) -> Column:
+        z = (F.col("log_amount") - level) / F.col("spread")
         # An amount that is too low costs the public nothing, and counts half as far out.
         z = F.when(z < 0, z / 2).otherwise(z)
         return (TAIL_FREEDOM + 1) / 2 * F.log1p(z * z / TAIL_FREEDOM)
 
     compared = lookup(lookup(claims, usual, ["peers"]), own, ["peers", "member"], "left")
-    return compared.withColumn("amount_surprise", F.greatest(surprise("median"), surprise("own_median")))
+    return compared.withColumn("amount_surprise", F.greatest(surprise(F.col("median")), surprise(own_level)))
 
 
 def _habit(aspect: str) -> Column:

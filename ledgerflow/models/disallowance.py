@@ -88,8 +88,9 @@ def _fit_cells(cells: DataFrame, n_claims: int) -> DataFrame:
         F.struct(F.lit(label).alias("label"), (F.col(count) + CELL_PRIOR).alias("weight"))
         for label, count in ((1.0, "n_yes"), (0.0, "n_no"))
     ]
+    # The fit ends by its tolerance, never by a count of iterations.
     regression = LogisticRegression(
-        weightCol="weight", regParam=FACTOR_PRIOR / n_claims, standardization=False, maxIter=60, tol=1e-4
+        weightCol="weight", regParam=FACTOR_PRIOR / n_claims, standardization=False, maxIter=2**31 - 1, tol=1e-4
     )
     model = regression.fit(indexed.where("n_yes + n_no > 0").select("features", F.inline(F.array(*outcomes))))
     # `model.transform` would ship the model's session to the tasks, which fails once it has observed metrics.

@@ -18,7 +18,8 @@ from ledgerflow.operators.keys import number_rows
 from ledgerflow.storage import materialize, measure
 
 CARD = "nucarteiraparlamentar"
-MAX_ITERATIONS = 300
+# In effect no limit: every iteration of k-means lowers its cost, so it ends when no member moves.
+MAX_ITERATIONS = 2**31 - 1
 MAX_STARTS = 20
 
 
