@@ -33,8 +33,8 @@ from ledgerflow.plans import (
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
-from ledgerflow.sinks import AppendSink, KeyedTable, Table, open_keyed_table, open_table, open_topic
-from ledgerflow.sinks.destinations import DatabaseDestination, FolderDestination
+from ledgerflow.sinks import AppendSink, Table, open_keyed_table, open_table, open_topic
+from ledgerflow.sinks.destinations import MAX_ROW_BYTES, DatabaseDestination, FolderDestination
 from ledgerflow.sinks.exports import CsvExport
 from ledgerflow.sources.api import RETRY_WAIT_SECONDS, ApiClient, fetch_responses
 from ledgerflow.sources.downloads import BulkSource, mirror_latest, requested
@@ -207,7 +207,8 @@ def migrate(spark: SparkSession, arguments: Arguments) -> int:
 def deliver(spark: SparkSession, arguments: Arguments) -> None:
     """Write an export to an outside table, and keep the rows that it refuses with its reasons."""
     if arguments.module:
-        destination = DatabaseDestination(arguments.module, os.environ[DATABASE_VARIABLE], arguments.destination, EXPORT)
+        address = os.environ[DATABASE_VARIABLE]
+        destination = DatabaseDestination(arguments.module, address, arguments.destination, EXPORT)
     else:
         destination = FolderDestination(spark, arguments.destination, EXPORT, arguments.max_row_bytes)
     rejects = Table(spark, arguments.rejects)
@@ -227,8 +228,8 @@ def replicate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
-    """List the data folders that a table folder no longer needs."""
-    table = KeyedTable(spark, arguments.raw, RAW) if arguments.raw else Table(spark, arguments.table)
+    """List the data folders that a table no longer needs."""
+    table = open_keyed_table(spark, arguments.raw, RAW) if arguments.raw else Table(spark, arguments.table)
     if arguments.drop_copies:
         (cleanup.delete_copies if arguments.raw else cleanup.rewrite_without_copies)(table)
     elif arguments.rewrite and arguments.table:
@@ -327,7 +328,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(deliver, "export", "destination", "rejects")
     options.add_argument("--module", help=f"the DB-API module that reaches the database at ${DATABASE_VARIABLE}")
-    options.add_argument("--max-row-bytes", type=int, default=1024, help="for a folder that stands in for a table")
+    options.add_argument("--max-row-bytes", type=int, default=MAX_ROW_BYTES, help="for a folder as the destination")
     options.add_argument("--connections", type=int)
 
     options = command(maintain)

@@ -27,7 +27,7 @@ def field_dependencies(rows: DataFrame, names: Sequence[str], row_key: str) -> D
     """
     n_fields = len(names)
     # As a struct, a null value joins with itself.
-    values = [F.struct(F.lit(place).alias("place"), F.col(quoted(name)).alias("text")) for place, name in enumerate(names)]
+    values = [F.struct(F.lit(at).alias("place"), F.col(quoted(name)).alias("text")) for at, name in enumerate(names)]
     cells = rows.select(F.col(quoted(row_key)).alias("row"), F.explode(F.array(*values)).alias("value"))
     code = F.monotonically_increasing_id() * n_fields + F.col("value.place")
     counted = materialize(cells.groupBy("value").agg(F.count("*").alias("n")).withColumn("code", code))

@@ -201,9 +201,9 @@ def migrate_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(catalog.view)
 
 
-def deliver_to_strict_sink(spark: SparkSession, data_dir: str, max_row_bytes: int = 1024) -> DataFrame:
+def deliver_to_strict_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the export to a table that refuses some rows; each is stored, or kept with the table's reason."""
-    destination = FolderDestination(spark, scratch_path(spark, "destination"), EXPORT, max_row_bytes)
+    destination = FolderDestination(spark, scratch_path(spark, "destination"), EXPORT)
     rejects = tables.new_rejects(spark)
     delivery.deliver(tables.on_all_cores(tables.export(spark, data_dir)), destination, rejects)
     both = destination.read(spark).unionByName(rejects.read(), allowMissingColumns=True)

@@ -1,7 +1 @@
-SELECT row_no, reason IS NULL AS stored, reason, {source_fields}
-FROM (
-  SELECT *, CASE WHEN strlen(concat({source_fields})) > 1024 THEN 'too_large'
-                 WHEN as_party(sgpartido) IS NULL OR as_state(sguf) IS NULL
-                      OR as_label(txtdescricao) IS NULL OR as_label(txttrecho) IS NULL THEN 'too_long' END AS reason
-  FROM expense_rows
-)
+SELECT row_no, strict_refusal() IS NULL AS stored, strict_refusal() AS reason, {source_fields} FROM sized_rows

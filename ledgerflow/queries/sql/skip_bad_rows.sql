@@ -1 +1,4 @@
-SELECT row_no, if(idedocumento IS NULL, 'null_key', 'empty_key') AS reason FROM expense_rows WHERE is_blank(idedocumento)
+SELECT row_no,
+       CASE WHEN idedocumento IS NULL THEN 'null_key' WHEN idedocumento = '' THEN 'empty_key'
+            ELSE strict_refusal() END AS reason
+FROM sized_rows WHERE reason IS NOT NULL

@@ -42,3 +42,7 @@ CREATE MACRO whole_again(x) AS if(regexp_full_match(x, '\d+\.0+'), split_part(x,
 CREATE MACRO number_again(x) AS
   CASE WHEN regexp_full_match(x, '(R\$ ?)?-?\d+(\.\d{3})?,\d\d?') THEN replace(replace(ltrim(x, 'R$ '), '.', ''), ',', '.')
        WHEN regexp_full_match(x, 'R\$ ?-?\d+(\.\d\d?)?') THEN ltrim(x, 'R$ ') ELSE x END;
+CREATE MACRO strict_refusal() AS
+  CASE WHEN row_bytes > 1024 THEN 'too_large'
+       WHEN as_party(sgpartido) IS NULL OR as_state(sguf) IS NULL
+            OR as_label(txtdescricao) IS NULL OR as_label(txttrecho) IS NULL THEN 'too_long' END;

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.expenses import RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES
+from ledgerflow.expenses import EXPORT, RAW, SOURCE_FIELDS, TYPED_FIELDS, TYPED_NAMES
 from ledgerflow.functions import parsing
 from ledgerflow.functions.identifiers import new_secret, random_uuid
 from ledgerflow.functions.json import parse_object
 from ledgerflow.operators import columns, messages
 from ledgerflow.operators.keys import number_rows
-from ledgerflow.operators.validation import apply_types
-from ledgerflow.plans import publishing, raw, refresh
+from ledgerflow.operators.validation import apply_types, require_key
+from ledgerflow.plans import delivery, publishing, refresh
 from ledgerflow.queries import tables
-from ledgerflow.spec import TableSpec, text_fields
+from ledgerflow.sinks.destinations import FolderDestination
+from ledgerflow.spec import Field, TableSpec, text_fields
 from ledgerflow.storage import scratch_path
 from ledgerflow.streaming.runner import accepted_messages, for_each_batch
 
 POSITION = ("msg_partition", "msg_offset")
-RAW_BY_ROW = TableSpec(text_fields(["id", *SOURCE_FIELDS]), key=("id",))
+EXPORT_BY_DOCUMENT_NUMBER = TableSpec((Field("id"), *EXPORT.fields), key=("id",))
 
 
 def _per_row(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:
@@ -146,9 +147,12 @@ def append_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the export keyed by document number and list the rows that were refused, with the reason."""
-    rows, rejects = tables.export(spark, data_dir).withColumn("id", F.col("idedocumento")), tables.new_rejects(spark)
-    raw.upsert_rows(rows, tables.new_keyed_table(spark, RAW_BY_ROW), rejects, "row_no")
+    """Write the export by document number to a strict table, and list the rows left out, with the reason."""
+    checked = require_key(tables.export(spark, data_dir).withColumn("id", F.col("idedocumento")), ["id"])
+    destination = FolderDestination(spark, scratch_path(spark, "destination"), EXPORT_BY_DOCUMENT_NUMBER)
+    rejects = tables.new_rejects(spark)
+    delivery.deliver(tables.on_all_cores(checked.accepted), destination, rejects)
+    rejects.append(checked.rejected)
     return rejects.read().select("row_no", "reason")
 
 

@@ -56,6 +56,14 @@ class _NamedTable:
     def read(self, with_version: bool = False) -> DataFrame:
         return shown(self.spark.table(self.name), self.spec, with_version)
 
+    def unlisted_folders(self) -> list[str]:
+        """Replaced and unfinished data folders. They can be removed while nothing reads or writes the table."""
+        listed = {Location(self.spark, self._describe(partition)["location"]).uri for partition in self._partitions()}
+        root = Location(self.spark, self._describe()["location"])
+        writes = [root / name for name in root.names() if name.startswith("write-")]
+        found = [f"{write.uri}/{name}" for write in writes for name in write.names() if name.startswith(self.PARTITION)]
+        return [uri for uri in found if uri not in listed]
+
     def _layout(self) -> str:
         return ""
 

@@ -25,6 +25,7 @@ from ledgerflow.spec import TableSpec, to_ddl
 from ledgerflow.storage import Location
 
 Write = Callable[[pa.RecordBatch], None]
+MAX_ROW_BYTES = 1024
 _FILE_ROWS = 250_000
 
 
@@ -83,7 +84,7 @@ class FolderDestination:
     text, without trailing spaces, is longer than its field allows. Values are stored as they come.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, max_row_bytes: int):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, max_row_bytes: int = MAX_ROW_BYTES):
         folder = Location(spark, location)
         folder.make_folder()
         self.uri = folder.uri

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import broadcast_limit, row_bytes
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.operators.validation import missing_key_reason
 from ledgerflow.sinks.tables import Label, Table
@@ -48,8 +49,9 @@ class Upsert:
 
     def __init__(self, spec: TableSpec, rows: DataFrame, order: str | None = None, delete: DataFrame | None = None):
         self._spec, self._key, self._deletes = spec, list(spec.key), delete is not None
+        self.has_few_keys = False
         # A key's hash depends on its type.
-        key = {field.name: F.col(quoted(field.name)).cast(field.type) for field in spec.fields if field.name in spec.key}
+        key = {each.name: F.col(quoted(each.name)).cast(each.type) for each in spec.fields if each.name in spec.key}
         turn = f"CAST({quoted(order) if order else 'NULL'} AS BIGINT) AS _turn"
         stored = [quoted(field.name) for field in spec.stored_fields]
         self._changes = with_version_columns(rows, spec).withColumns(key).selectExpr(*stored, turn, "true AS _is_new")
@@ -63,8 +65,10 @@ class Upsert:
         return F.expr(missing_key_reason(self._key))
 
     def touched(self, bucket: str) -> list[int]:
-        """The values of the SQL `bucket` that the write has keys in. This computes the write's rows, once."""
-        self._changes, seen = measure(self._changes, buckets=F.collect_set(F.expr(bucket)))
+        """The values of the SQL `bucket` that the write has keys in. This computes and measures its rows, once."""
+        key_bytes = F.expr(f"sum({row_bytes(self._keys())})")
+        self._changes, seen = measure(self._changes, buckets=F.collect_set(F.expr(bucket)), key_bytes=key_bytes)
+        self.has_few_keys = (seen["key_bytes"] or 0) < broadcast_limit(self._changes.sparkSession)
         return list(seen["buckets"])
 
     def alone(self, n_buckets: int) -> DataFrame:
@@ -74,16 +78,22 @@ class Upsert:
     def applied_to(self, stored: DataFrame, n_buckets: int) -> DataFrame:
         """What the write makes of `stored`. Rows of other keys pass straight through."""
         offered = self._changes.where("_is_new")
-        keys = self._changes.select(*map(quoted, self._key)).distinct()
+        if self.has_few_keys:
+            keys = F.broadcast(self._keys())
+        else:
+            keys = self._keys().distinct().repartition(n_buckets, *map(quoted, self._key))
         if self._spec.version:
             # A row without a version loses to any write, and Parquet's statistics skip files of those.
             versioned = " OR ".join(f"{quoted(column.name)} IS NOT NULL" for column in self._spec.version)
             rivals = stored.where(versioned).join(keys, self._key, "left_semi")
             if self._deletes:
-                rivals = rivals.join(self._changes.where("_is_new IS NULL").distinct(), self._key, "left_anti")
+                rivals = rivals.join(self._keys("_is_new IS NULL").distinct(), self._key, "left_anti")
             offered = offered.unionByName(rivals, allowMissingColumns=True)
         return stored.join(keys, self._key, "left_anti").unionByName(self._standing(offered, n_buckets))
 
+    def _keys(self, condition: str = "true") -> DataFrame:
+        return self._changes.where(condition).select(*map(quoted, self._key))
+
     def _standing(self, offered: DataFrame, n_buckets: int) -> DataFrame:
         latest = last_per_key(offered, self._key, [*(column.name for column in self._spec.version), "_is_new", "_turn"])
         return latest.drop("_is_new", "_turn").repartition(n_buckets, *map(quoted, self._key))
@@ -92,15 +102,15 @@ class Upsert:
 class KeyedTable:
     """A table at `location` that holds one row per `spec.key`. Its parent folder is its namespace.
 
-    It has `n_buckets`, by default as many as the session has shuffle partitions. A write with another number
-    than the last one rewrites the whole table.
+    A new table has `n_buckets`, by default as many as the session has shuffle partitions. Naming another
+    number for an existing table makes the next upsert rewrite all of it.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, n_buckets: int | None = None):
         if not spec.key:
             raise ValueError("a keyed table needs a key")
         self.spec = spec
-        self.n_buckets = n_buckets or default_buckets(spark)
+        self._n_buckets = n_buckets
         self._table = Table(spark, location, spec)
 
     def create(self) -> Self:
@@ -127,7 +137,8 @@ class KeyedTable:
         if not self.has(label):
             with self._table.begin(label) as transaction:
                 rows = with_version_columns(rows, self.spec)
-                placed = self._by_bucket(rows) if transaction.state.partition_by else rows
+                is_bucketed, n_buckets = transaction.state.partition_by, transaction.state.n_buckets
+                placed = self._by_bucket(rows, n_buckets) if is_bucketed else rows
                 transaction.append(placed, forbid=F.expr(missing_key_reason(self.spec.key)))
 
     def upsert(
@@ -136,18 +147,23 @@ class KeyedTable:
         """Apply an `Upsert` in one commit. A missing key fails it, so set such rows aside with `require_key`."""
         if self.has(label):
             return
-        write, bucket = Upsert(self.spec, rows, order, delete), bucket_sql(self.spec, self.n_buckets)
+        write = Upsert(self.spec, rows, order, delete)
         with self._table.begin(label) as transaction:
+            state = transaction.state
+            n_buckets = state.n_buckets = self._n_buckets or state.n_buckets or default_buckets(self._table.spark)
+            bucket = bucket_sql(self.spec, n_buckets)
             if transaction.n_folders():
-                is_bucketed = transaction.state.partition_by == bucket
+                was_bucketed = state.partition_by == bucket
                 stored = transaction.take_out(bucket, write.touched(bucket))
-                result = write.applied_to(stored if is_bucketed else self._by_bucket(stored), self.n_buckets)
+                # If the stored rows have to be shuffled, that one shuffle serves the join and the files alike.
+                stay_put = was_bucketed and write.has_few_keys
+                result = write.applied_to(stored if stay_put else self._by_bucket(stored, n_buckets), n_buckets)
             else:
-                transaction.state.partition_by, result = bucket, write.alone(self.n_buckets)
+                state.partition_by, result = bucket, write.alone(n_buckets)
             transaction.append(result, forbid=write.fault)
 
     def delete(self, keys: DataFrame, label: Label | None = None) -> None:
         self.upsert(self.read().limit(0), label, delete=keys)
 
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.n_buckets, *map(quoted, self.spec.key))
+    def _by_bucket(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        return rows.repartition(n_buckets, *map(quoted, self.spec.key))

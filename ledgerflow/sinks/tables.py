@@ -56,6 +56,7 @@ class Commit:
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[dict]] = field(default_factory=dict)
     partition_by: str | None = None
+    n_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.folders.get("changes") or any(folder.get("retired") for folder in self.folders.get(ROWS, [])):

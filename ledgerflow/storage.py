@@ -119,7 +119,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     if metrics:
         rows = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
     # No reader looks for a `_SUCCESS` file: the path is only handed on once the write is done.
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path, partitionBy=partition_by)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=partition_by)
     return observation.get if metrics else {}
 
 

@@ -53,9 +53,9 @@ def test_the_greatest_version_stands_whenever_it_was_written(spark, reopen):
     table = reopen(VERSIONED)
     table.insert(texts(spark, ("a", "unversioned", None), ("b", "unversioned", None)).drop("turn"))
     table.upsert(texts(spark, ("a", "newest", 5), ("c", "doomed", 5), ("d", "tied", 5)))
-    table.upsert(texts(spark, ("a", "late", 4), ("b", "versioned", 0), ("d", "later write", 5)))
+    table.upsert(texts(spark, ("a", "late", 4), ("b", "versioned", 0), ("d", "later", 5)))
     table.delete(texts(spark, ("c", None, None), ("absent", None, None)))
-    assert contents(table.read(with_version=True)) == [("a", "newest", 5), ("b", "versioned", 0), ("d", "later write", 5)]
+    assert contents(table.read(with_version=True)) == [("a", "newest", 5), ("b", "versioned", 0), ("d", "later", 5)]
 
 
 def test_random_writes_leave_what_a_dictionary_holds(harsh_spark, reopen):
@@ -86,6 +86,8 @@ def test_a_write_replaces_only_the_buckets_of_its_keys(spark, reopen):
     before = files_of(table)
     table.upsert(spark.sql("SELECT 7 AS id, 'new' AS text"))
     assert len(before) == 8 and len(before - files_of(table)) == 1
+    (unlisted,), (replaced,) = table.unlisted_folders(), before - files_of(table)
+    assert unlisted.removeprefix("file:") in replaced
     assert contents(table.read().groupBy("text").count()) == [("new", 1), ("old", 199)]
 
 
@@ -93,6 +95,7 @@ def test_a_folder_can_be_given_more_buckets(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), PLAIN, n_buckets=2).create().upsert(many(spark, "old"))
     table = KeyedTable(spark, str(tmp_path), PLAIN, n_buckets=5)
     table.upsert(texts(spark, ("7", "new", 0)))
+    KeyedTable(spark, str(tmp_path), PLAIN).upsert(texts(spark, ("8", "new", 0)))
     assert len({file.rpartition("/")[0] for file in files_of(table)}) == 5 and table.read().count() == 200
 
 

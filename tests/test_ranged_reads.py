@@ -112,7 +112,8 @@ def test_a_cut_transfer_fetches_only_the_missing_and_damaged_ranges(download, tm
 
 def test_parts_of_two_versions_never_mix(download, tmp_path):
     def changing(site):
-        return lambda request: (replace(site, version='"2"') if "500" in request.get_header("Range", "") else site)(request)
+        newer = replace(site, version='"2"')
+        return lambda request: (newer if "500" in request.get_header("Range", "") else site)(request)
 
     row, held, _ = download(serve=changing)
     assert "changed" in row.error and held == b"stale"
@@ -157,9 +158,10 @@ def test_selective_requests_read_few_rows(spark, tmp_path, capsys, n_members):
     columns = "id", "lpad(id div 2, 6, '0') AS member", "CAST(id % 2 AS STRING) AS year"
     session.range(40_000, numPartitions=20).selectExpr(*columns).write.parquet(folder)
     wanted = "array(named_struct('field', 'year', 'wanted', '1'), named_struct('field', 'member', 'wanted', member))"
-    requests = session.range(n_members).selectExpr("id AS request", "lpad(id, 6, '0') AS member", f"{wanted} AS filters")
+    requests = session.range(n_members).selectExpr("id AS request", "lpad(id, 6, '0') AS member")
+    requests = requests.selectExpr("request", f"{wanted} AS filters")
 
-    matches = match_filters(session.read.parquet(folder), requests.drop("member"), ["year", "member"], ["id"])
+    matches = match_filters(session.read.parquet(folder), requests, ["year", "member"], ["id"])
     assert sorted(matches.collect()) == [(request, 2 * request + 1) for request in range(n_members)]
     assert rows_scanned(matches, folder) <= 4000
     matches.explain("formatted")

@@ -29,9 +29,8 @@ def test_only_changes_are_sent_and_a_withdrawal_lasts(spark, tmp_path):
         replication.apply_changes(topic, replica, unusable, str(tmp_path))
 
     later = replication.with_document_and_run(topic.read()).where("run > 1").orderBy("doc_number").collect()
-    assert [(row.run, json.loads(row.msg_key), row.msg_value and json.loads(row.msg_value)["sguf"]) for row in later] == [
-        (2, ["2", ""], ""), (2, ["3", "1"], None), (2, ["5", ""], "XE")
-    ]
+    sent = [(row.run, json.loads(row.msg_key), row.msg_value and json.loads(row.msg_value)["sguf"]) for row in later]
+    assert sent == [(2, ["2", ""], ""), (2, ["3", "1"], None), (2, ["5", ""], "XE")]
     assert held(replica) == [("1", "", "XA"), ("2", "", ""), ('4",', "", "XD"), ("5", "", "XE")]
 
 
