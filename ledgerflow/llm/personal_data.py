@@ -184,6 +184,14 @@ FURTHER = (
         _PHONE_CUES,
         _OTHER_NUMBERS,
     ),
+    Recognizer(
+        "credential",
+        r"(?<![0-9A-Za-z_+/-])(?=[A-Za-z_+/-]*+[0-9])[0-9A-Za-z_+/-]{20,}+={0,2}",
+        0.25,
+        lambda found: found.rlike("[A-Za-z]"),
+        ("password", "passwd", "secret", "token", "key", "apikey", "bearer"),
+        ("commit", "checksum", "sha256", "public"),
+    ),
     Recognizer("birth_date", _alone(_DATE), 0.2, cues=_BIRTH_CUES),
 )
 RECOGNIZERS = BASE + FURTHER

@@ -1,4 +1,4 @@
-"""Personal data against plain regular expressions. Every address and number here is made up for the test."""
+"""Personal data against plain regular expressions. Every address, number and key here is made up for the test."""
 
 import hashlib
 import random
@@ -103,6 +103,8 @@ def test_words_nearby_move_the_score(spark):
         "call about order 0199001234": [],
         "tel +1 (202) 555-0100": [("phone", "+1 (202) 555-0100", 1.0)],
         "cpf 11144477735, 1999-01-02": [("cpf", "11144477735", 0.65)],
+        'my_own_service_access_key = "made0up0for0the0test0"': [("credential", "made0up0for0the0test0", 0.6)],
+        "public key made0up0for0the0test0": [],
         "born 1999-01-02": [("birth_date", "1999-01-02", 0.55)],
     }
     assert dict(zip(cases, found_in(spark, cases))) == cases
