@@ -51,7 +51,7 @@ def deliver(
 
     Each task splits its own batches, so the job is one pass without a shuffle however many rows are refused.
     Writes go by key, and this delivery's rejects replace earlier ones of its keys: running it again, or a
-    task twice, doubles nothing.
+    task twice, doubles nothing. Of several rows with one key, the last to arrive stands.
     """
     spec = destination.spec
     rows = rows.selectExpr(*map(quoted, spec.names))
