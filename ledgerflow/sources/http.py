@@ -10,11 +10,12 @@ from urllib.request import Request, urlopen
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow import __version__
 from ledgerflow.functions.parsing import text_or_empty
 
 Opener = Callable[[Request], BinaryIO]
 
-USER_AGENT = "ledgerflow/0.1"
+USER_AGENT = f"ledgerflow/{__version__}"
 TIMEOUT_SECONDS = 120
 NETWORK_ERRORS = (OSError, HTTPException, ValueError)
 

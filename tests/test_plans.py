@@ -157,6 +157,19 @@ def test_a_failed_rewrite_leaves_the_old_rows(spark, given, export, rejects, mon
     assert_same_rows(rows_of(table.read()), table_rows(given, "curated_expenses"))
 
 
+def test_a_second_reload_leaves_the_files_of_other_years_alone(spark, given, export, rejects):
+    def files_of_other_years():
+        return {name for (name,) in table.read().where("numano != 2023").selectExpr("input_file_name()").collect()}
+
+    table = tables.stored_curated(spark, given)
+    refresh.replace_years(export, table, rejects, [2023])
+    before, rows, last_id = files_of_other_years(), rows_of(table.read().drop("id")), table.begin().last_id
+    refresh.replace_years(export, table, rejects, [2023])
+    assert before and files_of_other_years() == before
+    assert_same_rows(rows_of(table.read().drop("id")), rows)
+    assert min(row.id for row in table.read().where("numano = 2023").collect()) == last_id + 1
+
+
 def test_promoting_again_appends_nothing(spark, given, rejects):
     table, rows = tables.stored_curated(spark, given), tables.read_table(spark, given, "raw_expenses")
     assert refresh.promote_raw(rows, table, rejects).count() > 0
