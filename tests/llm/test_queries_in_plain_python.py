@@ -33,6 +33,13 @@ def test_held_out_labels_have_no_influence_on_any_language(spark, tmp_path):
     assert [(row["held_out"], row["lang_pred"]) for row in first] == [(is_held_out(n), lang) for n, _, lang in rows]
 
 
+def test_languages_with_equally_many_letters_go_by_name(spark, tmp_path):
+    labelled = [(n, prose(n, 40, lang), lang) for n, lang in enumerate(["zz", "xx"] * 10)]
+    tied = [(100, "дако take"), (101, "take дако")]
+    found = queries.language_id(spark, folder_with(tmp_path, "documents", document_table(labelled + tied)))
+    assert [row.lang_pred for row in found.where("doc_id >= 100").collect()] == ["xx", "xx"]
+
+
 def test_exact_copies(harsh_spark, tmp_path):
     rng = random.Random(0)
     texts = [None, *("".join(rng.choices("aé \t\x0b\xa0", k=rng.randrange(5))) for _ in range(300))]
