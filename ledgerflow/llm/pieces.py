@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 import os
 import re
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from ledgerflow.llm.texts import chunked_udf, code_points, distinct_slices, offsets_of, whole_text
+from ledgerflow.llm.texts import broadcast_with_code, chunked_udf, code_points, distinct_slices, offsets_of, whole_text
 from ledgerflow.operators.columns import unused_name
 from ledgerflow.storage import Location
 
@@ -86,6 +85,7 @@ class Tokenizer:
         self._piece_ids = np.array([normal.get(prefix, NO_PIECE) for prefix in prefixes], np.int32)
         bigrams = "".join({piece[at : at + 2] for piece in normal for at in range(len(piece) - 1)})
         self._inner_bigrams = _bigram_slots(code_points(bigrams))[::2]
+        self._judged: np.ndarray | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> Tokenizer:
@@ -201,10 +201,12 @@ class Tokenizer:
             verdicts[is_new] = self._verdicts[slots[is_new]] = found[places]
         return np.where(verdicts & 1, 0.0, -np.inf)
 
-    @cached_property
+    @property
     def _verdicts(self) -> np.ndarray:
         """By hash, the pair of ids last judged there, followed by one bit that is set if it can occur."""
-        return np.full(1 << _PAIR_BITS, -1, np.int64)
+        if self._judged is None:
+            self._judged = np.full(1 << _PAIR_BITS, -1, np.int64)
+        return self._judged
 
     def _can_follow(self, left: int, right: int) -> bool:
         pieces = [self.model.pieces[each] for each in (left, right) if each != self._unknown]
@@ -254,7 +256,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null text has no ids and decodes to empty text. A text that holds the model's space mark itself, U+2581,
     decodes with a space there. Each row is encoded on its own, so repeated rows get the same ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_with_code(docs.sparkSession, tokenizer)
 
     def work(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
@@ -269,7 +271,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the `text` of the column `ids`; a null list gives empty text."""
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_with_code(rows.sparkSession, tokenizer)
 
     def work(id_lists: pa.Array) -> pa.Array:
         return shared.value.decode(id_lists)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import new_folder, open_file, split_into_blocks, spread, task_file
 from ledgerflow.llm.pieces import CHUNK_BYTES, Tokenizer
-from ledgerflow.llm.texts import chunk_bounds, rows_of, value_sizes, whole_text
+from ledgerflow.llm.texts import broadcast_with_code, chunk_bounds, rows_of, value_sizes, whole_text
 from ledgerflow.operators.ordered import integer_block, previous_max, running_sum
 from ledgerflow.storage import materialize, measure
 
@@ -33,7 +33,7 @@ def write_token_files(
     """
     if max(separator, len(tokenizer.model.pieces) - 1) > np.iinfo(dtype).max:
         raise ValueError(f"the ids don't fit into {dtype}")
-    folder, shared = new_folder(docs.sparkSession, folder), docs.sparkSession.sparkContext.broadcast(tokenizer)
+    folder, shared = new_folder(docs.sparkSession, folder), broadcast_with_code(docs.sparkSession, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (batch[a:b] for batch in batches for a, b in chunk_bounds(value_sizes(batch["text"]), CHUNK_BYTES))
