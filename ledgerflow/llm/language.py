@@ -69,6 +69,7 @@ SMOOTHING = 0.05
 # The most that one word can count against a candidate, and what a language of another script scores.
 WORST_SCORE, EXCLUDED_SCORE = -8.0, -1000.0
 CHUNK_CELLS = 1 << 23
+BLOCK_WORDS = 1024
 
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
 RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(SPAN))])
@@ -234,37 +235,53 @@ def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
     return np.where(is_candidate, np.maximum(scores - best, WORST_SCORE), EXCLUDED_SCORE).astype(np.float32)
 
 
-def best_labels(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
+def best_labels(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float, block: int = BLOCK_WORDS) -> np.ndarray:
     """Viterbi: the labels with the greatest total of `scores` less `switch_penalty` for each change.
 
-    `scores` is labels by positions, for sequences of the given `lengths` that lie end to end. All
-    sequences take each step together, the longest first, so those still running are always a prefix.
+    `scores` is labels by positions, for sequences of the given `lengths` that lie end to end. They are cut into
+    blocks that all advance together, each from a guess at what its neighbour hands over. Blocks that guessed
+    wrong run again until none is left, so the cuts change nothing. A path soon forgets how it began, and two
+    passes usually do (Maleki et al., "Parallelizing Dynamic Programming Through Rank Convergence", 2014).
     """
-    order = np.argsort(-lengths, kind="stable")
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps = offsets_of(running).tolist()
-    lanes = ranges(np.zeros_like(running), running)
-    positions = offsets_of(lengths)[order][lanes] + np.repeat(np.arange(len(running)), running)
-    scores = scores.take(positions, axis=1)
-
-    totals = np.zeros((len(scores), len(lengths)))
-    stays, leaders = np.empty(scores.shape, bool), np.empty(len(positions), np.intp)
-    for first, stop in zip(steps, steps[1:]):
-        current = totals[:, : stop - first]
-        switched = current.max(axis=0) - switch_penalty
-        current.argmax(axis=0, out=leaders[first:stop])
-        np.greater_equal(current, switched, out=stays[:, first:stop])
-        np.maximum(current, switched, out=current)
-        current += scores[:, first:stop]
-
-    labels, last, columns = np.empty_like(leaders), totals.argmax(axis=0), np.arange(len(positions))
-    for first, stop in zip(steps[-2::-1], steps[:0:-1]):
-        current = last[: stop - first]
-        labels[first:stop] = current
-        np.copyto(current, leaders[first:stop], where=~stays[current, columns[first:stop]])
-    in_order = np.empty_like(labels)
-    in_order[positions] = labels
-    return in_order
+    n_blocks = -(-lengths // block)
+    skipped = ranges(np.zeros_like(n_blocks), n_blocks) * block
+    sizes = np.minimum(np.repeat(lengths, n_blocks) - skipped, block)
+    starts, later = offsets_of(sizes)[:-1], np.flatnonzero(skipped)
+
+    entering, leaving = np.zeros((2, len(scores), len(sizes)))
+    stays, leaders = np.empty(scores.shape, bool), np.empty(scores.shape[1], np.intp)
+    stale = np.arange(len(sizes))
+    while len(stale):
+        stale = stale[np.argsort(-sizes[stale])]
+        totals = entering.take(stale, axis=1)
+        for positions in _steps(starts[stale], sizes[stale]):
+            current = totals[:, : len(positions)]
+            switched = current.max(axis=0) - switch_penalty
+            leaders[positions], stays[:, positions] = current.argmax(axis=0), current >= switched
+            np.maximum(current, switched, out=current)
+            current += scores.take(positions, axis=1)
+        leaving[:, stale] = totals - totals.max(axis=0)
+        stale = later[(entering[:, later] != leaving[:, later - 1]).any(axis=0)]
+        entering[:, stale] = leaving[:, stale - 1]
+
+    labels, last, before = np.empty_like(leaders), leaving.argmax(axis=0), np.empty(len(sizes), np.intp)
+    stale = np.arange(len(sizes))
+    while len(stale):
+        stale = stale[np.argsort(-sizes[stale])]
+        walking = last[stale]
+        for positions in reversed(_steps(starts[stale], sizes[stale])):
+            labels[positions] = current = walking[: len(positions)]
+            np.copyto(current, leaders[positions], where=~stays[current, positions])
+        before[stale] = walking
+        stale = later[last[later - 1] != before[later]] - 1
+        last[stale] = before[stale + 1]
+    return labels
+
+
+def _steps(starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The positions that blocks reach at each step. The longest come first, so those still running are a prefix."""
+    running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    return [starts[:n_running] + step for step, n_running in enumerate(running.tolist())]
 
 
 def _label(texts: pa.Array, model: LanguageModel, characters: tuple[np.ndarray, ...], penalty: float) -> pa.Array:

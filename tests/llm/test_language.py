@@ -39,6 +39,21 @@ def test_viterbi_finds_a_best_path_for_every_sequence(lengths, penalty, seed):
         assert total(labels[stop - length : stop]) == max(map(total, product(range(3), repeat=length)))
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=4).filter(sum), st.integers(0, 30), st.integers(1, 9))
+def test_cutting_sequences_into_blocks_changes_no_label(lengths, penalty, block):
+    scores = np.random.default_rng(sum(lengths)).integers(-2, 1, (3, sum(lengths))).astype(np.float32)
+    whole, cut = (language.best_labels(scores, np.array(lengths), penalty, size) for size in (60, block))
+    assert cut.tolist() == whole.tolist()
+
+
+@pytest.mark.parametrize("place", [0, 99])
+def test_one_telling_word_decides_across_all_blocks(place):
+    scores = np.zeros((2, 100), np.float32)
+    scores[0, place] = -1
+    assert language.best_labels(scores, np.array([100]), 15.0, block=7).tolist() == [1] * 100
+
+
 def test_only_languages_with_letters_are_learned(model):
     assert model.languages == ["xx", "yy", "zz"]
 
