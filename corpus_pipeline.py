@@ -43,9 +43,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target weights by source, language and topic; null is a source or language of its own.
 
-    Null text has no tokens, and repeated rows stay or go together.
+    Tokens are those of the last stage's model, and topics are learned from the texts. Null and empty texts
+    have no tokens and go; repeated rows stay or go together.
     """
-    return mixing.mix(docs, MIX_MARGINS, MIX_BUDGET_SHARE)
+    return mixing.mix(docs, pieces.Tokenizer.load(spark), MIX_MARGINS, MIX_BUDGET_SHARE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

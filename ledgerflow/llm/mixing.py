@@ -14,11 +14,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import whole_text, word_count
-from ledgerflow.operators.columns import unused_name, with_costly_column
+from ledgerflow.llm.pieces import CHUNK_BYTES, Tokenizer
+from ledgerflow.llm.texts import broadcast_with_code, chunked_udf, whole_text
+from ledgerflow.llm.topics import learn_topics, sketch_tokens
+from ledgerflow.operators.columns import unused_name
 from ledgerflow.operators.joins import lookup
 from ledgerflow.spec import quoted
 from ledgerflow.storage import materialize, measure
@@ -27,12 +30,7 @@ from ledgerflow.storage import materialize, measure
 LOCAL_CELLS = 200_000
 # Keeps weights finite while margins that contradict each other pull them apart.
 MAX_WEIGHT = 1e12
-GENERAL_TOPIC = "general"
-TOPIC_KEYWORDS = {
-    "legal": ("license", "copyright", "rights reserved"),
-    "technical": ("api_key", "password", "secret", "token"),
-    "contact": ("@", "phone"),
-}
+N_TOPICS = 8
 
 _log = logging.getLogger(__name__)
 
@@ -81,15 +79,25 @@ class Mixture:
         return both.agg(F.sum("requested").alias("requested"), expected.alias("expected"))
 
 
-def describe(docs: DataFrame, topics: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add `n_tokens`, the number of words, and `topic`: the first that has a keyword in the lower-cased text."""
-    lowered = unused_name(docs, "_lowered")
-    matches = [
-        F.when(F.array_max(F.array(*[F.col(lowered).contains(word) for word in words])), topic)
-        for topic, words in topics.items()
-    ]
-    added = {"n_tokens": word_count(whole_text()), "topic": F.coalesce(*matches, F.lit(GENERAL_TOPIC))}
-    return with_costly_column(docs, lowered, F.lower(whole_text())).withColumns(added).drop(lowered)
+def describe(docs: DataFrame, tokenizer: Tokenizer, n_topics: int = N_TOPICS) -> DataFrame:
+    """Replace `text` by `n_tokens`, as the tokenizer counts them, and a `topic` learned from all the texts.
+
+    Each text is encoded once, and what is left of its row is stored. Null and empty texts have no tokens and
+    no topic. Topics cut across the values of `lang`; see `learn_topics`.
+    """
+    shared = broadcast_with_code(docs.sparkSession, tokenizer)
+
+    def work(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        columns = [pc.list_value_length(ids).cast(pa.int64()), sketch_tokens(ids)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "sketch"])
+
+    summary = chunked_udf(work, "n_tokens long, sketch binary", CHUNK_BYTES)(F.make_valid_utf8(whole_text()))
+    # Under neutral names no column clashes, and a pass over the stored rows reads only those that it needs.
+    names = {f"c{place}": name for place, name in enumerate(docs.drop("text", "n_tokens", "topic").columns)}
+    rows = docs.select(*[F.col(quoted(name)).alias(alias) for alias, name in names.items()], "lang", summary.alias("s"))
+    labelled = learn_topics(materialize(rows.select(*names, "lang", "s.*")), n_topics)
+    return labelled.select(*[F.col(alias).alias(name) for alias, name in names.items()], "topic", "n_tokens")
 
 
 def calibrate(
@@ -139,11 +147,13 @@ def draw(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return joined.withColumns({"probability": probability, "kept": uniform < probability}).drop(cell, rate)
 
 
-def mix(docs: DataFrame, margins: Sequence[Margin], budget_share: float, seed: int = 0) -> DataFrame:
-    """The sampled rows of `docs`, with tokens and `topic` as `describe` finds them. `docs` is read twice."""
-    columns = dict.fromkeys(["doc_id", "text", *(margin.column for margin in margins if margin.column != "topic")])
+def mix(
+    docs: DataFrame, tokenizer: Tokenizer, margins: Sequence[Margin], budget_share: float, seed: int = 0
+) -> DataFrame:
+    """The sampled rows of `docs`, with tokens and `topic` as `describe` finds them. `docs` is read once."""
+    columns = dict.fromkeys(["doc_id", "text", "lang", *(each.column for each in margins if each.column != "topic")])
     row = unused_name(docs, "_row")
-    described = describe(docs.select(F.struct("*").alias(row), *map(quoted, columns))).drop("text")
+    described = describe(docs.select(F.struct("*").alias(row), *map(quoted, columns)), tokenizer)
     return draw(described, calibrate(described, margins, budget_share), seed).where("kept").select(f"{row}.*")
 
 

@@ -64,8 +64,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in a mixture with target weights by source, language and topic, and its draw."""
-    described = mixing.describe(documents(spark, data_dir))
-    described = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    docs = documents(spark, data_dir).select("doc_id", "source", "lang", "text")
+    described = materialize(mixing.describe(docs, pieces.Tokenizer.load(spark)))
     return mixing.draw(described, mixing.calibrate(described, MIX_MARGINS, MIX_BUDGET_SHARE))
 
 

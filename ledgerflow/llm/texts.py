@@ -28,10 +28,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
-
-
 def chunk_bounds(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items whose sizes add up to at most `most`; a larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from ledgerflow.llm import mixing, queries
 from ledgerflow.llm.mixing import Margin, calibrate, draw
-from tests.llm.support import documents, odd_rows, with_clashing_columns
+from ledgerflow.llm.pieces import Tokenizer
+from tests.llm.support import documents, model_path, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, table_rows
 
 
@@ -22,6 +24,11 @@ def corpus(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def tokenizer(spark):
+    return Tokenizer.load(spark, model_path())
+
+
 def shares(rows: list[dict], column: str, weight: str = "probability") -> dict:
     totals = Counter()
     for row in rows:
@@ -88,25 +95,38 @@ def test_a_share_that_cannot_be_met_is_reported(corpus, caplog):
     assert "too few tokens" in caplog.text
 
 
-def test_topics_and_tokens(spark):
-    texts = [None, "MIT License, with a secret", "mail\tme@example.org ", "plain"]
-    found = mixing.describe(documents(spark, enumerate(texts))).select("doc_id", "topic", "n_tokens").collect()
-    assert sorted(found) == [(0, "general", 0), (1, "legal", 5), (2, "contact", 2), (3, "general", 1)]
+def test_topics_and_tokens(spark, tokenizer):
+    subjects = ["the court heard the appeal and the judge gave a verdict", "stir the flour and butter and bake the pie"]
+    texts = [None, "", *[f"{subjects[n % 2]} {n}" for n in range(40)]]
+    found = mixing.describe(documents(spark, enumerate(texts)), tokenizer).orderBy("doc_id").collect()
+    library = SentencePieceProcessor(model_file=model_path())
+    assert [row.n_tokens for row in found] == [len(library.encode(text or "")) for text in texts]
+    assert [row.topic is None for row in found] == [not text for text in texts]
+    assert not {row.topic for row in found[2::2]} & {row.topic for row in found[3::2]}
 
 
-def test_odd_rows_keep_their_columns(harsh_spark):
-    docs = with_clashing_columns(documents(harsh_spark, odd_rows())).withColumnRenamed("node", "topic")
-    with_tokens = [row for row in rows_of(docs) if row["doc_id"] not in (1, 3)]
-    assert_same_rows(rows_of(mixing.mix(docs, [Margin("source"), Margin("lang"), Margin("topic")], 1.0)), with_tokens)
+def test_odd_rows_keep_their_columns(harsh_spark, tokenizer):
+    docs = with_clashing_columns(documents(harsh_spark, odd_rows()))
+    docs = docs.withColumnsRenamed({"node": "topic", "bucket": "sketch"})
+    with_tokens = [row for row in rows_of(docs) if row["text"]]
+    margins = [Margin("source"), Margin("lang"), Margin("topic")]
+    assert_same_rows(rows_of(mixing.mix(docs, tokenizer, margins, 1.0)), with_tokens)
 
 
-def test_an_empty_table_and_impossible_targets(spark):
-    assert mixing.mix(documents(spark, []), queries.MIX_MARGINS, 0.5).count() == 0
+def test_an_empty_table_and_impossible_targets(spark, tokenizer):
+    assert mixing.mix(documents(spark, []), tokenizer, queries.MIX_MARGINS, 0.5).count() == 0
     with pytest.raises(ValueError, match="more than 1"):
         Margin("lang", {"xx": 0.7, "yy": 0.7})
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
+    library = SentencePieceProcessor(model_file=model_path())
     rows = rows_of(queries.source_mixture(spark, sample_dir))
     assert len(rows) == len(table_rows(sample_dir, "documents"))
     assert shares(rows, "lang")["en"] == pytest.approx(0.5, abs=1e-3)
+    counts = {row["doc_id"]: len(library.encode(row["text"] or "")) for row in table_rows(sample_dir, "documents")}
+    assert {row["doc_id"]: row["n_tokens"] for row in rows} == counts
+    undrawn = shares([{**row, "probability": 1} for row in rows], "topic")
+    natural = {topic: share**0.9 for topic, share in undrawn.items()}
+    wanted = {topic: weight / sum(natural.values()) for topic, weight in natural.items()}
+    assert shares(rows, "topic") == pytest.approx(wanted, abs=1e-3) and max(wanted.values()) < 0.5
