@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import Lookup, lookup, repeated_lookup, row_bytes
 from ledgerflow.storage import measure
 
 ONE_WAY_EVERY = 3
+# Gains are rounded, so that the order in which partial sums arrive can't decide a tie.
+GAIN_DIGITS = 6
 
 
 def propagate_communities(
     edges: DataFrame, min_stake: float = 0.05, tolerance: float = 1e-3, max_sweeps: int = 200
 ) -> DataFrame:
-    """The `community` of every `left` node of a graph with one row per `left`, `right` and `weight`.
+    """The `community` of every `left` node, given one row per `left` and `right`, and a count as `weight`.
 
     Each left node starts alone. In a sweep, every right node tells its neighbours which communities
     have a stake in it, and each left node joins the community that it reaches most often beyond
@@ -24,8 +26,8 @@ def propagate_communities(
 
     While everybody is alone, naming all communities would pair all clients of a supplier. So at first a
     right node names those that bring it the share `min_stake` of its weight, or else the one that brings
-    most, which is linear in the edges. Once that has settled, sweeps go on with every community that is
-    left, and each edge costs as many rows as its right node has communities.
+    most, which is linear in the edges. Once that has settled, each node gets the best of all communities:
+    an exact bound on their gain leaves the few that could beat its own, and only those are scored.
 
     Either phase ends when nobody wants to move, or when `ONE_WAY_EVERY` sweeps in a row fail to raise the
     modularity by `tolerance`; the best labels met are kept. Still rising after `max_sweeps` is an error.
@@ -46,7 +48,7 @@ def propagate_communities(
             best_nodes, best_modularity, n_stalled = nodes, -math.inf, 0
             for sweep in sweeps:
                 placed = place(nodes)
-                holdings, inside = measure(_holdings(placed), total=F.expr("sum(pow(held, 2) / right_total)"))
+                holdings, inside = measure(holdings_of(placed), total=F.expr("sum(pow(held, 2) / right_total)"))
                 volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
                 by_chance = volumes.agg(F.expr("sum(pow(volume, 2))")).first()[0] / graph["weight"]
                 modularity = round(((inside["total"] or 0) - by_chance) / graph["weight"], 9)
@@ -56,8 +58,8 @@ def propagate_communities(
                 if n_stalled == ONE_WAY_EVERY:
                     return best_nodes
 
-                heard = _heard(placed, holdings, stake, 2 * graph["n_bytes"])
-                best = _best_offers(heard, Lookup(volumes, ["offer"], node_bytes), graph["weight"])
+                offers = Offers(placed, holdings, volumes, graph["weight"], node_bytes, 2 * graph["n_bytes"])
+                best = offers.best(offers.with_stake(stake) if stake else offers.contenders())
 
                 # Groups that choose each other would swap for ever, so now and then only one may move.
                 offer, community = F.col("offer"), F.col("community")
@@ -79,39 +81,100 @@ def propagate_communities(
         return settle(nodes, 0).select("left", "community")
 
 
-def _holdings(placed: DataFrame) -> DataFrame:
+def holdings_of(placed: DataFrame) -> DataFrame:
     """The weight that each community brings to each right node."""
     return placed.groupBy("right", "right_total", F.col("community").alias("offer")).agg(F.sum("weight").alias("held"))
 
 
-def _heard(placed: DataFrame, holdings: DataFrame, min_stake: float, n_bytes: int) -> DataFrame:
-    """Each edge with its left node's own community and with the others that its right node names."""
-    held = holdings.drop("right_total")
-    if not min_stake:
-        return Lookup(held, ["right"], n_bytes).join(placed)
-    own = Lookup(held, ["right", "offer"], n_bytes).join(placed.withColumn("offer", F.col("community")))
-    named = Lookup(_stakes(holdings, min_stake), ["right"], n_bytes).join(placed)
-    return named.where("offer != community").unionByName(own)
-
-
-def _stakes(holdings: DataFrame, min_stake: float) -> DataFrame:
-    """Per right node, the communities that bring it `min_stake` of its weight, or else the one that brings most."""
-    leaders = holdings.groupBy("right", "right_total").agg(
-        F.min(F.struct(-F.col("held"), "offer"))["offer"].alias("offer"), F.max("held").alias("held")
-    )
-    is_stake = F.col("held") >= min_stake * F.col("right_total")
-    return holdings.where(is_stake).union(leaders.where(~is_stake)).drop("right_total")
-
-
-def _best_offers(heard: DataFrame, volumes: Lookup, total_weight: int) -> DataFrame:
-    """Per left node, the community where a walk of two steps ends most often, less what chance would give."""
-    # A node's own weight is no argument for staying where it is.
-    is_own = (F.col("offer") == F.col("community")).cast("int")
-    weight, strength = F.col("weight"), F.col("strength")
-    reach = weight * (F.col("held") - is_own * weight) / (F.col("right_total") - weight)
-    options = heard.groupBy("left", "strength", "community", "offer").agg(F.sum(reach).alias("reach"))
-    chance = strength / total_weight * (F.col("volume") - is_own * strength)
-    options = options.where("reach > 0 OR offer = community")
-    # Rounded, so that the order in which partial sums arrive can't decide a tie.
-    scored = volumes.join(options).withColumn("loss", F.round(chance - F.col("reach"), 6))
-    return scored.groupBy("left").agg(F.min(F.struct("loss", "offer"))["offer"].alias("offer"))
+class Offers:
+    """The choices of one sweep. An offer is an edge with another community and what that `held` at its right node.
+
+    `placed` are the edges with their left node's `community` and `strength`. A table of one row per left node
+    takes at most `node_bytes`, and one of a row per edge at most `edge_bytes`.
+    """
+
+    def __init__(
+        self,
+        placed: DataFrame,
+        holdings: DataFrame,
+        volumes: DataFrame,
+        total_weight: int,
+        node_bytes: int,
+        edge_bytes: int,
+    ):
+        self._placed, self._holdings, self._total_weight = placed, holdings, total_weight
+        self._node_bytes, self._edge_bytes = node_bytes, edge_bytes
+        self._volumes = Lookup(volumes, ["offer"], node_bytes)
+        self._held = Lookup(holdings.drop("right_total"), ["right", "offer"], edge_bytes)
+        self._own = self._held.join(placed.withColumn("offer", F.col("community")))
+
+    def with_stake(self, min_stake: float) -> DataFrame:
+        """From each right node, the communities that bring `min_stake` of its weight, or else the largest."""
+        leaders = self._holdings.groupBy("right", "right_total").agg(
+            F.min(F.struct(-F.col("held"), "offer"))["offer"].alias("offer"), F.max("held").alias("held")
+        )
+        is_stake = F.col("held") >= min_stake * F.col("right_total")
+        stakes = self._holdings.where(is_stake).union(leaders.where(~is_stake)).drop("right_total")
+        return Lookup(stakes, ["right"], self._edge_bytes).join(self._placed).where("offer != community")
+
+    def above_bar(self) -> DataFrame:
+        """The offers that hold the share `bar` of what others bring to the right node: at most 1 / `bar` an edge.
+
+        A community with that share at all of a node's neighbours would reach only half the node's `gain` at home,
+        so one that is better must pass the bar somewhere. A node that gains nothing at home has no bar.
+        """
+        # Less what rounding could hide, as a tie may go to the other community.
+        gain = F.col("reach") - self._chance() - 10.0**-GAIN_DIGITS
+        bar = F.greatest(gain, F.lit(0.0)) / (2 * F.col("span"))
+        bars = self._volumes.join(self._reaches(self._own)).select(
+            "left", gain.alias("gain"), bar.alias("bar"), F.col("span").alias("whole_span")
+        )
+        edges = Lookup(bars, ["left"], 2 * self._node_bytes).join(self._placed)
+        edges = edges.withColumn("needed", F.expr("greatest(bar * (right_total - weight), 1)"))
+
+        # Shares are keyed by their power of two, so that the join never meets those far under the bar.
+        def level(held: str) -> str:
+            return f"floor(log2(right_total / {held}))"
+
+        wanted = edges.selectExpr("*", f"explode(sequence(0L, {level('needed')})) AS level")
+        levelled = self._holdings.selectExpr("right", "offer", "held", f"{level('held')} AS level")
+        met = Lookup(levelled, ["right", "level"], self._edge_bytes).join(wanted)
+        return met.where("offer != community AND held >= needed")
+
+    def contenders(self) -> DataFrame:
+        """All offers of the communities that may be a left node's best.
+
+        The offers above the bar give the least that a community gains, and the bar itself at the other neighbours
+        the most (Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks", 2004).
+        """
+        seen = self._volumes.join(self._reaches(self.above_bar(), "gain", "bar", "whole_span"))
+        least = F.col("reach") - self._chance()
+        most = least + F.expr("bar * (whole_span - span)")
+        bounds = seen.where(most >= F.col("gain")).select("left", _rank(most).alias("hope"), _rank(least).alias("sure"))
+        bounds = Lookup(bounds, ["left"])
+        leaders = Lookup(bounds.table.groupBy("left").agg(F.min("sure").alias("lead")), ["left"], bounds.n_bytes)
+        rivals = leaders.join(bounds.table).where("hope <= lead").select("left", "hope.offer")
+        return self._held.join(Lookup(rivals, ["left"], bounds.n_bytes).join(self._placed))
+
+    def best(self, offers: DataFrame) -> DataFrame:
+        """Per left node, of its own community and those on offer, the one that it reaches most beyond chance."""
+        options = self._reaches(offers.unionByName(self._own)).where("reach > 0 OR offer = community")
+        rank = _rank(F.col("reach") - self._chance())
+        return self._volumes.join(options).groupBy("left").agg(F.min(rank)["offer"].alias("offer"))
+
+    @staticmethod
+    def _reaches(offers: DataFrame, *kept: str) -> DataFrame:
+        """How often a walk of two steps ends in a community, and the `span`: the weight of the edges it takes."""
+        # A node's own weight is no argument for staying where it is.
+        return offers.groupBy("left", "strength", "community", "offer", *kept).agg(
+            F.expr("sum(weight * (held - IF(offer = community, weight, 0)) / (right_total - weight)) AS reach"),
+            F.sum("weight").alias("span"),
+        )
+
+    def _chance(self) -> Column:
+        return F.col("strength") / self._total_weight * F.expr("volume - IF(offer = community, strength, 0)")
+
+
+def _rank(gain: Column) -> Column:
+    """What sorts the greatest gain first, and of equal ones the least community."""
+    return F.struct(F.round(-gain, GAIN_DIGITS).alias("loss"), "offer")
