@@ -21,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default `conf.set` refuses core settings, such as `spark.checkpoint.dir`, that a builder may put on a session.
+_REFUSE_CORE_SETTINGS = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -59,11 +61,11 @@ def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same stream in a session of its own, so that no other query is planned with its settings."""
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     session = spark.newSession()
+    session.conf.set(_REFUSE_CORE_SETTINGS, "false")
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            # `conf.set` refuses core settings, such as `spark.checkpoint.dir`, that a builder may put on a session.
-            session._jconf.setConfString(key, value)
+        if inherited.get(key) != value and key != _REFUSE_CORE_SETTINGS:
+            session.conf.set(key, value)
     stream.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
