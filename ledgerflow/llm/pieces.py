@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ NO_PIECE = -1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BIGRAM_BITS = 22
 _PAIR_BITS = 20
+_DIRECTORY_BITS = 18
 
 
 class _Words(NamedTuple):
@@ -81,11 +83,14 @@ class Tokenizer:
         prefixes = sorted(hashes, key=hashes.get)
         slots = {prefix: slot for slot, prefix in enumerate(prefixes)}
         self._keys = np.array([hashes[prefix] for prefix in prefixes], np.uint64)
+        leading_bits = np.arange(1 << _DIRECTORY_BITS, dtype=np.uint64) << np.uint64(64 - _DIRECTORY_BITS)
+        self._directory = np.searchsorted(self._keys, leading_bits).astype(np.int32)
         self._parents = np.array([slots[prefix[:-1]] for prefix in prefixes], np.int32)
         self._piece_ids = np.array([normal.get(prefix, NO_PIECE) for prefix in prefixes], np.int32)
         bigrams = "".join({piece[at : at + 2] for piece in normal for at in range(len(piece) - 1)})
         self._inner_bigrams = _bigram_slots(code_points(bigrams))[::2]
         self._judged: np.ndarray | None = None
+        self._histories: dict[int, list[tuple[float, str, str]]] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> Tokenizer:
@@ -163,7 +168,7 @@ class Tokenizer:
         ends, slots = np.arange(len(codes)), np.zeros(len(codes), np.intp)
         for row in lattice[::-1]:
             hashes = (self._keys[slots] + codes[ends] + np.uint64(1)) * np.uint64(_HASH_BASE)
-            found = np.searchsorted(self._keys, hashes).clip(max=len(self._keys) - 1)
+            found = self._probe(hashes)
             # With the same prefix, equal hashes mean the same last character: no collision gets through.
             is_hit = (self._keys[found] == hashes) & (self._parents[found] == slots)
             ends, slots = ends[is_hit], found[is_hit]
@@ -173,6 +178,16 @@ class Tokenizer:
         lattice[-1, lattice[-1] == NO_PIECE] = self._unknown
         return lattice.reshape(len(lattice), length, n_words)
 
+    def _probe(self, hashes: np.ndarray) -> np.ndarray:
+        """The first of the sorted keys that is no less than each hash, or the last. Leading bits say where to look."""
+        hashes = np.minimum(hashes, self._keys[-1])
+        found = self._directory[(hashes >> np.uint64(64 - _DIRECTORY_BITS)).view(np.int64)].astype(np.intp)
+        behind = np.flatnonzero(self._keys[found] < hashes)
+        while len(behind):
+            found[behind] += 1
+            behind = behind[self._keys[found[behind]] < hashes[behind]]
+        return found
+
     def _viterbi(self, matrix: np.ndarray) -> np.ndarray:
         """For words that are the columns of `matrix`, the last piece of the best path to each character."""
         lattice = self._lattice(matrix)
@@ -209,18 +224,38 @@ class Tokenizer:
         return self._judged
 
     def _can_follow(self, left: int, right: int) -> bool:
-        pieces = [self.model.pieces[each] for each in (left, right) if each != self._unknown]
-        return self._merge("".join(pieces)) == pieces
-
-    def _merge(self, text: str) -> list[str]:
-        """BPE of the few characters of two pieces: the best merge first, and of equal ones the leftmost."""
-        symbols = list(text)
-        while priorities := [self._priority.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]:
-            if (best := max(priorities)) == -math.inf:
+        """Replay the merges of both pieces, the best first and of equal ones the leftmost: none may span the two."""
+        if self._unknown in (left, right):
+            return all(each == self._unknown or self._history(each) for each in (left, right))
+        lefts, rights = self._history(left), self._history(right)
+        i = j = 0
+        while lefts and rights:
+            (on_left, _, last), (on_right, first, _) = lefts[i], rights[j]
+            across = self._priority.get(last + first)
+            if across is not None and on_left < across >= on_right:
                 break
-            at = priorities.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+            if on_right > on_left:
+                j += 1
+            elif on_left > -math.inf:
+                i += 1
+            else:
+                return True
+        return False
+
+    def _history(self, piece: int) -> list[tuple[float, str, str]]:
+        """At each step of a piece's BPE, the next merge's priority and the outer symbols; none if BPE misses it."""
+        if piece not in self._histories:
+            symbols, steps = list(self.model.pieces[piece]), []
+            while True:
+                priorities = [self._priority.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+                best = max(priorities, default=-math.inf)
+                steps.append((best, sys.intern(symbols[0]), sys.intern(symbols[-1])))
+                if best == -math.inf:
+                    break
+                at = priorities.index(best)
+                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            self._histories[piece] = steps if len(symbols) == 1 else []
+        return self._histories[piece]
 
     def _read_back(self, last: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow the backpointers. Returns the ids, word after word, and their number per word."""
