@@ -2,7 +2,8 @@
 
 A logistic regression learns the effects of category, kind of receipt, lateness, kind of supplier
 and size within the category. All of these are discrete, so it is fitted on weighted cells and not
-on claims. Each member then gets an offset, shrunk towards zero, for how their own claims fared.
+on claims: by MLlib if the levels are few enough to broadcast, and otherwise by joins, to the same
+optimum. Each member then gets an offset, shrunk towards zero, for how their own claims fared.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgerflow.expenses import accounting_month, category, member, tax_id
 from ledgerflow.functions.dates import month_number
 from ledgerflow.functions.parsing import parse_money, parse_time, text_or_empty
+from ledgerflow.models.effects import backfit
 from ledgerflow.operators.columns import derive
-from ledgerflow.operators.joins import Lookup, lookup
-from ledgerflow.storage import materialize, measure
+from ledgerflow.operators.joins import Lookup, broadcast_limit, lookup, row_bytes
+from ledgerflow.storage import measure
 
 FACTORS = ["category", "receipt", "lateness", "supplier", "size"]
 # Inverse variances of the normal priors on a factor's effect and on a member's, in log-odds.
@@ -43,12 +45,13 @@ def score_disallowance(export: DataFrame, first_scored_month: date = date(2023,
         return scored.select("row_no", "disallowed", F.lit(0.5).alias("probability"))
 
     label = F.col("disallowed")
-    cells = materialize(
-        claims.groupBy(*FACTORS).agg(
-            F.count_if(is_training & label).alias("n_yes"), F.count_if(is_training & ~label).alias("n_no")
-        )
+    cells = claims.groupBy(*FACTORS).agg(
+        F.count_if(is_training & label).alias("n_yes"), F.count_if(is_training & ~label).alias("n_no")
     )
-    odds = Lookup(_fit_cells(cells, seen["n"]), FACTORS)
+    # Every level occurs in a cell, so the cells' size bounds that of the levels and their effects.
+    cells, held = measure(cells, n_bytes=F.expr(f"sum({row_bytes(cells)})"))
+    has_few_levels = held["n_bytes"] < broadcast_limit(export.sparkSession)
+    odds = Lookup(_fit_cells(cells, seen["n"]) if has_few_levels else _backfit_cells(cells), FACTORS)
 
     expected = 1 / (1 + F.exp(-F.col("log_odds")))
     offset = F.sum(label.cast("int") - expected) / (F.sum(expected * (1 - expected)) + MEMBER_PRIOR)
@@ -78,6 +81,13 @@ def _claims(export: DataFrame) -> DataFrame:
     ).drop("gross", "issued")
 
 
+def _backfit_cells(cells: DataFrame) -> DataFrame:
+    """What `_fit_cells` gives, with no effect held outside a table."""
+    extra = F.when(F.col("n_yes") + F.col("n_no") > 0, CELL_PRIOR).otherwise(0.0)
+    weighted = cells.withColumns({"yes": F.col("n_yes") + extra, "no": F.col("n_no") + extra})
+    return backfit(weighted, FACTORS, FACTOR_PRIOR)
+
+
 def _fit_cells(cells: DataFrame, n_claims: int) -> DataFrame:
     """The fitted `log_odds` of every cell, also of those that have no training claims."""
     levels = cells.withColumn("levels", F.array(*[F.concat_ws("=", F.lit(name), name) for name in FACTORS]))

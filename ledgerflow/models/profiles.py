@@ -1,10 +1,16 @@
 """Spending styles: members clustered by the mix of categories that they claim.
 
 A profile is sparse: it costs as much as the categories that its member uses, however many there are.
+The centres are dense, so MLlib fits them only if they are small enough to broadcast. Otherwise they stay a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from itertools import islice
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -13,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ledgerflow.operators.joins import lookup
+from ledgerflow.models.sparse_means import k_means
+from ledgerflow.operators.joins import broadcast_limit, lookup
 from ledgerflow.operators.keys import number_rows
 from ledgerflow.storage import materialize, measure
 
@@ -21,6 +28,9 @@ CARD = "nucarteiraparlamentar"
 # In effect no limit: every iteration of k-means lowers its cost, so it ends when no member moves.
 MAX_ITERATIONS = 2**31 - 1
 MAX_STARTS = 20
+_DOUBLE_BYTES = 8
+
+Fit = TypeVar("Fit")
 
 
 def cluster_members(curated: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
@@ -35,7 +45,11 @@ def cluster_members(curated: DataFrame, k: int = 5, starts: int = 3) -> DataFram
         return numbered.selectExpr(CARD, "n_expenses", "int(number) AS cluster_no", "0D AS distance")
 
     shares = members.select(CARD, "n_expenses", F.inline("profile"))
-    assigned = _nearest(shares, _fit_centres(_vectors(members, seen["last"] + 1), k, starts))
+    n_places = seen["last"] + 1
+    if k * n_places * _DOUBLE_BYTES < broadcast_limit(curated.sparkSession):
+        assigned = _nearest(shares, _fit_centres(_vectors(members, n_places), k, starts))
+    else:
+        assigned = _cluster_by_joins(shares, k, starts)
     placed = materialize(shares.join(assigned, CARD))
     sizes = placed.groupBy("cluster_no").agg(F.countDistinct(CARD).alias("n_members"))
     totals = placed.groupBy("cluster_no", "place").agg(F.sum("share").alias("total"))
@@ -81,18 +95,28 @@ def _nearest(shares: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, k: int, starts: int) -> np.ndarray:
+    def fit(seed: int) -> tuple[float, list[list[float]]] | None:
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, initSteps=3).fit(points)
+        sizes = model.summary.clusterSizes
+        if len(sizes) < k or not min(sizes):
+            return None
+        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+
     points = points.persist()
     try:
-        full = []
-        for seed in range(MAX_STARTS):
-            model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, initSteps=3).fit(points)
-            sizes = model.summary.clusterSizes
-            if len(sizes) == k and min(sizes) > 0:
-                full.append((model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
-            if len(full) == starts:
-                break
+        return np.array(min(_full_fits(fit, starts))[1])
     finally:
         points.unpersist()
-    if not full:
-        raise ArithmeticError(f"no start gave {k} clusters that all have members")
-    return np.array(min(full)[1])
+
+
+def _cluster_by_joins(shares: DataFrame, k: int, starts: int) -> DataFrame:
+    entries = shares.selectExpr(f"{CARD} AS point", "place", "share AS value")
+    tightest = min(_full_fits(partial(k_means, entries, k), starts), key=lambda clusters: clusters.cost)
+    return tightest.assigned.selectExpr(f"point AS {CARD}", "cluster_no")
+
+
+def _full_fits(fit: Callable[[int], Fit | None], starts: int) -> list[Fit]:
+    """The fits of the first seeds that leave no cluster empty."""
+    if full := list(islice(filter(None, map(fit, range(MAX_STARTS))), starts)):
+        return full
+    raise ArithmeticError("no start gave clusters that all have members")
