@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import count, islice
 from urllib.error import HTTPError
-from urllib.parse import urljoin, urlsplit
+from urllib.parse import parse_qsl, urljoin, urlsplit
 from urllib.request import Request
 
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.functions.parsing import text_or_empty
+from ledgerflow.operators.joins import lookup
 from ledgerflow.sources.http import NETWORK_ERRORS, USER_AGENT, Opener, open_url, url_quoted
-from ledgerflow.sources.page_ranges import FIRST_PAGE, read_page_ranges
+from ledgerflow.sources.page_ranges import FIRST_PAGE, last_page, page_url, read_page_ranges
 from ledgerflow.storage import materialize, measure
 
 OK = 200
@@ -84,6 +85,18 @@ class ApiClient:
                 time.sleep(self.retry_wait_seconds)
             url = _next_url(response)
 
+    def n_pages(self, first: str) -> int:
+        """How long the scan from the url `first` seems to be, from a few of its pages."""
+
+        def leads_on(page: int) -> bool:
+            url = page_url(first, page)
+            answer = next((each for each in self.scan(url) if each["status"] != TOO_MANY_REQUESTS), None)
+            # A site that ignores page numbers, or starts over beyond the last, links to another number.
+            query = (answer and _next_url(answer) or "").partition("?")[2]
+            return dict(parse_qsl(query)).get("page") == str(page + 1)
+
+        return last_page(leads_on)
+
     def _get(self, url: str) -> dict:
         """What was sent and what came back; `status` is None if the server gave no answer."""
         scheme, host = urlsplit(self.base_url)[:2]
@@ -157,10 +170,27 @@ def request_scans(scans: DataFrame, client: ApiClient, connections: int = 8) ->
     return starts.mapInArrow(fetch, from_arrow_schema(_LOG))
 
 
+def count_pages(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
+    """Fill in the `n_pages` that `scans` lack by probing the API, so that even a first read can be split.
+
+    Scans with equal filters are probed once. The counts are stored, and the probed pages are not.
+    """
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("probed", pa.array(map(client.n_pages, batch["start"].to_pylist()), pa.int64()))
+
+    known = F.col("n_pages") if "n_pages" in scans.columns else F.lit(None).cast("long")
+    starts = scans.withColumn("start", first_url(client.base_url))
+    unknown = starts.where(known.isNull()).select("start").repartition(connections, "start").distinct()
+    counted = lookup(starts, unknown.mapInArrow(probe, "start string, probed long"), ["start"], "left")
+    return counted.withColumn("n_pages", F.coalesce(known, "probed")).drop("start", "probed")
+
+
 def fetch_responses(scans: DataFrame, client: ApiClient, connections: int = 8) -> DataFrame:
     """The stored responses that `pages.walk_scans` needs. Scans with equal filters are requested once.
 
-    If `scans` have `n_pages`, such as the count of their last audit, those too long for one connection's share
+    If `scans` have `n_pages`, from their last audit or `count_pages`, those too long for one connection's share
     are read in ranges of pages by several tasks. The count is only a hint and changes no record.
     """
     hint = F.col("n_pages") if "n_pages" in scans.columns else F.lit(1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 FIRST_PAGE = "page=1"
+# Page numbers are logged in 32 bits.
+MOST_PAGES = 1 << 30
 # Requests pages from a url on, up to any of some others, and gives the log of that.
 Follow = Callable[[str, Collection[str]], Iterator[pa.RecordBatch]]
 
@@ -40,7 +43,26 @@ class PageRangeReader(DataSourceReader):
 
     def _starts(self, first: str) -> list[str]:
         pages = range(1, max(self.n_pages[first], 1) + 1, self.range_pages)
-        return [f"{first.removesuffix(FIRST_PAGE)}page={page}" for page in pages]
+        return [page_url(first, page) for page in pages]
+
+
+def page_url(first: str, page: int) -> str:
+    """The url of a page of the scan that begins at `first`."""
+    return f"{first.removesuffix(FIRST_PAGE)}page={page}"
+
+
+def last_page(leads_on: Callable[[int], bool]) -> int:
+    """The first page that doesn't lead on to the following one, by doubling and then bisecting.
+
+    A scan of n pages takes about 2 log2(n) probes. A page that fails in mid-scan may be taken for the end. If
+    every probe leads on, nothing is learned, and the scan counts as one page: it is then followed by one task.
+    """
+    before, end = 0, 1
+    while leads_on(end):
+        if end >= MOST_PAGES:
+            return 1
+        before, end = end, 2 * end
+    return bisect_left(range(end), True, lo=before + 1, key=lambda page: not leads_on(page))
 
 
 def read_page_ranges(

@@ -16,6 +16,7 @@ from ledgerflow.operators.filters import match_filters
 from ledgerflow.operators.pruning import wanted_values
 from ledgerflow.sources import api, files
 from ledgerflow.sources.downloads import BulkSource, mirror_latest, requested
+from ledgerflow.sources.page_ranges import last_page
 from ledgerflow.sources.pages import walk_scans
 from ledgerflow.sources.transfers import PARTS_FOLDER
 from tests import made_up
@@ -56,6 +57,39 @@ def test_one_scan_is_fetched_by_several_tasks_and_each_page_once(spark, tmp_path
     assert sorted(records.collect()) == list(enumerate(site.answers, 1))
 
 
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 4, 5, 64, 65, 1000, 3_000_000])
+def test_the_last_page_is_found_in_few_probes(n_pages):
+    probed = []
+    assert last_page(lambda page: probed.append(page) or page < n_pages) == n_pages
+    assert len(set(probed)) == len(probed) <= 2 * n_pages.bit_length()
+
+
+def test_probing_waits_out_throttling_and_is_not_led_on_for_ever(tmp_path):
+    answers = {**paged_table("busy", 6), **paged_table("wraps", 3), **paged_table("stuck", 6)}
+    answers[page_url("busy", 4)][:0] = [(429, b"")] * 2
+    answers[page_url("wraps", 4)] = answers[page_url("wraps", 1)]
+    answers[page_url("stuck", 2)] = [(429, b"")]
+    answers[page_url("cursor", 1)] = [page(f"{API}?cursor=abc")]
+    client = api.ApiClient(API, retry_wait_seconds=0, max_retries=2, opener=FakeSite(answers, tmp_path))
+    expected = {"busy": 6, "wraps": 3, "stuck": 2, "cursor": 1, "absent": 1}
+    assert {table: client.n_pages(page_url(table, 1)) for table in expected} == expected
+    assert last_page(lambda page: True) == 1
+
+
+def test_a_scan_of_unknown_length_is_probed_once_and_then_split(harsh_spark, tmp_path):
+    site = FakeSite({**paged_table("new", 40), **paged_table("known", 2)}, tmp_path)
+    client, scans = api.ApiClient(API, opener=site), scans_of(harsh_spark, {"new": None, "known": 2})
+    scans = scans.union(scans.where("scan_id = 0").withColumn("scan_id", F.lit(2)))
+    counted = api.count_pages(scans, client, connections=4)
+    assert sorted(counted.select("scan_id", "n_pages").collect()) == [(0, 40), (1, 2), (2, 40)]
+    assert len(site.requests()) == 12
+
+    responses = api.fetch_responses(counted, client, connections=4)
+    assert len(site.requests()) == 12 + 42
+    assert responses.where(F.col("url").contains("/new/")).select(F.input_file_name()).distinct().count() == 4
+    assert walk_scans(scans, responses, API).records(["sguf"]).count() == 2 * (40 + 2 + 40)
+
+
 def test_ranges_equal_the_sequential_walk_whatever_the_count_says(spark, tmp_path_factory):
     counted = {"grown": 8, "shrunk": 30, "skips": 14, "loops": 14, "breaks": 14, "busy": 14, "unknown": None}
     answers = {url: answer for table in counted for url, answer in paged_table(table, 14).items()}
