@@ -33,10 +33,10 @@ from ledgerflow.plans import (
 from ledgerflow.plans.runs import Run
 from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
-from ledgerflow.sinks import AppendSink, Table, open_keyed_table, open_table, open_topic
+from ledgerflow.sinks import AppendSink, JdbcTable, Table, open_keyed_table, open_table, open_topic
 from ledgerflow.sinks.destinations import MAX_ROW_BYTES, DatabaseDestination, FolderDestination
 from ledgerflow.sinks.exports import CsvExport
-from ledgerflow.sources.api import RETRY_WAIT_SECONDS, ApiClient, fetch_responses
+from ledgerflow.sources.api import RETRY_WAIT_SECONDS, ApiClient, count_pages, fetch_responses
 from ledgerflow.sources.downloads import BulkSource, mirror_latest, requested
 from ledgerflow.sources.http import USER_AGENT
 from ledgerflow.sources.pages import walk_scans
@@ -95,7 +95,10 @@ def load_curated(spark: SparkSession, arguments: Arguments) -> int:
 
 def load_new(spark: SparkSession, arguments: Arguments) -> int:
     """Append the snapshots whose content the typed table doesn't have yet."""
-    snapshots, table = _snapshots(_run(spark, arguments), arguments), Table(spark, arguments.table, CURATED)
+    table = _typed_table(spark, arguments.table)
+    if isinstance(table, JdbcTable):
+        raise ValueError("load-new keeps a ledger with the table, and so needs a folder or a catalog table")
+    snapshots = _snapshots(_run(spark, arguments), arguments)
     curated.load_new_snapshots(snapshots, table)
     loads = table.read(curated.LOADS).join(snapshots.files, ["file_id", "uri"], "left_semi")
     return _report(loads.where(~loads.status.isin(curated.LOADED, curated.REPEAT)))
@@ -130,12 +133,16 @@ def load_api(spark: SparkSession, arguments: Arguments) -> int:
         _run(spark, arguments), spark.read.parquet(arguments.scans), _typed_table(spark, arguments.table)
     )
     responses, failed = run.table("responses"), run.table("failed_scans")
-    run.step("fetch", lambda: responses.append(fetch_responses(scans, client, arguments.connections), run.label))
+
+    def fetch() -> None:
+        sized = count_pages(scans, client, arguments.connections) if arguments.count_pages else scans
+        responses.append(fetch_responses(sized, client, arguments.connections), run.label)
 
     def load() -> None:
         walk = walk_scans(scans, responses.read(), client.base_url)
         refresh.load_api(walk, table, run.table("rejects"), failed, run.label)
 
+    run.step("fetch", fetch)
     run.step("load", load)
     return _report(failed.read())
 
@@ -304,10 +311,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     reads_downloads(command(mirror, "target"), or_files=False)
 
-    for options in (
-        command(load_api, "scans", "api-url", "table", "work"),
-        command(fetch_api, "scans", "api-url", "log", "work"),
-    ):
+    loading = command(load_api, "scans", "api-url", "table", "work")
+    loading.add_argument("--count-pages", action="store_true", help="probe each scan's length, to split long ones")
+    for options in (loading, command(fetch_api, "scans", "api-url", "log", "work")):
         options.add_argument("--user-agent", default=USER_AGENT)
         options.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds after a 429")
         options.add_argument("--max-retries", type=int, help="give up after so many 429s in a row; by default never")

@@ -16,7 +16,8 @@ from ledgerflow.expenses import TYPED_FIELDS
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.keys import allot_ranges
 from ledgerflow.operators.validation import judge_types, take_typed
-from ledgerflow.sinks import AppendSink, Label, Table
+from ledgerflow.sinks import AppendSink, CatalogTable, Label, Table
+from ledgerflow.sinks.catalog import CatalogLoad
 from ledgerflow.sinks.tables import Transaction
 from ledgerflow.sources.snapshots import AnySnapshots, Snapshots
 from ledgerflow.spec import Field
@@ -48,7 +49,9 @@ def load_snapshots(
             transaction.append(_numbered_rows(typed, loads))
 
 
-def load_new_snapshots(snapshots: Snapshots, table: Table, fields: Sequence[Field] = TYPED_FIELDS) -> None:
+def load_new_snapshots(
+    snapshots: Snapshots, table: Table | CatalogTable, fields: Sequence[Field] = TYPED_FIELDS
+) -> None:
     """Like `load_snapshots`, but safe to repeat: no content is loaded twice.
 
     The ledger of finished loads is the table's part `LOADS`, committed together with the rows. A
@@ -59,7 +62,9 @@ def load_new_snapshots(snapshots: Snapshots, table: Table, fields: Sequence[Fiel
         stage_new_snapshots(transaction, snapshots, fields)
 
 
-def stage_new_snapshots(transaction: Transaction, snapshots: Snapshots, fields: Sequence[Field] = TYPED_FIELDS) -> None:
+def stage_new_snapshots(
+    transaction: Transaction | CatalogLoad, snapshots: Snapshots, fields: Sequence[Field] = TYPED_FIELDS
+) -> None:
     """The writes of `load_new_snapshots`, without the commit."""
     ledger = transaction.read(LOADS) if transaction.n_folders(LOADS) else None
     if ledger is not None:

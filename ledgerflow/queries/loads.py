@@ -51,7 +51,7 @@ def resume_curated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each file's status and what the table holds from it, as after a run that never stopped.
     """
-    table = tables.new_table(spark, "curated", CURATED.with_fields(Field("file_id", "bigint")))
+    table = tables.new_named_table(spark, CURATED.with_fields(Field("file_id", "bigint")))
     snapshots = tables.snapshots(spark, data_dir)
     halfway = snapshots.files.agg(F.percentile_approx("file_id", 0.5)).first()[0]
     curated.load_new_snapshots(snapshots.narrow(snapshots.files.where(F.col("file_id") <= halfway)), table)

@@ -77,7 +77,7 @@ def stored_raw(spark: SparkSession, data_dir: str) -> KeyedTable:
 
 def named_curated(spark: SparkSession, data_dir: str) -> CatalogTable:
     """A typed table in the catalog, filled with the stored rows."""
-    table = CatalogTable(spark, new_namespace(), "typed_claims", CURATED, scratch_path(spark, "namespace")).create()
+    table = new_named_table(spark, CURATED).create()
     table.append(curated(spark, data_dir))
     return table
 
@@ -93,6 +93,10 @@ def new_namespace() -> str:
     return f"expenses_{uuid.uuid4().hex}"
 
 
+def new_named_table(spark: SparkSession, spec: TableSpec) -> CatalogTable:
+    return CatalogTable(spark, new_namespace(), "typed_claims", spec, scratch_path(spark, "namespace"))
+
+
 def new_named_keyed_table(spark: SparkSession, spec: TableSpec) -> CatalogKeyedTable:
     return CatalogKeyedTable(spark, new_namespace(), "raw_claims", spec, scratch_path(spark, "namespace"))
 

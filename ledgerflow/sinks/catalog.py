@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sinks.keyed import Upsert, bucket_sql, default_buckets, shown
-from ledgerflow.sinks.tables import ConcurrentWriteError, Label
+from ledgerflow.sinks.tables import ROWS, ConcurrentWriteError, Label
 from ledgerflow.spec import Field, TableSpec, literal, quoted
-from ledgerflow.storage import Location
+from ledgerflow.storage import Location, write_parquet
 
 DEFAULT_SLICES = 64
 # Lies beside a load's files, where readers ignore it, and so is published together with them.
 _RECEIPT = "_receipt.json"
+_PART = "beside-"
 _SLICES, _LAST_WRITE = "ledgerflow.slices", "ledgerflow.last_write"
 
 
@@ -53,16 +54,15 @@ class _NamedTable:
             raise ValueError(f"{self.name} exists with other columns")
         return self
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        return shown(self.spark.table(self.name), self.spec, with_version)
-
     def unlisted_folders(self) -> list[str]:
         """Replaced and unfinished data folders. They can be removed while nothing reads or writes the table."""
         listed = {Location(self.spark, self._describe(partition)["location"]).uri for partition in self._partitions()}
+        return [uri for uri in self._written(self.PARTITION) if uri not in listed]
+
+    def _written(self, prefix: str) -> list[str]:
         root = Location(self.spark, self._describe()["location"])
         writes = [root / name for name in root.names() if name.startswith("write-")]
-        found = [f"{write.uri}/{name}" for write in writes for name in write.names() if name.startswith(self.PARTITION)]
-        return [uri for uri in found if uri not in listed]
+        return [f"{write.uri}/{name}" for write in writes for name in write.names() if name.startswith(prefix)]
 
     def _layout(self) -> str:
         return ""
@@ -100,10 +100,20 @@ class _NamedTable:
 
 
 class CatalogTable(_NamedTable):
-    """A table that loads append to, each as one partition `load_no`. Loads must be its only writer."""
+    """A table that loads append to, each as one partition `load_no`. Loads must be its only writer.
+
+    A load may also add to other parts, such as a ledger. Those are published with it, and SQL doesn't see them.
+    """
 
     PARTITION = "load_no"
 
+    def read(self, part: str = ROWS) -> DataFrame:
+        return shown(self.spark.table(self.name), self.spec) if part == ROWS else self.begin().read(part)
+
+    def unlisted_folders(self) -> list[str]:
+        listed = {uri for folders in self._last_load()[1].get("parts", {}).values() for uri in folders}
+        return super().unlisted_folders() + [uri for uri in self._written(_PART) if uri not in listed]
+
     def has(self, label: Label | None) -> bool:
         return label is not None and self._last_load()[1]["labels"].get(label.writer, -1) >= label.number
 
@@ -116,7 +126,7 @@ class CatalogTable(_NamedTable):
                 load.append(rows)
 
     def _last_load(self) -> tuple[int, dict[str, Any]]:
-        """Its number and its receipt, which has the largest id and the labels of all loads so far."""
+        """Its number and its receipt, which has the largest id, the labels and the other parts of all loads so far."""
         number = max(self._partitions(), default=0)
         if not number:
             return 0, {"last_id": None, "labels": {}}
@@ -130,6 +140,7 @@ class CatalogLoad:
         self._table, self._folder = table, table._new_folder()
         last_number, self._receipt = table._last_load()
         self._number = last_number + 1
+        self._parts: dict[str, list[str]] = self._receipt.setdefault("parts", {})
         if label:
             if self._receipt["labels"].get(label.writer, -1) >= label.number:
                 raise ConcurrentWriteError(f"{table.name} already has {label}")
@@ -146,8 +157,26 @@ class CatalogLoad:
     def last_id(self) -> int:
         return self._receipt["last_id"] or 0
 
-    def append(self, rows: DataFrame) -> None:
-        """Stage rows, whose ids must all be larger than those before."""
+    def n_folders(self, part: str) -> int:
+        return len(self._parts.get(part, []))
+
+    def read(self, part: str) -> DataFrame:
+        """A part other than the rows, with what this load has added to it."""
+        if not self.n_folders(part):
+            raise FileNotFoundError(f"{self._table.name} has no {part}")
+        return self._table.spark.read.parquet(*self._parts[part])
+
+    def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame | None:
+        """Stage rows of the table, or of another part; only the latter are returned, as stored."""
+        if part == ROWS:
+            return self._append_rows(rows)
+        folder = self._folder / f"{_PART}{uuid.uuid4().hex}"
+        write_parquet(rows, folder.uri)
+        self._parts.setdefault(part, []).append(folder.uri)
+        return self._table.spark.read.schema(rows.schema).parquet(folder.uri)
+
+    def _append_rows(self, rows: DataFrame) -> None:
+        """Their ids must all be larger than those before."""
         table, before = self._table, self._receipt["last_id"]
         ids = F.col(quoted(table.spec.identity)) if table.spec.identity else F.lit(None).cast("long")
         seen = table._stage(rows, F.lit(self._number), self._folder, first=F.min(ids), last=F.max(ids))
@@ -194,6 +223,9 @@ class CatalogKeyedTable(_NamedTable):
         super().__init__(spark, namespace, name, spec, location)
         self._n_buckets, self._max_slices = n_buckets or default_buckets(spark), max_slices
 
+    def read(self, with_version: bool = False) -> DataFrame:
+        return shown(self.spark.table(self.name), self.spec, with_version)
+
     def has(self, label: Label | None) -> bool:
         return label is not None and int(self._properties().get(_label_property(label), -1)) >= label.number
 

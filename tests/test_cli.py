@@ -8,7 +8,7 @@ import pytest
 
 from ledgerflow import cli
 from ledgerflow.expenses import CURATED, RAW, SOURCE_FIELDS
-from ledgerflow.queries.tables import RECORDED_API
+from ledgerflow.queries.tables import RECORDED_API, new_namespace
 from ledgerflow.sinks import FolderTopic, KeyedTable, Table
 from ledgerflow.sources.api import ApiClient
 from ledgerflow.sources.downloads import BulkSource
@@ -51,6 +51,13 @@ def test_a_refused_file_shows_in_the_exit_status(command, spark, tmp_path):
     assert [Table(spark, f"{tmp_path}/{name}").read().count() for name in "cn"] == [2, 2]
 
 
+def test_new_content_is_loaded_into_a_catalog_table_once(command, spark):
+    name = f"{new_namespace()}.claims"
+    for _ in range(2):
+        assert command(f"load-new --files ~/files --table catalog:{name} --work ~/w") == 0
+    assert sorted(row.id for row in spark.table(name).collect()) == [1, 2]
+
+
 def test_records_go_from_a_site_through_a_topic_to_both_tables(command, spark, tmp_path, monkeypatch):
     site = FakeSite({"https://files.example.invalid/set/claims.csv.gz": [(200, SNAPSHOT)]}, tmp_path)
     monkeypatch.setattr(cli, "BulkSource", partial(BulkSource, opener=site))

@@ -58,6 +58,24 @@ def test_a_stopped_load_shows_nothing_and_takes_no_ids(spark, datasets, catalog,
         catalog.typed.append(given(spark, "curated_expenses", {"id": 41}))
 
 
+def test_a_ledger_is_published_with_its_rows_or_not_at_all(spark, catalog):
+    def stage(load, number):
+        load.append(spark.range(number, number + 1), "ledger")
+        load.append(given(spark, "curated_expenses", {"id": number}))
+
+    table = catalog.typed
+    stage(table.begin(), 50)
+    with pytest.raises(FileNotFoundError):
+        table.read("ledger")
+    for number in (41, 43):
+        with table.begin() as load:
+            stage(load, number)
+        table.append(given(spark, "curated_expenses", {"id": number + 1}))
+    assert sorted(row.id for row in table.read("ledger").collect()) == [41, 43]
+    assert sorted(row.id for row in spark.table(table.name).collect()) == [40, 41, 42, 43, 44]
+    assert len(table.unlisted_folders()) == 2
+
+
 def test_the_typing_rules_in_sql_are_those_of_the_loads(spark):
     odd = [None, "0e50", "1e-99999999", "2147483648", " 12 ", "2021.0", "2021-02-30", "0000-01-01", "AB  ", "ABC"]
     texts = [*made_up.NOTES, *made_up.AMOUNTS, *made_up.BAD_AMOUNTS, *made_up.TIMES, *odd]

@@ -63,8 +63,9 @@ def test_snapshots_load_into_a_database(spark, sample_dir):
     assert_same_rows(rows_of(table.read()), [{"id": number, **row} for number, row in enumerate(added, start=1)])
 
 
-def test_loading_new_snapshots_again_adds_nothing(spark, snapshots):
-    table = tables.new_table(spark, "curated", CURATED)
+@pytest.mark.parametrize("is_named", [False, True], ids=["folder", "catalog"])
+def test_loading_new_snapshots_again_adds_nothing(spark, snapshots, is_named):
+    table = tables.new_named_table(spark, CURATED) if is_named else tables.new_table(spark, "curated", CURATED)
     curated.load_new_snapshots(snapshots, table)
     first = rows_of(table.read())
     refetched = snapshots.narrow(snapshots.files.withColumn("file_id", -snapshots.files.file_id))
