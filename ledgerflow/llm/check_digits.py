@@ -65,6 +65,13 @@ def is_ip_address(text: Column) -> Column:
     return F.forall(F.split(text, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def is_ipv6_address(text: Column) -> Column:
+    """Eight groups of up to four hex digits, or three to seven around one `::`. With fewer it names no host."""
+    n_groups = F.regexp_count(text, F.lit("[^:]+"))
+    is_whole = F.when(text.contains("::"), n_groups.between(3, 7)).otherwise(n_groups == 8)
+    return is_whole & ~text.rlike("[^:]{5}|:::|::.*::|^:[^:]|[^:]:$")
+
+
 def is_issued_ssn(text: Column) -> Column:
     """No part of a US social security number is zero, and its area is neither 666 nor above 899."""
     return ~text.rlike("^(?:000|666|9)|-00-|0000$")

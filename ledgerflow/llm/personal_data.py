@@ -112,6 +112,12 @@ _IBAN = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
+_HOST_CUES = ("ip", "host", "client", "login")
+# The leading digits and the grouping of Visa, Mastercard and Discover numbers, and of American Express ones.
+_ISSUED_CARD = (
+    "(?:(?:4[0-9]{3}|5[1-5][0-9]{2}|2[2-7][0-9]{2}|6011|65[0-9]{2})(?:[ -]?[0-9]{4}){3}"
+    "|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
+)
 _is_cpf = partial(check_digits.passes_mod_11, weights=check_digits.CPF_WEIGHTS)
 
 # Possessive repeats and the look-behinds change no match. Without them, the JVM's matcher overflows its
@@ -130,7 +136,7 @@ BASE = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         0.6,
         check_digits.is_ip_address,
-        cues=("ip", "host", "client", "login"),
+        cues=_HOST_CUES,
         counter_cues=("version", "release", "build", "section", "versión"),
         always=True,
     ),
@@ -193,6 +199,24 @@ FURTHER = (
         ("commit", "checksum", "sha256", "public"),
     ),
     Recognizer("birth_date", _alone(_DATE), 0.2, cues=_BIRTH_CUES),
+    # Next to its expiry date, a card number is part of a longer run of digits, which fails the check as a whole.
+    Recognizer(
+        "adjoined_card",
+        rf"(?=[2-6][0-9]{{3}})(?<![0-9])(?:(?<=[0-9][ -]){_ISSUED_CARD}(?![0-9])|{_ISSUED_CARD}(?=[ -][0-9]))",
+        0.3,
+        check_digits.passes_luhn,
+        (*_CARD_CUES, "cvv", "cvc", "exp"),
+        _OTHER_NUMBERS,
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{1,4}+|(?=::))(?:::?+[0-9A-Fa-f]{1,4}+)++(?:::)?+(?![0-9A-Za-z]|\.[0-9])",
+        0.6,
+        check_digits.is_ipv6_address,
+        (*_HOST_CUES, "ipv6"),
+        ("fingerprint", "checksum"),
+        ":",
+    ),
 )
 RECOGNIZERS = BASE + FURTHER
 

@@ -1,13 +1,14 @@
 """Personal data against plain regular expressions. Every address, number and key here is made up for the test."""
 
 import hashlib
+import ipaddress
 import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.llm import personal_data, queries
+from ledgerflow.llm import check_digits, personal_data, queries
 from ledgerflow.llm.personal_data import Recognizer, find_personal_data, mask_personal_data
 from tests.llm.support import CLASHING, document_table, documents, odd_rows, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -110,6 +111,34 @@ def test_words_nearby_move_the_score(spark):
     assert dict(zip(cases, found_in(spark, cases))) == cases
 
 
+def test_a_card_number_is_found_among_other_digits_and_so_is_a_long_address(spark):
+    cases = {
+        "card 4111 1111 1111 1111 12/29": [("adjoined_card", "4111 1111 1111 1111", 0.65)],
+        "1 3782 822463 10005, CVV": [("adjoined_card", "3782 822463 10005", 0.65)],
+        "card 4111 1111 1111 1113 12/29": [],
+        "sums 4111 1111 1111 1111 12": [],
+        "card 4111 1111 1111 1111": [("card", "4111 1111 1111 1111", 0.95)],
+        "from [2001:db8::8a2e:7334]:443.": [("ipv6", "2001:db8::8a2e:7334", 0.6)],
+        "host:2001:DB8:0:0:0:0:0:1: refused": [("ipv6", "2001:DB8:0:0:0:0:0:1", 0.95)],
+        "at 12:30:45, ::1, std::bad::cafe, a[1::2], 00:00:5e:00:53:01": [],
+    }
+    assert dict(zip(cases, found_in(spark, cases))) == cases
+
+
+def test_long_addresses_are_those_of_the_standard_library(spark):
+    def is_address(text):
+        try:
+            return bool(ipaddress.IPv6Address(text).version) and len(re.findall("[^:]+", text)) >= 3
+        except ValueError:
+            return False
+
+    rng, groups = random.Random(0), ["", "0", "db8", "FFFF", "12345"]
+    texts = [":".join(rng.choices(groups, [3, 5, 5, 5, 1], k=rng.randint(1, 10))) for _ in range(3000)]
+    docs = documents(spark, enumerate(texts))
+    confirmed = {row.text for row in docs.where(check_digits.is_ipv6_address(docs.text)).collect()}
+    assert len(confirmed) > 100 and confirmed == set(filter(is_address, texts))
+
+
 def test_a_recognizer_of_ones_own(spark):
     badge = Recognizer("badge", "№[0-9]+", 0.2, cues=["badge"])
     assert found_in(spark, ["№1" + " " * 50 + "badge №22"], recognizers=[badge]) == [[("badge", "№22", 0.55)]]
@@ -128,7 +157,7 @@ def test_masking_joins_spans_that_overlap(spark):
 
 
 def test_very_long_texts_are_searched_to_their_end(spark):
-    runs = ["7" * 500_000, "1 " * 250_000, "a" * 500_000, "a." * 250_000, "+1" + " " * 500_000]
+    runs = ["7" * 500_000, "1 " * 250_000, "a" * 500_000, "a." * 250_000, "+1" + " " * 500_000, "a:" * 250_000]
     *found, (chain,) = found_in(spark, [*(f"{run}, z@y.example" for run in runs), "a@b" + ".c" * 200_000])
     assert found == [[("email", "z@y.example", 0.85)]] * len(runs) and len(chain[1]) == 400_003
     crowded = mask_personal_data(documents(spark, [(1, "é 10.0.0.1," * 60_000)])).first()
