@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ SYMBOLS = "#$%&*|"
 RANGE_IDS = 10_000
 # The report has k · k! rows per part, which is 35,280 for seven filters.
 MAX_FILTERS = 7
+# A document's verdicts travel as the bits of one integer.
+MAX_LISTS = 63
 
 _COUNTS = ("n_words", "n_distinct", "n_capitals", "n_symbols")
 _CHUNK_BYTES = 4 << 20
@@ -160,17 +162,15 @@ def audit_orders(
     left out. An empty table has no parts, and so gives no rows.
     """
     if not 0 < len(filters) <= MAX_FILTERS:
-        raise ValueError(f"every order can be listed for 1 to {MAX_FILTERS} filters")
+        raise ValueError(f"every order can be listed for 1 to {MAX_FILTERS} filters; `audit_overlaps` takes more")
     lost = [f"{name}_lost" for name in _mark_names(marks)]
     counts = ["kept", "removed", "redundant", *lost]
     sizes = pa.schema({"part": "string", **dict.fromkeys(["earlier", "place", *counts], "int64")})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, n_docs, *both in zip(*batch.select(["part", "n_docs", "failing", "marked"]).columns):
-                failing, marked = ([ids.values.to_numpy() for ids in lists] for lists in both)
-                rows = [(part.as_py(), *row) for row in _step_sizes(n_docs.as_py(), failing, marked)]
-                yield pa.record_batch(list(zip(*rows)), schema=sizes)
+        for part, n_docs, failing, marked in _ranges(batches):
+            rows = [(part, *row) for row in _step_sizes(n_docs, failing, marked)]
+            yield pa.record_batch(list(zip(*rows)), schema=sizes)
 
     merged = posting_lists(verdicts, filters, marks, range_ids).mapInArrow(merge, from_arrow_schema(sizes))
     summed = merged.groupBy("part", "earlier", "place").agg(*[F.sum(quoted(name)).alias(name) for name in counts])
@@ -181,6 +181,56 @@ def audit_orders(
     return steps.select("part", "filter_order", "step", *counts[:3], alone, *map(quoted, lost), shapley, "filter")
 
 
+def audit_overlaps(verdicts: DataFrame, filters: Sequence[str] = FILTERS, range_ids: int = RANGE_IDS) -> DataFrame:
+    """One row per `part` and `filter`, for up to `MAX_LISTS` filters, whose orders are too many to list.
+
+    `fails` counts the documents that fail the filter, and `unique_fails` those that fail no other. `shared`
+    maps each filter to the documents that fail both. `mean_removed` is what the filter removes on average over
+    all orders, its Shapley value: of the m filters that a document fails, each comes first in one order of m.
+    `verdicts` and their nulls, repeats and empty table are as in `audit_orders`.
+    """
+    if not filters:
+        raise ValueError("at least one filter is needed")
+    k = len(filters)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, failing, _ in _ranges(batches):
+            sizes = pa.array(_overlap_sizes(failing).tolist(), pa.list_(pa.int64()))
+            yield pa.record_batch({"part": [part] * k, "filter": list(filters), "sizes": sizes})
+
+    lists = posting_lists(verdicts, filters, range_ids=range_ids)
+    merged = lists.mapInArrow(merge, "part string, filter string, sizes array<long>")
+    totals = [F.sum(F.col("sizes")[place]) for place in range(2 * k)]
+    shared = F.map_from_arrays(F.lit(list(filters)), F.array(*totals[k:]))
+    summed = merged.groupBy("part", "filter").agg(F.array(*totals[:k]).alias("by_count"), shared.alias("shared"))
+    return summed.selectExpr(
+        "part",
+        "filter",
+        "shared[filter] AS fails",
+        "by_count[0] AS unique_fails",
+        "aggregate(transform(by_count, (n, others) -> n / (others + 1)), 0D, (total, n) -> total + n) AS mean_removed",
+        "shared",
+    )
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[np.ndarray], list[np.ndarray]]]:
+    """The `part`, `n_docs`, `failing` and `marked` of each row of `posting_lists`."""
+    for batch in batches:
+        for part, n_docs, *both in zip(*batch.select(["part", "n_docs", "failing", "marked"]).columns):
+            yield part.as_py(), n_docs.as_py(), *([ids.values.to_numpy() for ids in lists] for lists in both)
+
+
+def _overlap_sizes(failing: list[np.ndarray]) -> np.ndarray:
+    """For each of k lists: how many of its ids are in 1, 2, ... k lists, and then how many are in each list."""
+    k, anyone = len(failing), postings.union(failing)
+    places = [postings.gallop(anyone, ids) for ids in failing]
+    n_lists = np.bincount(np.concatenate(places))
+    shared = np.diag(list(map(len, failing)))
+    for a, b in combinations(range(k), 2):
+        shared[a, b] = shared[b, a] = np.count_nonzero(~postings.absent(*sorted([failing[a], failing[b]], key=len)))
+    return np.hstack([[np.bincount(n_lists[found] - 1, minlength=k) for found in places], shared])
+
+
 def _step_sizes(n_docs: int, failing: list[np.ndarray], marked: list[np.ndarray]) -> Iterator[tuple[int, ...]]:
     """For each set of earlier filters, as bits, and each other filter: kept, removed, redundant and lost by mark."""
     is_marked = [[~postings.absent(ids, mark) for mark in marked] for ids in failing]
@@ -215,6 +265,8 @@ def _mark_names(marks: DataFrame | None) -> list[str]:
 
 def _bits(names: Sequence[str]) -> Column:
     """An aggregate with one bit for each boolean column that is true in any row."""
+    if len(names) > MAX_LISTS:
+        raise ValueError(f"at most {MAX_LISTS} filters and as many marks can be listed")
     return F.bit_or(sum(F.when(F.col(quoted(name)), 1 << bit).otherwise(0) for bit, name in enumerate(names)))
 
 

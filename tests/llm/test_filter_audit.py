@@ -114,3 +114,29 @@ def test_odd_rows_count_once_per_id(spark):
     found = [{**row, "filter_order": "".join(row["filter_order"])} for row in rows_of(audit.drop("filter"))]
     assert_same_rows(found, run_every_order(rows_of(docs.where("doc_id IS NOT NULL")), rows_of(labels)))
     assert filter_audit.audit_orders(filter_audit.apply_filters(docs.limit(0))).collect() == []
+
+
+def test_overlaps_of_many_filters_equal_set_operations(harsh_spark):
+    names = [f"by {n}" for n in range(2, 2 + filter_audit.MAX_LISTS)]
+    fails = [f"nullif(id % {name[3:]} = 0, false) AS `{name}`" for name in names]
+    verdicts = harsh_spark.range(1, 700).selectExpr("id AS doc_id", "IF(id = 1, NULL, 'hot') AS part", *fails)
+    found = filter_audit.audit_overlaps(verdicts.union(verdicts), names, range_ids=150).collect()
+    assert sorted((row.part, row.filter) for row in found) == sorted((part, n) for part in ("", "hot") for n in names)
+    for part, ids in {"": [1], "hot": range(2, 700)}.items():
+        failing = {name: {doc_id for doc_id in ids if doc_id % int(name[3:]) == 0} for name in names}
+        n_failed = Counter(doc_id for listed in failing.values() for doc_id in listed)
+        for row in (row for row in found if row.part == part):
+            own = failing[row.filter]
+            assert (row.fails, row.unique_fails) == (len(own), sum(n_failed[doc_id] == 1 for doc_id in own))
+            assert row.shared == {name: len(own & failing[name]) for name in names}
+            assert row.mean_removed == pytest.approx(sum(1 / n_failed[doc_id] for doc_id in own))
+
+
+def test_the_mean_removed_is_that_of_all_orders(spark):
+    docs = documents(spark, odd_rows())
+    verdicts = with_clashing_columns(filter_audit.apply_filters(docs)).selectExpr("*", "1 AS sizes", "2 AS filter")
+    steps = run_every_order(rows_of(docs.where("doc_id IS NOT NULL")), [])
+    expected = {(row["part"], row["filter_order"][row["step"] - 1]): row["shapley"] / 120 for row in steps}
+    found = filter_audit.audit_overlaps(verdicts).collect()
+    assert {(row.part, row.filter): row.mean_removed for row in found} == pytest.approx(expected)
+    assert filter_audit.audit_overlaps(verdicts.limit(0)).collect() == []
