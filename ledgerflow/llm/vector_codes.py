@@ -9,6 +9,7 @@ the codebooks are collected. Each round is stored, so a lost executor repeats no
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,12 +25,14 @@ from ledgerflow.llm import balls
 from ledgerflow.llm.texts import chunked_udf
 from ledgerflow.operators.columns import struct_of
 from ledgerflow.spec import quoted
-from ledgerflow.storage import Generations
+from ledgerflow.storage import Generations, Location
 
 MAX_ENTRIES = 256
 # A task works on about so many components at a time: enough to fill the balls, at 8 bytes each.
 BLOCK_COMPONENTS = 2 << 20
 _ROUND = "components binary, code binary, error long, totals array<long>"
+# Lies beside the codes, where Parquet readers ignore it.
+_CODEBOOKS_FILE = "_codebooks.json"
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,26 @@ class Compressed(NamedTuple):
     codes: DataFrame
     codebooks: Codebooks
 
+    def write(self, folder: str) -> None:
+        """Store the codes as Parquet in a new folder. Their codebooks follow last, and mark it as complete."""
+        self.codes.write.parquet(folder)
+        stored = {**vars(self.codebooks), "entries": self.codebooks.entries.ravel().tolist()}
+        text = json.dumps({**stored, "shape": self.codebooks.entries.shape, "sha256": self.codebooks.sha256})
+        (Location(self.codes.sparkSession, folder) / _CODEBOOKS_FILE).create_text(text)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Compressed:
+        """What `write` stored, to decode it or to `encode` further vectors. Altered entries are refused."""
+        file = Location(spark, folder) / _CODEBOOKS_FILE
+        if not file.exists():
+            raise FileNotFoundError(f"{folder} holds no finished codes")
+        stored = json.loads(file.read_text())
+        entries = np.array(stored["entries"], np.int64).reshape(stored["shape"])
+        codebooks = Codebooks(entries, stored["n_components"], stored["scale"])
+        if codebooks.sha256 != stored["sha256"]:
+            raise ValueError(f"the codebooks in {folder} are damaged")
+        return cls(spark.read.parquet(folder), codebooks)
+
 
 def compress(
     vectors: DataFrame,

@@ -111,3 +111,20 @@ def test_no_vectors_give_no_codes_and_huge_ones_are_refused(spark):
     assert codes.collect() == [] and codebooks.entries.size == 0
     with pytest.raises(ValueError, match="overflow"):
         vector_codes.compress(spark.createDataFrame(embedding_table([(1, [1e30] * 4)])))
+
+
+@pytest.mark.parametrize("n_vectors", [0, 30])
+def test_stored_codes_come_back_with_their_own_codebooks_only(spark, tmp_path, n_vectors):
+    vectors = spark.createDataFrame(embedding_table((n, [n % 7, -n, 0.5]) for n in range(n_vectors)))
+    compressed, folder = vector_codes.compress(vectors, n_parts=2, n_entries=4, n_rounds=1), tmp_path / "codes"
+    with pytest.raises(FileNotFoundError):
+        vector_codes.Compressed.read(spark, str(folder))
+    compressed.write(str(folder))
+    codes, codebooks = vector_codes.Compressed.read(spark.newSession(), str(folder))
+    assert_same_rows(rows_of(codes), rows_of(compressed.codes))
+    assert_same_rows(rows_of(vector_codes.encode(vectors, codebooks)), rows_of(codes))
+
+    # Deliberately corrupted for the test.
+    (tmp_path / "_codebooks.json").write_text((folder / "_codebooks.json").read_text().replace(codebooks.sha256, "0"))
+    with pytest.raises(ValueError, match="damaged"):
+        vector_codes.Compressed.read(spark, str(tmp_path))
