@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import Lookup, lookup, row_bytes
+from ledgerflow.operators.joins import Lookup, row_bytes
 from ledgerflow.operators.ordered import integer_block, running_sum
 from ledgerflow.spec import quoted
 from ledgerflow.storage import materialize, measure
@@ -50,11 +50,13 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
     counts = draws.groupBy(bucket).count()
     ends = running_sum(counts, [], ["bucket"], {"end": F.col("count")}, integer_block(F.col("bucket")))
     offsets = ends.select("bucket", (F.col("end") - F.col("count")).alias("offset"))
-    scattered = lookup(rows.select("*", bucket), offsets, ["bucket"]).repartitionById(n_buckets, "bucket")
+    # Each offset travels to its bucket as one more row, so no number of buckets calls for a join.
+    both = rows.select("*", bucket).unionByName(offsets, allowMissingColumns=True)
+    scattered = both.repartitionById(n_buckets, "bucket")
 
     # `shuffle` is Fisher-Yates, seeded by `seed` plus the task's number, which here is the bucket.
-    in_draw_order = F.array_sort(F.collect_list(F.struct("draw", "row")), _by_draw)
-    buckets = scattered.groupBy("bucket", "offset").agg(in_draw_order.alias("rows"))
+    in_draw_order = F.array_sort(F.collect_list(F.when(F.isnull("offset"), F.struct("draw", "row"))), _by_draw)
+    buckets = scattered.groupBy("bucket").agg(F.max("offset").alias("offset"), in_draw_order.alias("rows"))
     shuffled = buckets.select("offset", F.posexplode(F.shuffle("rows", seed)).alias("place", "drawn"))
     shard, slot = _shard_and_slot(F.col("offset") + F.col("place"), seen["n"], n_shards)
     return shuffled.select("drawn.row.*", shard.alias("shard"), slot.alias("slot"))

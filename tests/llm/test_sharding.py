@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
@@ -49,6 +50,20 @@ def test_every_stretch_of_the_input_spreads_over_the_whole_order(spark):
     assert np.mean(np.diff(order) > 0) == pytest.approx(0.5, abs=0.01)
 
 
+def test_buckets_follow_each_other_as_the_seeded_hash_fills_them_without_a_join(harsh_spark, capsys):
+    def bucket(doc_id):
+        draw = 42
+        for value in (seed, doc_id):
+            draw = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), draw)
+        return (draw - (draw >> 63 << 64)) % n_shards
+
+    seed, n_shards = 3, 7
+    placed = shuffle_into_shards(harsh_spark.range(400).selectExpr("id AS doc_id"), n_shards, seed)
+    assert list(map(bucket, order_of(placed))) == sorted(map(bucket, range(400)))
+    placed.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "[bucket" in line]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 4).count() == 0
 
