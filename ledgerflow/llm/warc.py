@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerflow.llm import warc_format
 from ledgerflow.llm.blocks import new_folder, open_file, split_into_blocks, spread, task_file
 from ledgerflow.llm.texts import rows_of, whole_text
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import Lookup, lookup, row_bytes
 from ledgerflow.storage import materialize, measure
 
 BLOCK_BYTES = 4 << 20
@@ -73,6 +73,7 @@ def write_warc(
     Of equal payloads of at least `min_revisit_bytes`, the largest `page_id` is the response and the others
     are revisits of it. Null html is empty, a null url is `about:blank`, and white space and control
     characters in a url are percent-encoded. A repeated row is written again; one without id is a response.
+    Every record has an id of its own, and if a response's row is repeated, the revisits refer to one of its records.
     """
     folder = new_folder(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -80,12 +81,6 @@ def write_warc(
     can_repeat = F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes)
     # Equality goes by SHA-256, because different pages can be crafted to share a SHA-1.
     rows = rows.withColumn("sha256", F.when(can_repeat, F.unhex(F.sha2("payload", 256))))
-    originals = (
-        rows.groupBy("sha256")
-        .agg(F.max("page_id").alias("response_id"), F.min("page_id").alias("least_id"))
-        .where("sha256 IS NOT NULL AND least_id < response_id")
-    )
-    planned = lookup(rows, originals.drop("least_id"), ["sha256"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = rows_of(batches)
@@ -95,7 +90,7 @@ def write_warc(
             n_bytes = sum(stream.write(_page_record(page, folder, date, compress)) for page in chain([first], pages))
         yield pa.record_batch({"uri": [uri], "n_bytes": [n_bytes]})
 
-    return materialize(planned.drop("sha256").mapInArrow(write, "uri string, n_bytes long"))
+    return materialize(_with_responses(rows).drop("sha256").mapInArrow(write, "uri string, n_bytes long"))
 
 
 def read_warc(files: DataFrame, block_bytes: int = BLOCK_BYTES, allow_damage: bool = False) -> DataFrame:
@@ -131,22 +126,39 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(lookup(revisits, originals, ["refers_to_record"], "left"))
 
 
+def _with_responses(rows: DataFrame) -> DataFrame:
+    """Add the `response_id` of each payload that is revisited, and `is_revisited` for exactly one row of it."""
+    pages = rows.groupBy("sha256", "page_id").count()
+    last = F.max(F.struct(F.col("page_id").alias("response_id"), F.col("count").alias("n_responses")))
+    payloads = pages.groupBy("sha256").agg(last.alias("last"), F.count("sha256").alias("n_pages"))
+    revisited = payloads.where("n_pages > 1").select("sha256", "last.*")
+    revisited, seen = measure(revisited, n_bytes=F.expr(f"sum({row_bytes(revisited)})"), most=F.max("n_responses"))
+    planned = Lookup(revisited, ["sha256"], seen["n_bytes"] or 0).join(rows, "left")
+    planned = planned.withColumn("is_revisited", F.expr("(page_id = response_id) IS TRUE"))
+    if (seen["most"] or 0) > 1:
+        # Copies can only be told apart by numbers that are stored with them.
+        is_copy = F.expr("is_revisited AND n_responses > 1")
+        copies = materialize(planned.where(is_copy).withColumn("copy", F.monotonically_increasing_id()))
+        copies = lookup(copies, copies.groupBy("sha256").agg(F.min("copy").alias("first")), ["sha256"])
+        copies = copies.withColumn("is_revisited", F.col("copy") == F.col("first"))
+        planned = planned.where(~is_copy).unionByName(copies.drop("copy", "first"))
+    return planned.drop("n_responses")
+
+
 def _page_record(page: dict, archive: str, date: str, compress: bool) -> bytes:
     payload = page["payload"]
     is_revisit = page["response_id"] not in (None, page["page_id"])
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-    def record_id(page_id: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{page_id}:{digest}').urn}>"
-
+    # Tasks that never meet must agree on the id of a revisited record. Nothing refers to the others.
+    revisited = uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{page['response_id']}:{digest}")
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": record_id(page["page_id"]),
+        "WARC-Record-ID": f"<{(revisited if page['is_revisited'] else uuid.uuid4()).urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank"),
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Refers-To": record_id(page["response_id"]) if is_revisit else None,
+        "WARC-Refers-To": f"<{revisited.urn}>" if is_revisit else None,
         "WARC-Profile": IDENTICAL_PAYLOAD if is_revisit else None,
         "Content-Type": "application/http; msgtype=response",
     }

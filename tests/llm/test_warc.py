@@ -34,7 +34,7 @@ def test_odd_pages_come_back_whole(harsh_spark, tmp_path, compress):
     rows += [(40, None, None), (41, "", ""), (42, "a b\r\nContent-Length: 0", QUOTED.decode() * 40 + "\r\n\r\n")]
     rows += [(43, "u" * 9000, prose(1, 20_000)), (44, "u", limit), (45, "u", limit)]
     rows += [(46, "u", limit[1:]), (47, "u", limit[1:])]
-    rows += [rows[3], rows[27], (None, "u", shared)]
+    rows += [rows[1], rows[3], rows[27], (None, "u", shared), (None, "u", shared)]
     pages = with_clashing_columns(harsh_spark.createDataFrame(page_table(rows)).repartition(2))
     files = warc.write_warc(pages, str(tmp_path / "with space"), compress)
     assert_same_rows(rows_of(files), rows_of(list_files(harsh_spark, str(tmp_path / "with space"))))
@@ -53,6 +53,7 @@ def test_odd_pages_come_back_whole(harsh_spark, tmp_path, compress):
             for page_id, _, html in rows
         ],
     )
+    assert len({row["record_id"] for row in found}) == len(rows)
     urls = {row["page_id"]: row["url"] for row in found}
     assert (urls[40], urls[42], urls[43]) == ("about:blank", "a%20b%0D%0AContent-Length:%200", "u" * 9000)
 
