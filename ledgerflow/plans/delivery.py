@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.keys import number_rows
-from ledgerflow.sinks import KeyedSink, Label, Table
+from ledgerflow.operators.validation import Checked, split_by_reason
+from ledgerflow.sinks import CatalogKeyedTable, KeyedSink, Label, Table
 from ledgerflow.sinks.destinations import Destination, Refusal
 from ledgerflow.spec import quoted, to_ddl
+from ledgerflow.storage import measure
 
 BATCH_ROWS = 1000
 # How failures that are a row's fault read: SQL states of bad data, broken constraints and over-long
@@ -82,9 +84,10 @@ def skipping_refused(
 ) -> Iterator[None]:
     """Guard a block that writes `rows` to a table of Spark's. If that is refused, write all that can be written.
 
-    The rows are then put in order of their key's hash and upserted in halves, and the refused ones are passed
-    to `keep` with a `reason`. Each write is a Spark job, so this suits the odd row that no check foresaw;
-    where refusals are common, use `deliver`.
+    The rows that break a limit which the table declares are then set aside together, however many they are.
+    The others are put in order of their key's hash and upserted in halves. All refused rows are passed to `keep`
+    with the table's `reason`. Each half is a Spark job, which suits the odd row that no declared limit explains;
+    where such rows are common, use `deliver`.
     """
     try:
         with _naming_refusals():
@@ -92,20 +95,37 @@ def skipping_refused(
         return
     except Refusal:
         key = list(map(quoted, table.spec.key))
-    numbered = number_rows(rows, [F.xxhash64(*key), *key, *([quoted(order)] if order else [])], "_number")
+    fitting, too_long = _split_by_limits(rows, table)
+    numbered = number_rows(fitting, [F.xxhash64(*key), *key, *([quoted(order)] if order else [])], "_number")
 
     def write(some: range) -> None:
         with _naming_refusals():
-            table.upsert(numbered.where(F.col("_number").between(some[0], some[-1])), order=order)
+            table.upsert(numbered.where(F.col("_number").between(some.start, some.stop - 1)), order=order)
 
     faults = list(isolate(range(1, numbered.count() + 1), write))
     reasons = rows.sparkSession.createDataFrame(faults, "_number bigint, reason string")
-    refused = numbered.drop("reason").join(reasons, "_number").drop("_number")
+    refused = numbered.join(reasons, "_number").drop("_number").unionByName(too_long)
     keep(refused, label and Label(f"{label.writer} refused", label.number))
     # Only with this is the write done. Up to here, a repeat starts over and comes to the same end.
     table.upsert(numbered.limit(0), label)
 
 
+def _split_by_limits(rows: DataFrame, table: KeyedSink) -> Checked:
+    """Group rows by the first limit that they break. One of each group is offered, and the answer goes for all."""
+    limits = table.length_limits() if isinstance(table, CatalogKeyedTable) else {}
+    reason = F.lit(None).cast("string")
+    # An excess of spaces is cut, not refused.
+    broken = [F.when(F.length(F.rtrim(quoted(name))) > limit, name) for name, limit in limits.items()]
+    rows, seen = measure(rows.withColumn("reason", F.coalesce(*broken, reason)), names=F.collect_set("reason"))
+    for name in seen["names"]:
+        try:
+            with _naming_refusals():
+                table.upsert(rows.where(F.col("reason") == name).limit(1))
+        except Refusal as refusal:
+            reason = F.when(F.col("reason") == name, str(refusal)).otherwise(reason)
+    return split_by_reason(rows.withColumn("reason", reason))
+
+
 @contextmanager
 def _naming_refusals() -> Iterator[None]:
     try:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import re
 import uuid
 from typing import Any, Self
 
@@ -229,6 +230,12 @@ class CatalogKeyedTable(_NamedTable):
     def has(self, label: Label | None) -> bool:
         return label is not None and int(self._properties().get(_label_property(label), -1)) >= label.number
 
+    def length_limits(self) -> dict[str, int]:
+        """The most characters that the catalog allows in each limited column, whatever `spec` says."""
+        columns = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
+        declared = {name: re.fullmatch(r"(?:var)?char\((\d+)\)", sql_type) for name, sql_type, _ in columns}
+        return {name: int(limit[1]) for name, limit in declared.items() if limit}
+
     def insert(self, rows: DataFrame, label: Label | None = None) -> None:
         """The same as `upsert`: this table takes nobody's word that keys are new."""
         self.upsert(rows, label)
