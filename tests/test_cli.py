@@ -125,3 +125,15 @@ def test_an_export_is_delivered_and_replicated(command, spark, tmp_path):
     assert command("publish-changes --export ~/export.parquet --topic ~/t --rejects ~/y") == 0
     assert command("replicate --topic ~/t --replica catalog:copies.documents --rejects ~/z --checkpoint ~/k") == 0
     assert spark.table("copies.documents").count() == 2
+
+
+def test_a_scan_can_be_measured_before_it_is_loaded(command, spark, tmp_path, monkeypatch):
+    urls = [*(f"{RECORDED_API}dataset/d/t/data/?page={number}" for number in (1, 2, 3)), None]
+    pages = [{"next": following, "results": [{"numano": str(2020 + n)}]} for n, following in enumerate(urls[1:])]
+    site = FakeSite({url: [(200, json.dumps(page).encode())] for url, page in zip(urls, pages)}, tmp_path)
+    monkeypatch.setattr(cli, "ApiClient", partial(ApiClient, opener=site))
+    scans = made_up.arrow_table("api_scans", [{"scan_id": 1, "dataset": "d", "table_name": "t"}])
+    pq.write_table(scans, tmp_path / "scans")
+    assert command(f"load-api --count-pages --scans ~/scans --api-url {RECORDED_API} --table ~/c --work ~/w") == 0
+    assert [row.numano for row in Table(spark, f"{tmp_path}/c").read().orderBy("id").collect()] == [2020, 2021, 2022]
+    assert len(site.requests()) == 4 + 3
