@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import Lookup, lookup, repeated_lookup, row_bytes
+from ledgerflow.operators.joins import Lookup, broadcast_limit, lookup, repeated_lookup, row_bytes
 from ledgerflow.storage import measure
 
 ONE_WAY_EVERY = 3
@@ -50,7 +50,8 @@ def propagate_communities(
                 placed = place(nodes)
                 holdings, inside = measure(holdings_of(placed), total=F.expr("sum(pow(held, 2) / right_total)"))
                 volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("volume"))
-                by_chance = volumes.agg(F.expr("sum(pow(volume, 2))")).first()[0] / graph["weight"]
+                volumes, squares = measure(volumes, total=F.expr("sum(pow(volume, 2))"))
+                by_chance = squares["total"] / graph["weight"]
                 modularity = round(((inside["total"] or 0) - by_chance) / graph["weight"], 9)
                 n_stalled = 0 if modularity > best_modularity + tolerance else n_stalled + 1
                 if modularity > best_modularity:
@@ -58,7 +59,7 @@ def propagate_communities(
                 if n_stalled == ONE_WAY_EVERY:
                     return best_nodes
 
-                offers = Offers(placed, holdings, volumes, graph["weight"], node_bytes, 2 * graph["n_bytes"])
+                offers = Offers(placed, holdings, volumes, graph["weight"], node_bytes, 2 * graph["n_bytes"], max_sweeps)
                 best = offers.best(offers.with_stake(stake) if stake else offers.contenders())
 
                 # Groups that choose each other would swap for ever, so now and then only one may move.
@@ -90,7 +91,8 @@ class Offers:
     """The choices of one sweep. An offer is an edge with another community and what that `held` at its right node.
 
     `placed` are the edges with their left node's `community` and `strength`. A table of one row per left node
-    takes at most `node_bytes`, and one of a row per edge at most `edge_bytes`.
+    takes at most `node_bytes`, and one of a row per edge at most `edge_bytes`. The latter are made anew in each of
+    up to `n_sweeps`, and are broadcast only if all those copies together stay within the broadcast limit.
     """
 
     def __init__(
@@ -101,12 +103,12 @@ class Offers:
         total_weight: int,
         node_bytes: int,
         edge_bytes: int,
+        n_sweeps: int = 1,
     ):
         self._placed, self._holdings, self._total_weight = placed, holdings, total_weight
-        self._node_bytes, self._edge_bytes = node_bytes, edge_bytes
+        self._node_bytes, self._edge_bytes, self._n_sweeps = node_bytes, edge_bytes, n_sweeps
         self._volumes = Lookup(volumes, ["offer"], node_bytes)
-        self._held = Lookup(holdings.drop("right_total"), ["right", "offer"], edge_bytes)
-        self._own = self._held.join(placed.withColumn("offer", F.col("community")))
+        self._own = self._with_held(placed.withColumn("offer", F.col("community")))
 
     def with_stake(self, min_stake: float) -> DataFrame:
         """From each right node, the communities that bring `min_stake` of its weight, or else the largest."""
@@ -115,7 +117,7 @@ class Offers:
         )
         is_stake = F.col("held") >= min_stake * F.col("right_total")
         stakes = self._holdings.where(is_stake).union(leaders.where(~is_stake)).drop("right_total")
-        return Lookup(stakes, ["right"], self._edge_bytes).join(self._placed).where("offer != community")
+        return self._join(self._placed, stakes, ["right"], self._edge_bytes).where("offer != community")
 
     def above_bar(self) -> DataFrame:
         """The offers that hold the share `bar` of what others bring to the right node: at most 1 / `bar` an edge.
@@ -138,7 +140,7 @@ class Offers:
 
         wanted = edges.selectExpr("*", f"explode(sequence(0L, {level('needed')})) AS level")
         levelled = self._holdings.selectExpr("right", "offer", "held", f"{level('held')} AS level")
-        met = Lookup(levelled, ["right", "level"], self._edge_bytes).join(wanted)
+        met = self._join(wanted, levelled, ["right", "level"], self._edge_bytes)
         return met.where("offer != community AND held >= needed")
 
     def contenders(self) -> DataFrame:
@@ -152,9 +154,10 @@ class Offers:
         most = least + F.expr("bar * (whole_span - span)")
         bounds = seen.where(most >= F.col("gain")).select("left", _rank(most).alias("hope"), _rank(least).alias("sure"))
         bounds = Lookup(bounds, ["left"])
-        leaders = Lookup(bounds.table.groupBy("left").agg(F.min("sure").alias("lead")), ["left"], bounds.n_bytes)
-        rivals = leaders.join(bounds.table).where("hope <= lead").select("left", "hope.offer")
-        return self._held.join(Lookup(rivals, ["left"], bounds.n_bytes).join(self._placed))
+        leaders = bounds.table.groupBy("left").agg(F.min("sure").alias("lead"))
+        led = Lookup(leaders, ["left"], min(bounds.n_bytes, 2 * self._node_bytes)).join(bounds.table)
+        rivals = Lookup(led.where("hope <= lead").select("left", "hope.offer"), ["left"])
+        return self._with_held(self._join(self._placed, rivals.table, ["left"], rivals.n_bytes))
 
     def best(self, offers: DataFrame) -> DataFrame:
         """Per left node, of its own community and those on offer, the one that it reaches most beyond chance."""
@@ -162,6 +165,15 @@ class Offers:
         rank = _rank(F.col("reach") - self._chance())
         return self._volumes.join(options).groupBy("left").agg(F.min(rank)["offer"].alias("offer"))
 
+    def _with_held(self, offers: DataFrame) -> DataFrame:
+        return self._join(offers, self._holdings.drop("right_total"), ["right", "offer"], self._edge_bytes)
+
+    def _join(self, rows: DataFrame, table: DataFrame, on: list[str], n_bytes: int) -> DataFrame:
+        """Join a table that grows with the edges. Adaptive execution splits the partitions of very common keys."""
+        # Without a hint, Spark would broadcast whatever looks small on disk, again in every sweep.
+        is_small = n_bytes * self._n_sweeps < broadcast_limit(rows.sparkSession)
+        return rows.join(table.hint("broadcast" if is_small else "shuffle_hash"), on)
+
     @staticmethod
     def _reaches(offers: DataFrame, *kept: str) -> DataFrame:
         """How often a walk of two steps ends in a community, and the `span`: the weight of the edges it takes."""

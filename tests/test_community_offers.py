@@ -66,3 +66,16 @@ def test_a_supplier_of_many_settled_communities_pairs_nobody(spark):
     offers = offers_of(spark, edges, labels)
     assert offers.above_bar().count() == 0
     assert dict(offers.best(offers.contenders()).collect()) == labels
+
+
+def test_tables_of_edges_are_not_broadcast_in_every_sweep(spark):
+    edges = Counter({(member, supplier): 2 for member in range(40) for supplier in (member // 4, 50 + member % 7)})
+    labels = {member: member // 4 for member in range(40)}
+    once = offers_of(spark, edges, labels)
+    often = Offers(once._placed, once._holdings, once._volumes.table, edges.total(), 1 << 20, 1 << 20, n_sweeps=200)
+    for offers in (often.with_stake(0.05), often.contenders()):
+        best = often.best(offers)
+        best.collect()
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "BroadcastHashJoin [right" in line]
+    assert dict(best.collect()) == best_of_all(edges, labels)
