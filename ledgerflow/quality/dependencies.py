@@ -1,69 +1,193 @@
 """Which text fields determine others, exactly or nearly, in a table that declares no keys.
 
 The measure is the fewest rows that must go for a dependency to hold (Kivinen and Mannila, 1995): each value of
-the determinant keeps the rows of its commonest dependent value. That is one row unless two values meet
-repeatedly, which a value that occurs once never does. So those are set aside first, and the rest are paired as
-integer codes. A row gives at most one pair per two fields, and tasks count their pairs before the shuffle.
+the determinant keeps the rows of its commonest dependent value. That takes a count of every two values that
+share a row. Tasks count them block by block, as integer codes, and the counts cross the shuffle compressed and
+gathered by one of the two values, its `owner`. Only each value's greatest counts go on from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import lookup
 from ledgerflow.spec import quoted
-from ledgerflow.storage import materialize
+from ledgerflow.storage import measure
 
+_BLOCK_ROWS = 1 << 17
+# A bucket's values occur in about so many rows. A value that has more by itself is hot.
+_BUCKET_ROWS = 1 << 18
+_BUCKETS_PER_TASK = 8
+_PACKS = "left int, bucket int, n_owners int, n_pairs int, content binary"
+# A pack holds its owners' codes, and per pair the step to its owner, the partner's field and code, and the count.
+_PACK_TYPES = (np.int64, np.int32, np.int32, np.int64, np.int32)
 
-def field_dependencies(rows: DataFrame, names: Sequence[str], row_key: str) -> DataFrame:
-    """One row per ordered pair of the text columns `names`, also for an empty table. `row_key` identifies a row.
+
+def field_dependencies(rows: DataFrame, names: Sequence[str], row_key: str | None = None) -> DataFrame:
+    """One row per ordered pair of the text columns `names`, also for an empty table. No `row_key` is needed.
 
     `n_rows` have a `determinant` that is neither null nor empty, with `n_values` distinct values, of which
     `n_conflicting` occur with several values of the `dependent`; there, null and empty are two values.
     `n_violations` rows would have to go, and `strength` is the share that could stay, or null without rows.
     """
-    n_fields = len(names)
-    # As a struct, a null value joins with itself.
-    values = [F.struct(F.lit(at).alias("place"), F.col(quoted(name)).alias("text")) for at, name in enumerate(names)]
-    cells = rows.select(F.col(quoted(row_key)).alias("row"), F.explode(F.array(*values)).alias("value"))
-    code = F.monotonically_increasing_id() * n_fields + F.col("value.place")
-    counted = materialize(cells.groupBy("value").agg(F.count("*").alias("n")).withColumn("code", code))
-    determining = counted.where("value.text != ''").select("code", F.col("value.place").alias("left"), "n")
-
-    repeated = lookup(cells, counted.where("n > 1").select("value", "code"), ["value"])
-    commonest = _commonest_partners(repeated, n_fields).join(determining, "code")
-    agreement = commonest.groupBy("left", "right").agg(
-        F.sum(F.col("n_together") - 1).alias("n_agreeing"), F.count_if(F.expr("n_together = n")).alias("n_unanimous")
+    places = range(len(names))
+    coded, counted = _encode(rows, names)
+    together = _commonest_partners(coded, counted).unionByName(counted, allowMissingColumns=True)
+    # Every value shares at least one row with some value of each other field.
+    values = together.groupBy("left", "code").agg(
+        F.max("n").alias("n"),
+        F.max("determines").alias("determines"),
+        *[F.greatest(F.max(f"with_{at}"), F.lit(1)).alias(f"with_{at}") for at in places],
+    )
+    totals = values.where("determines").groupBy("left").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("*").alias("n_values"),
+        F.array(*[F.sum(f"with_{at}") for at in places]).alias("staying"),
+        F.array(*[F.count_if(F.expr(f"with_{at} < n")) for at in places]).alias("conflicting"),
     )
-    totals = determining.groupBy("left").agg(
-        F.sum("n").alias("n_rows"), F.count("*").alias("n_values"), F.count_if(F.col("n") > 1).alias("n_repeated")
+    pairs = rows.sparkSession.range(len(names) ** 2, numPartitions=1).selectExpr(
+        f"CAST(id div {len(names)} AS INT) AS left", f"CAST(id % {len(names)} AS INT) AS right"
     )
-    pairs = rows.sparkSession.range(n_fields**2, numPartitions=1).selectExpr(
-        f"CAST(id div {n_fields} AS INT) AS left", f"CAST(id % {n_fields} AS INT) AS right"
+    known = pairs.where("left != right").join(totals, "left", "left").selectExpr(
+        "left", "right", "n_rows", "n_values", "staying[right] AS n_staying", "conflicting[right] AS n_conflicting"
     )
-    known = pairs.where("left != right").join(totals, "left", "left").join(agreement, ["left", "right"], "left")
-    n_staying, name = F.col("n_values") + F.col("n_agreeing"), F.lit(list(names))
+    name = F.lit(list(names))
     return known.fillna(0).select(
         name[F.col("left")].alias("determinant"),
         name[F.col("right")].alias("dependent"),
         "n_rows",
         "n_values",
-        (F.col("n_repeated") - F.col("n_unanimous")).alias("n_conflicting"),
-        (F.col("n_rows") - n_staying).alias("n_violations"),
-        F.try_divide(n_staying, "n_rows").alias("strength"),
+        "n_conflicting",
+        (F.col("n_rows") - F.col("n_staying")).alias("n_violations"),
+        F.try_divide("n_staying", "n_rows").alias("strength"),
     )
 
 
-def _commonest_partners(cells: DataFrame, n_fields: int) -> DataFrame:
-    """Per `code` and other field `right`, the most rows that it shares with one value there, if that is several."""
-    # The rows are about to multiply, so their partitions are kept from being merged by size.
-    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    coded = cells.repartition(n_tasks, "row").groupBy("row").agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    firsts = coded.select("codes", F.posexplode("codes").alias("at", "a"))
-    pairs = firsts.selectExpr("a", f"explode(slice(codes, at + 2, {n_fields})) AS b")
-    met = pairs.groupBy("a", "b").count().where("count > 1")
-    both_ways = met.selectExpr("count", f"stack(2, a, b % {n_fields}, b, a % {n_fields}) AS (code, right)")
-    return both_ways.groupBy("code", "right").agg(F.max("count").alias("n_together"))
+def _code(text: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), text)
+
+
+def _encode(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows as codes, and per field `left` and `code` its `n` rows and whether it `determines`.
+
+    Codes are hashes, so no row is joined to a dictionary. Should two texts of a field share one, all are drawn again.
+    """
+    texts = [F.col(quoted(name)) for name in names]
+    values = rows.select(F.posexplode(F.array(*texts)).alias("left", "text")).groupBy("left", "text").count()
+    for seed in count():
+        code, determines = _code(F.col("text"), seed).alias("code"), (F.col("text") != "").alias("determines")
+        by_code = values.select("left", code, determines, "count").groupBy("left", "code").agg(
+            F.sum("count").alias("n"), F.max("determines").alias("determines"), F.count("*").alias("n_texts")
+        )
+        counted, seen = measure(by_code, n_shared=F.count_if(F.col("n_texts") > 1))
+        if not seen["n_shared"]:
+            coded = rows.select(*[_code(text, seed).alias(f"code_{at}") for at, text in enumerate(texts)])
+            return coded, counted.drop("n_texts")
+
+
+def _commonest_partners(coded: DataFrame, counted: DataFrame) -> DataFrame:
+    """Rows of `left`, `code` and `with_<field>`. Their maximum is the most rows shared with one value, if several."""
+    n_fields, block_rows = len(coded.columns), _BLOCK_ROWS
+    is_hot = F.col("n") > _BUCKET_ROWS
+    described = counted.groupBy("left").agg(F.count("*"), F.sum("n"), F.collect_list(F.when(is_hot, F.col("code"))))
+    fields = {left: rest for left, *rest in described.collect()}
+    n_values, n_rows, hot = zip(*(fields.get(at, (0, 0, [])) for at in range(n_fields)))
+    n_buckets = max(1, math.ceil(n_rows[0] / _BUCKET_ROWS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= block_rows:
+                yield from _packed_pairs(pa.Table.from_batches(block), n_values, hot, n_buckets)
+                block = []
+        if sum(map(len, block)):
+            yield from _packed_pairs(pa.Table.from_batches(block), n_values, hot, n_buckets)
+
+    # The packs are about to unfold, so their partitions are kept from being merged by size.
+    n_tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_tasks, n_fields * n_buckets // _BUCKETS_PER_TASK)
+    buckets = coded.mapInArrow(pack, _PACKS).repartition(n_tasks, "left", "bucket").groupBy("left", "bucket")
+    schema = ", ".join(["left int", "code bigint", *(f"with_{at} bigint" for at in range(n_fields))])
+    return buckets.applyInArrow(lambda packs: _greatest_counts(packs, n_fields), schema)
+
+
+def _packed_pairs(
+    block: pa.Table, n_values: Sequence[int], hot: Sequence[list[int]], n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Count a block's pairs of values, and pack them by their owner's field and bucket.
+
+    The owner is the value of the field with more values, unless only that one is hot. So a hot value owns just
+    its few pairs with other hot ones, and no bucket grows with the table.
+    """
+    codes, places, is_hot = [], [], []
+    for column, hot_codes in zip(block.columns, hot):
+        distinct, place = np.unique(column.to_numpy(), return_inverse=True)
+        by_bucket = np.argsort(distinct % n_buckets, kind="stable")
+        codes.append(distinct[by_bucket])
+        places.append(np.argsort(by_bucket)[place])
+        is_hot.append(np.isin(codes[-1], np.array(hot_codes, np.int64))[places[-1]])
+
+    for left, owners in enumerate(codes):
+        found = []
+        for right, partners in enumerate(codes):
+            if right != left:
+                leads = (n_values[left], left) > (n_values[right], right)
+                owned = ~is_hot[left] | is_hot[right] if leads else ~is_hot[left] & is_hot[right]
+                met, n = np.unique(places[left][owned] * len(partners) + places[right][owned], return_counts=True)
+                owner, partner = np.divmod(met, len(partners))
+                found.append((owner.astype(np.int32), np.full(len(n), right, np.int32), partners[partner], n))
+        if not found:
+            continue
+        owner, *rest = map(np.concatenate, zip(*found))
+        bucket = (owners % n_buckets)[owner]
+        order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")
+        packs = []
+        for some in filter(len, np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)):
+            first, last = owner[some].min(), owner[some].max()
+            parts = owners[first : last + 1], np.diff(owner[some], prepend=first), *(part[some] for part in rest)
+            content = b"".join(part.astype(kind).tobytes() for part, kind in zip(parts, _PACK_TYPES))
+            packs.append((left, bucket[some[0]], len(parts[0]), len(some), pa.compress(content, "zstd", asbytes=True)))
+        if packs:
+            *numbers, contents = zip(*packs)
+            columns = [*(pa.array(np.array(each, np.int32)) for each in numbers), pa.array(contents, pa.binary())]
+            yield pa.record_batch(columns, ["left", "bucket", "n_owners", "n_pairs", "content"])
+
+
+def _unpacked(n_owners: int, n_pairs: int, content: bytes) -> tuple[np.ndarray, ...]:
+    """Each pair's owner, its partner's field and code, and its count."""
+    ends = np.cumsum([np.dtype(kind).itemsize * (n_pairs if at else n_owners) for at, kind in enumerate(_PACK_TYPES)])
+    parts = np.split(np.frombuffer(pa.decompress(content, ends[-1], "zstd"), np.uint8), ends[:-1])
+    owners, steps, *rest = (part.view(kind) for part, kind in zip(parts, _PACK_TYPES))
+    return owners[np.cumsum(steps)], *rest
+
+
+def _greatest_counts(packs: pa.Table, n_fields: int) -> pa.Table:
+    """Add up a bucket's counts, and keep the greatest above 1 of each owner and each partner."""
+    left = packs["left"][0].as_py()
+    unpacked = map(_unpacked, *(packs[name].to_pylist() for name in ("n_owners", "n_pairs", "content")))
+    owner, right, partner, n = map(np.concatenate, zip(*unpacked))
+    found = {}
+    for field in np.flatnonzero(np.bincount(right)):
+        some = np.flatnonzero(right == field)
+        pairs = pa.table({"owner": owner[some], "partner": partner[some], "n": n[some]})
+        met = pairs.group_by(["owner", "partner"], use_threads=False).aggregate([("n", "sum")])
+        met = met.filter(met["n_sum"].to_numpy() > 1)
+        for side, of, other in (("owner", left, field), ("partner", field, left)):
+            found.setdefault(of, []).append((other, met[side].to_numpy(), met["n_sum"].to_numpy()))
+
+    tables = []
+    for field, counts in found.items():
+        codes = np.unique(np.concatenate([each for _, each, _ in counts]))
+        most = np.zeros((n_fields, len(codes)), np.int64)
+        for other, each, together in counts:
+            np.maximum.at(most[other], np.searchsorted(codes, each), together)
+        columns = {f"with_{at}": greatest for at, greatest in enumerate(most)}
+        tables.append(pa.table({"left": np.full(len(codes), field, np.int32), "code": codes, **columns}))
+    return pa.concat_tables(tables)
