@@ -27,6 +27,8 @@ from ledgerflow.storage import Location
 Write = Callable[[pa.RecordBatch], None]
 MAX_ROW_BYTES = 1024
 _FILE_ROWS = 250_000
+# What a connection holds at most: writes that wait to be compressed, and the file that they go into.
+_WAITING_BYTES, _WAITING_WRITES, _FILE_BYTES = 4 << 20, 256, 16 << 20
 
 
 class Refusal(Exception):
@@ -97,22 +99,21 @@ class FolderDestination:
 
     @contextmanager
     def connect(self) -> Iterator[Write]:
-        """Accepted writes are gathered into files, the last of them when the connection closes."""
-        accepted, n_rows = [], 0
+        """Accepted writes are compressed into files as they come; the last is stored when the connection closes."""
+        file = _GrowingFile()
 
         def write(batch: pa.RecordBatch) -> None:
-            nonlocal accepted, n_rows
+            nonlocal file
             self._check(batch)
             now = time.time_ns()
-            accepted.append(batch.append_column("_written", pa.array(range(now, now + len(batch)))))
-            n_rows += len(batch)
-            if n_rows >= _FILE_ROWS:
-                self._store(accepted)
-                accepted, n_rows = [], 0
+            file.add(batch.append_column("_written", pa.array(range(now, now + len(batch)))))
+            if file.is_full():
+                self._store(file)
+                file = _GrowingFile()
 
         yield write
-        if accepted:
-            self._store(accepted)
+        if file.n_rows:
+            self._store(file)
 
     def _check(self, batch: pa.RecordBatch) -> None:
         texts = {column: batch[column.name].fill_null("") for column in self.spec.fields if column.type == "string"}
@@ -123,10 +124,42 @@ class FolderDestination:
             if column.max_length and pc.max(pc.utf8_length(pc.utf8_rtrim(values, " "))).as_py() > column.max_length:
                 raise Refusal("too_long")
 
-    def _store(self, batches: list[pa.RecordBatch]) -> None:
-        content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_batches(batches), content)
-        store_verified(f"{self.uri}/{uuid.uuid4().hex}.parquet", [content.getvalue()])
+    def _store(self, file: _GrowingFile) -> None:
+        store_verified(f"{self.uri}/{uuid.uuid4().hex}.parquet", [file.finish()])
+
+
+class _GrowingFile:
+    """A Parquet file in memory, of which only the last row group is not yet compressed."""
+
+    def __init__(self) -> None:
+        self.n_rows = 0
+        self._content, self._writer = pa.BufferOutputStream(), None
+        self._waiting, self._n_bytes = [], 0
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        # A copy, as a slice would keep all of the batch that it was cut from.
+        batch = pa.concat_batches([batch])
+        self._waiting.append(batch)
+        self._n_bytes += batch.get_total_buffer_size()
+        self.n_rows += len(batch)
+        if self._n_bytes >= _WAITING_BYTES:
+            self._compress()
+        elif len(self._waiting) >= _WAITING_WRITES:
+            self._waiting = [pa.concat_batches(self._waiting)]
+
+    def is_full(self) -> bool:
+        return self.n_rows >= _FILE_ROWS or self._content.tell() >= _FILE_BYTES
+
+    def finish(self) -> pa.Buffer:
+        if self._waiting:
+            self._compress()
+        self._writer.close()
+        return self._content.getvalue()
+
+    def _compress(self) -> None:
+        self._writer = self._writer or pq.ParquetWriter(self._content, self._waiting[0].schema)
+        self._writer.write_batch(pa.concat_batches(self._waiting))
+        self._waiting, self._n_bytes = [], 0
 
 
 def _identifier(name: str) -> str:
