@@ -41,7 +41,7 @@ def parse_object(text: Column | str, fields: Iterable[Field]) -> Column:
     def mark(whole: Column) -> Column:
         # Spark would read 12345678.90 as a double and print 1.23456789E7, so numbers travel as marked strings.
         marked = F.regexp_replace(whole, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-        return F.when(whole.rlike(_MAY_CHANGE), marked).otherwise(whole)
+        return F.when(_may_hold_numbers(whole) & whole.rlike(_MAY_CHANGE), marked).otherwise(whole)
 
     def parse(marked: Column) -> Column:
         sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":"{_MARK}"}}]'))
@@ -60,6 +60,14 @@ def parse_element(text: Column | str, fields: Iterable[Field]) -> Column:
     return _unmarked(F.from_json(text, to_ddl(fields), STRICT), as_column(text), fields)
 
 
+def _may_hold_numbers(text: Column) -> Column:
+    """False for a compact object of strings alone. These searches cost a fraction of a regular expression."""
+    found = F.replace(text, F.lit('":"'), F.lit('"')).contains('":')
+    for sign in ("[", " :", "\t:", "\n:", "\r:"):
+        found |= text.contains(sign)
+    return found
+
+
 def _unmarked(parsed: Column, text: Column, fields: list[Field]) -> Column:
     def restore(record: Column) -> Column:
         def plain(field: Field) -> Column:

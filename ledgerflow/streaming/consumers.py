@@ -67,6 +67,8 @@ def consume(
             rejects.append(batch.join(refused.select(*position, "reason").distinct(), position), label)
 
         try:
+            # Writes that started on an empty cache would each decode the batch, or hold cores waiting for the other.
+            decoded.count()
             with (
                 skipping_refused(accepted, table, keep, label),
                 rejects.appending(rejected.select(*batch.columns, "reason"), label),
