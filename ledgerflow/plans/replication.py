@@ -17,7 +17,7 @@ from ledgerflow.operators.keys import last_per_key
 from ledgerflow.operators.messages import decode_json, encode_json
 from ledgerflow.sinks import CatalogKeyedTable, KeyedTable, Label, Table, Topic
 from ledgerflow.spec import Field, TableSpec, text_fields
-from ledgerflow.storage import materialize, measure
+from ledgerflow.storage import measure
 from ledgerflow.streaming.runner import for_each_batch
 
 KEY = ("doc_number", "doc_part")
@@ -62,10 +62,17 @@ def apply_changes(
         judged = with_document_and_run(decode_json(batch, SOURCE_FIELDS, ["idedocumento"])).withColumns(
             {"reason": reason, "is_withdrawal": is_withdrawal, "msg_value": F.when(reason.isNotNull(), batch.msg_value)}
         )
-        judged = materialize(judged)
-        latest = last_per_key(judged.where("reason IS NULL"), KEY, ["run"])
-        with rejects.appending(judged.where("reason IS NOT NULL").select(*batch.columns, "reason"), label):
-            replica.upsert(latest.where("NOT is_withdrawal"), label, delete=latest.where("is_withdrawal"))
+        changes = judged.persist().where("reason IS NULL")
+        try:
+            # The count fills the cache for both writes. Among rows alone, the replica's version picks the latest.
+            gone = None
+            if changes.where("is_withdrawal").count():
+                latest = last_per_key(changes, KEY, ["run"])
+                changes, gone = latest.where("NOT is_withdrawal"), latest.where("is_withdrawal")
+            with rejects.appending(judged.where("reason IS NOT NULL").select(*batch.columns, "reason"), label):
+                replica.upsert(changes, label, delete=gone)
+        finally:
+            judged.unpersist()
 
     for_each_batch(topic.stream(), checkpoint, apply, every)
 

@@ -91,7 +91,8 @@ def replicate_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = replication.with_document_and_run(topic.read()).groupBy(*replication.KEY).agg(
         F.count("*").alias("n_messages"), F.max("run").alias("last_run")
     )
-    both = sent.join(replica.read(), list(replication.KEY), "left")
+    # Hashing the narrow side spares the replica's wide rows a sort.
+    both = sent.hint("shuffle_hash").join(replica.read(), list(replication.KEY), "left")
     return both.selectExpr(*sent.columns, "idedocumento IS NOT NULL AS in_replica", *SOURCE_FIELDS)
 
 

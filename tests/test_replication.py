@@ -2,6 +2,7 @@
 
 import json
 
+from ledgerflow import storage
 from ledgerflow.plans import replication
 from ledgerflow.queries import tables
 from ledgerflow.sinks import FolderTopic
@@ -45,3 +46,13 @@ def test_a_document_can_return_whatever_the_batches(spark, tmp_path):
         replication.apply_changes(batched, replica, unusable, str(tmp_path / n_files))
         assert held(replica) == [("3", "1", "XC")]
         assert [row.reason for row in unusable.read().collect()] == ["not_a_change"]
+
+
+def test_a_batch_reaches_an_empty_replica_without_a_copy_on_disk(spark, tmp_path, monkeypatch):
+    topic, replica = tables.new_topic(spark), tables.new_keyed_table(spark, replication.REPLICA)
+    for state in ("XA", "XB"):
+        replication.publish_changes(export_of(spark, FIELDS, ("1", "", state)), topic, tables.new_rejects(spark))
+    copies, write = [], storage.write_parquet
+    monkeypatch.setattr(storage, "write_parquet", lambda *copy, **metrics: copies.append(1) or write(*copy, **metrics))
+    replication.apply_changes(topic, replica, tables.new_rejects(spark), str(tmp_path))
+    assert (held(replica), copies) == ([("1", "", "XB")], [])
